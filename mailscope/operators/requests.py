@@ -1,0 +1,57 @@
+"""Decoding and validating scoring requests. A bad request becomes a row with an error, never a failure."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mailscope.functions.text import clean_scoring_text, is_blank
+
+# The errors that a rejected request is answered with.
+INVALID_PAYLOAD = "Invalid payload"
+EMPTY_TEXT = "Empty email text"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def validate(requests: DataFrame) -> DataFrame:
+    """Add the decoded ``email_text`` and an ``error``, which is null for an accepted request.
+
+    A valid ``payload`` is exactly one strict JSON object whose member ``email_text`` is a string.
+
+    Spark's JSON reader ignores whatever follows the first value. So the payload is read as the first
+    element of a list whose second element holds the payload's own hash: that element is reached only
+    if nothing trails the object, and a payload cannot forge it. The member is read as a variant,
+    because reading it as a string would also accept numbers and lists.
+    """
+    payload = F.col("payload")
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":'), seal, F.lit("}]"))
+    parsed = F.from_json(sealed, "array<struct<email_text: variant, seal: string>>", _STRICT_JSON)
+
+    member = F.get("_parsed", 0)["email_text"]
+    is_valid = (F.get("_parsed", 1)["seal"] == seal) & (F.schema_of_variant(member) == "STRING")
+    decoded = F.when(is_valid, member.try_cast("string"))
+    text = F.col("email_text")
+    return (
+        requests.withColumn("_parsed", parsed)
+        # Filters stop at a generator. Without it, each filter on the result would parse the JSON again.
+        .select(*requests.columns, F.explode(F.array(decoded)).alias("email_text"))
+        .withColumn("error", F.when(text.isNull(), INVALID_PAYLOAD).when(is_blank(text), EMPTY_TEXT))
+    )
+
+
+def to_messages(requests: DataFrame) -> DataFrame:
+    """Replace each payload by its ``error`` and the ``text`` to score, which is empty on an error."""
+    cleaned = validate(requests).withColumn("text", clean_scoring_text(F.col("email_text")))
+    return cleaned.drop("payload", "email_text")
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    """The rows without an error."""
+    return rows.where(F.col("error").isNull()).drop("error")
+
+
+def distinct_messages(requests: DataFrame) -> DataFrame:
+    """The cleaned text of each accepted request, once. Copies collapse before the shuffle."""
+    return accepted(to_messages(requests)).dropDuplicates(["request_id"])

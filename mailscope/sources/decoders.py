@@ -1,0 +1,148 @@
+"""Turning one file's bytes into rows of cells. These helpers run inside Spark tasks.
+
+A row is a pair ``(cells, kinds)``: the values as text, and one letter per cell for the kind of value
+the file stores there. Text files have no kinds. The first row is the header; it has kinds only if the
+file declares a type for each column.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+TEXT, NUMBER, BOOLEAN, OTHER = "t", "n", "b", "o"
+SEPARATORS = {"comma": ",", "tab": "\t"}
+
+Row = tuple[list[str | None], str | None]
+
+# Lone surrogates cannot occur in decoded UTF-8, so they are safe as placeholders.
+_LONE_CARRIAGE_RETURN, _END_OF_FILE = "\ud800", "\ud801"
+
+
+def choose_separator(file_name: str, header_line: str) -> str:
+    """``tab`` if the name leaves it open and the header has a tab but no comma, else ``comma``."""
+    is_tabbed = not file_name.endswith(".csv") and "\t" in header_line and "," not in header_line
+    return "tab" if is_tabbed else "comma"
+
+
+def decode(file_name: str, content: bytes | None) -> tuple[list[Row], str | None]:
+    """A file's rows and, for a text file, its separator. Raises if any part of it is unreadable."""
+    if content is None:
+        raise ValueError("the content is missing")
+    separator = None
+    if file_name.endswith(".parquet"):
+        rows = list(_parquet_rows(content))
+    elif file_name.endswith(".xlsx"):
+        rows = list(_workbook_rows(content))
+    else:
+        text = content.decode("utf-8-sig")
+        separator = choose_separator(file_name, re.match(r"(?:\r?\n)*(.*)", text)[1])
+        rows = _delimited_rows(text, SEPARATORS[separator])
+    if not rows:
+        raise ValueError("there is no header")
+    return rows, separator
+
+
+def _delimited_rows(text: str, separator: str) -> list[Row]:
+    # The csv module would end a record at a lone carriage return and pass over an unclosed quote.
+    guarded = re.sub(r"\r(?!\n)", _LONE_CARRIAGE_RETURN, text) + "\n" + _END_OF_FILE
+    csv.field_size_limit(max(csv.field_size_limit(), len(guarded)))
+    *records, last = filter(None, csv.reader(io.StringIO(guarded), delimiter=separator))
+    if last != [_END_OF_FILE]:
+        raise ValueError("a quote is not closed")
+    if any(len(record) > len(records[0]) for record in records):
+        raise ValueError("a record is longer than the header")
+    return [([field.replace(_LONE_CARRIAGE_RETURN, "\r") or None for field in record], None) for record in records]
+
+
+def _parquet_rows(content: bytes) -> Iterator[Row]:
+    table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+    kinds = "".join(_arrow_kind(column.type) for column in table.columns)
+    yield table.column_names, kinds
+    for record in zip(*(column.to_pylist() for column in table.columns)):
+        yield [None if value is None else str(value) for value in record], kinds
+
+
+def _arrow_kind(column_type: pa.DataType) -> str:
+    if pa.types.is_dictionary(column_type):
+        return _arrow_kind(column_type.value_type)
+    if column_type in (pa.string(), pa.large_string(), pa.string_view()):
+        return TEXT
+    if pa.types.is_integer(column_type) or pa.types.is_floating(column_type):
+        return NUMBER
+    return BOOLEAN if pa.types.is_boolean(column_type) else OTHER
+
+
+def _workbook_rows(content: bytes) -> Iterator[Row]:
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        sheet, strings = _first_sheet(archive)
+        width = 0
+        for row in _elements(archive, sheet, "row"):
+            values = _row_values(row, strings)
+            if values:
+                is_header, width = not width, width or max(values)
+                cells, kinds = zip(*(values.get(column, (None, OTHER)) for column in range(1, width + 1)))
+                yield list(cells), None if is_header else "".join(kinds)
+
+
+def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
+    """The part that holds the first tab, wherever it is stored, and the workbook's shared strings."""
+    parts, strings = {}, []
+    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+        part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:]
+        if link.get("Type").endswith("/sharedStrings"):
+            strings = [_rich_text(item) for item in _elements(archive, part, "si")]
+    for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
+        (link_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
+        return parts[link_id], strings
+    raise ValueError("the workbook has no sheet")
+
+
+def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    with archive.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
+
+
+def _row_values(row: ElementTree.Element, strings: list[str]) -> dict[int, tuple[str, str]]:
+    """The filled cells of a row as ``(text, kind)``, by column number from 1."""
+    values, column = {}, 0
+    for cell in row.iterfind("{*}c"):
+        letters = cell.get("r", "").rstrip("0123456789")
+        column = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters[::-1])) or column + 1
+        text, kind = _cell_value(cell, strings)
+        if text:
+            values[column] = text, kind
+    return values
+
+
+def _cell_value(cell: ElementTree.Element, strings: list[str]) -> tuple[str | None, str]:
+    stored_as, stored = cell.get("t", "n"), cell.findtext("{*}v")
+    if stored_as == "inlineStr":
+        return "".join(map(_rich_text, cell.iterfind("{*}is"))), TEXT
+    if not stored or stored_as == "e":
+        return None, OTHER
+    if stored_as == "n":
+        return stored, NUMBER
+    if stored_as == "b":
+        return str(stored in ("1", "true")), BOOLEAN
+    return strings[int(stored)] if stored_as == "s" else _unescape(stored), TEXT
+
+
+def _rich_text(item: ElementTree.Element) -> str:
+    return _unescape("".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t")))
+
+
+def _unescape(text: str) -> str:
+    """Workbooks write control characters, which XML cannot hold, as ``_x000D_`` and the like."""
+    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
