@@ -35,7 +35,10 @@ def assign_themes(emails: DataFrame, n_themes: int = THEMES, max_dimensions: int
     Equal vectors are clustered as one weighted point, so a mass mailing costs one row and stays whole.
     """
     examples = as_examples(emails).select("row_id", "text", "label")
-    featured = _fit_tfidf(examples, max_dimensions).transform(of_class(examples, PHISHING))
+    phishing = of_class(examples, PHISHING)
+    if phishing.isEmpty():
+        return phishing.select("row_id", F.lit(0).alias("theme"))
+    featured = _fit_tfidf(examples, max_dimensions).transform(phishing)
     vectors = materialize(featured.select("row_id", "features", _point_id(F.col("features")).alias("point")), "vectors")
     points = (
         vectors.where(F.col("point").isNotNull())

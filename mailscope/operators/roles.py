@@ -72,5 +72,5 @@ def canonical_columns(table: DataFrame, roles: Roles) -> DataFrame:
 
 def as_emails(table: DataFrame, key: str, text: str | None = None, label: str | None = None) -> DataFrame:
     """Reduce any labelled table to raw ``row_id, text, label``. ``key`` is its unique integer position."""
-    canonical = canonical_columns(table, find_roles(table.schema, key, text, label))
-    return canonical.select(F.col(key).cast("long").alias("row_id"), "text", "label")
+    quoted = (f"`{name.replace('`', '``')}`" for name in (key, *find_roles(table.schema, key, text, label)))
+    return table.select(*quoted).toDF("row_id", "text", "label").withColumn("row_id", F.col("row_id").cast("long"))
