@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailscope.functions.text import lowered
+from mailscope.functions.text import NON_WHITE, lowered
 
-_LINK = r"""(?U)(?:https?://|www\.)(?:\S(?<!['"<>]))*+"""
+_LINK = rf"""(?:https?://|www\.)(?:{NON_WHITE}(?<!['"<>]))*+"""
 _HOST = r"\A(?:https?://)?+(?:[^/?#]*@)?+(?:www\.)?+([a-z0-9.-]*[a-z0-9-])"
 
 

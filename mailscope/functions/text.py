@@ -6,9 +6,11 @@ place (``e mail``). Both yield lower-case ASCII words separated by single spaces
 
 White space means Unicode White_Space plus U+001C to U+001F.
 
-Email text is hostile input, so every pattern runs in linear time. The patterns also avoid negated
-classes that mix single characters with ranges, such as ``[^a-z ]``: Java 17 evaluates those 20 to 50
-times slower once several threads use them.
+Email text is hostile input, so every pattern runs in linear time. Cleaning is also most of what the jobs
+spend, so the patterns are shaped for Java's engine. They start with a literal where they can, which it
+finds several times faster than a choice between two. And they avoid negated classes that mix single
+characters with ranges, such as ``[^a-z ]``, which Java 17 evaluates 20 to 50 times slower once several
+threads use them.
 """
 
 from __future__ import annotations
@@ -29,21 +31,20 @@ MIN_KEPT_LETTERS = 3
 # What the scoring cleaner puts in place of a link.
 LINK_MARKER = " url token "
 
-_SEPARATOR_CONTROLS = r"[\x1c-\x1f]"
-_NON_LETTERS = "[^a-z]+"
+# One character that is not white space.
+NON_WHITE = r"(?:\P{IsWhite_Space}(?<![\x1c-\x1f]))"
 
-# The tag patterns capture an unclosed "<..." so that it is scanned once and then put back.
-_CORPUS_LINK = r"(?U)(?:http|www)\S+"
-_CORPUS_TAG = r"<[^>\n]*+>|(<[^>\n]*+)"
-_CORPUS_ADDRESS = r"(?U)(?<!\S)\S*?@\S*+"
-_CORPUS_SYMBOL = r"(?U)[^a-z](?<!\s)"
-_SCORING_TAG = r"<[^>]++>|(<[^>]*+\z)"
-_SCORING_LINK = r"(?U)(?:https?://|www\.)\S+"
+_NON_LETTERS = "[^a-z]+"
+_SYMBOL = rf"[^a-z](?<! )(?<={NON_WHITE})"
+_ADDRESS = r"(?U)(?<!\S)\S*?@\S*+"
+# The tag patterns capture what follows an unclosed "<", so that it is scanned once and then put back.
+_CORPUS_TAG = r"<(?:[^>\n]*+>|(?<=(<))([^>\n]*+))"
+_SCORING_TAG = r"<(?:[^>]++>|(?<=(<))([^>]*+\z))"
 
 
 def lowered(text: Column, null_as: str = "") -> Column:
-    """Any value as lower-case text, never null, in which ``(?U)\\s`` matches all white space."""
-    return F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(null_as))), _SEPARATOR_CONTROLS, " ")
+    """Any value as lower-case text that is never null."""
+    return F.lower(F.coalesce(text.cast("string"), F.lit(null_as)))
 
 
 def lower_ascii(text: Column) -> Column:
@@ -59,7 +60,7 @@ def padded(pattern: str) -> str:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space."""
-    return ~text.rlike(rf"(?U)\S(?<!{_SEPARATOR_CONTROLS})")
+    return ~text.rlike(NON_WHITE)
 
 
 def clean_corpus_text(text: Column, null_as: str = "") -> Column:
@@ -68,10 +69,7 @@ def clean_corpus_text(text: Column, null_as: str = "") -> Column:
     Links go before tags, so the link in ``<a href="http://x">Click`` takes the word ``Click`` with it.
     """
     untagged = _without_tags(_without_links(lowered(text, null_as)))
-    # The address pattern is the dearest one, and most messages hold no address.
-    may_hold_address = F.coalesce(text.cast("string").contains("@"), F.lit(True))
-    remaining = F.when(may_hold_address, _without_addresses(untagged)).otherwise(untagged)
-    return _single_spaced(F.regexp_replace(remaining, _CORPUS_SYMBOL, ""))
+    return _single_spaced(F.regexp_replace(_without_addresses(untagged, raw=text), _SYMBOL, ""))
 
 
 def corpus_deletions(text: Column) -> dict[str, tuple[Column, Column]]:
@@ -79,17 +77,20 @@ def corpus_deletions(text: Column) -> dict[str, tuple[Column, Column]]:
     start = lowered(text)
     unlinked = _without_links(start)
     untagged = _without_tags(unlinked)
+    addresses = F.when(_may_hold_address(text), _matches(_with_unicode_white(untagged), _ADDRESS))
     return {
-        "link": (_matches(start, _CORPUS_LINK), unlinked),
+        "link": (_matches(start, f"(?:http|www){NON_WHITE}++"), unlinked),
         "tag": (F.filter(_matches(unlinked, _CORPUS_TAG), lambda span: span.endswith(">")), untagged),
-        "address": (_matches(untagged, _CORPUS_ADDRESS), _without_addresses(untagged)),
+        "address": (addresses.otherwise(F.array()), _without_addresses(untagged, raw=text)),
     }
 
 
 def clean_scoring_text(text: Column) -> Column:
     """Clean a message for scoring: tags become a space and links the words ``url token``."""
-    untagged = F.regexp_replace(lowered(text), _SCORING_TAG, "$1 ")
-    return _single_spaced(F.regexp_replace(untagged, _SCORING_LINK, LINK_MARKER))
+    untagged = F.regexp_replace(lowered(text), _SCORING_TAG, "$1$2 ")
+    # One kind of link first becomes the other, so a link inside a link is still marked once.
+    one_kind = F.regexp_replace(untagged, f"https?://{NON_WHITE}++", "www.x")
+    return _single_spaced(F.regexp_replace(one_kind, rf"www\.{NON_WHITE}++", LINK_MARKER))
 
 
 def letter_count(text: Column) -> Column:
@@ -119,15 +120,25 @@ def is_kept_word(word: Column) -> Column:
 
 
 def _without_links(text: Column) -> Column:
-    return F.regexp_replace(text, _CORPUS_LINK, "")
+    # The "#" lets a "www" right before an "http" still start a link. It goes with the other symbols.
+    return F.regexp_replace(F.regexp_replace(text, f"http{NON_WHITE}++", "#"), f"www{NON_WHITE}++", "")
 
 
 def _without_tags(text: Column) -> Column:
-    return F.regexp_replace(text, _CORPUS_TAG, "$1")
+    return F.regexp_replace(text, _CORPUS_TAG, "$1$2")
+
+
+def _without_addresses(text: Column, raw: Column) -> Column:
+    return F.when(_may_hold_address(raw), F.regexp_replace(_with_unicode_white(text), _ADDRESS, "")).otherwise(text)
+
+
+def _may_hold_address(raw: Column) -> Column:
+    """The address pattern is the dearest one, and most messages can skip it."""
+    return F.coalesce(raw.cast("string").contains("@"), F.lit(True))
 
 
-def _without_addresses(text: Column) -> Column:
-    return F.regexp_replace(text, _CORPUS_ADDRESS, "")
+def _with_unicode_white(text: Column) -> Column:
+    return F.regexp_replace(text, r"[\x1c-\x1f]", " ")
 
 
 def _single_spaced(text: Column) -> Column:

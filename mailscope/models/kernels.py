@@ -69,6 +69,14 @@ def feature_lists(texts: pa.Array, terms: pa.RecordBatch, unit_length: bool) ->
     return _grouped(pa.StructArray.from_arrays(fields, ["term", "n", "feature", "weight"]), message, len(texts))
 
 
+def sparse_vectors(texts: pa.Array, terms: pa.RecordBatch, unit_length: bool) -> pa.StructArray:
+    """Each message's features as MLlib stores a sparse vector. ``terms`` must be in alphabetical order."""
+    message, term, _, feature = WordCounts(texts).features(terms, unit_length)
+    lists = [_grouped(pa.array(values), message, len(texts)) for values in (term.astype(np.int32), feature)]
+    fields = [np.zeros(len(texts), np.int8), np.full(len(texts), len(terms), np.int32), *lists]
+    return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
+
+
 def pack_examples(examples: pa.RecordBatch, terms: pa.RecordBatch) -> pa.RecordBatch:
     """Pack ``text, label, other_score, other_square`` rows into one row of unit-length features."""
     message, term, _, feature = WordCounts(examples["text"]).features(terms, unit_length=False)

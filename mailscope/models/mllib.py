@@ -8,7 +8,15 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer, RegexTokenizer, VectorSlicer
+from pyspark.ml.feature import (
+    IDF,
+    CountVectorizer,
+    CountVectorizerModel,
+    HashingTF,
+    Normalizer,
+    RegexTokenizer,
+    VectorSlicer,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,6 +110,7 @@ def select_classifier(examples: DataFrame, candidates: Sequence[Candidate] = CAN
     """
     spark = examples.sparkSession
     class_sizes(examples).require_both()
+    examples = materialize(examples.select("row_id", "text", "label"), "examples")
     vectorizer = _fit_vectorizer(examples)
     validates = F.pmod(F.xxhash64("row_id"), F.lit(100)) < 100 * VALIDATION_SHARE
     vectors = vectorizer.transform(examples).select("row_id", "label", "counts", "features", "common_counts").persist()
@@ -126,8 +135,12 @@ def select_classifier(examples: DataFrame, candidates: Sequence[Candidate] = CAN
 
 
 def _fit_vectorizer(examples: DataFrame) -> PipelineModel:
-    counting = CountVectorizer(inputCol="words", outputCol="counts", minDF=2, vocabSize=HASHED_FEATURES)
-    stages = Pipeline(stages=[tokenizer(), counting, *tfidf_stages()]).fit(examples).stages
+    columns = {"inputCol": "words", "outputCol": "counts"}
+    counter = CountVectorizer(minDF=2, vocabSize=HASHED_FEATURES, **columns).fit(tokenizer().transform(examples))
+    if not counter.vocabulary:
+        # Classifiers need one feature, even if it is always zero, to learn the class balance.
+        counter = CountVectorizerModel.from_vocabulary([""], **columns)
     # The vocabulary is ordered by falling frequency.
-    commonest = range(min(_TREE_FEATURES, len(stages[1].vocabulary)))
-    return PipelineModel([*stages, VectorSlicer(inputCol="counts", outputCol="common_counts", indices=list(commonest))])
+    commonest = list(range(min(_TREE_FEATURES, len(counter.vocabulary))))
+    slicer = VectorSlicer(inputCol="counts", outputCol="common_counts", indices=commonest)
+    return Pipeline(stages=[tokenizer(), counter, *tfidf_stages(), slicer]).fit(examples)

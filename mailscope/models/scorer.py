@@ -14,7 +14,7 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +23,6 @@ from mailscope.models import kernels
 from mailscope.operators.skew import salted_lookup
 from mailscope.sources.scratch import materialize
 
-# The kernels travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(kernels)
-
 BROADCAST_TERMS_SETTING = "spark.mailscope.maxBroadcastTerms"
 _BROADCAST_TERMS = 2_000_000
 _BROADCAST_BYTES = 128 << 20

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import PHISHING
 from mailscope.models.examples import as_examples
 from mailscope.models.mllib import tfidf_stages, tokenizer
-from mailscope.models.vectorizer import MIN_TERM_EMAILS
+from mailscope.models.vectorizer import MIN_TERM_EMAILS, fit_vectorizer, to_vectors
 from mailscope.operators.corpus import clean_emails, of_class
 from mailscope.operators.words import NO_WORDS, top_word_lists
 from mailscope.sources.scratch import materialize
@@ -35,10 +35,7 @@ def assign_themes(emails: DataFrame, n_themes: int = THEMES, max_dimensions: int
     Equal vectors are clustered as one weighted point, so a mass mailing costs one row and stays whole.
     """
     examples = as_examples(emails).select("row_id", "text", "label")
-    phishing = of_class(examples, PHISHING)
-    if phishing.isEmpty():
-        return phishing.select("row_id", F.lit(0).alias("theme"))
-    featured = _fit_tfidf(examples, max_dimensions).transform(phishing)
+    featured = _phishing_vectors(examples, max_dimensions)
     vectors = materialize(featured.select("row_id", "features", _point_id(F.col("features")).alias("point")), "vectors")
     points = (
         vectors.where(F.col("point").isNotNull())
@@ -49,14 +46,14 @@ def assign_themes(emails: DataFrame, n_themes: int = THEMES, max_dimensions: int
     return materialize(vectors.join(themes, "point", "left").select("row_id", "theme"), "themes")
 
 
-def _fit_tfidf(examples: DataFrame, max_dimensions: int) -> PipelineModel:
+def _phishing_vectors(examples: DataFrame, max_dimensions: int) -> DataFrame:
     """One dimension per term. Centres are dense, so beyond ``max_dimensions`` terms share them by hash."""
-    columns = {"inputCol": "words", "outputCol": "counts"}
-    counting = CountVectorizer(minDF=MIN_TERM_EMAILS, vocabSize=max_dimensions + 1, **columns)
-    counter = counting.fit(tokenizer().transform(examples))
-    if len(counter.vocabulary) > max_dimensions:
-        counter = HashingTF(numFeatures=max_dimensions, **columns)
-    return Pipeline(stages=[tokenizer(), counter, *tfidf_stages(MIN_TERM_EMAILS)]).fit(examples)
+    phishing = of_class(examples, PHISHING)
+    terms = fit_vectorizer(examples).select("term", "idf").limit(max_dimensions + 1).toArrow()
+    if len(terms) <= max_dimensions:
+        return to_vectors(phishing, terms, unit_length=True)
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=max_dimensions)
+    return Pipeline(stages=[tokenizer(), hashing, *tfidf_stages(MIN_TERM_EMAILS)]).fit(examples).transform(phishing)
 
 
 def _point_id(vector: Column) -> Column:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import CLASSES, PHISHING, SAFE
-from mailscope.functions.text import is_kept_word, split_words
-from mailscope.models.vectorizer import MIN_TERM_EMAILS
+from mailscope.functions.text import is_kept_word
+from mailscope.models.vectorizer import MIN_TERM_EMAILS, count_words, frequent_enough, to_vectors
 from mailscope.operators.corpus import of_class
 from mailscope.sources.scratch import materialize
 
@@ -35,19 +34,20 @@ def learn_topics(
     A topic with a large share in both classes is a safe subject that phishing imitates. Words found in
     more than ``max_email_share`` of the emails belong to every topic and are left out.
     """
-    words = of_class(corpus, *CLASSES).select("label", F.filter(split_words(F.col("text")), is_kept_word).alias("words"))
-    n_emails = words.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        minDF=MIN_TERM_EMAILS,
-        maxDF=max(MIN_TERM_EMAILS, max_email_share * n_emails),
-        vocabSize=vocabulary_size,
-    ).fit(words)
-    vocabulary = counter.vocabulary
+    examples = materialize(of_class(corpus, *CLASSES).select("label", "text"), "corpus")
+    n_emails = examples.count()
+    terms = (
+        frequent_enough(count_words(examples))
+        .where(is_kept_word(F.col("term")) & (F.col("n_emails") <= max(MIN_TERM_EMAILS, max_email_share * n_emails)))
+        .orderBy(F.desc("n_emails"), "term")
+        .limit(vocabulary_size)
+        .select("term", F.lit(1.0).alias("idf"))
+        .toArrow()
+    )
+    vocabulary = sorted(terms["term"].to_pylist())
     if not vocabulary:
         return corpus.sparkSession.createDataFrame([], _SCHEMA)
-    vectors = materialize(counter.transform(words).select("label", "features"), "word-vectors")
+    vectors = materialize(to_vectors(examples, terms, unit_length=False), "word-vectors")
     documents = vectors.where(F.size(F.unwrap_udt(F.col("features"))["values"]) > 0)
 
     # Together the mini-batches are at least as large as the corpus.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import PHISHING, SAFE
@@ -15,6 +16,8 @@ from mailscope.operators.corpus import clean_emails
 from mailscope.sources.stored import Snapshots
 
 _SCHEMA = "row_id long, text string, label long, load_date date"
+_ROWS_PER_TASK = 2_000_000
+_SLICES_PER_TASK = 8
 
 
 class DailyTrainingTable:
@@ -31,27 +34,24 @@ class DailyTrainingTable:
 
     def stored_days(self) -> set[date]:
         """The days that are completely stored."""
-        return _days_in(self._complete_days.read()) if self._complete_days.exists() else set()
+        return {day for (day,) in self._complete_days.read().collect()} if self._complete_days.exists() else set()
 
     def update(self, emails: DataFrame, redo: Collection[date] = ()) -> set[date]:
         """Prepare the days of ``emails`` that are not stored yet or are in ``redo``, and return them."""
         dated = emails.withColumn("load_date", day_of(F.col("loaded_at")))
         stored = self.stored_days()
-        due = _days_in(dated) - (stored - set(redo))
+        sizes = dict(dated.groupBy("load_date").count().collect())
+        due = sizes.keys() - (stored - set(redo))
         if not due:
             return due
         if due & stored:
             self._mark_complete(stored - due)
         # The range reaches the scan and skips old files, which a list of dates cannot.
         start, end = (F.lit(day).cast("timestamp_ntz") for day in (min(due), max(due) + timedelta(days=1)))
-        deliveries = dated.where(F.col("loaded_at").between(start, end) & F.col("load_date").isin(due))
-        (
-            clean_emails(deliveries.select("row_id", "text", "label", "load_date"))
-            # One file for a small day, several tasks for a large one.
-            .repartitionByRange("load_date", "row_id")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._rows_path, mode="overwrite", partitionBy="load_date")
-        )
+        deliveries = dated.where(F.col("loaded_at").between(start, end) & F.array_contains(_dates(due), F.col("load_date")))
+        corpus = clean_emails(_dealt_by_day(deliveries, {day: sizes[day] for day in due}))
+        writer = corpus.select("row_id", "text", "label", "load_date").write.partitionBy("load_date")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows_path, mode="overwrite")
         self._mark_complete(stored | due)
         return due
 
@@ -60,7 +60,7 @@ class DailyTrainingTable:
         days = self.stored_days()
         if not days:
             return self.spark.createDataFrame([], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self._rows_path).where(F.col("load_date").isin(days))
+        return self.spark.read.schema(_SCHEMA).parquet(self._rows_path).where(F.array_contains(_dates(days), F.col("load_date")))
 
     def daily_totals(self) -> DataFrame:
         """Per stored day: its emails, those of each class, the empty ones and their characters."""
@@ -77,8 +77,18 @@ class DailyTrainingTable:
         )
 
     def _mark_complete(self, days: set[date]) -> None:
-        self._complete_days.publish(self.spark.createDataFrame([(day,) for day in sorted(days)], "load_date date"))
+        listed = F.explode(_dates(days)).alias("load_date")
+        self._complete_days.publish(self.spark.range(1, numPartitions=1).select(listed))
+
+
+def _dates(days: Collection[date]) -> Column:
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
 
 
-def _days_in(rows: DataFrame) -> set[date]:
-    return {row.load_date for row in rows.select("load_date").distinct().collect()}
+def _dealt_by_day(emails: DataFrame, sizes: dict[date, int]) -> DataFrame:
+    """Send a small day to one task, so that it makes one file, and cut a large day into slices."""
+    total = sum(sizes.values())
+    n_tasks = max(emails.sparkSession.sparkContext.defaultParallelism, total // _ROWS_PER_TASK)
+    slices = [math.ceil(_SLICES_PER_TASK * n_tasks * size / total) for size in sizes.values()]
+    n_slices = F.map_from_arrays(_dates(sizes), F.lit(slices))[F.col("load_date")]
+    return emails.repartition(n_tasks, "load_date", F.pmod(F.xxhash64("row_id"), n_slices))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.labels import parse_number
 from mailscope.sources import delimited, paths
-from mailscope.sources.decoders import BOOLEAN, NUMBER, SEPARATORS, choose_separator
+from mailscope.sources.decoders import BOOLEAN, NUMBER
 from mailscope.sources.scratch import materialize
 from mailscope.sources.uploads import decode_files, inferred_kind
 
@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 CANDIDATES = ("dataset", "dataset.csv", "dataset.txt", "dataset.xlsx", "dataset.parquet")
 
 POSITION = "_position"
-_RECORDS_PER_FILE = 1 << 40
+# Where a row came from: its file, the block of that file, and its number in the block.
+_PLACE = ("_file", "_block", "_record")
 
 
 class UnreadableError(ValueError):
@@ -38,19 +39,14 @@ class Dataset:
     located_rows: DataFrame
 
     def table(self, infer_types: bool = False, with_position: bool = False) -> DataFrame:
-        """The dataset's columns, and on request a unique ``_position`` that ascends in file order.
+        """The dataset's columns, and on request each row's ``_position`` in file order, from 1.
 
         Only Parquet declares types. Other columns are strings unless ``infer_types`` spends a pass on them.
         """
         rows = self.located_rows
         if infer_types and not self.file_name.endswith(".parquet"):
             rows = _with_inferred_types(rows)
-        if with_position:
-            file_no = F.row_number().over(Window.orderBy("_file"))
-            files = materialize(rows.select("_file").distinct().withColumn("_file_no", file_no), "files")
-            position = F.col("_file_no") * _RECORDS_PER_FILE + F.col("_record")
-            rows = rows.join(files, "_file").withColumn(POSITION, position).drop("_file_no")
-        return rows.drop("_file", "_record")
+        return (_with_position(rows) if with_position else rows).drop(*_PLACE)
 
 
 def load_dataset(spark: SparkSession, location: str) -> Dataset:
@@ -66,12 +62,11 @@ def load_dataset(spark: SparkSession, location: str) -> Dataset:
 
 
 def _read_candidate(spark: SparkSession, path: str) -> DataFrame:
-    """The candidate's columns after ``_file`` and ``_record``, which say where each row came from."""
     if paths.extent(spark, path).n_bytes == 0:
         raise UnreadableError("it is empty")
     if path.endswith(".parquet"):
         return _read_parquet(spark, path)
-    return _to_columns(_workbook_records(spark, path) if path.endswith(".xlsx") else _text_records(spark, path))
+    return _to_columns(_workbook_records(spark, path) if path.endswith(".xlsx") else delimited.read_records(spark, path))
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -81,13 +76,7 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
         if not any(code in str(failure) for code in ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")):
             raise
         raise UnreadableError("it is no intact Parquet file") from failure
-    return table.select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_record"), "*")
-
-
-def _text_records(spark: SparkSession, path: str) -> DataFrame:
-    header = delimited.read_lines(spark, path).where(~delimited.is_empty_line(F.col("line"))).first()
-    separator = SEPARATORS[choose_separator(path, header.line if header else "")]
-    return materialize(delimited.read_records(spark, path, separator), "records")
+    return table.select("_metadata.file_path", F.lit(0), "_metadata.row_index", "*").toDF(*_PLACE, *table.columns)
 
 
 def _workbook_records(spark: SparkSession, path: str) -> DataFrame:
@@ -101,15 +90,18 @@ def _workbook_records(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     headers = decoded.files.select("file_id", F.lit(0).alias("record_no"), F.col("header").alias("cells"), "error")
-    names = decoded.files.select("file_id", F.col("folder").alias("file"))
+    names = decoded.files.select("file_id", F.col("folder").alias("file"), F.lit(0).alias("block"))
     return headers.unionByName(decoded.records, allowMissingColumns=True).join(names, "file_id")
 
 
 def _to_columns(records: DataFrame) -> DataFrame:
     """Check all records, then spread their cells over the columns that the header names."""
-    header = F.when(F.col("record_no") == 0, F.col("cells"))
-    error, names, other_names, widest = records.agg(
-        F.min("error"), F.min(header), F.max(header), F.max(F.size("cells"))
+    is_header = (F.col("block") == 0) & (F.col("record_no") == 0)
+    kinds_of_record = records.groupBy("error", F.when(is_header, F.col("cells")).alias("header")).agg(
+        F.max(F.size("cells")).alias("widest")
+    )
+    error, names, other_names, widest = kinds_of_record.agg(
+        F.min("error"), F.min("header"), F.max("header"), F.max("widest")
     ).first()
     if error:
         raise UnreadableError(error)
@@ -119,9 +111,17 @@ def _to_columns(records: DataFrame) -> DataFrame:
         raise UnreadableError("its files have different headers")
     if widest > len(names):
         raise UnreadableError("a record is longer than the header")
-    cells = [F.get("cells", position) for position in range(len(names))]
-    data = records.where(F.col("record_no") > 0).select("file", "record_no", *cells)
-    return data.toDF(*_distinct_names(["_file", "_record", *names]))
+    cells = [F.nullif(F.get("cells", position), F.lit("")) for position in range(len(names))]
+    data = records.where(~is_header).select("file", "block", "record_no", *cells)
+    return data.toDF(*_distinct_names([*_PLACE, *names]))
+
+
+def _with_position(located_rows: DataFrame) -> DataFrame:
+    """Number the rows from 1. Only the blocks are put in order, one row each."""
+    blocks = located_rows.groupBy("_file", "_block").agg(F.count("*").alias("n"), F.max("_record").alias("last"))
+    offset = F.sum("n").over(Window.orderBy("_file", "_block")) - F.col("last")
+    offsets = materialize(blocks.select("_file", "_block", offset.alias(POSITION)), "blocks")
+    return located_rows.join(offsets, ["_file", "_block"]).withColumn(POSITION, F.col(POSITION) + F.col("_record"))
 
 
 def _distinct_names(header: list[str | None]) -> list[str]:
@@ -139,6 +139,6 @@ def _with_inferred_types(located_rows: DataFrame) -> DataFrame:
         return {NUMBER: parse_number(cell), BOOLEAN: cell.ilike("%true%")}.get(kind, cell)
 
     by_position = located_rows.toDF(*(f"c{position}" for position in range(len(located_rows.columns))))
-    file, record, *cells = map(F.col, by_position.columns)
+    file, block, record, *cells = map(F.col, by_position.columns)
     kinds = by_position.agg(*map(inferred_kind, cells)).first()
-    return by_position.select(file, record, *map(typed, cells, kinds)).toDF(*located_rows.columns)
+    return by_position.select(file, block, record, *map(typed, cells, kinds)).toDF(*located_rows.columns)

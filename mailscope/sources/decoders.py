@@ -1,4 +1,4 @@
-"""Turning one file's bytes into rows of cells. These helpers run inside Spark tasks.
+"""Turning a file's bytes, or a block of its lines, into rows of cells. These helpers run inside Spark tasks.
 
 A row is a pair ``(cells, kinds)``: the values as text, and one letter per cell for the kind of value
 the file stores there. Text files have no kinds. The first row is the header; it has kinds only if the
@@ -12,10 +12,12 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 TEXT, NUMBER, BOOLEAN, OTHER = "t", "n", "b", "o"
@@ -24,7 +26,8 @@ SEPARATORS = {"comma": ",", "tab": "\t"}
 Row = tuple[list[str | None], str | None]
 
 # Lone surrogates cannot occur in decoded UTF-8, so they are safe as placeholders.
-_LONE_CARRIAGE_RETURN, _END_OF_FILE = "\ud800", "\ud801"
+_LONE_CARRIAGE_RETURN, _END_OF_TEXT = "\ud800", "\ud801"
+_LONGEST_FIELD = 2**31 - 1
 
 
 def choose_separator(file_name: str, header_line: str) -> str:
@@ -51,16 +54,55 @@ def decode(file_name: str, content: bytes | None) -> tuple[list[Row], str | None
     return rows, separator
 
 
-def _delimited_rows(text: str, separator: str) -> list[Row]:
+def split_records(texts: Iterable[str], separator: str, starts_inside: bool = False) -> Iterator[tuple[list[str], bool]]:
+    """The fields of each record, and whether its last quote is left open. Each text ends a line."""
     # The csv module would end a record at a lone carriage return and pass over an unclosed quote.
-    guarded = re.sub(r"\r(?!\n)", _LONE_CARRIAGE_RETURN, text) + "\n" + _END_OF_FILE
-    csv.field_size_limit(max(csv.field_size_limit(), len(guarded)))
-    *records, last = filter(None, csv.reader(io.StringIO(guarded), delimiter=separator))
-    if last != [_END_OF_FILE]:
-        raise ValueError("a quote is not closed")
-    if any(len(record) > len(records[0]) for record in records):
-        raise ValueError("a record is longer than the header")
-    return [([field.replace(_LONE_CARRIAGE_RETURN, "\r") or None for field in record], None) for record in records]
+    guarded = (re.sub(r"\r(?!\n)", _LONE_CARRIAGE_RETURN, text) for text in texts)
+    lines = chain(chain.from_iterable(map(io.StringIO, guarded)), [_END_OF_TEXT])
+    csv.field_size_limit(_LONGEST_FIELD)
+    for record in csv.reader(chain(['"' * starts_inside + next(lines)], lines), delimiter=separator):
+        if record and record != [_END_OF_TEXT]:
+            fields = [field.replace(_LONE_CARRIAGE_RETURN, "\r").removesuffix(_END_OF_TEXT) for field in record]
+            yield fields, record[-1].endswith(_END_OF_TEXT)
+
+
+def quote_state_after(chunks: Iterable[list[bytes]], separator: str) -> list[bool]:
+    """Whether a run of lines ends inside a quoted field, if it starts outside one and if it starts inside."""
+    after_run = [False, True]
+    for lines in chunks:
+        after_chunk = [False, True]
+        # Going backwards, a line soon comes up that ends the same way however it starts.
+        for line in reversed(lines):
+            text = line.decode("latin-1") + "\n"
+            is_open = (any(left for _, left in split_records([text], separator, start)) for start in (False, True))
+            after_chunk = [after_chunk[state] for state in is_open]
+            if after_chunk[0] == after_chunk[1]:
+                break
+        after_run = [after_chunk[state] for state in after_run]
+    return after_run
+
+
+def lines_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[list[bytes]]]]:
+    """Regroup a task's ``file, block, line`` batches into chunks of lines per file and block."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], list[bytes]]]:
+        ends = sorted({end for name in ("file", "block") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()})
+        for start, end in zip([0, *ends], ends):
+            yield (batch["file"][start].as_py(), batch["block"][start].as_py()), batch["line"][start:end].to_pylist()
+
+    for place, its_runs in groupby(chain.from_iterable(map(runs, batches)), key=lambda run: run[0]):
+        yield place, (lines for _, lines in its_runs)
+
+
+def _delimited_rows(text: str, separator: str) -> list[Row]:
+    rows: list[Row] = []
+    for fields, is_open in split_records([text + "\r\n"], separator):
+        if is_open:
+            raise ValueError("a quote is not closed")
+        if rows and len(fields) > len(rows[0][0]):
+            raise ValueError("a record is longer than the header")
+        rows.append(([field or None for field in fields], None))
+    return rows
 
 
 def _parquet_rows(content: bytes) -> Iterator[Row]:

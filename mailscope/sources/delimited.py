@@ -1,122 +1,108 @@
 """Reading delimited files of any size in parallel, although their quoted fields span lines.
 
 Spark's CSV reader gives such a file to a single task, since a line's meaning depends on every quote
-before it. Here the file is read as plain lines in blocks instead. Each line tells whether it ends inside
-a quoted field, once for starting outside one and once for starting inside. Chaining those answers over a
-block's lines, and then over a file's blocks, settles where every record ends.
+before it. It also passes over unclosed quotes. Here the file is read as plain lines in blocks, twice and
+without a shuffle. The first pass finds out which blocks start inside a quoted field. The second parses
+every block on its own, and the few records that cross a border are glued together afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+from mailscope.sources import decoders
+from mailscope.sources.scratch import materialize
+from mailscope.sources.uploads import map_to_rows
+
+_PLACE = {"file": pa.string(), "block": pa.int64()}
+_BLOCK_ENDS = pa.struct({**_PLACE, "from_outside": pa.bool_(), "from_inside": pa.bool_()})
+_PIECES = pa.struct(
+    {
+        **_PLACE,
+        "record_no": pa.int64(),
+        "cells": pa.list_(pa.string()),
+        "starts_inside": pa.bool_(),
+        "ends_inside": pa.bool_(),
+        "error": pa.string(),
+    }
+)
+
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file, or a folder of like files, as ``file, block, record_no, cells, error``.
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The ``line``s of text files with their ``file``, ``block`` and ascending ``line_id`` in that block."""
-    return spark.read.text(path, lineSep="\n").select(
+    ``record_no`` ascends by one within a block. The suffix of ``path`` and the header tell the separator.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
+        F.col("value").cast("binary").alias("line"),
     )
+    header = lines.where(~F.col("line").isin(b"", b"\r")).first()
+    separator = decoders.SEPARATORS[decoders.choose_separator(path, header.line.decode("latin-1") if header else "")]
+    pieces = materialize(_parse_blocks(lines, separator, _flipping_blocks(lines, separator)), "records")
+    is_cut = F.col("starts_inside") | F.col("ends_inside")
+    return pieces.where(~is_cut).drop("starts_inside", "ends_inside").unionByName(_glue(pieces.where(is_cut)))
 
 
-def is_empty_line(line: Column) -> Column:
-    """Whether a line holds nothing but its ending."""
-    return line.isin("", "\r")
+def _flipping_blocks(lines: DataFrame, separator: str) -> dict[str, list[int]]:
+    """Per file, the blocks that start outside a quoted field and end inside one, or the reverse.
 
+    This has at most one entry per input split, like the list of splits that Spark itself holds.
+    """
 
-def read_records(spark: SparkSession, path: str | list[str], separator: str) -> DataFrame:
-    """One row per record: ``file, record_no, cells`` and an ``error`` if it is damaged. Headers are record 0."""
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))
-    records = (
-        _number_records(read_lines(spark, path), separator)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("record"), F.bool_and("ends_inside").alias("unclosed"))
-    )
-    error = F.when(F.col("unclosed"), "a quote is not closed").when(~F.is_valid_utf8("record"), "it is not UTF-8")
-    return records.select("file", "record_no", _split_fields(F.col("record"), separator).alias("cells"), error.alias("error"))
-
-
-def _number_records(lines: DataFrame, separator: str) -> DataFrame:
-    line = F.col("line")
-    in_block = Window.partitionBy("file", "block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-    in_file = Window.partitionBy("file").orderBy("block")
-
-    def ends_record(ends_inside: str) -> Column:
-        return ~F.col(ends_inside) & ~F.col("is_empty")
-
-    tracked = lines.withColumns(
-        {
-            "is_empty": is_empty_line(line),
-            "from_outside": line.contains('"') & _leaves_quote_open(line, separator),
-            "from_inside": ~line.contains('"') | _leaves_quote_open(F.concat(F.lit('"'), line), separator),
-        }
-    ).transform(_chain, in_block)
-
-    starts_inside = F.col("starts_inside")
-    n_records = F.when(starts_inside, F.col("n_from_inside")).otherwise(F.col("n_from_outside"))
-    blocks = (
-        tracked.groupBy("file", "block")
-        .agg(
-            F.count_if(ends_record("from_outside")).alias("n_from_outside"),
-            F.count_if(ends_record("from_inside")).alias("n_from_inside"),
-            F.max_by("from_outside", "line_id").alias("from_outside"),
-            F.max_by("from_inside", "line_id").alias("from_inside"),
-        )
-        .transform(_chain, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .select("file", "block", starts_inside, (F.sum(n_records).over(in_file) - n_records).alias("n_earlier"))
-    )
-    ends_here = ends_record("ends_inside").cast("long")
-    return (
-        tracked.join(blocks, ["file", "block"])
-        .withColumn("ends_inside", F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside")))
-        .where(F.col("ends_inside") | ~F.col("is_empty"))
-        .withColumn("record_no", F.col("n_earlier") + F.sum(ends_here).over(in_block) - ends_here)
-    )
+    def block_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for place, chunks in decoders.lines_by_block(batches):
+            yield *place, *decoders.quote_state_after(chunks, separator)
 
+    with_quotes = lines.where(F.contains("line", F.lit(b'"')))
+    flipping = defaultdict(list)
+    for file, block, *ends_inside in sorted(map_to_rows(with_quotes, block_ends, _BLOCK_ENDS).collect()):
+        starts_inside = len(flipping[file]) % 2
+        if ends_inside[starts_inside] != starts_inside:
+            flipping[file].append(block)
+    return dict(flipping)
 
-def _leaves_quote_open(line: Column, separator: str) -> Column:
-    return line.rlike(rf'\A(?:{_field(separator)}{separator})*+"{_QUOTED_TEXT}\z')
 
+def _parse_blocks(lines: DataFrame, separator: str, flipping_blocks: dict[str, list[int]]) -> DataFrame:
+    flipping = lines.sparkSession.sparkContext.broadcast(flipping_blocks)
 
-def _field(separator: str) -> str:
-    """A quote is special only at the start of a field."""
-    return rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{separator}]*+'
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for (file, block), chunks in decoders.lines_by_block(batches):
+            starts_inside = bisect_left(flipping.value.get(file, ()), block) % 2 == 1
+            texts = ((b"\n".join(chunk) + b"\n").decode() for chunk in chunks)
+            try:
+                for number, (cells, is_open) in enumerate(decoders.split_records(texts, separator, starts_inside)):
+                    yield file, block, number, cells, starts_inside and number == 0, is_open, None
+            except UnicodeDecodeError:
+                yield file, block, -1, [], False, False, "it is not UTF-8"
 
+    return map_to_rows(lines, pieces, _PIECES)
 
-def _chain(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Turn each row's own ``from_outside`` and ``from_inside`` into those of all rows up to it.
 
-    A row keeps the state, flips it or forces it. So the state is the last forced one, or else the
-    starting one, flipped once for each flip since.
-    """
-    outside, inside = F.col("from_outside"), F.col("from_inside")
-    flipped, forced = F.col("flipped"), F.col("forced")
+def _glue(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of each record. The first cell of a later piece continues the last cell so far."""
+
+    def extended(cells, piece):
+        joint = F.concat(F.element_at(cells, -1), piece.cells[0])
+        return F.concat(F.slice(cells, 1, F.size(cells) - 1), F.array(joint), F.slice(piece.cells, 2, F.size(piece.cells)))
+
+    record = F.count_if(~F.col("starts_inside")).over(Window.partitionBy("file").orderBy("block", "record_no"))
+    ordered = F.sort_array(F.collect_list(F.struct("block", "record_no", "cells")))
     return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-        .withColumn("forced", F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "from_outside": F.coalesce(forced, F.lit(False)) != flipped,
-                "from_inside": F.coalesce(forced, F.lit(True)) != flipped,
-            }
+        pieces.withColumn("record", record)
+        .groupBy("file", "record")
+        .agg(
+            ordered[0].block.alias("block"),
+            ordered[0].record_no.alias("record_no"),
+            F.aggregate(ordered, F.lit([""]).cast("array<string>"), extended).alias("cells"),
+            F.when(F.bool_and("ends_inside"), "a quote is not closed").alias("error"),
         )
-        .drop("flipped", "forced")
+        .drop("record")
     )
-
-
-def _split_fields(record: Column, separator: str) -> Column:
-    def value(field: Column) -> Column:
-        parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-        quoted = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-        unquoted = F.when(field.startswith('"'), F.concat(quoted, F.regexp_extract(field, parts, 2))).otherwise(field)
-        return F.when(~field.isin("", '""'), unquoted)
-
-    without_ending = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    terminated = F.concat(without_ending, F.lit(separator))
-    return F.transform(F.regexp_extract_all(terminated, F.lit(rf"\G({_field(separator)}){separator}"), 1), value)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -94,13 +94,11 @@ def decode_files(files: DataFrame, with_records: bool = True) -> DecodedFiles:
         for record_no, (cells, kinds) in enumerate(records if with_records else (), start=1):
             yield {"file_id": file["file_id"], "record_no": record_no, "cells": cells, "kinds": kinds}
 
-    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_struct_array() for row in rows_of(file.as_py()))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, _DECODED))
+    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        return (row for batch in batches for file in batch.to_struct_array() for row in rows_of(file.as_py()))
 
     inputs = files.select("file_id", "folder", "file_name", "content")
-    decoded = materialize(inputs.mapInArrow(decode_batches, from_arrow_schema(pa.schema(_DECODED))), "records")
+    decoded = materialize(map_to_rows(inputs, decode_batches, _DECODED), "records")
     described = decoded.where(F.col("record_no") == 0).drop("record_no")
     return DecodedFiles(
         files=described.withColumnsRenamed({"cells": "header", "kinds": "declared_kinds"}),
@@ -108,6 +106,19 @@ def decode_files(files: DataFrame, with_records: bool = True) -> DecodedFiles:
     )
 
 
+def map_to_rows(
+    inputs: DataFrame, rows_of: Callable[[Iterable[pa.RecordBatch]], Iterator], row_type: pa.StructType
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields single rows, which leave the task in bounded batches."""
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = rows_of(batches)
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
+
+    return inputs.mapInArrow(in_batches, from_arrow_schema(pa.schema(row_type)))
+
+
 def inferred_kind(cell: Column) -> Column:
     """An aggregate that gives the kind of a column from its cells. A column without values is text."""
     return (
