@@ -61,9 +61,13 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = ready_made_queries()[args.name]
-    writes = "output" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, args.output) if writes else query(spark, args.data_dir)
-    (write_table(result, f"{args.output}/result") if args.output else result).show(truncate=60)
+    if "output" in inspect.signature(query).parameters:
+        result = query(spark, args.data_dir, args.output)
+    elif args.output:
+        result = write_table(query(spark, args.data_dir), args.output, args.name)
+    else:
+        result = query(spark, args.data_dir)
+    result.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -86,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     train.set_defaults(run=_train)
 
     score = commands.add_parser("score", help="answer logged requests with a saved model")
-    score.add_argument("requests", help="Parquet with request_id and payload")
+    score.add_argument("requests", help="Parquet with request_id and payload, or .jsonl with one payload per line")
     score.add_argument("model")
     score.add_argument("output")
     score.set_defaults(run=_score)
@@ -94,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="folder for the whole result and whatever else the query writes")
+    query.add_argument("--output", help="folder for what the query writes, or else for its whole result")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="describe the ready-made queries")

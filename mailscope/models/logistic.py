@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from mailscope.models import kernels, lbfgs
 from mailscope.models.examples import class_sizes
 from mailscope.models.scorer import Model, Scorer
-from mailscope.models.store import save_model
+from mailscope.models.store import add_release
 from mailscope.models.vectorizer import fit_vectorizer
 from mailscope.sources.scratch import materialize
 
@@ -44,10 +44,9 @@ class LogisticFit:
     n_passes: int = 0
     converged: bool = False
 
-    def save(self, model_dir: str, model_id: int = 1) -> None:
-        """Save as a model folder. The release records whether the fit converged."""
-        model = Model(model_id, self.intercept)
-        save_model(model, self.terms, model_dir, converged=self.converged, n_passes=self.n_passes)
+    def save(self, model_dir: str) -> None:
+        """Save as the next release in a model folder. The release records whether the fit converged."""
+        add_release(self.terms, self.intercept, True, model_dir, converged=self.converged, n_passes=self.n_passes)
 
 
 def fit(

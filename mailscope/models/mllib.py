@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from mailscope.models.examples import class_sizes
 from mailscope.models.vectorizer import MIN_TERM_LETTERS
 from mailscope.session import side_by_side
+from mailscope.sources.scratch import materialize
 
 HASHED_FEATURES = 1 << 18
 VALIDATION_SHARE = 0.2
@@ -115,12 +116,15 @@ def select_classifier(examples: DataFrame, candidates: Sequence[Candidate] = CAN
     validates = F.pmod(F.xxhash64("row_id"), F.lit(100)) < 100 * VALIDATION_SHARE
     vectors = vectorizer.transform(examples).select("row_id", "label", "counts", "features", "common_counts").persist()
 
+    # In a tiny corpus the validation share may hold all of a class, and then it has to train as well.
+    others = class_sizes(examples.where(~validates))
+    fitting = vectors.where(~validates) if others.safe and others.phishing else vectors
+
     def validation_accuracy(candidate: Candidate) -> float:
-        predicted = candidate.estimator().fit(vectors.where(~validates)).transform(vectors.where(validates))
+        predicted = candidate.estimator().fit(fitting).transform(vectors.where(validates))
         return predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
 
     try:
-        class_sizes(vectors.where(~validates)).require_both()
         accuracies = side_by_side(spark, *(partial(validation_accuracy, candidate) for candidate in candidates))
         winner = candidates[accuracies.index(max(accuracies))]
         model = PipelineModel([*vectorizer.stages, winner.estimator().fit(vectors)])

@@ -19,7 +19,7 @@ from mailscope.functions.numeric import probability
 from mailscope.functions.text import split_words
 from mailscope.models.examples import ClassSizes, class_counts, class_sizes
 from mailscope.models.scorer import Model, Scorer, per_model
-from mailscope.models.store import save_model
+from mailscope.models.store import add_release
 from mailscope.models.vectorizer import MIN_TERM_EMAILS, count_words, frequent_enough
 from mailscope.operators.corpus import of_class
 from mailscope.sources.scratch import materialize
@@ -53,11 +53,10 @@ class NaiveBayes:
         """A scorer for this model."""
         return Scorer([_as_model(0, self.sizes)], self.terms.withColumn("model_id", F.lit(0)))
 
-    def save(self, model_dir: str, model_id: int = 1) -> DataFrame:
-        """Save vocabulary and classifier as a model folder, and return the terms as stored."""
-        safe, phishing, set_aside = self.sizes
-        model = _as_model(model_id, self.sizes)
-        return save_model(model, self.terms, model_dir, n_safe=safe, n_phishing=phishing, n_set_aside=set_aside)
+    def save(self, model_dir: str) -> DataFrame:
+        """Save vocabulary and classifier as one release in a model folder, and return the terms as stored."""
+        model = _as_model(0, self.sizes)
+        return add_release(self.terms, model.intercept, model.unit_length, model_dir, **self.sizes._asdict())
 
 
 def fit(messages: DataFrame) -> NaiveBayes:

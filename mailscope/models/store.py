@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mailscope.models.scorer import Model, Scorer
 from mailscope.sources import paths
-from mailscope.sources.exports import write_table
 from mailscope.sources.tables import table_path
 
 MODELS_TABLE = "saved_models"
@@ -39,23 +39,36 @@ def in_force_at(time: Column, releases: Iterable[Model]) -> Column:
     return F.coalesce(*(F.when(time >= _time(model.released_at), model.model_id) for model in newest_first))
 
 
-def save_model(model: Model, terms: DataFrame, model_dir: str, **facts: float | int | bool) -> DataFrame:
-    """Make ``model_dir`` a model folder that holds this model alone, and return its terms as stored.
+def add_release(
+    terms: DataFrame, intercept: float, unit_length: bool, model_dir: str, **facts: float | bool
+) -> DataFrame:
+    """Save a model as the current release of a new or existing model folder, and return its stored terms.
 
-    ``terms`` needs ``term, idf, weight`` and may have more. ``facts`` about the fit are kept with the
-    release, which is written last.
+    ``terms`` needs ``term, idf, weight``. Other columns and the ``facts`` about the fit are kept for people
+    to read. The release is written last, so scoring never sees a model that is half saved.
     """
-    model_id = F.lit(model.model_id).cast("long").alias("model_id")
-    stored = write_table(terms.select(model_id, "*"), table_path(model_dir, TERMS_TABLE))
-    release = terms.sparkSession.range(1, numPartitions=1).select(
-        model_id,
-        _time(model.released_at or datetime.now(timezone.utc).replace(tzinfo=None)).alias("released_at"),
-        F.lit(model.intercept).alias("intercept"),
-        F.lit(model.unit_length).alias("unit_length"),
-        *(F.lit(value).alias(name) for name, value in facts.items()),
+    spark = terms.sparkSession
+    model_id = F.lit(_unused_id(spark, model_dir)).cast("long")
+    terms = terms.withColumn("model_id", model_id)
+    terms.write.parquet(table_path(model_dir, TERMS_TABLE), mode="append")
+    release = spark.range(1, numPartitions=1).select(
+        model_id.alias("model_id"),
+        _time(datetime.now(timezone.utc).replace(tzinfo=None)).alias("released_at"),
+        F.lit(intercept).alias("intercept"),
+        F.lit(unit_length).alias("unit_length"),
+        F.lit(json.dumps(facts)).alias("facts"),
     )
-    write_table(release, table_path(model_dir, MODELS_TABLE))
-    return stored
+    release.write.parquet(table_path(model_dir, MODELS_TABLE), mode="append")
+    stored = spark.read.schema(terms.schema).parquet(table_path(model_dir, TERMS_TABLE))
+    return stored.where(F.col("model_id") == model_id)
+
+
+def _unused_id(spark: SparkSession, model_dir: str) -> int:
+    """Terms count too: a save that stopped halfway has left some without a release."""
+    tables = [table_path(model_dir, name) for name in (MODELS_TABLE, TERMS_TABLE)]
+    present = [table for table in tables if paths.exists(spark, table)]
+    highest = [spark.read.schema("model_id long").parquet(table).agg(F.max("model_id")).first()[0] for table in present]
+    return max([0, *filter(None, highest)]) + 1
 
 
 def _releases(spark: SparkSession, model_dir: str) -> list[Model]:

@@ -90,6 +90,7 @@ def folder_corpus(bound: DataFrame, records: DataFrame) -> DataFrame:
     raw = records.join(usable, "file_id").select(
         "folder",
         "file_name",
+        "n_rows",
         F.col("record_no").alias("row_id"),
         F.get("cells", "text_at").alias("text"),
         F.get("cells", "label_at").alias("label"),

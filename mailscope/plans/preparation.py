@@ -37,7 +37,7 @@ def export_from_location(spark: SparkSession, location: str, output: str, key: s
     """
     emails = load_emails(spark, location, key).withColumn("raw_length", F.zeroifnull(F.length("text")).cast("long"))
     corpus = materialize(clean_emails(emails), "corpus")
-    export_training_table(corpus, output)
+    write_training_csv(corpus, output)
     return corpus
 
 
@@ -57,31 +57,23 @@ def prepare(emails: DataFrame, output: str) -> None:
     corpus = materialize(clean_emails(emails.select("row_id", "text", "label")), "corpus")
     side_by_side(
         emails.sparkSession,
-        partial(export_training_table, corpus, output),
+        partial(write_training_csv, corpus, output),
         partial(export_sample, corpus, output),
         partial(write_reports, corpus, output),
     )
 
 
-def export_training_table(corpus: DataFrame, output: str) -> str:
-    """Export every row's text and label, and return the export's path."""
-    path = f"{output}/{TRAINING_FILE}"
-    write_training_csv(corpus, path)
-    return path
-
-
 def export_sample(rows: DataFrame, output: str, are_raw: bool = False) -> DataFrame:
     """Export and return the test sample. A table that is no larger than the sample gets none.
 
     Raw rows are cleaned after the draw, so only the drawn ones are. If no sample is due and an earlier
     run left one, it is emptied.
     """
-    path = f"{output}/{SAMPLE_FILE}"
     is_due = rows.limit(SAMPLE_SIZE + 1).count() > SAMPLE_SIZE
     drawn = draw_sample(rows.select("row_id", "text", "label"), size=SAMPLE_SIZE if is_due else 0)
     sample = materialize(clean_emails(drawn) if are_raw else drawn, "sample")
-    if is_due or paths.exists(rows.sparkSession, path):
-        write_training_csv(sample, path)
+    if is_due or paths.exists(rows.sparkSession, f"{output}/{SAMPLE_FILE}"):
+        write_training_csv(sample, output, SAMPLE_FILE)
     return sample
 
 
@@ -96,6 +88,6 @@ def write_reports(corpus: DataFrame, output: str) -> None:
     }
 
     def write(name: str) -> None:
-        write_table(reports[name](), f"{output}/{name}")
+        write_table(reports[name](), output, name, replace=True)
 
     side_by_side(corpus.sparkSession, *(partial(write, name) for name in reports))

@@ -13,14 +13,13 @@ from mailscope.operators import verdicts
 from mailscope.operators.requests import validate
 from mailscope.sources import paths
 from mailscope.sources.stored import KeyedTable
-from mailscope.sources.tables import SCHEMAS, read_parquet
+from mailscope.sources.tables import read_requests
 
 
 def run(spark: SparkSession, requests_path: str, model_dir: str, output: str) -> DataFrame:
     """Answer every logged request with the saved model, and return the answers as written."""
     scorer = load_scorer(spark, model_dir)
-    requests = read_parquet(spark, requests_path, SCHEMAS["predict_requests"])
-    return write_answers(verdicts.score_requests(requests, scorer), output)
+    return write_answers(verdicts.score_requests(read_requests(spark, requests_path), scorer), output)
 
 
 def load_scorer(spark: SparkSession, model_dir: str) -> Scorer | PipelineScorer:
@@ -34,7 +33,7 @@ def write_answers(scored: DataFrame, output: str) -> DataFrame:
     """Write JSON in one pass: verdicts under ``answers/outcome=accepted``, errors under ``rejected``."""
     path = f"{output}/answers"
     answers = verdicts.to_answers(scored).withColumn("outcome", _outcome())
-    answers.write.partitionBy("outcome").json(path, mode="overwrite", ignoreNullFields=True)
+    answers.write.partitionBy("outcome").json(path, ignoreNullFields=True)
     return scored.sparkSession.read.json(path, verdicts.ANSWER_SCHEMA).drop("outcome")
 
 
@@ -44,7 +43,7 @@ def separate_requests(requests: DataFrame, output: str) -> DataFrame:
     quarantined_payload = F.when(F.col("error").isNotNull(), F.col("payload")).alias("payload")
     checked = validate(requests).select("request_id", "email_text", "error", quarantined_payload)
     separated = checked.dropDuplicates(["request_id"]).withColumn("outcome", _outcome())
-    separated.write.parquet(path, mode="overwrite", partitionBy="outcome")
+    separated.write.parquet(path, partitionBy="outcome")
     return requests.sparkSession.read.schema(checked.schema).parquet(path).select("request_id", "email_text", "error")
 
 

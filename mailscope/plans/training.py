@@ -1,4 +1,8 @@
-"""Training jobs. Each saves under ``<output>/model`` something that the scoring jobs can load."""
+"""Training jobs. Each saves under ``<output>/model`` something that the scoring jobs can load.
+
+Naive Bayes and logistic regression add a release to the model folder there. The MLlib pipelines need a
+new output folder each. No job overwrites a model.
+"""
 
 from __future__ import annotations
 
@@ -12,9 +16,8 @@ from mailscope.models.store import load_current
 from mailscope.operators import verdicts
 from mailscope.operators.corpus import clean_emails
 from mailscope.operators.requests import distinct_messages
-from mailscope.plans.preparation import export_training_table
 from mailscope.plans.scoring import write_answers
-from mailscope.sources.exports import read_training_csv, write_table
+from mailscope.sources.exports import read_training_csv, write_table, write_training_csv
 from mailscope.sources.scratch import materialize
 
 
@@ -31,8 +34,8 @@ def train_baseline(emails: DataFrame, output: str) -> DataFrame:
 def train_and_score(emails: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Export the training table, train on that export, then answer each request with the reloaded model."""
     spark = emails.sparkSession
-    exported = read_training_csv(spark, export_training_table(clean_emails(emails), output))
-    naive_bayes.fit(exported).save(model_dir(output))
+    write_training_csv(clean_emails(emails), output)
+    naive_bayes.fit(read_training_csv(spark, output)).save(model_dir(output))
     scored = verdicts.score_requests(requests, load_current(spark, model_dir(output)))
     return write_answers(verdicts.once_each(scored), output)
 
@@ -48,7 +51,7 @@ def train_hashed(emails: DataFrame, output: str) -> DataFrame:
     """Fit the hashed classifier, and return its predictions for the held-out emails."""
     training, held_out = hold_out(as_examples(emails))
     model = mllib.fit_hashed(training)
-    model.write().overwrite().save(model_dir(output))
+    model.save(model_dir(output))
     return _predictions(mllib.PipelineScorer(model).score(held_out))
 
 
@@ -59,8 +62,8 @@ def train_best(emails: DataFrame, output: str) -> DataFrame:
     """
     training, held_out = hold_out(as_examples(emails))
     winner, model, results = mllib.select_classifier(training)
-    write_table(results, f"{output}/candidates")
-    model.write().overwrite().save(model_dir(output))
+    write_table(results, output, "candidates")
+    model.save(model_dir(output))
     return _predictions(mllib.PipelineScorer(model).score(held_out)).withColumn("family", F.lit(winner.family))
 
 

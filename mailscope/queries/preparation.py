@@ -10,7 +10,7 @@ from mailscope.plans import preparation
 from mailscope.plans.incremental import DailyTrainingTable
 from mailscope.plans.label_reviews import ReviewedTrainingTable
 from mailscope.queries import _inputs
-from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, read_training_csv, write_table
+from mailscope.sources.exports import SAMPLE_FILE, read_training_csv, write_table, write_training_csv
 from mailscope.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = Non
     """Run the whole preparation job on the emails, and return the exported training table."""
     output = _inputs.output_folder(spark, output)
     preparation.prepare(as_emails(_inputs.source(spark, data_dir, "emails"), key="row_id"), output)
-    return read_training_csv(spark, f"{output}/{TRAINING_FILE}")
+    return read_training_csv(spark, output)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,9 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_clean_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the training table alone, and return it as read back."""
-    path = preparation.export_training_table(_inputs.corpus(spark, data_dir), _inputs.output_folder(spark, output))
-    return read_training_csv(spark, path)
+    output = _inputs.output_folder(spark, output)
+    write_training_csv(_inputs.corpus(spark, data_dir), output)
+    return read_training_csv(spark, output)
 
 
 def sample_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,13 +43,13 @@ def sink_sample_csv(spark: SparkSession, data_dir: str, output: str | None = Non
     """Export the sample, and return it as read back."""
     output = _inputs.output_folder(spark, output)
     sample = sample_rows(spark, data_dir, output).select("text", "label")
-    return sample if sample.isEmpty() else read_training_csv(spark, f"{output}/{SAMPLE_FILE}")
+    return sample if sample.isEmpty() else read_training_csv(spark, output, SAMPLE_FILE)
 
 
 def combine_labelled_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one training table from sources with different column names and label types."""
     sources = {name: _inputs.source(spark, data_dir, name) for name in _inputs.LABELLED_SOURCES}
-    return write_table(combine_sources(sources), f"{_inputs.output_folder(spark, output)}/training_table")
+    return write_table(combine_sources(sources), _inputs.output_folder(spark, output), "training_table")
 
 
 def prepare_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from mailscope.sources.exports import write_table
 def fit_vectorizer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save a vocabulary with its inverse document frequencies."""
     terms = vectorizer.fit_vectorizer(as_examples(_inputs.emails(spark, data_dir)))
-    return write_table(terms, f"{_inputs.output_folder(spark, output)}/vectorizer")
+    return write_table(terms, _inputs.output_folder(spark, output), "vectorizer")
 
 
 def fit_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def load_dataset(spark: SparkSession, location: str) -> Dataset:
 
 
 def _read_candidate(spark: SparkSession, path: str) -> DataFrame:
-    if paths.extent(spark, path).n_bytes == 0:
+    if paths.size(spark, path) == 0:
         raise UnreadableError("it is empty")
     if path.endswith(".parquet"):
         return _read_parquet(spark, path)

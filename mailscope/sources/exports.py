@@ -1,4 +1,8 @@
-"""The files that jobs hand to other teams. Each is a folder of part files that a rerun replaces."""
+"""The files that jobs hand to other teams. Each is a folder of part files under the job's output folder.
+
+Writing fails if the name is taken, unless the job asks to ``replace`` what its earlier run left there.
+The output folder itself is never replaced.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,11 @@ TRAINING_FILE = "clean_phishing_data.csv"
 SAMPLE_FILE = "sample_data.csv"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, output: str, name: str, replace: bool = False) -> None:
     """Write CSV with a header, doubled quotes and untrimmed values, as spreadsheets and pandas read it."""
     rows.write.csv(
-        path,
-        mode="overwrite",
+        f"{output}/{name}",
+        mode=_mode(replace),
         header=True,
         escape='"',
         emptyValue="",
@@ -22,17 +26,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def write_training_csv(corpus: DataFrame, path: str) -> None:
-    """Write cleaned rows under the header ``text,label``."""
-    write_csv(corpus.select("text", "label"), path)
+def write_training_csv(corpus: DataFrame, output: str, name: str = TRAINING_FILE) -> None:
+    """Export cleaned rows under the header ``text,label``, in place of an earlier export."""
+    write_csv(corpus.select("text", "label"), output, name, replace=True)
 
 
-def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_training_csv(spark: SparkSession, output: str, name: str = TRAINING_FILE) -> DataFrame:
     """Read what :func:`write_training_csv` wrote. Cleaned text has no line breaks, so files are split."""
-    return spark.read.csv(path, schema="text string, label long", header=True).fillna({"text": ""})
+    return spark.read.csv(f"{output}/{name}", schema="text string, label long", header=True).fillna({"text": ""})
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, output: str, name: str, replace: bool = False) -> DataFrame:
     """Write a report or table as Parquet and return it as read back."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(f"{output}/{name}", mode=_mode(replace))
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
+
+
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"

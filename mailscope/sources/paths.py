@@ -1,17 +1,15 @@
-"""Looking at paths on whatever file system the session reads from."""
+"""Looking at paths on whatever file system the session reads from.
 
-from __future__ import annotations
-
-from typing import NamedTuple
+PySpark has no API for this, so this module is the one place that reaches into the JVM.
+"""
 
-from pyspark.sql import SparkSession
+from __future__ import annotations
 
+import math
 
-class Extent(NamedTuple):
-    """How many files lie at or below a path, and their size."""
+from pyspark.sql import DataFrame, SparkSession
 
-    n_files: int
-    n_bytes: int
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,11 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def extent(spark: SparkSession, path: str) -> Extent:
-    """Count the files and bytes of a file or folder."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
     file_system, resolved = _resolve(spark, path)
-    summary = file_system.getContentSummary(resolved)
-    return Extent(summary.getFileCount(), summary.getLength())
+    return file_system.getContentSummary(resolved).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -35,17 +32,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
 
 
-def count_row_groups(spark: SparkSession, uri: str) -> int:
-    """The number of row groups in a Parquet file, which is the most tasks that can share it."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(spark._jsc.hadoopConfiguration(), path)
-    try:
-        return reader.getRowGroups().size()
-    finally:
-        reader.close()
+def count_parquet_splits(table: DataFrame, enough: int) -> int:
+    """How many tasks can share the scan of a Parquet table, counting no further than ``enough``.
+
+    A split is of use only if it holds a row group, so Spark's own number of partitions may be too high.
+    """
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if len(files) >= enough:
+        return enough
+    splits = 0
+    for uri in files:
+        file_system, file = _resolve(spark, spark._jvm.java.net.URI(uri))
+        reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        row_groups = reader.readFooter(file_system.getConf(), file).getBlocks().size()
+        splits += min(row_groups, math.ceil(file_system.getFileStatus(file).getLen() / _SMALLEST_SPLIT_BYTES))
+    return min(splits, enough)
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

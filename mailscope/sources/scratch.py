@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Small row groups let many tasks share a file that one task wrote.
-_ROW_GROUP_BYTES = 16 << 20
+_ROW_GROUP_BYTES = 8 << 20
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

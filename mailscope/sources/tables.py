@@ -5,9 +5,8 @@ Table ``name`` lies at ``<data_dir>/<name>.parquet``, as one file or as a folder
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailscope.session import TEXT_SETTINGS, set_defaults
 from mailscope.sources import paths
@@ -25,8 +24,7 @@ SCHEMAS = {
     "request_feedback": "feedback_id long, request_id long, given_at timestamp_ntz, label string",
 }
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BATCH_BYTES_PER_CORE = 256 << 20
+_BATCH_BYTES_PER_PARTITION = 256 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,7 +40,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None, spre
     """
     set_defaults(spark, TEXT_SETTINGS)
     table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    return _over_all_cores(table) if spread and _leaves_cores_idle(table, path) else table
+    return _over_all_cores(table) if spread and _leaves_cores_idle(table) else table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
@@ -50,31 +48,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS.get(name), spread)
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet log of scoring requests, or a ``.jsonl`` file or folder with one payload per line.
+
+    Lines have no id of their own, so their ``request_id`` is Spark's ``xxhash64`` of the line.
+    """
+    if not path.endswith(".jsonl"):
+        return read_parquet(spark, path, SCHEMAS["predict_requests"])
+    return spark.read.text(path).select(F.xxhash64("value").alias("request_id"), F.col("value").alias("payload"))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, spread: bool = True, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of arriving files, in batches bounded by size or by ``files_per_batch``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    batch_bytes = int(spark.conf.get("spark.sql.shuffle.partitions")) * _BATCH_BYTES_PER_PARTITION
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     # A plain path must be a folder. The braces make it a pattern, which may also match a single file.
-    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = spark.readStream.schema(SCHEMAS[name]).options(**bound).parquet(f"{data_dir}/{{{name}.parquet}}")
     arrived = read_table(spark, data_dir, name, spread=False)
-    return _over_all_cores(stream) if spread and _leaves_cores_idle(arrived, table_path(data_dir, name)) else stream
-
-
-def _leaves_cores_idle(table: DataFrame, path: str) -> bool:
-    spark = table.sparkSession
-    half_the_cores = spark.sparkContext.defaultParallelism // 2
-    n_files, n_bytes = paths.extent(spark, path)
-    if n_files > half_the_cores:
-        return False
-    splits = max(n_files, math.ceil(n_bytes / _SMALLEST_SPLIT_BYTES))
-    return splits <= half_the_cores or (
-        sum(paths.count_row_groups(spark, file) for file in table.inputFiles()) <= half_the_cores
-    )
+    return _over_all_cores(stream) if spread and _leaves_cores_idle(arrived) else stream
+
+
+def _leaves_cores_idle(table: DataFrame) -> bool:
+    half_the_cores = table.sparkSession.sparkContext.defaultParallelism // 2
+    return paths.count_parquet_splits(table, enough=half_the_cores + 1) <= half_the_cores
 
 
 def _over_all_cores(rows: DataFrame) -> DataFrame:

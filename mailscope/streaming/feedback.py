@@ -58,14 +58,21 @@ class FeedbackAccuracyStream:
 
     def _new_matches(self, batch_id: int) -> DataFrame:
         events, is_new = self._events.read(), F.col(COMMIT) == batch_id
-        matches = self._match(events.where(is_new), events)
         if batch_id > 0:
-            matches = matches.unionByName(self._match(events.where(~is_new), events.where(is_new)))
-        log_date = day_of(F.col("logged_at")).alias("log_date")
-        return matches.groupBy(log_date).agg(*confusion_counts(F.col("is_phishing")))
-
-    def _match(self, verdict_events: DataFrame, feedback_events: DataFrame) -> DataFrame:
+            events = self._within_reach(events, of=events.where(is_new))
         logged_at, given_at = F.col("logged_at"), F.col("given_at")
-        verdicts = verdict_events.where(logged_at.isNotNull()).select("request_id", logged_at, "is_phishing")
-        opinions = feedback_events.where(given_at.isNotNull()).select("request_id", given_at, "label")
-        return verdicts.join(opinions, "request_id").where(given_at.between(logged_at, logged_at + self.period))
+        verdicts = events.where(logged_at.isNotNull()).select("request_id", logged_at, "is_phishing", is_new.alias("new"))
+        opinions = events.where(given_at.isNotNull()).select("request_id", given_at, "label", COMMIT)
+        return (
+            verdicts.join(opinions, "request_id")
+            .where((F.col("new") | is_new) & given_at.between(logged_at, logged_at + self.period))
+            .groupBy(day_of(logged_at).alias("log_date"))
+            .agg(*confusion_counts(F.col("is_phishing")))
+        )
+
+    def _within_reach(self, events: DataFrame, of: DataFrame) -> DataFrame:
+        """The events near enough in time to match one ``of`` the others. The scan skips the rest."""
+        time = F.coalesce("logged_at", "given_at")
+        reach = of.agg(F.min(time - self.period).cast("string"), F.max(time + self.period).cast("string")).first()
+        start, end = (F.lit(bound).cast("timestamp_ntz") for bound in reach)
+        return events.where(F.col("logged_at").between(start, end) | F.col("given_at").between(start, end))

@@ -43,7 +43,7 @@ class DatasetFoldersStream:
         bound = materialize(folders.bind_roles(preferred, decoded.records), "bound-files")
         records = folders.folder_corpus(bound, decoded.records).withColumnRenamed("row_id", "record_no")
         choices = bound.select("folder", F.lit(0).alias("record_no"), "file_name")
-        self._rows.upsert(choices.unionByName(records, allowMissingColumns=True), batch_id)
+        self._rows.upsert(choices.unionByName(records.drop("n_rows"), allowMissingColumns=True), batch_id)
 
     def _better_than_stored(self, chosen: DataFrame) -> DataFrame:
         if not self._rows.exists():

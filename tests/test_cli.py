@@ -22,6 +22,6 @@ def test_listing_and_running_queries(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "top_words" in capsys.readouterr().out
     main(["query", "top_words", small_dir, "--output", str(tmp_path)], spark)
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 20
+    assert spark.read.parquet(f"{tmp_path}/top_words").count() == 20
     main(["query", "sample_rows", small_dir, "--output", str(tmp_path)], spark)
     assert (tmp_path / "sample_data.csv").exists()

@@ -26,12 +26,12 @@ def test_the_job_writes_reports_and_exports_and_a_rerun_replaces_them(spark, dat
     for report in ("class_distribution", "top_words", "wordcloud_weights", "dataset_summary"):
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{report}"), duckdb_sql(report), data_dir)
     assert {part.read_text().splitlines()[0] for part in tmp_path.glob("*.csv/part-*")} == {"text,label"}
-    sample = read_training_csv(spark, f"{tmp_path}/sample_data.csv")
+    sample = read_training_csv(spark, str(tmp_path), "sample_data.csv")
     assert_same_rows(sample.collect(), preparation.sink_sample_csv(spark, data_dir).collect())
 
     job.prepare(numbered_emails(spark, 2), str(tmp_path))
-    assert read_training_csv(spark, f"{tmp_path}/clean_phishing_data.csv").collect() == [("hi", 0)] * 2
-    assert read_training_csv(spark, f"{tmp_path}/sample_data.csv").isEmpty()
+    assert read_training_csv(spark, str(tmp_path), "clean_phishing_data.csv").collect() == [("hi", 0)] * 2
+    assert read_training_csv(spark, str(tmp_path), "sample_data.csv").isEmpty()
     assert spark.read.parquet(f"{tmp_path}/dataset_summary").first().total == 2
 
 

@@ -103,3 +103,9 @@ def test_rescoring_again_changes_no_row(spark, awkward_dir, tmp_path):
     assert {row.outcome for row in table.read().collect()} == {"kept", "inserted", "updated"}
     assert_matches_sql(table.read(), duckdb_sql("rescore_upsert"), awkward_dir)
     assert spark.read.parquet(f"{tmp_path}/commit=2").isEmpty()
+
+
+def test_requests_can_be_lines_of_json(spark, awkward_dir, tmp_path):
+    (tmp_path / "requests.jsonl").write_text('{"email_text": "Claim your urgent prize"}\nnot json\n')
+    answers = run_scoring(spark, f"{tmp_path}/requests.jsonl", awkward_dir, f"{tmp_path}/out")
+    assert_same_rows(answers.select("label", "error").collect(), [("phishing", None), (None, "Invalid payload")])

@@ -1,3 +1,4 @@
+import json
 import operator
 from collections import Counter
 
@@ -7,6 +8,7 @@ import pytest
 from mailscope.models import calibration, logistic
 from mailscope.models.examples import as_examples, as_messages
 from mailscope.models.scorer import Model, Scorer
+from mailscope.models.store import load_all
 from mailscope.plans.scoring import load_scorer
 from mailscope.queries import scoring, training
 from mailscope.sources.tables import read_table
@@ -25,6 +27,11 @@ def results_per_split(examples, split_of, trains):
         yield split, len(train), len(plain.inverse_frequencies(train)), tp, fp, fn, tn, (tp + tn) / outcomes.total()
 
 
+def release_facts(output):
+    (release,) = table_rows(f"{output}/model", "saved_models")
+    return json.loads(release["facts"])
+
+
 def saved_scores(spark, data_dir, output):
     scored = load_scorer(spark, f"{output}/model").score(as_messages(read_table(spark, data_dir, "emails")))
     return dict(scored.select("row_id", "score").collect())
@@ -50,8 +57,14 @@ def test_the_saved_baseline_scores_like_the_formulas(spark, awkward_dir, tmp_pat
     examples, scores = plain.examples(awkward_dir), saved_scores(spark, awkward_dir, tmp_path)
     score = plain.naive_bayes(examples)
     assert [scores[e.row_id] for e in examples] == pytest.approx([score(e.words) for e in examples])
-    (release,) = table_rows(f"{tmp_path}/model", "saved_models")
-    assert release["n_set_aside"] == len(scores) - len(examples) > 0
+    assert release_facts(tmp_path)["set_aside"] == len(scores) - len(examples) > 0
+
+
+def test_saving_again_adds_a_release(spark, awkward_dir, small_dir, tmp_path):
+    first = training.fit_classifier(spark, awkward_dir, str(tmp_path)).count()
+    second = training.fit_classifier(spark, small_dir, str(tmp_path)).count()
+    assert dict(load_all(spark, f"{tmp_path}/model").terms.groupBy("model_id").count().collect()) == {1: first, 2: second}
+    assert list(load_scorer(spark, f"{tmp_path}/model").models) == [2]
 
 
 @pytest.mark.parametrize(
@@ -104,7 +117,7 @@ def test_logistic_regression_reaches_the_optimum(spark, request, tmp_path, folde
     probabilities = plain.sigmoid(plain.tfidf_matrix(test, idf) @ weights + intercept).tolist()
     expected = [(e.row_id, e.label, p) for e, p in zip(test, probabilities)]
     assert_same_rows(training.fit_logistic_regression(spark, data_dir, str(tmp_path)).collect(), expected, 1e-6)
-    assert table_rows(f"{tmp_path}/model", "saved_models")[0]["converged"]
+    assert release_facts(tmp_path)["converged"]
 
 
 def test_fitting_block_by_block_reaches_the_same_optimum(spark, awkward_dir):
