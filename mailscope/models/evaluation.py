@@ -140,7 +140,7 @@ def monthly_backtest(examples: DataFrame) -> DataFrame:
     return results.withColumn("split", month_start).withColumnRenamed("split", "month_start")
 
 
-def _test_per_split(examples: DataFrame, split: Column, trains: Callable[[int, int], bool]) -> DataFrame:
+def _test_per_split(examples: DataFrame, split: Column, trains: Callable) -> DataFrame:
     examples = examples.select("text", "label", split.cast("long").alias("split"))
     models = naive_bayes.fit_per_split(examples, trains)
     return (

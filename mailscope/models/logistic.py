@@ -134,11 +134,11 @@ class _PackedFeatures:
         def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_struct_array())
             total = sum((sums(row, shared.value) for row in rows), np.zeros(1))
-            yield pa.record_batch({"slot": np.arange(len(total)), "total": total})
+            yield pa.record_batch({"slot": np.flatnonzero(total), "total": total[total != 0]})
 
         totals = self.packed.mapInArrow(per_task, "slot long, total double")
         if self.n_tasks * len(point) > _MAX_COLLECTED_SUMS:
-            totals = totals.where(F.col("total") != 0).groupBy("slot").agg(F.sum("total").alias("total"))
+            totals = totals.groupBy("slot").agg(F.sum("total").alias("total"))
         collected = totals.toArrow()
         shared.destroy()
         return np.bincount(collected["slot"], collected["total"], len(point) + 1) / self.n_examples

@@ -29,8 +29,6 @@ SELF_TRAINING_PASSES = 5
 # A word that no cleaned text can hold. Added once to each message, its counts are the class sizes.
 MESSAGE_MARK = "<message>"
 
-_COUNTS = ("n_emails", "n_safe", "n_phishing")
-
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -108,41 +106,42 @@ class SplitModels:
     n_terms: dict[int, int]
 
 
-def fit_per_split(examples: DataFrame, trains: Callable[[int, int], bool]) -> SplitModels:
+def fit_per_split(examples: DataFrame, trains: Callable) -> SplitModels:
     """Fit a model for each value of the integer column ``split``, which has few values, in one pass.
 
     Split ``source`` is training data for the model of split ``target`` if ``trains(source, target)``.
+    That is a comparison such as ``operator.lt``, which works on numbers and on columns alike.
     """
-    sizes = {split: ClassSizes(*counts) for split, *counts in examples.groupBy("split").agg(*class_counts()).collect()}
-    sources = {target: [sizes[source] for source in sizes if trains(source, target)] for target in sizes}
-    training_sizes = {
-        target: ClassSizes(sum(part.safe for part in parts), sum(part.phishing for part in parts))
-        for target, parts in sources.items()
-    }
-    targets = F.map_from_arrays(
-        F.lit(list(sizes)).cast("array<long>"),
-        F.lit([[target for target in sizes if trains(source, target)] for source in sizes]).cast("array<array<long>>"),
+    per_split = examples.groupBy("split").agg(*class_counts()).collect()
+    sizes = {}
+    for target, *_ in per_split:
+        sources = [ClassSizes(*counts) for source, *counts in per_split if trains(source, target)]
+        sizes[target] = ClassSizes(sum(part.safe for part in sources), sum(part.phishing for part in sources))
+
+    counts = materialize(_count_per_model(examples, list(sizes), trains), "term-counts")
+    safe_totals, phishing_totals, n_terms = (dict.fromkeys(sizes, 0) for _ in range(3))
+    for model_id, *totals in counts.groupBy("model_id").agg(*_smoothed_totals(), F.count("*")).collect():
+        safe_totals[model_id], phishing_totals[model_id], n_terms[model_id] = totals
+
+    models = [_as_model(model_id, its_sizes) for model_id, its_sizes in sizes.items()]
+    return SplitModels(
+        scorer=Scorer(models, _with_weights(counts, per_model(safe_totals), per_model(phishing_totals))),
+        n_train={model_id: its_sizes.total for model_id, its_sizes in sizes.items()},
+        n_terms=n_terms,
     )
-    counts = materialize(
+
+
+def _count_per_model(examples: DataFrame, splits: list[int], trains: Callable) -> DataFrame:
+    return (
         count_words(examples, "split")
         # Most words are too rare for any model. They go before the counts are copied to each one.
         .withColumn("overall", F.sum("n_emails").over(Window.partitionBy("term")))
         .where(F.col("overall") >= MIN_TERM_EMAILS)
-        .withColumn("model_id", F.explode(targets[F.col("split")]))
+        .withColumn("model_id", F.explode(F.lit(splits).cast("array<long>")))
+        .where(trains(F.col("split"), F.col("model_id")))
         .groupBy("term", "model_id")
-        .agg(*_sums(*_COUNTS))
-        .transform(frequent_enough),
-        "term-counts",
-    )
-    totals = {model_id: rest for model_id, *rest in counts.groupBy("model_id").agg(*_smoothed_totals(), F.count("*")).collect()}
-    safe_total, phishing_total, n_terms = (
-        {model_id: totals.get(model_id, (0, 0, 0))[field] for model_id in sizes} for field in range(3)
-    )
-    models = [_as_model(model_id, training) for model_id, training in training_sizes.items()]
-    return SplitModels(
-        scorer=Scorer(models, _with_weights(counts, per_model(safe_total), per_model(phishing_total))),
-        n_train={model_id: training.total for model_id, training in training_sizes.items()},
-        n_terms=n_terms,
+        .agg(*_sums("n_emails", "n_safe", "n_phishing"))
+        .transform(frequent_enough)
     )
 
 

@@ -87,7 +87,7 @@ def folder_corpus(bound: DataFrame, records: DataFrame) -> DataFrame:
     of a very large file between tasks.
     """
     usable = bound.where(F.col("text_at").isNotNull() & F.col("label_at").isNotNull())
-    raw = records.join(usable, "file_id").select(
+    raw = records.select("file_id", "record_no", "cells").join(usable, "file_id").select(
         "folder",
         "file_name",
         "n_rows",

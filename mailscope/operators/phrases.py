@@ -35,19 +35,13 @@ def cloud_phrases(corpus: DataFrame, n: int = CLOUD_WORDS, min_association: floa
     """Each class's ``n`` leading entries. A phrase takes its occurrences away from both its words."""
     neighbours = materialize(_count_neighbours(of_class(corpus, *CLASSES)), "word-neighbours")
     class_words = _words_per_class(neighbours)
-    shown = of_class(neighbours, *class_words).where(_is_shown(F.col("word")))
+    shown = of_class(neighbours, *class_words).where("is_shown")
+    vocabulary = materialize(_fold_plurals(shown), "cloud-vocabulary")
 
-    spellings = shown.groupBy("label", "word").agg(*_merged_occurrences())
-    vocabulary = materialize(_fold_plurals(spellings, "word"), "cloud-vocabulary")
-    singles = _one_per_entry(vocabulary, "word").select("label", "entry", "n", "first_seen")
-
-    pairs = _fold_plurals(shown.where(F.col("next_word").isNotNull()), "next_word", "word")
-    lookup = vocabulary.select("label", "word", "entry", "n")
     total = F.lit([float(class_words.get(label, 0)) for label in CLASSES])[F.col("label").cast("int")]
     phrases = (
-        _one_per_entry(pairs, "next_word")
-        .join(lookup.toDF("label", "word", "left", "n_left"), ["label", "word"])
-        .join(lookup.toDF("label", "next_word", "right", "n_right"), ["label", "next_word"])
+        shown.join(_as_side(vocabulary, "word", "left"), ["label", "word"])
+        .join(_as_side(vocabulary, "next_word", "right"), ["label", "next_word"])
         .where(_association(F.col("n"), F.col("n_left"), F.col("n_right"), total) > min_association)
     )
     moves = F.arrays_zip(
@@ -55,7 +49,9 @@ def cloud_phrases(corpus: DataFrame, n: int = CLOUD_WORDS, min_association: floa
         F.array("n", -F.col("n"), -F.col("n")).alias("n"),
     )
     entries = (
-        singles.unionByName(phrases.select("label", F.inline(moves), "first_seen"))
+        vocabulary.where(F.col("word") == F.col("entry"))
+        .drop("word")
+        .unionByName(phrases.select("label", F.inline(moves), "first_seen"))
         .groupBy("label", "entry")
         .agg(*_merged_occurrences())
         .where(F.col("n") > 0)
@@ -66,8 +62,9 @@ def cloud_phrases(corpus: DataFrame, n: int = CLOUD_WORDS, min_association: floa
     )
 
 
-def _is_shown(word: Column) -> Column:
-    return ~word.isin(CLOUD_STOP_WORDS)
+def _singular(word: Column) -> Column:
+    """A word without its ending, if that is a single s."""
+    return F.when(word.endswith("s") & ~word.endswith("ss"), F.left(word, F.length(word) - 1)).otherwise(word)
 
 
 def _merged_occurrences() -> list[Column]:
@@ -75,36 +72,45 @@ def _merged_occurrences() -> list[Column]:
 
 
 def _count_neighbours(corpus: DataFrame) -> DataFrame:
-    """Count every word once, together with its next word if the two could form a phrase."""
-    partner = F.when(_is_shown(F.col("word")) & _is_shown(F.col("next_word")), F.col("next_word"))
-    return adjacent_words(corpus).groupBy("label", "word", partner.alias("next_word")).agg(*occurrences())
+    """Count every word once, together with its next word if the two could form a phrase.
+
+    A pair whose next word is a plural counts as the singular pair if that occurs too.
+    """
+    next_word, stem = F.col("next_word"), F.col("stem")
+    is_pair = F.col("is_shown") & ~next_word.isin(CLOUD_STOP_WORDS)
+    return (
+        adjacent_words(corpus)
+        .withColumn("is_shown", ~F.col("word").isin(CLOUD_STOP_WORDS))
+        .withColumn("stem", F.when(is_pair, _singular(next_word)))
+        .groupBy("label", "word", "is_shown", "stem")
+        .agg(*occurrences(), F.bool_or(next_word == stem).alias("has_singular"))
+        .withColumn("next_word", F.when(F.col("has_singular"), stem).otherwise(F.concat(stem, F.lit("s"))))
+        .drop("stem", "has_singular")
+    )
 
 
 def _words_per_class(neighbours: DataFrame) -> dict[int, int]:
     """The number of shown words in each of the two classes that has enough text for a cloud."""
     class_length = joined_length(F.sum(F.col("n") * F.octet_length("word")), F.sum("n"))
-    sizes = neighbours.groupBy("label").agg(sum_if(_is_shown(F.col("word")), "n"), class_length)
+    sizes = neighbours.groupBy("label").agg(sum_if(F.col("is_shown"), "n"), class_length)
     return {label: n_words for label, n_words, length in sizes.collect() if length >= MIN_CLOUD_CHARACTERS}
 
 
-def _fold_plurals(counts: DataFrame, word: str, *by: str) -> DataFrame:
-    """Add the ``entry`` that each word is shown as, and give each row that entry's occurrences.
-
-    A word that ends in a single s is shown without it if that form occurs too.
-    """
-    singular = F.regexp_replace(word, r"(?<!s)s\z", "")
-    both_forms = Window.partitionBy("label", *by, singular)
-    return counts.withColumns(
+def _fold_plurals(neighbours: DataFrame) -> DataFrame:
+    """Each word with the ``entry`` that it is shown as, its singular if that occurs, and that entry's counts."""
+    both_forms = Window.partitionBy("label", _singular(F.col("word")))
+    spellings = neighbours.groupBy("label", "word").agg(*_merged_occurrences())
+    return spellings.withColumns(
         {
-            "entry": F.min(word).over(both_forms),
+            "entry": F.min("word").over(both_forms),
             "n": F.sum("n").over(both_forms),
             "first_seen": F.min("first_seen").over(both_forms),
         }
     )
 
 
-def _one_per_entry(folded: DataFrame, word: str) -> DataFrame:
-    return folded.where(F.col(word) == F.col("entry"))
+def _as_side(vocabulary: DataFrame, key: str, side: str) -> DataFrame:
+    return vocabulary.select("label", "word", "entry", "n").toDF("label", key, side, f"n_{side}")
 
 
 def _association(n_pair: Column, n_left: Column, n_right: Column, total: Column) -> Column:

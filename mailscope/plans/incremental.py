@@ -82,7 +82,7 @@ class DailyTrainingTable:
 
 
 def _dates(days: Collection[date]) -> Column:
-    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+    return F.array_remove(F.split(F.lit(" ".join(map(str, days))), " "), "").cast("array<date>")
 
 
 def _dealt_by_day(emails: DataFrame, sizes: dict[date, int]) -> DataFrame:

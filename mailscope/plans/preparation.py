@@ -69,7 +69,7 @@ def export_sample(rows: DataFrame, output: str, are_raw: bool = False) -> DataFr
     Raw rows are cleaned after the draw, so only the drawn ones are. If no sample is due and an earlier
     run left one, it is emptied.
     """
-    is_due = rows.limit(SAMPLE_SIZE + 1).count() > SAMPLE_SIZE
+    is_due = len(rows.select("row_id").take(SAMPLE_SIZE + 1)) > SAMPLE_SIZE
     drawn = draw_sample(rows.select("row_id", "text", "label"), size=SAMPLE_SIZE if is_due else 0)
     sample = materialize(clean_emails(drawn) if are_raw else drawn, "sample")
     if is_due or paths.exists(rows.sparkSession, f"{output}/{SAMPLE_FILE}"):

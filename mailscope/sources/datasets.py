@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.labels import parse_number
 from mailscope.sources import delimited, paths
-from mailscope.sources.decoders import BOOLEAN, NUMBER
+from mailscope.sources.decoders import BOOLEAN, NUMBER, UnreadableError
 from mailscope.sources.scratch import materialize
 from mailscope.sources.uploads import decode_files, inferred_kind
 
@@ -24,10 +24,8 @@ CANDIDATES = ("dataset", "dataset.csv", "dataset.txt", "dataset.xlsx", "dataset.
 POSITION = "_position"
 # Where a row came from: its file, the block of that file, and its number in the block.
 _PLACE = ("_file", "_block", "_record")
-
-
-class UnreadableError(ValueError):
-    """A file's content is damaged."""
+# The Spark errors that blame the files. Any other, such as a lost executor, must not switch datasets.
+_DAMAGED_PARQUET = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "CANNOT_MERGE_SCHEMAS")
 
 
 @dataclass(frozen=True)
@@ -66,14 +64,15 @@ def _read_candidate(spark: SparkSession, path: str) -> DataFrame:
         raise UnreadableError("it is empty")
     if path.endswith(".parquet"):
         return _read_parquet(spark, path)
-    return _to_columns(_workbook_records(spark, path) if path.endswith(".xlsx") else delimited.read_records(spark, path))
+    read_records = _workbook_records if path.endswith(".xlsx") else delimited.read_records
+    return _to_columns(read_records(spark, path))
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     try:
         table = spark.read.parquet(path, mergeSchema=True)
     except (AnalysisException, Py4JJavaError) as failure:
-        if not any(code in str(failure) for code in ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")):
+        if not any(code in str(failure) for code in _DAMAGED_PARQUET):
             raise
         raise UnreadableError("it is no intact Parquet file") from failure
     return table.select("_metadata.file_path", F.lit(0), "_metadata.row_index", "*").toDF(*_PLACE, *table.columns)

@@ -30,6 +30,10 @@ _LONE_CARRIAGE_RETURN, _END_OF_TEXT = "\ud800", "\ud801"
 _LONGEST_FIELD = 2**31 - 1
 
 
+class UnreadableError(ValueError):
+    """A file's content is damaged."""
+
+
 def choose_separator(file_name: str, header_line: str) -> str:
     """``tab`` if the name leaves it open and the header has a tab but no comma, else ``comma``."""
     is_tabbed = not file_name.endswith(".csv") and "\t" in header_line and "," not in header_line
@@ -39,7 +43,7 @@ def choose_separator(file_name: str, header_line: str) -> str:
 def decode(file_name: str, content: bytes | None) -> tuple[list[Row], str | None]:
     """A file's rows and, for a text file, its separator. Raises if any part of it is unreadable."""
     if content is None:
-        raise ValueError("the content is missing")
+        raise UnreadableError("the content is missing")
     separator = None
     if file_name.endswith(".parquet"):
         rows = list(_parquet_rows(content))
@@ -50,7 +54,7 @@ def decode(file_name: str, content: bytes | None) -> tuple[list[Row], str | None
         separator = choose_separator(file_name, re.match(r"(?:\r?\n)*(.*)", text)[1])
         rows = _delimited_rows(text, SEPARATORS[separator])
     if not rows:
-        raise ValueError("there is no header")
+        raise UnreadableError("there is no header")
     return rows, separator
 
 
@@ -98,9 +102,9 @@ def _delimited_rows(text: str, separator: str) -> list[Row]:
     rows: list[Row] = []
     for fields, is_open in split_records([text + "\r\n"], separator):
         if is_open:
-            raise ValueError("a quote is not closed")
+            raise UnreadableError("a quote is not closed")
         if rows and len(fields) > len(rows[0][0]):
-            raise ValueError("a record is longer than the header")
+            raise UnreadableError("a record is longer than the header")
         rows.append(([field or None for field in fields], None))
     return rows
 
@@ -145,7 +149,7 @@ def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
     for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
         (link_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
         return parts[link_id], strings
-    raise ValueError("the workbook has no sheet")
+    raise UnreadableError("the workbook has no sheet")
 
 
 def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:

@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.sources import decoders
@@ -48,7 +48,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     separator = decoders.SEPARATORS[decoders.choose_separator(path, header.line.decode("latin-1") if header else "")]
     pieces = materialize(_parse_blocks(lines, separator, _flipping_blocks(lines, separator)), "records")
     is_cut = F.col("starts_inside") | F.col("ends_inside")
-    return pieces.where(~is_cut).drop("starts_inside", "ends_inside").unionByName(_glue(pieces.where(is_cut)))
+    whole = pieces.where(~is_cut).drop("starts_inside", "ends_inside")
+    return whole.unionByName(_glue(pieces.where(is_cut)), allowMissingColumns=True)
 
 
 def _flipping_blocks(lines: DataFrame, separator: str) -> dict[str, list[int]]:
@@ -67,6 +68,8 @@ def _flipping_blocks(lines: DataFrame, separator: str) -> dict[str, list[int]]:
         starts_inside = len(flipping[file]) % 2
         if ends_inside[starts_inside] != starts_inside:
             flipping[file].append(block)
+    if any(len(blocks) % 2 for blocks in flipping.values()):
+        raise decoders.UnreadableError("a quote is not closed")
     return dict(flipping)
 
 
@@ -89,9 +92,9 @@ def _parse_blocks(lines: DataFrame, separator: str, flipping_blocks: dict[str, l
 def _glue(pieces: DataFrame) -> DataFrame:
     """Join the pieces of each record. The first cell of a later piece continues the last cell so far."""
 
-    def extended(cells, piece):
-        joint = F.concat(F.element_at(cells, -1), piece.cells[0])
-        return F.concat(F.slice(cells, 1, F.size(cells) - 1), F.array(joint), F.slice(piece.cells, 2, F.size(piece.cells)))
+    def extended(cells: Column, piece: Column) -> Column:
+        before, after = F.slice(cells, 1, F.size(cells) - 1), F.slice(piece.cells, 2, F.size(piece.cells))
+        return F.concat(before, F.array(F.concat(F.element_at(cells, -1), piece.cells[0])), after)
 
     record = F.count_if(~F.col("starts_inside")).over(Window.partitionBy("file").orderBy("block", "record_no"))
     ordered = F.sort_array(F.collect_list(F.struct("block", "record_no", "cells")))
@@ -102,7 +105,6 @@ def _glue(pieces: DataFrame) -> DataFrame:
             ordered[0].block.alias("block"),
             ordered[0].record_no.alias("record_no"),
             F.aggregate(ordered, F.lit([""]).cast("array<string>"), extended).alias("cells"),
-            F.when(F.bool_and("ends_inside"), "a quote is not closed").alias("error"),
         )
         .drop("record")
     )

@@ -64,8 +64,10 @@ def stream_table(
     """Read a table as a stream of arriving files, in batches bounded by size or by ``files_per_batch``."""
     batch_bytes = int(spark.conf.get("spark.sql.shuffle.partitions")) * _BATCH_BYTES_PER_PARTITION
     bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    # By default Spark would ignore a file that is moved in more than a week after it was written.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**bound, maxFileAge="36500d")
     # A plain path must be a folder. The braces make it a pattern, which may also match a single file.
-    stream = spark.readStream.schema(SCHEMAS[name]).options(**bound).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
     arrived = read_table(spark, data_dir, name, spread=False)
     return _over_all_cores(stream) if spread and _leaves_cores_idle(arrived) else stream
 

@@ -20,16 +20,17 @@ from mailscope.sources.scratch import materialize
 # The decoders travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(decoders)
 
-# Record 0 of a file describes it: its header cells and the last three fields.
+# Record 0 of a file describes the file. The others repeat its header, which Parquet stores only once.
 _DECODED = pa.struct(
     {
         "file_id": pa.int64(),
-        "folder": pa.string(),
-        "file_name": pa.string(),
         "record_no": pa.int64(),
-        "cells": pa.list_(pa.string()),
-        "kinds": pa.string(),
+        "header": pa.list_(pa.string()),
         "separator": pa.string(),
+        "kinds": pa.string(),
+        "cells": pa.list_(pa.string()),
+        "folder": pa.string(),
+        "file_name": pa.string(),
         "n_rows": pa.int64(),
         "error": pa.string(),
     }
@@ -43,7 +44,7 @@ class DecodedFiles:
 
     ``files`` has a row per file: ``file_id, folder, file_name, header, declared_kinds, separator, n_rows``
     and ``error``, which says why it is unreadable. ``records`` has a row per data record of the readable
-    files: ``file_id, record_no, cells, kinds``.
+    files: ``file_id, record_no, header, separator, kinds, cells``.
     """
 
     files: DataFrame
@@ -55,22 +56,17 @@ class DecodedFiles:
 
     def cells(self) -> DataFrame:
         """One row per file, record and header column, with the cell as ``field`` and as a typed value."""
-        headers = self.files.select("file_id", "separator", "header")
         field, kind = F.get("cells", "position"), F.substring("kinds", F.col("position") + 1, 1)
-        return (
-            self.records.join(headers, "file_id")
-            .select("*", F.posexplode("header").alias("position", "column_name"))
-            .select(
-                "file_id",
-                "record_no",
-                (F.col("position") + 1).alias("column_no"),
-                "separator",
-                "column_name",
-                field.alias("field"),
-                F.when(kind == TEXT, field).alias("text_value"),
-                F.when(kind == NUMBER, field.try_cast("double")).alias("number_value"),
-                F.when(kind == BOOLEAN, field.try_cast("boolean")).alias("bool_value"),
-            )
+        return self.records.select("*", F.posexplode("header").alias("position", "column_name")).select(
+            "file_id",
+            "record_no",
+            (F.col("position") + 1).alias("column_no"),
+            "separator",
+            "column_name",
+            field.alias("field"),
+            F.when(kind == TEXT, field).alias("text_value"),
+            F.when(kind == NUMBER, field.try_cast("double")).alias("number_value"),
+            F.when(kind == BOOLEAN, field.try_cast("boolean")).alias("bool_value"),
         )
 
 
@@ -83,26 +79,27 @@ def decode_files(files: DataFrame, with_records: bool = True) -> DecodedFiles:
     def rows_of(file: dict) -> Iterator[dict]:
         content = file.pop("content")
         try:
-            (header, *records), separator = decoders.decode(file["file_name"], content)
+            ((names, declared_kinds), *records), separator = decoders.decode(file["file_name"], content)
         except MemoryError:
             raise
         except Exception as failure:
+            # Damaged bytes surface as errors of many types, from zip, zlib, XML, Arrow and the codecs.
             yield {**file, "record_no": 0, "error": f"{type(failure).__name__}: {failure}"}
             return
-        names, kinds = [name or "" for name in header[0]], header[1]
-        yield {**file, "record_no": 0, "cells": names, "kinds": kinds, "separator": separator, "n_rows": len(records)}
+        shared = {"file_id": file["file_id"], "header": [name or "" for name in names], "separator": separator}
+        yield {**file, **shared, "record_no": 0, "kinds": declared_kinds, "n_rows": len(records)}
         for record_no, (cells, kinds) in enumerate(records if with_records else (), start=1):
-            yield {"file_id": file["file_id"], "record_no": record_no, "cells": cells, "kinds": kinds}
+            yield {**shared, "record_no": record_no, "kinds": kinds, "cells": cells}
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         return (row for batch in batches for file in batch.to_struct_array() for row in rows_of(file.as_py()))
 
     inputs = files.select("file_id", "folder", "file_name", "content")
     decoded = materialize(map_to_rows(inputs, decode_batches, _DECODED), "records")
-    described = decoded.where(F.col("record_no") == 0).drop("record_no")
+    describes_file = F.col("record_no") == 0
     return DecodedFiles(
-        files=described.withColumnsRenamed({"cells": "header", "kinds": "declared_kinds"}),
-        records=decoded.where(F.col("record_no") > 0).select("file_id", "record_no", "cells", "kinds"),
+        files=decoded.where(describes_file).drop("record_no", "cells").withColumnRenamed("kinds", "declared_kinds"),
+        records=decoded.where(~describes_file).drop("folder", "file_name", "n_rows", "error"),
     )
 
 
