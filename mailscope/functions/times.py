@@ -16,11 +16,6 @@ def week_of(time: Column) -> Column:
     return F.trunc(day_of(time), "week")
 
 
-def month_of(time: Column) -> Column:
-    """The first day of a time's month."""
-    return F.trunc(day_of(time), "month")
-
-
 def hour_of(time: Column) -> Column:
     """The start of a time's clock hour."""
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))

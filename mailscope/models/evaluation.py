@@ -76,6 +76,7 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
         .groupBy("threshold_pct")
         .agg(F.count_if(F.col("label") == PHISHING).alias("phishing"), F.count_if(F.col("label") == SAFE).alias("safe"))
     )
+    # The windows span one row per threshold.
     flagged, everything = Window.orderBy(F.desc("threshold_pct")), Window.partitionBy()
     tp, fp = F.sum("phishing").over(flagged), F.sum("safe").over(flagged)
     phishing, safe = F.sum("phishing").over(everything), F.sum("safe").over(everything)

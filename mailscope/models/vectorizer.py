@@ -61,4 +61,5 @@ def to_vectors(messages: DataFrame, terms: pa.Table, unit_length: bool) -> DataF
             vectors = kernels.sparse_vectors(batch["text"], vocabulary.value, unit_length)
             yield batch.drop_columns("text").append_column("features", vectors)
 
-    return messages.mapInArrow(vectorize, StructType([*messages.drop("text").schema, StructField("features", VectorUDT())]))
+    schema = StructType([*messages.drop("text").schema, StructField("features", VectorUDT())])
+    return messages.mapInArrow(vectorize, schema)

@@ -11,7 +11,7 @@ from mailscope.operators.components import component_roots
 from mailscope.operators.corpus import of_class, with_class
 from mailscope.operators.skew import salted_lookup
 from mailscope.operators.summaries import by_sender_domain
-from mailscope.operators.words import explode_marking_first
+from mailscope.operators.words import explode_marking_first, plus_message_entry
 from mailscope.sources.scratch import materialize
 
 
@@ -37,10 +37,8 @@ def link_campaigns(emails: DataFrame) -> DataFrame:
     popular host adds one edge per domain and not one per pair.
     """
     phishing = by_sender_domain(of_class(with_class(emails), PHISHING))
-    # The null host stands for the email itself, so one pass also counts the emails without links.
-    hosts = F.array_append(_hosts(F.col("text")), F.lit(None).cast("string"))
     counts = materialize(
-        phishing.select("sender_domain", "row_id", F.explode(hosts).alias("host"))
+        phishing.select("sender_domain", "row_id", F.explode(plus_message_entry(_hosts(F.col("text")))).alias("host"))
         .groupBy("sender_domain", "host")
         .agg(F.min("row_id").alias("node"), F.count("*").alias("n")),
         "domain-hosts",

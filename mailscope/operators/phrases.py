@@ -17,7 +17,7 @@ from mailscope.operators.summaries import CLOUD_WORDS
 from mailscope.operators.words import adjacent_words, most_frequent, occurrences
 from mailscope.sources.scratch import materialize
 
-# Common English words that word clouds leave out. Cleaned text has no apostrophes, so no contractions.
+# Common English words that word clouds leave out. None has an apostrophe, since cleaned text has none.
 CLOUD_STOP_WORDS = """
     a about above after again against all also am an and any are as at be because been before being
     below between both but by can cannot com could did do does doing down during each else ever few

@@ -29,7 +29,7 @@ def tally(corpus: DataFrame, *by: str, word_classes: Sequence[int] = (PHISHING,)
         "label",
         "row_id",
         text_length(F.col("text")).alias("length"),
-        F.posexplode(F.array_append(counted, F.lit(None).cast("string"))).alias("pos", "word"),
+        F.posexplode(words.plus_message_entry(counted)).alias("pos", "word"),
     )
     return (
         entries.where(F.col("word").isNull() | is_kept_word(F.col("word")))

@@ -61,6 +61,14 @@ def explode_marking_first(messages: DataFrame, values: Column, name: str) -> Dat
     )
 
 
+def plus_message_entry(values: Column) -> Column:
+    """A message's strings and one null, which stands for the message itself.
+
+    Exploded, this lets one pass count both the values and the messages, those without values included.
+    """
+    return F.array_append(values, F.lit(None).cast("string"))
+
+
 def occurrences() -> list[Column]:
     """The aggregates ``n`` and ``first_seen`` over rows that have ``row_id`` and ``pos``.
 

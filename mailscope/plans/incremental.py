@@ -48,7 +48,7 @@ class DailyTrainingTable:
             self._mark_complete(stored - due)
         # The range reaches the scan and skips old files, which a list of dates cannot.
         start, end = (F.lit(day).cast("timestamp_ntz") for day in (min(due), max(due) + timedelta(days=1)))
-        deliveries = dated.where(F.col("loaded_at").between(start, end) & F.array_contains(_dates(due), F.col("load_date")))
+        deliveries = dated.where(F.col("loaded_at").between(start, end) & _loaded_on(due))
         corpus = clean_emails(_dealt_by_day(deliveries, {day: sizes[day] for day in due}))
         writer = corpus.select("row_id", "text", "label", "load_date").write.partitionBy("load_date")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows_path, mode="overwrite")
@@ -60,7 +60,7 @@ class DailyTrainingTable:
         days = self.stored_days()
         if not days:
             return self.spark.createDataFrame([], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self._rows_path).where(F.array_contains(_dates(days), F.col("load_date")))
+        return self.spark.read.schema(_SCHEMA).parquet(self._rows_path).where(_loaded_on(days))
 
     def daily_totals(self) -> DataFrame:
         """Per stored day: its emails, those of each class, the empty ones and their characters."""
@@ -85,6 +85,10 @@ def _dates(days: Collection[date]) -> Column:
     return F.array_remove(F.split(F.lit(" ".join(map(str, days))), " "), "").cast("array<date>")
 
 
+def _loaded_on(days: Collection[date]) -> Column:
+    return F.array_contains(_dates(days), F.col("load_date"))
+
+
 def _dealt_by_day(emails: DataFrame, sizes: dict[date, int]) -> DataFrame:
     """Send a small day to one task, so that it makes one file, and cut a large day into slices."""
     total = sum(sizes.values())

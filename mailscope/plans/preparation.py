@@ -14,7 +14,7 @@ from mailscope.operators.roles import LABEL_NAMES, TEXT_NAMES, as_emails, column
 from mailscope.session import side_by_side
 from mailscope.sources import paths
 from mailscope.sources.datasets import POSITION, load_dataset
-from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, write_table, write_training_csv
+from mailscope.sources.exports import SAMPLE_FILE, write_table, write_training_csv
 from mailscope.sources.scratch import materialize
 
 

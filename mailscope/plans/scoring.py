@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from mailscope.models.mllib import PipelineScorer
 from mailscope.models.scorer import Scorer
 from mailscope.models.store import load_current
-from mailscope.operators import verdicts
-from mailscope.operators.requests import validate
+from mailscope.serving import verdicts
+from mailscope.serving.requests import validate
 from mailscope.sources import paths
 from mailscope.sources.stored import KeyedTable
 from mailscope.sources.tables import read_requests

@@ -13,10 +13,10 @@ from mailscope.functions.numeric import confidence, probability
 from mailscope.models import logistic, mllib, naive_bayes
 from mailscope.models.examples import as_examples, as_messages, hold_out
 from mailscope.models.store import load_current
-from mailscope.operators import verdicts
 from mailscope.operators.corpus import clean_emails
-from mailscope.operators.requests import distinct_messages
 from mailscope.plans.scoring import write_answers
+from mailscope.serving import verdicts
+from mailscope.serving.requests import distinct_messages
 from mailscope.sources.exports import read_training_csv, write_table, write_training_csv
 from mailscope.sources.scratch import materialize
 
@@ -76,7 +76,7 @@ def adapt_to_requests(emails: DataFrame, requests: DataFrame, output: str) -> Da
     at_first = start.scorer.score(unlabelled).select("request_id", "text", verdicts.is_phishing().alias("was_phishing"))
     return adapted.scorer.score(at_first).select(
         "request_id",
-        verdicts.is_phishing(),
+        verdicts.is_phishing().alias("is_phishing"),
         confidence(F.col("score")).alias("confidence"),
         (verdicts.is_phishing() != F.col("was_phishing")).alias("changed"),
     )

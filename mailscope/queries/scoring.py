@@ -9,10 +9,10 @@ from mailscope.functions.numeric import predicted_class, probability, reported_c
 from mailscope.models import calibration, evaluation
 from mailscope.models.examples import as_examples, as_messages
 from mailscope.models.store import load_all, load_current
-from mailscope.operators import verdicts
-from mailscope.operators.requests import validate
 from mailscope.plans import scoring
 from mailscope.queries import _inputs
+from mailscope.serving import monitoring, verdicts
+from mailscope.serving.requests import validate
 from mailscope.sources.tables import table_path
 
 
@@ -56,8 +56,8 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict that the saved model would give each stored email, beside its true class."""
-    scored = _scored_emails(spark, data_dir)
-    return scored.select("row_id", F.col("label").alias("true_class"), *verdicts.verdict_columns())
+    scored = _scored_emails(spark, data_dir).withColumnRenamed("label", "true_class")
+    return verdicts.with_verdict(scored).select("row_id", "true_class", "label", "confidence", "is_phishing")
 
 
 def explain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,29 +81,29 @@ def rescore_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many verdicts differ between each older model and the current one."""
-    return verdicts.compare_with_current(_inputs.requests(spark, data_dir), load_all(spark, data_dir))
+    return monitoring.compare_with_current(_inputs.requests(spark, data_dir), load_all(spark, data_dir))
 
 
 def caller_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calling system's traffic, rejected requests and verdicts."""
-    return verdicts.caller_report(_scored_requests(spark, data_dir))
+    return monitoring.caller_report(_scored_requests(spark, data_dir))
 
 
 def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How confident each day's phishing and safe verdicts are, including the unsure tail."""
-    return verdicts.confidence_quantiles(_scored_requests(spark, data_dir))
+    return monitoring.confidence_quantiles(_scored_requests(spark, data_dir))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's incoming text the current model does not know, a sign that retraining is due."""
-    return verdicts.vocabulary_coverage(_inputs.requests(spark, data_dir), load_current(spark, data_dir).terms)
+    return monitoring.vocabulary_coverage(_inputs.requests(spark, data_dir), load_current(spark, data_dir).terms)
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each week's request scores have moved from those of the labelled emails."""
     scorer = load_current(spark, data_dir)
     scored_requests = verdicts.score_requests(_inputs.requests(spark, data_dir), scorer)
-    return verdicts.score_drift(scored_requests, scorer.score(as_messages(_inputs.emails(spark, data_dir))))
+    return monitoring.score_drift(scored_requests, scorer.score(as_messages(_inputs.emails(spark, data_dir))))
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

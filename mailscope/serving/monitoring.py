@@ -1,87 +1,24 @@
-"""Answering scoring requests, and reports on those answers.
-
-Requests may be delivered more than once. Reports that count each once drop the copies after scoring,
-so that the shuffle carries a few numbers per request and no text.
-"""
+"""Reports on the scoring service. Unless a column says otherwise, each request counts once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailscope.functions.numeric import confidence, probability, reported_confidence, sum_if
+from mailscope.functions.numeric import confidence, probability, sum_if
 from mailscope.functions.text import split_words
 from mailscope.functions.times import day_of, week_of
 from mailscope.models.scorer import Scorer
-from mailscope.models.store import in_force_at
 from mailscope.models.vectorizer import MIN_TERM_LETTERS
-from mailscope.operators.requests import EMPTY_TEXT, INVALID_PAYLOAD, accepted, distinct_messages, to_messages
 from mailscope.operators.sketches import quantiles
+from mailscope.operators.words import plus_message_entry
+from mailscope.serving.requests import EMPTY_TEXT, INVALID_PAYLOAD, accepted, distinct_messages, to_messages
+from mailscope.serving.verdicts import is_phishing, once_each, with_verdict
 
-ANSWER_SCHEMA = "request_id long, label string, confidence double, is_phishing boolean, error string"
 CONFIDENCE_PERCENTILES = (5, 25, 50)
 DRIFT_BINS = 10
 
 
-def is_phishing() -> Column:
-    """The verdict of a scored row; null if it has no score."""
-    return (F.col("score") > 0).alias("is_phishing")
-
-
-def verdict_columns() -> list[Column]:
-    """``label``, ``confidence`` and ``is_phishing`` of a scored row."""
-    label = F.when(is_phishing(), "phishing").when(~is_phishing(), "safe")
-    return [label.alias("label"), reported_confidence(F.col("score")).alias("confidence"), is_phishing()]
-
-
-def score_requests(requests: DataFrame, scorer: Scorer) -> DataFrame:
-    """Replace each payload by either a ``score`` or an ``error``."""
-    scored = scorer.score(to_messages(requests)).drop("text", "model_id")
-    return scored.withColumn("score", F.when(F.col("error").isNull(), F.col("score")))
-
-
-def once_each(scored: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. Copies collapse inside each task first, so a flood of them is cheap."""
-    return scored.dropDuplicates(["request_id"])
-
-
-def to_answers(scored: DataFrame) -> DataFrame:
-    """What the caller of each scored request is told."""
-    return scored.select("request_id", *verdict_columns(), "error")
-
-
-def model_verdicts(requests: DataFrame, scorer: Scorer, model_id: Column | None = None) -> DataFrame:
-    """One verdict per accepted request, with the model that gave it."""
-    scored = once_each(scorer.score(accepted(to_messages(requests)), model_id).drop("text"))
-    return scored.select("request_id", "model_id", is_phishing(), reported_confidence(F.col("score")).alias("confidence"))
-
-
-def replay_served(requests: DataFrame, releases: Scorer) -> DataFrame:
-    """The verdict that each accepted request got from the model in force when it was logged."""
-    return model_verdicts(requests, releases, in_force_at(F.col("logged_at"), releases.models.values()))
-
-
-def request_features(requests: DataFrame, scorer: Scorer) -> DataFrame:
-    """One row per accepted request and known term, with its count and feature."""
-    return scorer.vectorize(distinct_messages(requests)).select("request_id", F.inline(_known_terms())).drop("weight")
-
-
-def explain_verdicts(requests: DataFrame, scorer: Scorer, n: int = 3) -> DataFrame:
-    """The ``n`` terms that pushed each flagged request most towards phishing."""
-    pulls = F.transform("features", lambda term: F.struct((-term.feature * term.weight).alias("pull"), term.term.alias("term")))
-    strongest = F.slice(F.sort_array(F.filter(pulls, lambda term: term.pull < 0)), 1, n)
-    return (
-        scorer.vectorize(distinct_messages(requests))
-        .select("request_id", F.posexplode(F.when(is_phishing(), strongest)).alias("index", "reason"))
-        .select(
-            "request_id",
-            (F.col("index") + 1).alias("rank"),
-            "reason.term",
-            (-F.col("reason.pull")).alias("contribution"),
-        )
-    )
-
-
 def compare_with_current(requests: DataFrame, releases: Scorer) -> DataFrame:
     """Per older model: how its verdicts on all accepted requests differ from the current model's."""
     *older, current = releases.models
@@ -91,6 +28,7 @@ def compare_with_current(requests: DataFrame, releases: Scorer) -> DataFrame:
         .groupBy("request_id")
         .agg(F.array(*scores[:-1]).cast("array<double>").alias("then"), scores[-1].alias("now"))
     )
+    # A row without scores gives each model a line even if no request is accepted.
     no_request = requests.sparkSession.range(1, numPartitions=1).select()
     model_ids = F.lit(older).cast("array<long>").alias("model_id")
     pairs = per_request.unionByName(no_request, allowMissingColumns=True).select(
@@ -124,19 +62,17 @@ def caller_report(scored: DataFrame) -> DataFrame:
 
 def confidence_quantiles(scored: DataFrame) -> DataFrame:
     """Estimated low percentiles of confidence per day and verdict."""
-    verdicts = once_each(accepted(scored)).select(day_of(F.col("logged_at")).alias("log_date"), *verdict_columns())
+    verdicts = with_verdict(once_each(accepted(scored))).withColumn("log_date", day_of(F.col("logged_at")))
     return quantiles(verdicts, ["log_date", "label"], ["confidence"], CONFIDENCE_PERCENTILES, count_as="n_requests")
 
 
 def vocabulary_coverage(requests: DataFrame, terms: DataFrame) -> DataFrame:
     """Per day: how many of the incoming words are not among ``terms``, and the commonest of those."""
     is_request, is_unknown = F.col("word").isNull(), F.col("word").isNotNull() & F.col("term").isNull()
-    # The null word stands for the request itself, so wordless requests are counted in the same pass.
-    entries = F.array_append(split_words(F.col("text")), F.lit(None).cast("string"))
     counts = (
         distinct_messages(requests)
         .withColumn("log_date", day_of(F.col("logged_at")))
-        .select("log_date", F.explode(entries).alias("word"))
+        .select("log_date", F.explode(plus_message_entry(split_words(F.col("text")))).alias("word"))
         .where(is_request | (F.octet_length("word") >= MIN_TERM_LETTERS))
         .groupBy("log_date", "word")
         .agg(F.count("*").alias("n"))
@@ -168,6 +104,7 @@ def score_drift(scored_requests: DataFrame, scored_corpus: DataFrame) -> DataFra
         .agg(F.count("*").alias("n_requests"), F.avg("p").alias("mean_p"), F.array(*shares).alias("shares"))
     )
     is_corpus = F.col("week_start").isNull()
+    # The window spans one row per week.
     corpus_shares = F.max(F.when(is_corpus, F.col("shares"))).over(Window.partitionBy())
     baseline = F.coalesce(corpus_shares, F.array_repeat(F.lit(1 / DRIFT_BINS), DRIFT_BINS))
     gaps = F.zip_with("shares", "baseline", lambda week, base: (week - base) * F.log(week / base))
@@ -176,8 +113,3 @@ def score_drift(scored_requests: DataFrame, scored_corpus: DataFrame) -> DataFra
         .where(~is_corpus)
         .select("week_start", "n_requests", "mean_p", F.aggregate(gaps, F.lit(0.0), lambda a, b: a + b).alias("drift"))
     )
-
-
-def _known_terms() -> Column:
-    # As an expression rather than a bare column, Spark does not compute it again to test for emptiness.
-    return F.coalesce("features", F.array())

@@ -58,7 +58,9 @@ def decode(file_name: str, content: bytes | None) -> tuple[list[Row], str | None
     return rows, separator
 
 
-def split_records(texts: Iterable[str], separator: str, starts_inside: bool = False) -> Iterator[tuple[list[str], bool]]:
+def split_records(
+    texts: Iterable[str], separator: str, starts_inside: bool = False
+) -> Iterator[tuple[list[str], bool]]:
     """The fields of each record, and whether its last quote is left open. Each text ends a line."""
     # The csv module would end a record at a lone carriage return and pass over an unclosed quote.
     guarded = (re.sub(r"\r(?!\n)", _LONE_CARRIAGE_RETURN, text) for text in texts)
@@ -90,7 +92,8 @@ def lines_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[st
     """Regroup a task's ``file, block, line`` batches into chunks of lines per file and block."""
 
     def runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], list[bytes]]]:
-        ends = sorted({end for name in ("file", "block") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()})
+        file_ends, block_ends = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("file", "block"))
+        ends = sorted({*file_ends, *block_ends})
         for start, end in zip([0, *ends], ends):
             yield (batch["file"][start].as_py(), batch["block"][start].as_py()), batch["line"][start:end].to_pylist()
 

@@ -13,8 +13,8 @@ from mailscope.functions.times import day_of
 from mailscope.models.evaluation import accuracy, confusion_counts
 from mailscope.models.scorer import Scorer
 from mailscope.operators.corpus import of_class, with_class
-from mailscope.operators.requests import accepted
-from mailscope.operators.verdicts import is_phishing, score_requests
+from mailscope.serving.requests import accepted
+from mailscope.serving.verdicts import is_phishing, score_requests
 from mailscope.sources.stored import COMMIT, AppendLog, KeyedTable
 from mailscope.streaming import runner
 
@@ -43,14 +43,15 @@ class FeedbackAccuracyStream:
         def count(batch: DataFrame, batch_id: int) -> None:
             is_feedback = F.col("feedback_id").isNotNull()
             scored = accepted(score_requests(batch.where(~is_feedback), scorer))
-            verdicts = scored.select("request_id", "logged_at", is_phishing())
+            verdicts = scored.select("request_id", "logged_at", is_phishing().alias("flagged"))
             opinions = batch.where(is_feedback).select("request_id", "given_at", "label")
             self._events.append(verdicts.unionByName(opinions, allowMissingColumns=True), batch_id)
             self._days.add(self._new_matches(batch_id), batch_id)
 
         usable = of_class(with_class(feedback.dropna(subset=["request_id", "given_at", "label"])), *CLASSES)
         both = requests.select("request_id", "logged_at", "payload").unionByName(usable, allowMissingColumns=True)
-        return runner.start_batches(runner.first_deliveries(both, "request_id", "feedback_id"), count, self.output, every)
+        once = runner.first_deliveries(both, "request_id", "feedback_id")
+        return runner.start_batches(once, count, self.output, every)
 
     def read(self) -> DataFrame:
         """``log_date, tp, fp, fn, tn, accuracy`` of each day whose requests got feedback."""
@@ -61,13 +62,13 @@ class FeedbackAccuracyStream:
         if batch_id > 0:
             events = self._within_reach(events, of=events.where(is_new))
         logged_at, given_at = F.col("logged_at"), F.col("given_at")
-        verdicts = events.where(logged_at.isNotNull()).select("request_id", logged_at, "is_phishing", is_new.alias("new"))
+        verdicts = events.where(logged_at.isNotNull()).select("request_id", logged_at, "flagged", is_new.alias("new"))
         opinions = events.where(given_at.isNotNull()).select("request_id", given_at, "label", COMMIT)
         return (
             verdicts.join(opinions, "request_id")
             .where((F.col("new") | is_new) & given_at.between(logged_at, logged_at + self.period))
             .groupBy(day_of(logged_at).alias("log_date"))
-            .agg(*confusion_counts(F.col("is_phishing")))
+            .agg(*confusion_counts(F.col("flagged")))
         )
 
     def _within_reach(self, events: DataFrame, of: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailscope.functions.times import hour_of
 from mailscope.models.scorer import Scorer
-from mailscope.operators.verdicts import is_phishing, score_requests, to_answers
+from mailscope.serving.verdicts import is_phishing, score_requests, to_answers
 from mailscope.sources.stored import COMMIT, AppendLog, KeyedTable
 from mailscope.streaming import runner
 
@@ -36,7 +36,8 @@ class ScoringStream:
         def answer(batch: DataFrame, batch_id: int) -> None:
             self._answers.append(to_answers(score_requests(batch, scorer)), batch_id)
 
-        return runner.start(requests.select("request_id", "payload").writeStream.foreachBatch(answer), self.output, every)
+        payloads = requests.select("request_id", "payload")
+        return runner.start(payloads.writeStream.foreachBatch(answer), self.output, every)
 
     def read(self) -> DataFrame:
         """``request_id, label, confidence, is_phishing, error`` of all deliveries so far."""
@@ -117,23 +118,20 @@ class PhishingBurstsStream:
 
     def _slots(self, flagged: DataFrame) -> DataFrame:
         slot = F.window("sent_at", f"{self.gap // timedelta(microseconds=1)} microseconds")
-        return (
-            flagged.groupBy("caller_id", slot)
-            .agg(F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"), F.count("*").alias("n_requests"))
-            .drop("window")
-        )
+        single = {"first_sent": F.col("sent_at"), "last_sent": F.col("sent_at"), "n_requests": F.lit(1), "run": slot}
+        return _merged_by_run(flagged.withColumns(single))
 
     def _joined(self, runs: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("caller_id").orderBy("first_sent")
         reach = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self.gap
-        return (
-            runs.withColumn("is_new", F.col("first_sent") > reach)
-            .withColumn("run", F.count_if("is_new").over(in_order))
-            .groupBy("caller_id", "run")
-            .agg(
-                F.min("first_sent").alias("first_sent"),
-                F.max("last_sent").alias("last_sent"),
-                F.sum("n_requests").alias("n_requests"),
-            )
-            .drop("run")
-        )
+        marked = runs.withColumn("is_new", F.col("first_sent") > reach)
+        return _merged_by_run(marked.withColumn("run", F.count_if("is_new").over(in_order)))
+
+
+def _merged_by_run(parts: DataFrame) -> DataFrame:
+    merged = parts.groupBy("caller_id", "run").agg(
+        F.min("first_sent").alias("first_sent"),
+        F.max("last_sent").alias("last_sent"),
+        F.sum("n_requests").alias("n_requests"),
+    )
+    return merged.drop("run")

@@ -77,6 +77,9 @@ LINKS = [
     "http://Evil.test/a?b", "https://bank.example@evil.test:8080/", "www.other.test.", "http://www.www.x.test",
     "'https://third.test'", "http://", "www.", "http://a@b@c.test#d@e", "<http://fourth.test>",
 ]
+DOMAINS = ["Relay.test", "relay.TEST", " relay.test", "É.test", "é.test", None]
+SENDING_TIMES = [None, datetime(1969, 12, 31, 23), *(START + timedelta(days=d) for d in (0, 1, 6, 7, 8, 22))]
+ATTACHMENTS = [[], None, [None]]
 
 
 def tables():
@@ -90,7 +93,7 @@ def tables():
             for i, email in enumerate(emails[:30])
         ],
         "desk_reports": [
-            dict(report_id=i, reported_at=START, note=emails[i]["text"], flag=flag, attachments=[[], None, [None]][i % 3])
+            dict(report_id=i, reported_at=START, note=emails[i]["text"], flag=flag, attachments=ATTACHMENTS[i % 3])
             for i, flag in enumerate([0.0, 1.0, -1.7, 0.5, None, float("nan"), float("inf"), 2.0**63, 1e18, 1e-5])
         ],
         "dataset_files": [],
@@ -130,8 +133,8 @@ def _emails(rng):
         dict(
             row_id=row_id,
             feed=rng.choice(["trap", "Trap", "", None]),
-            sender_domain=rng.choice(["Relay.test", "relay.TEST", " relay.test", "É.test", "é.test", None, f"{row_id}.test"]),
-            sent_at=rng.choice([None, datetime(1969, 12, 31, 23), *(START + timedelta(days=d) for d in (0, 1, 6, 7, 8, 22))]),
+            sender_domain=rng.choice([*DOMAINS, f"{row_id}.test"]),
+            sent_at=rng.choice(SENDING_TIMES),
             loaded_at=START + timedelta(days=rng.choice([-70, -69, 0, 1, 23, 90]), hours=rng.randrange(24)),
             text=text,
             label=label,
@@ -175,11 +178,12 @@ def _requests(rng):
 
 def _feedback(rng, requests):
     tick, week = timedelta(microseconds=1), timedelta(days=7)
+    delays = (-tick, 0 * tick, week / 2, week, week + tick)
     feedback = [
         dict(
             feedback_id=feedback_id,
             request_id=rng.choice([request["request_id"]] * 8 + [None, 9999]),
-            given_at=rng.choice([None, *(request["logged_at"] + d for d in (-tick, 0 * tick, week / 2, week, week + tick))]),
+            given_at=rng.choice([None, *(request["logged_at"] + delay for delay in delays)]),
             label=rng.choice(["spam", " Y ", "ham", "junk", "2", None]),
         )
         for feedback_id, request in enumerate(rng.choices(requests, k=300))

@@ -83,4 +83,5 @@ def read_delimited(text, separator):
 
 def random_delimited(rng, n_pieces):
     """Made-up noise that is dense in everything a reader can get wrong."""
-    return "".join(rng.choices(['"', '"', '""', ",", ",", "\t", "\n", "\n", "\r\n", "\r", "a", "é", " ", "\\"], k=n_pieces)) + "z"
+    pieces = ['"', '"', '""', ",", ",", "\t", "\n", "\n", "\r\n", "\r", "a", "é", " ", "\\"]
+    return "".join(rng.choices(pieces, k=n_pieces)) + "z"

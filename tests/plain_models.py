@@ -31,7 +31,8 @@ def held_out_split(data_dir):
 
 
 def request_words(data_dir):
-    return dict(sql_rows("-- uses: scoring_texts\nSELECT id, words FROM scoring_texts WHERE kind = 'request'", data_dir))
+    select = "-- uses: scoring_texts\nSELECT id, words FROM scoring_texts WHERE kind = 'request'"
+    return dict(sql_rows(select, data_dir))
 
 
 def inverse_frequencies(training):

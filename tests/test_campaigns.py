@@ -41,7 +41,8 @@ def test_campaigns(spark, request, folder):
         "LEFT JOIN linked_hosts USING (row_id, label) WHERE label = 1",
         data_dir,
     )
-    edges = [(domain, row_id) for row_id, domain, _ in emails] + [(domain, (host,)) for _, domain, host in emails if host]
+    edges = [(domain, row_id) for row_id, domain, _ in emails]
+    edges += [(domain, (host,)) for _, domain, host in emails if host]
     expected = []
     for domain, members in connected_sets(edges).items():
         if isinstance(domain, str):

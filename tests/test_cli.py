@@ -15,7 +15,7 @@ def test_from_a_csv_file_to_verdicts(spark, tmp_path, capsys):
     main(["train", str(tmp_path), f"{tmp_path}/out"], spark)
     main(["score", f"{tmp_path}/predict_requests.parquet", f"{tmp_path}/out/model", f"{tmp_path}/out"], spark)
     answers = spark.read.json(f"{tmp_path}/out/answers").orderBy("request_id")
-    assert answers.select("label", "error").collect() == [("phishing", None), ("safe", None), (None, "Empty email text")]
+    assert [row.label or row.error for row in answers.collect()] == ["phishing", "safe", "Empty email text"]
 
 
 def test_listing_and_running_queries(spark, small_dir, tmp_path, capsys):

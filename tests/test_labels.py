@@ -21,8 +21,8 @@ def test_labels_of_other_types(spark):
 
 
 def test_label_kinds(spark):
-    raw = [" HAM", "1.0", "1.5", None, "　", "junk", "1e30"]
-    assert evaluate(spark, label_kind, raw) == ["listed", "listed", "number", "missing", "missing", "unknown", "unknown"]
+    raw = [" HAM", "1.0", "1.5", None, "\u3000", "junk", "1e30"]
+    assert evaluate(spark, label_kind, raw) == "listed listed number missing missing unknown unknown".split()
 
 
 def test_quotients_round_exact_halves_to_even(spark):

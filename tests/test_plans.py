@@ -5,9 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from mailscope.functions.text import clean_corpus_text
 from mailscope.operators.skew import salted_lookup
-from mailscope.queries import analysis, cleaning, scoring
+from mailscope.queries import analysis, cleaning, preparation, scoring
 from mailscope.sources.tables import read_table
 from tests import awkward
 from tests.helpers import write_tables
@@ -61,7 +60,7 @@ def plan_of(spark, many_files, capsys):
 
 @pytest.mark.parametrize("query", ONE_PASS_REPORTS)
 def test_reports_clean_each_email_once_and_inside_the_jvm(plan_of, query):
-    one_pass = plan_of(lambda spark, folder: read_table(spark, folder, "emails").select(clean_corpus_text(F.col("text")).alias("t")))
+    one_pass = plan_of(preparation.training_table)
     plan = plan_of(query)
     assert plan.count("regexp_replace(") == one_pass.count("regexp_replace(")
     assert "Python" not in plan and "subject" not in plan and "RoundRobin" not in plan

@@ -95,7 +95,8 @@ def test_phrases_match_a_plain_count(spark, request, folder):
     for label in CLASSES:
         texts = [text.split() for its_label, text in corpus if its_label == label]
         singles, shown_as = fold_plurals(Counter(word for text in texts for word in text if word not in stop))
-        pairs, _ = fold_plurals(Counter(f"{a} {b}" for text in texts for a, b in zip(text, text[1:]) if not {a, b} & stop))
+        neighbours = (pair for text in texts for pair in zip(text, text[1:]))
+        pairs, _ = fold_plurals(Counter(" ".join(pair) for pair in neighbours if stop.isdisjoint(pair)))
         entries, total = singles.copy(), singles.total()
         for pair, n in pairs.items():
             left, right = map(shown_as.get, pair.split())

@@ -6,11 +6,11 @@ import pytest
 from mailscope.models.examples import as_messages
 from mailscope.models.scorer import BROADCAST_TERMS_SETTING
 from mailscope.models.store import load_all, load_current
-from mailscope.operators.requests import validate
 from mailscope.plans.scoring import VerdictTable
 from mailscope.plans.scoring import run as run_scoring
 from mailscope.queries import scoring, streams
 from mailscope.queries.sql import duckdb_sql
+from mailscope.serving.requests import validate
 from mailscope.sources.tables import read_table
 from tests.awkward import PAYLOADS
 from tests.helpers import assert_matches_sql, assert_same_rows, write_tables
@@ -27,8 +27,9 @@ def test_payloads(spark):
 def test_damaged_payloads_are_judged_like_a_strict_json_parser_would(spark):
     # Made-up payloads with a few characters changed at random.
     rng, payloads = random.Random(6), []
+    intact = ['{"email_text": "a b"}', '{"k":[1.5,{"j":null}],"email_text":"\\n\\u0041","seal":true}']
     for _ in range(6000):
-        characters = list(rng.choice(['{"email_text": "a b"}', '{"k":[1.5,{"j":null}],"email_text":"\\n\\u0041","seal":true}']))
+        characters = list(rng.choice(intact))
         for _ in range(rng.randint(1, 2)):
             at = rng.randrange(len(characters) + 1)
             characters[at : at + rng.randrange(2)] = rng.choice([*'{}[]",:\\\' \n\t\x00\x0c/0-+.e\xa0', ""])

@@ -61,7 +61,8 @@ def test_frequent_words(spark, request, folder):
 
 def test_frequent_words_among_more_than_the_sketch_tracks(spark):
     rare = ["q" + "".join(letters) for letters in product(ascii_lowercase, repeat=4)][:299_000]
-    texts = [rare[i::300] + ["borderline"] + ["below"] * (i < 149) + ["filler"] * (i < 251) + ["other"] for i in range(300)]
+    common = {"borderline": 300, "below": 149, "between": 251, "other": 300}
+    texts = [rare[i::300] + [word for word, n in common.items() if i < n] for i in range(300)]
     counts = Counter(word for text in texts for word in text)
     assert counts["borderline"] * 1000 == counts.total()
     corpus = spark.createDataFrame([(1, " ".join(text)) for text in texts], "label long, text string")
@@ -85,7 +86,10 @@ def test_length_quantiles(spark, request, folder):
 @every_folder
 def test_confidence_quantiles(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    exact = "-- uses: request_scores\nSELECT logged_at::DATE, verdict, list(confidence) FROM request_scores GROUP BY ALL"
+    exact = """
+-- uses: request_scores
+SELECT logged_at::DATE, verdict, list(confidence) FROM request_scores GROUP BY ALL
+"""
     groups = {(day, verdict): values for day, verdict, values in sql_rows(exact, data_dir) if verdict}
     rows = scoring.approx_confidence_quantiles(spark, data_dir).collect()
     assert sorted((row[:2], row.pct) for row in rows) == sorted(product(groups, (5, 25, 50)))

@@ -103,7 +103,8 @@ def test_late_and_undated_requests_are_set_aside(spark, awkward_dir, tmp_path):
 def test_a_running_service_answers_what_arrives(spark, tmp_path):
     arriving = deliveries(tmp_path / "in", 2)
     data_dir, job = next(arriving), ScoringStream(spark, f"{tmp_path}/out")
-    query = job.start(stream_table(spark, data_dir, "predict_requests"), load_current(spark, data_dir), every="0.2 seconds")
+    requests = stream_table(spark, data_dir, "predict_requests")
+    query = job.start(requests, load_current(spark, data_dir), every="0.2 seconds")
     try:
         query.processAllAvailable()
         next(arriving)

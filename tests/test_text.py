@@ -11,7 +11,11 @@ from mailscope.queries.sql import duckdb_sql
 from tests.awkward import TEXTS
 from tests.helpers import SCHEMAS, assert_matches_sql, evaluate, write_tables
 
-PIECES = [*"aZ<>@.-$1\\ \n\r\t\x1c\x85\xa0 ᠎İé", "http", "HTTPS://", "www", "www.", "📦"]
+PIECES = [*"aZ<>@.-$1\\ \n\r\t\x1c\x85\xa0\u2028\u180eİé", "http", "HTTPS://", "www", "www.", "📦"]
+
+
+def hosts_in(raw):
+    return F.transform(find_links(raw), link_host)
 
 
 def test_corpus_cleaner(spark):
@@ -42,7 +46,7 @@ def test_kept_words(spark):
 def test_hosts(spark):
     # The links are made up.
     message = "<a href='HTTP://Bank.example@Evil.test:80/x@y'>www.www.a.test..</a> http:// xwww.b-c.test?q"
-    hosts = evaluate(spark, lambda raw: F.transform(find_links(raw), link_host), [message, None])
+    hosts = evaluate(spark, hosts_in, [message, None])
     assert hosts == [["evil.test", "www.a.test", "", "b-c.test"], []]
 
 
@@ -57,8 +61,9 @@ def test_cleaners_agree_with_sql_on_random_text(spark, tmp_path_factory, rng):
 
 def test_hostile_text_takes_linear_time(spark):
     # Made-up floods. A pattern that rescans them would need hours.
-    floods = [piece * 1_000_000 for piece in ("<", "a", " ", "w", "<a")] + ["a" * 1_000_000 + " @", "www." + "." * 10**6]
+    floods = [piece * 1_000_000 for piece in ("<", "a", " ", "w", "<a")]
+    floods += ["a" * 1_000_000 + " @", "www." + "." * 10**6]
     started = time.monotonic()
-    for function in (text.clean_corpus_text, text.clean_scoring_text, lambda raw: F.transform(find_links(raw), link_host)):
+    for function in (text.clean_corpus_text, text.clean_scoring_text, hosts_in):
         evaluate(spark, lambda raw: F.hash(function(raw)), floods)
     assert time.monotonic() - started < 60

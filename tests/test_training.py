@@ -63,7 +63,8 @@ def test_the_saved_baseline_scores_like_the_formulas(spark, awkward_dir, tmp_pat
 def test_saving_again_adds_a_release(spark, awkward_dir, small_dir, tmp_path):
     first = training.fit_classifier(spark, awkward_dir, str(tmp_path)).count()
     second = training.fit_classifier(spark, small_dir, str(tmp_path)).count()
-    assert dict(load_all(spark, f"{tmp_path}/model").terms.groupBy("model_id").count().collect()) == {1: first, 2: second}
+    releases = load_all(spark, f"{tmp_path}/model")
+    assert dict(releases.terms.groupBy("model_id").count().collect()) == {1: first, 2: second}
     assert list(load_scorer(spark, f"{tmp_path}/model").models) == [2]
 
 
@@ -99,10 +100,8 @@ def test_self_training(spark, request, tmp_path, folder):
     first = score = plain.naive_bayes(examples)
     for _ in range(5):
         score = plain.naive_bayes(examples, [(words, plain.sigmoid(score(words))) for words in requests.values()])
-    expected = [
-        (request_id, score(words) > 0, float(plain.sigmoid(abs(score(words)))), (score(words) > 0) != (first(words) > 0))
-        for request_id, words in requests.items()
-    ]
+    both_scores = [(request_id, first(words), score(words)) for request_id, words in requests.items()]
+    expected = [(key, now > 0, float(plain.sigmoid(abs(now))), (now > 0) != (was > 0)) for key, was, now in both_scores]
     assert_same_rows(training.self_train_classifier(spark, data_dir, str(tmp_path)).collect(), expected)
     scores = saved_scores(spark, data_dir, tmp_path)
     assert [scores[e.row_id] for e in examples] == pytest.approx([score(e.words) for e in examples])

@@ -11,7 +11,14 @@ from mailscope.queries import streams, uploads
 from tests.files import parquet_bytes, random_delimited, read_delimited, workbook_bytes
 from tests.helpers import assert_same_rows, table_rows, write_tables
 
-SHEET = [[], [" Body ", "flag", "seen"], ["Win <b>cash</b>\r\n now ", 1, True], [""], [None, 0.5], ["", None, False, "x"]]
+SHEET = [
+    [],
+    [" Body ", "flag", "seen"],
+    ["Win <b>cash</b>\r\n now ", 1, True],
+    [""],
+    [None, 0.5],
+    ["", None, False, "beyond the header"],
+]
 FOLDERS = {
     "fallback": {
         "dataset": b"",
@@ -35,7 +42,7 @@ FOLDERS = {
 
 def as_rows(folders):
     files = [(folder, name, content) for folder, files in folders.items() for name, content in files.items()]
-    return [dict(file_id=i, folder=folder, file_name=name, content=content) for i, (folder, name, content) in enumerate(files)]
+    return [dict(zip(("folder", "file_name", "content"), file), file_id=i) for i, file in enumerate(files)]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +70,8 @@ def assert_text_scans_match(spark, data_dir):
     csv_cells = [cell[:3] + cell[4:] for cell in delimited_cells(files, ["dataset.csv"])]
     assert csv_cells
     assert_same_rows(uploads.scan_csv(spark, data_dir).collect(), csv_cells)
-    assert_same_rows(uploads.scan_delimited(spark, data_dir).collect(), delimited_cells(files, ["dataset", "dataset.txt"]))
+    other_cells = delimited_cells(files, ["dataset", "dataset.txt"])
+    assert_same_rows(uploads.scan_delimited(spark, data_dir).collect(), other_cells)
 
 
 def test_text_scans_on_shared_files(spark, data_dir):
@@ -73,10 +81,8 @@ def test_text_scans_on_shared_files(spark, data_dir):
 def test_text_scans_on_noise(spark, tmp_path):
     rng = random.Random(3)
     headers = ["a,b,c,d\n", "a\tb\tc\r\n", "\n\ra\tb,c\n", ""]
-    noise = {
-        str(i): {name: (rng.choice(headers) + random_delimited(rng, 12)).encode() for name in ("dataset", "dataset.csv")}
-        for i in range(1500)
-    }
+    contents = ((rng.choice(headers) + random_delimited(rng, 12)).encode() for _ in range(3000))
+    noise = {str(i): {"dataset": next(contents), "dataset.csv": next(contents)} for i in range(1500)}
     assert_text_scans_match(spark, write_tables(tmp_path, dataset_files=as_rows(noise)))
 
 
@@ -208,4 +214,5 @@ def test_streamed_folders_equal_the_batch_export(spark, data_dir, tmp_path):
     uploads.prepare_dataset_folders(spark, data_dir, str(tmp_path))
     schema = "folder string, text string, label long"
     exported = spark.read.csv(f"{tmp_path}/clean_phishing_data.csv", schema, header=True).fillna("").collect()
-    assert_same_rows(streams.stream_dataset_folders(spark, data_dir).select("folder", "text", "label").collect(), exported)
+    streamed = streams.stream_dataset_folders(spark, data_dir)
+    assert_same_rows(streamed.select("folder", "text", "label").collect(), exported)
