@@ -31,9 +31,12 @@ def label_counts(corpus: DataFrame) -> DataFrame:
     return corpus.groupBy("label").agg(F.count("*").alias("n"))
 
 
-def class_distribution(counts: DataFrame) -> DataFrame:
-    """Add percentage and size rank to :func:`label_counts`. Safe and phishing always have a row."""
-    ranked = number_rows(_with_absent_classes(counts), [F.desc("n"), "label"], "size_rank")
+def class_distribution(corpus: DataFrame) -> DataFrame:
+    """Each class's count, percentage and size rank. Safe and phishing always have a row.
+
+    An id column that was guessed to be the label makes as many classes as rows, so ranking is distributed.
+    """
+    ranked = number_rows(_with_absent_classes(label_counts(corpus)), [F.desc("n"), "label"], "size_rank")
     pct = percentage(F.col("n"), ranked.agg(F.sum("n")).scalar())
     return ranked.select("label", "n", pct.alias("pct"), F.col("size_rank").cast("int"))
 

@@ -2,55 +2,74 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain of
 any length takes about a logarithmic number of steps, and the number of edges never grows.
+
+Edges point down, from ``node`` to a smaller ``other``. Both steps group edges by node, except that the
+edges of a hub are salted over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from mailscope.operators.skew import salted_lookup
+from mailscope.operators.skew import salt
 from mailscope.sources.scratch import materialize
 
+MIN_HUB_DEGREE = 10_000
+_MAX_HUBS = 100_000
+
 
-def component_roots(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of a two-column edge list to its ``root``, the smallest node it can reach.
+def component_roots(edges: DataFrame, min_hub_degree: int = MIN_HUB_DEGREE) -> DataFrame:
+    """Map each ``node`` of a two-column list of integer edges to its ``root``, the smallest node it reaches.
 
     Roots themselves get no row.
     """
-    ends = edges.columns
-    downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    current = _store(downward)
-    while not _forms_stars(current):
-        current = _store(_small_star(_store(_large_star(current))))
-    return current.withColumnRenamed("other", "root")
+    current = _store(edges.select(F.greatest(*edges.columns), F.least(*edges.columns)))
+    hub_degree = max(min_hub_degree, 2 * current.count() // _MAX_HUBS)
+    while True:
+        is_unsettled, hubs = _inspect(current, hub_degree)
+        if not is_unsettled:
+            return current.withColumnRenamed("other", "root")
+        current = _store(_small_star(_large_star(current, hubs), hubs))
 
 
 def _store(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("other")).distinct(), "edges")
+    return materialize(edges.toDF("node", "other").where(F.col("node") != F.col("other")).distinct(), "edges")
 
 
-def _with_lowest(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Add to each edge the ``lowest`` among its node and that node's smaller ``neighbours``."""
-    lowest = neighbours.groupBy("node").agg(F.min("other").alias("lowest"))
-    found = salted_lookup(edges, lowest, ["node"], salt_by="other", how="left")
-    return found.withColumn("lowest", F.coalesce("lowest", "node"))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select("other", "node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every larger neighbour of a node at the lowest node around it."""
-    upward = edges.select("other", "node").toDF("node", "other")
-    return _with_lowest(upward, edges).select("other", "lowest").toDF("node", "other")
+def _inspect(edges: DataFrame, hub_degree: int) -> Row:
+    """Whether some node that points down has further edges, and each hub with its lowest neighbour."""
+    node, lowest, degree = F.col("node"), F.col("lowest"), F.col("degree")
+    nodes = _both_ways(edges).groupBy(node).agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
+    hubs = F.collect_list(F.when(degree > hub_degree, F.struct(node, lowest)))
+    return nodes.agg(F.bool_or((lowest < node) & (degree > 1)), hubs).first()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point a node and its smaller neighbours at the lowest of them."""
-    moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return _with_lowest(edges, edges).select(moved, "lowest").toDF("node", "other")
+def _with_lowest(edges: DataFrame, hubs: list[Row]) -> DataFrame:
+    """Add the ``lowest`` other end in each edge's group, and for a hub's edges its overall ``hub_lowest``."""
+    if hubs:
+        hub_table = edges.sparkSession.createDataFrame(hubs, "node long, hub_lowest long")
+        edges = edges.join(F.broadcast(hub_table), "node", "left")
+    else:
+        edges = edges.withColumn("hub_lowest", F.lit(None).cast("long"))
+    group = Window.partitionBy("node", F.when(F.col("hub_lowest").isNotNull(), salt("other")))
+    return edges.withColumn("lowest", F.min("other").over(group))
+
 
+def _large_star(edges: DataFrame, hubs: list[Row]) -> DataFrame:
+    """Point every larger neighbour of a node at the lowest node around it."""
+    upward = _with_lowest(_both_ways(edges), hubs).where(F.col("other") > F.col("node"))
+    return upward.select("other", F.least("node", "lowest", "hub_lowest")).toDF("node", "other")
+
+
+def _small_star(edges: DataFrame, hubs: list[Row]) -> DataFrame:
+    """Point a node and its smaller neighbours at the lowest of them.
 
-def _forms_stars(edges: DataFrame) -> bool:
-    """Whether every node that points down has that one edge and no other."""
-    ends = edges.select(F.posexplode(F.array("node", "other")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("degree"))
-    return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
+    A large-star step gives no node more downward edges, so the hubs found before it still apply.
+    """
+    moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
+    return _with_lowest(edges, hubs).select(moved, "lowest")

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 SALTS = 1024
 
 
+def salt(by: Column | str) -> Column:
+    """A number that splits a key's rows evenly. It follows from ``by``, so a retried task gets the same."""
+    return F.pmod(F.xxhash64(by), F.lit(SALTS))
+
+
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], salt_by: Column | str, how: str = "inner"
 ) -> DataFrame:
@@ -18,6 +23,6 @@ def salted_lookup(
     A lookup row is copied only for the salts that its key really has, so rare keys cost nothing extra.
     ``how`` is ``inner`` or ``left``. ``rows`` is read twice, once for its keys alone.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", salt(salt_by))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -42,11 +42,6 @@ def tally(corpus: DataFrame, *by: str, word_classes: Sequence[int] = (PHISHING,)
     )
 
 
-def tallied_emails(tallied: DataFrame) -> DataFrame:
-    """The number of emails ``n`` per class of an ungrouped tally."""
-    return tallied.where(F.col("word").isNull()).select("label", "n")
-
-
 def tallied_phishing_words(tallied: DataFrame) -> DataFrame:
     """The word counts of the phishing class."""
     return of_class(tallied, PHISHING).where(F.col("word").isNotNull())

@@ -59,7 +59,8 @@ def prepare(emails: DataFrame, output: str) -> None:
         emails.sparkSession,
         partial(write_training_csv, corpus, output),
         partial(export_sample, corpus, output),
-        partial(write_reports, corpus, output),
+        partial(write_class_report, corpus, output),
+        partial(write_word_reports, corpus, output),
     )
 
 
@@ -77,17 +78,18 @@ def export_sample(rows: DataFrame, output: str, are_raw: bool = False) -> DataFr
     return sample
 
 
-def write_reports(corpus: DataFrame, output: str) -> None:
-    """Write the class distribution, top words, cloud weights and summary, all from one pass."""
+def write_class_report(corpus: DataFrame, output: str) -> None:
+    """Write the class distribution."""
+    write_table(classes.class_distribution(corpus), output, "class_distribution", replace=True)
+
+
+def write_word_reports(corpus: DataFrame, output: str) -> None:
+    """Write the top words, the cloud weights and the summary, all from one count of the words."""
     tallied = materialize(summaries.tally(corpus, word_classes=CLASSES), "tally")
     reports = {
-        "class_distribution": lambda: classes.class_distribution(summaries.tallied_emails(tallied)),
-        "top_words": lambda: words.rank_words(summaries.tallied_phishing_words(tallied)),
-        "wordcloud_weights": lambda: summaries.cloud_weights(tallied),
-        "dataset_summary": lambda: summaries.dataset_summary(tallied),
+        "top_words": words.rank_words(summaries.tallied_phishing_words(tallied)),
+        "wordcloud_weights": summaries.cloud_weights(tallied),
+        "dataset_summary": summaries.dataset_summary(tallied),
     }
-
-    def write(name: str) -> None:
-        write_table(reports[name](), output, name, replace=True)
-
-    side_by_side(corpus.sparkSession, *(partial(write, name) for name in reports))
+    writes = (partial(write_table, report, output, name, replace=True) for name, report in reports.items())
+    side_by_side(corpus.sparkSession, *writes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailscope.functions.labels import CLASSES
 from mailscope.models import themes, topics
@@ -12,12 +13,12 @@ from mailscope.queries import _inputs
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of emails in each class that occurs, largest first."""
-    return classes.label_counts(_inputs.corpus(spark, data_dir, spread=False)).sort(["n", "label"], ascending=[0, 1])
+    return classes.label_counts(_inputs.corpus(spark, data_dir, spread=False)).orderBy(F.desc("n"), "label")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's count, percentage and size rank: the data behind a class chart."""
-    return classes.class_distribution(classes.label_counts(_inputs.corpus(spark, data_dir, spread=False)))
+    return classes.class_distribution(_inputs.corpus(spark, data_dir, spread=False))
 
 
 def class_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

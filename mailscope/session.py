@@ -28,6 +28,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of ``settings`` that the session leaves unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailscope.session import is_local
+
 # Small row groups let many tasks share a file that one task wrote.
 _ROW_GROUP_BYTES = 8 << 20
 
@@ -21,7 +23,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="mailscope-"))
         root = context.getCheckpointDir()

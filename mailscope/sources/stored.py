@@ -21,12 +21,20 @@ class _CommitFolders:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._last_seen = -1
 
     def last_commit(self) -> int:
         """The number of the newest complete commit, or -1 for a table that was never written."""
-        names = (name.partition("=") for name in paths.list_names(self.spark, self.path))
-        numbers = sorted((int(number) for prefix, _, number in names if prefix == COMMIT), reverse=True)
-        return next((n for n in numbers if paths.exists(self.spark, f"{self._folder(n)}/_SUCCESS")), -1)
+        last = self._last_seen
+        if last < 0:
+            names = (name.partition("=") for name in paths.list_names(self.spark, self.path))
+            numbers = sorted((int(number) for prefix, _, number in names if prefix == COMMIT), reverse=True)
+            last = next(filter(self._is_complete, numbers), -1)
+        # Looking ahead from the last known commit spares a long-running stream the listing.
+        while self._is_complete(last + 1):
+            last += 1
+        self._last_seen = last
+        return last
 
     def exists(self) -> bool:
         """Whether anything was committed."""
@@ -35,6 +43,9 @@ class _CommitFolders:
     def _folder(self, commit: int) -> str:
         return f"{self.path}/{COMMIT}={commit}"
 
+    def _is_complete(self, commit: int) -> bool:
+        return paths.exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
+
     def _claim(self, commit: int | None) -> int | None:
         """The number to write next, or None if ``commit`` is already there."""
         upcoming = self.last_commit() + 1
@@ -44,7 +55,9 @@ class _CommitFolders:
 
     def _write(self, rows: DataFrame, commit: int | None) -> None:
         if commit is not None:
-            rows.write.parquet(self._folder(commit), mode="overwrite")
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            # Only the remains of a failed attempt at this same commit can be in the way.
+            writer.parquet(self._folder(commit), mode="overwrite")
 
     def _scan(self, commits: Sequence[int]) -> DataFrame:
         folders = [self._folder(commit) for commit in commits if commit >= 0]

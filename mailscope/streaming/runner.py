@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mailscope.session import set_defaults
+from mailscope.session import is_local, set_defaults
 
 # Rows count however late they come, so no watermark bounds the state. RocksDB keeps it on disk.
 _STATE_SETTINGS = {
@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The number of state partitions is fixed at the first start, when a cluster may still be growing.
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
@@ -42,7 +44,10 @@ def start_batches(
             batch.unpersist()
 
     spark = stream.sparkSession
-    borrowed = set_defaults(spark, _STATE_SETTINGS)
+    cores = spark.sparkContext.defaultParallelism
+    state_partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    # A stream copies the session's settings when it starts, so these need not outlast the call.
+    borrowed = set_defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(state_partitions)})
     try:
         return start(stream.writeStream.outputMode(mode).foreachBatch(on_computed_batch), output, every)
     finally:

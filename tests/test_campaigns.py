@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from mailscope.operators.components import component_roots
+from mailscope.operators.components import MIN_HUB_DEGREE, component_roots
 from mailscope.queries import analysis
 from tests.helpers import assert_same_rows, sql_rows
 
@@ -18,7 +18,8 @@ def connected_sets(edges):
     return sets
 
 
-def test_components_of_chains_hubs_and_random_edges(spark):
+@pytest.mark.parametrize("min_hub_degree", [2, MIN_HUB_DEGREE])
+def test_components_of_chains_hubs_and_random_edges(spark, min_hub_degree):
     rng = random.Random(1)
     shuffled = rng.sample(range(1000, 1300), 300)
     edges = [
@@ -29,7 +30,8 @@ def test_components_of_chains_hubs_and_random_edges(spark):
         (5000, 5000),
     ]
     expected = [(node, min(members)) for node, members in connected_sets(edges).items() if node != min(members)]
-    assert_same_rows(component_roots(spark.createDataFrame(edges, "a long, b long")).collect(), expected)
+    roots = component_roots(spark.createDataFrame(edges, "a long, b long"), min_hub_degree)
+    assert_same_rows(roots.collect(), expected)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir", "empty_dir"])

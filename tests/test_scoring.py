@@ -107,6 +107,7 @@ def test_rescoring_again_changes_no_row(spark, awkward_dir, tmp_path):
 
 
 def test_requests_can_be_lines_of_json(spark, awkward_dir, tmp_path):
+    # A made-up lure and a made-up damaged line.
     (tmp_path / "requests.jsonl").write_text('{"email_text": "Claim your urgent prize"}\nnot json\n')
     answers = run_scoring(spark, f"{tmp_path}/requests.jsonl", awkward_dir, f"{tmp_path}/out")
     assert_same_rows(answers.select("label", "error").collect(), [("phishing", None), (None, "Invalid payload")])
