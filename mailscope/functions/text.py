@@ -7,15 +7,16 @@ place (``e mail``). Both yield lower-case ASCII words separated by single spaces
 White space means Unicode White_Space plus U+001C to U+001F.
 
 Email text is hostile input, so every pattern runs in linear time. Cleaning is also most of what the jobs
-spend, so the patterns are shaped for Java's engine. They start with a literal where they can, which it
-finds several times faster than a choice between two. And they avoid negated classes that mix single
-characters with ranges, such as ``[^a-z ]``, which Java 17 evaluates 20 to 50 times slower once several
-threads use them.
+spend. So a pattern runs only on messages that hold its literal part, since that search costs a twentieth
+of the pattern, and no pattern stops at the single space between two words.
 """
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,36 +32,42 @@ MIN_KEPT_LETTERS = 3
 # What the scoring cleaner puts in place of a link.
 LINK_MARKER = " url token "
 
-# One character that is not white space.
+WHITE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 NON_WHITE = r"(?:\P{IsWhite_Space}(?<![\x1c-\x1f]))"
 
-_NON_LETTERS = "[^a-z]+"
-_SYMBOL = rf"[^a-z](?<! )(?<={NON_WHITE})"
-_ADDRESS = r"(?U)(?<!\S)\S*?@\S*+"
+# These classes are spelled out, because Java tests listed characters far faster than a mix with ranges.
+_NO_LETTER_OR_SPACE = f"[^{string.ascii_lowercase} ]"
+_PLAIN_TEXT = rf"\A(?>[{string.ascii_lowercase}{string.digits}{re.escape(string.punctuation)} \n]*)\z"
+
+_ADDRESS = r"(?<!\S)\S*?@\S*"
 # The tag patterns capture what follows an unclosed "<", so that it is scanned once and then put back.
-_CORPUS_TAG = r"<(?:[^>\n]*+>|(?<=(<))([^>\n]*+))"
-_SCORING_TAG = r"<(?:[^>]++>|(?<=(<))([^>]*+\z))"
+_CORPUS_TAG = r"<(?:(?>[^>\n]*)>|(?<=(<))([^>\n]*))"
+_SCORING_TAG = r"<(?:(?>[^>]+)>|(?<=(<))([^>]*+\z))"
 
+_Step = Callable[[Column], Column]
 
-def lowered(text: Column, null_as: str = "") -> Column:
-    """Any value as lower-case text that is never null."""
-    return F.lower(F.coalesce(text.cast("string"), F.lit(null_as)))
 
+def _rewriting(literal: str, pattern: str, replacement: str) -> _Step:
+    """A step that replaces ``pattern``, all of whose matches hold ``literal``."""
+    return lambda text: F.when(text.contains(literal), F.regexp_replace(text, pattern, replacement)).otherwise(text)
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z only, so that look-alike letters in a domain name stay distinct."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
+def _with_plain_white(text: Column) -> Column:
+    """All white space but line feeds as spaces, so that later patterns need not know Unicode."""
+    return F.when(text.rlike(_PLAIN_TEXT), text).otherwise(F.regexp_replace(text, rf"[^ -~](?<={WHITE})(?<!\n)", " "))
 
-def padded(pattern: str) -> str:
-    """A pattern for a whole value that matches ``pattern`` (group 1) but for case and outer white space."""
-    padding = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
-    return rf"\A{padding}((?i:{pattern})){padding}\z"
 
+# The "#" lets a "www" right before an "http" still start a link. It goes with the other symbols.
+_DELETE_LINKS = (_rewriting("http", r"http\S+", "#"), _rewriting("www", r"www\S+", ""))
+_DELETE_TAGS = _rewriting("<", _CORPUS_TAG, "$1$2")
+_DELETE_ADDRESSES = _rewriting("@", _ADDRESS, "")
 
-def is_blank(text: Column) -> Column:
-    """Whether the text is empty or all white space."""
-    return ~text.rlike(NON_WHITE)
+_BLANK_TAGS = _rewriting("<", _SCORING_TAG, "$1$2 ")
+# One kind of link first becomes the other, so a link inside a link is still marked once.
+_MARK_LINKS = (
+    _rewriting("http", f"https?://{NON_WHITE}++", "www.x"),
+    _rewriting("www.", rf"www\.{NON_WHITE}++", LINK_MARKER),
+)
 
 
 def clean_corpus_text(text: Column, null_as: str = "") -> Column:
@@ -68,34 +75,64 @@ def clean_corpus_text(text: Column, null_as: str = "") -> Column:
 
     Links go before tags, so the link in ``<a href="http://x">Click`` takes the word ``Click`` with it.
     """
-    untagged = _without_tags(_without_links(lowered(text, null_as)))
-    return _single_spaced(F.regexp_replace(_without_addresses(untagged, raw=text), _SYMBOL, ""))
+    prose = _in_turn(lowered(text, null_as), _with_plain_white, *_DELETE_LINKS, _DELETE_TAGS, _DELETE_ADDRESSES)
+    one_line = F.replace(prose, F.lit("\n"), F.lit(" "))
+    return _single_spaced(F.regexp_replace(one_line, f"{_NO_LETTER_OR_SPACE}+", ""))
+
+
+def clean_scoring_text(text: Column) -> Column:
+    """Clean a message for scoring: tags become a space and links the words ``url token``."""
+    marked = _in_turn(lowered(text), _BLANK_TAGS, *_MARK_LINKS)
+    return _single_spaced(F.regexp_replace(marked, f"{_NO_LETTER_OR_SPACE}[^a-z]*", " "))
+
+
+def corpus_stages(text: Column) -> Column:
+    """A message before and after each deleting step of the corpus cleaner, as a list of four texts."""
+
+    def appending(*steps: _Step) -> _Step:
+        return lambda stages: F.array_append(stages, _in_turn(F.element_at(stages, -1), *steps))
+
+    start = F.array(_in_turn(lowered(text), _with_plain_white))
+    return _in_turn(start, appending(*_DELETE_LINKS), appending(_DELETE_TAGS), appending(_DELETE_ADDRESSES))
 
 
-def corpus_deletions(text: Column) -> dict[str, tuple[Column, Column]]:
-    """For each deleting step of the corpus cleaner: the spans it deletes and the text it leaves."""
-    start = lowered(text)
-    unlinked = _without_links(start)
-    untagged = _without_tags(unlinked)
-    addresses = F.when(_may_hold_address(text), _matches(_with_unicode_white(untagged), _ADDRESS))
+def deleted_spans(stages: Column) -> dict[str, Column]:
+    """The spans that each step deletes between two :func:`corpus_stages`, in the order of the steps."""
+
+    def matches(text: Column, pattern: str, *literals: str) -> Column:
+        may_match = reduce(lambda a, b: a | b, map(text.contains, literals))
+        return F.when(may_match, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+
     return {
-        "link": (_matches(start, f"(?:http|www){NON_WHITE}++"), unlinked),
-        "tag": (F.filter(_matches(unlinked, _CORPUS_TAG), lambda span: span.endswith(">")), untagged),
-        "address": (addresses.otherwise(F.array()), _without_addresses(untagged, raw=text)),
+        "link": matches(stages[0], r"(?:http|www)\S+", "http", "www"),
+        "tag": F.filter(matches(stages[1], _CORPUS_TAG, "<"), lambda span: span.endswith(">")),
+        "address": matches(stages[2], _ADDRESS, "@"),
     }
 
 
-def clean_scoring_text(text: Column) -> Column:
-    """Clean a message for scoring: tags become a space and links the words ``url token``."""
-    untagged = F.regexp_replace(lowered(text), _SCORING_TAG, "$1$2 ")
-    # One kind of link first becomes the other, so a link inside a link is still marked once.
-    one_kind = F.regexp_replace(untagged, f"https?://{NON_WHITE}++", "www.x")
-    return _single_spaced(F.regexp_replace(one_kind, rf"www\.{NON_WHITE}++", LINK_MARKER))
+def lowered(text: Column, null_as: str = "") -> Column:
+    """Any value as lower-case text that is never null."""
+    return F.lower(F.coalesce(text.cast("string"), F.lit(null_as)))
+
+
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A to Z only, so that look-alike letters in a domain name stay distinct."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def padded(pattern: str) -> str:
+    """A pattern for a whole value that matches ``pattern`` (group 1) but for case and outer white space."""
+    return rf"\A{WHITE}*+((?i:{pattern})){WHITE}*+\z"
+
+
+def is_blank(text: Column) -> Column:
+    """Whether the text is empty or all white space."""
+    return ~text.rlike(NON_WHITE)
 
 
 def letter_count(text: Column) -> Column:
     """The number of ASCII letters in lower-case text."""
-    return F.octet_length(F.regexp_replace(text, _NON_LETTERS, ""))
+    return F.octet_length(F.regexp_replace(text, "[^a-z]+", ""))
 
 
 def text_length(cleaned: Column) -> Column:
@@ -119,31 +156,10 @@ def is_kept_word(word: Column) -> Column:
     return (F.octet_length(word) >= MIN_KEPT_LETTERS) & ~word.isin(STOP_WORDS)
 
 
-def _without_links(text: Column) -> Column:
-    # The "#" lets a "www" right before an "http" still start a link. It goes with the other symbols.
-    return F.regexp_replace(F.regexp_replace(text, f"http{NON_WHITE}++", "#"), f"www{NON_WHITE}++", "")
-
-
-def _without_tags(text: Column) -> Column:
-    return F.regexp_replace(text, _CORPUS_TAG, "$1$2")
-
-
-def _without_addresses(text: Column, raw: Column) -> Column:
-    return F.when(_may_hold_address(raw), F.regexp_replace(_with_unicode_white(text), _ADDRESS, "")).otherwise(text)
-
-
-def _may_hold_address(raw: Column) -> Column:
-    """The address pattern is the dearest one, and most messages can skip it."""
-    return F.coalesce(raw.cast("string").contains("@"), F.lit(True))
-
-
-def _with_unicode_white(text: Column) -> Column:
-    return F.regexp_replace(text, r"[\x1c-\x1f]", " ")
+def _in_turn(value: Column, *steps: _Step) -> Column:
+    """Apply steps in turn. Each gets a lambda variable, so using it twice does not redo the earlier steps."""
+    return reduce(F.transform, steps, F.array(value))[0]
 
 
 def _single_spaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, _NON_LETTERS, " "))
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.trim(F.regexp_replace(text, "   *", " "))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import CLASSES, label_kind, normalize_label
-from mailscope.functions.text import corpus_deletions, letter_count
+from mailscope.functions.text import corpus_stages, deleted_spans, letter_count
 from mailscope.operators.classes import both_classes
 from mailscope.operators.corpus import of_class, with_class
 from mailscope.operators.ranking import number_rows
@@ -41,13 +41,15 @@ def label_fallback_audit(emails: DataFrame) -> DataFrame:
 
 def cleaning_losses(emails: DataFrame) -> DataFrame:
     """Per class and deleting step: spans deleted, emails hit, letters lost and emails left wordless."""
-    deletions = corpus_deletions(F.col("text"))
+    stages = F.col("stages")
+    deletions = deleted_spans(stages)
     steps = [
-        F.struct(F.lit(step).alias("step"), spans.alias("spans"), remaining.rlike("[a-z]").alias("letters_left"))
-        for step, (spans, remaining) in deletions.items()
+        F.struct(F.lit(step).alias("step"), spans.alias("spans"), stages[after].rlike("[a-z]").alias("letters_left"))
+        for after, (step, spans) in enumerate(deletions.items(), start=1)
     ]
     per_email = (
         of_class(with_class(emails), *CLASSES)
+        .select("label", corpus_stages(F.col("text")).alias("stages"))
         .select("label", F.array(*steps).alias("steps"))
         .select("label", F.inline_outer("steps"))
         .select(

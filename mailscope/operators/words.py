@@ -20,8 +20,6 @@ INDICATOR_WORDS = 10
 SUMMARY_WORDS = 5
 NO_WORDS = "N/A"
 
-_POSITIONS_PER_ROW = 1 << 32
-
 
 def tokenize(corpus: DataFrame) -> DataFrame:
     """One row per word in place of ``text``, with its position ``pos`` from 0."""
@@ -72,10 +70,20 @@ def plus_message_entry(values: Column) -> Column:
 def occurrences() -> list[Column]:
     """The aggregates ``n`` and ``first_seen`` over rows that have ``row_id`` and ``pos``.
 
-    ``first_seen`` packs both into one number. A struct would order alike but force a sort of all words.
+    ``first_seen`` is the struct of both at the first occurrence. The minimum of a struct would force a sort
+    of all words, so the two are packed into one number: a long where they fit, else a much slower decimal.
     """
-    place = F.col("row_id").cast("decimal(20,0)") * _POSITIONS_PER_ROW + F.col("pos")
-    return [F.count("*").alias("n"), F.min(place).alias("first_seen")]
+    row_id, pos = F.col("row_id"), F.col("pos")
+    fits = row_id.between(0, 2**43 - 1) & (pos < 2**20)
+
+    def first_place(packable_id: Column, n_positions: int) -> Column:
+        packed = F.min(packable_id * n_positions + pos)
+        first_pos = F.pmod(packed, F.lit(n_positions))
+        first_id = F.call_function("div", packed - first_pos, F.lit(n_positions))
+        return F.when(packed.isNotNull(), F.struct(first_id.alias("row_id"), first_pos.cast("int").alias("pos")))
+
+    places = first_place(F.when(fits, row_id), 2**20), first_place(F.when(~fits, row_id.cast("decimal(20,0)")), 2**32)
+    return [F.count("*").alias("n"), F.least(*places).alias("first_seen")]
 
 
 def most_frequent(counts: DataFrame, n: int, *by: Column | str) -> DataFrame:
@@ -96,11 +104,8 @@ def word_list() -> Column:
 
 def word_frequencies(corpus: DataFrame) -> DataFrame:
     """Every kept word of the phishing class, with its count and the place where it first occurs."""
-    first_pos = F.pmod("first_seen", F.lit(_POSITIONS_PER_ROW))
-    first_row_id = (F.col("first_seen") - first_pos) / _POSITIONS_PER_ROW
-    return count_words(of_class(corpus, PHISHING)).select(
-        "word", "n", first_row_id.cast("long").alias("first_row_id"), first_pos.cast("int").alias("first_pos")
-    )
+    counts = count_words(of_class(corpus, PHISHING))
+    return counts.select("word", "n", "first_seen.*").toDF("word", "n", "first_row_id", "first_pos")
 
 
 def rank_words(counts: DataFrame, n: int = TOP_WORDS, n_indicators: int = INDICATOR_WORDS) -> DataFrame:

@@ -45,7 +45,7 @@ def test_summary(corpus):
 def test_an_absent_class(corpus):
     safe = of_class(corpus, 0)
     assert summaries.dataset_summary(summaries.tally(safe)).first() == (3, 0, 3, 0, 0.0, 100.0, "N/A", None, 15)
-    distribution = classes.class_distribution(classes.label_counts(safe))
+    distribution = classes.class_distribution(safe)
     assert_same_rows(distribution.collect(), [(0, 3, 100.0, 1), (1, 0, 0.0, 2)])
 
 
