@@ -54,6 +54,11 @@ class Scorer:
         self.terms = own_terms.select(F.col("model_id").cast("long"), "term", "idf", "weight")
         self._vocabularies = self._broadcast_if_small()
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the terms passed the size check. Only then can a stream be scored outside of its batches."""
+        return self._vocabularies is not None
+
     def score(self, messages: DataFrame, model_id: Column | None = None) -> DataFrame:
         """Add ``model_id`` and ``score`` to rows with a cleaned ``text``.
 
@@ -62,14 +67,14 @@ class Scorer:
         """
         model_ids = F.lit(list(self.models)) if model_id is None else F.array(model_id)
         listed = messages.withColumn("model_id", model_ids.cast("array<long>"))
-        summed = self._sums_in_memory(listed) if self._vocabularies else self._sums_by_join(listed)
+        summed = self._sums_in_memory(listed) if self.is_broadcast else self._sums_by_join(listed)
         intercept = per_model({model.model_id: model.intercept for model in self.models.values()})
         return summed.select(*messages.columns, "model_id", (intercept + F.col("_sum")).alias("score"))
 
     def vectorize(self, messages: DataFrame) -> DataFrame:
         """Add the only model's ``features``, a list of ``(term, n, feature, weight)``, and its ``score``."""
         (model,) = self.models.values()
-        if self._vocabularies:
+        if self.is_broadcast:
             vocabularies, model_id = self._vocabularies, model.model_id
 
             @F.arrow_udf(_FEATURES)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from mailscope.sources.scratch import materialize
 
+MAX_ROWS_IN_ONE_TASK = 100_000
+
 
 def top_rows(rows: DataFrame, n: int, order: Sequence[Column | str], by: Sequence[Column | str] = ()) -> DataFrame:
     """Keep the first ``n`` rows of each group and number them from 1 in ``rank``.
@@ -21,8 +23,17 @@ def top_rows(rows: DataFrame, n: int, order: Sequence[Column | str], by: Sequenc
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1: within sorted ranges first, then offset by the sizes of earlier ranges."""
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, max_in_one_task: int = MAX_ROWS_IN_ONE_TASK
+) -> DataFrame:
+    """Number all rows from 1.
+
+    More rows than one task should take are numbered within sorted ranges, and then offset by the sizes of
+    the earlier ranges.
+    """
+    rows = materialize(rows, "unnumbered")
+    if rows.count() <= max_in_one_task:
+        return rows.coalesce(1).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     ranges = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()), "sorted")
     earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = ranges.groupBy("_range").count().select("_range", earlier.alias("_offset"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,54 +14,44 @@ from mailscope.functions.labels import PHISHING, SAFE
 from mailscope.functions.text import text_length
 from mailscope.functions.times import day_of
 from mailscope.operators.corpus import clean_emails
-from mailscope.sources.stored import Snapshots
+from mailscope.sources.stored import PartitionedTable
 
 _SCHEMA = "row_id long, text string, label long, load_date date"
-_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_TASK = 1_000_000
 _SLICES_PER_TASK = 8
 
 
 class DailyTrainingTable:
-    """Cleaned emails, partitioned by the day they were loaded, and a list of the days that are complete.
+    """Cleaned emails, partitioned by the day they were loaded.
 
-    A day is off the list while its partition is being replaced. After a stop it is therefore invisible
-    to readers and prepared again by the next run, so no row is lost or doubled.
+    The days of one run become visible together. After a stop none of them is, and the next run prepares
+    them again, so no row is lost or doubled.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self._rows_path = f"{path}/rows"
-        self._complete_days = Snapshots(spark, f"{path}/complete_days")
+        self._table = PartitionedTable(spark, f"{path}/training_table", _SCHEMA, "load_date")
 
     def stored_days(self) -> set[date]:
-        """The days that are completely stored."""
-        return {day for (day,) in self._complete_days.read().collect()} if self._complete_days.exists() else set()
+        """The days that are stored."""
+        return set(map(date.fromisoformat, self._table.partitions()))
 
     def update(self, emails: DataFrame, redo: Collection[date] = ()) -> set[date]:
         """Prepare the days of ``emails`` that are not stored yet or are in ``redo``, and return them."""
+        done = self.stored_days() - set(redo)
         dated = emails.withColumn("load_date", day_of(F.col("loaded_at")))
-        stored = self.stored_days()
-        sizes = dict(dated.groupBy("load_date").count().collect())
-        due = sizes.keys() - (stored - set(redo))
-        if not due:
-            return due
-        if due & stored:
-            self._mark_complete(stored - due)
-        # The range reaches the scan and skips old files, which a list of dates cannot.
-        start, end = (F.lit(day).cast("timestamp_ntz") for day in (min(due), max(due) + timedelta(days=1)))
-        deliveries = dated.where(F.col("loaded_at").between(start, end) & _loaded_on(due))
-        corpus = clean_emails(_dealt_by_day(deliveries, {day: sizes[day] for day in due}))
-        writer = corpus.select("row_id", "text", "label", "load_date").write.partitionBy("load_date")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows_path, mode="overwrite")
-        self._mark_complete(stored | due)
+        pending = dated.where(~F.array_contains(_dates(done), F.col("load_date")))
+        layout = _layout_of(pending)
+        due = set(layout.day_sizes)
+        if due:
+            # The range reaches the scan and skips old files, which a list of dates cannot.
+            start, end = (F.lit(day).cast("timestamp_ntz") for day in (min(due), max(due) + timedelta(days=1)))
+            deliveries = _grouped_by_day(pending.where(F.col("loaded_at").between(start, end)), layout)
+            self._table.replace(clean_emails(deliveries).select("row_id", "text", "label", "load_date"))
         return due
 
     def read(self) -> DataFrame:
-        """``row_id, text, label, load_date`` of all complete days."""
-        days = self.stored_days()
-        if not days:
-            return self.spark.createDataFrame([], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self._rows_path).where(_loaded_on(days))
+        """``row_id, text, label, load_date`` of all stored days."""
+        return self._table.read()
 
     def daily_totals(self) -> DataFrame:
         """Per stored day: its emails, those of each class, the empty ones and their characters."""
@@ -76,23 +67,39 @@ class DailyTrainingTable:
             )
         )
 
-    def _mark_complete(self, days: set[date]) -> None:
-        listed = F.explode(_dates(days)).alias("load_date")
-        self._complete_days.publish(self.spark.range(1, numPartitions=1).select(listed))
 
+@dataclass(frozen=True)
+class _Layout:
+    """How the emails lie in their source: the size of each day, and the pieces that the reading tasks hold."""
 
-def _dates(days: Collection[date]) -> Column:
-    return F.array_remove(F.split(F.lit(" ".join(map(str, days))), " "), "").cast("array<date>")
+    day_sizes: dict[date, int]
+    n_tasks: int
+    n_pieces: int
 
 
-def _loaded_on(days: Collection[date]) -> Column:
-    return F.array_contains(_dates(days), F.col("load_date"))
+def _layout_of(emails: DataFrame) -> _Layout:
+    pieces = emails.withColumn("task", F.spark_partition_id()).groupBy("load_date", "task").count()
+    per_day = pieces.rollup("load_date").agg(F.sum("count"), F.approx_count_distinct("task"), F.count("*"))
+    figures = {day: rest for day, *rest in per_day.collect()}
+    _, n_tasks, n_pieces = figures.pop(None, (0, 0, 0))
+    return _Layout({day: size for day, (size, *_) in figures.items()}, n_tasks, n_pieces)
 
 
-def _dealt_by_day(emails: DataFrame, sizes: dict[date, int]) -> DataFrame:
-    """Send a small day to one task, so that it makes one file, and cut a large day into slices."""
+def _grouped_by_day(emails: DataFrame, layout: _Layout) -> DataFrame:
+    """Arrange the emails so that the cores are busy and each task writes files for only a few days.
+
+    Emails that are stored in order of delivery need no shuffle. Otherwise a small day goes to one task,
+    and a large day is cut into slices.
+    """
+    cores, sizes = emails.sparkSession.sparkContext.defaultParallelism, layout.day_sizes
+    if layout.n_tasks > cores // 2 and layout.n_pieces <= 2 * (layout.n_tasks + len(sizes)):
+        return emails
     total = sum(sizes.values())
-    n_tasks = max(emails.sparkSession.sparkContext.defaultParallelism, total // _ROWS_PER_TASK)
+    n_tasks = max(cores, total // _ROWS_PER_TASK)
     slices = [math.ceil(_SLICES_PER_TASK * n_tasks * size / total) for size in sizes.values()]
     n_slices = F.map_from_arrays(_dates(sizes), F.lit(slices))[F.col("load_date")]
     return emails.repartition(n_tasks, "load_date", F.pmod(F.xxhash64("row_id"), n_slices))
+
+
+def _dates(days: Collection[date]) -> Column:
+    return F.array_remove(F.split(F.lit(" ".join(map(str, days))), " "), "").cast("array<date>")

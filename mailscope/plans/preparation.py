@@ -57,33 +57,32 @@ def prepare(emails: DataFrame, output: str) -> None:
     corpus = materialize(clean_emails(emails.select("row_id", "text", "label")), "corpus")
     side_by_side(
         emails.sparkSession,
-        partial(write_training_csv, corpus, output),
-        partial(export_sample, corpus, output),
-        partial(write_class_report, corpus, output),
-        partial(write_word_reports, corpus, output),
+        partial(write_training_csv, corpus, output, replace=True),
+        partial(export_sample, corpus, output, replace=True),
+        partial(_replace_class_report, corpus, output),
+        partial(_replace_word_reports, corpus, output),
     )
 
 
-def export_sample(rows: DataFrame, output: str, are_raw: bool = False) -> DataFrame:
+def export_sample(rows: DataFrame, output: str, are_raw: bool = False, replace: bool = False) -> DataFrame:
     """Export and return the test sample. A table that is no larger than the sample gets none.
 
-    Raw rows are cleaned after the draw, so only the drawn ones are. If no sample is due and an earlier
-    run left one, it is emptied.
+    Raw rows are cleaned after the draw, so only the drawn ones are. If no sample is due, ``replace``
+    empties the one that an earlier run left.
     """
     is_due = len(rows.select("row_id").take(SAMPLE_SIZE + 1)) > SAMPLE_SIZE
     drawn = draw_sample(rows.select("row_id", "text", "label"), size=SAMPLE_SIZE if is_due else 0)
     sample = materialize(clean_emails(drawn) if are_raw else drawn, "sample")
-    if is_due or paths.exists(rows.sparkSession, f"{output}/{SAMPLE_FILE}"):
-        write_training_csv(sample, output, SAMPLE_FILE)
+    if is_due or (replace and paths.exists(rows.sparkSession, f"{output}/{SAMPLE_FILE}")):
+        write_training_csv(sample, output, SAMPLE_FILE, replace)
     return sample
 
 
-def write_class_report(corpus: DataFrame, output: str) -> None:
-    """Write the class distribution."""
+def _replace_class_report(corpus: DataFrame, output: str) -> None:
     write_table(classes.class_distribution(corpus), output, "class_distribution", replace=True)
 
 
-def write_word_reports(corpus: DataFrame, output: str) -> None:
+def _replace_word_reports(corpus: DataFrame, output: str) -> None:
     """Write the top words, the cloud weights and the summary, all from one count of the words."""
     tallied = materialize(summaries.tally(corpus, word_classes=CLASSES), "tally")
     reports = {

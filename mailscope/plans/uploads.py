@@ -20,7 +20,7 @@ UNREADABLE_FILES = "unreadable_files"
 def scan_files(uploads: DataFrame, names: Sequence[str], output: str) -> DataFrame:
     """The cells of all uploaded files with one of ``names``. Unreadable ones go to ``unreadable_files``."""
     decoded = folders.decode_candidates(uploads, names)
-    write_table(decoded.unreadable(), output, UNREADABLE_FILES, replace=True)
+    write_table(decoded.unreadable(), output, UNREADABLE_FILES)
     return decoded.cells()
 
 
@@ -34,8 +34,8 @@ def load_folders(uploads: DataFrame, output: str) -> DataFrame:
     unloaded = uploads.select("folder", "file_name").join(readable, "folder", "left_anti")
     side_by_side(
         uploads.sparkSession,
-        lambda: write_table(decoded.unreadable(), output, UNREADABLE_FILES, replace=True),
-        lambda: write_table(unloaded, output, "unloaded_folders", replace=True),
+        lambda: write_table(decoded.unreadable(), output, UNREADABLE_FILES),
+        lambda: write_table(unloaded, output, "unloaded_folders"),
     )
     return folders.load_outcomes(uploads, decoded)
 
@@ -62,10 +62,10 @@ def prepare_folders(uploads: DataFrame, output: str) -> DataFrame:
     samples = draw_sample(corpus.where(needs_sample), "folder")
     side_by_side(
         uploads.sparkSession,
-        lambda: write_csv(corpus.select("folder", "text", "label"), output, TRAINING_FILE, replace=True),
-        lambda: write_csv(samples.select("folder", "text", "label"), output, SAMPLE_FILE, replace=True),
-        lambda: write_table(failed, output, "failed_folders", replace=True),
-        lambda: write_table(decoded.unreadable(), output, UNREADABLE_FILES, replace=True),
+        lambda: write_csv(corpus.select("folder", "text", "label"), output, TRAINING_FILE),
+        lambda: write_csv(samples.select("folder", "text", "label"), output, SAMPLE_FILE),
+        lambda: write_table(failed, output, "failed_folders"),
+        lambda: write_table(decoded.unreadable(), output, UNREADABLE_FILES),
     )
 
     figures = {

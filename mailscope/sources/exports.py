@@ -1,7 +1,7 @@
 """The files that jobs hand to other teams. Each is a folder of part files under the job's output folder.
 
-Writing fails if the name is taken, unless the job asks to ``replace`` what its earlier run left there.
-The output folder itself is never replaced.
+Writing fails if the name is taken. Only the preparation job, whose reruns are meant to supersede its
+earlier exports, asks to ``replace`` them. The output folder itself is never replaced.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ def write_csv(rows: DataFrame, output: str, name: str, replace: bool = False) ->
     )
 
 
-def write_training_csv(corpus: DataFrame, output: str, name: str = TRAINING_FILE) -> None:
-    """Export cleaned rows under the header ``text,label``, in place of an earlier export."""
-    write_csv(corpus.select("text", "label"), output, name, replace=True)
+def write_training_csv(corpus: DataFrame, output: str, name: str = TRAINING_FILE, replace: bool = False) -> None:
+    """Export cleaned rows under the header ``text,label``."""
+    write_csv(corpus.select("text", "label"), output, name, replace)
 
 
 def read_training_csv(spark: SparkSession, output: str, name: str = TRAINING_FILE) -> DataFrame:

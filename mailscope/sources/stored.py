@@ -1,37 +1,39 @@
 """Parquet tables that change over time, as numbered folders that are written once.
 
-Every change is an ordinary Spark write to ``<path>/commit=N`` and counts once Spark has put ``_SUCCESS``
-there. A job that stops halfway therefore leaves the table as it was. Streams pass their batch id as the
-number, which makes a replayed batch a no-op. A table has one writer at a time.
+Every change is an ordinary Spark write to a new folder ``<path>/commit=N/attempt=K``, and counts once
+Spark has put ``_SUCCESS`` there. A job that stops halfway therefore leaves the table as it was, and no
+file is ever overwritten. Streams pass their batch id as the commit number, which makes a replayed batch
+a no-op. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailscope.sources import paths
 
-COMMIT = "commit"
+_FOLD = 16
 
 
 class _CommitFolders:
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._schema: StructType | str | None = schema
         self._last_seen = -1
 
     def last_commit(self) -> int:
         """The number of the newest complete commit, or -1 for a table that was never written."""
         last = self._last_seen
         if last < 0:
-            names = (name.partition("=") for name in paths.list_names(self.spark, self.path))
-            numbers = sorted((int(number) for prefix, _, number in names if prefix == COMMIT), reverse=True)
-            last = next(filter(self._is_complete, numbers), -1)
+            begun = sorted(map(int, self._values(self.path, "commit")), reverse=True)
+            last = next(filter(self._folder, begun), -1)
         # Looking ahead from the last known commit spares a long-running stream the listing.
-        while self._is_complete(last + 1):
+        while self._folder(last + 1):
             last += 1
         self._last_seen = last
         return last
@@ -40,11 +42,17 @@ class _CommitFolders:
         """Whether anything was committed."""
         return self.last_commit() >= 0
 
-    def _folder(self, commit: int) -> str:
-        return f"{self.path}/{COMMIT}={commit}"
+    def _values(self, folder: str, column: str) -> dict[str, str]:
+        """The subfolders named ``<column>=<value>``, by value."""
+        names = (name for name in paths.list_names(self.spark, folder) if name.startswith(f"{column}="))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
-    def _is_complete(self, commit: int) -> bool:
-        return paths.exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
+    def _attempts(self, commit: int) -> list[str]:
+        return list(self._values(f"{self.path}/commit={commit}", "attempt").values())
+
+    def _folder(self, commit: int) -> str | None:
+        """The attempt that completed a commit, if any did."""
+        return next((path for path in self._attempts(commit) if paths.exists(self.spark, f"{path}/_SUCCESS")), None)
 
     def _claim(self, commit: int | None) -> int | None:
         """The number to write next, or None if ``commit`` is already there."""
@@ -53,21 +61,23 @@ class _CommitFolders:
             raise ValueError(f"Cannot write commit {commit}: {self.path} lacks commit {upcoming}.")
         return upcoming if commit in (None, upcoming) else None
 
-    def _write(self, rows: DataFrame, commit: int | None) -> None:
+    def _write(self, rows: DataFrame, commit: int | None, partition_by: str | None = None) -> None:
         if commit is not None:
+            folder = f"{self.path}/commit={commit}/attempt={len(self._attempts(commit))}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            # Only the remains of a failed attempt at this same commit can be in the way.
-            writer.parquet(self._folder(commit), mode="overwrite")
+            writer.parquet(folder, partitionBy=partition_by)
+            self._schema = rows.schema
 
-    def _scan(self, commits: Sequence[int]) -> DataFrame:
-        folders = [self._folder(commit) for commit in commits if commit >= 0]
-        if not folders:
+    def _scan(self, folders: Iterable[str | None]) -> DataFrame:
+        """The rows in ``folders``, each with the number of its ``commit``."""
+        present = list(filter(None, folders))
+        if not present:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        return self.spark.read.load(present, "parquet", self._schema, basePath=self.path).drop("attempt")
 
 
 class Snapshots(_CommitFolders):
-    """A small result that is published whole, again and again."""
+    """A result that is published whole, again and again."""
 
     def publish(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make ``rows`` the current content."""
@@ -75,69 +85,105 @@ class Snapshots(_CommitFolders):
 
     def read(self) -> DataFrame:
         """The content published last."""
-        return self._scan([self.last_commit()]).drop(COMMIT)
+        return self._scan([self._folder(self.last_commit())]).drop("commit")
+
+
+class PartitionedTable(_CommitFolders):
+    """A table that is replaced partition by partition. Readers see the old rows until the new are complete."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str) -> None:
+        super().__init__(spark, path, schema)
+        self.column = column
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of the partitions that they fall into."""
+        self._write(rows, self._claim(None), partition_by=self.column)
+
+    def partitions(self) -> dict[str, str]:
+        """The current folder of each partition, by its value as text."""
+        written = (self._values(self._folder(commit), self.column) for commit in range(self.last_commit() + 1))
+        return {value: folder for partitions in written for value, folder in partitions.items()}
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        folders = self.partitions().values()
+        return self._scan(folders).drop("commit") if folders else self.spark.createDataFrame([], self._schema)
 
 
 class AppendLog(_CommitFolders):
-    """A table that only grows."""
+    """A table that only grows. Its commits are folded together as :func:`_taken_in` describes."""
 
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
         """Add ``rows``."""
-        self._write(rows, self._claim(commit))
+        commit = self._claim(commit)
+        if earlier := _taken_in(commit):
+            rows = rows.unionByName(self._rows_of(earlier))
+        self._write(rows, commit)
 
     def read(self) -> DataFrame:
-        """All rows, each with the number of its ``commit``."""
-        return self._scan(range(self.last_commit() + 1))
+        """All rows."""
+        return self._rows_of(_live(self.last_commit()))
+
+    def _rows_of(self, commits: Sequence[int]) -> DataFrame:
+        return self._scan(map(self._folder, commits)).drop("commit")
 
 
 class KeyedTable(_CommitFolders):
     """A table updated by key. An update writes only the changed rows, however large the table is.
 
-    A key may have several rows, which are replaced together. To keep reads short, every 16th commit
-    takes in the 15 before it, every 256th the 255 before it, and so on. Commit 0 is never rewritten.
+    A key may have several rows, which are replaced together. Commits are folded like those of a log.
     """
 
-    _FOLD = 16
-
-    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, *key: str) -> None:
         super().__init__(spark, path)
-        self.key = key
+        self.key = list(key)
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Store ``rows`` in place of all rows that have one of their keys. Keys must not be null."""
         commit = self._claim(commit)
-        if commit is not None and self._span(commit) > 1:
-            folded = [earlier for earlier in self._live(commit - 1) if earlier > commit - self._span(commit)]
-            changes = rows.withColumn(COMMIT, F.lit(commit)).unionByName(self._scan(folded))
-            rows = self._newest(changes)
+        if earlier := _taken_in(commit):
+            rows = rows.unionByName(self._rows_of(earlier).join(rows, self.key, "left_anti"))
         self._write(rows, commit)
 
     def add(self, counts: DataFrame, commit: int | None = None) -> None:
         """Add ``counts``, one row per key, to the stored counts of the same keys."""
         if self.exists():
-            measures = [name for name in counts.columns if name != self.key]
-            stored = self.read().select(self.key, F.struct(*measures).alias("stored"))
+            measures = counts.drop(*self.key).columns
+            stored = self.read().select(*self.key, F.struct(*measures).alias("stored"))
             totals = [(F.col(name) + F.zeroifnull(F.col("stored")[name])).alias(name) for name in measures]
-            counts = counts.join(stored, self.key, "left").select(self.key, *totals)
+            counts = counts.join(stored, self.key, "left").select(*self.key, *totals)
         self.upsert(counts, commit)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live(self.last_commit())
-        return self._newest(self._scan(live)) if len(live) > 1 else self._scan(live).drop(COMMIT)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        updates = rows.where(F.col(COMMIT) > 0).select(self.key, COMMIT).distinct().toDF("_key", "_commit")
-        replaced = (F.col(self.key) == F.col("_key")) & (F.col(COMMIT) < F.col("_commit"))
-        return rows.join(updates, replaced, "left_anti").drop(COMMIT)
-
-    def _span(self, commit: int) -> int:
-        """How many commits a folder holds, itself included."""
-        span = 1
-        while commit and commit % (span * self._FOLD) == 0:
-            span *= self._FOLD
-        return span
-
-    def _live(self, commit: int) -> list[int]:
-        """The folders that together hold everything up to ``commit``."""
-        return [commit, *self._live(commit - self._span(commit))] if commit >= 0 else []
+        return self._rows_of(_live(self.last_commit()))
+
+    def _rows_of(self, commits: Sequence[int]) -> DataFrame:
+        folders = list(map(self._folder, commits))
+        rows = self._scan(folders)
+        if len(folders) > 1:
+            # The updates get a scan of their own. Spark then knows when they are small enough to
+            # broadcast, and leaves the bulk of the table where it is.
+            updates = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("commit").alias("latest"))
+            replaced = [rows["commit"] < updates["latest"], *(rows[name] == updates[name] for name in self.key)]
+            rows = rows.join(updates, replaced, "left_anti")
+        return rows.drop("commit")
+
+
+def _taken_in(commit: int | None) -> list[int]:
+    """The earlier commits whose rows a commit repeats, so that a reader never has many folders to open.
+
+    Every 16th commit takes in the 15 before it, every 256th the 255 before it, and so on. Commit 0, which
+    usually is the initial load, is never repeated.
+    """
+    return [earlier for earlier in _live(commit - 1) if earlier not in _live(commit)] if commit else []
+
+
+def _live(commit: int) -> list[int]:
+    """The commits that together hold everything up to ``commit``, oldest first."""
+    if commit < 0:
+        return []
+    span = 1
+    while commit and commit % (span * _FOLD) == 0:
+        span *= _FOLD
+    return [*_live(commit - span), commit]

@@ -13,9 +13,8 @@ from mailscope.functions.times import day_of
 from mailscope.models.evaluation import accuracy, confusion_counts
 from mailscope.models.scorer import Scorer
 from mailscope.operators.corpus import of_class, with_class
-from mailscope.serving.requests import accepted
 from mailscope.serving.verdicts import is_phishing, score_requests
-from mailscope.sources.stored import COMMIT, AppendLog, KeyedTable
+from mailscope.sources.stored import AppendLog, KeyedTable
 from mailscope.streaming import runner
 
 FEEDBACK_PERIOD = timedelta(days=7)
@@ -39,37 +38,29 @@ class FeedbackAccuracyStream:
         self, requests: DataFrame, feedback: DataFrame, scorer: Scorer, every: str | None = None
     ) -> StreamingQuery:
         """Start on a stream of requests and a stream of feedback."""
-
-        def count(batch: DataFrame, batch_id: int) -> None:
-            is_feedback = F.col("feedback_id").isNotNull()
-            scored = accepted(score_requests(batch.where(~is_feedback), scorer))
-            verdicts = scored.select("request_id", "logged_at", is_phishing().alias("flagged"))
-            opinions = batch.where(is_feedback).select("request_id", "given_at", "label")
-            self._events.append(verdicts.unionByName(opinions, allowMissingColumns=True), batch_id)
-            self._days.add(self._new_matches(batch_id), batch_id)
-
         usable = of_class(with_class(feedback.dropna(subset=["request_id", "given_at", "label"])), *CLASSES)
         both = requests.select("request_id", "logged_at", "payload").unionByName(usable, allowMissingColumns=True)
-        once = runner.first_deliveries(both, "request_id", "feedback_id")
-        return runner.start_batches(once, count, self.output, every)
+        return runner.start_on_first_deliveries(
+            both, ["request_id", "feedback_id"], _to_events, scorer, self._count, self.output, every
+        )
 
     def read(self) -> DataFrame:
         """``log_date, tp, fp, fn, tn, accuracy`` of each day whose requests got feedback."""
         return self._days.read().select("*", accuracy())
 
-    def _new_matches(self, batch_id: int) -> DataFrame:
-        events, is_new = self._events.read(), F.col(COMMIT) == batch_id
-        if batch_id > 0:
-            events = self._within_reach(events, of=events.where(is_new))
-        logged_at, given_at = F.col("logged_at"), F.col("given_at")
+    def _count(self, arrived: DataFrame, batch_id: int) -> None:
+        self._events.append(arrived.drop("feedback_id").withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        events = self._within_reach(self._events.read(), of=arrived) if batch_id else self._events.read()
+        logged_at, given_at, is_new = F.col("logged_at"), F.col("given_at"), F.col("batch_id") == batch_id
         verdicts = events.where(logged_at.isNotNull()).select("request_id", logged_at, "flagged", is_new.alias("new"))
-        opinions = events.where(given_at.isNotNull()).select("request_id", given_at, "label", COMMIT)
-        return (
+        opinions = events.where(given_at.isNotNull()).select("request_id", given_at, "label", "batch_id")
+        new_matches = (
             verdicts.join(opinions, "request_id")
             .where((F.col("new") | is_new) & given_at.between(logged_at, logged_at + self.period))
             .groupBy(day_of(logged_at).alias("log_date"))
             .agg(*confusion_counts(F.col("flagged")))
         )
+        self._days.add(new_matches, batch_id)
 
     def _within_reach(self, events: DataFrame, of: DataFrame) -> DataFrame:
         """The events near enough in time to match one ``of`` the others. The scan skips the rest."""
@@ -77,3 +68,9 @@ class FeedbackAccuracyStream:
         reach = of.agg(F.min(time - self.period).cast("string"), F.max(time + self.period).cast("string")).first()
         start, end = (F.lit(bound).cast("timestamp_ntz") for bound in reach)
         return events.where(F.col("logged_at").between(start, end) | F.col("given_at").between(start, end))
+
+
+def _to_events(arrivals: DataFrame, scorer: Scorer) -> DataFrame:
+    """Replace payloads by whether they are ``flagged``. Rejected requests go; feedback passes through."""
+    is_event = F.col("error").isNull() | F.col("feedback_id").isNotNull()
+    return score_requests(arrivals, scorer).where(is_event).withColumn("flagged", is_phishing()).drop("score", "error")

@@ -1,7 +1,6 @@
 """Streams over live scoring requests. Each class starts one job and reads what it has stored.
 
-The model is loaded once by the caller. It is applied batch by batch, which also suits a vocabulary that
-is too large to broadcast.
+The caller loads the model once and passes it to ``start``.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from mailscope.functions.times import hour_of
 from mailscope.models.scorer import Scorer
 from mailscope.serving.verdicts import is_phishing, score_requests, to_answers
-from mailscope.sources.stored import COMMIT, AppendLog, KeyedTable
+from mailscope.sources.scratch import materialize
+from mailscope.sources.stored import AppendLog, KeyedTable
 from mailscope.streaming import runner
 
 MAX_DELAY = timedelta(hours=24)
@@ -41,7 +41,7 @@ class ScoringStream:
 
     def read(self) -> DataFrame:
         """``request_id, label, confidence, is_phishing, error`` of all deliveries so far."""
-        return self._answers.read().drop(COMMIT)
+        return self._answers.read()
 
 
 class VerdictWindowsStream:
@@ -59,24 +59,9 @@ class VerdictWindowsStream:
 
     def start(self, requests: DataFrame, scorer: Scorer, every: str | None = None) -> StreamingQuery:
         """Start on a stream of requests."""
-        sent_at = F.col("sent_at")
-        reason = F.when(sent_at.isNull(), "no sent_at").when(F.col("logged_at") > sent_at + self.max_delay, "late")
-
-        def count(batch: DataFrame, batch_id: int) -> None:
-            self._set_aside.append(batch.where(reason.isNotNull()).withColumn("reason", reason), batch_id)
-            hourly = (
-                score_requests(batch.where(reason.isNull()), scorer)
-                .groupBy(hour_of(sent_at).alias("window_start"))
-                .agg(
-                    F.count("*").alias("n_requests"),
-                    F.count_if(is_phishing()).alias("n_phishing"),
-                    F.count_if(~is_phishing()).alias("n_safe"),
-                    F.count("error").alias("n_rejected"),
-                )
-            )
-            self._hours.add(hourly, batch_id)
-
-        return runner.start_batches(runner.first_deliveries(requests, "request_id"), count, self.output, every)
+        return runner.start_on_first_deliveries(
+            requests, ["request_id"], self._judge, scorer, self._count, self.output, every
+        )
 
     def read(self) -> DataFrame:
         """``window_start, n_requests, n_phishing, n_safe, n_rejected``, the open hours included."""
@@ -84,54 +69,95 @@ class VerdictWindowsStream:
 
     def set_aside(self) -> DataFrame:
         """The requests that were not counted, with the ``reason``."""
-        return self._set_aside.read().drop(COMMIT)
+        return self._set_aside.read()
+
+    def _judge(self, requests: DataFrame, scorer: Scorer) -> DataFrame:
+        sent_at = F.col("sent_at")
+        reason = F.when(sent_at.isNull(), "no sent_at").when(F.col("logged_at") > sent_at + self.max_delay, "late")
+        set_aside = F.when(reason.isNotNull(), F.struct("*", reason.alias("reason")))
+        return score_requests(requests.select("request_id", sent_at, "payload", set_aside.alias("set_aside")), scorer)
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        counts = F.col("set_aside").isNull()
+        self._set_aside.append(batch.where(~counts).select("set_aside.*"), batch_id)
+        hourly = (
+            batch.where(counts)
+            .groupBy(hour_of(F.col("sent_at")).alias("window_start"))
+            .agg(
+                F.count("*").alias("n_requests"),
+                F.count_if(is_phishing()).alias("n_phishing"),
+                F.count_if(~is_phishing()).alias("n_safe"),
+                F.count("error").alias("n_rejected"),
+            )
+        )
+        self._hours.add(hourly, batch_id)
 
 
 class PhishingBurstsStream:
     """Finds runs of phishing verdicts that one caller sent in quick succession.
 
-    Short runs are stored as well, since a late request may extend one or join two. Requests are first
-    summed into time slots as long as the gap, and only those are put in order: a caller has at most one
-    row per slot, however much it sends.
+    Short runs are stored as well, since a late request may extend one or join two. A batch rewrites only
+    the runs near its own requests, and leaves a run that another has absorbed with no requests.
+
+    Requests are first summed into time slots as long as the gap, and only those are put in order: a caller
+    has at most one row per slot, however much it sends.
     """
 
     def __init__(self, spark: SparkSession, output: str, gap: timedelta = BURST_GAP) -> None:
         self.output = output
         self.gap = gap
-        self._runs = KeyedTable(spark, f"{output}/runs", "caller_id")
+        self._runs = KeyedTable(spark, f"{output}/runs", "caller_id", "first_sent")
 
     def start(self, requests: DataFrame, scorer: Scorer, every: str | None = None) -> StreamingQuery:
         """Start on a stream of requests."""
-
-        def extend(batch: DataFrame, batch_id: int) -> None:
-            runs = self._slots(score_requests(batch, scorer).where(is_phishing()))
-            if self._runs.exists():
-                runs = runs.unionByName(self._runs.read().join(batch.select("caller_id").distinct(), "caller_id"))
-            self._runs.upsert(self._joined(runs), batch_id)
-
-        placed = requests.dropna(subset=["caller_id", "sent_at"])
-        return runner.start_batches(runner.first_deliveries(placed, "request_id"), extend, self.output, every)
+        placed = requests.dropna(subset=["caller_id", "sent_at"]).drop("logged_at")
+        return runner.start_on_first_deliveries(
+            placed, ["request_id"], _flagged, scorer, self._extend, self.output, every
+        )
 
     def read(self, min_requests: int = MIN_BURST_REQUESTS) -> DataFrame:
         """``caller_id, first_sent, last_sent, n_requests`` of every burst, the open ones included."""
         return self._runs.read().where(F.col("n_requests") >= min_requests)
 
+    def _extend(self, flagged: DataFrame, batch_id: int) -> None:
+        if not self._runs.exists():
+            self._runs.upsert(self._joined(self._slots(flagged)), batch_id)
+            return
+        nearby = materialize(self._stored_near(flagged), "nearby-runs")
+        runs = self._joined(self._slots(flagged).unionByName(nearby))
+        emptied = nearby.withColumn("n_requests", F.lit(0))
+        self._runs.upsert(_merged_by(F.col("first_sent"), runs.unionByName(emptied)), batch_id)
+
+    def _stored_near(self, flagged: DataFrame) -> DataFrame:
+        start, end = F.min("sent_at") - self.gap, F.max("sent_at") + self.gap
+        reach = flagged.groupBy("caller_id").agg(start.alias("start"), end.alias("end"))
+        overlaps = (F.col("last_sent") >= F.col("start")) & (F.col("first_sent") <= F.col("end"))
+        return self.read(min_requests=1).join(reach, "caller_id").where(overlaps).drop("start", "end")
+
     def _slots(self, flagged: DataFrame) -> DataFrame:
         slot = F.window("sent_at", f"{self.gap // timedelta(microseconds=1)} microseconds")
-        single = {"first_sent": F.col("sent_at"), "last_sent": F.col("sent_at"), "n_requests": F.lit(1), "run": slot}
-        return _merged_by_run(flagged.withColumns(single))
+        single = {"first_sent": F.col("sent_at"), "last_sent": F.col("sent_at"), "n_requests": F.lit(1)}
+        return _merged_by(slot, flagged.withColumns(single))
 
     def _joined(self, runs: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("caller_id").orderBy("first_sent")
         reach = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self.gap
         marked = runs.withColumn("is_new", F.col("first_sent") > reach)
-        return _merged_by_run(marked.withColumn("run", F.count_if("is_new").over(in_order)))
+        return _merged_by(F.count_if("is_new").over(in_order), marked)
+
+
+def _flagged(requests: DataFrame, scorer: Scorer) -> DataFrame:
+    return score_requests(requests, scorer).where(is_phishing()).select("request_id", "caller_id", "sent_at")
 
 
-def _merged_by_run(parts: DataFrame) -> DataFrame:
-    merged = parts.groupBy("caller_id", "run").agg(
-        F.min("first_sent").alias("first_sent"),
-        F.max("last_sent").alias("last_sent"),
-        F.sum("n_requests").alias("n_requests"),
+def _merged_by(run: Column, parts: DataFrame) -> DataFrame:
+    return (
+        parts.withColumn("run", run)
+        .groupBy("caller_id", "run")
+        .agg(
+            F.min("first_sent").alias("first_sent"),
+            F.max("last_sent").alias("last_sent"),
+            F.sum("n_requests").alias("n_requests"),
+        )
+        .drop("run")
     )
-    return merged.drop("run")

@@ -4,14 +4,16 @@ such as ``"1 minute"`` it keeps running. Started again on the same output, it go
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mailscope.models.scorer import Scorer
 from mailscope.session import is_local, set_defaults
+from mailscope.sources.scratch import materialize
 
 # Rows count however late they come, so no watermark bounds the state. RocksDB keeps it on disk.
 _STATE_SETTINGS = {
@@ -19,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # The number of state partitions is fixed at the first start, when a cluster may still be growing.
 _MIN_CLUSTER_PARTITIONS = 200
@@ -55,7 +58,30 @@ def start_batches(
             spark.conf.unset(name)
 
 
-def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
+def start_on_first_deliveries(
+    deliveries: DataFrame,
+    key: Sequence[str],
+    judge: Callable[[DataFrame, Scorer], DataFrame],
+    scorer: Scorer,
+    on_batch: Callable[[DataFrame, int], None],
+    output: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Start a stream that hands each ``key`` to ``on_batch`` once, after ``judge(rows, scorer)`` scored it.
+
+    With a broadcast model the rows are scored where they are read, so no message is shuffled or cached.
+    A larger model is joined to the messages' words, which can be done only inside a batch.
+    """
+    if scorer.is_broadcast:
+        return start_batches(_first_deliveries(judge(deliveries, scorer), key), on_batch, output, every)
+
+    def on_unscored_batch(batch: DataFrame, batch_id: int) -> None:
+        on_batch(materialize(judge(batch, scorer), "verdicts"), batch_id)
+
+    return start_batches(_first_deliveries(deliveries, key), on_unscored_batch, output, every)
+
+
+def _first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the first row of each key, however far apart its deliveries are.
 
     A stream's ``dropDuplicates`` sends all copies of a key to one task. So copies are first thinned out

@@ -1,7 +1,6 @@
 import random
 from bisect import bisect_left
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from mailscope.plans.label_reviews import ReviewedTrainingTable
 from mailscope.queries import preparation
 from mailscope.queries.sql import duckdb_sql
 from mailscope.sources.exports import read_training_csv
-from mailscope.sources.stored import Snapshots
 from mailscope.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -57,38 +55,48 @@ class TestDailyTrainingTable:
         return read_table(spark, awkward_dir, "emails")
 
     @staticmethod
-    def files(folder):
-        return set(Path(folder).glob("rows/load_date=*/part-*"))
+    def files(table):
+        return set(table.read().inputFiles())
 
     def test_later_runs_prepare_new_days_only(self, spark, emails, awkward_dir, tmp_path):
         table = DailyTrainingTable(spark, str(tmp_path))
         early = table.update(emails.where("loaded_at < '2025-03-10'"))
-        early_files = self.files(tmp_path)
+        early_files = self.files(table)
         late = table.update(emails)
         assert early and late and not early & late
-        assert early_files < self.files(tmp_path)
+        assert early_files < self.files(table)
         assert table.update(emails) == set()
         assert_matches_sql(table.daily_totals(), duckdb_sql("daily_totals"), awkward_dir)
 
     def test_redoing_a_day_replaces_that_day_alone(self, spark, emails, awkward_dir, tmp_path):
         table = DailyTrainingTable(spark, str(tmp_path))
         day = min(table.update(emails))
-        before = self.files(tmp_path)
+        before = self.files(table)
         assert table.update(emails, redo=[day]) == {day}
-        assert {file.parent.name for file in before ^ self.files(tmp_path)} == {f"load_date={day}"}
+        assert {file.split("/")[-2] for file in before ^ self.files(table)} == {f"load_date={day}"}
         assert_matches_sql(table.daily_totals(), duckdb_sql("daily_totals"), awkward_dir)
 
-    def test_a_stop_loses_and_doubles_nothing(self, spark, emails, awkward_dir, tmp_path, monkeypatch):
+    def test_a_stop_loses_and_doubles_nothing(self, spark, emails, awkward_dir, tmp_path):
         table = DailyTrainingTable(spark, str(tmp_path))
         table.update(emails.where("loaded_at < '2025-03-10'"))
         n_before = table.read().count()
-        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(Snapshots, "publish", lambda *_: 1 / 0)
-            table.update(emails)
+        # A run that redoes a day and adds others, and is killed just before its last step.
+        table.update(emails, redo=[min(table.stored_days())])
+        (tmp_path / "training_table/commit=1/attempt=0/_SUCCESS").unlink()
+        table = DailyTrainingTable(spark, str(tmp_path))
         assert table.read().count() == n_before
         table.update(emails)
         assert_matches_sql(table.daily_totals(), duckdb_sql("daily_totals"), awkward_dir)
 
+    @pytest.mark.parametrize("day, most_files", [("id div 100", 24), ("id % 24", 48), ("least(id % 36, 23)", 48)])
+    def test_any_stored_order_gives_few_files(self, spark, tmp_path, day, most_files):
+        loaded_at = F.expr(f"timestamp_ntz'2025-01-01' + make_dt_interval({day})").alias("loaded_at")
+        emails = spark.range(2400).select(F.col("id").alias("row_id"), loaded_at)
+        table = DailyTrainingTable(spark, str(tmp_path))
+        table.update(emails.withColumns({"text": F.lit("Hi!"), "label": F.lit("ham")}))
+        assert table.read().distinct().count() == table.read().count() == 2400
+        assert len(self.files(table)) <= most_files
+
 
 def test_reviews_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
     table = ReviewedTrainingTable(spark, str(tmp_path))

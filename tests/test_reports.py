@@ -56,10 +56,33 @@ def test_a_cloud_needs_ten_characters(spark):
     assert {row.label for row in phrases.cloud_phrases(corpus).collect()} == {1}
 
 
-def test_rows_are_numbered_across_partitions(spark, configure):
+@pytest.mark.parametrize("max_in_one_task", [999, 1000])
+def test_rows_are_numbered_across_partitions(spark, configure, max_in_one_task):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(1000).selectExpr("id * 7919 % 1000 AS value")
-    assert_same_rows(number_rows(rows, ["value"], "place").collect(), [(value, value + 1) for value in range(1000)])
+    numbered = number_rows(rows, ["value"], "place", max_in_one_task)
+    assert numbered.dtypes == [("value", "bigint"), ("place", "bigint")]
+    assert_same_rows(numbered.collect(), [(value, value + 1) for value in range(1000)])
+
+
+def test_first_places_are_exact_for_any_row_id_and_position(spark):
+    far = 2**20 + 3
+    messages = [
+        (2**43 - 1, "edge shared"),
+        (2**43, "beyond edge"),
+        (7, "a " * far + "deep shared"),
+        (8, "deep"),
+        (-5, "the negative"),
+        (0, "negative"),
+    ]
+    corpus = spark.createDataFrame([(*message, 1) for message in messages], "row_id long, text string, label long")
+    assert {row.word: row[2:] for row in words.word_frequencies(corpus).collect()} == {
+        "edge": (2**43 - 1, 0),
+        "beyond": (2**43, 0),
+        "deep": (7, far),
+        "shared": (7, far + 1),
+        "negative": (-5, 1),
+    }
 
 
 def test_phrases_absorb_their_words_and_plurals_fold(spark):

@@ -21,7 +21,15 @@ def test_a_key_s_rows_are_replaced_together_across_folds(spark, tmp_path):
         table.upsert(pairs(spark, sum(update.values(), [])))
         if commit in (0, 15, 16, 17, 32, 34):
             assert_same_rows(table.read().collect(), sum(expected.values(), []))
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {f"commit={n}" for n in (0, 16, 32, 33, 34)}
+    assert {file.split("/")[-3] for file in table.read().inputFiles()} == {f"commit={n}" for n in (0, 16, 32, 33, 34)}
+
+
+def test_a_log_keeps_every_row_across_folds(spark, tmp_path):
+    for commit in range(18):
+        AppendLog(spark, str(tmp_path)).append(pairs(spark, [(1, commit)]))
+    rows = AppendLog(spark, str(tmp_path)).read()
+    assert_same_rows(rows.collect(), [(1, commit) for commit in range(18)])
+    assert {file.split("/")[-3] for file in rows.inputFiles()} == {"commit=0", "commit=16", "commit=17"}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -30,11 +38,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="stopped on purpose"):
         table.upsert(pairs(spark, [(1, 2)]).withColumn("n", F.raise_error("stopped on purpose").cast("long")))
     # A writer that is killed cannot even clean up after itself.
-    pairs(spark, [(1, 3), (9, 9)]).write.parquet(f"{tmp_path}/commit=1", mode="overwrite")
-    (tmp_path / "commit=1" / "_SUCCESS").unlink()
+    pairs(spark, [(1, 3), (9, 9)]).write.parquet(f"{tmp_path}/commit=1/attempt=1")
+    (tmp_path / "commit=1" / "attempt=1" / "_SUCCESS").unlink()
+    files = set(tmp_path.rglob("*"))
     assert table.read().collect() == [(1, 1)]
     table.upsert(pairs(spark, [(2, 2)]))
     assert_same_rows(table.read().collect(), [(1, 1), (2, 2)])
+    assert files < set(tmp_path.rglob("*"))
 
 
 def test_a_replayed_commit_changes_nothing(spark, tmp_path):
@@ -44,7 +54,7 @@ def test_a_replayed_commit_changes_nothing(spark, tmp_path):
         for write in (counts.add, log.append, snapshots.publish):
             write(pairs(spark, [(7, 5), (commit, 1)]), commit)
     assert_same_rows(counts.read().collect(), [(7, 10), (0, 1), (1, 1)])
-    assert_same_rows(log.read().collect(), [(7, 5, 0), (0, 1, 0), (7, 5, 1), (1, 1, 1)])
+    assert_same_rows(log.read().collect(), [(7, 5), (0, 1), (7, 5), (1, 1)])
     assert_same_rows(snapshots.read().collect(), [(7, 5), (1, 1)])
 
 
