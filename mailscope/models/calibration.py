@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mailscope.functions.labels import PHISHING, SAFE
 from mailscope.functions.numeric import logistic_loss, probability
 from mailscope.models.scorer import Scorer, per_model
+from mailscope.session import small_table
 from mailscope.sources.scratch import materialize
 
 _MAX_STEPS = 100
@@ -61,7 +62,7 @@ def recalibrate(examples: DataFrame, scorer: Scorer) -> DataFrame:
         return model_id, n_emails, *search.trial.tolist(), loss_before, min(search.loss, loss_before)
 
     schema = "model_id long, n_emails long, slope double, shift double, loss_before double, loss_after double"
-    return examples.sparkSession.createDataFrame(list(map(outcome, scorer.models)), schema)
+    return small_table(examples.sparkSession, list(map(outcome, scorer.models)), schema)
 
 
 def _describe(scores: DataFrame) -> dict[int, Row]:

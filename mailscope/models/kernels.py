@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A packed batch of examples: a label and an offset per example, then its features as a sparse matrix.
-PACKED_TYPES = {"label": "f8", "offset": "f8", "message": "i4", "term": "i4", "feature": "f8"}
+# A packed batch of examples. ``term`` lists the term occurrences of one example after another, and ``size``
+# says how many each has. An example's score is its ``offset`` plus ``scale`` times their summed idf * weight.
+PACKED_TYPES = {"label": "i1", "offset": "f8", "scale": "f8", "size": "i4", "term": "i4"}
 
 
 class WordCounts:
@@ -70,37 +71,43 @@ def feature_lists(texts: pa.Array, terms: pa.RecordBatch, unit_length: bool) ->
 
 
 def sparse_vectors(texts: pa.Array, terms: pa.RecordBatch, unit_length: bool) -> pa.StructArray:
-    """Each message's features as MLlib stores a sparse vector. ``terms`` must be in alphabetical order."""
+    """Each message's features as MLlib stores a sparse vector. ``terms`` must be in alphabetical order.
+
+    Values keep single precision, so vectors that differ only by rounding errors come out equal.
+    """
     message, term, _, feature = WordCounts(texts).features(terms, unit_length)
-    lists = [_grouped(pa.array(values), message, len(texts)) for values in (term.astype(np.int32), feature)]
+    entries = term.astype(np.int32), feature.astype(np.float32).astype(np.float64)
+    lists = [_grouped(pa.array(values), message, len(texts)) for values in entries]
     fields = [np.zeros(len(texts), np.int8), np.full(len(texts), len(terms), np.int32), *lists]
     return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
 
 
 def pack_examples(examples: pa.RecordBatch, terms: pa.RecordBatch) -> pa.RecordBatch:
-    """Pack ``text, label, other_score, other_square`` rows into one row of unit-length features."""
-    message, term, _, feature = WordCounts(examples["text"]).features(terms, unit_length=False)
+    """Pack ``text, label, other_score, other_square`` rows into one row, scaled to unit length."""
+    message, term, n, feature = WordCounts(examples["text"]).features(terms, unit_length=False)
     length = np.sqrt(np.bincount(message, feature * feature, len(examples)) + examples["other_square"].to_numpy())
-    length[length == 0] = 1
-    arrays = examples["label"], examples["other_score"].to_numpy() / length, message, term, feature / length[message]
+    scale, size = 1 / np.where(length > 0, length, 1), np.bincount(message, n, len(examples))
+    arrays = examples["label"], scale * examples["other_score"].to_numpy(), scale, size, np.repeat(term, n)
     return pa.record_batch(
         {name: [np.asarray(array, dtype).tobytes()] for (name, dtype), array in zip(PACKED_TYPES.items(), arrays)}
     )
 
 
-def feature_sums(packed: pa.StructScalar, point: np.ndarray) -> np.ndarray:
+def feature_sums(packed: pa.StructScalar, idf: np.ndarray, point: np.ndarray) -> np.ndarray:
     """The sum of each term's features."""
-    *_, term, feature = _unpack(packed)
-    return np.bincount(term, feature, len(point))
+    *_, scale, size, term = _unpack(packed)
+    return idf * np.bincount(term, np.repeat(scale, size), len(idf))
 
 
-def logistic_sums(packed: pa.StructScalar, point: np.ndarray) -> np.ndarray:
+def logistic_sums(packed: pa.StructScalar, idf: np.ndarray, point: np.ndarray) -> np.ndarray:
     """The summed gradient of the logistic loss at ``point`` (weights, then intercept), and that loss."""
-    label, offset, message, term, feature = _unpack(packed)
-    score = np.bincount(message, feature * point[term], len(label)) + offset + point[-1]
+    label, offset, scale, size, term = _unpack(packed)
+    sums = np.zeros(len(label))
+    sums[size > 0] = np.add.reduceat((idf * point[:-1]).take(term), (np.cumsum(size) - size)[size > 0])
+    score = scale * sums + offset + point[-1]
     softplus = np.logaddexp(0, score)
     residual = np.exp(score - softplus) - label
-    by_weight = np.bincount(term, feature * residual[message], len(point) - 1)
+    by_weight = idf * np.bincount(term, np.repeat(scale * residual, size), len(idf))
     return np.append(by_weight, [residual.sum(), (softplus - label * score).sum()])
 
 

@@ -112,14 +112,13 @@ class _PackedFeatures:
     def __init__(self, examples: DataFrame, n_examples: int, own: pa.Table, others: DataFrame | None) -> None:
         self.context = examples.sparkSession.sparkContext
         self.n_examples = n_examples
-        terms = self.context.broadcast(kernels.as_batch(own))
+        self.terms = terms = self.context.broadcast(kernels.as_batch(own))
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (kernels.pack_examples(batch, terms.value) for batch in batches)
 
         schema = ", ".join(f"{name} binary" for name in kernels.PACKED_TYPES)
         self.packed = _with_other_terms(examples.select("text", "label"), others).mapInArrow(pack, schema).persist()
-        self.n_tasks = self.packed.rdd.getNumPartitions()
 
     def __enter__(self) -> _PackedFeatures:
         return self
@@ -127,17 +126,20 @@ class _PackedFeatures:
     def __exit__(self, *_) -> None:
         self.packed.unpersist()
 
-    def mean(self, sums: Callable[[pa.StructScalar, np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
-        """One pass: add up ``sums(packed row, point)`` and divide by the number of examples."""
-        shared = self.context.broadcast(point)
+    def mean(self, sums: Callable[..., np.ndarray], point: np.ndarray) -> np.ndarray:
+        """One pass: add up ``sums(packed row, idf, point)`` and divide by the number of examples.
+
+        Each core hands over one vector of sums, however many partitions it works through.
+        """
+        terms, shared, n_tasks = self.terms, self.context.broadcast(point), self.context.defaultParallelism
 
         def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_struct_array())
-            total = sum((sums(row, shared.value) for row in rows), np.zeros(1))
+            total = sum((sums(row, terms.value["idf"].to_numpy(), shared.value) for row in rows), np.zeros(1))
             yield pa.record_batch({"slot": np.flatnonzero(total), "total": total[total != 0]})
 
-        totals = self.packed.mapInArrow(per_task, "slot long, total double")
-        if self.n_tasks * len(point) > _MAX_COLLECTED_SUMS:
+        totals = self.packed.coalesce(n_tasks).mapInArrow(per_task, "slot long, total double")
+        if n_tasks * len(point) > _MAX_COLLECTED_SUMS:
             totals = totals.groupBy("slot").agg(F.sum("total").alias("total"))
         collected = totals.toArrow()
         shared.destroy()

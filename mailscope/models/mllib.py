@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import (
     IDF,
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mailscope.models.examples import class_sizes
 from mailscope.models.vectorizer import MIN_TERM_LETTERS
-from mailscope.session import side_by_side
+from mailscope.session import side_by_side, small_table
 from mailscope.sources.scratch import materialize
 
 HASHED_FEATURES = 1 << 18
@@ -42,13 +43,15 @@ class Candidate(NamedTuple):
     family: str
     settings: Mapping[str, object]
 
-    def estimator(self) -> Estimator:
-        """The classifier, reading the features that suit its family."""
+    def pipeline(self, n_terms: int) -> Pipeline:
+        """The stages from word ``counts`` to predictions, by way of the features that suit the family."""
         if self.family == "naive_bayes":
-            return NaiveBayes(featuresCol="counts", **self.settings)
+            return Pipeline(stages=[NaiveBayes(featuresCol="counts", **self.settings)])
         if self.family == "linear":
-            return LogisticRegression(featuresCol="features", **self.settings)
-        return RandomForestClassifier(featuresCol="common_counts", seed=0, **self.settings)
+            return Pipeline(stages=[*tfidf_stages(), LogisticRegression(**self.settings)])
+        # The vocabulary is ordered by falling frequency.
+        commonest = VectorSlicer(inputCol="counts", outputCol="features", indices=range(min(_TREE_FEATURES, n_terms)))
+        return Pipeline(stages=[commonest, RandomForestClassifier(seed=0, **self.settings)])
 
 
 CANDIDATES = (
@@ -112,39 +115,35 @@ def select_classifier(examples: DataFrame, candidates: Sequence[Candidate] = CAN
     spark = examples.sparkSession
     class_sizes(examples).require_both()
     examples = materialize(examples.select("row_id", "text", "label"), "examples")
-    vectorizer = _fit_vectorizer(examples)
+    words = tokenizer().transform(examples)
+    counter = _fit_counter(words)
+    n_terms = len(counter.vocabulary)
+    # The counter's own metadata has an entry per term, which every task of every iteration would unpack.
+    sized = F.col("counts").alias("counts", metadata={"ml_attr": {"num_attrs": n_terms}})
+    counts = counter.transform(words).select("row_id", "label", sized).persist()
     validates = F.pmod(F.xxhash64("row_id"), F.lit(100)) < 100 * VALIDATION_SHARE
-    vectors = vectorizer.transform(examples).select("row_id", "label", "counts", "features", "common_counts").persist()
 
     # In a tiny corpus the validation share may hold all of a class, and then it has to train as well.
     others = class_sizes(examples.where(~validates))
-    fitting = vectors.where(~validates) if others.safe and others.phishing else vectors
+    fitting = counts.where(~validates) if others.safe and others.phishing else counts
 
     def validation_accuracy(candidate: Candidate) -> float:
-        predicted = candidate.estimator().fit(fitting).transform(vectors.where(validates))
+        predicted = candidate.pipeline(n_terms).fit(fitting).transform(counts.where(validates))
         return predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
 
     try:
         accuracies = side_by_side(spark, *(partial(validation_accuracy, candidate) for candidate in candidates))
         winner = candidates[accuracies.index(max(accuracies))]
-        model = PipelineModel([*vectorizer.stages, winner.estimator().fit(vectors)])
+        model = PipelineModel([tokenizer(), counter, *winner.pipeline(n_terms).fit(counts).stages])
     finally:
-        vectors.unpersist()
-    results = [
-        (candidate.family, {name: str(value) for name, value in candidate.settings.items()}, accuracy)
-        for candidate, accuracy in zip(candidates, accuracies)
-    ]
-    schema = "family string, settings map<string, string>, validation_accuracy double"
-    return Selection(winner, model, spark.createDataFrame(results, schema))
+        counts.unpersist()
+    results = [(family, json.dumps(settings), accuracy) for (family, settings), accuracy in zip(candidates, accuracies)]
+    schema = "family string, settings string, validation_accuracy double"
+    return Selection(winner, model, small_table(spark, results, schema))
 
 
-def _fit_vectorizer(examples: DataFrame) -> PipelineModel:
+def _fit_counter(words: DataFrame) -> CountVectorizerModel:
     columns = {"inputCol": "words", "outputCol": "counts"}
-    counter = CountVectorizer(minDF=2, vocabSize=HASHED_FEATURES, **columns).fit(tokenizer().transform(examples))
-    if not counter.vocabulary:
-        # Classifiers need one feature, even if it is always zero, to learn the class balance.
-        counter = CountVectorizerModel.from_vocabulary([""], **columns)
-    # The vocabulary is ordered by falling frequency.
-    commonest = list(range(min(_TREE_FEATURES, len(counter.vocabulary))))
-    slicer = VectorSlicer(inputCol="counts", outputCol="common_counts", indices=commonest)
-    return Pipeline(stages=[tokenizer(), counter, *tfidf_stages(), slicer]).fit(examples)
+    counter = CountVectorizer(minDF=2, vocabSize=HASHED_FEATURES, **columns).fit(words)
+    # Classifiers need one feature, even if it is always zero, to learn the class balance.
+    return counter if counter.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import PHISHING
+from mailscope.functions.text import clean_corpus_text
 from mailscope.models.examples import as_examples
 from mailscope.models.mllib import tfidf_stages, tokenizer
 from mailscope.models.vectorizer import MIN_TERM_EMAILS, fit_vectorizer, to_vectors
-from mailscope.operators.corpus import clean_emails, of_class
+from mailscope.operators.corpus import of_class
 from mailscope.operators.words import NO_WORDS, top_word_lists
 from mailscope.sources.scratch import materialize
 
@@ -20,30 +21,34 @@ THEMES = 8
 MAX_DIMENSIONS = 1 << 20
 
 
-def name_themes(emails: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Add to each assigned email its theme's five leading words, as ``theme_words``."""
-    names = top_word_lists(clean_emails(emails).join(assigned, "row_id"), "theme")
-    # There is one name per theme.
-    named = assigned.join(F.broadcast(names), "theme", "left")
-    theme_words = F.when(F.col("theme").isNotNull(), F.coalesce("top_words", F.lit(NO_WORDS)))
-    return named.select("row_id", "theme", theme_words.alias("theme_words"))
-
-
 def assign_themes(emails: DataFrame, n_themes: int = THEMES, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
-    """Give each raw phishing email a ``theme``, or null if it holds no term of the corpus.
+    """The phishing emails as a cleaned corpus, each with a ``theme``, or null if it holds no term.
 
-    Equal vectors are clustered as one weighted point, so a mass mailing costs one row and stays whole.
+    Equal vectors are clustered as one weighted point, so a mass mailing costs one row and stays whole. The
+    centres then go to the emails, which are never joined or shuffled.
     """
-    examples = as_examples(emails).select("row_id", "text", "label")
-    featured = _phishing_vectors(examples, max_dimensions)
-    vectors = materialize(featured.select("row_id", "features", _point_id(F.col("features")).alias("point")), "vectors")
-    points = (
-        vectors.where(F.col("point").isNotNull())
-        .groupBy("point")
-        .agg(F.first("features").alias("features"), F.count("*").alias("n"))
-    )
-    themes = _cluster(materialize(points, "points"), n_themes)
-    return materialize(vectors.join(themes, "point", "left").select("row_id", "theme"), "themes")
+    examples = as_examples(emails.select("row_id", "label", "text", F.col("text").alias("raw")))
+    featured = _phishing_vectors(examples, max_dimensions).withColumn("point", _point_id(F.col("features")))
+    text = clean_corpus_text(F.col("raw")).alias("text")
+    vectors = materialize(featured.select("row_id", "label", text, "features", "point"), "vectors")
+    has_terms = F.col("point").isNotNull()
+    copies = vectors.where(has_terms).groupBy("point")
+    points = materialize(copies.agg(F.first("features").alias("features"), F.count("*").alias("n")), "points")
+    if points.isEmpty():
+        return vectors.select("row_id", "label", "text", F.lit(None).cast("int").alias("theme"))
+
+    # Seeding by distance favours outliers in sparse text, and those end up as themes of one email.
+    centres = KMeans(k=n_themes, initMode="random", seed=0, weightCol="n", maxIter=50, tol=0.005).fit(points)
+    theme = _filling_empty_themes(centres.transform(points), n_themes)
+    return centres.transform(vectors).select("row_id", "label", "text", F.when(has_terms, theme).alias("theme"))
+
+
+def name_themes(themed: DataFrame) -> DataFrame:
+    """``row_id, theme`` and the theme's five leading words as ``theme_words``."""
+    # There is one name per theme.
+    named = themed.join(F.broadcast(top_word_lists(themed, "theme")), "theme", "left")
+    theme_words = F.when(F.col("theme").isNotNull(), F.coalesce("top_words", F.lit(NO_WORDS)))
+    return named.select("row_id", "theme", theme_words.alias("theme_words"))
 
 
 def _phishing_vectors(examples: DataFrame, max_dimensions: int) -> DataFrame:
@@ -57,26 +62,17 @@ def _phishing_vectors(examples: DataFrame, max_dimensions: int) -> DataFrame:
 
 
 def _point_id(vector: Column) -> Column:
-    """A hash shared by vectors that are equal but for rounding; null for the zero vector."""
-    parts = F.unwrap_udt(vector)
-    return F.when(F.array_max(parts["values"]) > 0, F.xxhash64(parts["indices"], parts["values"].cast("array<float>")))
-
-
-def _cluster(points: DataFrame, n_themes: int) -> DataFrame:
-    if points.isEmpty():
-        return points.select("point", F.lit(0).alias("theme"))
-    # Seeding by distance favours outliers in sparse text, and those end up as themes of one email.
-    k_means = KMeans(k=n_themes, initMode="random", seed=0, weightCol="n", predictionCol="theme", maxIter=50, tol=0.005)
-    themes = materialize(k_means.fit(points).transform(points).select("point", "theme"), "point-themes")
-    return _fill_empty_themes(themes, n_themes)
-
-
-def _fill_empty_themes(themes: DataFrame, n_themes: int) -> DataFrame:
-    """Give each theme that k-means left empty one point from a theme that has several."""
-    used = themes.groupBy("theme").agg(F.count("*").alias("n_points"), F.max("point").alias("spare")).collect()
-    unused = set(range(n_themes)) - {row.theme for row in used}
-    largest = max(used, key=lambda row: row.n_points)
-    if not unused or largest.n_points == 1:
-        return themes
-    moved = F.when(F.col("point") == largest.spare, min(unused)).otherwise(F.col("theme"))
-    return _fill_empty_themes(themes.withColumn("theme", moved), n_themes)
+    """A hash shared by equal vectors; null for the zero vector."""
+    return F.when(F.array_max(F.unwrap_udt(vector)["values"]) > 0, F.xxhash64(F.unwrap_udt(vector)))
+
+
+def _filling_empty_themes(clustered: DataFrame, n_themes: int) -> Column:
+    """A point's theme: its cluster, except that each empty cluster gets one point of the largest."""
+    theme = F.col("prediction")
+    while True:
+        sizes = clustered.groupBy(theme.alias("theme")).agg(F.count("*").alias("n"), F.max("point").alias("spare"))
+        used = sizes.collect()
+        unused, largest = set(range(n_themes)) - {row.theme for row in used}, max(used, key=lambda row: row.n)
+        if not unused or largest.n == 1:
+            return theme
+        theme = F.when(F.col("point") == largest.spare, min(unused)).otherwise(theme)

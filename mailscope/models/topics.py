@@ -11,6 +11,7 @@ from mailscope.functions.labels import CLASSES, PHISHING, SAFE
 from mailscope.functions.text import is_kept_word
 from mailscope.models.vectorizer import MIN_TERM_EMAILS, count_words, frequent_enough, to_vectors
 from mailscope.operators.corpus import of_class
+from mailscope.session import small_table
 from mailscope.sources.scratch import materialize
 
 TOPICS = 10
@@ -46,7 +47,7 @@ def learn_topics(
     )
     vocabulary = sorted(terms["term"].to_pylist())
     if not vocabulary:
-        return corpus.sparkSession.createDataFrame([], _SCHEMA)
+        return small_table(corpus.sparkSession, [], _SCHEMA)
     vectors = materialize(to_vectors(examples, terms, unit_length=False), "word-vectors")
     documents = vectors.where(F.size(F.unwrap_udt(F.col("features"))["values"]) > 0)
 
@@ -62,4 +63,4 @@ def learn_topics(
         for topic, terms, weights in model.describeTopics(n_words).collect()
         for rank, (term, weight) in enumerate(zip(terms, weights), start=1)
     ]
-    return corpus.sparkSession.createDataFrame(described, _SCHEMA)
+    return small_table(corpus.sparkSession, described, _SCHEMA)

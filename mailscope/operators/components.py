@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from mailscope.operators.skew import salt
+from mailscope.session import small_table
 from mailscope.sources.scratch import materialize
 
 MIN_HUB_DEGREE = 10_000
@@ -52,7 +53,7 @@ def _inspect(edges: DataFrame, hub_degree: int) -> Row:
 def _with_lowest(edges: DataFrame, hubs: list[Row]) -> DataFrame:
     """Add the ``lowest`` other end in each edge's group, and for a hub's edges its overall ``hub_lowest``."""
     if hubs:
-        hub_table = edges.sparkSession.createDataFrame(hubs, "node long, hub_lowest long")
+        hub_table = small_table(edges.sparkSession, hubs, "node long, hub_lowest long")
         edges = edges.join(F.broadcast(hub_table), "node", "left")
     else:
         edges = edges.withColumn("hub_lowest", F.lit(None).cast("long"))

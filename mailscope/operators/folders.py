@@ -35,29 +35,21 @@ def decode_candidates(
 def choose_files(decoded: DecodedFiles) -> DataFrame:
     """Each folder's first readable candidate."""
     readable = decoded.files.where(F.col("error").isNull())
-    return top_rows(readable, 1, [preference(F.col("file_name"))], by=["folder"]).drop("rank", "error")
+    return top_rows(readable, 1, [preference(F.col("file_name")), "file_id"], by=["folder"]).drop("rank", "error")
 
 
 def load_outcomes(uploads: DataFrame, decoded: DecodedFiles) -> DataFrame:
     """Per folder: the file that loads, its shape, and how many candidates failed before it."""
-    place, is_readable = preference(F.col("file_name")), F.col("error").isNull()
-    shape = F.struct(place.alias("place"), "file_name", "n_rows", F.size("header").alias("n_columns"))
-    tried = decoded.files.groupBy("folder").agg(
-        F.min(F.when(is_readable, shape)).alias("loaded"),
-        F.collect_list(F.when(~is_readable, place)).alias("failed"),
-    )
-    failed_first = F.filter("failed", lambda failed: F.coalesce(failed < F.col("loaded.place"), F.lit(True)))
+    place, is_readable = preference(F.col("file_name")), F.col("n_rows").isNotNull()
+    shape = F.struct(place.alias("place"), "file_id", "file_name", "n_rows", F.size("header").alias("n_columns"))
+    failures_per_place = [F.count_if(~is_readable & (F.col("file_name") == name)) for name in CANDIDATES]
+    n_passed_over = F.coalesce(F.col("loaded.place") - 1, F.lit(len(CANDIDATES)))
+    n_failed = F.aggregate(F.slice("failures", 1, n_passed_over), F.lit(0), lambda total, n: total + n.cast("int"))
     return (
-        uploads.select("folder")
-        .distinct()
-        .join(tried, "folder", "left")
-        .select(
-            "folder",
-            "loaded.file_name",
-            "loaded.n_rows",
-            "loaded.n_columns",
-            F.zeroifnull(F.array_size(failed_first)).alias("n_failed"),
-        )
+        decoded.files.unionByName(uploads.select("folder"), allowMissingColumns=True)
+        .groupBy("folder")
+        .agg(F.min(F.when(is_readable, shape)).alias("loaded"), F.array(*failures_per_place).alias("failures"))
+        .select("folder", "loaded.file_name", "loaded.n_rows", "loaded.n_columns", n_failed.alias("n_failed"))
     )
 
 

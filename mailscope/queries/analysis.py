@@ -123,8 +123,7 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phishing_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phishing email's theme, one of eight, named by its most frequent words."""
-    emails = _inputs.emails(spark, data_dir)
-    return themes.name_themes(emails, themes.assign_themes(emails))
+    return themes.name_themes(themes.assign_themes(_inputs.emails(spark, data_dir)))
 
 
 def phishing_topics(spark: SparkSession, data_dir: str) -> DataFrame:

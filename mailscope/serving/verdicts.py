@@ -76,7 +76,7 @@ def explain_verdicts(requests: DataFrame, scorer: Scorer, n: int = 3) -> DataFra
     pushing = F.filter(F.transform("features", strongest_first), lambda reason: reason.negated < 0)
     reasons = F.when(is_phishing(), F.slice(F.sort_array(pushing), 1, n))
     return (
-        scorer.vectorize(distinct_messages(requests))
+        scorer.vectorize(accepted(to_messages(requests)))
         .select("request_id", F.posexplode(reasons).alias("index", "reason"))
         .select(
             "request_id",
@@ -84,4 +84,5 @@ def explain_verdicts(requests: DataFrame, scorer: Scorer, n: int = 3) -> DataFra
             "reason.term",
             (-F.col("reason.negated")).alias("contribution"),
         )
+        .dropDuplicates(["request_id", "rank", "term"])
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The JVM lower-cases text as the cleaners need it. Spark's ICU variant builds a lookup table on first
 # use, which stalls every new executor for several seconds.
@@ -41,6 +43,13 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed as Arrow, they need no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

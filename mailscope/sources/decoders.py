@@ -7,13 +7,16 @@ file declares a type for each column.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from functools import partial
+from itertools import chain, groupby, islice
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -28,34 +31,51 @@ Row = tuple[list[str | None], str | None]
 # Lone surrogates cannot occur in decoded UTF-8, so they are safe as placeholders.
 _LONE_CARRIAGE_RETURN, _END_OF_TEXT = "\ud800", "\ud801"
 _LONGEST_FIELD = 2**31 - 1
+_HEADER_LINE = re.compile(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*(.*)")
+_KEPT_ROWS = 100_000
+_CHUNK_BYTES = 1 << 20
 
 
 class UnreadableError(ValueError):
     """A file's content is damaged."""
 
 
+class DecodedFile(NamedTuple):
+    """What a readable file holds. Only a text file has a separator."""
+
+    header: Row
+    records: Iterator[Row]
+    n_records: int
+    separator: str | None
+
+
 def choose_separator(file_name: str, header_line: str) -> str:
     """``tab`` if the name leaves it open and the header has a tab but no comma, else ``comma``."""
     is_tabbed = not file_name.endswith(".csv") and "\t" in header_line and "," not in header_line
     return "tab" if is_tabbed else "comma"
 
 
-def decode(file_name: str, content: bytes | None) -> tuple[list[Row], str | None]:
-    """A file's rows and, for a text file, its separator. Raises if any part of it is unreadable."""
+def decode(file_name: str, content: bytes | None) -> DecodedFile:
+    """Read a file to its end, and raise if any part of it is unreadable.
+
+    The rows of a large file are not kept in memory. They are read a second time as they are consumed.
+    """
     if content is None:
         raise UnreadableError("the content is missing")
     separator = None
     if file_name.endswith(".parquet"):
-        rows = list(_parquet_rows(content))
+        read_rows = partial(_parquet_rows, content)
     elif file_name.endswith(".xlsx"):
-        rows = list(_workbook_rows(content))
+        read_rows = partial(_workbook_rows, content)
     else:
-        text = content.decode("utf-8-sig")
-        separator = choose_separator(file_name, re.match(r"(?:\r?\n)*(.*)", text)[1])
-        rows = _delimited_rows(text, SEPARATORS[separator])
-    if not rows:
+        separator = choose_separator(file_name, _HEADER_LINE.match(content)[1].decode("latin-1"))
+        read_rows = partial(_delimited_rows, content, SEPARATORS[separator])
+    rows = read_rows()
+    kept = list(islice(rows, _KEPT_ROWS))
+    n_more = sum(1 for _ in rows)
+    if not kept:
         raise UnreadableError("there is no header")
-    return rows, separator
+    return DecodedFile(kept[0], islice(read_rows() if n_more else kept, 1, None), len(kept) + n_more - 1, separator)
 
 
 def split_records(
@@ -101,23 +121,27 @@ def lines_by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[st
         yield place, (lines for _, lines in its_runs)
 
 
-def _delimited_rows(text: str, separator: str) -> list[Row]:
-    rows: list[Row] = []
-    for fields, is_open in split_records([text + "\r\n"], separator):
+def _delimited_rows(content: bytes, separator: str) -> Iterator[Row]:
+    lines = io.BytesIO(content.removeprefix(codecs.BOM_UTF8) + b"\r\n")
+    texts = (b"".join(chunk).decode() for chunk in iter(partial(lines.readlines, _CHUNK_BYTES), []))
+    width = 0
+    for fields, is_open in split_records(texts, separator):
+        width = width or len(fields)
         if is_open:
             raise UnreadableError("a quote is not closed")
-        if rows and len(fields) > len(rows[0][0]):
+        if len(fields) > width:
             raise UnreadableError("a record is longer than the header")
-        rows.append(([field or None for field in fields], None))
-    return rows
+        yield [field or None for field in fields], None
 
 
 def _parquet_rows(content: bytes) -> Iterator[Row]:
-    table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-    kinds = "".join(_arrow_kind(column.type) for column in table.columns)
-    yield table.column_names, kinds
-    for record in zip(*(column.to_pylist() for column in table.columns)):
-        yield [None if value is None else str(value) for value in record], kinds
+    file = pq.ParquetFile(pa.BufferReader(content))
+    schema = file.schema_arrow
+    kinds = "".join(map(_arrow_kind, schema.types))
+    yield schema.names, kinds
+    for batch in file.iter_batches(use_threads=False):
+        for record in zip(*(column.to_pylist() for column in batch.columns)):
+            yield [None if value is None else str(value) for value in record], kinds
 
 
 def _arrow_kind(column_type: pa.DataType) -> str:

@@ -79,7 +79,7 @@ def decode_files(files: DataFrame, with_records: bool = True) -> DecodedFiles:
     def rows_of(file: dict) -> Iterator[dict]:
         content = file.pop("content")
         try:
-            ((names, declared_kinds), *records), separator = decoders.decode(file["file_name"], content)
+            (names, declared_kinds), records, n_rows, separator = decoders.decode(file["file_name"], content)
         except MemoryError:
             raise
         except Exception as failure:
@@ -87,7 +87,7 @@ def decode_files(files: DataFrame, with_records: bool = True) -> DecodedFiles:
             yield {**file, "record_no": 0, "error": f"{type(failure).__name__}: {failure}"}
             return
         shared = {"file_id": file["file_id"], "header": [name or "" for name in names], "separator": separator}
-        yield {**file, **shared, "record_no": 0, "kinds": declared_kinds, "n_rows": len(records)}
+        yield {**file, **shared, "record_no": 0, "kinds": declared_kinds, "n_rows": n_rows}
         for record_no, (cells, kinds) in enumerate(records if with_records else (), start=1):
             yield {**shared, "record_no": record_no, "kinds": kinds, "cells": cells}
 

@@ -6,6 +6,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mailscope.queries import streams, uploads
 from tests.files import parquet_bytes, random_delimited, read_delimited, workbook_bytes
@@ -152,6 +153,15 @@ def test_loading_falls_back_and_reports(spark, uploaded, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/unloaded_folders").collect(), unloaded)
 
 
+def test_a_very_long_file_is_read_whole_or_not_at_all(spark, tmp_path):
+    long = b"text,label\n" + b'"caf\xc3\xa9\nprize",1\n' * 120_000
+    folders = {"whole": {"dataset.csv": long + b"last,1"}, "damaged at its end": {"dataset.csv": long + b'"open'}}
+    data_dir = write_tables(tmp_path, dataset_files=as_rows(folders))
+    fields = uploads.scan_csv(spark, data_dir).groupBy("file_id", "field").agg(F.count("*"), F.max("record_no"))
+    expected = [(0, "café\nprize", 120_000, 120_000), (0, "last", 1, 120_001), (0, "1", 120_001, 120_001)]
+    assert_same_rows(fields.collect(), expected)
+
+
 def test_roles_of_files(spark, uploaded):
     roles = {row.folder: row[1:] for row in uploads.bind_file_roles(spark, uploaded).collect()}
     assert roles == {
