@@ -3,8 +3,8 @@
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain of
 any length takes about a logarithmic number of steps, and the number of edges never grows.
 
-Edges point down, from ``node`` to a smaller ``other``. Both steps group edges by node, except that the
-edges of a hub are salted over many tasks.
+Edges point down, from ``node`` to a smaller ``other``. Both steps need each node's lowest neighbour. For
+a hub it is aggregated and broadcast, so that the hub's edges can be salted over many tasks.
 """
 
 from __future__ import annotations
@@ -43,28 +43,28 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _inspect(edges: DataFrame, hub_degree: int) -> Row:
-    """Whether some node that points down has further edges, and each hub with its lowest neighbour."""
+    """Whether some node that points down has further edges, and the hubs, of which there are few."""
     node, lowest, degree = F.col("node"), F.col("lowest"), F.col("degree")
     nodes = _both_ways(edges).groupBy(node).agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
-    hubs = F.collect_list(F.when(degree > hub_degree, F.struct(node, lowest)))
+    hubs = F.collect_list(F.when(degree > hub_degree, F.struct(node)))
     return nodes.agg(F.bool_or((lowest < node) & (degree > 1)), hubs).first()
 
 
 def _with_lowest(edges: DataFrame, hubs: list[Row]) -> DataFrame:
-    """Add the ``lowest`` other end in each edge's group, and for a hub's edges its overall ``hub_lowest``."""
-    if hubs:
-        hub_table = small_table(edges.sparkSession, hubs, "node long, hub_lowest long")
-        edges = edges.join(F.broadcast(hub_table), "node", "left")
-    else:
-        edges = edges.withColumn("hub_lowest", F.lit(None).cast("long"))
-    group = Window.partitionBy("node", F.when(F.col("hub_lowest").isNotNull(), salt("other")))
-    return edges.withColumn("lowest", F.min("other").over(group))
+    """Add to each edge the ``lowest`` other end among all edges of its node."""
+    if not hubs:
+        return edges.withColumn("lowest", F.min("other").over(Window.partitionBy("node")))
+    of_hubs = edges.join(F.broadcast(small_table(edges.sparkSession, hubs, "node long")), "node")
+    hub_lowest = of_hubs.groupBy("node").agg(F.min("other").alias("lowest"))
+    group = Window.partitionBy("node", F.when(F.col("lowest").isNotNull(), salt("other")))
+    lowest = F.coalesce("lowest", F.min("other").over(group))
+    return edges.join(F.broadcast(hub_lowest), "node", "left").withColumn("lowest", lowest)
 
 
 def _large_star(edges: DataFrame, hubs: list[Row]) -> DataFrame:
     """Point every larger neighbour of a node at the lowest node around it."""
     upward = _with_lowest(_both_ways(edges), hubs).where(F.col("other") > F.col("node"))
-    return upward.select("other", F.least("node", "lowest", "hub_lowest")).toDF("node", "other")
+    return upward.select("other", F.least("node", "lowest")).toDF("node", "other")
 
 
 def _small_star(edges: DataFrame, hubs: list[Row]) -> DataFrame:
