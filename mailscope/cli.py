@@ -14,6 +14,8 @@ from mailscope.plans import training as training_job
 from mailscope.queries import analysis, cleaning, preparation, scoring, streams, training, uploads
 from mailscope.session import get_session
 from mailscope.sources.exports import write_table
+from mailscope.sources.tables import stream_requests
+from mailscope.streaming.requests import ScoringStream
 
 TRAINERS = {
     "naive_bayes": training_job.train_baseline,
@@ -59,6 +61,11 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     answers.groupBy("label", "error").count().show(truncate=False)
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    scorer, job = scoring_job.load_scorer(spark, args.model), ScoringStream(spark, args.output)
+    job.start(stream_requests(spark, args.requests), scorer, args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = ready_made_queries()[args.name]
     if "output" in inspect.signature(query).parameters:
@@ -95,6 +102,13 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("output")
     score.set_defaults(run=_score)
 
+    watch = commands.add_parser("watch", help="answer requests as their files arrive, also across restarts")
+    watch.add_argument("requests", help="folder of Parquet files, or of JSON lines if its name ends in .jsonl")
+    watch.add_argument("model")
+    watch.add_argument("output")
+    watch.add_argument("--every", help='an interval such as "10 seconds"; without it, stop once all are answered')
+    watch.set_defaults(run=_watch)
+
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir")

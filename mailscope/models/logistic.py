@@ -24,7 +24,7 @@ from mailscope.models import kernels, lbfgs
 from mailscope.models.examples import class_sizes
 from mailscope.models.scorer import Model, Scorer
 from mailscope.models.store import add_release
-from mailscope.models.vectorizer import fit_vectorizer
+from mailscope.models.vectorizer import MAX_VOCABULARY_BYTES, fit_vectorizer
 from mailscope.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,8 @@ def fit(
     """Minimize the mean logistic loss plus ``penalty`` times the sum of squared weights."""
     n_examples = class_sizes(examples).require_both().total
     terms = materialize(fit_vectorizer(examples, n_examples).select("term", "idf", F.lit(0.0).alias("weight")), "terms")
-    n_blocks = max(1, math.ceil(terms.count() / block_terms))
+    n_terms, n_bytes = terms.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("term")))).first()
+    n_blocks = math.ceil(max(1, n_terms / block_terms, n_bytes / MAX_VOCABULARY_BYTES))
 
     latest, block, n_settled = LogisticFit(terms, intercept=0.0), 0, 0
     while not latest.converged and latest.n_passes < max_passes:

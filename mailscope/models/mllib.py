@@ -66,6 +66,9 @@ CANDIDATES = (
 class PipelineScorer:
     """Lets any fitted MLlib pipeline from cleaned ``text`` to ``probability`` answer requests."""
 
+    # A pipeline travels with its tasks, so it can score a stream directly.
+    is_broadcast = True
+
     def __init__(self, model: PipelineModel) -> None:
         self.model = model
 

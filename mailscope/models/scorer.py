@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.text import split_words
 from mailscope.models import kernels
+from mailscope.models.vectorizer import fetch_if_small
 from mailscope.operators.skew import salted_lookup
 from mailscope.sources.scratch import materialize
 
 BROADCAST_TERMS_SETTING = "spark.mailscope.maxBroadcastTerms"
 _BROADCAST_TERMS = 2_000_000
-_BROADCAST_BYTES = 128 << 20
 
 _FEATURES = "array<struct<term: string, n: long, feature: double, weight: double>>"
 
@@ -88,9 +88,8 @@ class Scorer:
 
     def _broadcast_if_small(self) -> Broadcast | None:
         spark = self.terms.sparkSession
-        limit = int(spark.conf.get(BROADCAST_TERMS_SETTING, str(_BROADCAST_TERMS)))
-        fetched = self.terms.limit(limit + 1).toArrow()
-        if fetched.num_rows > limit or fetched.nbytes > _BROADCAST_BYTES:
+        fetched = fetch_if_small(self.terms, int(spark.conf.get(BROADCAST_TERMS_SETTING, str(_BROADCAST_TERMS))))
+        if fetched is None:
             return None
         terms = kernels.as_batch(fetched)
         return spark.sparkContext.broadcast(

@@ -12,7 +12,7 @@ from mailscope.functions.labels import PHISHING
 from mailscope.functions.text import clean_corpus_text
 from mailscope.models.examples import as_examples
 from mailscope.models.mllib import tfidf_stages, tokenizer
-from mailscope.models.vectorizer import MIN_TERM_EMAILS, fit_vectorizer, to_vectors
+from mailscope.models.vectorizer import MIN_TERM_EMAILS, fetch_if_small, fit_vectorizer, to_vectors
 from mailscope.operators.corpus import of_class
 from mailscope.operators.words import NO_WORDS, top_word_lists
 from mailscope.sources.scratch import materialize
@@ -54,8 +54,8 @@ def name_themes(themed: DataFrame) -> DataFrame:
 def _phishing_vectors(examples: DataFrame, max_dimensions: int) -> DataFrame:
     """One dimension per term. Centres are dense, so beyond ``max_dimensions`` terms share them by hash."""
     phishing = of_class(examples, PHISHING)
-    terms = fit_vectorizer(examples).select("term", "idf").limit(max_dimensions + 1).toArrow()
-    if len(terms) <= max_dimensions:
+    terms = fetch_if_small(fit_vectorizer(examples).select("term", "idf"), max_dimensions)
+    if terms is not None:
         return to_vectors(phishing, terms, unit_length=True)
     hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=max_dimensions)
     return Pipeline(stages=[tokenizer(), hashing, *tfidf_stages(MIN_TERM_EMAILS)]).fit(examples).transform(phishing)

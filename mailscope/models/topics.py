@@ -19,6 +19,8 @@ TOPIC_WORDS = 10
 TOPIC_VOCABULARY = 1 << 16
 
 _SCHEMA = "topic int, rank int, word string, weight double, phishing_share double, safe_share double"
+# Anything longer is encoded data and says nothing about a subject.
+_MAX_WORD_LETTERS = 64
 _UPDATES = 20
 _MIN_EMAILS_PER_UPDATE = 2000
 
@@ -39,7 +41,8 @@ def learn_topics(
     n_emails = examples.count()
     terms = (
         frequent_enough(count_words(examples))
-        .where(is_kept_word(F.col("term")) & (F.col("n_emails") <= max(MIN_TERM_EMAILS, max_email_share * n_emails)))
+        .where(is_kept_word(F.col("term")) & (F.octet_length("term") <= _MAX_WORD_LETTERS))
+        .where(F.col("n_emails") <= max(MIN_TERM_EMAILS, max_email_share * n_emails))
         .orderBy(F.desc("n_emails"), "term")
         .limit(vocabulary_size)
         .select("term", F.lit(1.0).alias("idf"))

@@ -18,6 +18,10 @@ from mailscope.operators.words import explode_marking_first
 MIN_TERM_LETTERS = 2
 MIN_TERM_EMAILS = 5
 
+# The most that the terms of a vocabulary may weigh to be held in memory and broadcast.
+MAX_VOCABULARY_BYTES = 64 << 20
+_ORDINARY_TERM_BYTES = 64
+
 
 def count_words(examples: DataFrame, *by: str) -> DataFrame:
     """Per group and would-be ``term``: the emails that hold it and its occurrences in each class.
@@ -49,6 +53,19 @@ def fit_vectorizer(examples: DataFrame, n_examples: int | None = None) -> DataFr
     )
 
 
+def fetch_if_small(terms: DataFrame, max_terms: int) -> pa.Table | None:
+    """A table with a ``term`` column as Arrow, or None if it has too many terms or they weigh too much.
+
+    A word in an email can be of any length, so unusually long terms are at first fetched as their size only.
+    """
+    size = F.octet_length("term")
+    sized = terms.withColumns({"size": size, "term": F.when(size <= _ORDINARY_TERM_BYTES, F.col("term"))})
+    fetched = sized.limit(max_terms + 1).toArrow()
+    if len(fetched) > max_terms or fetched["size"].to_numpy().sum() > MAX_VOCABULARY_BYTES:
+        return None
+    return terms.toArrow() if fetched["term"].null_count else fetched.drop_columns("size")
+
+
 def to_vectors(messages: DataFrame, terms: pa.Table, unit_length: bool) -> DataFrame:
     """Replace ``text`` by an MLlib vector ``features``, with one dimension per term in alphabetical order.
 

@@ -17,6 +17,7 @@ from mailscope.operators.ranking import top_rows
 from mailscope.operators.roles import LABEL_NAMES, TEXT_NAMES
 from mailscope.sources.datasets import CANDIDATES
 from mailscope.sources.decoders import NUMBER, TEXT
+from mailscope.sources.scratch import materialize
 from mailscope.sources.uploads import DecodedFiles, decode_files, inferred_kind
 
 
@@ -90,6 +91,13 @@ def folder_corpus(bound: DataFrame, records: DataFrame) -> DataFrame:
     return clean_emails(raw)
 
 
+def uploaded_corpus(uploads: DataFrame) -> DataFrame:
+    """The whole way from uploaded files to their :func:`folder_corpus`."""
+    decoded = decode_candidates(uploads)
+    bound = materialize(bind_roles(choose_files(decoded), decoded.records), "bound-files")
+    return folder_corpus(bound, decoded.records)
+
+
 def _infer_kinds(records: DataFrame) -> DataFrame:
     return (
         records.select("file_id", F.posexplode("cells").alias("position", "cell"))

@@ -63,10 +63,11 @@ def summarize(tallied: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def dataset_summary(tallied: DataFrame) -> DataFrame:
-    """The whole dataset in one row, with figures rounded for reading."""
+def dataset_summary(tallied: DataFrame, *by: str) -> DataFrame:
+    """The whole dataset, or each group, in one row, with figures rounded for reading."""
     total, phishing, safe = F.col("total"), F.col("phishing_count"), F.col("safe_count")
-    return summarize(tallied).select(
+    return summarize(tallied, *by).select(
+        *by,
         total,
         phishing,
         safe,
@@ -93,17 +94,17 @@ def summary_by(corpus: DataFrame, group: str) -> DataFrame:
     )
 
 
-def cloud_weights(tallied: DataFrame, n: int = CLOUD_WORDS) -> DataFrame:
+def cloud_weights(tallied: DataFrame, *by: str, n: int = CLOUD_WORDS) -> DataFrame:
     """Each class's ``n`` leading words, weighted by the first. The tally must count both classes' words."""
     is_email = F.col("word").isNull()
-    in_class = Window.partitionBy("label")
+    in_class = Window.partitionBy(*by, "label")
     class_length = F.max(F.when(is_email, joined_length(F.col("total_length"), F.col("n_filled"))))
     highest = F.max(F.when(~is_email, F.col("n")))
     return (
-        words.most_frequent(of_class(tallied, *CLASSES), n, "label", is_email)
+        words.most_frequent(of_class(tallied, *CLASSES), n, *by, "label", is_email)
         .withColumns({"class_length": class_length.over(in_class), "weight": F.col("n") / highest.over(in_class)})
         .where(~is_email & (F.col("class_length") >= MIN_CLOUD_CHARACTERS))
-        .select("label", "rank", "word", "n", "weight")
+        .select(*by, "label", "rank", "word", "n", "weight")
     )
 
 

@@ -2,6 +2,9 @@
 
 Counts are summed inside each task before the shuffle, so a common word travels once per task. Ties in
 every ranking go to the word seen first, by ``row_id`` and then by position.
+
+Array columns are exploded in the outer form, which keeps Spark from computing them a second time to
+test them for emptiness.
 """
 
 from __future__ import annotations
@@ -34,12 +37,11 @@ def kept_words(corpus: DataFrame) -> DataFrame:
 
 def adjacent_words(corpus: DataFrame) -> DataFrame:
     """Like :func:`tokenize`, with the ``next_word`` of the message, which is null at its end."""
-    following = F.slice("word", 2, F.size("word")).alias("next_word")
     return (
-        corpus.withColumn("word", split_words(F.col("text")))
-        .select(*corpus.columns, F.posexplode(F.arrays_zip("word", following)).alias("pos", "pair"))
-        .select(*corpus.columns, "pos", "pair.word", "pair.next_word")
-        .drop("text")
+        corpus.withColumn("_words", split_words(F.col("text")))
+        .select("*", F.posexplode_outer("_words").alias("pos", "word"))
+        .withColumn("next_word", F.get("_words", F.col("pos") + 1))
+        .drop("text", "_words")
         .where(F.col("word") != "")
     )
 
@@ -52,7 +54,6 @@ def explode_marking_first(messages: DataFrame, values: Column, name: str) -> Dat
     is_first = ~F.col(name).eqNullSafe(F.get("_sorted", F.col("_index") - 1))
     return (
         messages.withColumn("_sorted", F.sort_array(values))
-        # The outer form keeps Spark from computing the array a second time to test it for emptiness.
         .select("*", F.posexplode_outer("_sorted").alias("_index", name))
         .where(F.col(name).isNotNull())
         .select(*messages.columns, name, is_first.alias("is_first"))
@@ -73,7 +74,7 @@ def occurrences() -> list[Column]:
     ``first_seen`` is the struct of both at the first occurrence. The minimum of a struct would force a sort
     of all words, so the two are packed into one number: a long where they fit, else a much slower decimal.
     """
-    row_id, pos = F.col("row_id"), F.col("pos")
+    row_id, pos = F.col("row_id").cast("long"), F.col("pos")
     fits = row_id.between(0, 2**43 - 1) & (pos < 2**20)
 
     def first_place(packable_id: Column, n_positions: int) -> Column:
@@ -108,14 +109,15 @@ def word_frequencies(corpus: DataFrame) -> DataFrame:
     return counts.select("word", "n", "first_seen.*").toDF("word", "n", "first_row_id", "first_pos")
 
 
-def rank_words(counts: DataFrame, n: int = TOP_WORDS, n_indicators: int = INDICATOR_WORDS) -> DataFrame:
-    """The ``n`` most frequent of the counted words, the first ``n_indicators`` marked as indicators."""
-    return most_frequent(counts, n).select("rank", "word", "n", (F.col("rank") <= n_indicators).alias("is_indicator"))
+def rank_words(counts: DataFrame, *by: str, n: int = TOP_WORDS, n_indicators: int = INDICATOR_WORDS) -> DataFrame:
+    """Each group's ``n`` most frequent of the counted words, the first ``n_indicators`` marked as indicators."""
+    is_indicator = F.col("rank") <= n_indicators
+    return most_frequent(counts, n, *by).select(*by, "rank", "word", "n", is_indicator.alias("is_indicator"))
 
 
-def top_words(corpus: DataFrame, n: int = TOP_WORDS) -> DataFrame:
-    """The most frequent kept words of the phishing class."""
-    return rank_words(count_words(of_class(corpus, PHISHING)), n)
+def top_words(corpus: DataFrame, *by: str, n: int = TOP_WORDS) -> DataFrame:
+    """The most frequent kept words of the phishing class, per group."""
+    return rank_words(count_words(of_class(corpus, PHISHING), *by), *by, n=n)
 
 
 def top_word_lists(corpus: DataFrame, by: str) -> DataFrame:

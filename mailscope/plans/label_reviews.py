@@ -24,9 +24,9 @@ class ReviewedTrainingTable:
         self._set_aside = KeyedTable(spark, f"{path}/set_aside_reviews", "review_id")
 
     def store(self, emails: DataFrame) -> None:
-        """Clean and store raw emails, as yet unreviewed."""
+        """Clean and add raw emails. Those already stored keep their reviews."""
         no_review = F.lit(None).cast("struct<reviewed_at: timestamp_ntz, review_id: long, label: long>")
-        self._emails.upsert(clean_emails(emails).select("row_id", "text", "label", no_review.alias("review")))
+        self._emails.insert_missing(clean_emails(emails).select("row_id", "text", "label", no_review.alias("review")))
 
     def merge(self, reviews: DataFrame) -> None:
         """Apply raw reviews. Those without a label or without a stored email are set aside."""

@@ -54,9 +54,9 @@ class VerdictTable:
         self._table = KeyedTable(spark, path, "request_id")
 
     def store_served(self, requests: DataFrame, releases: Scorer) -> None:
-        """Store the verdicts that the requests got when they arrived."""
+        """Add the verdicts that the requests got when they arrived. Those already stored stay as they are."""
         served = verdicts.replay_served(requests, releases).where(F.col("model_id").isNotNull())
-        self._table.upsert(served.withColumn("outcome", F.lit("kept")))
+        self._table.insert_missing(served.withColumn("outcome", F.lit("kept")))
 
     def rescore(self, requests: DataFrame, scorer: Scorer) -> None:
         """Score the requests again, and write only the verdicts that are missing or overturned."""

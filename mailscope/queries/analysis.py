@@ -68,7 +68,7 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten phishing indicator words."""
-    return words.top_words(_inputs.corpus(spark, data_dir), words.INDICATOR_WORDS).drop("is_indicator")
+    return words.top_words(_inputs.corpus(spark, data_dir), n=words.INDICATOR_WORDS).drop("is_indicator")
 
 
 def weekly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

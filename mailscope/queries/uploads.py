@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailscope.operators import folders
+from mailscope.functions.labels import CLASSES
+from mailscope.operators import folders, summaries, words
 from mailscope.plans import uploads
 from mailscope.queries import _inputs
 
@@ -50,5 +51,22 @@ def prepare_dataset_folders(spark: SparkSession, data_dir: str, output: str | No
     return uploads.prepare_folders(_inputs.uploads(spark, data_dir), _inputs.output_folder(spark, output))
 
 
+def folder_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset summary of every uploaded folder that has training rows."""
+    corpus = folders.uploaded_corpus(_inputs.uploads(spark, data_dir))
+    return summaries.dataset_summary(summaries.tally(corpus, "folder"), "folder")
+
+
+def folder_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent phishing words of every uploaded folder, the first ten marked as indicators."""
+    return words.top_words(folders.uploaded_corpus(_inputs.uploads(spark, data_dir)), "folder")
+
+
+def folder_wordcloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 weighted words behind the two word clouds of every uploaded folder."""
+    corpus = folders.uploaded_corpus(_inputs.uploads(spark, data_dir))
+    return summaries.cloud_weights(summaries.tally(corpus, "folder", word_classes=CLASSES), "folder")
+
+
 def _scan(spark: SparkSession, data_dir: str, output: str | None, *names: str) -> DataFrame:
     return uploads.scan_files(_inputs.uploads(spark, data_dir), names, _inputs.output_folder(spark, output))

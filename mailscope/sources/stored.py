@@ -145,6 +145,10 @@ class KeyedTable(_CommitFolders):
             rows = rows.unionByName(self._rows_of(earlier).join(rows, self.key, "left_anti"))
         self._write(rows, commit)
 
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Store those of ``rows`` whose key is new, and leave the others as they are stored."""
+        self.upsert(rows.join(self.read(), self.key, "left_anti") if self.exists() else rows)
+
     def add(self, counts: DataFrame, commit: int | None = None) -> None:
         """Add ``counts``, one row per key, to the stored counts of the same keys."""
         if self.exists():

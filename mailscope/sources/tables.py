@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from mailscope.session import TEXT_SETTINGS, set_defaults
 from mailscope.sources import paths
@@ -55,23 +56,37 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path.endswith(".jsonl"):
         return read_parquet(spark, path, SCHEMAS["predict_requests"])
-    return spark.read.text(path).select(F.xxhash64("value").alias("request_id"), F.col("value").alias("payload"))
+    return _lines_as_requests(spark.read.text(path))
+
+
+def stream_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_requests`, as a stream of the files that arrive in a folder."""
+    if folder.endswith(".jsonl"):
+        return _lines_as_requests(_file_stream(spark).text(folder))
+    return _file_stream(spark).schema(SCHEMAS["predict_requests"]).parquet(folder)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, spread: bool = True, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of arriving files, in batches bounded by size or by ``files_per_batch``."""
-    batch_bytes = int(spark.conf.get("spark.sql.shuffle.partitions")) * _BATCH_BYTES_PER_PARTITION
-    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
-    # By default Spark would ignore a file that is moved in more than a week after it was written.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**bound, maxFileAge="36500d")
     # A plain path must be a folder. The braces make it a pattern, which may also match a single file.
-    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = _file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
     arrived = read_table(spark, data_dir, name, spread=False)
     return _over_all_cores(stream) if spread and _leaves_cores_idle(arrived) else stream
 
 
+def _file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    batch_bytes = int(spark.conf.get("spark.sql.shuffle.partitions")) * _BATCH_BYTES_PER_PARTITION
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    # By default Spark would ignore a file that is moved in more than a week after it was written.
+    return spark.readStream.options(**bound, maxFileAge="36500d")
+
+
+def _lines_as_requests(lines: DataFrame) -> DataFrame:
+    return lines.select(F.xxhash64("value").alias("request_id"), F.col("value").alias("payload"))
+
+
 def _leaves_cores_idle(table: DataFrame) -> bool:
     half_the_cores = table.sparkSession.sparkContext.defaultParallelism // 2
     return paths.count_parquet_splits(table, enough=half_the_cores + 1) <= half_the_cores

@@ -1,6 +1,7 @@
 import json
 
 from mailscope.cli import main
+from mailscope.streaming.requests import ScoringStream
 from tests.helpers import write_tables
 
 
@@ -18,6 +19,17 @@ def test_from_a_csv_file_to_verdicts(spark, tmp_path, capsys):
     assert [row.label or row.error for row in answers.collect()] == ["phishing", "safe", "Empty email text"]
 
 
+def test_watching_a_folder_answers_each_request_once(spark, awkward_dir, tmp_path):
+    inbox = tmp_path / "inbox.jsonl"
+    inbox.mkdir()
+    # A made-up lure and a made-up damaged line.
+    for name, line in [("first", '{"email_text": "Claim your urgent prize"}'), ("second", "not json")]:
+        (inbox / name).write_text(line)
+        main(["watch", str(inbox), awkward_dir, f"{tmp_path}/out"], spark)
+    answers = ScoringStream(spark, f"{tmp_path}/out").read().collect()
+    assert sorted(row.label or row.error for row in answers) == ["Invalid payload", "phishing"]
+
+
 def test_listing_and_running_queries(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "top_words" in capsys.readouterr().out

@@ -3,6 +3,7 @@ from bisect import bisect_left
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mailscope.plans import preparation as job
@@ -39,6 +40,12 @@ def test_only_a_larger_table_gets_a_sample(spark, tmp_path, n_rows, n_sampled):
     assert (tmp_path / "sample_data.csv").exists() == bool(n_sampled)
 
 
+def test_other_jobs_leave_an_earlier_export_alone(spark, small_dir, tmp_path):
+    preparation.sink_clean_csv(spark, small_dir, str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        preparation.sink_clean_csv(spark, small_dir, str(tmp_path))
+
+
 def test_the_sample_is_even_and_independent_of_storage(spark, data_dir, tmp_path):
     sample = preparation.sample_rows(spark, data_dir).collect()
     corpus = sorted(sql_rows("-- uses: corpus\nSELECT row_id, text, label FROM corpus", data_dir))
@@ -111,3 +118,6 @@ def test_reviews_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
     unusable = {row for row in rows if row.label is None or row.row_id == 5000}
     expected = [(*row, "no label" if row.label is None else "unknown row_id") for row in unusable]
     assert_same_rows(table.set_aside().collect(), expected)
+
+    table.store(read_table(spark, awkward_dir, "emails"))
+    assert_matches_sql(table.read(), duckdb_sql("apply_label_reviews"), awkward_dir)

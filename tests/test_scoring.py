@@ -3,8 +3,9 @@ import random
 
 import pytest
 
+from mailscope.models import vectorizer
 from mailscope.models.examples import as_messages
-from mailscope.models.scorer import BROADCAST_TERMS_SETTING
+from mailscope.models.scorer import BROADCAST_TERMS_SETTING, Model, Scorer
 from mailscope.models.store import load_all, load_current
 from mailscope.plans.scoring import VerdictTable
 from mailscope.plans.scoring import run as run_scoring
@@ -73,6 +74,16 @@ def test_equal_texts_get_the_very_same_score_on_either_route(spark, configure, s
     assert set(load_current(spark, small_dir).score(repeated).collect()) == in_memory
 
 
+def test_long_terms_are_weighed_before_they_are_broadcast(spark, monkeypatch):
+    long_term, columns = "x" * 500, ["model_id", "term", "idf", "weight"]
+    terms = spark.createDataFrame([(1, long_term, 1.0, 2.0), (1, "ok", 1.0, -1.0)], columns)
+    messages = spark.createDataFrame([(f"ok {long_term} {long_term}",)], "text string")
+    for max_bytes, is_broadcast in [(502, True), (501, False)]:
+        monkeypatch.setattr(vectorizer, "MAX_VOCABULARY_BYTES", max_bytes)
+        scorer = Scorer([Model(1, intercept=0.5, unit_length=False)], terms)
+        assert (scorer.is_broadcast, scorer.score(messages).first().score) == (is_broadcast, 3.5)
+
+
 def test_verdicts_and_rejections_are_written_apart(spark, awkward_dir, tmp_path):
     scoring.score_messages(spark, awkward_dir, str(tmp_path))
 
@@ -108,6 +119,13 @@ def test_rescoring_again_changes_no_row(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/commit=2").isEmpty()
 
 
+def test_rerunning_the_whole_rescoring_writes_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        table = scoring.rescore_upsert(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(table, duckdb_sql("rescore_upsert"), awkward_dir)
+    assert spark.read.parquet(f"{tmp_path}/verdicts").where("commit > 1").isEmpty()
+
+
 def test_requests_can_be_lines_of_json(spark, awkward_dir, tmp_path):
     # A made-up lure and a made-up damaged line.
     (tmp_path / "requests.jsonl").write_text('{"email_text": "Claim your urgent prize"}\nnot json\n')

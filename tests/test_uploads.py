@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailscope.queries import streams, uploads
+from mailscope.queries.sql import duckdb_sql
+from tests import awkward
 from tests.files import parquet_bytes, random_delimited, read_delimited, workbook_bytes
-from tests.helpers import assert_same_rows, table_rows, write_tables
+from tests.helpers import SCHEMAS, assert_same_rows, run_sql, table_rows, write_tables
 
 SHEET = [
     [],
@@ -226,3 +228,26 @@ def test_streamed_folders_equal_the_batch_export(spark, data_dir, tmp_path):
     exported = spark.read.csv(f"{tmp_path}/clean_phishing_data.csv", schema, header=True).fillna("").collect()
     streamed = streams.stream_dataset_folders(spark, data_dir)
     assert_same_rows(streamed.select("folder", "text", "label").collect(), exported)
+
+
+@pytest.mark.parametrize(
+    "query, sql_name",
+    [
+        (uploads.folder_summaries, "dataset_summary"),
+        (uploads.folder_top_words, "top_words"),
+        (uploads.folder_wordcloud_weights, "wordcloud_weights"),
+    ],
+)
+def test_a_folder_s_reports_are_those_of_its_dataset_alone(spark, tmp_path, query, sql_name):
+    emails = sorted(awkward.tables()["emails"], key=lambda email: email["row_id"])
+    datasets = {"most": emails[20:], "few": emails[:20], "short": [dict(row_id=1, text="Hello", label="ham")]}
+    files = {
+        name: {"dataset.parquet": parquet_bytes(text=[e["text"] for e in rows], label=[e["label"] for e in rows])}
+        for name, rows in datasets.items()
+    }
+    data_dir = write_tables(tmp_path / "uploads", dataset_files=as_rows({**files, "no text": FOLDERS["no text"]}))
+    expected = []
+    for name, rows in datasets.items():
+        alone = write_tables(tmp_path / name, **{**dict.fromkeys(SCHEMAS, []), "emails": rows})
+        expected += [(name, *row) for row in run_sql(duckdb_sql(sql_name), alone)[1]]
+    assert_same_rows(query(spark, data_dir).collect(), expected)
