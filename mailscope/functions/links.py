@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailscope.functions.text import NON_WHITE, lowered
+from mailscope.functions.text import NON_WHITE, find_all, in_turn, lowered
 
 _LINK = rf"""(?:https?://|www\.)(?:{NON_WHITE}(?<!['"<>]))*+"""
 _HOST = r"\A(?:https?://)?+(?:[^/?#]*@)?+(?:www\.)?+([a-z0-9.-]*[a-z0-9-])"
@@ -13,7 +13,7 @@ _HOST = r"\A(?:https?://)?+(?:[^/?#]*@)?+(?:www\.)?+([a-z0-9.-]*[a-z0-9-])"
 
 def find_links(text: Column) -> Column:
     """Every link in a raw message, those inside tags included, in lower case."""
-    return F.regexp_extract_all(lowered(text), F.lit(_LINK), 0)
+    return in_turn(lowered(text), lambda lower: find_all(lower, _LINK, "http", "www."))
 
 
 def link_host(link: Column) -> Column:

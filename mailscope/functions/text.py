@@ -7,12 +7,13 @@ place (``e mail``). Both yield lower-case ASCII words separated by single spaces
 White space means Unicode White_Space plus U+001C to U+001F.
 
 Email text is hostile input, so every pattern runs in linear time. Cleaning is also most of what the jobs
-spend. So a pattern runs only on messages that hold its literal part, since that search costs a twentieth
-of the pattern, and no pattern stops at the single space between two words.
+spend. So a pattern runs only on messages that hold its literal part, which is far cheaper to look for,
+and no pattern rewrites the single space between two words.
 """
 
 from __future__ import annotations
 
+import operator
 import re
 import string
 from collections.abc import Callable
@@ -39,6 +40,7 @@ NON_WHITE = r"(?:\P{IsWhite_Space}(?<![\x1c-\x1f]))"
 _NO_LETTER_OR_SPACE = f"[^{string.ascii_lowercase} ]"
 _PLAIN_TEXT = rf"\A(?>[{string.ascii_lowercase}{string.digits}{re.escape(string.punctuation)} \n]*)\z"
 
+_TWO_OR_MORE_SPACES = "   *"
 _ADDRESS = r"(?<!\S)\S*?@\S*"
 # The tag patterns capture what follows an unclosed "<", so that it is scanned once and then put back.
 _CORPUS_TAG = r"<(?:(?>[^>\n]*)>|(?<=(<))([^>\n]*))"
@@ -75,14 +77,14 @@ def clean_corpus_text(text: Column, null_as: str = "") -> Column:
 
     Links go before tags, so the link in ``<a href="http://x">Click`` takes the word ``Click`` with it.
     """
-    prose = _in_turn(lowered(text, null_as), _with_plain_white, *_DELETE_LINKS, _DELETE_TAGS, _DELETE_ADDRESSES)
+    prose = in_turn(lowered(text, null_as), _with_plain_white, *_DELETE_LINKS, _DELETE_TAGS, _DELETE_ADDRESSES)
     one_line = F.replace(prose, F.lit("\n"), F.lit(" "))
     return _single_spaced(F.regexp_replace(one_line, f"{_NO_LETTER_OR_SPACE}+", ""))
 
 
 def clean_scoring_text(text: Column) -> Column:
     """Clean a message for scoring: tags become a space and links the words ``url token``."""
-    marked = _in_turn(lowered(text), _BLANK_TAGS, *_MARK_LINKS)
+    marked = in_turn(lowered(text), _BLANK_TAGS, *_MARK_LINKS)
     return _single_spaced(F.regexp_replace(marked, f"{_NO_LETTER_OR_SPACE}[^a-z]*", " "))
 
 
@@ -90,26 +92,27 @@ def corpus_stages(text: Column) -> Column:
     """A message before and after each deleting step of the corpus cleaner, as a list of four texts."""
 
     def appending(*steps: _Step) -> _Step:
-        return lambda stages: F.array_append(stages, _in_turn(F.element_at(stages, -1), *steps))
+        return lambda stages: F.array_append(stages, in_turn(F.element_at(stages, -1), *steps))
 
-    start = F.array(_in_turn(lowered(text), _with_plain_white))
-    return _in_turn(start, appending(*_DELETE_LINKS), appending(_DELETE_TAGS), appending(_DELETE_ADDRESSES))
+    start = F.array(in_turn(lowered(text), _with_plain_white))
+    return in_turn(start, appending(*_DELETE_LINKS), appending(_DELETE_TAGS), appending(_DELETE_ADDRESSES))
 
 
 def deleted_spans(stages: Column) -> dict[str, Column]:
     """The spans that each step deletes between two :func:`corpus_stages`, in the order of the steps."""
-
-    def matches(text: Column, pattern: str, *literals: str) -> Column:
-        may_match = reduce(lambda a, b: a | b, map(text.contains, literals))
-        return F.when(may_match, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-
     return {
-        "link": matches(stages[0], r"(?:http|www)\S+", "http", "www"),
-        "tag": F.filter(matches(stages[1], _CORPUS_TAG, "<"), lambda span: span.endswith(">")),
-        "address": matches(stages[2], _ADDRESS, "@"),
+        "link": find_all(stages[0], r"(?:http|www)\S+", "http", "www"),
+        "tag": F.filter(find_all(stages[1], _CORPUS_TAG, "<"), lambda span: span.endswith(">")),
+        "address": find_all(stages[2], _ADDRESS, "@"),
     }
 
 
+def find_all(text: Column, pattern: str, *literals: str) -> Column:
+    """All matches of a pattern, each of which holds one of ``literals``."""
+    may_match = reduce(operator.or_, map(text.contains, literals))
+    return F.when(may_match, F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+
+
 def lowered(text: Column, null_as: str = "") -> Column:
     """Any value as lower-case text that is never null."""
     return F.lower(F.coalesce(text.cast("string"), F.lit(null_as)))
@@ -156,10 +159,10 @@ def is_kept_word(word: Column) -> Column:
     return (F.octet_length(word) >= MIN_KEPT_LETTERS) & ~word.isin(STOP_WORDS)
 
 
-def _in_turn(value: Column, *steps: _Step) -> Column:
+def in_turn(value: Column, *steps: _Step) -> Column:
     """Apply steps in turn. Each gets a lambda variable, so using it twice does not redo the earlier steps."""
     return reduce(F.transform, steps, F.array(value))[0]
 
 
 def _single_spaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, "   *", " "))
+    return F.trim(F.regexp_replace(text, _TWO_OR_MORE_SPACES, " "))

@@ -126,6 +126,7 @@ class _PackedFeatures:
 
     def __exit__(self, *_) -> None:
         self.packed.unpersist()
+        self.terms.unpersist()
 
     def mean(self, sums: Callable[..., np.ndarray], point: np.ndarray) -> np.ndarray:
         """One pass: add up ``sums(packed row, idf, point)`` and divide by the number of examples.

@@ -9,25 +9,18 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    CountVectorizerModel,
-    HashingTF,
-    Normalizer,
-    RegexTokenizer,
-    VectorSlicer,
-)
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.models.examples import class_sizes
 from mailscope.models.vectorizer import MIN_TERM_LETTERS
 from mailscope.session import side_by_side, small_table
-from mailscope.sources.scratch import materialize
 
 HASHED_FEATURES = 1 << 18
+SELECTION_FEATURES = 1 << 16
 VALIDATION_SHARE = 0.2
 
 # Most hash buckets are empty. Add-one smoothing over all of them would drown the counts of a small corpus.
@@ -43,14 +36,13 @@ class Candidate(NamedTuple):
     family: str
     settings: Mapping[str, object]
 
-    def pipeline(self, n_terms: int) -> Pipeline:
+    def pipeline(self, tree_features: list[int]) -> Pipeline:
         """The stages from word ``counts`` to predictions, by way of the features that suit the family."""
         if self.family == "naive_bayes":
             return Pipeline(stages=[NaiveBayes(featuresCol="counts", **self.settings)])
         if self.family == "linear":
             return Pipeline(stages=[*tfidf_stages(), LogisticRegression(**self.settings)])
-        # The vocabulary is ordered by falling frequency.
-        commonest = VectorSlicer(inputCol="counts", outputCol="features", indices=range(min(_TREE_FEATURES, n_terms)))
+        commonest = VectorSlicer(inputCol="counts", outputCol="features", indices=tree_features)
         return Pipeline(stages=[commonest, RandomForestClassifier(seed=0, **self.settings)])
 
 
@@ -79,11 +71,14 @@ class PipelineScorer:
         return predicted.select(*messages.columns, F.log(phishing / safe).alias("score"))
 
 
-def tokenizer() -> RegexTokenizer:
-    """The stage from cleaned ``text`` to ``words``."""
-    return RegexTokenizer(
-        inputCol="text", outputCol="words", pattern=" ", minTokenLength=MIN_TERM_LETTERS, toLowercase=False
-    )
+def hashing_stages(n_features: int) -> list:
+    """The stages from cleaned ``text`` to hashed word ``counts``. They need no fitting."""
+    return [
+        RegexTokenizer(
+            inputCol="text", outputCol="words", pattern=" ", minTokenLength=MIN_TERM_LETTERS, toLowercase=False
+        ),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features),
+    ]
 
 
 def tfidf_stages(min_emails: int = 0) -> list:
@@ -97,9 +92,8 @@ def tfidf_stages(min_emails: int = 0) -> list:
 def fit_hashed(examples: DataFrame, n_features: int = HASHED_FEATURES) -> PipelineModel:
     """Naive Bayes on hashed words: one pass, no vocabulary, and a size that is fixed in advance."""
     class_sizes(examples).require_both()
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
     classifier = NaiveBayes(featuresCol="counts", smoothing=_HASHED_SMOOTHING)
-    return Pipeline(stages=[tokenizer(), hashing, classifier]).fit(examples)
+    return Pipeline(stages=[*hashing_stages(n_features), classifier]).fit(examples)
 
 
 class Selection(NamedTuple):
@@ -110,43 +104,37 @@ class Selection(NamedTuple):
     results: DataFrame
 
 
-def select_classifier(examples: DataFrame, candidates: Sequence[Candidate] = CANDIDATES) -> Selection:
+def select_classifier(
+    examples: DataFrame, candidates: Sequence[Candidate] = CANDIDATES, n_features: int = SELECTION_FEATURES
+) -> Selection:
     """Compare candidates on a validation share of ``examples``, then refit the best on all of them.
 
-    On a tie the earlier candidate wins. The vectorizer sees no labels, so all candidates share one.
+    On a tie the earlier candidate wins. Words are hashed, so the text is read once and all candidates
+    share its cached counts.
     """
     spark = examples.sparkSession
     class_sizes(examples).require_both()
-    examples = materialize(examples.select("row_id", "text", "label"), "examples")
-    words = tokenizer().transform(examples)
-    counter = _fit_counter(words)
-    n_terms = len(counter.vocabulary)
-    # The counter's own metadata has an entry per term, which every task of every iteration would unpack.
-    sized = F.col("counts").alias("counts", metadata={"ml_attr": {"num_attrs": n_terms}})
-    counts = counter.transform(words).select("row_id", "label", sized).persist()
+    vectorizer = hashing_stages(n_features)
+    counts = PipelineModel(vectorizer).transform(examples).select("row_id", "label", "counts").persist()
     validates = F.pmod(F.xxhash64("row_id"), F.lit(100)) < 100 * VALIDATION_SHARE
 
     # In a tiny corpus the validation share may hold all of a class, and then it has to train as well.
     others = class_sizes(examples.where(~validates))
     fitting = counts.where(~validates) if others.safe and others.phishing else counts
 
-    def validation_accuracy(candidate: Candidate) -> float:
-        predicted = candidate.pipeline(n_terms).fit(fitting).transform(counts.where(validates))
+    def validation_accuracy(pipeline: Pipeline) -> float:
+        predicted = pipeline.fit(fitting).transform(counts.where(validates))
         return predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
 
     try:
-        accuracies = side_by_side(spark, *(partial(validation_accuracy, candidate) for candidate in candidates))
-        winner = candidates[accuracies.index(max(accuracies))]
-        model = PipelineModel([tokenizer(), counter, *winner.pipeline(n_terms).fit(counts).stages])
+        (occurrences,) = fitting.agg(Summarizer.sum(F.col("counts"))).first()
+        commonest = sorted(occurrences.toArray().argsort()[-_TREE_FEATURES:].tolist())
+        pipelines = [candidate.pipeline(commonest) for candidate in candidates]
+        accuracies = side_by_side(spark, *(partial(validation_accuracy, pipeline) for pipeline in pipelines))
+        best = accuracies.index(max(accuracies))
+        model = PipelineModel([*vectorizer, *pipelines[best].fit(counts).stages])
     finally:
         counts.unpersist()
     results = [(family, json.dumps(settings), accuracy) for (family, settings), accuracy in zip(candidates, accuracies)]
     schema = "family string, settings string, validation_accuracy double"
-    return Selection(winner, model, small_table(spark, results, schema))
-
-
-def _fit_counter(words: DataFrame) -> CountVectorizerModel:
-    columns = {"inputCol": "words", "outputCol": "counts"}
-    counter = CountVectorizer(minDF=2, vocabSize=HASHED_FEATURES, **columns).fit(words)
-    # Classifiers need one feature, even if it is always zero, to learn the class balance.
-    return counter if counter.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)
+    return Selection(candidates[best], model, small_table(spark, results, schema))

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import PHISHING
 from mailscope.functions.text import clean_corpus_text
 from mailscope.models.examples import as_examples
-from mailscope.models.mllib import tfidf_stages, tokenizer
+from mailscope.models.mllib import hashing_stages, tfidf_stages
 from mailscope.models.vectorizer import MIN_TERM_EMAILS, fetch_if_small, fit_vectorizer, to_vectors
 from mailscope.operators.corpus import of_class
 from mailscope.operators.words import NO_WORDS, top_word_lists
@@ -57,8 +56,8 @@ def _phishing_vectors(examples: DataFrame, max_dimensions: int) -> DataFrame:
     terms = fetch_if_small(fit_vectorizer(examples).select("term", "idf"), max_dimensions)
     if terms is not None:
         return to_vectors(phishing, terms, unit_length=True)
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=max_dimensions)
-    return Pipeline(stages=[tokenizer(), hashing, *tfidf_stages(MIN_TERM_EMAILS)]).fit(examples).transform(phishing)
+    hashed = Pipeline(stages=[*hashing_stages(max_dimensions), *tfidf_stages(MIN_TERM_EMAILS)])
+    return hashed.fit(examples).transform(phishing)
 
 
 def _point_id(vector: Column) -> Column:

@@ -6,15 +6,14 @@ has the same columns with both values cleaned.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import normalize_label
 from mailscope.functions.text import clean_corpus_text, text_length, word_count
-from mailscope.operators.ranking import top_rows
 from mailscope.operators.roles import as_emails
 
 SAMPLE_SIZE = 100
@@ -57,21 +56,27 @@ def combine_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     return clean_emails(reduce(DataFrame.unionByName, raw))
 
 
-def draw_sample(rows: DataFrame, *by: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Draw ``size`` rows per group without replacement.
+def draw_order(seed: int = SAMPLE_SEED) -> list[Column]:
+    """A random order of rows. It is a seeded hash of ``row_id``, so it does not depend on how they are stored."""
+    return [F.xxhash64(F.lit(seed), "row_id"), F.col("row_id")]
 
-    The draw is ordered by a seeded hash of ``row_id``, so it does not depend on how rows are stored.
+
+def leading_ids(rows: DataFrame, n: int, order: Sequence[Column | str] = ("row_id",)) -> list[int]:
+    """The first ``n`` values of ``row_id``.
+
+    Finding them reads no text, and a filter on them lets the scan skip whatever does not hold those rows.
     """
-    return top_rows(rows, size, [F.xxhash64(F.lit(seed), "row_id"), "row_id"], by).drop("rank")
+    return [row_id for (row_id,) in rows.select("row_id").orderBy(*order).take(n)]
+
+
+def first_rows(rows: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The ``n`` rows with the lowest ``row_id``, in that order."""
+    return rows.where(F.col("row_id").isin(leading_ids(rows, n))).orderBy("row_id").limit(n)
 
 
 def preview(emails: DataFrame, n_rows: int = PREVIEW_ROWS, n_characters: int = PREVIEW_CHARACTERS) -> DataFrame:
     """The first raw rows, and on the very first the start of its cleaned text."""
+    row_no = F.row_number().over(Window.orderBy("row_id"))
+    numbered = first_rows(emails, n_rows).select(row_no.alias("row_no"), "row_id", "text", "label")
     start = F.substring(clean_corpus_text(F.col("text")), 1, n_characters)
-    return top_rows(emails.select("row_id", "text", "label"), n_rows, ["row_id"]).select(
-        F.col("rank").alias("row_no"),
-        "row_id",
-        "text",
-        "label",
-        F.when(F.col("rank") == 1, start).alias("cleaned_preview"),
-    )
+    return numbered.withColumn("cleaned_preview", F.when(F.col("row_no") == 1, start))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.labels import CLASSES
 from mailscope.operators import classes, summaries, words
-from mailscope.operators.corpus import SAMPLE_SIZE, clean_emails, draw_sample
+from mailscope.operators.corpus import SAMPLE_SIZE, clean_emails, draw_order, leading_ids
 from mailscope.operators.roles import LABEL_NAMES, TEXT_NAMES, as_emails, column_named
 from mailscope.session import side_by_side
 from mailscope.sources import paths
@@ -70,8 +70,10 @@ def export_sample(rows: DataFrame, output: str, are_raw: bool = False, replace:
     Raw rows are cleaned after the draw, so only the drawn ones are. If no sample is due, ``replace``
     empties the one that an earlier run left.
     """
-    is_due = len(rows.select("row_id").take(SAMPLE_SIZE + 1)) > SAMPLE_SIZE
-    drawn = draw_sample(rows.select("row_id", "text", "label"), size=SAMPLE_SIZE if is_due else 0)
+    row_ids = leading_ids(rows, SAMPLE_SIZE + 1, draw_order())
+    is_due = len(row_ids) > SAMPLE_SIZE
+    is_drawn = F.col("row_id").isin(row_ids[:SAMPLE_SIZE] if is_due else [])
+    drawn = rows.select("row_id", "text", "label").where(is_drawn).repartition(1)
     sample = materialize(clean_emails(drawn) if are_raw else drawn, "sample")
     if is_due or (replace and paths.exists(rows.sparkSession, f"{output}/{SAMPLE_FILE}")):
         write_training_csv(sample, output, SAMPLE_FILE, replace)

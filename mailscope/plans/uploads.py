@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.operators import folders, summaries
-from mailscope.operators.corpus import SAMPLE_SIZE, draw_sample
+from mailscope.operators.corpus import SAMPLE_SIZE, draw_order
+from mailscope.operators.ranking import top_rows
 from mailscope.operators.words import NO_WORDS
 from mailscope.session import side_by_side
 from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, write_csv, write_table
@@ -59,7 +60,7 @@ def prepare_folders(uploads: DataFrame, output: str) -> DataFrame:
     statuses = uploads.select("folder").distinct().join(bound, "folder", "left").withColumn("status", status)
     is_ok, needs_sample = F.col("status") == "ok", F.col("n_rows") > SAMPLE_SIZE
     failed = statuses.where(~is_ok).select("folder", "status", "file_name", F.col("header").alias("columns"))
-    samples = draw_sample(corpus.where(needs_sample), "folder")
+    samples = top_rows(corpus.where(needs_sample), SAMPLE_SIZE, draw_order(), by=["folder"])
     side_by_side(
         uploads.sparkSession,
         lambda: write_csv(corpus.select("folder", "text", "label"), output, TRAINING_FILE),

@@ -23,7 +23,7 @@ def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two raw emails with all their columns."""
-    return _inputs.emails(spark, data_dir, spread=False).orderBy("row_id").limit(corpus.PREVIEW_ROWS)
+    return corpus.first_rows(_inputs.emails(spark, data_dir, spread=False))
 
 
 def cleaned_preview(spark: SparkSession, data_dir: str) -> DataFrame:

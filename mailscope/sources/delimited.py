@@ -46,9 +46,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     header = lines.where(~F.col("line").isin(b"", b"\r")).first()
     separator = decoders.SEPARATORS[decoders.choose_separator(path, header.line.decode("latin-1") if header else "")]
-    pieces = materialize(_parse_blocks(lines, separator, _flipping_blocks(lines, separator)), "records")
+    flipping_blocks = _flipping_blocks(lines, separator)
+    pieces = materialize(_parse_blocks(lines, separator, flipping_blocks), "records")
     is_cut = F.col("starts_inside") | F.col("ends_inside")
     whole = pieces.where(~is_cut).drop("starts_inside", "ends_inside")
+    if not any(flipping_blocks.values()):
+        return whole
     return whole.unionByName(_glue(pieces.where(is_cut)), allowMissingColumns=True)
 
 

@@ -60,7 +60,7 @@ class VerdictWindowsStream:
     def start(self, requests: DataFrame, scorer: Scorer, every: str | None = None) -> StreamingQuery:
         """Start on a stream of requests."""
         return runner.start_on_first_deliveries(
-            requests, ["request_id"], self._judge, scorer, self._count, self.output, every
+            requests, ["request_id"], self._assess, scorer, self._count, self.output, every
         )
 
     def read(self) -> DataFrame:
@@ -71,7 +71,7 @@ class VerdictWindowsStream:
         """The requests that were not counted, with the ``reason``."""
         return self._set_aside.read()
 
-    def _judge(self, requests: DataFrame, scorer: Scorer) -> DataFrame:
+    def _assess(self, requests: DataFrame, scorer: Scorer) -> DataFrame:
         sent_at = F.col("sent_at")
         reason = F.when(sent_at.isNull(), "no sent_at").when(F.col("logged_at") > sent_at + self.max_delay, "late")
         set_aside = F.when(reason.isNotNull(), F.struct("*", reason.alias("reason")))

@@ -61,22 +61,22 @@ def start_batches(
 def start_on_first_deliveries(
     deliveries: DataFrame,
     key: Sequence[str],
-    judge: Callable[[DataFrame, Scorer], DataFrame],
+    assess: Callable[[DataFrame, Scorer], DataFrame],
     scorer: Scorer,
     on_batch: Callable[[DataFrame, int], None],
     output: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Start a stream that hands each ``key`` to ``on_batch`` once, after ``judge(rows, scorer)`` scored it.
+    """Start a stream that hands each ``key`` to ``on_batch`` once, after ``assess(rows, scorer)`` scored it.
 
     With a broadcast model the rows are scored where they are read, so no message is shuffled or cached.
     A larger model is joined to the messages' words, which can be done only inside a batch.
     """
     if scorer.is_broadcast:
-        return start_batches(_first_deliveries(judge(deliveries, scorer), key), on_batch, output, every)
+        return start_batches(_first_deliveries(assess(deliveries, scorer), key), on_batch, output, every)
 
     def on_unscored_batch(batch: DataFrame, batch_id: int) -> None:
-        on_batch(materialize(judge(batch, scorer), "verdicts"), batch_id)
+        on_batch(materialize(assess(batch, scorer), "verdicts"), batch_id)
 
     return start_batches(_first_deliveries(deliveries, key), on_unscored_batch, output, every)
 

@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from mailscope.models.store import load_current
 from mailscope.operators.skew import salted_lookup
 from mailscope.queries import analysis, cleaning, preparation, scoring
-from mailscope.sources.tables import read_table
+from mailscope.sources.stored import KeyedTable
+from mailscope.sources.tables import read_table, stream_table
+from mailscope.streaming.requests import PhishingBurstsStream
 from tests import awkward
 from tests.helpers import write_tables
 
@@ -87,6 +90,29 @@ def test_label_reports_do_not_read_the_text(plan_of, query):
     assert "text#" not in plan_of(query)
 
 
+@pytest.mark.parametrize("query", [cleaning.dataset_preview, cleaning.head_rows])
+def test_previews_fetch_their_rows_with_a_pushed_filter(plan_of, query):
+    assert "PushedFilters: [In(row_id" in plan_of(query)
+
+
+def test_request_streams_shuffle_verdicts_and_not_messages(spark, many_files, tmp_path, capsys):
+    requests = stream_table(spark, many_files, "predict_requests")
+    query = PhishingBurstsStream(spark, str(tmp_path)).start(requests, load_current(spark, many_files))
+    query.awaitTermination()
+    query.explain()
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "from_json(" in before_shuffle and "payload" not in after_shuffle
+
+
+def test_a_table_with_few_updates_is_read_without_shuffling_it(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    table, rows = KeyedTable(spark, str(tmp_path), "id"), spark.range(50_000).selectExpr("id", "md5(id || '') AS text")
+    table.upsert(rows)
+    table.upsert(rows.where("id < 3"))
+    table.read().explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_a_single_small_file_is_dealt_out(spark, small_dir):
     assert read_table(spark, small_dir, "emails").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 

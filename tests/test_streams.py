@@ -1,6 +1,7 @@
 """Streams give the batch result however their rows are ordered, cut into batches and interrupted."""
 
 import random
+from datetime import timedelta
 from itertools import count
 
 import pytest
@@ -12,7 +13,7 @@ from mailscope.queries.sql import duckdb_sql
 from mailscope.sources.stored import KeyedTable
 from mailscope.sources.tables import stream_table
 from mailscope.streaming.emails import ModelUpdateStream, TopWordsStream
-from mailscope.streaming.requests import ScoringStream, VerdictWindowsStream
+from mailscope.streaming.requests import PhishingBurstsStream, ScoringStream, VerdictWindowsStream
 from tests import awkward
 from tests.helpers import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 
@@ -83,6 +84,24 @@ def test_a_word_can_enter_the_ranking_late(spark, tmp_path):
     assert job.read().collect() == [(1, "late", 3)]
 
 
+def test_late_requests_extend_and_join_stored_runs(spark, awkward_dir, tmp_path):
+    # A made-up lure.
+    lure = dict(caller_id=1, logged_at=awkward.START, payload='{"email_text": "Claim your urgent prize"}')
+    job, scorer = PhishingBurstsStream(spark, f"{tmp_path}/out"), load_current(spark, awkward_dir)
+
+    def at(minute):
+        return awkward.START + timedelta(minutes=minute)
+
+    for minutes, bursts in [
+        ([10, 11, 12, 32, 33, 34, 500, 501], [(10, 12, 3), (32, 34, 3)]),
+        ([22], [(10, 34, 7)]),
+        ([0, 22, 511], [(0, 34, 8), (500, 511, 3)]),
+    ]:
+        folder = write_tables(tmp_path, predict_requests=[dict(lure, request_id=m, sent_at=at(m)) for m in minutes])
+        job.start(stream_table(spark, folder, "predict_requests"), scorer).awaitTermination()
+        assert_same_rows(job.read().collect(), [(1, at(first), at(last), n) for first, last, n in bursts])
+
+
 def test_the_published_model_has_its_priors(spark, awkward_dir, tmp_path):
     job = ModelUpdateStream(spark, str(tmp_path))
     job.start(stream_table(spark, awkward_dir, "emails")).awaitTermination()
