@@ -13,8 +13,9 @@ from mailscope.functions.labels import CLASSES
 from mailscope.functions.numeric import sum_if
 from mailscope.operators.classes import MIN_CLOUD_CHARACTERS, joined_length
 from mailscope.operators.corpus import of_class
+from mailscope.operators.ranking import top_rows
 from mailscope.operators.summaries import CLOUD_WORDS
-from mailscope.operators.words import adjacent_words, most_frequent, occurrences
+from mailscope.operators.words import adjacent_words
 from mailscope.sources.scratch import materialize
 
 # Common English words that word clouds leave out. None has an apostrophe, since cleaned text has none.
@@ -32,7 +33,10 @@ MIN_ASSOCIATION = 30.0
 
 
 def cloud_phrases(corpus: DataFrame, n: int = CLOUD_WORDS, min_association: float = MIN_ASSOCIATION) -> DataFrame:
-    """Each class's ``n`` leading entries. A phrase takes its occurrences away from both its words."""
+    """Each class's ``n`` leading entries. A phrase takes its occurrences away from both its words.
+
+    Ties go to the entry of the earlier email, and within one email to the alphabet.
+    """
     neighbours = materialize(_count_neighbours(of_class(corpus, *CLASSES)), "word-neighbours")
     class_words = _words_per_class(neighbours)
     shown = of_class(neighbours, *class_words).where("is_shown")
@@ -51,13 +55,13 @@ def cloud_phrases(corpus: DataFrame, n: int = CLOUD_WORDS, min_association: floa
     entries = (
         vocabulary.where(F.col("word") == F.col("entry"))
         .drop("word")
-        .unionByName(phrases.select("label", F.inline(moves), "first_seen"))
+        .unionByName(phrases.select("label", F.inline(moves), "first_row_id"))
         .groupBy("label", "entry")
         .agg(*_merged_occurrences())
         .where(F.col("n") > 0)
     )
     weight = F.col("n") / F.max("n").over(Window.partitionBy("label"))
-    return most_frequent(entries, n, "label").select(
+    return top_rows(entries, n, [F.desc("n"), "first_row_id", "entry"], by=["label"]).select(
         "label", "rank", "entry", F.col("entry").contains(" ").alias("is_phrase"), "n", weight.alias("weight")
     )
 
@@ -68,7 +72,7 @@ def _singular(word: Column) -> Column:
 
 
 def _merged_occurrences() -> list[Column]:
-    return [F.sum("n").alias("n"), F.min("first_seen").alias("first_seen")]
+    return [F.sum("n").alias("n"), F.min("first_row_id").alias("first_row_id")]
 
 
 def _count_neighbours(corpus: DataFrame) -> DataFrame:
@@ -83,7 +87,11 @@ def _count_neighbours(corpus: DataFrame) -> DataFrame:
         .withColumn("is_shown", ~F.col("word").isin(CLOUD_STOP_WORDS))
         .withColumn("stem", F.when(is_pair, _singular(next_word)))
         .groupBy("label", "word", "is_shown", "stem")
-        .agg(*occurrences(), F.bool_or(next_word == stem).alias("has_singular"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("row_id").alias("first_row_id"),
+            F.bool_or(next_word == stem).alias("has_singular"),
+        )
         .withColumn("next_word", F.when(F.col("has_singular"), stem).otherwise(F.concat(stem, F.lit("s"))))
         .drop("stem", "has_singular")
     )
@@ -104,7 +112,7 @@ def _fold_plurals(neighbours: DataFrame) -> DataFrame:
         {
             "entry": F.min("word").over(both_forms),
             "n": F.sum("n").over(both_forms),
-            "first_seen": F.min("first_seen").over(both_forms),
+            "first_row_id": F.min("first_row_id").over(both_forms),
         }
     )
 
