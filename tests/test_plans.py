@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailscope.models.store import load_current
+from mailscope.operators.folders import folder_corpus
 from mailscope.operators.skew import salted_lookup
 from mailscope.queries import analysis, cleaning, preparation, scoring
 from mailscope.sources.stored import KeyedTable
@@ -125,3 +126,23 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, configure):
     assert sorted(joined.collect()) == sorted(rows.join(lookup, "key", "left").collect())
     sizes = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.count("value"))
     assert max(size for _, size, _ in sizes.collect()) < 7000
+
+
+def test_the_records_of_a_dominant_upload_are_split_between_tasks(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    records = spark.range(20_000).selectExpr(
+        "if(id % 50 = 0, id div 50, 0) AS file_id", "id AS record_no", "array(md5(id || ''), '1') AS cells"
+    )
+    bound = spark.range(400).selectExpr(
+        "id AS file_id", "id || '' AS folder", "'dataset' AS file_name", "1 AS n_rows", "0 AS text_at", "1 AS label_at"
+    )
+    corpus = folder_corpus(bound, records)
+    assert len(corpus.collect()) == 20_000
+    corpus.explain()
+    assert "skew=true" in capsys.readouterr().out
