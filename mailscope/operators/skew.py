@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
+MIN_ROWS_PER_SALT = 128
+MAX_HOT_KEYS = 100_000
 
 
 def salt(by: Column | str) -> Column:
@@ -26,3 +28,24 @@ def salted_lookup(
     salted = rows.withColumn("_salt", salt(salt_by))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def counted_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], count: str, salt_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`salted_lookup`, for a stored ``lookup`` whose column ``count`` says how many rows each key has.
+
+    Only keys with more than one in ``MAX_HOT_KEYS`` of the rows are split. There cannot be more than that many,
+    so their hashes are broadcast, and ``rows`` is read and shuffled once.
+    """
+    rows_per_salt = max(MIN_ROWS_PER_SALT, (lookup.agg(F.sum(count)).first()[0] or 0) / MAX_HOT_KEYS)
+    hot = lookup.where(F.col(count) > rows_per_salt).groupBy(F.xxhash64(*on).alias("_hot"))
+    hot = F.broadcast(hot.agg(F.ceil(F.max(count) / rows_per_salt).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, number: Column) -> DataFrame:
+        marked = side.withColumn("_hot", F.xxhash64(*on)).join(hot, "_hot", "left")
+        return marked.withColumn("_salt", number).drop("_hot", "_salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.pmod(F.xxhash64(salt_by), salts)).join(copies, [*on, "_salt"], how).drop("_salt")
