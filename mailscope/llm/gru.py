@@ -18,6 +18,8 @@ WINDOW = 32
 
 _LANES = 256
 _MIN_STEPS = 64
+# Gradients below this share of what one token gives are not scaled up to full steps, as those of rare words are noise.
+_DAMPING = 0.05
 
 
 class Network:
@@ -162,7 +164,7 @@ class Trainer:
             self.mean += 0.1 * (gradient - self.mean)
             self.square += 0.01 * (gradient * gradient - self.square)
             rate = self.rate * (1 - 0.99**self.n_steps) ** 0.5 / (1 - 0.9**self.n_steps)
-            self.network.flat -= rate * self.mean / (np.sqrt(self.square) + 0.5 / (WINDOW * n_lanes))
+            self.network.flat -= rate * self.mean / (np.sqrt(self.square) + _DAMPING / (WINDOW * n_lanes))
 
 
 def _softmax(
