@@ -48,7 +48,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's bytes and tokens, and whether it exceeds the context. The folder defaults to ``TOKENIZER_DIR``."""
+    """Each document's bytes and tokens, and if it exceeds the context. The folder defaults to ``TOKENIZER_DIR``."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     counts = count_tokens(_documents(spark, data_dir), file, drops_white_space=True)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")

@@ -21,7 +21,7 @@ TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "user"
 
 _MARKER = r"(?md)(?:^|\G)[ \t]*+>[ \t]*+"
-_ATTRIBUTION = r"(?mdi)^(>*+)[^\n]{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió)[ \t]*+:[ \t]*+\n(?=(?:\1\n)*+\1>)"
+_ATTRIBUTION = r"(?mdi)^(>*+).{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió)[ \t]*+:[ \t]*+\n(?=(?:\1\n)*+\1>)"
 _ORIGINAL_MESSAGE = r"(?mdi)^-{2,}+ ?Original Message ?-{2,}+[ \t]*+\n(?:(?:From|Sent|Date|To|Cc|Subject):.*+\n)*+"
 _PASSAGE = r"(?md)^(>*+).++(?:\n\1(?!>).++)*+"
 _QUOTED_LINES = r"(?md)^(?:>.*+\n*+)++"
@@ -141,7 +141,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _places(links: DataFrame) -> DataFrame:
-    """Follow each reply up to its root ``ancestor``, counting the ``turn`` and noting the nearest start of a ``branch``.
+    """Follow each reply up to its root ``ancestor``, counting the ``turn`` and noting where its ``branch`` starts.
 
     Each pass lets a reply take over what its ancestor knows, which doubles how far it has come.
     """
