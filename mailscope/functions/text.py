@@ -44,7 +44,7 @@ _TWO_OR_MORE_SPACES = "   *"
 _ADDRESS = r"(?<!\S)\S*?@\S*"
 # The tag patterns capture what follows an unclosed "<", so that it is scanned once and then put back.
 _CORPUS_TAG = r"<(?:(?>[^>\n]*)>|(?<=(<))([^>\n]*))"
-_SCORING_TAG = r"<(?:(?>[^>]+)>|(?<=(<))([^>]*+\z))"
+_SCORING_TAG = r"<(?!>)(?:(?>[^>]+)>|(?<=(<))([^>]*+\z))"
 
 _Step = Callable[[Column], Column]
 

@@ -21,6 +21,8 @@ TEXTS = [
     ("a<b\nc>d", "ab cd", "a d"),
     ("a<b\rc>d", "ad", "a d"),
     ("x<>y", "xy", "x y"),
+    ("Return-Path: <> see www.<b>bank</b>.com", "returnpath see", "return path see www bank com"),
+    ("<> http://<br>x", "", "http x"),
     ("if a < b and c > d", "if a d", "if a d"),
     ("www.x.example<unclosed tail", "tail", "url token tail"),
     ("12345 !!!", "", ""),

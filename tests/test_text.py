@@ -1,3 +1,5 @@
+import random
+import re
 import time
 
 from hypothesis import given, settings
@@ -59,6 +61,16 @@ def test_cleaners_agree_with_sql_on_random_text(spark, tmp_path_factory, rng):
         assert_matches_sql(query(spark, folder), duckdb_sql(query.__name__), folder)
 
 
+def test_the_scoring_cleaner_follows_its_plain_rules_on_text_full_of_tags(spark):
+    def plainly(raw):
+        marked = re.sub(r"(?:https?://|www\.)\S+", " url token ", re.sub("<[^>]+>", " ", raw.lower()))
+        return re.sub("[^a-z]+", " ", marked).strip()
+
+    rng, pieces = random.Random(1), [*PIECES, "<>", "<>", "<b>", "</b>", "http://"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(16))) for _ in range(50_000)]
+    assert evaluate(spark, text.clean_scoring_text, texts) == list(map(plainly, texts))
+
+
 def test_hostile_text_takes_linear_time(spark):
     # Made-up floods. A pattern that rescans them would need hours.
     floods = [piece * 1_000_000 for piece in ("<", "a", " ", "w", "<a")]
