@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.llm.blocks import Texts, Words, lists
-from mailscope.llm.documents import id_and_text, map_blocks, one_row_per_id
+from mailscope.llm.bloom import BloomFilter
+from mailscope.llm.documents import drop_few, id_and_text, join_few, map_blocks, one_row_per_id
 from mailscope.operators.skew import counted_lookup
 from mailscope.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_MAX_FILTER_SLOTS = 1 << 22
-_FILTER_SHIFTS = (40, 46, 52, 58)
-
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -65,8 +63,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     items = materialize(items, "benchmark")
     grams = items.select("item_id", F.size("grams").alias("n_grams"), F.posexplode("grams").alias("place", "gram"))
 
-    hits = map_blocks(texts, partial(_hits, rule, _bloom_filter(grams)), "doc_id long, gram long, at int")
-    hits = materialize(hits, "seed-hits")
+    known = BloomFilter.of(grams, F.col("gram"))
+    hits = materialize(map_blocks(texts, partial(_hits, rule, known), "doc_id long, gram long, at int"), "seed-hits")
     seeds = materialize(_seeds(grams, hits, max(rule.rare_count, rule.rare_rate * texts.count()), rule), "seeds")
     pairs = counted_lookup(hits, seeds, ["gram"], "n_hits", "doc_id").groupBy("doc_id", "item_id")
     pairs = materialize(pairs.agg(F.sort_array(F.collect_list("at")).alias("seeds")), "seeded-pairs")
@@ -75,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     suspects = counted_lookup(pairs, wanted, ["item_id"], "count", "doc_id").groupBy("doc_id")
     suspects = suspects.agg(F.collect_list(F.struct("item_id", "words", "seeds")).alias("items"))
     schema = "doc_id long, item_id long, item_words int, score int, end_word long"
-    aligned = map_blocks(texts.join(materialize(suspects, "suspects"), "doc_id"), _align, schema)
+    aligned = map_blocks(join_few(texts, suspects), _align, schema)
 
     n_words = F.col("item_words")
     needed = F.greatest(rule.min_similarity * n_words, F.least(n_words, F.lit(rule.min_words)))
@@ -86,8 +84,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_leaks` finds nothing, with all their columns."""
     docs = one_row_per_id(docs)
-    leaking = find_leaks(docs, benchmark, rule).select("doc_id")
-    return docs.join(materialize(leaking, "leaking"), "doc_id", "left_anti")
+    return drop_few(docs, find_leaks(docs, benchmark, rule))
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -119,24 +116,12 @@ def _item_words(rule: LeakRule, block: pa.RecordBatch) -> dict:
     }
 
 
-def _bloom_filter(grams: DataFrame) -> np.ndarray:
-    """At most 32 MB of 64-bit slots. A hash's low bits choose the slot, and its high bits four bits of that."""
-    slots = np.zeros(min(2 << grams.count().bit_length(), _MAX_FILTER_SLOTS), np.int64)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-    filled = grams.groupBy(F.col("gram").bitwiseAND(len(slots) - 1)).agg(F.bit_or(bits)).toArrow()
-    slots[filled[0].to_numpy()] = filled[1].to_numpy()
-    return slots
-
-
-def _hits(rule: LeakRule, slots: np.ndarray, block: pa.RecordBatch) -> dict:
+def _hits(rule: LeakRule, known: BloomFilter, block: pa.RecordBatch) -> dict:
     words = _words(block["text"])
     first, grams = words.ngrams(rule.seed_words)
-    grams = grams.view(np.int64)
-    for shift in _FILTER_SHIFTS:
-        passes = np.flatnonzero(slots[grams & len(slots) - 1] >> (grams >> shift & 63) & 1)
-        first, grams = first[passes], grams[passes]
-    text = words.text[first]
-    return {"doc_id": block["doc_id"].take(text), "gram": grams, "at": first - words.offsets[text]}
+    hits = known.passing(grams := grams.view(np.int64))
+    text = words.text[first[hits]]
+    return {"doc_id": block["doc_id"].take(text), "gram": grams[hits], "at": first[hits] - words.offsets[text]}
 
 
 def _seeds(grams: DataFrame, hits: DataFrame, rare_hits: float, rule: LeakRule) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.llm.blocks import GOLDEN, Texts, Words, group_starts
-from mailscope.llm.documents import id_and_text, map_blocks, one_row_per_id
+from mailscope.llm.documents import drop_few, id_and_text, map_blocks, one_row_per_id
 from mailscope.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -82,8 +82,7 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns and one row per ``doc_id``."""
     docs = one_row_per_id(docs)
-    rejected = judge_quality(docs, labels, **options).where(~F.col("kept")).select("doc_id")
-    return docs.join(materialize(rejected, "rejected"), "doc_id", "left_anti")
+    return drop_few(docs, judge_quality(docs, labels, **options).where(~F.col("kept")))
 
 
 def calibrate(scored: DataFrame) -> float:
