@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.text import clean_scoring_text, is_blank
+from mailscope.serving import strict_json
+
+# The helper travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(strict_json)
 
 # The errors that a rejected request is answered with.
 INVALID_PAYLOAD = "Invalid payload"
 EMPTY_TEXT = "Empty email text"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's JSON reader gives up at names of 50,000 characters, numbers of 1,000 digits and a depth of 1,000.
+_SURELY_READ_BYTES = 50_000
+_LONG_NUMBER_OR_DEEP = r"(?<![-+.0-9eE])[-+.0-9eE]{990}|\A(?:[^\[{]*+[\[{]){990}+"
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -23,6 +32,9 @@ def validate(requests: DataFrame) -> DataFrame:
     element of a list whose second element holds the payload's own hash: that element is reached only
     if nothing trails the object, and a payload cannot forge it. The member is read as a variant,
     because reading it as a string would also accept numbers and lists.
+
+    That reader also has limits on lengths and depth. A rejected payload that may have met one is read again
+    without them; no other payload leaves the JVM.
     """
     payload = F.col("payload")
     seal = F.xxhash64(payload).cast("string")
@@ -33,10 +45,13 @@ def validate(requests: DataFrame) -> DataFrame:
     is_valid = (F.get("_parsed", 1)["seal"] == seal) & (F.schema_of_variant(member) == "STRING")
     decoded = F.when(is_valid, member.try_cast("string"))
     text = F.col("email_text")
+    is_beyond_limits = (F.octet_length(payload) >= _SURELY_READ_BYTES) | payload.rlike(_LONG_NUMBER_OR_DEEP)
+    reread = F.coalesce(text, _read_without_limits(F.when(text.isNull() & is_beyond_limits, payload)))
     return (
         requests.withColumn("_parsed", parsed)
         # Filters stop at a generator. Without it, each filter on the result would parse the JSON again.
         .select(*requests.columns, F.explode(F.array(decoded)).alias("email_text"))
+        .select(*requests.columns, F.explode(F.array(reread)).alias("email_text"))
         .withColumn("error", F.when(text.isNull(), INVALID_PAYLOAD).when(is_blank(text), EMPTY_TEXT))
     )
 
@@ -55,3 +70,12 @@ def accepted(rows: DataFrame) -> DataFrame:
 def distinct_messages(requests: DataFrame) -> DataFrame:
     """The cleaned text of each accepted request, once. Copies collapse before the shuffle."""
     return accepted(to_messages(requests)).dropDuplicates(["request_id"])
+
+
+def _read_without_limits(payload: Column) -> Column:
+    @F.arrow_udf("string")
+    def reread(payloads: pa.Array) -> pa.Array:
+        texts = (payload and strict_json.string_member(payload, "email_text") for payload in payloads.to_pylist())
+        return pa.array(texts, pa.string())
+
+    return reread(F.make_valid_utf8(payload))
