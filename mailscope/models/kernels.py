@@ -9,8 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A packed batch of examples. ``term`` lists the term occurrences of one example after another, and ``size``
-# says how many each has. An example's score is its ``offset`` plus ``scale`` times their summed idf * weight.
-PACKED_TYPES = {"label": "i1", "offset": "f8", "scale": "f8", "size": "i4", "term": "i4"}
+# says how many each has. An example's score is the intercept plus ``scale`` times their summed idf * weight.
+PACKED_TYPES = {"label": "i1", "scale": "f8", "size": "i4", "term": "i4"}
+
+# The Dirichlet prior of a topic's words and of an email's topics, and how often an email's topics are refined.
+_TOPIC_PRIOR = 0.1
+_TOPIC_REFINEMENTS = 10
 
 
 class WordCounts:
@@ -70,24 +74,12 @@ def feature_lists(texts: pa.Array, terms: pa.RecordBatch, unit_length: bool) ->
     return _grouped(pa.StructArray.from_arrays(fields, ["term", "n", "feature", "weight"]), message, len(texts))
 
 
-def sparse_vectors(texts: pa.Array, terms: pa.RecordBatch, unit_length: bool) -> pa.StructArray:
-    """Each message's features as MLlib stores a sparse vector. ``terms`` must be in alphabetical order.
-
-    Values keep single precision, so vectors that differ only by rounding errors come out equal.
-    """
-    message, term, _, feature = WordCounts(texts).features(terms, unit_length)
-    entries = term.astype(np.int32), feature.astype(np.float32).astype(np.float64)
-    lists = [_grouped(pa.array(values), message, len(texts)) for values in entries]
-    fields = [np.zeros(len(texts), np.int8), np.full(len(texts), len(terms), np.int32), *lists]
-    return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
-
-
 def pack_examples(examples: pa.RecordBatch, terms: pa.RecordBatch) -> pa.RecordBatch:
-    """Pack ``text, label, other_score, other_square`` rows into one row, scaled to unit length."""
+    """Pack ``text, label`` rows into one row, scaled to unit length."""
     message, term, n, feature = WordCounts(examples["text"]).features(terms, unit_length=False)
-    length = np.sqrt(np.bincount(message, feature * feature, len(examples)) + examples["other_square"].to_numpy())
+    length = np.sqrt(np.bincount(message, feature * feature, len(examples)))
     scale, size = 1 / np.where(length > 0, length, 1), np.bincount(message, n, len(examples))
-    arrays = examples["label"], scale * examples["other_score"].to_numpy(), scale, size, np.repeat(term, n)
+    arrays = examples["label"], scale, size, np.repeat(term, n)
     return pa.record_batch(
         {name: [np.asarray(array, dtype).tobytes()] for (name, dtype), array in zip(PACKED_TYPES.items(), arrays)}
     )
@@ -95,22 +87,125 @@ def pack_examples(examples: pa.RecordBatch, terms: pa.RecordBatch) -> pa.RecordB
 
 def feature_sums(packed: pa.StructScalar, idf: np.ndarray, point: np.ndarray) -> np.ndarray:
     """The sum of each term's features."""
-    *_, scale, size, term = _unpack(packed)
+    _, scale, size, term = _unpack(packed)
     return idf * np.bincount(term, np.repeat(scale, size), len(idf))
 
 
 def logistic_sums(packed: pa.StructScalar, idf: np.ndarray, point: np.ndarray) -> np.ndarray:
     """The summed gradient of the logistic loss at ``point`` (weights, then intercept), and that loss."""
-    label, offset, scale, size, term = _unpack(packed)
+    label, scale, size, term = _unpack(packed)
     sums = np.zeros(len(label))
     sums[size > 0] = np.add.reduceat((idf * point[:-1]).take(term), (np.cumsum(size) - size)[size > 0])
-    score = scale * sums + offset + point[-1]
+    score = scale * sums + point[-1]
     softplus = np.logaddexp(0, score)
     residual = np.exp(score - softplus) - label
     by_weight = idf * np.bincount(term, np.repeat(scale * residual, size), len(idf))
     return np.append(by_weight, [residual.sum(), (softplus - label * score).sum()])
 
 
+class Entries:
+    """A batch of sparse ``rows``, with one ``row`` number, ``value`` and line of ``vectors`` per feature.
+
+    The vectors come with the features, or are looked up in a table of ``term`` and ``vector``.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, table: pa.Table | None = None) -> None:
+        features = batch["features"].flatten()
+        self.rows, self.sizes = batch.drop_columns("features"), pc.list_value_length(batch["features"]).to_numpy()
+        self.row, self.value = np.repeat(np.arange(len(batch)), self.sizes), features.field("feature").to_numpy()
+        self.terms = features.field("term").dictionary_encode()
+        if table is not None:
+            place = pc.index_in(self.terms.dictionary, table["term"]).take(self.terms.indices)
+            self.vectors = as_matrix(table["vector"]).take(place.to_numpy(), axis=0)
+        elif "vector" in features.type.names:
+            self.vectors = as_matrix(features.field("vector"))
+
+    def per_row(self, of_entries: np.ndarray) -> np.ndarray:
+        """Sum what is given per entry within each row."""
+        return np.add.reduceat(of_entries, np.cumsum(self.sizes) - self.sizes)
+
+    def sums(self, vectors: np.ndarray, figures: np.ndarray) -> pa.RecordBatch:
+        """One row per term with its entries' summed ``vectors``, and one per column of ``figures`` with its sum."""
+        term, n_terms, n_figures = self.terms.indices.to_numpy(), len(self.terms.dictionary), figures.shape[1]
+        columns = [np.append(np.bincount(term, column, n_terms), figures.sum(axis=0)) for column in vectors.T]
+        return pa.record_batch(
+            {
+                "term": pa.concat_arrays([self.terms.dictionary, pa.nulls(n_figures, self.terms.dictionary.type)]),
+                "figure": np.arange(-n_terms, n_figures, dtype=np.int32).clip(-1),
+                "n_rows": np.bincount(term, minlength=n_terms + n_figures),
+                "vector": as_lists(np.column_stack(columns)),
+            }
+        )
+
+
+def plain_features(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's value, and no figures."""
+    return entries.value[:, None], np.zeros((len(entries.rows), 0))
+
+
+def logistic_residuals(intercept: float, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's part of the gradient of the logistic loss, and each row's residual and loss."""
+    label, score = entries.rows["label"].to_numpy(), entries.per_row(entries.value * entries.vectors[:, 0]) + intercept
+    softplus = np.logaddexp(0, score)
+    residual = np.exp(score - softplus) - label
+    return (entries.value * residual[entries.row])[:, None], np.column_stack([residual, softplus - label * score])
+
+
+def seed_centres(seeds: list[int], entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`nearest_centres`, with each cluster holding only the ``point`` that is its seed."""
+    members = entries.rows["point"].to_numpy()[:, None] == seeds
+    # No two points of unit length are further apart than this.
+    cost = 4.0 * entries.rows["n"].to_numpy()
+    return entries.value[:, None] * members[entries.row], np.column_stack([members.argmax(axis=1), cost, members])
+
+
+def nearest_centres(sizes: np.ndarray, squares: np.ndarray, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Add ``n`` copies of each point of unit length to the sum of its nearest cluster.
+
+    The clusters are given by their sums, sizes and those sums' squared lengths. A point's figures are its cluster, its
+    copies' squared distances, and what it adds to each size.
+    """
+    products, divisor = entries.per_row(entries.value[:, None] * entries.vectors), np.maximum(sizes, 1)
+    distances = np.where(sizes > 0, 1 - 2 * products / divisor + squares / divisor**2, np.inf).clip(0)
+    nearest, n = distances.argmin(axis=1), entries.rows["n"].to_numpy()
+    members = np.eye(len(sizes))[nearest] * n[:, None]
+    return entries.value[:, None] * members[entries.row], np.column_stack([nearest, n * distances.min(axis=1), members])
+
+
+def seed_topics(seeds: list[int], n_emails: int, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`expected_topics`, with each topic half its seed ``email`` and half the whole corpus."""
+    shares = (1 + n_emails * (entries.rows["email"].to_numpy()[:, None] == seeds)) / (2 * len(seeds))
+    counts = entries.value[:, None] * shares[entries.row]
+    return counts, entries.per_row(counts)
+
+
+def expected_topics(totals: np.ndarray, n_terms: int, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Share out each entry's count among the topics, given their earlier counts, and sum the shares of each email."""
+    fits = _exp_digamma(entries.vectors.astype(np.float32) + _TOPIC_PRIOR)
+    fits /= _exp_digamma(totals + n_terms * _TOPIC_PRIOR)
+    of_email = np.ones((len(entries.rows), len(totals)), np.float32)
+    for _ in range(_TOPIC_REFINEMENTS):
+        counts = fits * np.repeat(_exp_digamma(of_email + _TOPIC_PRIOR), entries.sizes, axis=0)
+        counts *= (entries.value / np.einsum("et->e", counts)).astype(np.float32)[:, None]
+        of_email = entries.per_row(counts)
+    return counts, of_email.astype(np.float64)
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """The exponential of the digamma function, by three steps of its recurrence and then its expansion."""
+    return (x + 2.5 + 1 / (24 * (x + 2.5))) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """At least one list, all of one length, as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def as_batch(table: pa.Table) -> pa.RecordBatch:
     """A table as one contiguous batch, also if it is empty."""
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)

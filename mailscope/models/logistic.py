@@ -1,38 +1,42 @@
 """Logistic regression on TF-IDF features, fitted to its optimum, in the form that scoring loads.
 
-Tasks sum the gradient over cached, packed features, and L-BFGS takes the steps. MLlib's solver rescales
+Tasks sum the gradient over features that are built once, and L-BFGS takes the steps. MLlib's solver rescales
 features internally; with the penalty on unscaled weights it is still far from the optimum after 400
 passes, where this one needs about 30.
 
-Only one block of terms is in memory at a time. Most vocabularies are a single block. A larger one stays
-a table, and its blocks are fitted in turn until none can improve, which reaches the same optimum.
+The search is the same at every size. Weights that pass a size check are an array in memory. Larger ones stay a
+table, and the search then sees only their coordinates along the gradients so far.
 """
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.models import kernels, lbfgs
 from mailscope.models.examples import class_sizes
-from mailscope.models.scorer import Model, Scorer
 from mailscope.models.store import add_release
-from mailscope.models.vectorizer import MAX_VOCABULARY_BYTES, fit_vectorizer
+from mailscope.models.term_matrix import TermMatrix, fits_in_memory, with_features
+from mailscope.models.vectorizer import fit_vectorizer
 from mailscope.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 PENALTY = 0.00005
-BLOCK_TERMS = 2_000_000
+MAX_PASSES = 1000
 
 _MAX_COLLECTED_SUMS = 4_000_000
+# A vector with less than this share of its squared length outside the known directions brings no new one.
+_MIN_NEW_SHARE = 1e-8
+
+
+class NotConvergedError(RuntimeError):
+    """A fit stopped short of its optimum."""
 
 
 @dataclass(frozen=True)
@@ -41,94 +45,74 @@ class LogisticFit:
 
     terms: DataFrame
     intercept: float
-    n_passes: int = 0
-    converged: bool = False
+    n_passes: int
+    converged: bool
 
-    def save(self, model_dir: str) -> None:
-        """Save as the next release in a model folder. The release records whether the fit converged."""
+    def save(self, model_dir: str, as_candidate: bool = False) -> None:
+        """Save as the next release in a model folder. Only a candidate that serves nobody may be unconverged."""
+        if not (self.converged or as_candidate):
+            raise NotConvergedError(f"The fit had not converged after {self.n_passes} passes, so it is not released.")
         add_release(self.terms, self.intercept, True, model_dir, converged=self.converged, n_passes=self.n_passes)
 
 
 def fit(
-    examples: DataFrame,
-    penalty: float = PENALTY,
-    tolerance: float = 1e-9,
-    max_passes: int = 5000,
-    block_terms: int = BLOCK_TERMS,
+    examples: DataFrame, penalty: float = PENALTY, tolerance: float = 1e-9, max_passes: int = MAX_PASSES
 ) -> LogisticFit:
-    """Minimize the mean logistic loss plus ``penalty`` times the sum of squared weights."""
-    n_examples = class_sizes(examples).require_both().total
-    terms = materialize(fit_vectorizer(examples, n_examples).select("term", "idf", F.lit(0.0).alias("weight")), "terms")
-    n_terms, n_bytes = terms.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("term")))).first()
-    n_blocks = math.ceil(max(1, n_terms / block_terms, n_bytes / MAX_VOCABULARY_BYTES))
-
-    latest, block, n_settled = LogisticFit(terms, intercept=0.0), 0, 0
-    while not latest.converged and latest.n_passes < max_passes:
-        in_block = F.pmod(F.xxhash64("term"), F.lit(n_blocks)) == block % n_blocks
-        own = latest.terms.where(in_block).toArrow()
-        others = latest.terms.where(~in_block) if n_blocks > 1 else None
-        with _PackedFeatures(examples, n_examples, own, others) as features:
-            start = np.append(own["weight"].to_numpy(), latest.intercept)
-            found = _optimize(features, start, penalty, tolerance, max_passes - latest.n_passes)
-        terms = examples.sparkSession.createDataFrame(own.set_column(2, "weight", pa.array(found.point[:-1])))
-        if others is not None:
-            terms = materialize(terms.unionByName(others), "terms")
-        # A block that moved unsettles all the others.
-        block, n_settled = block + 1, n_settled + 1 if found.n_evaluations == 1 else 1
-        converged = found.converged and n_settled >= n_blocks
-        latest = LogisticFit(terms, float(found.point[-1]), latest.n_passes + found.n_evaluations, converged)
-    if not latest.converged:
-        log.warning("Logistic regression stopped short of its optimum after %d passes.", latest.n_passes)
-    return latest
-
-
-def _optimize(
-    features: _PackedFeatures, start: np.ndarray, penalty: float, tolerance: float, max_passes: int
-) -> lbfgs.Minimum:
-    """Fit the weights and, after them, the intercept.
-
-    The search runs on centred features, which takes a quarter of the passes. Centring only moves the
-    intercept, so the packed features stay sparse.
+    """Minimize the mean logistic loss plus ``penalty`` times the sum of squared weights.
+
+    A point of the search is the weights followed by the intercept. It runs on centred features, which takes a
+    quarter of the passes. Centring only moves the intercept, so the stored features stay sparse.
     """
-    mean = features.mean(kernels.feature_sums, start)[:-2]
+    n_examples = class_sizes(examples).require_both().total
+    examples = materialize(examples.select("text", "label"), "examples")
+    terms = materialize(fit_vectorizer(examples, n_examples).select("term", "idf"), "terms")
+    held = _WeightsInMemory if fits_in_memory(terms, 1) else partial(_WeightsInTable, max_passes + 1)
+    with closing(held(examples, n_examples, terms)) as weights:
+        mean = weights.mean_features()
 
-    def shifted(point: np.ndarray, direction: int) -> np.ndarray:
-        return np.append(point[:-1], point[-1] + direction * (mean @ point[:-1]))
+        def shifted(point: np.ndarray, direction: int) -> np.ndarray:
+            return np.append(point[:-1], point[-1] + direction * (mean @ point[:-1]))
 
-    def loss_and_gradient(centred: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = centred[:-1]
-        means = features.mean(kernels.logistic_sums, shifted(centred, -1))
-        by_weight, by_intercept, loss = means[:-2], means[-2], means[-1]
-        gradient = np.append(by_weight - mean * by_intercept + 2 * penalty * weights, by_intercept)
-        return loss + penalty * (weights @ weights), gradient
+        def loss_and_gradient(centred: np.ndarray) -> tuple[float, np.ndarray]:
+            by_weight, by_intercept, loss = weights.gradient(shifted(centred, -1), penalty)
+            gradient = np.append(by_weight - mean * by_intercept, by_intercept)
+            return loss + penalty * (centred[:-1] @ centred[:-1]), gradient
 
-    curvature = np.append(np.full(len(mean), 2 * penalty + 1 / len(start)), 0.1)
-    found = lbfgs.minimize(loss_and_gradient, shifted(start, +1), curvature, tolerance, max_passes)
-    return found._replace(point=shifted(found.point, -1))
+        curvature = np.append(np.full(len(mean), 2 * penalty + 1 / (terms.count() + 1)), 0.1)
+        found = lbfgs.minimize(loss_and_gradient, np.zeros(len(mean) + 1), curvature, tolerance, max_passes)
+        point = shifted(found.point, -1)
+        return LogisticFit(weights.as_table(point[:-1]), float(point[-1]), found.n_evaluations, found.converged)
 
 
-class _PackedFeatures:
-    """The features of one block of terms, cached with one row per batch of examples."""
+class _WeightsInMemory:
+    """One number per term, and the features cached with one row per batch of examples."""
 
-    def __init__(self, examples: DataFrame, n_examples: int, own: pa.Table, others: DataFrame | None) -> None:
-        self.context = examples.sparkSession.sparkContext
-        self.n_examples = n_examples
-        self.terms = terms = self.context.broadcast(kernels.as_batch(own))
+    def __init__(self, examples: DataFrame, n_examples: int, terms: DataFrame) -> None:
+        self.spark, self.n_examples = examples.sparkSession, n_examples
+        self.context = self.spark.sparkContext
+        self.terms = vocabulary = self.context.broadcast(kernels.as_batch(terms.toArrow()))
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (kernels.pack_examples(batch, terms.value) for batch in batches)
+            return (kernels.pack_examples(batch, vocabulary.value) for batch in batches)
 
-        schema = ", ".join(f"{name} binary" for name in kernels.PACKED_TYPES)
-        self.packed = _with_other_terms(examples.select("text", "label"), others).mapInArrow(pack, schema).persist()
+        self.packed = examples.mapInArrow(pack, ", ".join(f"{name} binary" for name in kernels.PACKED_TYPES)).persist()
 
-    def __enter__(self) -> _PackedFeatures:
-        return self
+    def mean_features(self) -> np.ndarray:
+        return self._mean(kernels.feature_sums, np.zeros(len(self.terms.value) + 1))[:-2]
 
-    def __exit__(self, *_) -> None:
+    def gradient(self, point: np.ndarray, penalty: float) -> tuple[np.ndarray, float, float]:
+        """The objective's gradient by the weights and by the intercept, and the mean loss."""
+        means = self._mean(kernels.logistic_sums, point)
+        return means[:-2] + 2 * penalty * point[:-1], means[-2], means[-1]
+
+    def as_table(self, weights: np.ndarray) -> DataFrame:
+        return self.spark.createDataFrame(pa.table(self.terms.value).append_column("weight", pa.array(weights)))
+
+    def close(self) -> None:
         self.packed.unpersist()
         self.terms.unpersist()
 
-    def mean(self, sums: Callable[..., np.ndarray], point: np.ndarray) -> np.ndarray:
+    def _mean(self, sums: Callable[..., np.ndarray], point: np.ndarray) -> np.ndarray:
         """One pass: add up ``sums(packed row, idf, point)`` and divide by the number of examples.
 
         Each core hands over one vector of sums, however many partitions it works through.
@@ -148,12 +132,55 @@ class _PackedFeatures:
         return np.bincount(collected["slot"], collected["total"], len(point) + 1) / self.n_examples
 
 
-def _with_other_terms(examples: DataFrame, others: DataFrame | None) -> DataFrame:
-    """Add what the terms outside the block give to each example's unscaled score and squared length."""
-    if others is None:
-        return examples.withColumns({"other_score": F.lit(0.0), "other_square": F.lit(0.0)})
-    scorer = Scorer([Model(0, intercept=0.0, unit_length=False)], others.withColumn("model_id", F.lit(0)))
-    square = F.aggregate("features", F.lit(0.0), lambda total, term: total + term.feature * term.feature)
-    return scorer.vectorize(examples).select(
-        "text", "label", F.col("score").alias("other_score"), square.alias("other_square")
-    )
+class _WeightsInTable:
+    """Vectors over the terms as coordinates along orthonormal ``directions``, which a table holds per term.
+
+    The search starts at zero and only ever adds multiples of gradients. So each gradient brings at most one new
+    direction, and lengths and angles of the coordinates are those of the vectors themselves.
+    """
+
+    def __init__(self, n_coordinates: int, examples: DataFrame, n_examples: int, terms: DataFrame) -> None:
+        self.n_coordinates, self.n_examples, self.n_directions = n_coordinates, n_examples, 0
+        # A matrix has no empty rows, and an example without terms still counts for the intercept.
+        nothing = F.array(F.struct(F.lit("").alias("term"), F.lit(0.0).alias("feature")))
+        features = F.when(F.size("features") > 0, F.col("features")).otherwise(nothing).alias("features")
+        rows = with_features(examples, terms, unit_length=True)
+        rows = materialize(rows.select(F.monotonically_increasing_id().alias("example"), "label", features), "features")
+        self.terms, self.matrix = terms, TermMatrix(rows, width=1, in_memory=False)
+        self.table = terms.select("term", F.array().cast("array<double>").alias("directions"))
+
+    def mean_features(self) -> np.ndarray:
+        sums, _ = self.matrix.sweep(kernels.plain_features)
+        return self._coordinates(sums, np.zeros(0))
+
+    def gradient(self, point: np.ndarray, penalty: float) -> tuple[np.ndarray, float, float]:
+        weights = self.table.select("term", "n_rows", F.array(self._vector(point[:-1])).alias("vector"))
+        sums, figures = self.matrix.sweep(partial(kernels.logistic_residuals, point[-1]), weights)
+        return self._coordinates(sums, 2 * penalty * point[:-1]), *figures / self.n_examples
+
+    def as_table(self, weights: np.ndarray) -> DataFrame:
+        return self.terms.join(self.table.select("term", self._vector(weights).alias("weight")), "term")
+
+    def close(self) -> None:
+        """Nothing is cached."""
+
+    def _vector(self, coordinates: np.ndarray) -> Column:
+        factors = ", ".join(f"{factor!r}D" for factor in coordinates[: self.n_directions].tolist())
+        products = f"zip_with(directions, cast(array({factors}) AS array<double>), (a, b) -> a * b)"
+        return F.expr(f"coalesce(aggregate({products}, 0D, (total, product) -> total + product), 0D)")
+
+    def _coordinates(self, sums: DataFrame, plus: np.ndarray) -> np.ndarray:
+        """The coordinates of the mean of ``sums`` with ``plus`` added, after learning the direction that it brings."""
+        value = F.col("vector")[0] / self.n_examples + self._vector(plus)
+        table = sums.join(self.table.select("term", "directions"), "term", "left")
+        self.table = materialize(table.select("term", "n_rows", "directions", value.alias("value")), "directions")
+        factors = self.table.select("value", F.posexplode(F.array_append("directions", F.col("value"))))
+        products = dict(factors.groupBy("pos").agg(F.sum(F.col("value") * F.col("col"))).collect())
+        square, coordinates = products.pop(self.n_directions, 0), np.zeros(self.n_coordinates)
+        coordinates[list(products)] = list(products.values())
+        if (new_square := square - coordinates @ coordinates) > _MIN_NEW_SHARE * square:
+            direction = (F.col("value") - self._vector(coordinates)) / float(new_square**0.5)
+            self.table = self.table.withColumn("directions", F.array_append("directions", direction))
+            coordinates[self.n_directions] = new_square**0.5
+            self.n_directions += 1
+        return coordinates

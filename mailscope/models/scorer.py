@@ -15,7 +15,7 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.functions.text import split_words
@@ -88,7 +88,7 @@ class Scorer:
 
     def _broadcast_if_small(self) -> Broadcast | None:
         spark = self.terms.sparkSession
-        fetched = fetch_if_small(self.terms, int(spark.conf.get(BROADCAST_TERMS_SETTING, str(_BROADCAST_TERMS))))
+        fetched = fetch_if_small(self.terms, broadcast_limit(spark))
         if fetched is None:
             return None
         terms = kernels.as_batch(fetched)
@@ -137,6 +137,11 @@ class Scorer:
         )
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most terms whose weights may be broadcast."""
+    return int(spark.conf.get(BROADCAST_TERMS_SETTING, str(_BROADCAST_TERMS)))
+
+
 def per_model(values: dict[int, float]) -> Column:
     """A column that holds, for each row, the value given for its ``model_id``."""
     model_ids = F.lit(list(values)).cast("array<long>")

@@ -2,44 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import PHISHING
 from mailscope.functions.text import clean_corpus_text
+from mailscope.models import kernels
 from mailscope.models.examples import as_examples
-from mailscope.models.mllib import hashing_stages, tfidf_stages
-from mailscope.models.vectorizer import MIN_TERM_EMAILS, fetch_if_small, fit_vectorizer, to_vectors
+from mailscope.models.term_matrix import TermMatrix, fits_in_memory, with_features
+from mailscope.models.vectorizer import fit_vectorizer
 from mailscope.operators.corpus import of_class
+from mailscope.operators.skew import counted_lookup
 from mailscope.operators.words import NO_WORDS, top_word_lists
 from mailscope.sources.scratch import materialize
 
 THEMES = 8
-MAX_DIMENSIONS = 1 << 20
+
+_MAX_PASSES = 50
+# The search ends with the first pass that lowers the summed squared distances by less than this share.
+_MIN_GAIN = 1e-4
 
 
-def assign_themes(emails: DataFrame, n_themes: int = THEMES, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
+def assign_themes(emails: DataFrame, n_themes: int = THEMES) -> DataFrame:
     """The phishing emails as a cleaned corpus, each with a ``theme``, or null if it holds no term.
 
-    Equal vectors are clustered as one weighted point, so a mass mailing costs one row and stays whole. The
-    centres then go to the emails, which are never joined or shuffled.
+    Vectors have one dimension for every term, however many there are. Equal vectors are clustered as one
+    weighted point, so a mass mailing costs one row and stays whole.
     """
     examples = as_examples(emails.select("row_id", "label", "text", F.col("text").alias("raw")))
-    featured = _phishing_vectors(examples, max_dimensions).withColumn("point", _point_id(F.col("features")))
+    terms = materialize(fit_vectorizer(examples).select("term", "idf").where(F.col("idf") > 0), "terms")
+    featured = with_features(of_class(examples, PHISHING), terms, unit_length=True)
     text = clean_corpus_text(F.col("raw")).alias("text")
-    vectors = materialize(featured.select("row_id", "label", text, "features", "point"), "vectors")
-    has_terms = F.col("point").isNotNull()
-    copies = vectors.where(has_terms).groupBy("point")
-    points = materialize(copies.agg(F.first("features").alias("features"), F.count("*").alias("n")), "points")
-    if points.isEmpty():
-        return vectors.select("row_id", "label", "text", F.lit(None).cast("int").alias("theme"))
+    vectors = materialize(featured.select("row_id", "label", text, "features", _point_id()), "vectors")
+    points = vectors.groupBy("point").agg(F.first("features").alias("features"), F.count("*").alias("n"))
+    points = materialize(points, "points")
 
+    has_terms = F.size("features") > 0
+    themes = points.where(~has_terms).select("point", "n", F.lit(None).cast("int").alias("theme"))
     # Seeding by distance favours outliers in sparse text, and those end up as themes of one email.
-    centres = KMeans(k=n_themes, initMode="random", seed=0, weightCol="n", maxIter=50, tol=0.005).fit(points)
-    theme = _filling_empty_themes(centres.transform(points), n_themes)
-    return centres.transform(vectors).select("row_id", "label", "text", F.when(has_terms, theme).alias("theme"))
+    if seeds := [point for (point,) in points.where(has_terms).select("point").orderBy("point").take(n_themes)]:
+        clustered = _cluster(TermMatrix(points.where(has_terms), len(seeds), fits_in_memory(terms, n_themes)), seeds)
+        themes = themes.union(clustered.select("point", "n", _filling_empty_themes(clustered, n_themes)))
+    return counted_lookup(vectors, themes, ["point"], "n", "row_id").select("row_id", "label", "text", "theme")
 
 
 def name_themes(themed: DataFrame) -> DataFrame:
@@ -50,19 +57,22 @@ def name_themes(themed: DataFrame) -> DataFrame:
     return named.select("row_id", "theme", theme_words.alias("theme_words"))
 
 
-def _phishing_vectors(examples: DataFrame, max_dimensions: int) -> DataFrame:
-    """One dimension per term. Centres are dense, so beyond ``max_dimensions`` terms share them by hash."""
-    phishing = of_class(examples, PHISHING)
-    terms = fetch_if_small(fit_vectorizer(examples).select("term", "idf"), max_dimensions)
-    if terms is not None:
-        return to_vectors(phishing, terms, unit_length=True)
-    hashed = Pipeline(stages=[*hashing_stages(max_dimensions), *tfidf_stages(MIN_TERM_EMAILS)])
-    return hashed.fit(examples).transform(phishing)
+def _point_id() -> Column:
+    """A hash shared by equal vectors. Single precision lets those that differ by rounding errors be equal."""
+    return F.xxhash64("features.term", F.col("features.feature").cast("array<float>")).alias("point")
 
 
-def _point_id(vector: Column) -> Column:
-    """A hash shared by equal vectors; null for the zero vector."""
-    return F.when(F.array_max(F.unwrap_udt(vector)["values"]) > 0, F.xxhash64(F.unwrap_udt(vector)))
+def _cluster(points: TermMatrix, seeds: list[int]) -> DataFrame:
+    """Each point's ``n`` and its cluster ``prediction``. A centre is held as the sum of its points."""
+    kernel, sums, last_cost = partial(kernels.seed_centres, seeds), None, np.inf
+    for _ in range(_MAX_PASSES):
+        sums, (_, cost, *sizes) = points.sweep(kernel, sums)
+        kernel = partial(kernels.nearest_centres, np.array(sizes), points.squared_lengths(sums))
+        if cost >= (1 - _MIN_GAIN) * last_cost:
+            break
+        last_cost = cost
+    prediction = F.col("figures")[0].cast("int").alias("prediction")
+    return materialize(points.figures(kernel, sums).select("point", "n", prediction), "clusters")
 
 
 def _filling_empty_themes(clustered: DataFrame, n_themes: int) -> Column:

@@ -1,69 +1,82 @@
-"""Overlapping topics of a corpus by latent Dirichlet allocation, to see which subjects phishing imitates."""
+"""Overlapping topics of a corpus by latent Dirichlet allocation, to see which subjects phishing imitates.
+
+The fit is the variational method of Blei, Ng and Jordan (2003). Every pass covers every email and every term.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import CLASSES, PHISHING, SAFE
 from mailscope.functions.text import is_kept_word
-from mailscope.models.vectorizer import MIN_TERM_EMAILS, count_words, frequent_enough, to_vectors
+from mailscope.models import kernels
+from mailscope.models.term_matrix import TermMatrix, fits_in_memory, with_features
+from mailscope.models.vectorizer import count_words, frequent_enough
 from mailscope.operators.corpus import of_class
+from mailscope.operators.ranking import top_rows
 from mailscope.session import small_table
 from mailscope.sources.scratch import materialize
 
 TOPICS = 10
 TOPIC_WORDS = 10
-TOPIC_VOCABULARY = 1 << 16
+PASSES = 20
 
 _SCHEMA = "topic int, rank int, word string, weight double, phishing_share double, safe_share double"
-# Anything longer is encoded data and says nothing about a subject.
-_MAX_WORD_LETTERS = 64
-_UPDATES = 20
-_MIN_EMAILS_PER_UPDATE = 2000
+_SEED_CANDIDATES = 256
+_COMPARED_TERMS = 256
 
 
 def learn_topics(
     corpus: DataFrame,
     n_topics: int = TOPICS,
     n_words: int = TOPIC_WORDS,
-    max_email_share: float = 0.15,
-    vocabulary_size: int = TOPIC_VOCABULARY,
+    passes: int = PASSES,
+    max_email_share: float | None = None,
 ) -> DataFrame:
     """Each topic's leading words with their weights, and the topic's mean share in each class's emails.
 
-    A topic with a large share in both classes is a safe subject that phishing imitates. Words found in
-    more than ``max_email_share`` of the emails belong to every topic and are left out.
+    A topic with a large share in both classes is a safe subject that phishing imitates. The words are the
+    vectorizer's terms that the word reports keep. With ``max_email_share``, those found in a larger share of the
+    emails are left out.
     """
     examples = materialize(of_class(corpus, *CLASSES).select("label", "text"), "corpus")
-    n_emails = examples.count()
-    terms = (
-        frequent_enough(count_words(examples))
-        .where(is_kept_word(F.col("term")) & (F.octet_length("term") <= _MAX_WORD_LETTERS))
-        .where(F.col("n_emails") <= max(MIN_TERM_EMAILS, max_email_share * n_emails))
-        .orderBy(F.desc("n_emails"), "term")
-        .limit(vocabulary_size)
-        .select("term", F.lit(1.0).alias("idf"))
-        .toArrow()
-    )
-    vocabulary = sorted(terms["term"].to_pylist())
-    if not vocabulary:
+    terms = frequent_enough(count_words(examples)).where(is_kept_word(F.col("term")))
+    if max_email_share is not None:
+        terms = terms.where(F.col("n_emails") <= max_email_share * examples.count())
+    terms = materialize(terms.select("term", F.lit(1.0).alias("idf")), "terms")
+    counted = with_features(examples, terms, unit_length=False).withColumn("email", F.monotonically_increasing_id())
+    emails = materialize(counted.drop("text"), "word-vectors").where(F.size("features") > 0)
+    if not (seeds := _unlike_emails(emails, n_topics)):
         return small_table(corpus.sparkSession, [], _SCHEMA)
-    vectors = materialize(to_vectors(examples, terms, unit_length=False), "word-vectors")
-    documents = vectors.where(F.size(F.unwrap_udt(F.col("features"))["values"]) > 0)
 
-    # Together the mini-batches are at least as large as the corpus.
-    batch_share = min(1.0, max(1 / _UPDATES, _MIN_EMAILS_PER_UPDATE / n_emails))
-    model = LDA(k=n_topics, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0, seed=0).fit(documents)
+    matrix = TermMatrix(emails, len(seeds), fits_in_memory(terms, n_topics))
+    counts, totals = matrix.sweep(partial(kernels.seed_topics, seeds, emails.count()))
+    n_terms = terms.count()
+    for _ in range(passes):
+        counts, totals = matrix.sweep(partial(kernels.expected_topics, totals, n_terms), counts)
+
+    mixes = matrix.figures(partial(kernels.expected_topics, totals, n_terms), counts)
+    n_all = F.aggregate("figures", F.lit(0.0), lambda total, n: total + n).alias("n_all")
+    phishing, safe = (F.avg(F.when(F.col("label") == label, F.col("n") / F.col("n_all"))) for label in (PHISHING, SAFE))
+    shares = mixes.select("label", n_all, F.posexplode("figures").alias("topic", "n")).groupBy("topic")
+    shares = shares.agg(phishing.alias("phishing_share"), safe.alias("safe_share"))
+
+    words = matrix.as_table(counts).select(F.col("term").alias("word"), F.posexplode("vector").alias("topic", "n"))
+    weight = F.try_divide("n", F.lit(totals.tolist())[F.col("topic")]).alias("weight")
+    leading = top_rows(words, n_words, [F.desc("n"), "word"], by=["topic"])
+    return leading.select("topic", "rank", "word", weight).join(shares, "topic")
+
 
-    mixes = model.transform(documents).select("label", F.posexplode(vector_to_array("topicDistribution")))
-    class_shares = [F.avg(F.when(F.col("label") == label, F.col("col"))) for label in (PHISHING, SAFE)]
-    shares = {topic: rest for topic, *rest in mixes.groupBy("pos").agg(*class_shares).collect()}
-    described = [
-        (topic, rank, vocabulary[term], weight, *shares[topic])
-        for topic, terms, weights in model.describeTopics(n_words).collect()
-        for rank, (term, weight) in enumerate(zip(terms, weights), start=1)
-    ]
-    return small_table(corpus.sparkSession, described, _SCHEMA)
+def _unlike_emails(emails: DataFrame, n: int) -> list[int]:
+    """The emails from which the topics start: of a few drawn at random, each the least like those chosen before."""
+    hashes = F.sort_array(F.transform("features", lambda entry: F.xxhash64(entry.term)))
+    some_terms = F.slice(hashes, 1, _COMPARED_TERMS)
+    drawn = emails.select("email", some_terms).orderBy(F.xxhash64("email")).take(_SEED_CANDIDATES)
+    candidates, chosen, known = {email: set(terms) for email, terms in drawn}, [], set()
+    while candidates and len(chosen) < n:
+        chosen.append(max(candidates, key=lambda email: len(candidates[email] - known) / (len(candidates[email]) + 1)))
+        known |= candidates.pop(chosen[-1])
+    return chosen

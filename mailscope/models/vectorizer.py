@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from mailscope.functions.labels import PHISHING, SAFE
 from mailscope.functions.text import split_words
-from mailscope.models import kernels
 from mailscope.operators.words import explode_marking_first
 
 MIN_TERM_LETTERS = 2
@@ -64,19 +59,3 @@ def fetch_if_small(terms: DataFrame, max_terms: int) -> pa.Table | None:
     if len(fetched) > max_terms or fetched["size"].to_numpy().sum() > MAX_VOCABULARY_BYTES:
         return None
     return terms.toArrow() if fetched["term"].null_count else fetched.drop_columns("size")
-
-
-def to_vectors(messages: DataFrame, terms: pa.Table, unit_length: bool) -> DataFrame:
-    """Replace ``text`` by an MLlib vector ``features``, with one dimension per term in alphabetical order.
-
-    ``terms`` has ``term`` and ``idf``. It is broadcast, so the caller must have bounded its size.
-    """
-    vocabulary = messages.sparkSession.sparkContext.broadcast(kernels.as_batch(terms.sort_by("term")))
-
-    def vectorize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = kernels.sparse_vectors(batch["text"], vocabulary.value, unit_length)
-            yield batch.drop_columns("text").append_column("features", vectors)
-
-    schema = StructType([*messages.drop("text").schema, StructField("features", VectorUDT())])
-    return messages.mapInArrow(vectorize, schema)

@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from mailscope.models import themes, topics
+from mailscope.models import topics
+from mailscope.models.scorer import BROADCAST_TERMS_SETTING
 from mailscope.queries import analysis
-from mailscope.sources.tables import read_table
 from tests import plain_models as plain
-from tests.helpers import sql_rows, write_tables
+from tests.helpers import assert_same_rows, sql_rows, write_tables
 
 
 def assert_good_clustering(assigned, data_dir):
@@ -51,9 +51,29 @@ def test_eight_distinct_messages_fill_eight_themes(spark, tmp_path):
     assert sorted(Counter(row.theme for row in rows).values()) == [2] + [5] * 7 + [205]
 
 
-def test_themes_of_a_vocabulary_beyond_the_dimension_limit(spark, data_dir):
-    assigned = themes.assign_themes(read_table(spark, data_dir, "emails"), max_dimensions=1024).collect()
-    assert {row.theme for row in assigned} == {None, *range(8)}
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_themes(spark, configure, awkward_dir):
+    in_memory = analysis.phishing_themes(spark, awkward_dir).collect()
+    configure({BROADCAST_TERMS_SETTING: "5"})
+    joined = analysis.phishing_themes(spark, awkward_dir).collect()
+    assert_good_clustering(joined, awkward_dir)
+    assert_same_rows(joined, in_memory)
+
+
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_topics(spark, configure):
+    texts = [(0, "lunch team lunch"), (1, "prize claim team")] * 5
+    corpus = spark.createDataFrame(texts, "label long, text string")
+    in_memory = topics.learn_topics(corpus, n_topics=2, passes=2).drop("topic").collect()
+    configure({BROADCAST_TERMS_SETTING: "1"})
+    assert_same_rows(topics.learn_topics(corpus, n_topics=2, passes=2).drop("topic").collect(), in_memory, 1e-5)
+
+
+def test_a_rare_subject_with_very_long_words_gets_its_topic(spark):
+    rng, rare = random.Random(2), "rare" * 20
+    emails = ["lunch"] * 150 + ["invoice"] * 150 + [rare] * 8
+    rows = [(1, " ".join(name + letter for letter in rng.choices("abcdefgh", k=30))) for name in emails]
+    found = topics.learn_topics(spark.createDataFrame(rows, "label long, text string"), 3, 8, passes=8).collect()
+    assert sorted(Counter((row.word[:-1], row.topic) for row in found).values()) == [8, 8, 8]
+    assert {row.word[:-1] for row in found} == set(emails)
 
 
 def test_no_emails_give_no_themes_and_no_topics(spark, empty_dir):
@@ -69,7 +89,7 @@ def test_topics_recover_planted_subjects(spark):
         for label in (0, 1) * 200
     ]
     corpus = spark.createDataFrame([*rows, (1, ""), (2, "other")], "label long, text string")
-    found = topics.learn_topics(corpus, n_topics=3, n_words=8, max_email_share=1.0).collect()
+    found = topics.learn_topics(corpus, n_topics=3, n_words=8).collect()
     assert len({(row.topic, row.word[:-1]) for row in found}) == 3
     mixes = {row.word[:-1]: (row.phishing_share, row.safe_share) for row in found}
     for subject, mix in {"lunch": (0, 0.5), "invoice": (0.5, 0.5), "prize": (0.5, 0)}.items():
