@@ -9,9 +9,8 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, VectorSlicer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +24,8 @@ VALIDATION_SHARE = 0.2
 
 # Most hash buckets are empty. Add-one smoothing over all of them would drown the counts of a small corpus.
 _HASHED_SMOOTHING = 0.05
-# Trees hold every feature of every row, zero or not, so they get the commonest words only.
-_TREE_FEATURES = 512
+# Trees hold every feature of every row, zero or not, so all words are folded onto this many counts for them.
+_FOLDED_FEATURES = 64
 _SMALLEST_PROBABILITY = 1e-300
 
 
@@ -36,14 +35,19 @@ class Candidate(NamedTuple):
     family: str
     settings: Mapping[str, object]
 
-    def pipeline(self, tree_features: list[int]) -> Pipeline:
-        """The stages from word ``counts`` to predictions, by way of the features that suit the family."""
+    def pipeline(self) -> Pipeline:
+        """The stages from word ``counts`` to predictions, by way of the features that suit the family.
+
+        Rare words drown in the ``folded`` counts, so the trees also see what naive Bayes makes of all words.
+        """
         if self.family == "naive_bayes":
             return Pipeline(stages=[NaiveBayes(featuresCol="counts", **self.settings)])
         if self.family == "linear":
             return Pipeline(stages=[*tfidf_stages(), LogisticRegression(**self.settings)])
-        commonest = VectorSlicer(inputCol="counts", outputCol="features", indices=tree_features)
-        return Pipeline(stages=[commonest, RandomForestClassifier(seed=0, **self.settings)])
+        outputs = {"rawPredictionCol": "log_odds", "probabilityCol": "odds", "predictionCol": "likelier"}
+        evidence = NaiveBayes(featuresCol="counts", smoothing=_HASHED_SMOOTHING, **outputs)
+        assembled = VectorAssembler(inputCols=["folded", "odds", "likelier"], outputCol="features")
+        return Pipeline(stages=[evidence, assembled, RandomForestClassifier(seed=0, **self.settings)])
 
 
 CANDIDATES = (
@@ -51,7 +55,7 @@ CANDIDATES = (
     Candidate("naive_bayes", {"smoothing": 0.2}),
     Candidate("linear", {"regParam": 0.3, "maxIter": 20}),
     Candidate("linear", {"regParam": 0.03, "elasticNetParam": 0.3, "maxIter": 20}),
-    Candidate("tree_ensemble", {"numTrees": 20, "maxDepth": 10, "maxBins": 4}),
+    Candidate("tree_ensemble", {"numTrees": 20, "maxDepth": 6, "maxBins": 8, "featureSubsetStrategy": "onethird"}),
 )
 
 
@@ -110,28 +114,25 @@ def select_classifier(
     """Compare candidates on a validation share of ``examples``, then refit the best on all of them.
 
     On a tie the earlier candidate wins. Words are hashed, so the text is read once and all candidates
-    share its cached counts.
+    share its cached counts. A corpus too small to have validation rows gives null accuracies.
     """
     spark = examples.sparkSession
     class_sizes(examples).require_both()
-    vectorizer = hashing_stages(n_features)
-    counts = PipelineModel(vectorizer).transform(examples).select("row_id", "label", "counts").persist()
-    validates = F.pmod(F.xxhash64("row_id"), F.lit(100)) < 100 * VALIDATION_SHARE
-
-    # In a tiny corpus the validation share may hold all of a class, and then it has to train as well.
-    others = class_sizes(examples.where(~validates))
-    fitting = counts.where(~validates) if others.safe and others.phishing else counts
+    folding = HashingTF(inputCol="words", outputCol="folded", numFeatures=_FOLDED_FEATURES)
+    vectorizer = [*hashing_stages(n_features), folding]
+    counts = PipelineModel(vectorizer).transform(examples).select("row_id", "label", "counts", "folded").persist()
+    # The first email of each class always trains, so the fit lacks no class however small the corpus is.
+    firsts = [row_id for _, row_id in examples.groupBy("label").agg(F.min("row_id")).collect()]
+    validates = (F.pmod(F.xxhash64("row_id"), F.lit(100)) < 100 * VALIDATION_SHARE) & ~F.col("row_id").isin(firsts)
 
-    def validation_accuracy(pipeline: Pipeline) -> float:
-        predicted = pipeline.fit(fitting).transform(counts.where(validates))
-        return predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
+    def validation_accuracy(pipeline: Pipeline) -> float | None:
+        predicted = pipeline.fit(counts.where(~validates)).transform(counts.where(validates))
+        return predicted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
 
     try:
-        (occurrences,) = fitting.agg(Summarizer.sum(F.col("counts"))).first()
-        commonest = sorted(occurrences.toArray().argsort()[-_TREE_FEATURES:].tolist())
-        pipelines = [candidate.pipeline(commonest) for candidate in candidates]
+        pipelines = [candidate.pipeline() for candidate in candidates]
         accuracies = side_by_side(spark, *(partial(validation_accuracy, pipeline) for pipeline in pipelines))
-        best = accuracies.index(max(accuracies))
+        best = accuracies.index(max(accuracies, key=lambda accuracy: accuracy or 0))
         model = PipelineModel([*vectorizer, *pipelines[best].fit(counts).stages])
     finally:
         counts.unpersist()

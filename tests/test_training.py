@@ -1,13 +1,16 @@
 import json
 import operator
+import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from mailscope.models import calibration, logistic
+from mailscope.models import calibration, logistic, mllib
 from mailscope.models.examples import as_examples, as_messages
-from mailscope.models.scorer import Model, Scorer
+from mailscope.models.scorer import BROADCAST_TERMS_SETTING, Model, Scorer
 from mailscope.models.store import load_all
 from mailscope.plans.scoring import load_scorer
 from mailscope.queries import scoring, training
@@ -119,15 +122,40 @@ def test_logistic_regression_reaches_the_optimum(spark, request, tmp_path, folde
     assert release_facts(tmp_path)["converged"]
 
 
-def test_fitting_block_by_block_reaches_the_same_optimum(spark, awkward_dir):
+def test_weights_held_as_a_table_reach_the_optimum_in_as_few_passes(spark, configure, awkward_dir):
     train = plain.examples(awkward_dir)
     idf = plain.inverse_frequencies(train)
-    weights, intercept = plain.logistic_regression(plain.tfidf_matrix(train, idf), [e.label for e in train], 0.05)
+    weights, intercept = plain.logistic_regression(plain.tfidf_matrix(train, idf), [e.label for e in train], 0.00005)
     examples = as_examples(read_table(spark, awkward_dir, "emails", spread=False))
-    fit = logistic.fit(examples, penalty=0.05, tolerance=1e-7, block_terms=len(idf) - 1)
-    assert fit.converged and fit.intercept == pytest.approx(intercept, abs=1e-5)
+    in_memory, n_read = logistic.fit(examples), spark.sparkContext.accumulator(0)
+
+    configure({BROADCAST_TERMS_SETTING: "5"})
+    fit = logistic.fit(examples.withColumn("text", F.udf(lambda text: n_read.add(1) or text)("text")))
+    assert fit.converged and fit.n_passes <= in_memory.n_passes + 3 and n_read.value == len(train)
+    assert fit.intercept == pytest.approx(intercept, abs=1e-5)
     assert_same_rows(fit.terms.select("term", "weight").collect(), zip(idf, weights.tolist()), 1e-5)
-    assert not logistic.fit(examples, max_passes=3).converged
+
+
+def test_an_unconverged_fit_is_not_released(spark, awkward_dir, tmp_path):
+    fit = logistic.fit(as_examples(read_table(spark, awkward_dir, "emails", spread=False)), max_passes=3)
+    with pytest.raises(logistic.NotConvergedError):
+        fit.save(str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
+def test_the_forest_learns_a_class_that_only_rare_words_mark(spark):
+    rng, words = random.Random(0), ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    rows = [(i, i % 2, " ".join([*rng.sample(words[:700], 100), words[700 + i % 100]])) for i in range(800)]
+    forest = [candidate for candidate in mllib.CANDIDATES if candidate.family == "tree_ensemble"]
+    selection = mllib.select_classifier(spark.createDataFrame(rows, "row_id long, label long, text string"), forest)
+    assert selection.results.first().validation_accuracy > 0.9
+
+
+def test_no_candidate_is_fitted_on_its_validation_rows(spark):
+    validating = [i for (i,) in spark.range(60).where("pmod(xxhash64(id), 100) < 20").collect()]
+    rows = [(i, int(i in validating), f"word{i} " * 20) for i in range(60)]
+    examples = spark.createDataFrame(rows, "row_id long, label long, text string")
+    assert mllib.select_classifier(examples, mllib.CANDIDATES[:1]).results.first().validation_accuracy == 0
 
 
 @pytest.mark.parametrize("query, slack", [(training.hashed_classifier, 0.05), (training.select_classifier, 0.04)])
