@@ -33,6 +33,11 @@ def decode_candidates(
     return decode_files(uploads.where(F.col("file_name").isin(*names)), with_records)
 
 
+def decode_datasets(uploads: DataFrame) -> DecodedFiles:
+    """Decode the candidates for their text and label. A file that names both keeps the cells of those two alone."""
+    return decode_files(uploads.where(F.col("file_name").isin(*CANDIDATES)), role_names=(TEXT_NAMES, LABEL_NAMES))
+
+
 def choose_files(decoded: DecodedFiles) -> DataFrame:
     """Each folder's first readable candidate."""
     readable = decoded.files.where(F.col("error").isNull())
@@ -55,18 +60,18 @@ def load_outcomes(uploads: DataFrame, decoded: DecodedFiles) -> DataFrame:
 
 
 def bind_roles(chosen: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to each chosen file, per role, the column's position ``_at``, name ``_column`` and rule ``_by``."""
+    """Add to each chosen file, per role, the column's position ``_at``, name ``_column`` and rule ``_by``.
+
+    Cells are looked at only in the chosen files that leave a role unnamed and declare no kinds.
+    """
+    named = chosen.withColumns({"text_named": _last_named(TEXT_NAMES), "label_named": _last_named(LABEL_NAMES)})
+    lacks_role = F.col("text_named").isNull() | F.col("label_named").isNull()
+    undecided = records.join(named.where(lacks_role & F.col("declared_kinds").isNull()), "file_id", "left_semi")
     declared = F.regexp_extract_all("declared_kinds", F.lit("."), 0)
     inferred = F.transform("header", lambda _, position: F.coalesce(F.get("inferred_kinds", position), F.lit(TEXT)))
     bound = (
-        chosen.join(_infer_kinds(records), "file_id", "left")
-        .withColumns(
-            {
-                "column_kinds": F.coalesce(declared, inferred),
-                "text_named": _last_named(TEXT_NAMES),
-                "label_named": _last_named(LABEL_NAMES),
-            }
-        )
+        named.join(_infer_kinds(undecided), "file_id", "left")
+        .withColumn("column_kinds", F.coalesce(declared, inferred))
         .withColumn("text_at", F.coalesce("text_named", _first_of_kind(TEXT, taken="label_named")))
         .withColumn("label_at", F.coalesce("label_named", _first_of_kind(NUMBER, taken="text_at")))
     )
@@ -93,7 +98,7 @@ def folder_corpus(bound: DataFrame, records: DataFrame) -> DataFrame:
 
 def uploaded_corpus(uploads: DataFrame) -> DataFrame:
     """The whole way from uploaded files to their :func:`folder_corpus`."""
-    decoded = decode_candidates(uploads)
+    decoded = decode_datasets(uploads)
     bound = materialize(bind_roles(choose_files(decoded), decoded.records), "bound-files")
     return folder_corpus(bound, decoded.records)
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from mailscope.operators import folders, summaries
 from mailscope.operators.corpus import SAMPLE_SIZE, draw_order
 from mailscope.operators.ranking import top_rows
+from mailscope.operators.skew import salted_lookup
 from mailscope.operators.words import NO_WORDS
 from mailscope.session import side_by_side
-from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, write_csv, write_table
+from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, write_csv, write_once, write_table
 from mailscope.sources.scratch import materialize
 
 UNREADABLE_FILES = "unreadable_files"
@@ -31,8 +32,9 @@ def load_folders(uploads: DataFrame, output: str) -> DataFrame:
     Writes ``unreadable_files``, and in ``unloaded_folders`` the files of each folder where nothing loads.
     """
     decoded = folders.decode_candidates(uploads, with_records=False)
-    readable = decoded.files.where(F.col("error").isNull())
-    unloaded = uploads.select("folder", "file_name").join(readable, "folder", "left_anti")
+    readable = decoded.files.where(F.col("error").isNull()).groupBy("folder").count()
+    matched = salted_lookup(uploads.select("folder", "file_name"), readable, ["folder"], "file_name", "left")
+    unloaded = matched.where(F.col("count").isNull()).drop("count")
     side_by_side(
         uploads.sparkSession,
         lambda: write_table(decoded.unreadable(), output, UNREADABLE_FILES),
@@ -46,8 +48,10 @@ def prepare_folders(uploads: DataFrame, output: str) -> DataFrame:
 
     The training rows and the samples are one CSV export each, with a ``folder`` column: a folder of files
     per upload would mean millions of tiny files. ``failed_folders`` says what went wrong with the rest.
+
+    A job that stopped can be run again on the same output; see :func:`write_once`.
     """
-    decoded = folders.decode_candidates(uploads)
+    decoded = folders.decode_datasets(uploads)
     bound = materialize(folders.bind_roles(folders.choose_files(decoded), decoded.records), "bound-files")
     corpus = materialize(folders.folder_corpus(bound, decoded.records), "corpus")
 
@@ -63,10 +67,10 @@ def prepare_folders(uploads: DataFrame, output: str) -> DataFrame:
     samples = top_rows(corpus.where(needs_sample), SAMPLE_SIZE, draw_order(), by=["folder"])
     side_by_side(
         uploads.sparkSession,
-        lambda: write_csv(corpus.select("folder", "text", "label"), output, TRAINING_FILE),
-        lambda: write_csv(samples.select("folder", "text", "label"), output, SAMPLE_FILE),
-        lambda: write_table(failed, output, "failed_folders"),
-        lambda: write_table(decoded.unreadable(), output, UNREADABLE_FILES),
+        lambda: write_once(write_csv, corpus.select("folder", "text", "label"), output, TRAINING_FILE),
+        lambda: write_once(write_csv, samples.select("folder", "text", "label"), output, SAMPLE_FILE),
+        lambda: write_once(write_table, failed, output, "failed_folders"),
+        lambda: write_once(write_table, decoded.unreadable(), output, UNREADABLE_FILES),
     )
 
     figures = {

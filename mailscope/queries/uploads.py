@@ -41,7 +41,7 @@ def load_dataset(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def bind_file_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each folder's dataset would use as text and label, and whether by name or type."""
-    decoded = folders.decode_candidates(_inputs.uploads(spark, data_dir))
+    decoded = folders.decode_datasets(_inputs.uploads(spark, data_dir))
     bound = folders.bind_roles(folders.choose_files(decoded), decoded.records)
     return bound.select("folder", "text_column", "text_by", "label_column", "label_by")
 

@@ -13,12 +13,14 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import chain, groupby, islice
 from typing import NamedTuple
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -27,12 +29,15 @@ TEXT, NUMBER, BOOLEAN, OTHER = "t", "n", "b", "o"
 SEPARATORS = {"comma": ",", "tab": "\t"}
 
 Row = tuple[list[str | None], str | None]
+# The cells and the kinds of several rows, as Arrow columns.
+Chunk = tuple[pa.ListArray, pa.Array]
 
 # Lone surrogates cannot occur in decoded UTF-8, so they are safe as placeholders.
 _LONE_CARRIAGE_RETURN, _END_OF_TEXT = "\ud800", "\ud801"
 _LONGEST_FIELD = 2**31 - 1
 _HEADER_LINE = re.compile(rb"(?:\xef\xbb\xbf)?(?:\r?\n)*(.*)")
-_KEPT_ROWS = 100_000
+_CHUNK_ROWS = 4096
+_KEPT_CHUNKS = 24
 _CHUNK_BYTES = 1 << 20
 
 
@@ -44,7 +49,7 @@ class DecodedFile(NamedTuple):
     """What a readable file holds. Only a text file has a separator."""
 
     header: Row
-    records: Iterator[Row]
+    records: Iterable[Chunk]
     n_records: int
     separator: str | None
 
@@ -55,27 +60,26 @@ def choose_separator(file_name: str, header_line: str) -> str:
     return "tab" if is_tabbed else "comma"
 
 
-def decode(file_name: str, content: bytes | None) -> DecodedFile:
+def decode(file_name: str, content: bytes | None, role_names: Sequence[Sequence[str]] = ()) -> DecodedFile:
     """Read a file to its end, and raise if any part of it is unreadable.
 
-    The rows of a large file are not kept in memory. They are read a second time as they are consumed.
+    If its header has one of the names of each role in ``role_names``, the cells of other columns are left null.
+    The records of a large file are not kept in memory. They are read a second time as they are consumed.
     """
     if content is None:
         raise UnreadableError("the content is missing")
     separator = None
     if file_name.endswith(".parquet"):
-        read_rows = partial(_parquet_rows, content)
+        read = partial(_read_parquet, content, role_names)
     elif file_name.endswith(".xlsx"):
-        read_rows = partial(_workbook_rows, content)
+        read = partial(_read_rows, partial(_workbook_rows, content), role_names)
     else:
         separator = choose_separator(file_name, _HEADER_LINE.match(content)[1].decode("latin-1"))
-        read_rows = partial(_delimited_rows, content, SEPARATORS[separator])
-    rows = read_rows()
-    kept = list(islice(rows, _KEPT_ROWS))
-    n_more = sum(1 for _ in rows)
-    if not kept:
-        raise UnreadableError("there is no header")
-    return DecodedFile(kept[0], islice(read_rows() if n_more else kept, 1, None), len(kept) + n_more - 1, separator)
+        read = partial(_read_rows, partial(_delimited_rows, content, SEPARATORS[separator]), role_names)
+    header, chunks = read()
+    kept = list(islice(chunks, _KEPT_CHUNKS))
+    n_kept, n_more = (sum(len(cells) for cells, _ in some) for some in (kept, chunks))
+    return DecodedFile(header, read()[1] if n_more else kept, n_kept + n_more, separator)
 
 
 def split_records(
@@ -88,8 +92,10 @@ def split_records(
     csv.field_size_limit(_LONGEST_FIELD)
     for record in csv.reader(chain(['"' * starts_inside + next(lines)], lines), delimiter=separator):
         if record and record != [_END_OF_TEXT]:
-            fields = [field.replace(_LONE_CARRIAGE_RETURN, "\r").removesuffix(_END_OF_TEXT) for field in record]
-            yield fields, record[-1].endswith(_END_OF_TEXT)
+            is_open = record[-1].endswith(_END_OF_TEXT)
+            if is_open or _LONE_CARRIAGE_RETURN in "".join(record):
+                record = [field.replace(_LONE_CARRIAGE_RETURN, "\r").removesuffix(_END_OF_TEXT) for field in record]
+            yield record, is_open
 
 
 def quote_state_after(chunks: Iterable[list[bytes]], separator: str) -> list[bool]:
@@ -131,17 +137,55 @@ def _delimited_rows(content: bytes, separator: str) -> Iterator[Row]:
             raise UnreadableError("a quote is not closed")
         if len(fields) > width:
             raise UnreadableError("a record is longer than the header")
-        yield [field or None for field in fields], None
+        yield fields, None
+
+
+def _needed_columns(header: list[str | None], role_names: Sequence[Sequence[str]]) -> np.ndarray:
+    """Whether each column's cells are needed: those of the roles if all are named, and else all."""
+    named = [[(name or "").lower().strip() in known for name in header] for known in role_names]
+    return np.any(named, axis=0) if named and all(map(any, named)) else np.ones(len(header), bool)
+
+
+def _read_rows(read: Callable[[], Iterator[Row]], role_names: Sequence[Sequence[str]]) -> tuple[Row, Iterator[Chunk]]:
+    rows = read()
+    if (header := next(rows, None)) is None:
+        raise UnreadableError("there is no header")
+    is_needed = _needed_columns(header[0], role_names)
 
+    def chunks() -> Iterator[Chunk]:
+        while some := list(islice(rows, _CHUNK_ROWS)):
+            cells, kinds = zip(*some)
+            cells = pa.array(cells, pa.list_(pa.string()))
+            offsets = cells.offsets.to_numpy()
+            column = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+            stays = is_needed[column] & (pc.binary_length(cells.values).fill_null(0).to_numpy() > 0)
+            values = cells.values.take(pa.array(np.arange(len(stays)), mask=~stays))
+            yield pa.ListArray.from_arrays(offsets, values), pa.array(kinds, pa.string())
 
-def _parquet_rows(content: bytes) -> Iterator[Row]:
+    return header, chunks()
+
+
+def _read_parquet(content: bytes, role_names: Sequence[Sequence[str]]) -> tuple[Row, Iterator[Chunk]]:
     file = pq.ParquetFile(pa.BufferReader(content))
-    schema = file.schema_arrow
-    kinds = "".join(map(_arrow_kind, schema.types))
-    yield schema.names, kinds
-    for batch in file.iter_batches(use_threads=False):
-        for record in zip(*(column.to_pylist() for column in batch.columns)):
-            yield [None if value is None else str(value) for value in record], kinds
+    names, kinds = file.schema_arrow.names, "".join(map(_arrow_kind, file.schema_arrow.types))
+    is_needed = _needed_columns(names, role_names)
+
+    def chunks() -> Iterator[Chunk]:
+        for batch in file.iter_batches(_CHUNK_ROWS, use_threads=False):
+            by_column = pa.concat_arrays(list(map(_as_text, batch.columns, is_needed)))
+            by_row = by_column.take(np.arange(len(by_column)).reshape(len(names), -1).T.ravel())
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(names)
+            yield pa.ListArray.from_arrays(offsets, by_row), pa.repeat(kinds, len(batch))
+
+    return (names, kinds), chunks()
+
+
+def _as_text(column: pa.Array, is_needed: bool) -> pa.Array:
+    """Values that have no form as text, such as lists and arbitrary bytes, become null."""
+    if is_needed:
+        with suppress(pa.ArrowInvalid, pa.ArrowNotImplementedError):
+            return (column.cast(pa.float64()) if pa.types.is_floating(column.type) else column).cast(pa.string())
+    return pa.nulls(len(column), pa.string())
 
 
 def _arrow_kind(column_type: pa.DataType) -> str:

@@ -6,8 +6,15 @@ earlier exports, asks to ``replace`` them. The output folder itself is never rep
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mailscope.sources import paths
+
+log = logging.getLogger(__name__)
+
 # The names under which the training table and its test sample are exported.
 TRAINING_FILE = "clean_phishing_data.csv"
 SAMPLE_FILE = "sample_data.csv"
@@ -42,5 +49,22 @@ def write_table(rows: DataFrame, output: str, name: str, replace: bool = False)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
+def write_once(write: Callable[[DataFrame, str, str], object], rows: DataFrame, output: str, name: str) -> str:
+    """Call ``write(rows, output, name)`` unless an earlier run completed that, and return the complete folder.
+
+    What a stopped run left is neither read nor removed. The next attempt goes beside it, to ``<name>.attempt-2``.
+    """
+    spark, attempt, number = rows.sparkSession, name, 1
+    while paths.exists(spark, f"{output}/{attempt}"):
+        if paths.exists(spark, f"{output}/{attempt}/_SUCCESS"):
+            log.warning("Keeping %s/%s, which an earlier run completed.", output, attempt)
+            break
+        number += 1
+        attempt = f"{name}.attempt-{number}"
+    else:
+        write(rows, output, attempt)
+    return f"{output}/{attempt}"
+
+
 def _mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -21,20 +22,19 @@ from mailscope.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(decoders)
 
 # Record 0 of a file describes the file. The others repeat its header, which Parquet stores only once.
-_DECODED = pa.struct(
+_COMMON = pa.struct(
     {
         "file_id": pa.int64(),
         "record_no": pa.int64(),
         "header": pa.list_(pa.string()),
         "separator": pa.string(),
-        "kinds": pa.string(),
-        "cells": pa.list_(pa.string()),
         "folder": pa.string(),
         "file_name": pa.string(),
         "n_rows": pa.int64(),
         "error": pa.string(),
     }
 )
+_RECORDS = "array<struct<cells: array<string>, kinds: string>>"
 _ROWS_PER_BATCH = 4096
 
 
@@ -70,32 +70,57 @@ class DecodedFiles:
         )
 
 
-def decode_files(files: DataFrame, with_records: bool = True) -> DecodedFiles:
+def decode_files(
+    files: DataFrame, with_records: bool = True, role_names: Sequence[Sequence[str]] = ()
+) -> DecodedFiles:
     """Decode ``file_id, folder, file_name, content`` once; the name's suffix tells the format.
 
     The records are stored as Parquet, so that all later work on a large file is shared between tasks.
+    ``role_names`` is as in :func:`decoders.decode`.
     """
 
-    def rows_of(file: dict) -> Iterator[dict]:
-        content = file.pop("content")
+    def parts_of(file: dict) -> Iterator[tuple[dict, decoders.Chunk]]:
+        """What some records have in common, with the number of the first, and their cells and kinds."""
+        content, no_cells = file.pop("content"), pa.nulls(1, pa.list_(pa.string()))
         try:
-            (names, declared_kinds), records, n_rows, separator = decoders.decode(file["file_name"], content)
+            (names, kinds), chunks, n_rows, separator = decoders.decode(file["file_name"], content, role_names)
         except MemoryError:
             raise
         except Exception as failure:
             # Damaged bytes surface as errors of many types, from zip, zlib, XML, Arrow and the codecs.
-            yield {**file, "record_no": 0, "error": f"{type(failure).__name__}: {failure}"}
+            error = f"{type(failure).__name__}: {failure}"
+            yield {**file, "record_no": 0, "error": error}, (no_cells, pa.nulls(1, pa.string()))
             return
         shared = {"file_id": file["file_id"], "header": [name or "" for name in names], "separator": separator}
-        yield {**file, **shared, "record_no": 0, "kinds": declared_kinds, "n_rows": n_rows}
-        for record_no, (cells, kinds) in enumerate(records if with_records else (), start=1):
-            yield {**shared, "record_no": record_no, "kinds": kinds, "cells": cells}
-
-    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        return (row for batch in batches for file in batch.to_struct_array() for row in rows_of(file.as_py()))
-
-    inputs = files.select("file_id", "folder", "file_name", "content")
-    decoded = materialize(map_to_rows(inputs, decode_batches, _DECODED), "records")
+        yield {**file, **shared, "record_no": 0, "n_rows": n_rows}, (no_cells, pa.array([kinds], pa.string()))
+        record_no = 1
+        for cells, kinds in chunks if with_records else ():
+            yield {**shared, "record_no": record_no}, (cells, kinds)
+            record_no += len(cells)
+
+    def as_batch(parts: list[tuple[dict, decoders.Chunk]]) -> pa.RecordBatch:
+        common, chunks = zip(*parts)
+        offsets = np.cumsum([0, *(len(cells) for cells, _ in chunks)], dtype=np.int32)
+        records = pa.StructArray.from_arrays(list(map(pa.concat_arrays, zip(*chunks))), ["cells", "kinds"])
+        batch = pa.RecordBatch.from_struct_array(pa.array(common, _COMMON))
+        return batch.append_column("records", pa.ListArray.from_arrays(offsets, records))
+
+    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, n_records = [], 0
+        for file in (file for batch in batches for file in batch.to_struct_array()):
+            for common, chunk in parts_of(file.as_py()):
+                parts.append((common, chunk))
+                if (n_records := n_records + len(chunk[0])) >= _ROWS_PER_BATCH:
+                    yield as_batch(parts)
+                    parts, n_records = [], 0
+        if parts:
+            yield as_batch(parts)
+
+    schema = f"{from_arrow_schema(pa.schema(_COMMON)).toDDL()}, records {_RECORDS}"
+    parts = files.select("file_id", "folder", "file_name", "content").mapInArrow(decode_batches, schema)
+    rows = parts.select(*_COMMON.names, F.posexplode("records").alias("place", "record"))
+    rows = rows.withColumn("record_no", F.col("record_no") + F.col("place")).select(*_COMMON.names, "record.*")
+    decoded = materialize(rows, "records")
     describes_file = F.col("record_no") == 0
     return DecodedFiles(
         files=decoded.where(describes_file).drop("record_no", "cells").withColumnRenamed("kinds", "declared_kinds"),

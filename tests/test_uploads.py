@@ -2,12 +2,17 @@
 
 import io
 import random
+import zipfile
+from collections import defaultdict
 from datetime import date
+from xml.dom import minidom
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from mailscope.operators import folders
 from mailscope.queries import streams, uploads
 from mailscope.queries.sql import duckdb_sql
 from tests import awkward
@@ -111,6 +116,69 @@ def test_parquet_values_keep_their_kind(spark, tmp_path):
     ]
 
 
+def test_values_that_python_cannot_hold_leave_a_parquet_file_readable(spark, tmp_path):
+    year_10000 = pa.array([253_402_300_800_000], pa.timestamp("ms"))
+    content = parquet_bytes(text=["hello"], at=year_10000, parts=[[1]], raw=[b"\xff"], share=pa.array([0.1], "float32"))
+    data_dir = write_tables(tmp_path, dataset_files=as_rows({"far": {"dataset.parquet": content}}))
+    cells = [cell[4:6] for cell in sorted(uploads.scan_parquet(spark, data_dir).collect())]
+    assert cells == [("hello", None), *[(None, None)] * 3, (None, 0.10000000149011612)]
+
+
+def first_sheet_cells(content):
+    """The values of a workbook's first tab by row number and column letter, read with another XML library."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def elements(part, tag):
+        return minidom.parseString(archive.read(part)).getElementsByTagName(tag) if part in archive.namelist() else []
+
+    def text(element, tag):
+        return "".join(node.data for inner in element.getElementsByTagName(tag) for node in inner.childNodes)
+
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target").removeprefix("/xl/") for link in links}
+    strings, values = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")], defaultdict(dict)
+    for cell in elements("xl/" + targets[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")], "c"):
+        convert = {"s": lambda at: strings[int(at)], "b": "1".__eq__, "": float, "n": float}
+        stored, place = text(cell, "t") + text(cell, "v"), cell.getAttribute("r")
+        if stored and (value := convert.get(cell.getAttribute("t"), str)(stored)) != "":
+            values[int(place[1:])][place[0]] = value
+    return values
+
+
+def test_workbook_scan_on_shared_files(spark, data_dir):
+    expected = []
+    for file in table_rows(data_dir, "dataset_files"):
+        if file["file_name"] == "dataset.xlsx" and zipfile.is_zipfile(io.BytesIO(file["content"] or b"")):
+            header, *records = first_sheet_cells(file["content"]).values()
+            for record_no, record in enumerate(records, start=1):
+                for column_no, (letter, name) in enumerate(header.items(), start=1):
+                    value = record.get(letter)
+                    typed = (value if type(value) is kind else None for kind in (str, float, bool))
+                    expected.append((file["file_id"], record_no, column_no, name, *typed))
+    assert expected
+    assert_same_rows(uploads.scan_excel(spark, data_dir).collect(), expected)
+
+
+def test_only_cells_that_decide_a_role_are_kept_and_looked_at(spark, uploaded, monkeypatch):
+    inspected, infer_kinds = [], folders._infer_kinds
+    monkeypatch.setattr(folders, "_infer_kinds", lambda records: inspected.append(records) or infer_kinds(records))
+    uploads.bind_file_roles(spark, uploaded)
+    files = [as_rows(FOLDERS)[file_id] for (file_id,) in inspected[0].select("file_id").distinct().collect()]
+    assert sorted((file["folder"], file["file_name"]) for file in files) == [
+        ("guessed", "dataset.csv"), ("no label", "dataset"), ("no text", "dataset.csv"), ("workbook", "dataset.xlsx"),
+    ]
+    named = spark.createDataFrame(as_rows({"named": {"dataset.csv": b"id,Body,note,spam\n1,hello,unused,0\n"}}))
+    assert folders.decode_datasets(named).records.first().cells == [None, "hello", None, "0"]
+
+
+def test_preparing_folders_again_writes_only_what_a_stop_left_incomplete(spark, uploaded, tmp_path):
+    outcomes = uploads.prepare_dataset_folders(spark, uploaded, str(tmp_path)).collect()
+    (tmp_path / "sample_data.csv" / "_SUCCESS").unlink()
+    before = set(tmp_path.glob("*/*"))
+    assert_same_rows(uploads.prepare_dataset_folders(spark, uploaded, str(tmp_path)).collect(), outcomes)
+    assert {file.parent.name for file in before ^ set(tmp_path.glob("*/*"))} == {"sample_data.csv.attempt-2"}
+
+
 @pytest.mark.parametrize("inline", [False, True])
 def test_workbook_cells(spark, tmp_path, inline):
     folders = {"a": {"dataset.xlsx": workbook_bytes(SHEET, inline)}, "b": {"dataset.xlsx": workbook_bytes([[]])}}
