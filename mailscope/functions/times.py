@@ -19,3 +19,8 @@ def week_of(time: Column) -> Column:
 def hour_of(time: Column) -> Column:
     """The start of a time's clock hour."""
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+
+
+def days_between(first: Column, last: Column) -> Column:
+    """One row for each date from that of the time ``first`` to that of ``last``."""
+    return F.explode(F.sequence(day_of(first), day_of(last)))

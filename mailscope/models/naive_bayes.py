@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import CLASSES
@@ -23,6 +23,7 @@ from mailscope.models.store import add_release
 from mailscope.models.vectorizer import MIN_TERM_EMAILS, count_words, frequent_enough
 from mailscope.operators.corpus import of_class
 from mailscope.sources.scratch import materialize
+from mailscope.sources.stored import KeyedTable
 
 SELF_TRAINING_PASSES = 5
 
@@ -68,6 +69,18 @@ def with_message_mark(messages: DataFrame) -> DataFrame:
     return messages.withColumn("text", F.concat("text", F.lit(f" {MESSAGE_MARK}")))
 
 
+def from_marked_counts(counts: DataFrame) -> NaiveBayes:
+    """The model of word counts that include those of :data:`MESSAGE_MARK`."""
+    is_mark = F.col("term") == MESSAGE_MARK
+    sizes = counts.where(is_mark).select("n_safe", "n_phishing").first() or (0, 0)
+    return NaiveBayes(counts.where(~is_mark), ClassSizes(*sizes))
+
+
+def running_counts(spark: SparkSession, model_dir: str) -> KeyedTable:
+    """The marked counts that a stream keeps current in a model folder."""
+    return KeyedTable(spark, f"{model_dir}/term_counts", "term")
+
+
 def self_train(start: NaiveBayes, unlabelled: DataFrame, passes: int = SELF_TRAINING_PASSES) -> NaiveBayes:
     """Adapt a model to stored, unlabelled messages by expectation-maximization. Its terms stay fixed.
 

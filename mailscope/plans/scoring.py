@@ -6,12 +6,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailscope.models import naive_bayes
 from mailscope.models.mllib import PipelineScorer
 from mailscope.models.scorer import Scorer
 from mailscope.models.store import load_current
 from mailscope.serving import verdicts
 from mailscope.serving.requests import validate
 from mailscope.sources import paths
+from mailscope.sources.exports import write_once
 from mailscope.sources.stored import KeyedTable
 from mailscope.sources.tables import read_requests
 
@@ -23,17 +25,24 @@ def run(spark: SparkSession, requests_path: str, model_dir: str, output: str) ->
 
 
 def load_scorer(spark: SparkSession, model_dir: str) -> Scorer | PipelineScorer:
-    """Load a saved MLlib pipeline or a model folder's current model. Raises if there is neither."""
+    """Load a saved MLlib pipeline, the model that a stream keeps, or the current release. Raises if there is none."""
     if paths.exists(spark, f"{model_dir}/stages"):
         return PipelineScorer(PipelineModel.load(model_dir))
+    if (counts := naive_bayes.running_counts(spark, model_dir)).exists():
+        return naive_bayes.from_marked_counts(counts.read()).scorer
     return load_current(spark, model_dir)
 
 
 def write_answers(scored: DataFrame, output: str) -> DataFrame:
-    """Write JSON in one pass: verdicts under ``answers/outcome=accepted``, errors under ``rejected``."""
-    path = f"{output}/answers"
-    answers = verdicts.to_answers(scored).withColumn("outcome", _outcome())
-    answers.write.partitionBy("outcome").json(path, ignoreNullFields=True)
+    """Write JSON in one pass: verdicts under ``answers/outcome=accepted``, errors under ``rejected``.
+
+    A job that stopped can be run again on the same output; see :func:`write_once`.
+    """
+
+    def write_json(answers: DataFrame, folder: str, name: str) -> None:
+        answers.write.partitionBy("outcome").json(f"{folder}/{name}", ignoreNullFields=True)
+
+    path = write_once(write_json, verdicts.to_answers(scored).withColumn("outcome", _outcome()), output, "answers")
     return scored.sparkSession.read.json(path, verdicts.ANSWER_SCHEMA).drop("outcome")
 
 

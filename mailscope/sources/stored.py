@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailscope.session import small_table
 from mailscope.sources import paths
 
 _FOLD = 16
@@ -111,27 +112,46 @@ class PartitionedTable(_CommitFolders):
 
 
 class AppendLog(_CommitFolders):
-    """A table that only grows. Its commits are folded together as :func:`_taken_in` describes."""
+    """A table that only grows, by one folder per commit. No row is ever written twice."""
 
     def append(self, rows: DataFrame, commit: int | None = None) -> None:
         """Add ``rows``."""
-        commit = self._claim(commit)
-        if earlier := _taken_in(commit):
-            rows = rows.unionByName(self._rows_of(earlier))
-        self._write(rows, commit)
+        self._write(rows, self._claim(commit))
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._rows_of(_live(self.last_commit()))
+        return self._scan(map(self._folder, range(self.last_commit() + 1))).drop("commit")
 
-    def _rows_of(self, commits: Sequence[int]) -> DataFrame:
-        return self._scan(map(self._folder, commits)).drop("commit")
+
+class DailyLog:
+    """What a stream remembers, as a Parquet table partitioned by ``day``, so that a batch opens only the days it needs.
+
+    A replayed batch appends its rows again, and reading leaves such copies out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.spark, self.path, self.schema = spark, path, f"{schema}, batch_id long"
+
+    def append(self, rows: DataFrame, day: Column, batch_id: int) -> None:
+        """Store each of ``rows`` under the one or several dates that ``day`` gives it."""
+        dated = rows.select("*", F.lit(batch_id).cast("long").alias("batch_id"), day.alias("day"))
+        # Ranges give each task few days, and a busy day many tasks.
+        dated.repartitionByRange("day", *rows.columns).write.parquet(self.path, mode="append", partitionBy="day")
+
+    def read(self, days: DataFrame, before_batch: int) -> DataFrame:
+        """What earlier batches stored under the dates in the only column of ``days``, with its ``batch_id``."""
+        stored = set(paths.list_names(self.spark, self.path)) if before_batch else set()
+        wanted = days.toDF("day").distinct().select(F.col("day").cast("string")).collect() if stored else []
+        folders = [f"{self.path}/day={day}" for (day,) in wanted if f"day={day}" in stored]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders).where(F.col("batch_id") < before_batch).distinct()
 
 
 class KeyedTable(_CommitFolders):
     """A table updated by key. An update writes only the changed rows, however large the table is.
 
-    A key may have several rows, which are replaced together. Commits are folded like those of a log.
+    A key may have several rows, which are replaced together. Commits are folded as :func:`_taken_in` describes.
     """
 
     def __init__(self, spark: SparkSession, path: str, *key: str) -> None:

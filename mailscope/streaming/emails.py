@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailscope.functions.labels import PHISHING
-from mailscope.models import vectorizer
-from mailscope.models.examples import ClassSizes, as_examples
-from mailscope.models.naive_bayes import MESSAGE_MARK, NaiveBayes, with_message_mark
+from mailscope.models import naive_bayes, vectorizer
+from mailscope.models.examples import as_examples
 from mailscope.operators import classes, words
 from mailscope.operators.corpus import clean_emails, of_class, with_measures
-from mailscope.sources.stored import KeyedTable, Snapshots
+from mailscope.sources.stored import Snapshots
 from mailscope.streaming import runner
 
 
@@ -85,30 +84,28 @@ class TopWordsStream:
 class ModelUpdateStream:
     """Publishes a naive Bayes model of all emails so far after every batch, without rereading any.
 
-    Spark keeps the counts of rare words too, so a word that becomes a term brings its past with it.
+    Spark keeps the counts of rare words too, so a word that becomes a term brings its past with it. A batch
+    writes only the counts that changed, the class sizes behind the priors among them. The logarithms are taken
+    when the model in ``<output>/model`` is read or loaded for scoring.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.output = output
-        self._counts = KeyedTable(spark, f"{output}/term_counts", "term")
-        self._model = Snapshots(spark, f"{output}/model")
+        self._counts = naive_bayes.running_counts(spark, f"{output}/model")
 
     def start(self, emails: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of raw emails."""
-        counts = vectorizer.count_words(with_message_mark(as_examples(emails)))
+        counts = vectorizer.count_words(naive_bayes.with_message_mark(as_examples(emails)))
         return runner.start_batches(counts, self._publish, self.output, every, mode="update")
 
     def read(self) -> DataFrame:
         """The latest model's terms, with counts, log likelihoods and log priors."""
-        return self._model.read()
+        return self.model().terms
 
-    def model(self) -> NaiveBayes:
+    def model(self) -> naive_bayes.NaiveBayes:
         """The latest model, ready to score or to be saved as a release."""
-        counts, is_mark = self._counts.read(), F.col("term") == MESSAGE_MARK
-        sizes = counts.where(is_mark).select("n_safe", "n_phishing").first() or (0, 0)
-        return NaiveBayes(counts.where(~is_mark), ClassSizes(*sizes))
+        return naive_bayes.from_marked_counts(self._counts.read())
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        is_needed = (F.col("n_emails") >= vectorizer.MIN_TERM_EMAILS) | (F.col("term") == MESSAGE_MARK)
+        is_needed = (F.col("n_emails") >= vectorizer.MIN_TERM_EMAILS) | (F.col("term") == naive_bayes.MESSAGE_MARK)
         self._counts.upsert(changed.where(is_needed), batch_id)
-        self._model.publish(self.model().terms, batch_id)

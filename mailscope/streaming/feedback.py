@@ -9,29 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailscope.functions.labels import CLASSES
-from mailscope.functions.times import day_of
+from mailscope.functions.times import day_of, days_between
 from mailscope.models.evaluation import accuracy, confusion_counts
 from mailscope.models.scorer import Scorer
 from mailscope.operators.corpus import of_class, with_class
+from mailscope.operators.skew import salted_lookup
 from mailscope.serving.verdicts import is_phishing, score_requests
-from mailscope.sources.stored import AppendLog, KeyedTable
+from mailscope.sources.stored import DailyLog, KeyedTable
 from mailscope.streaming import runner
 
 FEEDBACK_PERIOD = timedelta(days=7)
 
+_EVENT_SCHEMA = (
+    "request_id long, logged_at timestamp_ntz, flagged boolean, feedback_id long, given_at timestamp_ntz, label long"
+)
+
 
 class FeedbackAccuracyStream:
     """Matches verdicts with feedback, whichever arrives first, and keeps confusion counts per day.
 
     Both sides go to a log of a few bytes per row, and a pair is counted in the batch that brings its
-    later half. A stream-to-stream join would keep all feedback on one request in one task; this batch
-    join is split by Spark when a key is hot.
+    later half. A batch reads only the days on which the other half of one of its rows can lie. A
+    stream-to-stream join would keep all feedback on one request in one task; this batch join is salted.
     """
 
     def __init__(self, spark: SparkSession, output: str, period: timedelta = FEEDBACK_PERIOD) -> None:
         self.output = output
         self.period = period
-        self._events = AppendLog(spark, f"{output}/events")
+        self._events = DailyLog(spark, f"{output}/events", _EVENT_SCHEMA)
         self._days = KeyedTable(spark, f"{output}/daily_counts", "log_date")
 
     def start(
@@ -49,26 +54,21 @@ class FeedbackAccuracyStream:
         return self._days.read().select("*", accuracy())
 
     def _count(self, arrived: DataFrame, batch_id: int) -> None:
-        self._events.append(arrived.drop("feedback_id").withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        events = self._within_reach(self._events.read(), of=arrived) if batch_id else self._events.read()
-        logged_at, given_at, is_new = F.col("logged_at"), F.col("given_at"), F.col("batch_id") == batch_id
+        logged_at, given_at, is_new = F.col("logged_at"), F.col("given_at"), F.col("batch_id").isNull()
+        reach = F.coalesce(logged_at, given_at - self.period), F.coalesce(given_at, logged_at + self.period)
+        earlier = self._events.read(arrived.select(days_between(*reach)), batch_id)
+        events = earlier.unionByName(arrived, allowMissingColumns=True)
         verdicts = events.where(logged_at.isNotNull()).select("request_id", logged_at, "flagged", is_new.alias("new"))
-        opinions = events.where(given_at.isNotNull()).select("request_id", given_at, "label", "batch_id")
+        opinions = events.where(given_at.isNotNull()).drop("logged_at", "flagged")
         new_matches = (
-            verdicts.join(opinions, "request_id")
+            salted_lookup(opinions, verdicts, ["request_id"], salt_by="feedback_id")
             .where((F.col("new") | is_new) & given_at.between(logged_at, logged_at + self.period))
             .groupBy(day_of(logged_at).alias("log_date"))
             .agg(*confusion_counts(F.col("flagged")))
         )
+        self._events.append(arrived, day_of(F.coalesce(logged_at, given_at)), batch_id)
         self._days.add(new_matches, batch_id)
 
-    def _within_reach(self, events: DataFrame, of: DataFrame) -> DataFrame:
-        """The events near enough in time to match one ``of`` the others. The scan skips the rest."""
-        time = F.coalesce("logged_at", "given_at")
-        reach = of.agg(F.min(time - self.period).cast("string"), F.max(time + self.period).cast("string")).first()
-        start, end = (F.lit(bound).cast("timestamp_ntz") for bound in reach)
-        return events.where(F.col("logged_at").between(start, end) | F.col("given_at").between(start, end))
-
 
 def _to_events(arrivals: DataFrame, scorer: Scorer) -> DataFrame:
     """Replace payloads by whether they are ``flagged``. Rejected requests go; feedback passes through."""

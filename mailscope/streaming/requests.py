@@ -11,37 +11,57 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailscope.functions.times import hour_of
+from mailscope.functions.times import days_between, hour_of
 from mailscope.models.scorer import Scorer
-from mailscope.serving.verdicts import is_phishing, score_requests, to_answers
+from mailscope.serving.verdicts import ANSWER_SCHEMA, is_phishing, score_requests, to_answers
+from mailscope.session import small_table
+from mailscope.sources import paths
 from mailscope.sources.scratch import materialize
-from mailscope.sources.stored import AppendLog, KeyedTable
+from mailscope.sources.stored import AppendLog, DailyLog, KeyedTable
 from mailscope.streaming import runner
 
 MAX_DELAY = timedelta(hours=24)
 BURST_GAP = timedelta(minutes=10)
 MIN_BURST_REQUESTS = 3
 
+_RUN_SCHEMA = "caller_id long, first_sent timestamp_ntz, last_sent timestamp_ntz, n_requests long"
+
 
 class ScoringStream:
-    """The scoring service: a verdict or an error for every delivery. It remembers nothing in between."""
+    """The scoring service: a verdict or an error for every delivery. It remembers nothing in between.
+
+    Answers go to ``answers`` through Spark's file sink. A model too large to broadcast can be applied only inside
+    a batch, so from its first use on, each batch gets a folder under ``answers_by_batch``.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
+        self.spark = spark
         self.output = output
-        self._answers = AppendLog(spark, f"{output}/answers")
+        self._path = f"{output}/answers"
+        self._by_batch = AppendLog(spark, f"{output}/answers_by_batch")
 
     def start(self, requests: DataFrame, scorer: Scorer, every: str | None = None) -> StreamingQuery:
         """Start on a stream of ``request_id, payload``."""
+        payloads = requests.select("request_id", "payload")
+        if scorer.is_broadcast and not self._by_batch.exists():
+            answers = to_answers(score_requests(payloads, scorer))
+            return runner.start(answers.writeStream.format("parquet").option("path", self._path), self.output, every)
+
+        logged = (name.partition(".")[0] for name in paths.list_names(self.spark, f"{self._path}/_spark_metadata"))
+        n_in_sink = max((int(number) + 1 for number in logged if number.isdigit()), default=0)
 
         def answer(batch: DataFrame, batch_id: int) -> None:
-            self._answers.append(to_answers(score_requests(batch, scorer)), batch_id)
+            if batch_id >= n_in_sink:
+                self._by_batch.append(to_answers(score_requests(batch, scorer)), batch_id - n_in_sink)
 
-        payloads = requests.select("request_id", "payload")
         return runner.start(payloads.writeStream.foreachBatch(answer), self.output, every)
 
     def read(self) -> DataFrame:
         """``request_id, label, confidence, is_phishing, error`` of all deliveries so far."""
-        return self._answers.read()
+        answers = self._by_batch.read() if self._by_batch.exists() else small_table(self.spark, [], ANSWER_SCHEMA)
+        if not paths.exists(self.spark, self._path):
+            return answers
+        return self.spark.read.schema(ANSWER_SCHEMA).parquet(self._path).unionByName(answers)
 
 
 class VerdictWindowsStream:
@@ -96,8 +116,8 @@ class VerdictWindowsStream:
 class PhishingBurstsStream:
     """Finds runs of phishing verdicts that one caller sent in quick succession.
 
-    Short runs are stored as well, since a late request may extend one or join two. A batch rewrites only
-    the runs near its own requests, and leaves a run that another has absorbed with no requests.
+    Short runs are stored as well, since a late request may extend one or join two. A batch reads only the
+    days of its own requests, writes only the runs that change, and leaves an absorbed run with no requests.
 
     Requests are first summed into time slots as long as the gap, and only those are put in order: a caller
     has at most one row per slot, however much it sends.
@@ -107,6 +127,7 @@ class PhishingBurstsStream:
         self.output = output
         self.gap = gap
         self._runs = KeyedTable(spark, f"{output}/runs", "caller_id", "first_sent")
+        self._versions = DailyLog(spark, f"{output}/runs_by_day", _RUN_SCHEMA)
 
     def start(self, requests: DataFrame, scorer: Scorer, every: str | None = None) -> StreamingQuery:
         """Start on a stream of requests."""
@@ -120,19 +141,22 @@ class PhishingBurstsStream:
         return self._runs.read().where(F.col("n_requests") >= min_requests)
 
     def _extend(self, flagged: DataFrame, batch_id: int) -> None:
-        if not self._runs.exists():
-            self._runs.upsert(self._joined(self._slots(flagged)), batch_id)
-            return
-        nearby = materialize(self._stored_near(flagged), "nearby-runs")
+        nearby = self._stored_near(flagged, batch_id)
         runs = self._joined(self._slots(flagged).unionByName(nearby))
         emptied = nearby.withColumn("n_requests", F.lit(0))
-        self._runs.upsert(_merged_by(F.col("first_sent"), runs.unionByName(emptied)), batch_id)
-
-    def _stored_near(self, flagged: DataFrame) -> DataFrame:
-        start, end = F.min("sent_at") - self.gap, F.max("sent_at") + self.gap
-        reach = flagged.groupBy("caller_id").agg(start.alias("start"), end.alias("end"))
-        overlaps = (F.col("last_sent") >= F.col("start")) & (F.col("first_sent") <= F.col("end"))
-        return self.read(min_requests=1).join(reach, "caller_id").where(overlaps).drop("start", "end")
+        changed = materialize(_merged_by(F.col("first_sent"), runs.unionByName(emptied)).subtract(nearby), "runs")
+        self._versions.append(changed, days_between(F.col("first_sent"), F.col("last_sent")), batch_id)
+        self._runs.upsert(changed, batch_id)
+
+    def _stored_near(self, flagged: DataFrame, batch_id: int) -> DataFrame:
+        """The runs of the batch's callers on the days within a gap of its requests.
+
+        A run only ever grows, so its latest version is stored under every day that an earlier one is.
+        """
+        days = flagged.select(days_between(F.col("sent_at") - self.gap, F.col("sent_at") + self.gap))
+        versions = self._versions.read(days, batch_id).groupBy("caller_id", "first_sent")
+        runs = versions.agg(*(F.max_by(name, "batch_id").alias(name) for name in ("last_sent", "n_requests")))
+        return runs.where(F.col("n_requests") > 0).join(flagged.select("caller_id").distinct(), "caller_id")
 
     def _slots(self, flagged: DataFrame) -> DataFrame:
         slot = F.window("sent_at", f"{self.gap // timedelta(microseconds=1)} microseconds")

@@ -15,13 +15,14 @@ from mailscope.streaming import runner
 class DatasetFoldersStream:
     """Keeps each folder's training rows current: they come from its best readable file so far.
 
-    Besides its records, a folder has a record 0 that names the chosen file. So a preferred file replaces
-    the earlier rows even if it brings none of its own.
+    Besides its records, a folder has a record 0, so a preferred file replaces the earlier rows even if it
+    brings none of its own. The chosen names are a small table apart, and a batch reads no training rows.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.output = output
         self._rows = KeyedTable(spark, f"{output}/training_rows", "folder")
+        self._choices = KeyedTable(spark, f"{output}/chosen_files", "folder")
         self._unreadable = AppendLog(spark, f"{output}/unreadable_files")
 
     def start(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -37,18 +38,20 @@ class DatasetFoldersStream:
         return self._unreadable.read()
 
     def _take_in(self, uploads: DataFrame, batch_id: int) -> None:
-        decoded = folders.decode_candidates(uploads)
+        decoded = folders.decode_datasets(uploads)
         self._unreadable.append(decoded.unreadable(), batch_id)
         preferred = self._better_than_stored(folders.choose_files(decoded))
         bound = materialize(folders.bind_roles(preferred, decoded.records), "bound-files")
         records = folders.folder_corpus(bound, decoded.records).withColumnRenamed("row_id", "record_no")
-        choices = bound.select("folder", F.lit(0).alias("record_no"), "file_name")
-        self._rows.upsert(choices.unionByName(records.drop("n_rows"), allowMissingColumns=True), batch_id)
+        markers = bound.select("folder", F.lit(0).alias("record_no"), "file_name")
+        self._rows.upsert(markers.unionByName(records.drop("n_rows"), allowMissingColumns=True), batch_id)
+        # The choices go last, so a batch that stopped halfway makes the same ones again.
+        self._choices.upsert(bound.select("folder", "file_name"), batch_id)
 
     def _better_than_stored(self, chosen: DataFrame) -> DataFrame:
-        if not self._rows.exists():
+        if not self._choices.exists():
             return chosen
         place = folders.preference(F.col("file_name"))
-        stored = self._rows.read().where(F.col("record_no") == 0).select("folder", place.alias("stored_place"))
+        stored = self._choices.read().select("folder", place.alias("stored_place"))
         is_better = F.col("stored_place").isNull() | (place < F.col("stored_place"))
         return chosen.join(stored, "folder", "left").where(is_better).drop("stored_place")

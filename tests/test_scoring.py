@@ -12,7 +12,9 @@ from mailscope.plans.scoring import run as run_scoring
 from mailscope.queries import scoring, streams
 from mailscope.queries.sql import duckdb_sql
 from mailscope.serving.requests import validate
+from mailscope.serving.strict_json import string_member
 from mailscope.sources.tables import read_table
+from tests import awkward
 from tests.awkward import PAYLOADS
 from tests.helpers import assert_matches_sql, assert_same_rows, write_tables
 
@@ -44,6 +46,23 @@ def test_damaged_payloads_are_judged_like_a_strict_json_parser_would(spark):
         return text if isinstance(text, str) else None
 
     assert [row[:2] for row in validated(spark, payloads)] == [(payload, decoded(payload)) for payload in payloads]
+    for payload in filter(None, [*payloads, *(payload for payload, _, _ in PAYLOADS if "NaN" not in (payload or ""))]):
+        text = decoded(payload)
+        assert string_member(payload, "email_text") == (None if text is None else text.encode(errors="replace"))
+
+
+def test_payloads_of_any_length_and_depth_in_batch_and_stream(spark, tmp_path):
+    # Made-up payloads, each also in a form damaged on purpose.
+    members = ["1" * 1200, "[" * 1100 + "]" * 1100, '{"a":' * 30_000 + "0" + "}" * 30_000, f'{{"{"k" * 60_000}":0}}']
+    valid = [f'{{"email_text": "urgent prize", "other": {member}}}' for member in members]
+    valid.append(f'{{"email_text": "urgent {"x" * 20_100_000} prize"}}')
+    payloads = ['{"email_text": "urgent prize"}', *valid, *(payload[:-1] + ",}" for payload in valid)]
+    requests = [dict(request_id=i, payload=payload) for i, payload in enumerate(payloads)]
+    models = {name: rows for name, rows in awkward.tables().items() if "model" in name}
+    data_dir = write_tables(tmp_path, predict_requests=requests, **models)
+    for query in (scoring.score_messages, streams.score_stream):
+        ordinary, *answers = (row[1:] for row in sorted(query(spark, data_dir).collect()))
+        assert ordinary[0] == "phishing" and answers == [ordinary] * 5 + [(None, None, None, "Invalid payload")] * 5
 
 
 @pytest.mark.parametrize(
@@ -95,6 +114,17 @@ def test_verdicts_and_rejections_are_written_apart(spark, awkward_dir, tmp_path)
     assert members("rejected") == {("request_id", "error")}
 
 
+def test_scoring_goes_on_after_a_stop_and_keeps_complete_answers(spark, awkward_dir, tmp_path):
+    scoring.score_messages(spark, awkward_dir, str(tmp_path))
+    (tmp_path / "answers" / "_SUCCESS").unlink()
+    for _ in range(2):
+        before = set(tmp_path.rglob("*"))
+        answers = scoring.score_messages(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(answers, duckdb_sql("score_messages"), awkward_dir)
+        assert before <= set(tmp_path.rglob("*"))
+    assert {path.name for path in tmp_path.iterdir()} == {"answers", "answers.attempt-2"}
+
+
 def test_rejected_payloads_are_quarantined(spark, awkward_dir, tmp_path):
     scoring.validate_messages(spark, awkward_dir, str(tmp_path))
     quarantined = spark.read.parquet(f"{tmp_path}/requests/outcome=rejected").select("payload", "error").collect()

@@ -24,12 +24,11 @@ def test_a_key_s_rows_are_replaced_together_across_folds(spark, tmp_path):
     assert {file.split("/")[-3] for file in table.read().inputFiles()} == {f"commit={n}" for n in (0, 16, 32, 33, 34)}
 
 
-def test_a_log_keeps_every_row_across_folds(spark, tmp_path):
+def test_a_log_writes_every_row_once(spark, tmp_path):
     for commit in range(18):
         AppendLog(spark, str(tmp_path)).append(pairs(spark, [(1, commit)]))
-    rows = AppendLog(spark, str(tmp_path)).read()
-    assert_same_rows(rows.collect(), [(1, commit) for commit in range(18)])
-    assert {file.split("/")[-3] for file in rows.inputFiles()} == {"commit=0", "commit=16", "commit=17"}
+    assert_same_rows(AppendLog(spark, str(tmp_path)).read().collect(), [(1, commit) for commit in range(18)])
+    assert spark.read.parquet(str(tmp_path)).count() == 18
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -4,16 +4,22 @@ import random
 from datetime import timedelta
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mailscope.models import naive_bayes
+from mailscope.models.examples import as_messages
+from mailscope.models.scorer import BROADCAST_TERMS_SETTING
 from mailscope.models.store import load_current
+from mailscope.plans.scoring import load_scorer
 from mailscope.queries import streams
 from mailscope.queries.sql import duckdb_sql
 from mailscope.sources.stored import KeyedTable
-from mailscope.sources.tables import stream_table
+from mailscope.sources.tables import read_table, stream_table
 from mailscope.streaming.emails import ModelUpdateStream, TopWordsStream
 from mailscope.streaming.requests import PhishingBurstsStream, ScoringStream, VerdictWindowsStream
+from mailscope.streaming.uploads import DatasetFoldersStream
 from tests import awkward
 from tests.helpers import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 
@@ -46,12 +52,12 @@ def stop_after_next_write(monkeypatch):
     commit_folders = KeyedTable.__base__
     write = commit_folders._write
 
-    def arm():
+    def arm(nth=0):
         calls = count()
 
         def write_then_stop(*arguments):
             write(*arguments)
-            if next(calls) == 0:
+            if next(calls) == nth:
                 raise RuntimeError("stopped on purpose")
 
         monkeypatch.setattr(commit_folders, "_write", write_then_stop)
@@ -63,7 +69,12 @@ def stop_after_next_write(monkeypatch):
 def test_restarts_and_a_stop_within_a_batch(spark, tmp_path, stop_after_next_write, query, sql_name):
     output = f"{tmp_path}/out"
     for part, data_dir in enumerate(deliveries(tmp_path / "in", 3)):
-        if part == 1 and query is not streams.stream_prepare_emails:
+        if part == 1 and query in (streams.stream_prepare_emails, streams.score_stream):
+            query(spark, data_dir, output)
+            # The file sink has the batch, and the stop comes before the checkpoint says so.
+            for record in (tmp_path / "out/checkpoint/commits").glob("*1*"):
+                record.unlink()
+        elif part == 1:
             stop_after_next_write()
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 query(spark, data_dir, output)
@@ -108,6 +119,78 @@ def test_the_published_model_has_its_priors(spark, awkward_dir, tmp_path):
     assert_matches_sql(job.read().drop("n_emails", "idf", "weight"), duckdb_sql("fit_classifier"), awkward_dir)
 
 
+def test_the_streamed_model_scores_and_a_batch_writes_only_what_changed(spark, tmp_path):
+    for emails in (awkward.tables()["emails"], [dict(row_id=10**6, text="prize", label="1")]):
+        data_dir = write_tables(tmp_path / "in", emails=emails)
+        streams.stream_model_update(spark, data_dir, f"{tmp_path}/out")
+    messages = as_messages(read_table(spark, data_dir, "emails")).select("row_id", "text", "label")
+    scored = load_scorer(spark, f"{tmp_path}/out/model").score(messages)
+    assert_same_rows(scored.collect(), naive_bayes.fit(messages).scorer.score(messages).collect())
+    assert spark.read.parquet(f"{tmp_path}/out/model/*/commit=1/*").count() == 2
+
+
+def test_forty_batches_and_a_restart_leave_one_stored_answer_per_delivery(spark, awkward_dir, tmp_path):
+    scorer = load_current(spark, awkward_dir)
+    for request_ids in (range(20), range(20, 40)):
+        for request_id in request_ids:
+            write_tables(tmp_path, predict_requests=[dict(request_id=request_id, payload='{"email_text": "hello"}')])
+        requests = stream_table(spark, str(tmp_path), "predict_requests", spread=False, files_per_batch=1)
+        (query := ScoringStream(spark, f"{tmp_path}/out").start(requests, scorer)).awaitTermination()
+    assert query.lastProgress.batchId == 39
+    assert sorted(pq.read_table(tmp_path / "out/answers")["request_id"].to_pylist()) == list(range(40))
+
+
+def test_the_model_may_outgrow_the_broadcast_between_restarts(spark, configure, tmp_path):
+    for data_dir, limit in zip(deliveries(tmp_path / "in", 3), ("1000", "5", "1000")):
+        configure({BROADCAST_TERMS_SETTING: limit})
+        answers = streams.score_stream(spark, data_dir, f"{tmp_path}/out")
+    assert_matches_sql(answers, duckdb_sql("score_messages"), data_dir)
+
+
+@pytest.mark.parametrize(
+    "query, sql_name, log",
+    [
+        (streams.stream_phishing_bursts, "phishing_bursts", "runs_by_day"),
+        (streams.stream_feedback_accuracy, "feedback_accuracy", "events"),
+    ],
+)
+def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path, query, sql_name, log):
+    def deliver(days, first_id):
+        # A made-up lure, sent three times on each day, and feedback on the first delivery.
+        lure = dict(caller_id=1, payload='{"email_text": "Claim your urgent prize"}', label="spam")
+        times = {10 * day + n: awkward.START + timedelta(days=day) for day in days for n in range(3)}
+        requests = [dict(lure, request_id=first_id + n, sent_at=time, logged_at=time) for n, time in times.items()]
+        feedback = [dict(lure, feedback_id=first_id + n, request_id=n, given_at=time) for n, time in times.items()]
+        return query(spark, write_tables(data_dir, predict_requests=requests, request_feedback=feedback), output)
+
+    tables = {name: rows if "model" in name else [] for name, rows in awkward.tables().items()}
+    data_dir, output = write_tables(tmp_path / "in", **tables), f"{tmp_path}/out"
+    deliver([0, 30, 60], first_id=0)
+    for file in (tmp_path / "out" / log / f"day={awkward.START.date() + timedelta(days=30)}").iterdir():
+        file.write_bytes(b"made unreadable for this test")
+    assert_matches_sql(deliver([0, 60], first_id=1000), duckdb_sql(sql_name), data_dir)
+
+
+def test_the_folder_stream_resumes_within_a_batch_and_reads_no_training_rows(spark, tmp_path, stop_after_next_write):
+    job = DatasetFoldersStream(spark, f"{tmp_path}/out")
+
+    def upload(*names):
+        files = [dict(file_id=len(n), folder="a", file_name=n, content=f"text,label\n{n},1".encode()) for n in names]
+        job.start(stream_table(spark, write_tables(tmp_path, dataset_files=files), "dataset_files")).awaitTermination()
+
+    upload("dataset.txt")
+    earlier_rows = {file: file.read_bytes() for file in tmp_path.glob("out/training_rows/*/*/*.parquet")}
+    for file in earlier_rows:
+        file.write_bytes(b"made unreadable for this test")
+    stop_after_next_write(nth=1)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        upload("dataset")
+    upload("dataset.csv")
+    for file, content in earlier_rows.items():
+        file.write_bytes(content)
+    assert earlier_rows and job.read().collect() == [("a", 1, "dataset", "dataset", 1)]
+
+
 def test_late_and_undated_requests_are_set_aside(spark, awkward_dir, tmp_path):
     streams.stream_verdict_windows(spark, awkward_dir, str(tmp_path))
     expected = sql_rows(
