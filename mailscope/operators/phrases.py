@@ -6,6 +6,8 @@ Coincidence", 1993).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from mailscope.functions.numeric import sum_if
 from mailscope.operators.classes import MIN_CLOUD_CHARACTERS, joined_length
 from mailscope.operators.corpus import of_class
 from mailscope.operators.ranking import top_rows
+from mailscope.operators.skew import counted_lookup
 from mailscope.operators.summaries import CLOUD_WORDS
 from mailscope.operators.words import adjacent_words
 from mailscope.sources.scratch import materialize
@@ -32,22 +35,25 @@ CLOUD_STOP_WORDS = """
 MIN_ASSOCIATION = 30.0
 
 
-def cloud_phrases(corpus: DataFrame, n: int = CLOUD_WORDS, min_association: float = MIN_ASSOCIATION) -> DataFrame:
+def cloud_phrases(
+    corpus: DataFrame,
+    n: int = CLOUD_WORDS,
+    min_association: float = MIN_ASSOCIATION,
+    stop_words: Sequence[str] = CLOUD_STOP_WORDS,
+) -> DataFrame:
     """Each class's ``n`` leading entries. A phrase takes its occurrences away from both its words.
 
     Ties go to the entry of the earlier email, and within one email to the alphabet.
     """
-    neighbours = materialize(_count_neighbours(of_class(corpus, *CLASSES)), "word-neighbours")
+    neighbours = materialize(_count_neighbours(of_class(corpus, *CLASSES), list(stop_words)), "word-neighbours")
     class_words = _words_per_class(neighbours)
     shown = of_class(neighbours, *class_words).where("is_shown")
     vocabulary = materialize(_fold_plurals(shown), "cloud-vocabulary")
 
     total = F.lit([float(class_words.get(label, 0)) for label in CLASSES])[F.col("label").cast("int")]
-    phrases = (
-        shown.join(_as_side(vocabulary, "word", "left"), ["label", "word"])
-        .join(_as_side(vocabulary, "next_word", "right"), ["label", "next_word"])
-        .where(_association(F.col("n"), F.col("n_left"), F.col("n_right"), total) > min_association)
-    )
+    pairs = shown.where(F.col("next_word").isNotNull())
+    pairs = _with_side(_with_side(pairs, vocabulary, "word", "left"), vocabulary, "next_word", "right")
+    phrases = pairs.where(_association(F.col("n"), F.col("n_left"), F.col("n_right"), total) > min_association)
     moves = F.arrays_zip(
         F.array(F.concat_ws(" ", "left", "right"), "left", "right").alias("entry"),
         F.array("n", -F.col("n"), -F.col("n")).alias("n"),
@@ -75,16 +81,16 @@ def _merged_occurrences() -> list[Column]:
     return [F.sum("n").alias("n"), F.min("first_row_id").alias("first_row_id")]
 
 
-def _count_neighbours(corpus: DataFrame) -> DataFrame:
+def _count_neighbours(corpus: DataFrame, stop_words: list[str]) -> DataFrame:
     """Count every word once, together with its next word if the two could form a phrase.
 
     A pair whose next word is a plural counts as the singular pair if that occurs too.
     """
     next_word, stem = F.col("next_word"), F.col("stem")
-    is_pair = F.col("is_shown") & ~next_word.isin(CLOUD_STOP_WORDS)
+    is_pair = F.col("is_shown") & ~next_word.isin(stop_words)
     return (
         adjacent_words(corpus)
-        .withColumn("is_shown", ~F.col("word").isin(CLOUD_STOP_WORDS))
+        .withColumn("is_shown", ~F.col("word").isin(stop_words))
         .withColumn("stem", F.when(is_pair, _singular(next_word)))
         .groupBy("label", "word", "is_shown", "stem")
         .agg(
@@ -117,8 +123,10 @@ def _fold_plurals(neighbours: DataFrame) -> DataFrame:
     )
 
 
-def _as_side(vocabulary: DataFrame, key: str, side: str) -> DataFrame:
-    return vocabulary.select("label", "word", "entry", "n").toDF("label", key, side, f"n_{side}")
+def _with_side(pairs: DataFrame, vocabulary: DataFrame, key: str, side: str) -> DataFrame:
+    """Add the entry and the count of one word of each pair. The pairs of a common word are split between tasks."""
+    entries = vocabulary.select("label", "word", "entry", "n").toDF("label", key, side, f"n_{side}")
+    return counted_lookup(pairs, entries, ["label", key], f"n_{side}", F.struct("word", "next_word"))
 
 
 def _association(n_pair: Column, n_left: Column, n_right: Column, total: Column) -> Column:

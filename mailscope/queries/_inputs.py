@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators.corpus import clean_emails
+from mailscope.operators.phrases import CLOUD_STOP_WORDS
+from mailscope.sources import paths
 from mailscope.sources.scratch import scratch_path
 from mailscope.sources.tables import read_parquet, read_table, table_path
 
@@ -36,6 +38,13 @@ def source(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -
     return read_parquet(spark, table_path(data_dir, name), spread=spread)
 
 
+def cloud_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+    """The words that the word clouds leave out: the short list that the data folder has, or else the usual ones."""
+    if not paths.exists(spark, table_path(data_dir, "cloud_stop_words")):
+        return CLOUD_STOP_WORDS
+    return [word for (word,) in source(spark, data_dir, "cloud_stop_words", spread=False).select("word").collect()]
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given output folder, or a new one."""
     return output or scratch_path(spark, "output")

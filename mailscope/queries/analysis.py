@@ -93,7 +93,7 @@ def wordcloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wordcloud_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's 100 cloud entries, with plurals folded and strongly associated pairs as phrases."""
-    return phrases.cloud_phrases(_inputs.corpus(spark, data_dir))
+    return phrases.cloud_phrases(_inputs.corpus(spark, data_dir), stop_words=_inputs.cloud_stop_words(spark, data_dir))
 
 
 def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

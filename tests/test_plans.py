@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailscope.models.store import load_current
+from mailscope.operators import phrases
 from mailscope.operators.folders import folder_corpus
-from mailscope.operators.skew import salted_lookup
+from mailscope.operators.skew import counted_lookup, salted_lookup
 from mailscope.queries import analysis, cleaning, preparation, scoring
 from mailscope.sources.stored import KeyedTable
 from mailscope.sources.tables import read_table, stream_table
@@ -73,7 +74,8 @@ def test_reports_clean_each_email_once_and_inside_the_jvm(plan_of, query):
 @pytest.mark.parametrize("query", REQUEST_REPORTS)
 def test_requests_are_decoded_and_scored_once(plan_of, query):
     plan = plan_of(query)
-    assert (plan.count("from_json("), plan.count("ArrowEvalPython")) == (1, 1)
+    rereads = re.findall(r"ArrowEvalPython \[reread\(.*CASE WHEN \(isnull\(email_text", plan)
+    assert (plan.count("from_json("), len(rereads), plan.count("ArrowEvalPython") - len(rereads)) == (1, 1, 1)
 
 
 def test_scoring_needs_no_shuffle(plan_of):
@@ -128,6 +130,27 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, configure):
     assert max(size for _, size, _ in sizes.collect()) < 7000
 
 
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_counted_lookup_spreads_a_hot_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    lookup = rows.where("key < 10000").groupBy("key").count()
+    joined = counted_lookup(rows, lookup, ["key"], "count", salt_by="id", how="left")
+    assert sorted(joined.collect()) == sorted(rows.join(lookup, "key", "left").collect())
+    assert largest_task(joined) < 8000
+
+
+@pytest.mark.parametrize("key, other", [("word", "next_word"), ("next_word", "word")])
+def test_the_pairs_of_a_common_word_are_split_between_tasks(spark, configure, key, other):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    pairs = spark.range(20_000).selectExpr("1 AS label", f"'common' AS {key}", f"id || '' AS {other}")
+    vocabulary = spark.range(1).selectExpr("1 AS label", "'common' AS word", "'common' AS entry", "20000 AS n")
+    assert largest_task(phrases._with_side(pairs, vocabulary, key, "side")) < 8000
+
+
 def test_the_records_of_a_dominant_upload_are_split_between_tasks(spark, configure, capsys):
     configure(
         {

@@ -115,6 +115,8 @@ def test_phrases_match_a_plain_count(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     result = analysis.wordcloud_phrases(spark, data_dir).orderBy("rank").collect()
     corpus, stop = sql_rows("-- uses: corpus\nSELECT label, text FROM corpus", data_dir), set(phrases.CLOUD_STOP_WORDS)
+    if folder == "data_dir":
+        stop = {word for (word,) in sql_rows("SELECT word FROM cloud_stop_words", data_dir)}
     for label in CLASSES:
         texts = [text.split() for its_label, text in corpus if its_label == label]
         singles, shown_as = fold_plurals(Counter(word for text in texts for word in text if word not in stop))
