@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailscope.operators.phrases import CLOUD_STOP_WORDS
 from mailscope.plans import preparation as preparation_job
 from mailscope.plans import scoring as scoring_job
 from mailscope.plans import training as training_job
@@ -24,6 +25,8 @@ TRAINERS = {
     "best": training_job.train_best,
 }
 
+_SHOWN_PER_SECTION = 20
+
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions of :mod:`mailscope.queries` by name."""
@@ -46,7 +49,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
-    preparation_job.run(spark, args.location, args.output, args.key, args.text_column, args.label_column)
+    roles, stop_words = (args.key, args.text_column, args.label_column), CLOUD_STOP_WORDS if args.clouds else None
+    report = preparation_job.run(spark, args.location, args.output, *roles, stop_words)
+    report.where(report.pos <= _SHOWN_PER_SECTION).orderBy("section", "pos").show(200, truncate=60)
     spark.read.parquet(f"{args.output}/dataset_summary").show(vertical=True, truncate=False)
 
 
@@ -90,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     dataset.add_argument("--label-column", help="found by name or type if not given")
 
     prepare = commands.add_parser("prepare", parents=[dataset], help="write reports, training table and sample")
+    prepare.add_argument("--clouds", action="store_true", help="also report the word clouds' words and phrases")
     prepare.set_defaults(run=_prepare)
 
     train = commands.add_parser("train", parents=[dataset], help="fit a classifier and save it")

@@ -31,27 +31,41 @@ class Roles(NamedTuple):
     label: str
 
 
-def column_named(columns: Sequence[str], known_names: Sequence[str]) -> str | None:
-    """The last of ``columns`` that has a known name."""
-    return next((name for name in reversed(columns) if name.lower().strip() in known_names), None)
+class Binding(NamedTuple):
+    """Which column fills a role, and whether it was found ``by`` its name, its type or the caller's choice."""
 
+    position: int
+    by: str
 
-def find_roles(
+
+def named_binding(columns: Sequence[str], known_names: Sequence[str], chosen: str | None = None) -> Binding | None:
+    """The last of ``columns`` that is the ``chosen`` one or, if none was chosen, that has a known name."""
+    matches = [name == chosen if chosen else name.lower().strip() in known_names for name in columns]
+    positions = [position for position, is_match in enumerate(matches) if is_match]
+    return Binding(positions[-1], "choice" if chosen else "name") if positions else None
+
+
+def bind_roles(
     schema: StructType, key: str | None = None, text: str | None = None, label: str | None = None
-) -> Roles:
-    """Find the roles that ``text`` and ``label`` do not fix. The ``key`` column is never guessed."""
+) -> dict[str, Binding]:
+    """Bind the roles ``text`` and ``label`` by position, since names may repeat. The ``key`` is never guessed."""
+    wanted = {"text": (text, TEXT_NAMES, StringType), "label": (label, LABEL_NAMES, _LABEL_TYPES)}
+    bindings = {role: named_binding(schema.names, names, chosen) for role, (chosen, names, _) in wanted.items()}
+    for role, (chosen, _, types) in wanted.items():
+        taken = {binding.position for binding in bindings.values() if binding}
+        fitting = {at for at, field in enumerate(schema) if isinstance(field.dataType, types) and field.name != key}
+        if not bindings[role]:
+            if chosen or fitting <= taken:
+                raise MissingRoleError(f"No {role} column among {schema.names}.")
+            bindings[role] = Binding(min(fitting - taken), "type")
+    return bindings
 
-    def first_of_type(types, taken: str | None) -> str | None:
-        free = (field for field in schema if field.name not in (key, taken))
-        return next((field.name for field in free if isinstance(field.dataType, types)), None)
 
-    label = label or column_named(schema.names, LABEL_NAMES)
-    text = text or column_named(schema.names, TEXT_NAMES) or first_of_type(StringType, taken=label)
-    roles = Roles(text, label or first_of_type(_LABEL_TYPES, taken=text))
-    for role, name in roles._asdict().items():
-        if name not in schema.names:
-            raise MissingRoleError(f"No {role} column among {schema.names}.")
-    return roles
+def find_roles(
+    schema: StructType, key: str | None = None, text: str | None = None, label: str | None = None
+) -> Roles:
+    """The names of the columns that :func:`bind_roles` finds."""
+    return Roles(*(schema.names[position] for position, _ in bind_roles(schema, key, text, label).values()))
 
 
 def canonical_columns(table: DataFrame, roles: Roles) -> DataFrame:
@@ -72,5 +86,8 @@ def canonical_columns(table: DataFrame, roles: Roles) -> DataFrame:
 
 def as_emails(table: DataFrame, key: str, text: str | None = None, label: str | None = None) -> DataFrame:
     """Reduce any labelled table to raw ``row_id, text, label``. ``key`` is its unique integer position."""
-    quoted = (f"`{name.replace('`', '``')}`" for name in (key, *find_roles(table.schema, key, text, label)))
-    return table.select(*quoted).toDF("row_id", "text", "label").withColumn("row_id", F.col("row_id").cast("long"))
+    if key not in table.columns:
+        raise MissingRoleError(f"No key column {key} among {table.columns}.")
+    roles = (F.col(f"c{at}").alias(role) for role, (at, _) in bind_roles(table.schema, key, text, label).items())
+    by_position = table.toDF(*(f"c{at}" for at in range(len(table.columns))))
+    return by_position.select(F.col(f"c{table.columns.index(key)}").cast("long").alias("row_id"), *roles)

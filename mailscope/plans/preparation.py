@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import CLASSES
-from mailscope.operators import classes, summaries, words
+from mailscope.operators import classes, phrases, summaries, words
 from mailscope.operators.corpus import SAMPLE_SIZE, clean_emails, draw_order, leading_ids
-from mailscope.operators.roles import LABEL_NAMES, TEXT_NAMES, as_emails, column_named
+from mailscope.plans.loading import load
 from mailscope.session import side_by_side
 from mailscope.sources import paths
-from mailscope.sources.datasets import POSITION, load_dataset
 from mailscope.sources.exports import SAMPLE_FILE, write_table, write_training_csv
 from mailscope.sources.scratch import materialize
 
@@ -25,35 +25,39 @@ def run(
     key: str | None = None,
     text: str | None = None,
     label: str | None = None,
-) -> None:
-    """Find the dataset in the folder ``location`` and :func:`prepare` it."""
-    prepare(load_emails(spark, location, key, text, label), output)
+    cloud_stop_words: Sequence[str] | None = None,
+) -> DataFrame:
+    """Find the dataset in the folder ``location``, :func:`prepare` it, and return the written ``load_report``.
+
+    ``failed_candidates`` says why each file before it was passed over. The report has the entries of both word
+    clouds only if ``cloud_stop_words`` are given, because counting word pairs costs more than all the rest.
+    """
+    loaded = load(spark, location, key, text, label)
+    corpus = prepare(loaded.emails, output)
+    clouds = None if cloud_stop_words is None else phrases.cloud_phrases(corpus, stop_words=cloud_stop_words)
+    write_table(loaded.failures(), output, "failed_candidates", replace=True)
+    return write_table(loaded.report(clouds), output, "load_report", replace=True)
 
 
 def export_from_location(spark: SparkSession, location: str, output: str, key: str | None = None) -> DataFrame:
-    """Like :func:`run`, but export the training table alone.
+    """Like :func:`run`, but export the training table alone, straight from the loaded records.
 
     Returns the cleaned rows with each message's ``raw_length``, which shows that it was read whole.
     """
     emails = load_emails(spark, location, key).withColumn("raw_length", F.zeroifnull(F.length("text")).cast("long"))
-    corpus = materialize(clean_emails(emails), "corpus")
-    write_training_csv(corpus, output)
-    return corpus
+    write_training_csv(clean_emails(emails), output)
+    return clean_emails(emails)
 
 
 def load_emails(
     spark: SparkSession, location: str, key: str | None = None, text: str | None = None, label: str | None = None
 ) -> DataFrame:
     """The dataset in a folder as raw ``row_id, text, label``. Without a ``key``, file order is the order."""
-    dataset = load_dataset(spark, location)
-    names = dataset.table().columns
-    are_named = (text or column_named(names, TEXT_NAMES)) and (label or column_named(names, LABEL_NAMES))
-    table = dataset.table(infer_types=not are_named, with_position=key is None)
-    return as_emails(table, key or POSITION, text, label)
+    return load(spark, location, key, text, label).emails
 
 
-def prepare(emails: DataFrame, output: str) -> None:
-    """Clean raw emails once, and write all exports and reports under ``output`` in place of earlier ones."""
+def prepare(emails: DataFrame, output: str) -> DataFrame:
+    """Write all exports and reports under ``output`` in place of earlier ones, and return the cleaned emails."""
     corpus = materialize(clean_emails(emails.select("row_id", "text", "label")), "corpus")
     side_by_side(
         emails.sparkSession,
@@ -62,6 +66,7 @@ def prepare(emails: DataFrame, output: str) -> None:
         partial(_replace_class_report, corpus, output),
         partial(_replace_word_reports, corpus, output),
     )
+    return corpus
 
 
 def export_sample(rows: DataFrame, output: str, are_raw: bool = False, replace: bool = False) -> DataFrame:

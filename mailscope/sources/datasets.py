@@ -25,15 +25,22 @@ POSITION = "_position"
 # Where a row came from: its file, the block of that file, and its number in the block.
 _PLACE = ("_file", "_block", "_record")
 # The Spark errors that blame the files. Any other, such as a lost executor, must not switch datasets.
-_DAMAGED_PARQUET = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "CANNOT_MERGE_SCHEMAS")
+_DAMAGED_PARQUET = (
+    "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "CANNOT_MERGE_SCHEMAS", "ParquetDecodingException",
+    "TProtocolException", "FAILED_TO_UNCOMPRESS", "ZstdIOException", "ZipException",
+)
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A loaded dataset, and why each candidate before it was passed over."""
+    """A loaded dataset, and why each candidate before it was passed over.
+
+    ``header`` has the names as the file spells them. In :meth:`table`, empty and repeated ones are made distinct.
+    """
 
     file_name: str
     failures: dict[str, str]
+    header: list[str]
     located_rows: DataFrame
 
     def table(self, infer_types: bool = False, with_position: bool = False) -> DataFrame:
@@ -52,14 +59,17 @@ def load_dataset(spark: SparkSession, location: str) -> Dataset:
     present, failures = paths.list_names(spark, location), {}
     for name in (name for name in CANDIDATES if name in present):
         try:
-            return Dataset(name, failures, _read_candidate(spark, f"{location}/{name}"))
+            header, rows = _read_candidate(spark, f"{location}/{name}")
         except UnreadableError as failure:
             log.warning("Passing over %s in %s: %s", name, location, failure)
             failures[name] = str(failure)
+        else:
+            return Dataset(name, failures, header, rows.toDF(*_distinct_names([*_PLACE, *header])))
     raise FileNotFoundError(f"No readable dataset in {location}. It holds {present}. Unreadable: {failures}.")
 
 
-def _read_candidate(spark: SparkSession, path: str) -> DataFrame:
+def _read_candidate(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header, and each row's place followed by its cells."""
     if paths.size(spark, path) == 0:
         raise UnreadableError("it is empty")
     if path.endswith(".parquet"):
@@ -68,14 +78,16 @@ def _read_candidate(spark: SparkSession, path: str) -> DataFrame:
     return _to_columns(read_records(spark, path))
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+def _read_parquet(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     try:
         table = spark.read.parquet(path, mergeSchema=True)
+        # An intact footer says nothing about the pages before it.
+        table.write.format("noop").mode("append").save()
     except (AnalysisException, Py4JJavaError) as failure:
-        if not any(code in str(failure) for code in _DAMAGED_PARQUET):
+        if not any(sign in str(failure) for sign in _DAMAGED_PARQUET):
             raise
         raise UnreadableError("it is no intact Parquet file") from failure
-    return table.select("_metadata.file_path", F.lit(0), "_metadata.row_index", "*").toDF(*_PLACE, *table.columns)
+    return table.columns, table.select("_metadata.file_path", F.lit(0), "_metadata.row_index", "*")
 
 
 def _workbook_records(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +105,7 @@ def _workbook_records(spark: SparkSession, path: str) -> DataFrame:
     return headers.unionByName(decoded.records, allowMissingColumns=True).join(names, "file_id")
 
 
-def _to_columns(records: DataFrame) -> DataFrame:
+def _to_columns(records: DataFrame) -> tuple[list[str], DataFrame]:
     """Check all records, then spread their cells over the columns that the header names."""
     is_header = (F.col("block") == 0) & (F.col("record_no") == 0)
     kinds_of_record = records.groupBy("error", F.when(is_header, F.col("cells")).alias("header")).agg(
@@ -111,8 +123,7 @@ def _to_columns(records: DataFrame) -> DataFrame:
     if widest > len(names):
         raise UnreadableError("a record is longer than the header")
     cells = [F.nullif(F.get("cells", position), F.lit("")) for position in range(len(names))]
-    data = records.where(~is_header).select("file", "block", "record_no", *cells)
-    return data.toDF(*_distinct_names([*_PLACE, *names]))
+    return [name or "" for name in names], records.where(~is_header).select("file", "block", "record_no", *cells)
 
 
 def _with_position(located_rows: DataFrame) -> DataFrame:
@@ -123,11 +134,12 @@ def _with_position(located_rows: DataFrame) -> DataFrame:
     return located_rows.join(offsets, ["_file", "_block"]).withColumn(POSITION, F.col(POSITION) + F.col("_record"))
 
 
-def _distinct_names(header: list[str | None]) -> list[str]:
+def _distinct_names(header: list[str]) -> list[str]:
+    """Spark takes names that differ only in case for the same."""
     names: list[str] = []
     for name in header:
         name = name or "unnamed"
-        while name in names:
+        while name.lower() in map(str.lower, names):
             name += "_again"
         names.append(name)
     return names
