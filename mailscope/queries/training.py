@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.models import evaluation, vectorizer
 from mailscope.models.examples import as_examples
-from mailscope.plans import training
+from mailscope.plans import retraining, training
 from mailscope.queries import _inputs
 from mailscope.sources.exports import write_table
+from mailscope.sources.tables import read_table
 
 
 def fit_vectorizer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,6 +48,15 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str, output: str | No
     return predictions.drop("predicted")
 
 
+def retrain_and_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain from reviewed emails and feedback, and release the model if it does better on recent requests."""
+    reviews = read_table(spark, data_dir, "label_reviews", spread=False)
+    feedback = read_table(spark, data_dir, "request_feedback", spread=False)
+    emails = retraining.reviewed_emails(_inputs.emails(spark, data_dir), reviews)
+    requests = retraining.judged_requests(_inputs.requests(spark, data_dir), feedback)
+    return retraining.run(emails, requests, data_dir, _inputs.output_folder(spark, output))
+
+
 def hashed_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a classifier that needs no vocabulary, and score the held-out emails with it."""
     return training.train_hashed(_inputs.emails(spark, data_dir), _inputs.output_folder(spark, output))
