@@ -53,8 +53,6 @@ def prepare_folders(uploads: DataFrame, output: str) -> DataFrame:
     """
     decoded = folders.decode_datasets(uploads)
     bound = materialize(folders.bind_roles(folders.choose_files(decoded), decoded.records), "bound-files")
-    corpus = materialize(folders.folder_corpus(bound, decoded.records), "corpus")
-
     status = (
         F.when(F.col("file_name").isNull(), "no_file")
         .when(F.col("text_at").isNull(), "no_text_column")
@@ -62,25 +60,38 @@ def prepare_folders(uploads: DataFrame, output: str) -> DataFrame:
         .otherwise("ok")
     )
     statuses = uploads.select("folder").distinct().join(bound, "folder", "left").withColumn("status", status)
-    is_ok, needs_sample = F.col("status") == "ok", F.col("n_rows") > SAMPLE_SIZE
-    failed = statuses.where(~is_ok).select("folder", "status", "file_name", F.col("header").alias("columns"))
-    samples = top_rows(corpus.where(needs_sample), SAMPLE_SIZE, draw_order(), by=["folder"])
-    side_by_side(
+    failed = statuses.where(F.col("status") != "ok")
+    failed = failed.select("folder", "status", "file_name", F.col("header").alias("columns"))
+    outcomes, *_ = side_by_side(
         uploads.sparkSession,
-        lambda: write_once(write_csv, corpus.select("folder", "text", "label"), output, TRAINING_FILE),
-        lambda: write_once(write_csv, samples.select("folder", "text", "label"), output, SAMPLE_FILE),
+        lambda: _export_rows(materialize(folders.folder_corpus(bound, decoded.records), "corpus"), statuses, output),
         lambda: write_once(write_table, failed, output, "failed_folders"),
         lambda: write_once(write_table, decoded.unreadable(), output, UNREADABLE_FILES),
     )
+    return outcomes
+
+
+def _export_rows(corpus: DataFrame, statuses: DataFrame, output: str) -> DataFrame:
+    """Write the training rows and the samples, and meanwhile work out each folder's outcome."""
+    samples = top_rows(corpus.where(F.col("n_rows") > SAMPLE_SIZE), SAMPLE_SIZE, draw_order(), by=["folder"])
+    outcomes, *_ = side_by_side(
+        corpus.sparkSession,
+        lambda: materialize(_outcomes(corpus, statuses), "outcomes"),
+        lambda: write_once(write_csv, corpus.select("folder", "text", "label"), output, TRAINING_FILE),
+        lambda: write_once(write_csv, samples.select("folder", "text", "label"), output, SAMPLE_FILE),
+    )
+    return outcomes
+
 
+def _outcomes(corpus: DataFrame, statuses: DataFrame) -> DataFrame:
     figures = {
         "total": F.col("n_rows"),
         "phishing_count": F.zeroifnull("phishing_count"),
         "safe_count": F.zeroifnull("safe_count"),
         "top_words": F.coalesce("top_words", F.lit(NO_WORDS)),
-        "sample_written": needs_sample,
+        "sample_written": F.col("n_rows") > SAMPLE_SIZE,
     }
-    summary = summaries.summarize(summaries.tally(corpus, "folder"), "folder")
+    summary, is_ok = summaries.summarize(summaries.tally(corpus, "folder"), "folder"), F.col("status") == "ok"
     return statuses.join(summary, "folder", "left").select(
         "folder", "status", "file_name", *(F.when(is_ok, figure).alias(name) for name, figure in figures.items())
     )
