@@ -10,23 +10,22 @@ several components gets further stars, until each pair in it is connected, compa
 
 from __future__ import annotations
 
-from itertools import chain, pairwise, repeat
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.llm.blocks import lists
-from mailscope.llm.documents import id_and_text, map_blocks, one_row_per_id
+from mailscope.llm.documents import drop_few, id_and_text, join_few, map_blocks, one_row_per_id
 from mailscope.llm.minhash import ShingleSets
 from mailscope.operators.components import component_roots
 from mailscope.operators.ranking import top_rows
 from mailscope.operators.skew import counted_lookup
 from mailscope.sources.scratch import materialize
 
-# How many stars an open bucket gets in the first pass, the second, and each later one.
-_STARS = (1, 64, 1000)
+# How many stars an open bucket gets in its second pass, and at most in each later one.
+_TYPICAL_STARS, _STRAY_STARS = 32, 1000
+_RARE_HOLDERS = 16
 
 
 def near_duplicate_classes(
@@ -51,7 +50,7 @@ def near_duplicate_classes(
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("centre"))
     buckets = materialize(buckets.where(F.col("size") > 1), "buckets")
     members = materialize(counted_lookup(members, buckets, ["bucket"], "size", "doc_id"), "members")
-    candidates = texts.join(materialize(members.select("doc_id").distinct(), "candidates"), "doc_id", "left_semi")
+    candidates = join_few(texts, members.select("doc_id").distinct())
     roots = _link(members, materialize(_shingle_sets(candidates, shingle_words), "shingle-sets"), min_percent)
 
     classes = materialize(copies.join(roots, "node", "left"), "classes")
@@ -64,8 +63,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The document with the smallest id of each class of :func:`near_duplicate_classes`, with all its columns."""
     docs = one_row_per_id(docs)
-    duplicates = near_duplicate_classes(docs, **options).where(~F.col("kept")).select("doc_id")
-    return docs.join(materialize(duplicates, "duplicates"), "doc_id", "left_anti")
+    return drop_few(docs, near_duplicate_classes(docs, **options).where(~F.col("kept")))
 
 
 def _sketches(texts: DataFrame, shingle_words: int, n_bands: int, bins_per_band: int) -> DataFrame:
@@ -96,20 +94,20 @@ def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     roots = component_roots(_confirmed(members.select("doc_id", F.array("centre").alias("rays")), sets, min_percent))
     members = _in_open_buckets(members.withColumn("n_shared", F.col("n_shingles")), roots, min_percent)
     if not members.isEmpty():
-        members = _in_open_buckets(_with_shared_shingles(members, sets, min_percent), roots, min_percent)
-    for few_strays, n_stars in pairwise(chain(_STARS, repeat(_STARS[-1]))):
-        if members.isEmpty():
-            return roots
-        stars = materialize(_next_stars(members, few_strays, n_stars, min_percent), "stars")
+        members = _in_open_buckets(_with_tight_bounds(members, sets, min_percent), roots, min_percent)
+    around_strays = False
+    while not members.isEmpty():
+        stars = materialize(_next_stars(members, around_strays, min_percent), "stars")
         links = materialize(_confirmed(stars, sets, min_percent), "links")
         if not links.isEmpty():
             roots = component_roots(roots.union(links))
-        members = _in_open_buckets(stars.where(~F.col("is_centre")), roots, min_percent)
+        members, around_strays = _in_open_buckets(stars.where(~F.col("is_centre")), roots, min_percent), True
+    return roots
 
 
 def _is_enough(n_common: Column, size: Column, other_size: Column, min_percent: int) -> Column:
     """Whether so many common shingles link two sets of these sizes."""
-    return 100 * n_common >= min_percent * (size + other_size - n_common)
+    return (100 + min_percent) * n_common.cast("long") >= min_percent * (size.cast("long") + other_size)
 
 
 def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
@@ -119,8 +117,7 @@ def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     centres = rays.select(F.explode("rays").alias("centre")).groupBy("centre").count()
     centres = centres.join(sets.toDF("centre", "of_centre"), "centre")
     edges = rays.join(sets, "doc_id").select("doc_id", "shingles", F.explode("rays").alias("centre"))
-    common = F.size(F.array_intersect("shingles", "of_centre")).cast("long")
-    holds = (100 + min_percent) * common >= min_percent * (F.size("shingles").cast("long") + F.size("of_centre"))
+    holds = _is_enough(*map(F.size, (F.array_intersect("shingles", "of_centre"), "shingles", "of_centre")), min_percent)
     return counted_lookup(edges, centres, ["centre"], "count", "doc_id").where(holds).select("doc_id", "centre")
 
 
@@ -145,30 +142,41 @@ def _in_open_buckets(members: DataFrame, roots: DataFrame, min_percent: int) ->
     return materialize(counted_lookup(members, buckets, ["bucket"], "size", "doc_id").where(could_link), "members")
 
 
-def _with_shared_shingles(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Count as ``n_shared`` the shingles of a member that another component has too, which bounds any new link.
+def _with_tight_bounds(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Lower ``n_shared``, the most shingles that a member can have in common with another component.
 
-    This releases, without comparing them, the many documents that meet only because they quote the same passage.
+    Members that share a rare shingle meet in a small bucket of its holders, so in the buckets of the bands only
+    the other shingles count. This releases, without comparing them, the many documents that quote the same passage
+    or stray a little too far from the same template.
     """
-    documents = sets.join(members.select("doc_id", "component").distinct(), "doc_id")
-    shingles = documents.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    crosses = (F.min("component") < F.max("component")).alias("crosses")
-    shared = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("n"), crosses).where("crosses"), "shared")
-    counts = counted_lookup(shingles, shared, ["shingle"], "n", "doc_id").groupBy("doc_id").count()
-    counted = members.drop("n_shared").join(counts.toDF("doc_id", "n_shared"), "doc_id")
-    return materialize(counted.where(100 * F.col("n_shared") >= min_percent * F.col("n_shingles")), "members")
+    documents = sets.join(members.select("doc_id", "component", "n_shingles").distinct(), "doc_id")
+    shingles = documents.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"),
+        F.when(F.count("*") <= _RARE_HOLDERS, F.bit_xor(F.xxhash64("doc_id"))).alias("holders"),
+        (F.min("component") < F.max("component")).alias("crosses"),
+    )
+    shingles = counted_lookup(shingles, materialize(shared.where("crosses"), "shared"), ["shingle"], "n", "doc_id")
+    bounds = shingles.groupBy("doc_id", "n_shingles").agg(
+        F.count("*").alias("n_shared"), F.count("holders").alias("n_rare"), F.collect_set("holders").alias("buckets")
+    )
+    bounds = materialize(bounds.where(100 * F.col("n_shared") >= min_percent * F.col("n_shingles")), "bounds")
+    in_bands = members.select("bucket", "doc_id").join(bounds, "doc_id")
+    in_bands = in_bands.withColumn("n_shared", F.col("n_shared") - F.col("n_rare"))
+    return in_bands.unionByName(bounds.withColumn("bucket", F.explode("buckets")))
 
 
-def _next_stars(members: DataFrame, few_strays: int, n_stars: int, min_percent: int) -> DataFrame:
-    """Choose up to ``n_stars`` centres per bucket, and give each member ``rays`` to those it could newly link with.
+def _next_stars(members: DataFrame, around_strays: bool, min_percent: int) -> DataFrame:
+    """Choose some centres in each bucket, and give each member ``rays`` to those it could newly link with.
 
-    If only a few members stray, they are the centres, which closes the bucket. Otherwise the most typical members
-    are, which draws most strays in. A bucket without a centre has no stray that could link, and is dropped.
+    The most typical members of the main component draw most strays in at little cost. Stars around the strays
+    that are left close the bucket. One without a centre has no stray that could link, and is dropped.
     """
-    eligible = members.where((F.col("n_strays") > few_strays) | (F.col("component") != F.col("main")))
-    typical_first = [(F.col("n_shared") / F.col("n_shingles")).desc(), "doc_id"]
+    is_stray = F.col("component") != F.col("main")
+    eligible, n_stars = (members.where(is_stray), _STRAY_STARS) if around_strays else (members, _TYPICAL_STARS)
+    order = [is_stray, (F.col("n_shared") / F.col("n_shingles")).desc(), F.xxhash64("bucket", "doc_id")]
     centre = F.struct("doc_id", "component", "n_shingles", "n_shared")
-    centres = top_rows(eligible, n_stars, typical_first, by=["bucket"]).groupBy("bucket", "size")
+    centres = top_rows(eligible, n_stars, order, by=["bucket"]).groupBy("bucket", "size")
     centres = materialize(centres.agg(F.collect_list(centre).alias("centres")), "centres")
 
     def is_worth_comparing(other: Column) -> Column:

@@ -47,7 +47,7 @@ def test_odd_texts_chains_and_the_exact_threshold(spark):
 
 
 def test_no_link_is_lost_where_a_bucket_holds_many_that_barely_differ(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_STARS", (1, 4, 1000))
+    monkeypatch.setattr(near_duplicates, "_TYPICAL_STARS", 2)
     original, passage = prose(150, "original"), prose(100, "passage")
     texts = [edited(original, 5 - seed % 5, seed) for seed in range(120)]
     texts += [f"{passage} {prose(5 + seed, seed)}" for seed in range(60, 0, -1)] + [texts[4]] * 200
