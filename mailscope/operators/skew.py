@@ -38,9 +38,13 @@ def counted_lookup(
     Only keys with more than one in ``MAX_HOT_KEYS`` of the rows are split. There cannot be more than that many,
     so their hashes are broadcast, and ``rows`` is read and shuffled once.
     """
-    rows_per_salt = max(MIN_ROWS_PER_SALT, (lookup.agg(F.sum(count)).first()[0] or 0) / MAX_HOT_KEYS)
-    hot = lookup.where(F.col(count) > rows_per_salt).groupBy(F.xxhash64(*on).alias("_hot"))
-    hot = F.broadcast(hot.agg(F.ceil(F.max(count) / rows_per_salt).alias("_salts")))
+    total, largest = lookup.agg(F.zeroifnull(F.sum(count)), F.zeroifnull(F.max(count))).first()
+    rows_per_salt = max(MIN_ROWS_PER_SALT, total / MAX_HOT_KEYS)
+    if largest <= rows_per_salt:
+        return rows.join(lookup, list(on), how)
+    hot = lookup.where(F.col(count) > rows_per_salt).select(F.xxhash64(*on), F.ceil(F.col(count) / rows_per_salt))
+    hot = hot.toDF("key", "salts").toArrow().group_by("key").aggregate([("salts", "max")])
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot).toDF("_hot", "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, number: Column) -> DataFrame:
