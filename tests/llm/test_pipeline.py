@@ -1,10 +1,9 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import document_rows, documents, odd_texts, prose, rows_without_identity, write_folder
+from tests.llm.corpus import document_rows, documents, odd_texts, prose, rows_without_identity, words_of, write_folder
 
 ITEM = prose(20, "benchmark item")
-STAGES = pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 
 
 def folder(path, texts, good=(), bad=()):
@@ -27,22 +26,34 @@ def test_planted_cases_go_and_clean_documents_stay_unchanged(spark, tmp_path):
     assert [(row.text, row.n_chars) for row in sorted(result.collect())] == [(text, len(text)) for text in expected]
 
 
-@STAGES
-def test_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
-    rows = [*rows_without_identity()[0], *enumerate(odd_texts(), start=10)]
-    docs, blank, twins = document_rows(spark, rows), {10, 11, 12}, {22, 23}
-    dropped = {
-        "quality_rules": set(range(10, 22)), "near_dedup": {23}, "suffix_array_dedup": {20, 21} | twins,
-        "decontamination": set(), "mixing": blank,
-    }
-    result = stage(spark, docs, folder(tmp_path, []))
-    kept = result.select("doc_id", "kept").collect()
-    assert {row.doc_id for row in kept} == {1, 2, *range(10, 25)} - dropped[name]
-    assert {row.kept for row in kept} == {"extra"}
-    if name != "mixing":
-        assert result.dtypes == docs.dtypes and len(kept) == len(set(kept))
+def odd_documents(spark):
+    return document_rows(spark, [*rows_without_identity()[0], *enumerate(odd_texts(), start=10)])
 
 
-@STAGES
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("quality_rules", range(10, 22)),
+        ("near_dedup", [23]),
+        ("suffix_array_dedup", range(20, 24)),
+        ("decontamination", []),
+    ],
+)
+def test_filtering_odd_rows_with_clashing_columns(spark, tmp_path, name, dropped):
+    docs = odd_documents(spark)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder(tmp_path, []))
+    expected = [(doc_id, "extra") for doc_id in (1, 2, *range(10, 25)) if doc_id not in dropped]
+    assert result.dtypes == docs.dtypes and sorted(result.select("doc_id", "kept").collect()) == expected
+
+
+def test_mixing_odd_rows_with_clashing_columns(spark, tmp_path):
+    texts = rows_without_identity()[1] | dict(enumerate(odd_texts(), start=10))
+    uses = corpus_pipeline.mix(spark, odd_documents(spark), folder(tmp_path, [])).collect()
+    assert sum(row.tokens_used for row in uses) == sum(len(words_of(text)) for text in texts.values())
+    assert all(row.tokens_used > 0 and (row.text, row.kept) == (texts[row.doc_id], "extra") for row in uses)
+    assert len({(row.doc_id, row.epoch) for row in uses}) == len(uses)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_empty_table(spark, tmp_path, name, stage):
     assert stage(spark, documents(spark, []), folder(tmp_path, [])).count() == 0
