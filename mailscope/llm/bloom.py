@@ -41,11 +41,14 @@ class BloomFilter:
             positions, hashes = positions[passes], hashes[passes]
         return positions
 
-    def may_hold(self, hashes: Column) -> Column:
-        """Whether a row's hash may be in the filter."""
 
-        @F.arrow_udf("boolean")
-        def passes(values: pa.Array) -> pa.Array:
-            return pa.array(np.bincount(self.passing(values.to_numpy()), minlength=len(values)) > 0)
+def may_be_among(table: DataFrame, key: str) -> Column:
+    """A condition that holds for every row whose integer ``key`` occurs in a stored ``table``, and for few others."""
+    hashes = F.xxhash64(F.col(key).cast("long"))
+    known = BloomFilter.of(table, hashes)
 
-        return passes(hashes)
+    @F.arrow_udf("boolean")
+    def passes(values: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(known.passing(values.to_numpy()), minlength=len(values)) > 0)
+
+    return passes(hashes)

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailscope.llm.blocks import blocks
-from mailscope.llm.bloom import BloomFilter
+from mailscope.llm.bloom import may_be_among
 from mailscope.sources.scratch import materialize
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -42,21 +42,16 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 def join_few(docs: DataFrame, few: DataFrame) -> DataFrame:
     """Join by ``doc_id`` to a table that names a minority of the documents, shuffling hardly any of the others."""
     few = materialize(few, "few")
-    return docs.where(_may_be_among(few)).join(few, "doc_id")
+    return docs.where(may_be_among(few, "doc_id")).join(few, "doc_id")
 
 
 def drop_few(docs: DataFrame, few: DataFrame) -> DataFrame:
     """Drop the documents whose ``doc_id`` is in ``few``, shuffling hardly any of those that stay."""
     few = materialize(few.select("doc_id"), "few")
-    may_go = _may_be_among(few)
+    may_go = may_be_among(few, "doc_id")
     return docs.where(~may_go).unionByName(docs.where(may_go).join(few, "doc_id", "left_anti"))
 
 
-def _may_be_among(few: DataFrame) -> Column:
-    key = F.xxhash64(F.col("doc_id").cast("long"))
-    return BloomFilter.of(few, key).may_hold(key)
-
-
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]], schema: str
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.llm.blocks import lists
+from mailscope.llm.bloom import may_be_among
 from mailscope.llm.documents import drop_few, id_and_text, join_few, map_blocks, one_row_per_id
 from mailscope.llm.minhash import ShingleSets
 from mailscope.operators.components import component_roots
@@ -26,6 +27,7 @@ from mailscope.sources.scratch import materialize
 # How many stars an open bucket gets in its second pass, and at most in each later one.
 _TYPICAL_STARS, _STRAY_STARS = 32, 1000
 _RARE_HOLDERS = 16
+_HUB_DEGREE = 128
 
 
 def near_duplicate_classes(
@@ -49,6 +51,7 @@ def near_duplicate_classes(
     members = distinct.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("centre"))
     buckets = materialize(buckets.where(F.col("size") > 1), "buckets")
+    members = members.where(may_be_among(buckets, "bucket"))
     members = materialize(counted_lookup(members, buckets, ["bucket"], "size", "doc_id"), "members")
     candidates = join_few(texts, members.select("doc_id").distinct())
     roots = _link(members, materialize(_shingle_sets(candidates, shingle_words), "shingle-sets"), min_percent)
@@ -91,7 +94,7 @@ def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Draw stars until no bucket is open. Returns the ``root`` of each linked ``node``."""
     members = members.where(F.col("doc_id") != F.col("centre"))
-    roots = component_roots(_confirmed(members.select("doc_id", F.array("centre").alias("rays")), sets, min_percent))
+    roots = component_roots(_confirmed(members.withColumn("rays", F.array("centre")), sets, min_percent), _HUB_DEGREE)
     members = _in_open_buckets(members.withColumn("n_shared", F.col("n_shingles")), roots, min_percent)
     if not members.isEmpty():
         members = _in_open_buckets(_with_tight_bounds(members, sets, min_percent), roots, min_percent)
@@ -100,7 +103,7 @@ def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
         stars = materialize(_next_stars(members, around_strays, min_percent), "stars")
         links = materialize(_confirmed(stars, sets, min_percent), "links")
         if not links.isEmpty():
-            roots = component_roots(roots.union(links))
+            roots = component_roots(roots.union(links), _HUB_DEGREE)
         members, around_strays = _in_open_buckets(stars.where(~F.col("is_centre")), roots, min_percent), True
     return roots
 
@@ -112,11 +115,14 @@ def _is_enough(n_common: Column, size: Column, other_size: Column, min_percent:
 
 def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those edges from a ``doc_id`` to the centres in its ``rays`` that hold on the full sets."""
-    rays = F.array_distinct(F.flatten(F.collect_list("rays"))).alias("rays")
-    rays = materialize(stars.where(F.size("rays") > 0).groupBy("doc_id").agg(rays), "rays")
-    centres = rays.select(F.explode("rays").alias("centre")).groupBy("centre").count()
-    centres = centres.join(sets.toDF("centre", "of_centre"), "centre")
-    edges = rays.join(sets, "doc_id").select("doc_id", "shingles", F.explode("rays").alias("centre"))
+    drawn = stars.select("doc_id", "rays").where(F.size("rays") > 0).groupBy("doc_id")
+    drawn = drawn.agg(F.array_distinct(F.flatten(F.collect_list("rays"))).alias("rays"))
+    ends = drawn.unionByName(drawn.select(F.explode("rays").alias("doc_id")), allowMissingColumns=True)
+    ends = ends.groupBy("doc_id").agg(F.first("rays", True).alias("rays"), F.count_if(F.isnull("rays")).alias("count"))
+    # Both ends of the edges come from the same join, so the sets are shuffled once.
+    ends = materialize(ends, "rays").join(sets, "doc_id")
+    centres = ends.where(F.col("count") > 0).select("doc_id", "shingles", "count").toDF("centre", "of_centre", "count")
+    edges = ends.select("doc_id", "shingles", F.explode("rays").alias("centre"))
     holds = _is_enough(*map(F.size, (F.array_intersect("shingles", "of_centre"), "shingles", "of_centre")), min_percent)
     return counted_lookup(edges, centres, ["centre"], "count", "doc_id").where(holds).select("doc_id", "centre")
 
