@@ -44,10 +44,10 @@ def near_duplicate_classes(
     """
     texts = id_and_text(one_row_per_id(docs))
     sketches = materialize(_sketches(texts, shingle_words, n_bands, bins_per_band), "sketches")
-    copies = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies"))
-    copies = materialize(copies, "equal-sets")
-    distinct = sketches.where(F.col("n_shingles") > 0).join(copies.select(F.col("node").alias("doc_id")), "doc_id")
+    copies = sketches.groupBy("fingerprint", "n_shingles", "buckets")
+    copies = materialize(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies")), "equal-sets")
 
+    distinct = copies.where(F.col("n_shingles") > 0).withColumnRenamed("node", "doc_id")
     members = distinct.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("centre"))
     buckets = materialize(buckets.where(F.col("size") > 1), "buckets")
@@ -56,7 +56,7 @@ def near_duplicate_classes(
     candidates = join_few(texts, members.select("doc_id").distinct())
     roots = _link(members, materialize(_shingle_sets(candidates, shingle_words), "shingle-sets"), min_percent)
 
-    classes = materialize(copies.join(roots, "node", "left"), "classes")
+    classes = materialize(copies.drop("n_shingles", "buckets").join(roots, "node", "left"), "classes")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
     return counted_lookup(sketches, classes, ["fingerprint"], "n_copies", "doc_id").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
@@ -97,6 +97,7 @@ def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     roots = component_roots(_confirmed(members.withColumn("rays", F.array("centre")), sets, min_percent), _HUB_DEGREE)
     members = _in_open_buckets(members.withColumn("n_shared", F.col("n_shingles")), roots, min_percent)
     if not members.isEmpty():
+        sets = materialize(join_few(sets, members.select("doc_id", "component", "n_shingles").distinct()), "open-sets")
         members = _in_open_buckets(_with_tight_bounds(members, sets, min_percent), roots, min_percent)
     around_strays = False
     while not members.isEmpty():
@@ -155,8 +156,7 @@ def _with_tight_bounds(members: DataFrame, sets: DataFrame, min_percent: int) ->
     the other shingles count. This releases, without comparing them, the many documents that quote the same passage
     or stray a little too far from the same template.
     """
-    documents = sets.join(members.select("doc_id", "component", "n_shingles").distinct(), "doc_id")
-    shingles = documents.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    shingles = sets.select("doc_id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(
         F.count("*").alias("n"),
         F.when(F.count("*") <= _RARE_HOLDERS, F.bit_xor(F.xxhash64("doc_id"))).alias("holders"),
