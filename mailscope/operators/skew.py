@@ -43,8 +43,7 @@ def counted_lookup(
     if largest <= rows_per_salt:
         return rows.join(lookup, list(on), how)
     hot = lookup.where(F.col(count) > rows_per_salt).select(F.xxhash64(*on), F.ceil(F.col(count) / rows_per_salt))
-    hot = hot.toDF("key", "salts").toArrow().group_by("key").aggregate([("salts", "max")])
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot).toDF("_hot", "_salts"))
+    hot = F.broadcast(hot.toDF("_hot", "_salts").repartition(1).groupBy("_hot").agg(F.max("_salts").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, number: Column) -> DataFrame:
