@@ -120,7 +120,6 @@ def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     drawn = drawn.agg(F.array_distinct(F.flatten(F.collect_list("rays"))).alias("rays"))
     ends = drawn.unionByName(drawn.select(F.explode("rays").alias("doc_id")), allowMissingColumns=True)
     ends = ends.groupBy("doc_id").agg(F.first("rays", True).alias("rays"), F.count_if(F.isnull("rays")).alias("count"))
-    # Both ends of the edges come from the same join, so the sets are shuffled once.
     ends = materialize(ends, "rays").join(sets, "doc_id")
     centres = ends.where(F.col("count") > 0).select("doc_id", "shingles", "count").toDF("centre", "of_centre", "count")
     edges = ends.select("doc_id", "shingles", F.explode("rays").alias("centre"))
