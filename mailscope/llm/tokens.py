@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -45,8 +46,8 @@ def count_tokens(
     Returns ``doc_id``, ``n_bytes``, ``n_tokens``, the ``n_chunks`` that were spliced, how often an overlap was
     ``n_widened``, and with ``with_ids`` the ``token_ids``. The file is read where the application starts.
 
-    Set ``drops_white_space`` for a tokenizer that ends words at white space and gives it no token. Texts that fit
-    one chunk then share the encodings of their words, which gives the same tokens three times faster.
+    Set ``drops_white_space`` for a tokenizer that ends words at white space and gives it no token. Chunks then share
+    the encodings of their words and only overlaps get offsets, which gives the same tokens three times faster.
 
     Every input row gets a result row, also a repeated one or one without ``doc_id``. A null text is empty.
     """
@@ -55,19 +56,13 @@ def count_tokens(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder = ChunkedEncoder(definition, chunk_chars, overlap_chars)
-        memory = _WordMemory(encoder.tokenizer)
+        encoder = ChunkedEncoder(definition, chunk_chars, overlap_chars, drops_white_space)
         for block in blocks(batches, _BLOCK_BYTES):
-            texts = block["text"]
-            by_word = (pc.utf8_length(texts).to_numpy() <= chunk_chars) & drops_white_space
-            short = iter(memory.encode(texts.filter(by_word)))
-            ids, n_chunks, n_widened = zip(
-                *((next(short), 1, 0) if fits else encoder.encode(text.as_py()) for text, fits in zip(texts, by_word))
-            )
+            ids, n_chunks, n_widened = zip(*encoder.encode_all(block["text"]))
             n_tokens = [len(of_text) for of_text in ids]
             yield {
                 "doc_id": block["doc_id"],
-                "n_bytes": pc.binary_length(texts),
+                "n_bytes": pc.binary_length(block["text"]),
                 "n_tokens": n_tokens,
                 "n_chunks": n_chunks,
                 "n_widened": n_widened,
@@ -81,45 +76,66 @@ def count_tokens(
 class ChunkedEncoder:
     """Encodes texts of any length while holding the encodings of two chunks."""
 
-    def __init__(self, definition: str, chunk_chars: int, overlap_chars: int) -> None:
+    def __init__(self, definition: str, chunk_chars: int, overlap_chars: int, drops_white_space: bool = False) -> None:
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.memory = _WordMemory(self.tokenizer) if drops_white_space else None
         self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
         # A cut can break up a special token or a contraction, so words this close to one prove nothing.
         self.guard = max([4, *(len(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())])
 
+    def encode_all(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, int, int]]:
+        """:meth:`encode` for each text. Those that are a single chunk look up their words together."""
+        together = (pc.utf8_length(texts).to_numpy() <= self.chunk_chars) & (self.memory is not None)
+        ids = iter(self.memory.encode(texts.filter(together)) if together.any() else ())
+        return ((next(ids), 1, 0) if is_done else self.encode(text.as_py()) for text, is_done in zip(texts, together))
+
     def encode(self, text: str) -> tuple[np.ndarray, int, int]:
         """The token ids of ``text``, the number of chunks they come from, and how often an overlap was widened."""
-        left, first = _Chunk(self.tokenizer, text, 0, self.chunk_chars), 0
+        chunk = partial(_Chunk, self.tokenizer, self.memory, text)
+        left, first = chunk(0, self.chunk_chars), 0
         pieces, overlap, n_widened = [], self.overlap_chars, 0
         while left.end < len(text):
-            right = _Chunk(self.tokenizer, text, left.end - overlap, left.end + self.chunk_chars)
+            right = chunk(left.end - overlap, left.end + self.chunk_chars)
             if boundary := self._common_boundary(left, right):
                 pieces.append(left.ids[first : boundary[0]])
                 left, first, overlap = right, boundary[1], self.overlap_chars
             else:
-                left = _Chunk(self.tokenizer, text, left.start, left.end + overlap)
+                left = chunk(left.start, left.end + overlap)
                 overlap, n_widened = 2 * overlap, n_widened + 1
         return np.concatenate([*pieces, left.ids[first:]]), len(pieces) + 1, n_widened
 
     def _common_boundary(self, left: _Chunk, right: _Chunk) -> tuple[int, int] | None:
         """The token of either chunk at which to splice: between two words on whose offsets and ids both agree."""
+        tail, head = left.with_offsets(right.start, left.end), right.with_offsets(right.start, left.end)
         safe = right.start + self.guard, left.end - self.guard
-        in_right = dict(right.word_boundaries(*safe))
-        common = ((token, in_right[words]) for words, token in left.word_boundaries(*safe) if words in in_right)
-        return next(common, None)
+        in_right = dict(head.word_boundaries(*safe))
+        for words, token in tail.word_boundaries(*safe):
+            if words in in_right:
+                return len(left.ids) - len(tail.ids) + token, in_right[words]
+        return None
 
 
 class _Chunk:
-    """The encoding of ``text[start:end]``."""
-
-    def __init__(self, tokenizer: Tokenizer, text: str, start: int, end: int) -> None:
-        self.start, self.end = start, end
-        self.encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
-        self.ids = np.array(self.encoding.ids, np.int32)
+    """The token ``ids`` of ``text[start:end]``. They come with offsets unless a ``memory`` of words supplies them."""
+
+    def __init__(self, tokenizer: Tokenizer, memory: _WordMemory | None, text: str, start: int, end: int) -> None:
+        self.tokenizer, self.text, self.start, self.end = tokenizer, text, start, end
+        if memory:
+            self.encoding, (self.ids,) = None, memory.encode(pa.array([text[start:end]]))
+        else:
+            self.encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
+            self.ids = np.array(self.encoding.ids, np.int32)
+
+    def with_offsets(self, start: int, end: int) -> _Chunk:
+        """A part of this chunk that has offsets and covers a stretch. It is cut at spaces, which changes no token."""
+        if self.encoding is not None:
+            return self
+        before, after = self.text.rfind(" ", self.start, start), self.text.find(" ", end, self.end)
+        return _Chunk(self.tokenizer, None, self.text, max(before, self.start), self.end if after < 0 else after)
 
     def word_boundaries(self, start: int, end: int) -> Iterator[tuple[tuple, int]]:
         """Each pair of neighbouring words that lie wholly between two offsets, and the token that starts the second."""

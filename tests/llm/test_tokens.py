@@ -31,10 +31,13 @@ def tricky_texts(n):
     return ["".join(draw.choices(PIECES, k=draw.randint(0, 200))) for _ in range(n)]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("word_bpe_49k.json", False), ("byte_bpe_50k.json", False)]
+)
 @pytest.mark.parametrize("chunk, overlap", [(64, 40), (40, 1)])
-def test_spliced_chunks_equal_the_whole_encoding(name, chunk, overlap):
-    encoder, texts = ChunkedEncoder(Path(tokenizer_file(name)).read_text("utf-8"), chunk, overlap), tricky_texts(150)
+def test_spliced_chunks_equal_the_whole_encoding(name, by_word, chunk, overlap):
+    encoder = ChunkedEncoder(Path(tokenizer_file(name)).read_text("utf-8"), chunk, overlap, by_word)
+    texts = tricky_texts(150)
     ids, n_chunks, n_widened = zip(*map(encoder.encode, texts))
     assert [list(of_text) for of_text in ids] == whole_ids(texts, name)
     assert sum(n_chunks) > 3 * len(texts) and sum(n_widened) > 0
