@@ -1,6 +1,6 @@
 """A gated recurrent network over word numbers with a class-factored softmax, as one task trains and applies it.
 
-States are arrays of (unit, lane), and each lane reads its own text. Symbol ``END`` closes a text and is also what a
+States are arrays of (lane, unit), and each lane reads its own text. Symbol ``END`` closes a text and is also what a
 lane has read before its first word.
 """
 
@@ -18,6 +18,7 @@ WINDOW = 32
 
 _LANES = 256
 _MIN_STEPS = 64
+_SAFE_SCORE = 60
 # Gradients below this share of what one token gives are not scaled up to full steps, as those of rare words are noise.
 _DAMPING = 0.05
 
@@ -30,9 +31,9 @@ class Network:
 
     def __init__(self, class_starts: np.ndarray, n_units: int, flat: np.ndarray | None = None) -> None:
         n_symbols, n_classes = class_starts[-1], len(class_starts) - 1
-        shapes = [(n_symbols, n_units), (3 * n_units, n_units), (3 * n_units, n_units), (3 * n_units, 1)]
+        shapes = [(n_symbols, n_units), (3, n_units, n_units), (3, n_units, n_units), (3, 1, n_units)]
         shapes += [(n_classes, n_units + 1), (n_symbols, n_units + 1)]
-        edges = boundaries([rows * columns for rows, columns in shapes])
+        edges = boundaries([np.prod(shape) for shape in shapes])
         self.flat = np.zeros(edges[-1], np.float32) if flat is None else flat
         views = (self.flat[start:end].reshape(shape) for (start, end), shape in zip(pairwise(edges), shapes))
         self.embedding, self.from_input, self.from_state, self.bias, self.to_class, self.to_symbol = views
@@ -53,82 +54,79 @@ class Network:
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole text, with its state carried from window to window."""
-        sizes, inputs = np.diff(offsets), np.roll(symbols, 1)
+        sizes, inputs, gate_weights = np.diff(offsets), np.roll(symbols, 1), self._gate_weights()
         totals, longest_first = np.zeros(len(sizes)), np.argsort(-sizes, kind="stable")
         for texts in np.split(longest_first, range(_LANES, len(sizes), _LANES)):
-            state, done = np.zeros((self.n_units, len(texts)), self.flat.dtype), 0
+            state, done = np.zeros((len(texts), self.n_units), self.flat.dtype), 0
             while len(texts := texts[sizes[texts] > done]):
                 steps = np.arange(done, min(done + WINDOW * _LANES // len(texts), sizes[texts[0]]))[:, None]
                 places = np.minimum(offsets[texts] + steps, offsets[texts + 1] - 1)
-                states, _ = self._run(inputs[places], state[:, : len(texts)])
-                log_probabilities, _ = self._predict(states[1:], symbols[places])
+                states = _run(*gate_weights, inputs[places], state[: len(texts)])
+                log_probabilities, _ = self._predict(states, symbols[places])
                 totals[texts] += log_probabilities.sum(axis=0, dtype=np.float64, where=steps < sizes[texts])
                 state, done = states[-1], done + len(steps)
         return totals
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of one window's summed negative log probability, cut off at ``state``, and the next state."""
-        gradient, n = Network(self.class_starts, self.n_units, np.zeros_like(self.flat)), self.n_units
-        states, steps = self._run(inputs, state)
-        _, by_state = self._predict(states[1:], targets, gradient)
+        gradient, steps = Network(self.class_starts, self.n_units, np.zeros_like(self.flat)), []
+        states = _run(*self._gate_weights(), inputs, state, steps)
+        _, by_state = self._predict(states, targets, gradient)
         by_embedded, carried = np.empty_like(by_state), np.zeros_like(state)
-        by_gate = np.empty((3 * n, inputs.shape[1]), self.flat.dtype)
+        by_gate, ones = np.empty((3, *state.shape), state.dtype), np.ones((1, len(state)), state.dtype)
+        to_input, to_state = self.from_input.mT.copy(), self.from_state.mT.copy()
         for step in reversed(range(len(inputs))):
-            embedded, before, gates, recalled, candidate = steps[step]
+            before, (update, reset, candidate), recalled, held = steps[step]
             carried += by_state[step]
-            kept = carried * gates[:n]
-            by_gate[2 * n :] = (carried - kept) * (1 - candidate * candidate)
-            by_gate[:n], by_gate[n : 2 * n] = carried * (before - candidate), by_gate[2 * n :] * recalled
-            by_gate[: 2 * n] *= gates * (1 - gates)
-            gradient.from_input += by_gate @ embedded
-            gradient.bias += by_gate.sum(axis=1, keepdims=True)
-            by_embedded[step] = self.from_input.T @ by_gate
-            by_gate[2 * n :] *= gates[n:]
-            gradient.from_state += by_gate @ before.T
-            carried = kept + self.from_state.T @ by_gate
-            carried[:, inputs[step] == END] = 0
-        symbols = inputs.ravel().astype(np.intp)
-        for unit in range(n):
-            gradient.embedding[:, unit] = np.bincount(symbols, by_embedded[:, unit].ravel(), len(self.embedding))
+            kept = carried * update
+            carried -= kept
+            np.multiply(carried, held, out=by_gate[0])
+            np.multiply(carried, 1 - candidate * candidate, out=by_gate[2])
+            by_recalled = by_gate[2] * reset
+            np.multiply(by_gate[2] - by_recalled, recalled, out=by_gate[1])
+            gradient.from_input += self.embedding.take(inputs[step], axis=0).T @ by_gate
+            gradient.bias += ones @ by_gate
+            (by_gate @ to_input).sum(axis=0, out=by_embedded[step])
+            by_gate[2] = by_recalled
+            gradient.from_state += before.T @ by_gate
+            carried = kept + (by_gate @ to_state).sum(axis=0)
+            carried[inputs[step] == END] = 0
+        cells = inputs.reshape(-1, 1) * self.n_units + np.arange(self.n_units)
+        np.add.at(gradient.embedding.ravel(), cells.ravel(), by_embedded.ravel())
         return gradient.flat, states[-1]
 
-    def _run(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The states before and after each row of ``inputs``, and what backpropagation needs of each step."""
-        n, states, steps = self.n_units, [state], []
-        for embedded, goes_on in zip(self.embedding.take(inputs, axis=0), (inputs != END).astype(self.flat.dtype)):
-            before = states[-1] * goes_on
-            seen, recalled = self.from_input @ embedded.T + self.bias, self.from_state @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (seen[: 2 * n] + recalled[: 2 * n]))
-            candidate = np.tanh(seen[2 * n :] + gates[n:] * recalled[2 * n :])
-            states.append(candidate + gates[:n] * (before - candidate))
-            steps.append((embedded, before, gates, recalled[2 * n :], candidate))
-        return np.stack(states), steps
+    def _gate_weights(self) -> tuple[np.ndarray, np.ndarray]:
+        """What each symbol and the state give the update gate, the reset gate and the candidate.
+
+        The gates get half, because a sigmoid is computed as a hyperbolic tangent.
+        """
+        scale = np.array([0.5, 0.5, 1], self.flat.dtype)[:, None, None]
+        return self.embedding @ (scale * self.from_input) + scale * self.bias, scale * self.from_state
 
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: Network | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log probability. Also fills the output weights of ``gradient``, and returns that by state."""
         features = np.ones((*targets.shape, self.n_units + 1), self.flat.dtype)
-        features[..., :-1] = states.transpose(0, 2, 1)
+        features[..., :-1] = states
         classes = self.class_of[targets.ravel()]
         order = np.argsort(classes, kind="stable")
         features, symbols = features.reshape(targets.size, -1).take(order, axis=0), targets.ravel()[order]
 
         logs, errors = _softmax(self.to_class, features, classes[order], gradient is not None)
         if gradient:
-            gradient.to_class[:], by_feature = errors @ features, errors.T @ self.to_class
+            gradient.to_class[:], by_feature = errors @ features, errors.T @ self.to_class[:, :-1]
         for members, rows in self._classes_with_a_choice(classes):
             chosen = symbols[rows] - members.start
             within, errors = _softmax(self.to_symbol[members], features[rows], chosen, gradient is not None)
             logs[rows] += within
             if gradient:
                 gradient.to_symbol[members] = errors @ features[rows]
-                by_feature[rows] += errors.T @ self.to_symbol[members]
+                by_feature[rows] += errors.T @ self.to_symbol[members, :-1]
 
         back = np.empty(targets.shape, np.intp)
         back.ravel()[order] = np.arange(len(order))
-        by_state = by_feature.take(back, axis=0)[..., :-1].transpose(0, 2, 1).copy() if gradient else None
-        return logs[back], by_state
+        return logs[back], by_feature.take(back, axis=0) if gradient else None
 
     def _classes_with_a_choice(self, classes: np.ndarray) -> Iterator[tuple[slice, slice]]:
         """The symbols of each class that has several, and its rows once ``classes`` is sorted."""
@@ -153,29 +151,67 @@ class Trainer:
         self._learn_lanes(inputs[even:, None], symbols[even:, None], n_lanes)
 
     def _learn_lanes(self, inputs: np.ndarray, targets: np.ndarray, n_lanes: int) -> None:
-        state = np.zeros((self.network.n_units, inputs.shape[1]), self.mean.dtype)
+        state = np.zeros((inputs.shape[1], self.network.n_units), self.mean.dtype)
         for start in range(0, len(inputs), WINDOW):
             window = slice(start, start + WINDOW)
             gradient, state = self.network.gradient(inputs[window].copy(), targets[window].copy(), state)
-            gradient /= max(WINDOW * n_lanes, np.linalg.norm(gradient))
-            # Without this, the averages of a weight that gets no gradient decay into slow subnormal numbers.
-            gradient += 1e-15
-            self.n_steps += 1
-            self.mean += 0.1 * (gradient - self.mean)
-            self.square += 0.01 * (gradient * gradient - self.square)
-            rate = self.rate * (1 - 0.99**self.n_steps) ** 0.5 / (1 - 0.9**self.n_steps)
-            self.network.flat -= rate * self.mean / (np.sqrt(self.square) + _DAMPING / (WINDOW * n_lanes))
+            gradient *= 1 / max(WINDOW * n_lanes, np.linalg.norm(gradient))
+            self._step(gradient, _DAMPING / (WINDOW * n_lanes))
+
+    def _step(self, gradient: np.ndarray, damping: float) -> None:
+        """The moments are kept as decaying sums, which needs fewer passes over the weights. Overwrites ``gradient``."""
+        self.n_steps += 1
+        # Without this, the sums of a weight that gets no gradient decay into slow subnormal numbers.
+        gradient += 1e-15
+        self.mean *= 0.9
+        self.mean += gradient
+        self.square *= 0.99
+        self.square += np.square(gradient, out=gradient)
+        n_in_mean, n_in_square = 10 * (1 - 0.9**self.n_steps), 100 * (1 - 0.99**self.n_steps)
+        step = np.sqrt(self.square, out=gradient)
+        step += damping * n_in_square**0.5
+        np.divide(self.mean, step, out=step)
+        step *= self.rate * n_in_square**0.5 / n_in_mean
+        self.network.flat -= step
+
+
+def _run(
+    of_symbol: np.ndarray, of_state: np.ndarray, inputs: np.ndarray, state: np.ndarray, steps: list | None = None
+) -> np.ndarray:
+    """The state after each row of ``inputs``. What backpropagation needs of each step is added to ``steps``."""
+    states = np.empty((len(inputs), *state.shape), state.dtype)
+    for symbols, has_end, after in zip(inputs, (inputs == END).any(axis=1), states):
+        before = state.copy() if has_end else state
+        if has_end:
+            before[symbols == END] = 0
+        units, from_state = of_symbol.take(symbols, axis=1), before @ of_state
+        gates, candidate = units[:2], units[2]
+        gates += from_state[:2]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        recalled = gates[1] * from_state[2]
+        candidate += recalled
+        np.tanh(candidate, out=candidate)
+        held = before - candidate
+        held *= gates[0]
+        state = np.add(candidate, held, out=after)
+        if steps is not None:
+            steps.append((before, units, recalled, held))
+    return states
 
 
 def _softmax(
     weights: np.ndarray, features: np.ndarray, chosen: np.ndarray, with_errors: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log probability of each row's ``chosen`` output, and on request the probabilities less the truth."""
-    scores, rows = weights @ features.T, np.arange(len(chosen))
-    scores -= scores.max(axis=0)
-    logs = scores[chosen, rows]
-    totals = np.exp(scores, out=scores).sum(axis=0)
+    scores, cells = weights @ features.T, chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+    # No feature exceeds 1 in size, so small weights prove that no exponential overflows.
+    if np.abs(weights).sum(axis=1).max() > _SAFE_SCORE:
+        scores -= scores.max(axis=0)
+    logs = scores.take(cells)
+    totals = np.ones(len(scores), scores.dtype) @ np.exp(scores, out=scores)
     if with_errors:
         scores *= 1 / totals
-        scores[chosen, rows] -= 1
+        scores.ravel()[cells] -= 1
     return logs - np.log(totals), scores if with_errors else None

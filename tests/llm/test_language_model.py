@@ -24,12 +24,12 @@ def step_by_step(network, symbols):
     def softmax(scores):
         return np.exp(scores) / np.exp(scores).sum()
 
-    n, state, total = network.n_units, np.zeros(network.n_units), 0
+    state, total = np.zeros(network.n_units), 0
     for previous, symbol in zip([END, *symbols], symbols):
-        seen = network.from_input @ network.embedding[previous] + network.bias[:, 0]
-        recalled = network.from_state @ state
-        update, reset = np.split(1 / (1 + np.exp(-(seen + recalled)[: 2 * n])), 2)
-        state = update * state + (1 - update) * np.tanh(seen[2 * n :] + reset * recalled[2 * n :])
+        seen = network.embedding[previous] @ network.from_input + network.bias[:, 0]
+        recalled = state @ network.from_state
+        update, reset = 1 / (1 + np.exp(-(seen + recalled)[:2]))
+        state = update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2])
         features, own = np.append(state, 1), network.class_of[symbol]
         first, end = network.class_starts[own : own + 2]
         within = softmax(network.to_symbol[first:end] @ features)[symbol - first]
@@ -54,7 +54,7 @@ def test_the_state_is_carried_through_texts_of_any_length():
 def test_backpropagation_equals_finite_differences():
     network, texts = random_network(), [[3, 8, 1, END], [5, END], [2, 4, 6, 7, 3, END]]
     targets = np.concatenate(texts).reshape(2, -1).T.copy()
-    gradient, _ = network.gradient(np.roll(targets, 1, axis=0), targets, np.ones((3, 2)))
+    gradient, _ = network.gradient(np.roll(targets, 1, axis=0), targets, np.ones((2, 3)))
 
     def loss(change):
         return -sum(step_by_step(Network(network.class_starts, 3, network.flat + change), text) for text in texts)
