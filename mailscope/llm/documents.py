@@ -42,7 +42,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 def join_few(docs: DataFrame, few: DataFrame) -> DataFrame:
     """Join by ``doc_id`` to a table that names a minority of the documents, shuffling hardly any of the others."""
     few = materialize(few, "few")
-    return docs.where(may_be_among(few, "doc_id")).join(few, "doc_id")
+    # A broadcast would put the filter and the next Python step in one task, which then needs two workers' memory.
+    return docs.where(may_be_among(few, "doc_id")).join(few.hint("merge"), "doc_id")
 
 
 def drop_few(docs: DataFrame, few: DataFrame) -> DataFrame:
