@@ -28,7 +28,7 @@ CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 128
 
 _BLOCK_BYTES = 4 << 20
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 256
 _REMEMBERED_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 128
 
@@ -47,7 +47,7 @@ def count_tokens(
     ``n_widened``, and with ``with_ids`` the ``token_ids``. The file is read where the application starts.
 
     Set ``drops_white_space`` for a tokenizer that ends words at white space and gives it no token. Chunks then share
-    the encodings of their words and only overlaps get offsets, which gives the same tokens three times faster.
+    the encodings of their words and only overlaps get offsets, which gives the same tokens several times faster.
 
     Every input row gets a result row, also a repeated one or one without ``doc_id``. A null text is empty.
     """
@@ -167,17 +167,25 @@ class _WordMemory:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
         return [np.frombuffer(ids, np.int32) for ids in pc.binary_join(lists(packed, split.offsets), b"").to_pylist()]
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
+    def _packed_ids(self, words: np.ndarray) -> pa.Array:
         if self.size > _REMEMBERED_BYTES:
             self.known, self.size = {}, 0
-        new = [word for word in words if word not in self.known]
+        packed = pa.array(list(map(self.known.get, words)), pa.binary())
+        new, learned = words[np.asarray(packed.is_null())].tolist(), []
         for first in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[first : first + _WORDS_AT_ONCE]
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed = [np.array(encoding.ids, np.int32).tobytes() for encoding in encodings]
-            self.known.update(zip(some, packed))
-            self.size += sum(map(len, some)) + sum(map(len, packed)) + _BYTES_PER_ENTRY * len(some)
-        return [self.known[word] for word in words]
+            learned += self._encode_words(new[first : first + _WORDS_AT_ONCE])
+        self.known.update(zip(new, learned))
+        self.size += sum(map(len, new)) + sum(map(len, learned)) + _BYTES_PER_ENTRY * len(new)
+        return pc.replace_with_mask(packed, packed.is_null(), pa.array(learned, pa.binary()))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Each word's packed ids. One text of them all, parted by its offsets, costs far less than a text per word."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        spaces = boundaries([len(word) + 1 for word in words]) - 1
+        ids = np.array(encoding.ids, np.int32)
+        edges = ids.itemsize * np.searchsorted([start for start, _ in encoding.offsets], spaces)
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(edges.tolist())]

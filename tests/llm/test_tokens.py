@@ -1,7 +1,9 @@
 import os
 import random
+import unicodedata
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,6 +45,16 @@ def test_spliced_chunks_equal_the_whole_encoding(name, by_word, chunk, overlap):
     assert sum(n_chunks) > 3 * len(texts) and sum(n_widened) > 0
 
 
+def test_words_encoded_together_keep_their_own_tokens_whatever_normalising_does():
+    changing = [char for char in map(chr, range(0x1E000)) if unicodedata.decomposition(char) or char != char.lower()]
+    marks = [char for char in map(chr, range(0x1E000)) if unicodedata.combining(char)]
+    others = [*"a'\0\x1c\x85\u2000\u3000\u0344\u0f73\u1100\u1161\u11a8", *map(chr, range(0x300, 0x30D))]
+    draw, kinds = random.Random(0), [changing, marks, others]
+    words = ["".join(draw.choice(draw.choice(kinds)) for _ in range(draw.randint(0, 5))) for _ in range(30_000)]
+    encoder = ChunkedEncoder(Path(tokenizer_file()).read_text("utf-8"), 64, 8, drops_white_space=True)
+    assert [list(ids) for ids, *_ in encoder.encode_all(pa.array(words))] == whole_ids(words)
+
+
 def test_an_overlap_inside_one_huge_word_is_widened_past_it():
     encoder = ChunkedEncoder(Path(tokenizer_file()).read_text("utf-8"), 256, 128)
     text = f"{'ab' * 2000} {prose(1000, 0)}"
