@@ -18,12 +18,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     ``depth`` symbols form a group, ranked by its place in the order. Each pass sorts the groups by the rank that lies
     ``depth`` further on, which doubles the depth, and groups of one are finished and never touched again.
     """
-    n, bits = len(symbols), max(int(symbols.max()).bit_length(), 1)
-    depth, keys = min(63 // bits, n), np.zeros(n, np.int64)
-    for ahead in range(depth):
-        keys <<= bits
-        keys[: n - ahead] |= symbols[ahead:]
-
+    n, (keys, depth, _) = len(symbols), _leading_symbols(symbols)
     rank, places, suffixes = np.empty(n, np.int64), np.arange(n), np.arange(n)
     by_key = np.argsort(keys)
     while len(places):
@@ -50,10 +45,14 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     previous[order] = np.roll(order, 1)
     at = np.arange(0, len(order) - 1, _LANE)
     ends, matched = np.minimum(at + _LANE, len(order)), np.zeros_like(at)
+    keys, width, bits = _leading_symbols(symbols)
+    lowest_bits = 1 << bits * np.arange(width)
     while len(at):
-        lengths[at] = matched
-        differs = symbols[at + matched] != symbols[previous[at] + matched]
-        at, matched = at + differs, np.maximum(matched + 1 - 2 * differs, 0)
+        # The highest bit in which two keys differ tells how many of their symbols lie beyond the match.
+        beyond = np.searchsorted(lowest_bits, keys[at + matched] ^ keys[previous[at] + matched], "right")
+        lengths[at] = matched = matched + width - beyond
+        differs = beyond > 0
+        at, matched = at + differs, np.maximum(matched - differs, 0)
         if not (walking := at < ends).all():
             at, ends, matched = at[walking], ends[walking], matched[walking]
     return lengths[order]
@@ -80,3 +79,13 @@ def in_several(shards: Sequence[np.ndarray]) -> np.ndarray:
     if len(shared):
         merge([shard for shard in shards if len(shard)], 0)
     return shared
+
+
+def _leading_symbols(symbols: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The first symbols of each suffix packed into one key, how many those are, and the bits of each."""
+    n, bits = len(symbols), max(int(symbols.max()).bit_length(), 1)
+    width, keys = min(63 // bits, n), np.zeros(n, np.int64)
+    for ahead in range(width):
+        keys <<= bits
+        keys[: n - ahead] |= symbols[ahead:]
+    return keys, width, bits
