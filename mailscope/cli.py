@@ -52,7 +52,9 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     roles, stop_words = (args.key, args.text_column, args.label_column), CLOUD_STOP_WORDS if args.clouds else None
     report = preparation_job.run(spark, args.location, args.output, *roles, stop_words)
     report.where(report.pos <= _SHOWN_PER_SECTION).orderBy("section", "pos").show(200, truncate=60)
-    spark.read.parquet(f"{args.output}/dataset_summary").show(vertical=True, truncate=False)
+    folder = preparation_job.current_folder(spark, args.output)
+    spark.read.parquet(f"{folder}/dataset_summary").show(vertical=True, truncate=False)
+    print(f"Saved {folder}")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:

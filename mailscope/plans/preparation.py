@@ -13,10 +13,15 @@ from mailscope.operators import classes, phrases, summaries, words
 from mailscope.operators.corpus import SAMPLE_SIZE, clean_emails, draw_order, leading_ids
 from mailscope.plans.loading import load
 from mailscope.session import side_by_side
-from mailscope.sources import paths
-from mailscope.sources.exports import SAMPLE_FILE, write_table, write_training_csv
+from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, write_table, write_training_csv
+from mailscope.sources.runs import Runs
 from mailscope.sources.scratch import materialize
 
+OUTPUTS = (
+    TRAINING_FILE, SAMPLE_FILE, "class_distribution", "top_words", "wordcloud_weights", "dataset_summary",
+    "failed_candidates", "load_report",
+)
+
 
 def run(
     spark: SparkSession,
@@ -33,10 +38,16 @@ def run(
     clouds only if ``cloud_stop_words`` are given, because counting word pairs costs more than all the rest.
     """
     loaded = load(spark, location, key, text, label)
-    corpus = prepare(loaded.emails, output)
-    clouds = None if cloud_stop_words is None else phrases.cloud_phrases(corpus, stop_words=cloud_stop_words)
-    write_table(loaded.failures(), output, "failed_candidates", replace=True)
-    return write_table(loaded.report(clouds), output, "load_report", replace=True)
+    with Runs(spark, output, OUTPUTS).new() as folder:
+        corpus = _write_outputs(loaded.emails, folder)
+        clouds = None if cloud_stop_words is None else phrases.cloud_phrases(corpus, stop_words=cloud_stop_words)
+        write_table(loaded.failures(), folder, "failed_candidates")
+        return write_table(loaded.report(clouds), folder, "load_report")
+
+
+def current_folder(spark: SparkSession, output: str) -> str:
+    """Where the exports and reports of the latest complete run on ``output`` lie."""
+    return Runs(spark, output, OUTPUTS).current()
 
 
 def export_from_location(spark: SparkSession, location: str, output: str, key: str | None = None) -> DataFrame:
@@ -57,39 +68,41 @@ def load_emails(
 
 
 def prepare(emails: DataFrame, output: str) -> DataFrame:
-    """Write all exports and reports under ``output`` in place of earlier ones, and return the cleaned emails."""
-    corpus = materialize(clean_emails(emails.select("row_id", "text", "label")), "corpus")
-    side_by_side(
-        emails.sparkSession,
-        partial(write_training_csv, corpus, output, replace=True),
-        partial(export_sample, corpus, output, replace=True),
-        partial(_replace_class_report, corpus, output),
-        partial(_replace_word_reports, corpus, output),
-    )
-    return corpus
+    """Write all exports and reports under ``output``, and return the cleaned emails.
 
+    A rerun writes a complete new set beside the earlier one, and :func:`current_folder` then gives that.
+    """
+    with Runs(emails.sparkSession, output, OUTPUTS).new() as folder:
+        return _write_outputs(emails, folder)
 
-def export_sample(rows: DataFrame, output: str, are_raw: bool = False, replace: bool = False) -> DataFrame:
+
+def export_sample(rows: DataFrame, output: str, are_raw: bool = False) -> DataFrame:
     """Export and return the test sample. A table that is no larger than the sample gets none.
 
-    Raw rows are cleaned after the draw, so only the drawn ones are. If no sample is due, ``replace``
-    empties the one that an earlier run left.
+    Raw rows are cleaned after the draw, so only the drawn ones are.
     """
     row_ids = leading_ids(rows, SAMPLE_SIZE + 1, draw_order())
     is_due = len(row_ids) > SAMPLE_SIZE
     is_drawn = F.col("row_id").isin(row_ids[:SAMPLE_SIZE] if is_due else [])
     drawn = rows.select("row_id", "text", "label").where(is_drawn).repartition(1)
     sample = materialize(clean_emails(drawn) if are_raw else drawn, "sample")
-    if is_due or (replace and paths.exists(rows.sparkSession, f"{output}/{SAMPLE_FILE}")):
-        write_training_csv(sample, output, SAMPLE_FILE, replace)
+    if is_due:
+        write_training_csv(sample, output, SAMPLE_FILE)
     return sample
 
 
-def _replace_class_report(corpus: DataFrame, output: str) -> None:
-    write_table(classes.class_distribution(corpus), output, "class_distribution", replace=True)
+def _write_outputs(emails: DataFrame, output: str) -> DataFrame:
+    corpus = materialize(clean_emails(emails.select("row_id", "text", "label")), "corpus")
+    writers = write_training_csv, export_sample, _write_class_report, _write_word_reports
+    side_by_side(emails.sparkSession, *(partial(write, corpus, output) for write in writers))
+    return corpus
+
+
+def _write_class_report(corpus: DataFrame, output: str) -> None:
+    write_table(classes.class_distribution(corpus), output, "class_distribution")
 
 
-def _replace_word_reports(corpus: DataFrame, output: str) -> None:
+def _write_word_reports(corpus: DataFrame, output: str) -> None:
     """Write the top words, the cloud weights and the summary, all from one count of the words."""
     tallied = materialize(summaries.tally(corpus, word_classes=CLASSES), "tally")
     reports = {
@@ -97,5 +110,5 @@ def _replace_word_reports(corpus: DataFrame, output: str) -> None:
         "wordcloud_weights": summaries.cloud_weights(tallied),
         "dataset_summary": summaries.dataset_summary(tallied),
     }
-    writes = (partial(write_table, report, output, name, replace=True) for name, report in reports.items())
+    writes = (partial(write_table, report, output, name) for name, report in reports.items())
     side_by_side(corpus.sparkSession, *writes)

@@ -18,7 +18,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = Non
     """Run the whole preparation job on the emails, and return the exported training table."""
     output = _inputs.output_folder(spark, output)
     preparation.prepare(as_emails(_inputs.source(spark, data_dir, "emails"), key="row_id"), output)
-    return read_training_csv(spark, output)
+    return read_training_csv(spark, preparation.current_folder(spark, output))
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The files that jobs hand to other teams. Each is a folder of part files under the job's output folder.
 
-Writing fails if the name is taken. Only the preparation job, whose reruns are meant to supersede its
-earlier exports, asks to ``replace`` them. The output folder itself is never replaced.
+Writing fails if the name is taken, so nothing that lies in an output folder is ever lost.
 """
 
 from __future__ import annotations
@@ -20,11 +19,10 @@ TRAINING_FILE = "clean_phishing_data.csv"
 SAMPLE_FILE = "sample_data.csv"
 
 
-def write_csv(rows: DataFrame, output: str, name: str, replace: bool = False) -> None:
+def write_csv(rows: DataFrame, output: str, name: str) -> None:
     """Write CSV with a header, doubled quotes and untrimmed values, as spreadsheets and pandas read it."""
     rows.write.csv(
         f"{output}/{name}",
-        mode=_mode(replace),
         header=True,
         escape='"',
         emptyValue="",
@@ -33,9 +31,9 @@ def write_csv(rows: DataFrame, output: str, name: str, replace: bool = False) ->
     )
 
 
-def write_training_csv(corpus: DataFrame, output: str, name: str = TRAINING_FILE, replace: bool = False) -> None:
+def write_training_csv(corpus: DataFrame, output: str, name: str = TRAINING_FILE) -> None:
     """Export cleaned rows under the header ``text,label``."""
-    write_csv(corpus.select("text", "label"), output, name, replace)
+    write_csv(corpus.select("text", "label"), output, name)
 
 
 def read_training_csv(spark: SparkSession, output: str, name: str = TRAINING_FILE) -> DataFrame:
@@ -43,9 +41,9 @@ def read_training_csv(spark: SparkSession, output: str, name: str = TRAINING_FIL
     return spark.read.csv(f"{output}/{name}", schema="text string, label long", header=True).fillna({"text": ""})
 
 
-def write_table(rows: DataFrame, output: str, name: str, replace: bool = False) -> DataFrame:
+def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write a report or table as Parquet and return it as read back."""
-    rows.write.parquet(f"{output}/{name}", mode=_mode(replace))
+    rows.write.parquet(f"{output}/{name}")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
@@ -64,7 +62,3 @@ def write_once(write: Callable[[DataFrame, str, str], object], rows: DataFrame,
     else:
         write(rows, output, attempt)
     return f"{output}/{attempt}"
-
-
-def _mode(replace: bool) -> str:
-    return "overwrite" if replace else "errorifexists"

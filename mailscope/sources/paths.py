@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless the path exists."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.createNewFile(resolved)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files of a folder."""
     file_system, resolved = _resolve(spark, path)

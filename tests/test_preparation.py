@@ -1,6 +1,7 @@
 import random
 from bisect import bisect_left
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,6 +13,7 @@ from mailscope.plans.label_reviews import ReviewedTrainingTable
 from mailscope.queries import preparation
 from mailscope.queries.sql import duckdb_sql
 from mailscope.sources.exports import read_training_csv
+from mailscope.sources.runs import Runs
 from mailscope.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -28,10 +30,30 @@ def test_the_job_writes_reports_and_exports_and_a_rerun_replaces_them(spark, dat
     sample = read_training_csv(spark, str(tmp_path), "sample_data.csv")
     assert_same_rows(sample.collect(), preparation.sink_sample_csv(spark, data_dir).collect())
 
+    earlier = set(tmp_path.rglob("*"))
     job.prepare(numbered_emails(spark, 2), str(tmp_path))
-    assert read_training_csv(spark, str(tmp_path), "clean_phishing_data.csv").collect() == [("hi", 0)] * 2
-    assert read_training_csv(spark, str(tmp_path), "sample_data.csv").isEmpty()
-    assert spark.read.parquet(f"{tmp_path}/dataset_summary").first().total == 2
+    current = job.current_folder(spark, str(tmp_path))
+    assert read_training_csv(spark, current, "clean_phishing_data.csv").collect() == [("hi", 0)] * 2
+    assert not Path(current, "sample_data.csv").exists()
+    assert spark.read.parquet(f"{current}/dataset_summary").first().total == 2
+    assert earlier < set(tmp_path.rglob("*"))
+
+
+def test_a_stopped_run_replaces_nothing_and_foreign_files_stay(spark, tmp_path):
+    (tmp_path / "top_words").write_text("notes")
+    runs = Runs(spark, str(tmp_path), job.OUTPUTS)
+    with pytest.raises(FileNotFoundError):
+        runs.current()
+    with runs.new() as complete:
+        assert complete == f"{tmp_path}/run-2"
+    with pytest.raises(InterruptedError), runs.new() as stopped:
+        Path(stopped).mkdir()
+        raise InterruptedError
+    assert runs.current() == complete
+    for _ in range(7):
+        with runs.new() as latest:
+            assert runs.current() != latest
+    assert runs.current() == f"{tmp_path}/run-10" and (tmp_path / "top_words").read_text() == "notes"
 
 
 @pytest.mark.parametrize("n_rows, n_sampled", [(0, 0), (100, 0), (101, 100)])
