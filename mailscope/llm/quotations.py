@@ -10,6 +10,8 @@ ordered type), ``role`` and ``text``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,10 @@ TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "user"
 
 _MARKER = r"(?md)(?:^|\G)[ \t]*+>[ \t]*+"
-_ATTRIBUTION = r"(?mdi)^(>*+).{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió)[ \t]*+:[ \t]*+\n(?=(?:\1\n)*+\1>)"
+# Looking for a colon first spares most lines the search for the verb.
+_ATTRIBUTION = (
+    r"(?mdi)^(?=[^:\n]*+:)(>*+).{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió)[ \t]*+:[ \t]*+\n(?=(?:\1\n)*+\1>)"
+)
 _ORIGINAL_MESSAGE = r"(?mdi)^-{2,}+ ?Original Message ?-{2,}+[ \t]*+\n(?:(?:From|Sent|Date|To|Cc|Subject):.*+\n)*+"
 _PASSAGE = r"(?md)^(>*+).++(?:\n\1(?!>).++)*+"
 _QUOTED_LINES = r"(?md)^(?:>.*+\n*+)++"
@@ -33,10 +38,11 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     A passage is a paragraph with the same number of ``>`` before each line, and that number is its level. Everything
     after an "Original Message" rule is one level deeper. A line such as "Ann wrote:" before a quote belongs to neither.
     """
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n")
+    text = _replaced(F.coalesce("text", F.lit("")), ["\r\n", "\r"], "\n")
     text = F.regexp_replace(F.regexp_replace(text, _MARKER, ">"), _ATTRIBUTION, "")
     columns = F.col("message_id").cast("long"), "thread", "sent", F.col("role").cast("string")
-    sections = messages.select(*columns, F.split(text, _ORIGINAL_MESSAGE).alias("sections"))
+    split = F.when(F.col("text").contains("--"), F.split(text, _ORIGINAL_MESSAGE)).otherwise(F.array(text))
+    sections = messages.select(*columns, split.alias("sections"))
 
     def passages(section: Column, depth: Column) -> Column:
         def parsed(passage: Column) -> Column:
@@ -63,8 +69,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     parsed = parse_quotes(one_row_per_id(messages, "message_id"))
     parsed = materialize(parsed.select("message_id", "sent", "role", "text", _keys().alias("keys")), "parsed-messages")
-    links = materialize(_parents(parsed), "reply-links")
-    placed = parsed.join(_places(links), "message_id", "left")
+    placed = parsed.join(_places(_parents(parsed)), "message_id", "left")
     return placed.select(
         "message_id",
         "parent_id",
@@ -98,6 +103,13 @@ def format_conversations(linked: DataFrame, max_turns: int = 512, template: str
     )
 
 
+def _replaced(text: Column, strings: Iterable[str], by: str = "") -> Column:
+    """Replace fixed strings one after another, which costs far less than a pattern that matches often."""
+    for string in strings:
+        text = F.replace(text, F.lit(string), F.lit(by))
+    return text
+
+
 def _keys() -> Column:
     """The hashed pieces of a message as ``(key, level, is_whole, weight)``, with only letters and digits counting.
 
@@ -110,11 +122,11 @@ def _keys() -> Column:
         return F.struct(key, F.lit(level).alias("level"), F.lit(is_whole).alias("is_whole"), weight)
 
     def whole(passages: Column, level: int) -> Column:
-        return piece(F.regexp_replace(F.array_join(passages.text, ""), r"[.!?\n]+", ""), level, True)
+        return piece(_replaced(F.array_join(passages.text, ""), ".\n"), level, True)
 
     def pieces(passage: Column) -> Column:
-        sentences = F.split(F.replace(passage.text, F.lit("\n")), r"[.!?]+")
-        lines = F.split(F.regexp_replace(passage.text, r"[.!?]+", ""), "\n")
+        sentences = F.split(_replaced(passage.text, "\n"), r"\.")
+        lines = F.split(_replaced(passage.text, "."), "\n")
         return F.transform(F.array_union(sentences, lines), lambda text: piece(text, passage.level, False))
 
     def all_pieces(passages: Column) -> Column:
@@ -122,7 +134,8 @@ def _keys() -> Column:
         return F.concat(F.flatten(F.transform(passages, pieces)), F.array(whole(passages, 0), whole(quoted, 1)))
 
     def normalised(passage: Column) -> Column:
-        return passage.withField("text", F.lower(F.regexp_replace(passage.text, r"[^\p{L}\p{N}.!?\n]+", "")))
+        text = _replaced(_replaced(passage.text, " ,"), "!?", ".")
+        return passage.withField("text", F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}.\n]+", "")))
 
     # The array of one element lets the normalised passages be used three times and computed once.
     keys = F.transform(F.array(F.transform("passages", normalised)), all_pieces)[0]
@@ -130,10 +143,29 @@ def _keys() -> Column:
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """The ``parent_id`` of each ``message`` that has one. A message is its time and id, which order it."""
-    pieces = parsed.select(F.struct("sent", "message_id").alias("message"), F.inline("keys"))
-    originals = pieces.where(F.col("level") == 0).groupBy("key").agg(F.min("message").alias("original"))
-    quotes = salted_lookup(pieces.where(F.col("level") > 0), originals, ["key"], "message.message_id")
+    """The ``parent_id`` of each ``message`` that has one. A message is its time and id, which order it.
+
+    Replies often carry the whole history of their thread, which makes the deeper quotes grow with the square of its
+    length. So those are looked up only for the messages whose first level matches nothing.
+    """
+    level = F.col("level")
+    originals = _pieces(parsed).where(level == 0).groupBy("key").agg(F.min("message").alias("original"))
+    links = materialize(_best_matches(_pieces(parsed).where(level == 1), originals), "reply-links")
+    nested = parsed.select("sent", "message_id", F.filter("keys", lambda key: key.level > 1).alias("keys"))
+    unlinked = nested.where(F.size("keys") > 0).join(links.select("message.message_id"), "message_id", "left_anti")
+    unlinked = materialize(unlinked, "unlinked-replies")
+    if unlinked.isEmpty():
+        return links
+    return links.union(materialize(_best_matches(_pieces(unlinked), originals), "reply-links"))
+
+
+def _pieces(parsed: DataFrame) -> DataFrame:
+    return parsed.select(F.struct("sent", "message_id").alias("message"), F.inline("keys"))
+
+
+def _best_matches(pieces: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each ``message``, the earlier one that its quoted ``pieces`` match best as ``parent_id``."""
+    quotes = salted_lookup(pieces, originals, ["key"], "message.message_id")
     votes = quotes.where(F.col("original") < F.col("message")).groupBy("message", "original", "level")
     votes = votes.agg(F.max("is_whole").alias("is_whole"), F.sum("weight").alias("weight"))
     best = F.max(F.struct("is_whole", -F.col("level"), "weight", "original"))
