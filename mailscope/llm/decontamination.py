@@ -1,15 +1,15 @@
-"""Benchmark decontamination by rare n-gram seeds and Smith-Waterman alignment.
+"""Benchmark decontamination by n-gram seeds and Smith-Waterman alignment.
 
-The word n-grams of the corpus are joined to those of the test items. Common n-grams say nothing, so only rare ones
-seed a comparison. The passage around the seeds is then aligned with the item word by word, which finds copies with
-words changed, added or left out. The benchmark stays a table. Tasks get only a Bloom filter of a bounded size, which
-spares the join nearly all n-grams of the corpus.
+The word n-grams of the corpus are joined to those of the test items, and seed a comparison however often the corpus
+holds them. The passage around the seeds is then aligned with the item word by word, which finds copies with words
+changed, added or left out. An upper bound on the score spares chance seeds that alignment. The benchmark stays a table.
+Tasks get only a Bloom filter of a bounded size, which spares the join nearly all n-grams of the corpus.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailscope.llm.blocks import Texts, Words, lists
+from mailscope.llm.blocks import Texts, Words, boundaries, lists
 from mailscope.llm.bloom import BloomFilter
 from mailscope.llm.documents import drop_few, id_and_text, join_few, map_blocks, one_row_per_id
 from mailscope.operators.skew import counted_lookup
@@ -25,27 +25,30 @@ from mailscope.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+_REMEMBERED_ALIGNMENTS = 256
+
 
 @dataclass(frozen=True)
 class LeakRule:
     """What seeds a comparison, and what makes it a leak.
 
-    A run of ``seed_words`` words is rare if the corpus holds it at most ``rare_count`` times, or ``rare_rate`` times
-    per document. The rarest run within any ``min_words`` words of an item is a seed as well, so an item is found
-    however often it leaked. Wording that over ``template_items`` items share is no seed for an item that has rarer.
+    A run of ``seed_words`` words that a document shares with an item is a seed, so an item is found however often it
+    leaked. Wording that over ``template_items`` items share is no seed for an item that has rarer.
 
     A leak scores ``min_similarity`` of the item's perfect score, and as much as ``min_words`` exact words or the whole
     of a shorter item. A score of ``long_words`` exact words is a leak however long the item is.
     """
 
     seed_words: int = 3
-    rare_count: int = 10
-    rare_rate: float = 1e-5
     template_items: int = 10
     min_words: int = 8
     long_words: int = 13
     min_similarity: float = 0.5
 
+    def needed_score(self, n_words: int) -> float:
+        """The least score that is a leak of an item of ``n_words`` words."""
+        return MATCH * min(max(self.min_similarity * n_words, min(n_words, self.min_words)), self.long_words)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each ``doc_id`` and the ``item_id`` of a ``benchmark`` text that it holds a copy of.
@@ -61,11 +64,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     items = id_and_text(one_row_per_id(benchmark.select(F.col("item_id").alias("doc_id"), "text")))
     items = map_blocks(items, partial(_item_words, rule), "item_id long, words array<long>, grams array<long>")
     items = materialize(items, "benchmark")
-    grams = items.select("item_id", F.size("grams").alias("n_grams"), F.posexplode("grams").alias("place", "gram"))
+    grams = items.select("item_id", F.explode("grams").alias("gram"))
 
     known = BloomFilter.of(grams, F.col("gram"))
     hits = materialize(map_blocks(texts, partial(_hits, rule, known), "doc_id long, gram long, at int"), "seed-hits")
-    seeds = materialize(_seeds(grams, hits, max(rule.rare_count, rule.rare_rate * texts.count()), rule), "seeds")
+    seeds = materialize(_seeds(grams, hits, rule), "seeds")
     pairs = counted_lookup(hits, seeds, ["gram"], "n_hits", "doc_id").groupBy("doc_id", "item_id")
     pairs = materialize(pairs.agg(F.sort_array(F.collect_list("at")).alias("seeds")), "seeded-pairs")
 
@@ -73,12 +76,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     suspects = counted_lookup(pairs, wanted, ["item_id"], "count", "doc_id").groupBy("doc_id")
     suspects = suspects.agg(F.collect_list(F.struct("item_id", "words", "seeds")).alias("items"))
     schema = "doc_id long, item_id long, item_words int, score int, end_word long"
-    aligned = map_blocks(join_few(texts, suspects), _align, schema)
-
-    n_words = F.col("item_words")
-    needed = F.greatest(rule.min_similarity * n_words, F.least(n_words, F.lit(rule.min_words)))
-    leaks = aligned.where(F.col("score") >= MATCH * F.least(needed, F.lit(rule.long_words)))
-    return leaks.withColumn("similarity", F.col("score") / (MATCH * n_words))
+    leaks = map_blocks(join_few(texts, suspects), partial(_align, rule), schema)
+    return leaks.withColumn("similarity", F.col("score") / (MATCH * F.col("item_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -101,6 +100,43 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return int(best.max()), int(best.argmax())
 
 
+class Aligner:
+    """:func:`smith_waterman` without the words that cannot be in a good alignment, and once for equal input."""
+
+    def __init__(self) -> None:
+        @lru_cache(_REMEMBERED_ALIGNMENTS)
+        def remembered(item: bytes, passage: bytes) -> tuple[int, int]:
+            return smith_waterman(np.frombuffer(item, np.int64), np.frombuffer(passage, np.int64))
+
+        self._remembered = remembered
+
+    def __call__(self, item: np.ndarray, passage: np.ndarray, needed: float) -> tuple[int, int]:
+        """The exact score and end for two sequences of 64-bit words, or zeros if the score is below ``needed``."""
+        start, stop = _promising(passage, item, needed)
+        if start == stop:
+            return 0, 0
+        passage = passage[start:stop]
+        score, end = self._remembered(item[slice(*_promising(item, passage, needed))].tobytes(), passage.tobytes())
+        return (score, start + end) if score >= needed else (0, 0)
+
+
+def _promising(words: np.ndarray, other: np.ndarray, needed: float) -> tuple[int, int]:
+    """The range of ``words`` that holds the matches of every alignment with ``other`` that scores ``needed``.
+
+    A word adds at most a match if ``other`` has it anywhere, and costs a mismatch or a gap if not.
+    """
+    if not len(other):
+        return 0, 0
+    other = np.sort(other)
+    is_shared = other.take(other.searchsorted(words), mode="clip") == words
+    sums = boundaries(np.where(is_shared, MATCH, max(MISMATCH, GAP)))
+    may_end = is_shared & (sums - np.minimum.accumulate(sums) >= needed)[1:]
+    if not may_end.any():
+        return 0, 0
+    may_start = is_shared & (np.maximum.accumulate(sums[::-1])[::-1] - sums >= needed)[:-1]
+    return int(may_start.argmax()), len(words) - int(may_end[::-1].argmax())
+
+
 def _words(texts: pa.Array) -> Words:
     plain = Texts(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " "))
     return Words(plain, (plain.bytes - ord("a") < 26) | (plain.bytes - ord("0") < 10) | (plain.bytes >= 0x80))
@@ -124,41 +160,37 @@ def _hits(rule: LeakRule, known: BloomFilter, block: pa.RecordBatch) -> dict:
     return {"doc_id": block["doc_id"].take(text), "gram": grams[hits], "at": first[hits] - words.offsets[text]}
 
 
-def _seeds(grams: DataFrame, hits: DataFrame, rare_hits: float, rule: LeakRule) -> DataFrame:
+def _seeds(grams: DataFrame, hits: DataFrame, rule: LeakRule) -> DataFrame:
     """The ``gram`` and ``item_id`` of each seed that the corpus holds, with its ``n_hits`` there."""
     counts = grams.groupBy("gram").agg(F.count("*").alias("n"), F.count_distinct("item_id").alias("n_items"))
     counts = counts.join(hits.groupBy("gram").agg(F.count("*").alias("n_hits")), "gram", "left").fillna(0)
     grams = counted_lookup(grams, materialize(counts, "gram-counts"), ["gram"], "n", "item_id")
 
-    item, reach = Window.partitionBy("item_id"), max(rule.min_words - rule.seed_words, 0)
-    starts_stretch = F.col("place") < F.greatest(F.col("n_grams") - reach, F.lit(1))
-    rarest = F.when(starts_stretch, F.min("n_hits").over(item.orderBy("place").rowsBetween(0, reach)))
-    is_rare = F.col("n_hits") <= F.greatest(
-        F.max("rarest").over(item.orderBy("place").rowsBetween(-reach, 0)), F.lit(rare_hits)
-    )
-    is_own = F.col("n_items") <= F.greatest(F.min("n_items").over(item), F.lit(rule.template_items))
-    seeds = grams.withColumn("rarest", rarest).withColumn("is_seed", is_rare & is_own & (F.col("n_hits") > 0))
+    fewest = F.min("n_items").over(Window.partitionBy("item_id"))
+    is_own = F.col("n_items") <= F.greatest(fewest, F.lit(rule.template_items))
+    seeds = grams.withColumn("is_seed", is_own & (F.col("n_hits") > 0))
     return seeds.where("is_seed").select("gram", "item_id", "n_hits").distinct()
 
 
-def _align(block: pa.RecordBatch) -> dict:
-    """Align each item with the passages that reach twice its length to either side of its seeds."""
-    words = _words(block["text"])
+def _align(rule: LeakRule, block: pa.RecordBatch) -> dict:
+    """Align each item with the passages that reach twice its length to either side of its seeds, and keep the leaks."""
+    words, align = _words(block["text"]), Aligner()
     text_of, items = pc.list_parent_indices(block["items"]).to_numpy(), block["items"].flatten()
     scores, ends = np.zeros((2, len(items)), np.int64)
     for pair, (text, item, seeds) in enumerate(zip(text_of, items.field("words"), items.field("seeds"))):
         document = words.hashes[words.offsets[text] : words.offsets[text + 1]].view(np.int64)
         item, seeds = item.values.to_numpy(), seeds.values.to_numpy()
-        reach = 2 * len(item)
+        reach, needed = 2 * len(item), rule.needed_score(len(item))
         for nearby in np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1):
             start = max(nearby[0] - reach, 0)
-            score, end = smith_waterman(item, document[start : nearby[-1] + reach])
+            score, end = align(item, document[start : nearby[-1] + reach], needed)
             if score > scores[pair]:
                 scores[pair], ends[pair] = score, start + end
+    leaks = np.flatnonzero(scores)
     return {
-        "doc_id": block["doc_id"].take(text_of),
-        "item_id": items.field("item_id"),
-        "item_words": pc.list_value_length(items.field("words")),
-        "score": scores,
-        "end_word": ends,
+        "doc_id": block["doc_id"].take(text_of[leaks]),
+        "item_id": items.field("item_id").take(leaks),
+        "item_words": pc.list_value_length(items.field("words")).take(leaks),
+        "score": scores[leaks],
+        "end_word": ends[leaks],
     }

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mailscope.llm import queries
-from mailscope.llm.decontamination import GAP, MATCH, MISMATCH, find_leaks, smith_waterman
+from mailscope.llm.decontamination import GAP, MATCH, MISMATCH, Aligner, find_leaks, smith_waterman
 from mailscope.session import small_table
 from tests.helpers import table_rows
 from tests.llm.corpus import document_rows, documents, odd_texts, prose, rows_without_identity
@@ -41,6 +41,14 @@ def test_smith_waterman(item, passage):
     assert smith_waterman(np.array(item), np.array(passage)) == cell_by_cell(item, passage)
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.integers(0, 7), max_size=25), st.lists(st.integers(3, 12), max_size=60), st.integers(1, 12))
+def test_the_bound_loses_no_alignment_that_scores_enough(item, passage, needed):
+    best = cell_by_cell(item, passage)
+    found = Aligner()(np.array(item, np.int64), np.array(passage, np.int64), needed)
+    assert found == (best if best[0] >= needed else (0, 0))
+
+
 def test_the_documents_against_aligning_every_pair(spark, small_dir):
     items, docs = (
         {row[key]: np.array([hash(word) for word in plain_words(row["text"])]) for row in table_rows(small_dir, name)}
@@ -79,6 +87,20 @@ def test_an_item_in_a_third_of_the_documents_is_found_and_a_template_is_not(spar
     assert leaks(spark, texts, items).keys() == expected
 
 
+@pytest.mark.parametrize("with_exact_copy", [False, True])
+def test_an_edited_copy_is_found_however_often_it_leaked(spark, with_exact_copy):
+    # The items and their corrupted copies are made up for the test.
+    items, texts, expected = [], [], {}
+    for item_id, n_copies in enumerate([11, 1000]):
+        item = [f"item{item_id}term{number}" for number in range(30)]
+        edited = [word if place % 4 else "changed" for place, word in enumerate(item)]
+        items.append(" ".join(item))
+        for n, words in enumerate([edited] * n_copies + [item] * with_exact_copy):
+            texts.append(f"{prose(5 + n % 7, n)} {' '.join(words)} {prose(5, n + 0.5)}")
+            expected[len(texts) - 1, item_id] = cell_by_cell(item, plain_words(texts[-1]))
+    assert {pair: (row.score, row.end_word) for pair, row in leaks(spark, texts, items).items()} == expected
+
+
 @pytest.mark.parametrize("texts, items", [([], ["an item of some words"]), (["a text of some words"], [])])
 def test_empty_tables(spark, texts, items):
     assert not leaks(spark, texts, items)
