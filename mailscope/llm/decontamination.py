@@ -1,9 +1,10 @@
 """Benchmark decontamination by n-gram seeds and Smith-Waterman alignment.
 
 The word n-grams of the corpus are joined to those of the test items, and seed a comparison however often the corpus
-holds them. The passage around the seeds is then aligned with the item word by word, which finds copies with words
-changed, added or left out. An upper bound on the score spares chance seeds that alignment. The benchmark stays a table.
-Tasks get only a Bloom filter of a bounded size, which spares the join nearly all n-grams of the corpus.
+holds them and however many items share them. The passage around the seeds is then aligned with the item word by word,
+which finds copies with words changed, added or left out. An upper bound on the score spares chance seeds that
+alignment. The benchmark stays a table. Tasks get only a Bloom filter of a bounded size, which spares the join nearly
+all n-grams of the corpus.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from mailscope.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+_NO_WORD = 0
 _REMEMBERED_ALIGNMENTS = 256
 
 
@@ -32,18 +34,25 @@ _REMEMBERED_ALIGNMENTS = 256
 class LeakRule:
     """What seeds a comparison, and what makes it a leak.
 
-    A run of ``seed_words`` words that a document shares with an item is a seed, so an item is found however often it
-    leaked. Wording that over ``template_items`` items share is no seed for an item that has rarer.
+    Every run of ``seed_words`` words that a document shares with an item is a seed.
 
     A leak scores ``min_similarity`` of the item's perfect score, and as much as ``min_words`` exact words or the whole
     of a shorter item. A score of ``long_words`` exact words is a leak however long the item is.
+
+    An alignment is set aside if it shows only an instruction template. That is wording which over ``template_items``
+    items share, which goes on for at most ``template_words`` words, and which is a stock phrase: the corpus holds it
+    over ``rare_count`` times and over ``rare_rate`` times per document. The alignment counts if the item's other words
+    add the score of a seed, or leak by themselves. With ``template_words=0`` nothing is set aside.
     """
 
     seed_words: int = 3
+    rare_count: int = 10
+    rare_rate: float = 1e-5
     template_items: int = 10
     min_words: int = 8
     long_words: int = 13
     min_similarity: float = 0.5
+    template_words: int = 30
 
     def needed_score(self, n_words: int) -> float:
         """The least score that is a leak of an item of ``n_words`` words."""
@@ -64,17 +73,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     items = id_and_text(one_row_per_id(benchmark.select(F.col("item_id").alias("doc_id"), "text")))
     items = map_blocks(items, partial(_item_words, rule), "item_id long, words array<long>, grams array<long>")
     items = materialize(items, "benchmark")
-    grams = items.select("item_id", F.explode("grams").alias("gram"))
+    grams = items.select("item_id", F.posexplode("grams").alias("place", "gram"))
 
     known = BloomFilter.of(grams, F.col("gram"))
     hits = materialize(map_blocks(texts, partial(_hits, rule, known), "doc_id long, gram long, at int"), "seed-hits")
-    seeds = materialize(_seeds(grams, hits, rule), "seeds")
-    pairs = counted_lookup(hits, seeds, ["gram"], "n_hits", "doc_id").groupBy("doc_id", "item_id")
-    pairs = materialize(pairs.agg(F.sort_array(F.collect_list("at")).alias("seeds")), "seeded-pairs")
+    counts = materialize(_gram_counts(grams, hits), "gram-counts")
+    grams = materialize(counted_lookup(grams, counts, ["gram"], "n", "item_id"), "item-grams")
+    pairs = materialize(_seeded_pairs(hits, counts, grams), "seeded-pairs")
+    templates = _templates(grams, max(rule.rare_count, rule.rare_rate * texts.count()), rule)
 
     wanted = items.select("item_id", "words").join(pairs.groupBy("item_id").count(), "item_id")
+    wanted = materialize(wanted.join(templates, "item_id", "left"), "seeded-items")
     suspects = counted_lookup(pairs, wanted, ["item_id"], "count", "doc_id").groupBy("doc_id")
-    suspects = suspects.agg(F.collect_list(F.struct("item_id", "words", "seeds")).alias("items"))
+    suspects = suspects.agg(F.collect_list(F.struct("item_id", "words", "template", "seeds")).alias("items"))
     schema = "doc_id long, item_id long, item_words int, score int, end_word long"
     leaks = map_blocks(join_few(texts, suspects), partial(_align, rule), schema)
     return leaks.withColumn("similarity", F.col("score") / (MATCH * F.col("item_words")))
@@ -160,16 +171,51 @@ def _hits(rule: LeakRule, known: BloomFilter, block: pa.RecordBatch) -> dict:
     return {"doc_id": block["doc_id"].take(text), "gram": grams[hits], "at": first[hits] - words.offsets[text]}
 
 
-def _seeds(grams: DataFrame, hits: DataFrame, rule: LeakRule) -> DataFrame:
-    """The ``gram`` and ``item_id`` of each seed that the corpus holds, with its ``n_hits`` there."""
-    counts = grams.groupBy("gram").agg(F.count("*").alias("n"), F.count_distinct("item_id").alias("n_items"))
-    counts = counts.join(hits.groupBy("gram").agg(F.count("*").alias("n_hits")), "gram", "left").fillna(0)
-    grams = counted_lookup(grams, materialize(counts, "gram-counts"), ["gram"], "n", "item_id")
+def _gram_counts(grams: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each ``gram`` stands ``n`` times in ``n_items`` items, a set named by ``group``, and has ``n_hits`` hits."""
+    by_gram = grams.groupBy("gram", "item_id").count().groupBy("gram")
+    group = F.bit_xor(F.xxhash64("item_id"))
+    counts = by_gram.agg(F.sum("count").alias("n"), F.count("*").alias("n_items"), group.alias("group"))
+    return counts.join(hits.groupBy("gram").agg(F.count("*").alias("n_hits")), "gram", "left").fillna(0, "n_hits")
+
 
-    fewest = F.min("n_items").over(Window.partitionBy("item_id"))
-    is_own = F.col("n_items") <= F.greatest(fewest, F.lit(rule.template_items))
-    seeds = grams.withColumn("is_seed", is_own & (F.col("n_hits") > 0))
-    return seeds.where("is_seed").select("gram", "item_id", "n_hits").distinct()
+def _seeded_pairs(hits: DataFrame, counts: DataFrame, grams: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``item_id`` that share an n-gram, with the places of these ``seeds`` in the document.
+
+    A hit joins one group however many items share its wording, and only the gathered hits go to the group's members.
+    """
+    is_held = F.col("n_hits") > 0
+    seeded = counted_lookup(hits, counts.where(is_held), ["gram"], "n_hits", "doc_id")
+    seeded = seeded.groupBy("doc_id", "group").agg(F.collect_list("at").alias("seeds"))
+    members = grams.where(is_held).groupBy("group", "item_id").agg(F.sum("n_hits").alias("n_hits"))
+    pairs = counted_lookup(seeded, members, ["group"], "n_hits", "doc_id").groupBy("doc_id", "item_id")
+    return pairs.agg(F.sort_array(F.flatten(F.collect_list("seeds"))).alias("seeds"))
+
+
+def _templates(grams: DataFrame, rare_hits: float, rule: LeakRule) -> DataFrame:
+    """For each ``item_id`` that may have a ``template``, the places of its words in the item."""
+    shared = grams.where(F.col("n_items") > rule.template_items)
+    stretch = F.col("place") - F.row_number().over(Window.partitionBy("item_id").orderBy("place"))
+    stock = F.when(F.col("n_hits") > rare_hits, F.sequence("place", F.col("place") + rule.seed_words - 1))
+    stretches = shared.withColumn("stretch", stretch).groupBy("item_id", "stretch")
+    stretches = stretches.agg(F.count("*").alias("n_grams"), F.flatten(F.collect_list(stock)).alias("places"))
+    short = stretches.where(F.col("n_grams") + rule.seed_words - 1 <= rule.template_words)
+    return short.groupBy("item_id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("template"))
+
+
+def _leak(
+    rule: LeakRule, align: Aligner, item: np.ndarray, template: list[int] | None, passage: np.ndarray
+) -> tuple[int, int]:
+    """The score and end of the best leak of ``item`` in ``passage`` that is more than its ``template``, or zeros."""
+    needed = rule.needed_score(len(item))
+    score, end = align(item, passage, needed)
+    if not score or not template:
+        return score, end
+    in_template = np.bincount(template, minlength=len(item)) > 0
+    explained = min(align(np.where(in_template, item, _NO_WORD), passage, MATCH)[0], MATCH * rule.template_words)
+    if score - explained >= MATCH * min(rule.seed_words, len(item) - len(template)):
+        return score, end
+    return align(np.where(in_template, _NO_WORD, item), passage, needed)
 
 
 def _align(rule: LeakRule, block: pa.RecordBatch) -> dict:
@@ -177,13 +223,14 @@ def _align(rule: LeakRule, block: pa.RecordBatch) -> dict:
     words, align = _words(block["text"]), Aligner()
     text_of, items = pc.list_parent_indices(block["items"]).to_numpy(), block["items"].flatten()
     scores, ends = np.zeros((2, len(items)), np.int64)
-    for pair, (text, item, seeds) in enumerate(zip(text_of, items.field("words"), items.field("seeds"))):
+    pairs = zip(text_of, items.field("words"), items.field("template"), items.field("seeds"))
+    for pair, (text, item, template, seeds) in enumerate(pairs):
         document = words.hashes[words.offsets[text] : words.offsets[text + 1]].view(np.int64)
-        item, seeds = item.values.to_numpy(), seeds.values.to_numpy()
+        item, template, seeds = item.values.to_numpy(), template.as_py(), seeds.values.to_numpy()
         reach, needed = 2 * len(item), rule.needed_score(len(item))
         for nearby in np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1):
             start = max(nearby[0] - reach, 0)
-            score, end = align(item, document[start : nearby[-1] + reach], needed)
+            score, end = _leak(rule, align, item, template, document[start : nearby[-1] + reach])
             if score > scores[pair]:
                 scores[pair], ends[pair] = score, start + end
     leaks = np.flatnonzero(scores)

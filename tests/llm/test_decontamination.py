@@ -101,6 +101,32 @@ def test_an_edited_copy_is_found_however_often_it_leaked(spark, with_exact_copy)
     assert {pair: (row.score, row.end_word) for pair, row in leaks(spark, texts, items).items()} == expected
 
 
+def test_wording_that_many_items_share_leaks_them_all_unless_it_is_a_template(spark):
+    # The items and their corrupted copies are made up for the test.
+    def run_of(n_words, name):
+        return [f"{name}x{number}" for number in range(n_words)]
+
+    def edited(words, every):
+        return [word if place % every else "changed" for place, word in enumerate(words)]
+
+    passage, sentence, template = run_of(200, "passage"), run_of(20, "sentence"), run_of(20, "template")
+    questions = [run_of(15, f"question{n}") for n in range(33)]
+    items = [(passage, sentence, template)[n // 11] + question for n, question in enumerate(questions)]
+    cases = [
+        *[(passage, range(11)), (edited(passage, 4), range(11)), (passage[50:70], range(11)), (template, [])] * 11,
+        (items[3], range(11)),
+        (sentence, range(11, 22)),
+        (items[22], [22]),
+        (template + edited(questions[23], 3), [23]),
+    ]
+    expected = {(d, i): cell_by_cell(items[i], words) for d, (words, leaked) in enumerate(cases) for i in leaked}
+    # The template scores more than the question before it, and must not hide it.
+    texts = [words for words, _ in cases] + [questions[24] + template]
+    expected[len(cases), 24] = (30, 15)
+    found = leaks(spark, [" ".join(words) for words in texts], [" ".join(item) for item in items])
+    assert {pair: (row.score, row.end_word) for pair, row in found.items()} == expected
+
+
 @pytest.mark.parametrize("texts, items", [([], ["an item of some words"]), (["a text of some words"], [])])
 def test_empty_tables(spark, texts, items):
     assert not leaks(spark, texts, items)
