@@ -1,7 +1,7 @@
 """Ready-made queries over the corpus tables of a data folder, with production settings.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels`` (``doc_id``,
-``quality``) and ``benchmark`` (``item_id``, ``text``).
+``quality``), ``benchmark`` (``item_id``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``).
 """
 
 from __future__ import annotations
@@ -12,18 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.llm.decontamination import find_leaks
+from mailscope.llm.hard_negatives import mine_hard_negatives
+from mailscope.llm.jaccard_join import jaccard_classes
 from mailscope.llm.language import learn_prototypes, predict_language
 from mailscope.llm.language_model import score_documents, train_language_model
+from mailscope.llm.merkle import write_manifest
 from mailscope.llm.mixing import Level, mix_sources
 from mailscope.llm.near_duplicates import near_duplicate_classes
 from mailscope.llm.quality import judge_quality
 from mailscope.llm.repeated_bytes import remove_repeated_bytes
 from mailscope.llm.sentence_spans import remove_repeated_sentences
 from mailscope.llm.tokens import count_tokens
+from mailscope.sources.scratch import scratch_path
 from mailscope.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+ANCHOR_SPACING = 100
 
 # The recipe of the training mix. Documents name no domain, so it assigns the curated sources to one; the rest are web.
 CURATED_SOURCES = {"reference": ("src1", "src2"), "books": ("src3", "src4", "src5"), "news": ("src6", "src7", "src8")}
@@ -100,6 +105,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark", spread=False))
 
 
+def manifest_proofs(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Write the documents' Merkle manifest, and return each one's leaf, subroot, root and proof."""
+    return write_manifest(_documents(spark, data_dir), manifest_dir or scratch_path(spark, "manifest")).proofs()
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under an exact Jaccard join of five-word shingles."""
+    return jaccard_classes(_documents(spark, data_dir))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five best positives, the five hardest negatives."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings", spread=False), is_anchor())
+
+
+def is_anchor() -> Column:
+    """The embeddings that negatives are mined for."""
+    return F.col("vec_id") % ANCHOR_SPACING == 0
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

@@ -1,4 +1,4 @@
-"""The exact parts of two queries, stated a second time as plain DuckDB SQL. The tests compare the two."""
+"""The exact parts of some queries, stated a second time as plain DuckDB SQL. The tests compare the two."""
 
 RULE_STATISTICS_SQL = r"""
 WITH texts AS (
@@ -57,3 +57,69 @@ SELECT
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
+
+SIMILARITY_CLASSES_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+texts AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered),
+words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM words
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR place + 5 <= n_words
+),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT one.doc_id, other.doc_id AS other_id, count(*) AS n
+    FROM shingles AS one JOIN shingles AS other USING (shingle)
+    GROUP BY ALL
+),
+links AS (
+    SELECT shared.doc_id, other_id
+    FROM shared JOIN sizes AS one USING (doc_id) JOIN sizes AS other ON other.doc_id = other_id
+    WHERE 100 * shared.n >= 80 * (one.n + other.n - shared.n)
+),
+reached AS (
+    SELECT doc_id, doc_id AS other_id FROM sizes
+    UNION
+    SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+)
+SELECT doc_id, n AS n_shingles, min(other_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+# {embeddings} is to be filled with a table or a query in brackets.
+HARD_NEGATIVES_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM {embeddings}
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT
+        anchor.vec_id AS anchor_id,
+        other.vec_id,
+        anchor.label = other.label AS is_alike,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM usable AS anchor JOIN usable AS other ON anchor.vec_id <> other.vec_id
+    WHERE anchor.vec_id % 100 = 0
+),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score
+    FROM scores
+    WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT
+    anchor_id,
+    positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    vec_id AS negative_id,
+    positive_score,
+    score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT is_alike AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""
