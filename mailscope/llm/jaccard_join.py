@@ -26,10 +26,11 @@ from mailscope.llm.documents import id_and_text, join_few, map_blocks, one_row_p
 from mailscope.llm.minhash import ShingleSets
 from mailscope.llm.segments import Signatures, SizeBands
 from mailscope.operators.components import component_roots
+from mailscope.operators.ranking import top_rows
 from mailscope.operators.skew import MIN_ROWS_PER_SALT, counted_lookup
 from mailscope.sources.scratch import materialize
 
-_SAMPLE_GROWTH = 32
+_FIRST_PARTNERS, _SAMPLE_GROWTH = 3, 32
 _TOKENS_PER_TILE = 2_000_000
 _HUB_DEGREE = 128
 _SIGNATURES = "array<struct<signature: long, segment: int>>"
@@ -50,7 +51,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
     """Every link of :func:`jaccard_classes`. Their number is the square of a group of near copies."""
     join = _Join(docs, shingle_words, min_percent)
     index = _shared_entries(join.entries())
-    links = join.verify(materialize(_candidates(_allocate(index), index, math.inf), "pairs"))
+    links = join.verify(materialize(_candidates(_allocate(index, min_percent), index, math.inf), "pairs"))
     ids = F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
     return SimilarPairs(links.select(*ids, "n_common", "n_union"), join.per_document(join.distinct_sets, "first_id"))
 
@@ -60,9 +61,9 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
     Returns ``doc_id``, its set size ``n_shingles``, and the smallest id that it reaches as ``component_id``.
 
-    A set is first compared with one holder of each of its lists, then with ever more of them, and at last with all
-    that are not yet in its class. So a large group of near copies costs a few comparisons per member, and no pair is
-    compared twice. Shingles are compared as 64-bit hashes.
+    A set is first compared with a few holders of its lists, then with ever more of them, and at last with all that are
+    not yet in its class. So a large group of near copies costs a few comparisons per member, though a set just short of
+    it may cost one with each. No pair is compared twice. Shingles are compared as 64-bit hashes.
 
     Words are runs without ASCII white space, with A to Z in lower case, and texts of any length are read whole. A text
     of fewer than ``shingle_words`` words is one shingle. A null or blank text links with nothing. Null and repeated ids
@@ -95,7 +96,8 @@ class _Join:
 
     def entries(self) -> DataFrame:
         """The index: each ``signature`` of the open sets, of a ``segment`` that ``is_whole`` or lacks a token."""
-        schema = f"node long, n_shingles long, band int, spare long, whole {_SIGNATURES}, shortened {_SIGNATURES}"
+        place = "node long, n_shingles long, band int, n_units long, needed long"
+        schema = f"{place}, whole {_SIGNATURES}, shortened {_SIGNATURES}"
         places = map_blocks(self.open, partial(_neighbourhoods, self.shingle_words, self.bands), schema)
         others = places.drop("whole", "shortened").columns
         kinds = places.selectExpr(*others, "stack(2, true, whole, false, shortened) AS (is_whole, signatures)")
@@ -142,15 +144,15 @@ class _Join:
 
 def _connect(join: _Join) -> DataFrame:
     """The ``root`` of each linked ``node``. The last pass leaves no list out; the others only make it short."""
-    index = _shared_entries(join.entries())
-    compared = _allocate(index).select("node", F.col("lowest").alias("other"), "n_shingles").distinct()
-    compared = materialize(compared, "pairs")
+    index, allocate = _shared_entries(join.entries()), partial(_allocate, min_percent=join.bands.min_percent)
+    compared = allocate(index).select("node", F.col("lowest").alias("other"), "n_shingles").distinct()
+    compared = materialize(top_rows(compared, _FIRST_PARTNERS, ["other"], by=["node"]).drop("rank"), "pairs")
     roots, n_sampled = component_roots(join.verify(compared).select("node", "other"), _HUB_DEGREE), 1
     while True:
-        index = index.select("node", "n_shingles", "band", "spare", "is_whole", "signature", "segment")
+        index = index.select("node", "n_shingles", "band", "n_units", "needed", "is_whole", "signature", "segment")
         index = index.join(roots, "node", "left").select(*index.columns, F.coalesce("root", "node").alias("component"))
         index = _shared_entries(index)
-        probes, n_sampled = materialize(_allocate(index), "probes"), n_sampled * _SAMPLE_GROWTH
+        probes, n_sampled = materialize(allocate(index), "probes"), n_sampled * _SAMPLE_GROWTH
         longest = probes.agg(F.max("length")).first()[0]
         if longest is None:
             return roots
@@ -166,7 +168,8 @@ def _connect(join: _Join) -> DataFrame:
 def _shared_entries(entries: DataFrame) -> DataFrame:
     """Store the entries that meet another ``component``, with the two lists of their signature.
 
-    ``whole`` and ``shortened`` each give a list's ``length`` and its ``lowest`` component.
+    ``whole`` and ``shortened`` each give a list's ``length`` and its ``lowest`` component. ``largest`` is the size of
+    the largest set on either.
     """
     is_whole, component = F.col("is_whole"), F.col("component")
     counts = entries.groupBy("signature").agg(
@@ -175,6 +178,7 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
         F.min(F.when(is_whole, component)).alias("lowest_whole"),
         F.min(F.when(~is_whole, component)).alias("lowest_shortened"),
         F.max(component).alias("highest"),
+        F.max("n_shingles").alias("largest"),
     )
     is_shared = (F.col("n_whole") > 0) & (F.least("lowest_whole", "lowest_shortened") < F.col("highest"))
     # A frequent signature stays in any case, so that the join knows to split it.
@@ -185,11 +189,11 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
         for kind, length in lengths.items()
     )
     shared = counted_lookup(entries, counts, ["signature"], "n", "node").where(is_shared)
-    return materialize(shared.select(*entries.columns, *described), "index")
+    return materialize(shared.select(*entries.columns, *described, "largest"), "index")
 
 
-def _allocate(index: DataFrame) -> DataFrame:
-    """The lists that each set has to look up, once it has passed over its ``spare`` dearest units in each band.
+def _allocate(index: DataFrame, min_percent: int) -> DataFrame:
+    """The lists that each set has to look up, once it has passed over the dearest units that it can spare in a band.
 
     Either end of a link would find the other, so a set looks only for lower components, and a list without one is free.
     """
@@ -201,18 +205,21 @@ def _allocate(index: DataFrame) -> DataFrame:
     def cost(unit: int) -> Column:
         return F.sum(F.when(F.col("list.unit") == unit, F.col("list.length")).otherwise(0))
 
-    place, is_whole = ["node", "component", "n_shingles", "band", "spare"], F.col("is_whole")
+    place, is_whole = ["node", "component", "n_shingles", "band", "n_units", "needed"], F.col("is_whole")
     of_whole = lookup(F.when(is_whole, 1).otherwise(2), "whole")
     options = F.explode(F.array(of_whole, F.when(is_whole, lookup(F.lit(2), "shortened")))).alias("list")
-    options = index.select(*place, "segment", options).where(F.col("list.lowest") < F.col("component"))
+    options = index.select(*place, "segment", "largest", options).where(F.col("list.lowest") < F.col("component"))
     segments = options.repartition("node").groupBy(*place, "segment")
     # The second unit needs the first. Where it is the cheaper one, both go at their mean.
     mean = (cost(1) + cost(2)) / 2
     costs = F.array(F.least(cost(1), mean), F.greatest(cost(2), mean))
-    segments = segments.agg(costs.alias("costs"), F.collect_list("list").alias("lists"))
-    units = segments.select(*place, "segment", "lists", F.posexplode("costs").alias("index", "cost"))
-    dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost"), "segment", F.desc("index"))
-    taken = units.withColumn("rank", F.row_number().over(dearest_first)).where(F.col("rank") > F.col("spare"))
+    segments = segments.agg(costs.alias("costs"), F.collect_list("list").alias("lists"), F.max("largest").alias("size"))
+    units = segments.select(*place, "segment", "lists", "size", F.posexplode("costs").alias("index", "cost"))
+    of_place = Window.partitionBy("node", "band")
+    rank = F.row_number().over(of_place.orderBy(F.desc("cost"), "segment", F.desc("index")))
+    units = units.withColumns({"rank": rank, "size": F.max("size").over(of_place)})
+    needed = F.least("needed", F.expr(f"(n_shingles + size) * {100 - min_percent} div {100 + min_percent} + 1"))
+    taken = units.where(F.col("rank") > F.col("n_units") - needed)
     probes = taken.select("node", "component", "n_shingles", "index", F.inline("lists"))
     return probes.where(F.col("unit") == F.col("index") + 1).drop("unit", "index")
 
@@ -268,7 +275,8 @@ def _neighbourhoods(shingle_words: int, bands: SizeBands, block: pa.RecordBatch)
         "node": block["node"].take(owner),
         "n_shingles": np.diff(sets.offsets)[owner],
         "band": band,
-        "spare": 2 * bands.n_segments[band] - needed,
+        "n_units": 2 * bands.n_segments[band],
+        "needed": needed,
         "whole": as_lists(whole),
         "shortened": as_lists(shortened),
     }
