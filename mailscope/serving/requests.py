@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.text import clean_scoring_text, is_blank
-from mailscope.serving import strict_json
-
-# The helper travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(strict_json)
+from mailscope.serving.strict_json import string_member
 
 # The errors that a rejected request is answered with.
 INVALID_PAYLOAD = "Invalid payload"
@@ -34,7 +29,7 @@ def validate(requests: DataFrame) -> DataFrame:
     because reading it as a string would also accept numbers and lists.
 
     That reader also has limits on lengths and depth. A rejected payload that may have met one is read again
-    without them; no other payload leaves the JVM.
+    without them, in the same scan. No payload leaves the JVM.
     """
     payload = F.col("payload")
     seal = F.xxhash64(payload).cast("string")
@@ -46,7 +41,7 @@ def validate(requests: DataFrame) -> DataFrame:
     decoded = F.when(is_valid, member.try_cast("string"))
     text = F.col("email_text")
     is_beyond_limits = (F.octet_length(payload) >= _SURELY_READ_BYTES) | payload.rlike(_LONG_NUMBER_OR_DEEP)
-    reread = F.coalesce(text, _read_without_limits(F.when(text.isNull() & is_beyond_limits, payload)))
+    reread = F.coalesce(text, F.when(is_beyond_limits, string_member(payload, "email_text")))
     return (
         requests.withColumn("_parsed", parsed)
         # Filters stop at a generator. Without it, each filter on the result would parse the JSON again.
@@ -70,12 +65,3 @@ def accepted(rows: DataFrame) -> DataFrame:
 def distinct_messages(requests: DataFrame) -> DataFrame:
     """The cleaned text of each accepted request, once. Copies collapse before the shuffle."""
     return accepted(to_messages(requests)).dropDuplicates(["request_id"])
-
-
-def _read_without_limits(payload: Column) -> Column:
-    @F.arrow_udf("string")
-    def reread(payloads: pa.Array) -> pa.Array:
-        texts = (payload and strict_json.string_member(payload, "email_text") for payload in payloads.to_pylist())
-        return pa.array(texts, pa.string())
-
-    return reread(F.make_valid_utf8(payload))

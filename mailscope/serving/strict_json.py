@@ -1,37 +1,94 @@
-"""Reading the few payloads that exceed the limits of Spark's JSON reader. This helper runs inside Spark tasks."""
+"""Reading the few payloads that exceed the limits of Spark's JSON reader, with patterns and array functions.
+
+A pattern checks each token against its neighbours, and cancelling the brackets checks how they nest. Neither recurses,
+so no depth or length is too great.
+"""
 
 from __future__ import annotations
 
-import json
-import re
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_TOKEN = re.compile(
-    r'[ \t\n\r]*+(?:(?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
-    r"|(?P<scalar>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)|(?P<mark>.|\Z))",
-    re.DOTALL,
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+_KEY = f"{_STRING}{_SPACE}:{_SPACE}"
+# A value without others in it, with the containers that open before it and close after it.
+_INNERMOST = (
+    rf"(?:\[{_SPACE}(?!\])|\{{{_SPACE}{_KEY})*+(?:{_STRING}|{_SCALAR}|\[{_SPACE}\]|\{{{_SPACE}\}})[\]}} \t\n\r]*+"
 )
-# A container whose strings are written as s and whose other values as v.
-_CONTAINER = re.compile(r"\[(?:[sv](?:,[sv])*+)?\]|\{(?:s:[sv](?:,s:[sv])*+)?\}")
+_TOKENS_IN_ORDER = rf"\A{_SPACE}(?=\{{){_INNERMOST}(?:,{_SPACE}(?:{_KEY})?+{_INNERMOST})*+\z"
+_MEMBER_OR_BRACKETS = rf"{_STRING}(?:{_SPACE}:{_SPACE}(?:{_STRING})?+)?+|[\[{{]++|[\]}}]++"
+# Part of a string's content that ends neither within an escape nor between the halves of a surrogate pair.
+_STRING_PART = r"(?:[^\\]|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\u....|\\.){1,65536}+"
 
 
-def string_member(payload: str, name: str) -> bytes | None:
-    """The last top-level member ``name`` of a strict JSON object, as UTF-8, if it is a string.
+def string_member(payload: Column, name: str) -> Column:
+    """The last top-level member ``name`` of a strict JSON object if it is a string, and else null.
 
-    Each container is checked and replaced by one letter as it closes, so no depth or length is too great.
+    The name is one of letters, digits and underscores.
     """
-    containers, key, member = [[]], None, None
-    for token in _TOKEN.finditer(payload):
-        mark, inside = token["mark"], containers[-1]
-        if len(containers) == 2 and inside[-1] == ":" and key == name:
-            member = token["string"]
-        elif len(containers) == 2 and inside[-1] in "{," and token["string"]:
-            key = json.loads(token["string"])
-        if mark in ("[", "{"):
-            containers.append([mark])
-        elif mark in ("]", "}") and _CONTAINER.fullmatch("".join(containers.pop()) + mark):
-            containers[-1].append("v")
-        elif mark in (None, ",", ":"):
-            inside.append(mark or ("s" if token.lastgroup == "string" else "v"))
-        elif mark:
-            return None
-    return json.loads(member).encode(errors="replace") if member and containers == [["v"]] else None
+    is_object = payload.rlike(_TOKENS_IN_ORDER) & _is_balanced(_brackets(payload))
+    return F.when(is_object, _decoded(_last_member(payload, name)))
+
+
+def _brackets(payload: Column) -> Column:
+    """The brackets outside strings. A comma closes and reopens the kind of container that it must stand in."""
+    marks = F.regexp_replace(payload, rf'{_STRING}|[^\[\]{{}},:"]++', "")
+    return F.replace(F.replace(F.replace(marks, F.lit(",:"), F.lit("}{")), F.lit(","), F.lit("][")), F.lit(":"))
+
+
+def _is_balanced(brackets: Column) -> Column:
+    """Whether all brackets cancel. A stretch of them leaves some ``closing`` ones, and then some that are ``awaited``.
+
+    Short stretches are cancelled first, so that a deep payload's open brackets are not copied at every comma.
+    """
+
+    def stretch(closing: Column, awaited: Column) -> Column:
+        return F.struct(closing.cast("binary").alias("closing"), awaited.cast("binary").alias("awaited"))
+
+    def joined(left: Column, right: Column) -> Column:
+        fits = F.startswith(left.awaited, right.closing) | F.startswith(right.closing, left.awaited)
+        closing = F.concat(left.closing, F.substr(right.closing, F.length(left.awaited) + 1))
+        awaited = F.concat(right.awaited, F.substr(left.awaited, F.length(right.closing) + 1))
+        return F.when(fits, stretch(closing, awaited))
+
+    def with_turn(left: Column, turn: Column) -> Column:
+        return joined(left, stretch(F.translate(turn, "[{", ""), F.reverse(F.translate(turn, "[{]}", "]}"))))
+
+    def with_stretch(left: Column, some: Column) -> Column:
+        return joined(left, F.aggregate(F.regexp_extract_all(some, F.lit(r"[\]}]*+[\[{]*+"), 0), nothing, with_turn))
+
+    nothing = stretch(F.lit(""), F.lit(""))
+    return F.aggregate(F.regexp_extract_all(brackets, F.lit(".{1,4096}+"), 0), nothing, with_stretch) == nothing
+
+
+def _last_member(payload: Column, name: str) -> Column:
+    """The last top-level ``name`` as it is written, with its colon and with its value if that is a string."""
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+    def state(depth: Column, member: Column) -> Column:
+        return F.struct(depth.alias("depth"), member.alias("member"))
+
+    def after(before: Column, token: Column) -> Column:
+        change = F.when(token.startswith('"'), 0).when(token.rlike(r"\A[\[{]"), F.length(token))
+        is_named = (before.depth == 1) & token.rlike(rf'\A"{spellings}"{_SPACE}:')
+        member = F.when(is_named, token).otherwise(before.member)
+        return state(before.depth + change.otherwise(-F.length(token)), member)
+
+    tokens = F.regexp_extract_all(payload, F.lit(_MEMBER_OR_BRACKETS), 0)
+    return F.aggregate(tokens, state(F.lit(0), F.lit("")), after).member
+
+
+def _decoded(member: Column) -> Column:
+    """The text of a member's string. Spark's reader gets it in parts that are within its limits."""
+
+    def text_of(part: Column) -> Column:
+        return F.get(F.from_json(F.concat(F.lit('["'), part, F.lit('"]')), "array<string>"), 0)
+
+    def whole_text(written: Column) -> Column:
+        parts = F.regexp_extract_all(F.regexp_extract(written, rf'(?s)\A{_KEY}"(.*)"', 1), F.lit(_STRING_PART), 0)
+        return F.when(written.endswith('"'), F.array_join(F.transform(parts, text_of), ""))
+
+    # The array of one element lets the member be used twice and found once.
+    return F.transform(F.array(member), whole_text)[0]

@@ -74,8 +74,12 @@ def test_reports_clean_each_email_once_and_inside_the_jvm(plan_of, query):
 @pytest.mark.parametrize("query", REQUEST_REPORTS)
 def test_requests_are_decoded_and_scored_once(plan_of, query):
     plan = plan_of(query)
-    rereads = re.findall(r"ArrowEvalPython \[reread\(.*CASE WHEN \(isnull\(email_text", plan)
-    assert (plan.count("from_json("), len(rereads), plan.count("ArrowEvalPython") - len(rereads)) == (1, 1, 1)
+    assert (plan.count("StructField(seal"), plan.count("ArrowEvalPython")) == (1, 1)
+
+
+def test_payloads_are_decoded_in_one_scan_without_python(plan_of):
+    plan = plan_of(scoring.scan_json_messages)
+    assert plan.count("FileScan") == 1 and not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_scoring_needs_no_shuffle(plan_of):
