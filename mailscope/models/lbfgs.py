@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 
-_HISTORY = 20
+HISTORY = 20
 # Near the optimum, losses differ by less than the rounding error of their sums.
 _LOSS_NOISE = 1e-12
 
@@ -27,12 +28,19 @@ def minimize(
     curvature: np.ndarray,
     tolerance: float,
     max_evaluations: int,
+    rebase: Callable[[list[np.ndarray]], list[np.ndarray]] = list,
 ) -> Minimum:
-    """Search until the gradient is shorter than ``tolerance``. ``curvature`` guesses the Hessian's diagonal."""
-    point, history = start, deque(maxlen=_HISTORY)
+    """Search until the gradient is shorter than ``tolerance``. ``curvature`` guesses the Hessian's diagonal.
+
+    Before each step, ``rebase`` gets all vectors that the search remembers. It may return them in another orthonormal
+    basis, which the function then has to use as well.
+    """
+    point, history = start, deque(maxlen=HISTORY)
     loss, gradient = loss_and_gradient(point)
     n_evaluations, reach = 1, 1.0
     while np.linalg.norm(gradient) > tolerance and n_evaluations < max_evaluations:
+        point, gradient, *pairs = rebase([point, gradient, *chain.from_iterable(history)])
+        history = deque(zip(pairs[::2], pairs[1::2]), HISTORY)
         step = -reach * _inverse_hessian_times(gradient, history, curvature)
         new_loss, new_gradient = loss_and_gradient(point + step)
         n_evaluations += 1

@@ -5,7 +5,7 @@ features internally; with the penalty on unscaled weights it is still far from t
 passes, where this one needs about 30.
 
 The search is the same at every size. Weights that pass a size check are an array in memory. Larger ones stay a
-table, and the search then sees only their coordinates along the gradients so far.
+table of a fixed width, and the search then sees only coordinates along the directions that it still needs.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ MAX_PASSES = 1000
 _MAX_COLLECTED_SUMS = 4_000_000
 # A vector with less than this share of its squared length outside the known directions brings no new one.
 _MIN_NEW_SHARE = 1e-8
+# The search needs its history, its point, its gradient and the mean. The rest is room for some passes' new directions.
+MAX_DIRECTIONS = 2 * lbfgs.HISTORY + 3 + 9
 
 
 class NotConvergedError(RuntimeError):
@@ -66,7 +68,7 @@ def fit(
     n_examples = class_sizes(examples).require_both().total
     examples = materialize(examples.select("text", "label"), "examples")
     terms = materialize(fit_vectorizer(examples, n_examples).select("term", "idf"), "terms")
-    held = _WeightsInMemory if fits_in_memory(terms, 1) else partial(_WeightsInTable, max_passes + 1)
+    held = _WeightsInMemory if fits_in_memory(terms, 1) else _WeightsInTable
     with closing(held(examples, n_examples, terms)) as weights:
         mean = weights.mean_features()
 
@@ -78,8 +80,15 @@ def fit(
             gradient = np.append(by_weight - mean * by_intercept, by_intercept)
             return loss + penalty * (centred[:-1] @ centred[:-1]), gradient
 
+        def rebase(points: list[np.ndarray]) -> list[np.ndarray]:
+            nonlocal mean
+            if not weights.is_full:
+                return points
+            mean, *turned = weights.narrowed_to([mean, *(point[:-1] for point in points)])
+            return [np.append(vector, point[-1]) for vector, point in zip(turned, points)]
+
         curvature = np.append(np.full(len(mean), 2 * penalty + 1 / (terms.count() + 1)), 0.1)
-        found = lbfgs.minimize(loss_and_gradient, np.zeros(len(mean) + 1), curvature, tolerance, max_passes)
+        found = lbfgs.minimize(loss_and_gradient, np.zeros(len(mean) + 1), curvature, tolerance, max_passes, rebase)
         point = shifted(found.point, -1)
         return LogisticFit(weights.as_table(point[:-1]), float(point[-1]), found.n_evaluations, found.converged)
 
@@ -87,6 +96,8 @@ def fit(
 class _WeightsInMemory:
     """One number per term, and the features cached with one row per batch of examples."""
 
+    is_full = False
+
     def __init__(self, examples: DataFrame, n_examples: int, terms: DataFrame) -> None:
         self.spark, self.n_examples = examples.sparkSession, n_examples
         self.context = self.spark.sparkContext
@@ -136,11 +147,12 @@ class _WeightsInTable:
     """Vectors over the terms as coordinates along orthonormal ``directions``, which a table holds per term.
 
     The search starts at zero and only ever adds multiples of gradients. So each gradient brings at most one new
-    direction, and lengths and angles of the coordinates are those of the vectors themselves.
+    direction, and lengths and angles of the coordinates are those of the vectors themselves. At ``MAX_DIRECTIONS`` the
+    table is narrowed to what the search remembers, which changes none of its steps.
     """
 
-    def __init__(self, n_coordinates: int, examples: DataFrame, n_examples: int, terms: DataFrame) -> None:
-        self.n_coordinates, self.n_examples, self.n_directions = n_coordinates, n_examples, 0
+    def __init__(self, examples: DataFrame, n_examples: int, terms: DataFrame) -> None:
+        self.n_examples, self.n_directions = n_examples, 0
         # A matrix has no empty rows, and an example without terms still counts for the intercept.
         nothing = F.array(F.struct(F.lit("").alias("term"), F.lit(0.0).alias("feature")))
         features = F.when(F.size("features") > 0, F.col("features")).otherwise(nothing).alias("features")
@@ -149,6 +161,22 @@ class _WeightsInTable:
         self.terms, self.matrix = terms, TermMatrix(rows, width=1, in_memory=False)
         self.table = terms.select("term", F.array().cast("array<double>").alias("directions"))
 
+    @property
+    def is_full(self) -> bool:
+        return self.n_directions == MAX_DIRECTIONS
+
+    def narrowed_to(self, vectors: list[np.ndarray]) -> list[np.ndarray]:
+        """Keep only directions that span ``vectors``, and return their coordinates along those."""
+        basis, coordinates = np.linalg.qr(np.column_stack(vectors))
+
+        @F.arrow_udf("array<double>")
+        def turned(directions: pa.Array) -> pa.Array:
+            return kernels.as_lists(kernels.as_matrix(directions) @ basis)
+
+        self.table = materialize(self.table.withColumn("directions", turned("directions")), "directions")
+        self.n_directions = len(vectors)
+        return list(np.pad(coordinates.T, [(0, 0), (0, MAX_DIRECTIONS - len(vectors))]))
+
     def mean_features(self) -> np.ndarray:
         sums, _ = self.matrix.sweep(kernels.plain_features)
         return self._coordinates(sums, np.zeros(0))
@@ -176,7 +204,7 @@ class _WeightsInTable:
         self.table = materialize(table.select("term", "n_rows", "directions", value.alias("value")), "directions")
         factors = self.table.select("value", F.posexplode(F.array_append("directions", F.col("value"))))
         products = dict(factors.groupBy("pos").agg(F.sum(F.col("value") * F.col("col"))).collect())
-        square, coordinates = products.pop(self.n_directions, 0), np.zeros(self.n_coordinates)
+        square, coordinates = products.pop(self.n_directions, 0), np.zeros(MAX_DIRECTIONS)
         coordinates[list(products)] = list(products.values())
         if (new_square := square - coordinates @ coordinates) > _MIN_NEW_SHARE * square:
             direction = (F.col("value") - self._vector(coordinates)) / float(new_square**0.5)

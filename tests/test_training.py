@@ -122,7 +122,7 @@ def test_logistic_regression_reaches_the_optimum(spark, request, tmp_path, folde
     assert release_facts(tmp_path)["converged"]
 
 
-def test_weights_held_as_a_table_reach_the_optimum_in_as_few_passes(spark, configure, awkward_dir):
+def test_weights_in_a_table_of_fixed_width_reach_the_optimum_as_fast(spark, configure, awkward_dir, monkeypatch):
     train = plain.examples(awkward_dir)
     idf = plain.inverse_frequencies(train)
     weights, intercept = plain.logistic_regression(plain.tfidf_matrix(train, idf), [e.label for e in train], 0.00005)
@@ -130,8 +130,18 @@ def test_weights_held_as_a_table_reach_the_optimum_in_as_few_passes(spark, confi
     in_memory, n_read = logistic.fit(examples), spark.sparkContext.accumulator(0)
 
     configure({BROADCAST_TERMS_SETTING: "5"})
+    widths, materialize = [], logistic.materialize
+
+    def recording(rows, name):
+        stored = materialize(rows, name)
+        if name == "directions":
+            widths.append(len(stored.first().directions))
+        return stored
+
+    monkeypatch.setattr(logistic, "materialize", recording)
     fit = logistic.fit(examples.withColumn("text", F.udf(lambda text: n_read.add(1) or text)("text")))
     assert fit.converged and fit.n_passes <= in_memory.n_passes + 3 and n_read.value == len(train)
+    assert max(widths) < logistic.MAX_DIRECTIONS < fit.n_passes and widths != sorted(widths)
     assert fit.intercept == pytest.approx(intercept, abs=1e-5)
     assert_same_rows(fit.terms.select("term", "weight").collect(), zip(idf, weights.tolist()), 1e-5)
 
