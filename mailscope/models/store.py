@@ -40,7 +40,12 @@ def in_force_at(time: Column, releases: Iterable[Model]) -> Column:
 
 
 def add_release(
-    terms: DataFrame, intercept: float, unit_length: bool, model_dir: str, **facts: float | bool
+    terms: DataFrame,
+    intercept: float,
+    unit_length: bool,
+    model_dir: str,
+    released_at: datetime | None = None,
+    **facts: float | bool,
 ) -> DataFrame:
     """Save a model as the current release of a new or existing model folder, and return its stored terms.
 
@@ -53,7 +58,7 @@ def add_release(
     terms.write.parquet(table_path(model_dir, TERMS_TABLE), mode="append")
     release = spark.range(1, numPartitions=1).select(
         model_id.alias("model_id"),
-        _time(datetime.now(timezone.utc).replace(tzinfo=None)).alias("released_at"),
+        _time(released_at or datetime.now(timezone.utc).replace(tzinfo=None)).alias("released_at"),
         F.lit(intercept).alias("intercept"),
         F.lit(unit_length).alias("unit_length"),
         F.lit(json.dumps(facts)).alias("facts"),
@@ -63,6 +68,14 @@ def add_release(
     return stored.where(F.col("model_id") == model_id)
 
 
+def copy_release(scorer: Scorer, model_dir: str) -> None:
+    """Make a loaded release the current one of a folder. It keeps its time, unless that folder has a later one."""
+    (model,), spark = scorer.models.values(), scorer.terms.sparkSession
+    present = _releases(spark, model_dir) if paths.exists(spark, table_path(model_dir, MODELS_TABLE)) else []
+    released_at = max(release.released_at for release in (model, *present))
+    add_release(scorer.terms, model.intercept, model.unit_length, model_dir, released_at, copy_of=model.model_id)
+
+
 def _unused_id(spark: SparkSession, model_dir: str) -> int:
     """Terms count too: a save that stopped halfway has left some without a release."""
     tables = [table_path(model_dir, name) for name in (MODELS_TABLE, TERMS_TABLE)]

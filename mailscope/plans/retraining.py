@@ -12,7 +12,7 @@ from mailscope.functions.labels import CLASSES, normalize_label
 from mailscope.functions.numeric import logistic_loss, probability
 from mailscope.models import logistic
 from mailscope.models.examples import as_messages
-from mailscope.models.store import add_release, in_force_at, load_current
+from mailscope.models.store import copy_release, in_force_at, load_current
 from mailscope.operators.corpus import of_class
 from mailscope.plans.training import model_dir
 from mailscope.serving.requests import distinct_messages
@@ -66,7 +66,7 @@ def run(
     if released:
         candidate.save(model_dir(output))
     else:
-        add_release(current.terms, served.intercept, served.unit_length, model_dir(output), copy_of=served.model_id)
+        copy_release(current, model_dir(output))
     p_current, p_candidate = map(probability, scores)
     columns = {"p_current": p_current, "p_candidate": p_candidate, "released": F.lit(released)}
     return scored.withColumns(columns).select("request_id", "label", *columns)

@@ -66,6 +66,8 @@ def test_a_release_needs_convergence_and_held_out_requests(spark, awkward_dir, t
     assert all(row.released == released and round(row.p_candidate) == row.label for row in rows)
     scored = load_scorer(spark, f"{tmp_path}/model").score(emails.where("label = 0"))
     assert (scored.first().score < 0) == released
+    (serving,), (served,) = (load_scorer(spark, path).models.values() for path in (f"{tmp_path}/model", awkward_dir))
+    assert (serving.released_at == served.released_at) == (not released)
     assert load_scorer(spark, f"{tmp_path}/candidate").score(emails.where("label = 0")).first().score < 0
 
 
