@@ -6,6 +6,7 @@ PySpark has no API for this, so this module is the one place that reaches into t
 from __future__ import annotations
 
 import math
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,32 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(resolved)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. Raises if the path is taken."""
+    file_system, unfinished = _resolve(spark, f"{path}.part")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if not move(spark, f"{path}.part", path):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, resolved = _resolve(spark, path)
+    with closing(file_system.open(resolved)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give a finished file its final name, and say whether that name was free. A taken one is left as it is."""
+    file_system, target = _resolve(spark, new_path)
+    if file_system.exists(target):
+        return False
+    if not file_system.rename(_resolve(spark, path)[1], target):
+        raise OSError(f"Cannot move {path} to {new_path}.")
+    return True
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files of a folder."""
     file_system, resolved = _resolve(spark, path)

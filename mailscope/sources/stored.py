@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from mailscope.session import small_table
 from mailscope.sources import paths
+from mailscope.sources.scratch import materialize
 
 _FOLD = 16
 
@@ -138,14 +139,18 @@ class DailyLog:
         # Ranges give each task few days, and a busy day many tasks.
         dated.repartitionByRange("day", *rows.columns).write.parquet(self.path, mode="append", partitionBy="day")
 
-    def read(self, days: DataFrame, before_batch: int) -> DataFrame:
-        """What earlier batches stored under the dates in the only column of ``days``, with its ``batch_id``."""
+    def read(self, days: DataFrame, keys: DataFrame, before_batch: int) -> DataFrame:
+        """What earlier batches stored for ``keys`` under the dates in the only column of ``days``, with ``batch_id``.
+
+        Other keys' rows are dropped before copies are, so a small batch shuffles only its own.
+        """
         stored = set(paths.list_names(self.spark, self.path)) if before_batch else set()
         wanted = days.toDF("day").distinct().select(F.col("day").cast("string")).collect() if stored else []
         folders = [f"{self.path}/day={day}" for (day,) in wanted if f"day={day}" in stored]
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders).where(F.col("batch_id") < before_batch).distinct()
+        earlier = self.spark.read.schema(self.schema).parquet(*folders).where(F.col("batch_id") < before_batch)
+        return earlier.join(materialize(keys.distinct(), "keys"), keys.columns, "left_semi").distinct()
 
 
 class KeyedTable(_CommitFolders):

@@ -56,7 +56,7 @@ class FeedbackAccuracyStream:
     def _count(self, arrived: DataFrame, batch_id: int) -> None:
         logged_at, given_at, is_new = F.col("logged_at"), F.col("given_at"), F.col("batch_id").isNull()
         reach = F.coalesce(logged_at, given_at - self.period), F.coalesce(given_at, logged_at + self.period)
-        earlier = self._events.read(arrived.select(days_between(*reach)), batch_id)
+        earlier = self._events.read(arrived.select(days_between(*reach)), arrived.select("request_id"), batch_id)
         events = earlier.unionByName(arrived, allowMissingColumns=True)
         verdicts = events.where(logged_at.isNotNull()).select("request_id", logged_at, "flagged", is_new.alias("new"))
         opinions = events.where(given_at.isNotNull()).drop("logged_at", "flagged")

@@ -14,11 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from mailscope.functions.times import days_between, hour_of
 from mailscope.models.scorer import Scorer
 from mailscope.serving.verdicts import ANSWER_SCHEMA, is_phishing, score_requests, to_answers
-from mailscope.session import small_table
-from mailscope.sources import paths
 from mailscope.sources.scratch import materialize
 from mailscope.sources.stored import AppendLog, DailyLog, KeyedTable
 from mailscope.streaming import runner
+from mailscope.streaming.sink import FolderSink
 
 MAX_DELAY = timedelta(hours=24)
 BURST_GAP = timedelta(minutes=10)
@@ -30,38 +29,26 @@ _RUN_SCHEMA = "caller_id long, first_sent timestamp_ntz, last_sent timestamp_ntz
 class ScoringStream:
     """The scoring service: a verdict or an error for every delivery. It remembers nothing in between.
 
-    Answers go to ``answers`` through Spark's file sink. A model too large to broadcast can be applied only inside
-    a batch, so from its first use on, each batch gets a folder under ``answers_by_batch``.
+    A plain Parquet read of ``<output>/answers`` gives every answer once, whether the model is broadcast or joined, and
+    also if it is exchanged between restarts.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.spark = spark
         self.output = output
-        self._path = f"{output}/answers"
-        self._by_batch = AppendLog(spark, f"{output}/answers_by_batch")
+        self._answers = FolderSink(spark, f"{output}/answers", ANSWER_SCHEMA)
 
     def start(self, requests: DataFrame, scorer: Scorer, every: str | None = None) -> StreamingQuery:
         """Start on a stream of ``request_id, payload``."""
-        payloads = requests.select("request_id", "payload")
-        if scorer.is_broadcast and not self._by_batch.exists():
-            answers = to_answers(score_requests(payloads, scorer))
-            return runner.start(answers.writeStream.format("parquet").option("path", self._path), self.output, every)
-
-        logged = (name.partition(".")[0] for name in paths.list_names(self.spark, f"{self._path}/_spark_metadata"))
-        n_in_sink = max((int(number) + 1 for number in logged if number.isdigit()), default=0)
 
         def answer(batch: DataFrame, batch_id: int) -> None:
-            if batch_id >= n_in_sink:
-                self._by_batch.append(to_answers(score_requests(batch, scorer)), batch_id - n_in_sink)
+            self._answers.add(to_answers(score_requests(batch, scorer)), batch_id)
 
+        payloads = requests.select("request_id", "payload")
         return runner.start(payloads.writeStream.foreachBatch(answer), self.output, every)
 
     def read(self) -> DataFrame:
         """``request_id, label, confidence, is_phishing, error`` of all deliveries so far."""
-        answers = self._by_batch.read() if self._by_batch.exists() else small_table(self.spark, [], ANSWER_SCHEMA)
-        if not paths.exists(self.spark, self._path):
-            return answers
-        return self.spark.read.schema(ANSWER_SCHEMA).parquet(self._path).unionByName(answers)
+        return self._answers.read()
 
 
 class VerdictWindowsStream:
@@ -154,9 +141,9 @@ class PhishingBurstsStream:
         A run only ever grows, so its latest version is stored under every day that an earlier one is.
         """
         days = flagged.select(days_between(F.col("sent_at") - self.gap, F.col("sent_at") + self.gap))
-        versions = self._versions.read(days, batch_id).groupBy("caller_id", "first_sent")
+        versions = self._versions.read(days, flagged.select("caller_id"), batch_id).groupBy("caller_id", "first_sent")
         runs = versions.agg(*(F.max_by(name, "batch_id").alias(name) for name in ("last_sent", "n_requests")))
-        return runs.where(F.col("n_requests") > 0).join(flagged.select("caller_id").distinct(), "caller_id")
+        return runs.where(F.col("n_requests") > 0)
 
     def _slots(self, flagged: DataFrame) -> DataFrame:
         slot = F.window("sent_at", f"{self.gap // timedelta(microseconds=1)} microseconds")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailscope.sources.scratch import materialize, scratch_path
-from mailscope.sources.stored import AppendLog, KeyedTable, Snapshots
+from mailscope.sources.stored import AppendLog, DailyLog, KeyedTable, Snapshots
 from tests.helpers import assert_same_rows
 
 
@@ -77,3 +77,13 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "rows")
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_path(configured, "rows").startswith("hdfs:///shared/rows-")
+
+
+def test_a_daily_log_drops_other_keys_before_it_shuffles(spark, tmp_path, capsys):
+    log, day = DailyLog(spark, str(tmp_path), "id long"), F.expr("date'2025-01-01'")
+    for batch_id in (0, 0, 1):
+        log.append(spark.range(100), day, batch_id)
+    earlier = log.read(spark.range(1).select(day), spark.range(98, 102), before_batch=1)
+    earlier.explain()
+    assert "LeftSemi" in capsys.readouterr().out.partition("Exchange hashpartitioning")[2]
+    assert sorted(earlier.collect()) == [(98, 0), (99, 0)]

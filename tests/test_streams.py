@@ -15,6 +15,7 @@ from mailscope.models.store import load_current
 from mailscope.plans.scoring import load_scorer
 from mailscope.queries import streams
 from mailscope.queries.sql import duckdb_sql
+from mailscope.sources import paths
 from mailscope.sources.stored import KeyedTable
 from mailscope.sources.tables import read_table, stream_table
 from mailscope.streaming.emails import ModelUpdateStream, TopWordsStream
@@ -71,7 +72,7 @@ def test_restarts_and_a_stop_within_a_batch(spark, tmp_path, stop_after_next_wri
     for part, data_dir in enumerate(deliveries(tmp_path / "in", 3)):
         if part == 1 and query in (streams.stream_prepare_emails, streams.score_stream):
             query(spark, data_dir, output)
-            # The file sink has the batch, and the stop comes before the checkpoint says so.
+            # The sink has the batch, and the stop comes before the checkpoint says so.
             for record in (tmp_path / "out/checkpoint/commits").glob("*1*"):
                 record.unlink()
         elif part == 1:
@@ -144,9 +145,30 @@ def test_the_model_may_outgrow_the_broadcast_between_restarts(spark, configure,
     for data_dir, limit in zip(deliveries(tmp_path / "in", 3), ("1000", "5", "1000")):
         configure({BROADCAST_TERMS_SETTING: limit})
         answers = streams.score_stream(spark, data_dir, f"{tmp_path}/out")
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/answers"), duckdb_sql("score_messages"), data_dir)
     assert_matches_sql(answers, duckdb_sql("score_messages"), data_dir)
 
 
+@pytest.mark.parametrize("n_moved", [0, 2])
+def test_a_stop_in_the_sink_loses_and_doubles_nothing(spark, configure, awkward_dir, tmp_path, monkeypatch, n_moved):
+    move, calls = paths.move, count()
+
+    def move_or_stop(*arguments):
+        if next(calls) == n_moved:
+            raise RuntimeError("stopped on purpose")
+        return move(*arguments)
+
+    monkeypatch.setattr(paths, "move", move_or_stop)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        streams.score_stream(spark, awkward_dir, str(tmp_path))
+    assert len(ScoringStream(spark, str(tmp_path)).read().inputFiles()) == n_moved
+    if not n_moved:
+        (tmp_path / "answers/_batches/0/attempt-1/_SUCCESS").unlink()
+    configure({BROADCAST_TERMS_SETTING: "5"})
+    streams.score_stream(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/answers"), duckdb_sql("score_messages"), awkward_dir)
+
+
 @pytest.mark.parametrize(
     "query, sql_name, log",
     [
