@@ -15,10 +15,10 @@ from mailscope.functions.labels import CLASSES
 from mailscope.functions.numeric import sum_if
 from mailscope.operators.classes import MIN_CLOUD_CHARACTERS, joined_length
 from mailscope.operators.corpus import of_class
-from mailscope.operators.ranking import top_rows
+from mailscope.operators.ranking import number_rows, top_rows
 from mailscope.operators.skew import counted_lookup
 from mailscope.operators.summaries import CLOUD_WORDS
-from mailscope.operators.words import adjacent_words
+from mailscope.operators.words import adjacent_words, occurrences
 from mailscope.sources.scratch import materialize
 
 # Common English words that word clouds leave out. None has an apostrophe, since cleaned text has none.
@@ -43,33 +43,34 @@ def cloud_phrases(
 ) -> DataFrame:
     """Each class's ``n`` leading entries. A phrase takes its occurrences away from both its words.
 
-    Ties go to the entry of the earlier email, and within one email to the alphabet.
+    A class's texts are read as one, in the order of ``row_id``, so a pair may span two messages. Ties go to words
+    before phrases, and then to the spelling seen first. The corpus is read twice, so pass a stored one.
     """
     neighbours = materialize(_count_neighbours(of_class(corpus, *CLASSES), list(stop_words)), "word-neighbours")
-    class_words = _words_per_class(neighbours)
+    class_words = _words_per_class(neighbours.where("is_word"))
     shown = of_class(neighbours, *class_words).where("is_shown")
-    vocabulary = materialize(_fold_plurals(shown), "cloud-vocabulary")
+    vocabulary = materialize(_fold_plurals(shown.where("is_word"), "word"), "cloud-vocabulary")
 
     total = F.lit([float(class_words.get(label, 0)) for label in CLASSES])[F.col("label").cast("int")]
-    pairs = shown.where(F.col("next_word").isNotNull())
-    pairs = _with_side(_with_side(pairs, vocabulary, "word", "left"), vocabulary, "next_word", "right")
+    pairs = _fold_plurals(shown.dropna(subset="next_word"), "next_word", "word").where("next_word = entry")
+    pairs = _with_side(_with_side(pairs.drop("entry"), vocabulary, "word", "left"), vocabulary, "next_word", "right")
     phrases = pairs.where(_association(F.col("n"), F.col("n_left"), F.col("n_right"), total) > min_association)
     moves = F.arrays_zip(
-        F.array(F.concat_ws(" ", "left", "right"), "left", "right").alias("entry"),
+        F.array(F.concat_ws(" ", "word", "next_word"), "left", "right").alias("entry"),
         F.array("n", -F.col("n"), -F.col("n")).alias("n"),
+        F.array("first_seen").alias("first_seen"),
     )
     entries = (
         vocabulary.where(F.col("word") == F.col("entry"))
         .drop("word")
-        .unionByName(phrases.select("label", F.inline(moves), "first_row_id"))
+        .unionByName(phrases.select("label", F.inline(moves)))
         .groupBy("label", "entry")
         .agg(*_merged_occurrences())
         .where(F.col("n") > 0)
     )
     weight = F.col("n") / F.max("n").over(Window.partitionBy("label"))
-    return top_rows(entries, n, [F.desc("n"), "first_row_id", "entry"], by=["label"]).select(
-        "label", "rank", "entry", F.col("entry").contains(" ").alias("is_phrase"), "n", weight.alias("weight")
-    )
+    leading = top_rows(entries, n, [F.desc("n"), F.col("entry").contains(" "), "first_seen"], by=["label"])
+    return leading.select("label", "rank", "entry", "n", weight.alias("weight"))
 
 
 def _singular(word: Column) -> Column:
@@ -78,31 +79,40 @@ def _singular(word: Column) -> Column:
 
 
 def _merged_occurrences() -> list[Column]:
-    return [F.sum("n").alias("n"), F.min("first_row_id").alias("first_row_id")]
+    return [F.sum("n").alias("n"), F.min("first_seen").alias("first_seen")]
 
 
 def _count_neighbours(corpus: DataFrame, stop_words: list[str]) -> DataFrame:
-    """Count every word once, together with its next word if the two could form a phrase.
+    """Count every word once as ``is_word``, together with its next word if the two could form a phrase.
 
-    A pair whose next word is a plural counts as the singular pair if that occurs too.
+    The last word of a message comes a second time, with the first of the next.
     """
-    next_word, stem = F.col("next_word"), F.col("stem")
-    is_pair = F.col("is_shown") & ~next_word.isin(stop_words)
+    next_word = F.col("next_word")
     return (
-        adjacent_words(corpus)
+        adjacent_words(corpus.select("label", "row_id", "text"))
+        .withColumn("is_word", F.lit(True))
+        .unionByName(_seams(corpus).withColumn("is_word", F.lit(False)))
         .withColumn("is_shown", ~F.col("word").isin(stop_words))
-        .withColumn("stem", F.when(is_pair, _singular(next_word)))
-        .groupBy("label", "word", "is_shown", "stem")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("row_id").alias("first_row_id"),
-            F.bool_or(next_word == stem).alias("has_singular"),
-        )
-        .withColumn("next_word", F.when(F.col("has_singular"), stem).otherwise(F.concat(stem, F.lit("s"))))
-        .drop("stem", "has_singular")
+        .withColumn("next_word", F.when(F.col("is_shown") & ~next_word.isin(stop_words), next_word))
+        .groupBy("label", "word", "next_word", "is_word", "is_shown")
+        .agg(*occurrences())
     )
 
 
+def _seams(corpus: DataFrame) -> DataFrame:
+    """Each message's last ``word`` and its place, with the ``next_word`` of its class. Only these words are sorted."""
+    ends = corpus.where(F.col("text") != "").select(
+        "label",
+        "row_id",
+        F.regexp_count("text", F.lit(" ")).alias("pos"),
+        F.substring_index("text", " ", -1).alias("word"),
+        F.substring_index("text", " ", 1).alias("next_word"),
+    )
+    ends = materialize(number_rows(ends, ["label", "row_id"], "number"), "message-ends")
+    following = ends.select("label", (F.col("number") - 1).alias("number"), "next_word")
+    return ends.drop("next_word").join(following, ["label", "number"]).drop("number")
+
+
 def _words_per_class(neighbours: DataFrame) -> dict[int, int]:
     """The number of shown words in each of the two classes that has enough text for a cloud."""
     class_length = joined_length(F.sum(F.col("n") * F.octet_length("word")), F.sum("n"))
@@ -110,17 +120,14 @@ def _words_per_class(neighbours: DataFrame) -> dict[int, int]:
     return {label: n_words for label, n_words, length in sizes.collect() if length >= MIN_CLOUD_CHARACTERS}
 
 
-def _fold_plurals(neighbours: DataFrame) -> DataFrame:
-    """Each word with the ``entry`` that it is shown as, its singular if that occurs, and that entry's counts."""
-    both_forms = Window.partitionBy("label", _singular(F.col("word")))
-    spellings = neighbours.groupBy("label", "word").agg(*_merged_occurrences())
-    return spellings.withColumns(
-        {
-            "entry": F.min("word").over(both_forms),
-            "n": F.sum("n").over(both_forms),
-            "first_row_id": F.min("first_row_id").over(both_forms),
-        }
-    )
+def _fold_plurals(neighbours: DataFrame, word: str, *before: str) -> DataFrame:
+    """Each ``word`` after those ``before`` it, with the ``entry`` that it is shown as: its singular if that occurs.
+
+    ``n`` is the entry's count, and ``first_seen`` stays that of the spelling.
+    """
+    both_forms = Window.partitionBy("label", *before, _singular(F.col(word)))
+    spellings = neighbours.groupBy("label", *before, word).agg(*_merged_occurrences())
+    return spellings.withColumns({"entry": F.min(word).over(both_forms), "n": F.sum("n").over(both_forms)})
 
 
 def _with_side(pairs: DataFrame, vocabulary: DataFrame, key: str, side: str) -> DataFrame:
@@ -130,14 +137,12 @@ def _with_side(pairs: DataFrame, vocabulary: DataFrame, key: str, side: str) ->
 
 
 def _association(n_pair: Column, n_left: Column, n_right: Column, total: Column) -> Column:
-    """Twice the gain in log-likelihood from giving the right word its own rate after the left word."""
-    after_left = _log_likelihood(n_pair, n_left)
-    elsewhere = _log_likelihood(n_right - n_pair, total - n_left)
-    gain = after_left + elsewhere - _log_likelihood(n_right, total)
-    return F.when(F.greatest(n_left, n_right) < total, 2 * gain).otherwise(0.0)
-
-
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    """The binomial log-likelihood at its best rate."""
-    hit, miss, trial = (F.when(k > 0, k * F.log(k)).otherwise(0.0) for k in (hits, trials - hits, trials))
-    return hit + miss - trial
+    """The statistic G of the table of both words, either one and neither. A cell that is not positive adds nothing."""
+    cells = [
+        (n_pair, n_left, n_right),
+        (n_left - n_pair, n_left, total - n_right),
+        (n_right - n_pair, total - n_left, n_right),
+        (total - n_left - n_right + n_pair, total - n_left, total - n_right),
+    ]
+    terms = (n * F.log(F.try_divide(n * total, row.cast("double") * column)) for n, row, column in cells)
+    return 2 * sum(map(F.zeroifnull, terms))

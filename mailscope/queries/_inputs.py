@@ -11,6 +11,13 @@ from mailscope.sources.scratch import scratch_path
 from mailscope.sources.tables import read_parquet, read_table, table_path
 
 LABELLED_SOURCES = ("emails", "short_messages", "desk_reports")
+CLOUD_SOURCES = ("emails", "template_emails")
+MAX_STOP_WORDS = 10_000
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder has an optional table."""
+    return paths.exists(spark, table_path(data_dir, name))
 
 
 def emails(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
@@ -40,9 +47,13 @@ def source(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -
 
 def cloud_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """The words that the word clouds leave out: the short list that the data folder has, or else the usual ones."""
-    if not paths.exists(spark, table_path(data_dir, "cloud_stop_words")):
+    if not has_table(spark, data_dir, "cloud_stop_words"):
         return CLOUD_STOP_WORDS
-    return [word for (word,) in source(spark, data_dir, "cloud_stop_words", spread=False).select("word").collect()]
+    listed = source(spark, data_dir, "cloud_stop_words", spread=False).select("word").dropna().distinct()
+    words = [word for (word,) in listed.take(MAX_STOP_WORDS + 1)]
+    if len(words) > MAX_STOP_WORDS:
+        raise ValueError(f"A stop list becomes part of the query, so it may have at most {MAX_STOP_WORDS} words.")
+    return words
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.functions.labels import CLASSES
 from mailscope.models import themes, topics
 from mailscope.operators import classes, links, phrases, sketches, summaries, words
+from mailscope.operators.corpus import clean_emails
 from mailscope.queries import _inputs
+from mailscope.session import side_by_side
+from mailscope.sources.scratch import materialize
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +97,16 @@ def wordcloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wordcloud_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's 100 cloud entries, with plurals folded and strongly associated pairs as phrases."""
-    return phrases.cloud_phrases(_inputs.corpus(spark, data_dir), stop_words=_inputs.cloud_stop_words(spark, data_dir))
+    """Each source's 100 cloud entries per class, with plurals folded and strongly associated pairs as phrases."""
+    stop_words = _inputs.cloud_stop_words(spark, data_dir)
+
+    def clouds_of(source: str) -> DataFrame:
+        corpus = clean_emails(_inputs.source(spark, data_dir, source).select("row_id", "text", "label"))
+        clouds = phrases.cloud_phrases(materialize(corpus, "corpus"), stop_words=stop_words)
+        return clouds.select(F.lit(source).alias("source"), "*")
+
+    sources = [name for name in _inputs.CLOUD_SOURCES if name == "emails" or _inputs.has_table(spark, data_dir, name)]
+    return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(clouds_of, name) for name in sources)))
 
 
 def link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

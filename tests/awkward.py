@@ -98,6 +98,11 @@ def tables():
             dict(report_id=i, reported_at=START, note=emails[i]["text"], flag=flag, attachments=ATTACHMENTS[i % 3])
             for i, flag in enumerate([0.0, 1.0, -1.7, 0.5, None, float("nan"), float("inf"), 2.0**63, 1e18, 1e-5])
         ],
+        "template_emails": [
+            dict(row_id=-i, text=text, label=str(i // 90))
+            for i, text in enumerate(["Gift", "cards", "", "the gifts card", "boss and bos s", None] * 30)
+        ],
+        "cloud_stop_words": [dict(word=word) for word in ("the", "and", "your", "it's")],
         "dataset_files": [],
         "predict_requests": requests,
         "request_feedback": _feedback(rng, requests),

@@ -21,6 +21,8 @@ SCHEMAS = {
         report_id=_ID, reported_at=_TIME, urgent=pa.bool_(), note=_TEXT, desk=_TEXT, flag=_NUMBER,
         recipients=pa.int32(), attachments=pa.list_(pa.struct({"name": _TEXT, "bytes": _ID})),
     ),
+    "template_emails": dict(row_id=_ID, text=_TEXT, label=_TEXT),
+    "cloud_stop_words": dict(word=_TEXT),
     "dataset_files": dict(file_id=_ID, folder=_TEXT, file_name=_TEXT, uploaded_at=_TIME, content=pa.binary()),
     "predict_requests": dict(request_id=_ID, caller_id=_ID, sent_at=_TIME, logged_at=_TIME, payload=_TEXT),
     "request_feedback": dict(feedback_id=_ID, request_id=_ID, given_at=_TIME, label=_TEXT),

@@ -47,6 +47,7 @@ CASES = [
     (analysis.indicator_word_ratios, "indicator_word_ratios"),
     (analysis.top_word_pairs, "top_word_pairs"),
     (analysis.wordcloud_weights, "wordcloud_weights"),
+    (analysis.wordcloud_phrases, "wordcloud_phrases"),
     (analysis.link_hosts, "link_hosts"),
     (scoring.scan_json_messages, "scan_json_messages"),
     (scoring.validate_messages, "validate_messages"),

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise, product
 
 import pytest
 
@@ -86,10 +87,11 @@ def test_first_places_are_exact_for_any_row_id_and_position(spark):
 
 
 def test_phrases_absorb_their_words_and_plurals_fold(spark):
-    filler = [(f"the {a}{b}x and {b}{a}y", "1") for a in "abcdefgh" for b in "ijklmnop"]
-    lures = [("gift card", "1")] * 9 + [("gift cards", "1")] * 3 + [("prize, the prizes of boss and bos", "1")] * 2
-    entries = {row.entry: row.n for row in phrases.cloud_phrases(corpus_of(spark, lures + filler)).collect()}
-    assert {entry: n for entry, n in entries.items() if n > 1} == {"gift card": 12, "prize": 4, "boss": 2, "bos": 2}
+    filler = [f"the {a}{b}x and {b}{a}y" for a in "abcdefgh" for b in "ijklmnop"]
+    lures = ["a gift card"] * 9 + ["a gift", "", "cards"] * 3 + ["the prizes of boss and bos or prize"] * 2
+    clouds = phrases.cloud_phrases(corpus_of(spark, [(text, "1") for text in lures + filler]))
+    leading = clouds.orderBy("rank").select("entry", "n").take(5)
+    assert leading == [("gift card", 12), ("prize", 4), ("boss", 2), ("bos", 2), ("aix", 1)]
 
 
 def fold_plurals(counts):
@@ -114,20 +116,19 @@ def g_statistic(n_pair, n_left, n_right, total):
 def test_phrases_match_a_plain_count(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     result = analysis.wordcloud_phrases(spark, data_dir).orderBy("rank").collect()
-    corpus, stop = sql_rows("-- uses: corpus\nSELECT label, text FROM corpus", data_dir), set(phrases.CLOUD_STOP_WORDS)
-    if folder == "data_dir":
-        stop = {word for (word,) in sql_rows("SELECT word FROM cloud_stop_words", data_dir)}
-    for label in CLASSES:
-        texts = [text.split() for its_label, text in corpus if its_label == label]
-        singles, shown_as = fold_plurals(Counter(word for text in texts for word in text if word not in stop))
-        neighbours = (pair for text in texts for pair in zip(text, text[1:]))
-        pairs, _ = fold_plurals(Counter(" ".join(pair) for pair in neighbours if stop.isdisjoint(pair)))
+    corpus = sql_rows("-- uses: cleaning_steps\nSELECT source, label, source_id, cleaned FROM cleaning_steps", data_dir)
+    stop = {word for (word,) in sql_rows("SELECT word FROM cloud_stop_words", data_dir)}
+    for cloud in product(["emails", "template_emails"], CLASSES):
+        text = " ".join(row[3] for row in sorted(corpus) if row[:2] == cloud).split()
+        spelled = Counter(word for word in text if word not in stop)
+        neighbours = Counter(" ".join(pair) for pair in pairwise(text) if stop.isdisjoint(pair))
+        (singles, shown_as), (pairs, _) = fold_plurals(spelled), fold_plurals(neighbours)
         entries, total = singles.copy(), singles.total()
         for pair, n in pairs.items():
             left, right = map(shown_as.get, pair.split())
             if g_statistic(n, singles[left], singles[right], total) > 30:
                 entries.subtract([left, right] * n)
-                entries[f"{left} {right}"] += n
-        rows = [row for row in result if row.label == label]
-        assert [row.n for row in rows] == [n for _, n in (+entries).most_common(100)]
-        assert all(entries[row.entry] == row.n and row.weight == row.n / rows[0].n for row in rows)
+                entries[pair] = n
+        leading = sorted((entry for entry in (*spelled, *neighbours) if entries[entry] > 0), key=lambda e: -entries[e])
+        expected = [(entry, entries[entry], entries[entry] / entries[leading[0]]) for entry in leading[:100]]
+        assert [row[3:] for row in result if row[:2] == cloud] == expected
