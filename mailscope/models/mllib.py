@@ -66,7 +66,7 @@ class PipelineScorer:
     is_broadcast = True
 
     def __init__(self, model: PipelineModel) -> None:
-        self.model = model
+        self.model, self.model_id = model, model.uid
 
     def score(self, messages: DataFrame) -> DataFrame:
         """Add ``score``, the log-odds of phishing."""

@@ -59,6 +59,11 @@ class Scorer:
         """Whether the terms passed the size check. Only then can a stream be scored outside of its batches."""
         return self._vocabularies is not None
 
+    @property
+    def model_id(self) -> int:
+        """The id of the last model, which is the current one of those loaded from a folder."""
+        return list(self.models)[-1]
+
     def score(self, messages: DataFrame, model_id: Column | None = None) -> DataFrame:
         """Add ``model_id`` and ``score`` to rows with a cleaned ``text``.
 

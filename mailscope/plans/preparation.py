@@ -1,20 +1,23 @@
-"""The preparation job: from a raw labelled dataset to reports, a training table and a test sample."""
+"""The preparation job: from a raw labelled dataset to reports, a training table and a test sample.
+
+Every function that takes an ``output`` publishes a new run there, which supersedes the earlier forms of what it writes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailscope.functions.labels import CLASSES
+from mailscope.functions.labels import CLASSES, PHISHING
 from mailscope.operators import classes, phrases, summaries, words
 from mailscope.operators.corpus import SAMPLE_SIZE, clean_emails, draw_order, leading_ids
 from mailscope.plans.loading import load
 from mailscope.session import side_by_side
-from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, write_table, write_training_csv
-from mailscope.sources.runs import Runs
+from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, read_training_csv, write_table, write_training_csv
+from mailscope.sources.runs import Published, Run, new_run
 from mailscope.sources.scratch import materialize
 
 OUTPUTS = (
@@ -36,18 +39,14 @@ def run(
 
     ``failed_candidates`` says why each file before it was passed over. The report has the entries of both word
     clouds only if ``cloud_stop_words`` are given, because counting word pairs costs more than all the rest.
+    If no file loads or a role stays unfilled, the job raises and the earlier outputs stay current.
     """
     loaded = load(spark, location, key, text, label)
-    with Runs(spark, output, OUTPUTS).new() as folder:
-        corpus = _write_outputs(loaded.emails, folder)
+    with new_run(spark, output, "prepare", OUTPUTS, location=location, file_name=loaded.dataset.file_name) as its_run:
+        corpus = _write_outputs(loaded.emails, its_run)
         clouds = None if cloud_stop_words is None else phrases.cloud_phrases(corpus, stop_words=cloud_stop_words)
-        write_table(loaded.failures(), folder, "failed_candidates")
-        return write_table(loaded.report(clouds), folder, "load_report")
-
-
-def current_folder(spark: SparkSession, output: str) -> str:
-    """Where the exports and reports of the latest complete run on ``output`` lie."""
-    return Runs(spark, output, OUTPUTS).current()
+        its_run.write(write_table, loaded.failures(), "failed_candidates")
+        return spark.read.parquet(its_run.write(write_table, loaded.report(clouds), "load_report"))
 
 
 def export_from_location(spark: SparkSession, location: str, output: str, key: str | None = None) -> DataFrame:
@@ -56,7 +55,7 @@ def export_from_location(spark: SparkSession, location: str, output: str, key: s
     Returns the cleaned rows with each message's ``raw_length``, which shows that it was read whole.
     """
     emails = load_emails(spark, location, key).withColumn("raw_length", F.zeroifnull(F.length("text")).cast("long"))
-    write_training_csv(clean_emails(emails), output)
+    export_training_table(clean_emails(emails), output)
     return clean_emails(emails)
 
 
@@ -68,41 +67,82 @@ def load_emails(
 
 
 def prepare(emails: DataFrame, output: str) -> DataFrame:
-    """Write all exports and reports under ``output``, and return the cleaned emails.
+    """Publish all exports and reports of raw emails, and return the cleaned emails."""
+    with new_run(emails.sparkSession, output, "prepare", OUTPUTS) as its_run:
+        return _write_outputs(emails, its_run)
 
-    A rerun writes a complete new set beside the earlier one, and :func:`current_folder` then gives that.
-    """
-    with Runs(emails.sparkSession, output, OUTPUTS).new() as folder:
-        return _write_outputs(emails, folder)
+
+def export_training_table(corpus: DataFrame, output: str) -> None:
+    """Publish cleaned rows as the training table. The location's other outputs stay as they are."""
+    with new_run(corpus.sparkSession, output, "export", [TRAINING_FILE]) as its_run:
+        its_run.write(write_training_csv, corpus, TRAINING_FILE)
 
 
 def export_sample(rows: DataFrame, output: str, are_raw: bool = False) -> DataFrame:
-    """Export and return the test sample. A table that is no larger than the sample gets none.
+    """Publish and return the test sample. A table that is no larger than the sample withdraws the earlier one.
 
     Raw rows are cleaned after the draw, so only the drawn ones are.
     """
+    with new_run(rows.sparkSession, output, "sample", [SAMPLE_FILE]) as its_run:
+        return _write_sample(rows, its_run, are_raw)
+
+
+def current_export(spark: SparkSession, output: str, name: str = TRAINING_FILE) -> DataFrame | None:
+    """``text, label`` of the current training table or sample at a location; None if there is no sample."""
+    path = Published(spark, output).path(name)
+    return None if path is None else read_training_csv(spark, path)
+
+
+def describe_current(spark: SparkSession, output: str) -> DataFrame:
+    """One row on what a reader finds at a prepared location, counted from the exported files themselves.
+
+    It has the ``run_no`` and ``file_name`` behind the training table, its ``total`` rows, ``phishing_count`` and
+    ``total_length``, the rows ``n_sample`` of the sample or null if there is none, and the summary's ``top_words``.
+    """
+    published = Published(spark, output)
+    manifest, sample = published.manifest(TRAINING_FILE), published.path(SAMPLE_FILE)
+    parts = [
+        read_training_csv(spark, published.path(TRAINING_FILE)).agg(
+            F.count("*").alias("total"),
+            F.count_if(F.col("label") == PHISHING).alias("phishing_count"),
+            F.zeroifnull(F.sum(F.length("text"))).alias("total_length"),
+            F.lit(None).cast("long").alias("n_sample"),
+        ),
+        published.table("dataset_summary").select("top_words"),
+        *([read_training_csv(spark, sample).agg(F.count("*").alias("n_sample"))] if sample else []),
+    ]
+    figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return figures.agg(
+        F.lit(manifest["run"]).alias("run_no"),
+        F.lit(manifest["settings"].get("file_name")).cast("string").alias("file_name"),
+        *(F.max(name).alias(name) for name in figures.columns),
+    )
+
+
+def _write_outputs(emails: DataFrame, its_run: Run) -> DataFrame:
+    corpus = materialize(clean_emails(emails.select("row_id", "text", "label")), "corpus")
+    side_by_side(
+        emails.sparkSession,
+        lambda: its_run.write(write_training_csv, corpus, TRAINING_FILE),
+        lambda: _write_sample(corpus, its_run),
+        lambda: its_run.write(write_table, classes.class_distribution(corpus), "class_distribution"),
+        lambda: _write_word_reports(corpus, its_run),
+    )
+    return corpus
+
+
+def _write_sample(rows: DataFrame, its_run: Run, are_raw: bool = False) -> DataFrame:
     row_ids = leading_ids(rows, SAMPLE_SIZE + 1, draw_order())
     is_due = len(row_ids) > SAMPLE_SIZE
     is_drawn = F.col("row_id").isin(row_ids[:SAMPLE_SIZE] if is_due else [])
     drawn = rows.select("row_id", "text", "label").where(is_drawn).repartition(1)
     sample = materialize(clean_emails(drawn) if are_raw else drawn, "sample")
     if is_due:
-        write_training_csv(sample, output, SAMPLE_FILE)
+        its_run.write(write_training_csv, sample, SAMPLE_FILE)
     return sample
 
 
-def _write_outputs(emails: DataFrame, output: str) -> DataFrame:
-    corpus = materialize(clean_emails(emails.select("row_id", "text", "label")), "corpus")
-    writers = write_training_csv, export_sample, _write_class_report, _write_word_reports
-    side_by_side(emails.sparkSession, *(partial(write, corpus, output) for write in writers))
-    return corpus
-
-
-def _write_class_report(corpus: DataFrame, output: str) -> None:
-    write_table(classes.class_distribution(corpus), output, "class_distribution")
-
-
-def _write_word_reports(corpus: DataFrame, output: str) -> None:
+def _write_word_reports(corpus: DataFrame, its_run: Run) -> None:
     """Write the top words, the cloud weights and the summary, all from one count of the words."""
     tallied = materialize(summaries.tally(corpus, word_classes=CLASSES), "tally")
     reports = {
@@ -110,5 +150,5 @@ def _write_word_reports(corpus: DataFrame, output: str) -> None:
         "wordcloud_weights": summaries.cloud_weights(tallied),
         "dataset_summary": summaries.dataset_summary(tallied),
     }
-    writes = (partial(write_table, report, output, name) for name, report in reports.items())
+    writes = (partial(its_run.write, write_table, report, name) for name, report in reports.items())
     side_by_side(corpus.sparkSession, *writes)

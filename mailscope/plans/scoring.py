@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.models import naive_bayes
 from mailscope.models.mllib import PipelineScorer
 from mailscope.models.scorer import Scorer
-from mailscope.models.store import load_current
+from mailscope.models.store import MODELS_TABLE, TERMS_TABLE, load_current
 from mailscope.serving import verdicts
 from mailscope.serving.requests import validate
 from mailscope.sources import paths
-from mailscope.sources.exports import write_once
+from mailscope.sources.exports import write_by_outcome
+from mailscope.sources.runs import Published, Run, list_files, new_run
 from mailscope.sources.stored import KeyedTable
-from mailscope.sources.tables import read_requests
+from mailscope.sources.tables import read_requests, table_path
+
+ANSWERS = "answers"
+REQUESTS = "requests"
 
 
 def run(spark: SparkSession, requests_path: str, model_dir: str, output: str) -> DataFrame:
-    """Answer every logged request with the saved model, and return the answers as written."""
+    """Answer every logged request with the saved model, publish the answers and return them as written.
+
+    The run's manifest names the model, and every request and model file is listed beside it. A run on other files or
+    with another model publishes its own answers. One on the same keeps those that are complete already.
+    """
+    inputs = list_files(spark, requests_path, *model_locations(spark, model_dir))
     scorer = load_scorer(spark, model_dir)
-    return write_answers(verdicts.score_requests(read_requests(spark, requests_path), scorer), output)
+    with new_run(spark, output, "score", [ANSWERS], inputs, model_dir=model_dir, model_id=scorer.model_id) as its_run:
+        return write_answers(verdicts.score_requests(read_requests(spark, requests_path), scorer), its_run)
+
+
+def current_answers(spark: SparkSession, output: str) -> DataFrame:
+    """The answers that the latest complete run has published at a location."""
+    return _read_answers(spark, Published(spark, output).path(ANSWERS))
 
 
 def load_scorer(spark: SparkSession, model_dir: str) -> Scorer | PipelineScorer:
@@ -33,27 +50,29 @@ def load_scorer(spark: SparkSession, model_dir: str) -> Scorer | PipelineScorer:
     return load_current(spark, model_dir)
 
 
-def write_answers(scored: DataFrame, output: str) -> DataFrame:
-    """Write JSON in one pass: verdicts under ``answers/outcome=accepted``, errors under ``rejected``.
+def model_locations(spark: SparkSession, model_dir: str) -> list[str]:
+    """The parts of a folder that :func:`load_scorer` may read. It can hold other tables as well."""
+    releases = (table_path(model_dir, name) for name in (MODELS_TABLE, TERMS_TABLE))
+    parts = f"{model_dir}/stages", naive_bayes.running_counts(spark, model_dir).path, *releases
+    return [part for part in parts if paths.exists(spark, part)]
 
-    A job that stopped can be run again on the same output; see :func:`write_once`.
-    """
 
-    def write_json(answers: DataFrame, folder: str, name: str) -> None:
-        answers.write.partitionBy("outcome").json(f"{folder}/{name}", ignoreNullFields=True)
+def write_answers(scored: DataFrame, its_run: Run) -> DataFrame:
+    """Write verdicts and errors apart as JSON, and return both as read back."""
+    path = its_run.write(partial(write_by_outcome, file_format="json"), verdicts.to_answers(scored), ANSWERS)
+    return _read_answers(scored.sparkSession, path)
 
-    path = write_once(write_json, verdicts.to_answers(scored).withColumn("outcome", _outcome()), output, "answers")
-    return scored.sparkSession.read.json(path, verdicts.ANSWER_SCHEMA).drop("outcome")
 
+def separate_requests(spark: SparkSession, requests_path: str, output: str) -> DataFrame:
+    """Validate each request once. Rejected ones are quarantined with their payload, apart from the rest.
 
-def separate_requests(requests: DataFrame, output: str) -> DataFrame:
-    """Validate each request once. Rejected ones are quarantined with their payload, apart from the rest."""
-    path = f"{output}/requests"
-    quarantined_payload = F.when(F.col("error").isNotNull(), F.col("payload")).alias("payload")
-    checked = validate(requests).select("request_id", "email_text", "error", quarantined_payload)
-    separated = checked.dropDuplicates(["request_id"]).withColumn("outcome", _outcome())
-    separated.write.parquet(path, partitionBy="outcome")
-    return requests.sparkSession.read.schema(checked.schema).parquet(path).select("request_id", "email_text", "error")
+    The job can be run again on its output, like :func:`run`.
+    """
+    with new_run(spark, output, "validate", [REQUESTS], list_files(spark, requests_path)) as its_run:
+        quarantined = F.when(F.col("error").isNotNull(), F.col("payload")).alias("payload")
+        checked = validate(read_requests(spark, requests_path)).select("request_id", "email_text", "error", quarantined)
+        path = its_run.write(write_by_outcome, checked.dropDuplicates(["request_id"]), REQUESTS)
+    return spark.read.schema(checked.schema).parquet(path).select("request_id", "email_text", "error")
 
 
 class VerdictTable:
@@ -80,5 +99,5 @@ class VerdictTable:
         return self._table.read()
 
 
-def _outcome() -> Column:
-    return F.when(F.col("error").isNull(), "accepted").otherwise("rejected")
+def _read_answers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.json(path, verdicts.ANSWER_SCHEMA).drop("outcome")

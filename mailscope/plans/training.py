@@ -6,7 +6,7 @@ new output folder each. No job overwrites a model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.functions.numeric import confidence, probability
@@ -14,11 +14,13 @@ from mailscope.models import logistic, mllib, naive_bayes
 from mailscope.models.examples import as_examples, as_messages, hold_out
 from mailscope.models.store import load_current
 from mailscope.operators.corpus import clean_emails
-from mailscope.plans.scoring import write_answers
+from mailscope.plans.scoring import ANSWERS, current_answers, write_answers
 from mailscope.serving import verdicts
 from mailscope.serving.requests import distinct_messages
-from mailscope.sources.exports import read_training_csv, write_table, write_training_csv
+from mailscope.sources.exports import TRAINING_FILE, read_training_csv, write_table, write_training_csv
+from mailscope.sources.runs import list_files, new_run
 from mailscope.sources.scratch import materialize
+from mailscope.sources.tables import SCHEMAS, read_parquet, read_requests
 
 
 def model_dir(output: str) -> str:
@@ -31,13 +33,20 @@ def train_baseline(emails: DataFrame, output: str) -> DataFrame:
     return naive_bayes.fit(as_messages(emails)).save(model_dir(output))
 
 
-def train_and_score(emails: DataFrame, requests: DataFrame, output: str) -> DataFrame:
-    """Export the training table, train on that export, then answer each request with the reloaded model."""
-    spark = emails.sparkSession
-    write_training_csv(clean_emails(emails), output)
-    naive_bayes.fit(read_training_csv(spark, output)).save(model_dir(output))
-    scored = verdicts.score_requests(requests, load_current(spark, model_dir(output)))
-    return write_answers(verdicts.once_each(scored), output)
+def train_and_score(spark: SparkSession, emails_path: str, requests_path: str, output: str) -> DataFrame:
+    """Export the training table, train on that export, then answer each request with the reloaded model.
+
+    The export and the answers are published together. A run on the same files keeps whichever is complete already.
+    """
+    inputs = list_files(spark, emails_path, requests_path)
+    with new_run(spark, output, "train and score", [TRAINING_FILE, ANSWERS], inputs) as run:
+        corpus = clean_emails(read_parquet(spark, emails_path, SCHEMAS["emails"]))
+        exported = run.write(write_training_csv, corpus, TRAINING_FILE)
+        if not run.has(ANSWERS):
+            naive_bayes.fit(read_training_csv(spark, exported)).save(model_dir(output))
+            requests, scorer = read_requests(spark, requests_path), load_current(spark, model_dir(output))
+            write_answers(verdicts.once_each(verdicts.score_requests(requests, scorer)), run)
+    return current_answers(spark, output)
 
 
 def train_logistic(emails: DataFrame, output: str) -> DataFrame:

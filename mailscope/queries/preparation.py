@@ -10,7 +10,8 @@ from mailscope.plans import preparation
 from mailscope.plans.incremental import DailyTrainingTable
 from mailscope.plans.label_reviews import ReviewedTrainingTable
 from mailscope.queries import _inputs
-from mailscope.sources.exports import SAMPLE_FILE, read_training_csv, write_table, write_training_csv
+from mailscope.sources.exports import SAMPLE_FILE, write_table
+from mailscope.sources.runs import new_run
 from mailscope.sources.tables import read_table
 
 
@@ -18,7 +19,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = Non
     """Run the whole preparation job on the emails, and return the exported training table."""
     output = _inputs.output_folder(spark, output)
     preparation.prepare(as_emails(_inputs.source(spark, data_dir, "emails"), key="row_id"), output)
-    return read_training_csv(spark, preparation.current_folder(spark, output))
+    return preparation.current_export(spark, output)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +28,10 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_clean_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the training table alone, and return it as read back."""
+    """Export the training table alone in place of an earlier one, and return it as read back."""
     output = _inputs.output_folder(spark, output)
-    write_training_csv(_inputs.corpus(spark, data_dir), output)
-    return read_training_csv(spark, output)
+    preparation.export_training_table(_inputs.corpus(spark, data_dir), output)
+    return preparation.current_export(spark, output)
 
 
 def sample_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,16 +41,18 @@ def sample_rows(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def sink_sample_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the sample, and return it as read back."""
+    """Export the sample and return it as read back, or withdraw it if there are too few rows."""
     output = _inputs.output_folder(spark, output)
-    sample = sample_rows(spark, data_dir, output).select("text", "label")
-    return sample if sample.isEmpty() else read_training_csv(spark, output, SAMPLE_FILE)
+    drawn = sample_rows(spark, data_dir, output).select("text", "label")
+    exported = preparation.current_export(spark, output, SAMPLE_FILE)
+    return drawn if exported is None else exported
 
 
 def combine_labelled_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one training table from sources with different column names and label types."""
     sources = {name: _inputs.source(spark, data_dir, name) for name in _inputs.LABELLED_SOURCES}
-    return write_table(combine_sources(sources), _inputs.output_folder(spark, output), "training_table")
+    with new_run(spark, _inputs.output_folder(spark, output), "combine", ["training_table"]) as run:
+        return spark.read.parquet(run.write(write_table, combine_sources(sources), "training_table"))
 
 
 def prepare_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -23,7 +23,8 @@ def scan_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Separate accepted requests from invalid and empty ones, and return each with its text and error."""
-    return scoring.separate_requests(_inputs.requests(spark, data_dir), _inputs.output_folder(spark, output))
+    requests_path = table_path(data_dir, "predict_requests")
+    return scoring.separate_requests(spark, requests_path, _inputs.output_folder(spark, output))
 
 
 def vectorize(spark: SparkSession, data_dir: str) -> DataFrame:

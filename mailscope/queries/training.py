@@ -9,7 +9,7 @@ from mailscope.models.examples import as_examples
 from mailscope.plans import retraining, training
 from mailscope.queries import _inputs
 from mailscope.sources.exports import write_table
-from mailscope.sources.tables import read_table
+from mailscope.sources.tables import read_table, table_path
 
 
 def fit_vectorizer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,8 +28,8 @@ def fit_classifier(spark: SparkSession, data_dir: str, output: str | None = None
 
 def train_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from raw emails to verdicts: export, train, save, reload and answer the requests."""
-    emails, requests = _inputs.emails(spark, data_dir), _inputs.requests(spark, data_dir)
-    return training.train_and_score(emails, requests, _inputs.output_folder(spark, output))
+    emails_path, requests_path = table_path(data_dir, "emails"), table_path(data_dir, "predict_requests")
+    return training.train_and_score(spark, emails_path, requests_path, _inputs.output_folder(spark, output))
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,12 @@
-"""The files that jobs hand to other teams. Each is a folder of part files under the job's output folder.
+"""The formats in which jobs hand results to other teams. Each result is a folder of part files.
 
-Writing fails if the name is taken, so nothing that lies in an output folder is ever lost.
+Writing fails if the name is taken. Jobs that are run again write through :mod:`mailscope.sources.runs`.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-
-from mailscope.sources import paths
-
-log = logging.getLogger(__name__)
+from pyspark.sql import functions as F
 
 # The names under which the training table and its test sample are exported.
 TRAINING_FILE = "clean_phishing_data.csv"
@@ -31,14 +25,14 @@ def write_csv(rows: DataFrame, output: str, name: str) -> None:
     )
 
 
-def write_training_csv(corpus: DataFrame, output: str, name: str = TRAINING_FILE) -> None:
+def write_training_csv(corpus: DataFrame, output: str, name: str) -> None:
     """Export cleaned rows under the header ``text,label``."""
     write_csv(corpus.select("text", "label"), output, name)
 
 
-def read_training_csv(spark: SparkSession, output: str, name: str = TRAINING_FILE) -> DataFrame:
+def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_training_csv` wrote. Cleaned text has no line breaks, so files are split."""
-    return spark.read.csv(f"{output}/{name}", schema="text string, label long", header=True).fillna({"text": ""})
+    return spark.read.csv(path, schema="text string, label long", header=True).fillna({"text": ""})
 
 
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
@@ -47,18 +41,8 @@ def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
-def write_once(write: Callable[[DataFrame, str, str], object], rows: DataFrame, output: str, name: str) -> str:
-    """Call ``write(rows, output, name)`` unless an earlier run completed that, and return the complete folder.
-
-    What a stopped run left is neither read nor removed. The next attempt goes beside it, to ``<name>.attempt-2``.
-    """
-    spark, attempt, number = rows.sparkSession, name, 1
-    while paths.exists(spark, f"{output}/{attempt}"):
-        if paths.exists(spark, f"{output}/{attempt}/_SUCCESS"):
-            log.warning("Keeping %s/%s, which an earlier run completed.", output, attempt)
-            break
-        number += 1
-        attempt = f"{name}.attempt-{number}"
-    else:
-        write(rows, output, attempt)
-    return f"{output}/{attempt}"
+def write_by_outcome(rows: DataFrame, output: str, name: str, file_format: str = "parquet") -> None:
+    """In one pass, write the rows with an ``error`` under ``outcome=rejected`` and the others under ``accepted``."""
+    outcome = F.when(F.col("error").isNull(), "accepted").otherwise("rejected")
+    writer = rows.withColumn("outcome", outcome).write.partitionBy("outcome")
+    writer.save(f"{output}/{name}", file_format, ignoreNullFields=True)

@@ -1,53 +1,153 @@
-"""Outputs that a rerun replaces all together, without deleting those that readers may still be using."""
+"""Publishing a job's outputs again and again at one location, without overwriting or deleting anything.
+
+Every run gets a new folder ``<output>/run-<n>``, and its last step is to put ``manifest.json`` there. The manifest says
+what the run read, and names each output that it answers for with its folder, or with null if there is to be none. The
+latest manifest that names an output decides what is current. So a run that stops or fails changes nothing, and one
+that ends replaces all of its outputs at once. Different jobs may share a location.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from mailscope import __version__
 from mailscope.sources import paths
 
 log = logging.getLogger(__name__)
 
-COMPLETE_MARK = "_COMPLETE"
+MANIFEST = "manifest.json"
+INPUT_FILES = "input_files"
+
+_PLAN = "plan.json"
+
+
+class Published:
+    """The outputs that were current at a location when this was created. Runs that start later do not change them."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.spark, self.output = spark, output
+        self._manifest_of = cache(lambda number: _read_json(spark, f"{output}/run-{number}/{MANIFEST}"))
+        numbers = _run_numbers(spark, output)
+        latest = next(filter(self._manifest_of, numbers), 0)
+        self._numbers = [number for number in numbers if number <= latest]
+
+    def manifest(self, name: str) -> dict:
+        """The manifest of the run that last published or withdrew an output. Raises if none has."""
+        for manifest in filter(None, map(self._manifest_of, self._numbers)):
+            if name in manifest["outputs"]:
+                return manifest
+        raise FileNotFoundError(f"No complete run in {self.output} has published {name}.")
+
+    def path(self, name: str) -> str | None:
+        """Where an output lies, or None if it was withdrawn."""
+        folder = self.manifest(name)["outputs"][name]
+        return folder and f"{self.output}/{folder}"
+
+    def table(self, name: str) -> DataFrame:
+        """An output that is a Parquet table."""
+        return self.spark.read.parquet(self.path(name))
+
+    def names(self) -> list[str]:
+        """Every output that a complete run has published or withdrawn."""
+        manifests = filter(None, map(self._manifest_of, self._numbers))
+        return sorted({name for manifest in manifests for name in manifest["outputs"]})
+
+
+class Run:
+    """A run in progress. ``outputs`` has the folder of each output so far, relative to the location."""
+
+    def __init__(self, output: str, number: int, names: Collection[str]) -> None:
+        self.output, self.number, self.folder = output, number, f"{output}/run-{number}"
+        self.outputs: dict[str, str | None] = dict.fromkeys(names)
+
+    def has(self, *names: str) -> bool:
+        """Whether these outputs are complete, so that the work behind them can be left out."""
+        return all(self.outputs[name] for name in names)
 
+    def path(self, name: str) -> str:
+        """Where a complete output lies."""
+        return f"{self.output}/{self.outputs[name]}"
 
-@dataclass(frozen=True)
-class Runs:
-    """The runs of a job that writes ``names``. The first lies in ``output`` itself, later ones in ``output/run-<n>``.
+    def write(self, writer: Callable[[DataFrame, str, str], object], rows: DataFrame, name: str) -> str:
+        """Call ``writer(rows, folder, name)`` unless that output is complete already, and return its path."""
+        if not self.has(name):
+            writer(rows, self.folder, name)
+            self.outputs[name] = f"run-{self.number}/{name}"
+        return self.path(name)
 
-    A run takes the place of the earlier ones when it gets its mark, so a stop never leaves a mixture of two.
+
+@contextmanager
+def new_run(
+    spark: SparkSession, output: str, job: str, names: Collection[str], inputs: DataFrame | None = None, **settings
+) -> Iterator[Run]:
+    """A run that is published if the block ends without an error. Those of ``names`` it did not write are withdrawn.
+
+    Pass the :func:`list_files` of all that the job reads as ``inputs``, and whatever else decides its results as
+    ``settings``. If the runs just before had the very same, this one is a retry and takes over what they completed.
+    Without ``inputs``, nothing is ever taken over.
     """
+    earlier = _run_numbers(spark, output)
+    run = Run(output, max(earlier, default=0) + 1, names)
+    # Either of these two writes fails if another job has taken the number meanwhile.
+    digest = None if inputs is None else _record_inputs(inputs, f"{run.folder}/{INPUT_FILES}")
+    plan = json.dumps({"job": job, "version": __version__, "settings": settings, "inputs": digest}, indent=2)
+    paths.write_text(spark, f"{run.folder}/{_PLAN}", plan)
+    if digest:
+        _take_over(spark, run, earlier, json.loads(plan))
+    yield run
+    ended = {"run": run.number, "published_at": datetime.now(timezone.utc).isoformat(), "outputs": run.outputs}
+    paths.write_text(spark, f"{run.folder}/{MANIFEST}", json.dumps(json.loads(plan) | ended, indent=2))
+
+
+def list_files(spark: SparkSession, *locations: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of every data file at some locations, as they are now.
+
+    List before reading: a file that arrives in between then makes the next run a new one, and not a retry.
+    """
+    files = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", F.col("modificationTime").alias("modified_at"))
+
+
+def _record_inputs(inputs: DataFrame, path: str) -> dict:
+    """Store the list of input files, which may be millions, and return a digest of it."""
+    seen, hashes = Observation(), F.xxhash64(*inputs.columns).cast("decimal(20, 0)")
+    figures = F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
+    inputs.coalesce(1).observe(seen, *figures, F.sum(hashes).cast("string").alias("digest")).write.parquet(path)
+    return seen.get
+
+
+def _take_over(spark: SparkSession, run: Run, earlier: list[int], plan: dict) -> None:
+    """Adopt the complete outputs of the job's latest runs, as far back as they had the same ``plan``."""
+    for number in earlier:
+        its_plan = _read_json(spark, f"{run.output}/run-{number}/{_PLAN}")
+        if not its_plan or its_plan["job"] != plan["job"]:
+            continue
+        if its_plan != plan:
+            return
+        manifest = _read_json(spark, f"{run.output}/run-{number}/{MANIFEST}")
+        for name in run.outputs:
+            folder = manifest["outputs"].get(name) if manifest else f"run-{number}/{name}"
+            if folder and not run.has(name) and paths.exists(spark, f"{run.output}/{folder}/_SUCCESS"):
+                log.info("Keeping %s/%s, which was made from the same input.", run.output, folder)
+                run.outputs[name] = folder
+        if manifest:
+            return
+
+
+def _run_numbers(spark: SparkSession, output: str) -> list[int]:
+    """The runs that were started at a location, latest first."""
+    matches = (re.fullmatch(r"run-([1-9][0-9]*)", name) for name in paths.list_names(spark, output))
+    return sorted((int(match[1]) for match in matches if match), reverse=True)
+
 
-    spark: SparkSession
-    output: str
-    names: Collection[str]
-
-    @contextmanager
-    def new(self) -> Iterator[str]:
-        """A folder for the next run, which is marked complete if the block ends without an error."""
-        folder = self._folder(max(self._started(), default=0) + 1)
-        yield folder
-        paths.touch(self.spark, f"{folder}/{COMPLETE_MARK}")
-        if folder != self.output:
-            log.warning("The current outputs are now those in %s.", folder)
-
-    def current(self) -> str:
-        """The folder of the latest complete run."""
-        for folder in map(self._folder, sorted(self._started(), reverse=True)):
-            if paths.exists(self.spark, f"{folder}/{COMPLETE_MARK}"):
-                return folder
-        raise FileNotFoundError(f"No complete run in {self.output}")
-
-    def _started(self) -> list[int]:
-        found = paths.list_names(self.spark, self.output)
-        later = [int(match[1]) for name in found if (match := re.fullmatch(r"run-([0-9]+)", name))]
-        return later if {COMPLETE_MARK, *self.names}.isdisjoint(found) else [1, *later]
-
-    def _folder(self, number: int) -> str:
-        return self.output if number == 1 else f"{self.output}/run-{number}"
+def _read_json(spark: SparkSession, path: str) -> dict | None:
+    return json.loads(paths.read_text(spark, path)) if paths.exists(spark, path) else None

@@ -1,10 +1,8 @@
 import random
 from bisect import bisect_left
 from collections import Counter
-from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mailscope.plans import preparation as job
@@ -12,8 +10,7 @@ from mailscope.plans.incremental import DailyTrainingTable
 from mailscope.plans.label_reviews import ReviewedTrainingTable
 from mailscope.queries import preparation
 from mailscope.queries.sql import duckdb_sql
-from mailscope.sources.exports import read_training_csv
-from mailscope.sources.runs import Runs
+from mailscope.sources.runs import Published
 from mailscope.sources.tables import read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -23,49 +20,32 @@ def numbered_emails(spark, n):
 
 
 def test_the_job_writes_reports_and_exports_and_a_rerun_replaces_them(spark, data_dir, tmp_path):
-    preparation.prepare_dataset(spark, data_dir, str(tmp_path))
+    output = str(tmp_path)
+    preparation.prepare_dataset(spark, data_dir, output)
     for report in ("class_distribution", "top_words", "wordcloud_weights", "dataset_summary"):
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{report}"), duckdb_sql(report), data_dir)
-    assert {part.read_text().splitlines()[0] for part in tmp_path.glob("*.csv/part-*")} == {"text,label"}
-    sample = read_training_csv(spark, str(tmp_path), "sample_data.csv")
+        assert_matches_sql(Published(spark, output).table(report), duckdb_sql(report), data_dir)
+    assert {part.read_text().splitlines()[0] for part in tmp_path.glob("run-1/*.csv/part-*")} == {"text,label"}
+    sample = job.current_export(spark, output, "sample_data.csv")
     assert_same_rows(sample.collect(), preparation.sink_sample_csv(spark, data_dir).collect())
 
     earlier = set(tmp_path.rglob("*"))
-    job.prepare(numbered_emails(spark, 2), str(tmp_path))
-    current = job.current_folder(spark, str(tmp_path))
-    assert read_training_csv(spark, current, "clean_phishing_data.csv").collect() == [("hi", 0)] * 2
-    assert not Path(current, "sample_data.csv").exists()
-    assert spark.read.parquet(f"{current}/dataset_summary").first().total == 2
-    assert earlier < set(tmp_path.rglob("*"))
-
-
-def test_a_stopped_run_replaces_nothing_and_foreign_files_stay(spark, tmp_path):
-    (tmp_path / "top_words").write_text("notes")
-    runs = Runs(spark, str(tmp_path), job.OUTPUTS)
-    with pytest.raises(FileNotFoundError):
-        runs.current()
-    with runs.new() as complete:
-        assert complete == f"{tmp_path}/run-2"
-    with pytest.raises(InterruptedError), runs.new() as stopped:
-        Path(stopped).mkdir()
-        raise InterruptedError
-    assert runs.current() == complete
-    for _ in range(7):
-        with runs.new() as latest:
-            assert runs.current() != latest
-    assert runs.current() == f"{tmp_path}/run-10" and (tmp_path / "top_words").read_text() == "notes"
+    job.prepare(numbered_emails(spark, 2), output)
+    assert job.current_export(spark, output, "clean_phishing_data.csv").collect() == [("hi", 0)] * 2
+    assert job.current_export(spark, output, "sample_data.csv") is None
+    assert Published(spark, output).table("dataset_summary").first().total == 2
+    assert earlier < set(tmp_path.rglob("*")) and not list(tmp_path.glob("*.csv"))
 
 
 @pytest.mark.parametrize("n_rows, n_sampled", [(0, 0), (100, 0), (101, 100)])
 def test_only_a_larger_table_gets_a_sample(spark, tmp_path, n_rows, n_sampled):
     assert job.export_sample(numbered_emails(spark, n_rows), str(tmp_path), are_raw=True).count() == n_sampled
-    assert (tmp_path / "sample_data.csv").exists() == bool(n_sampled)
+    assert (tmp_path / "run-1/sample_data.csv").exists() == bool(n_sampled)
 
 
 def test_other_jobs_leave_an_earlier_export_alone(spark, small_dir, tmp_path):
-    preparation.sink_clean_csv(spark, small_dir, str(tmp_path))
-    with pytest.raises(AnalysisException, match="already exists"):
-        preparation.sink_clean_csv(spark, small_dir, str(tmp_path))
+    earlier = preparation.sink_clean_csv(spark, small_dir, str(tmp_path))
+    job.export_training_table(numbered_emails(spark, 2), str(tmp_path))
+    assert_matches_sql(earlier, duckdb_sql("training_table"), small_dir)
 
 
 def test_the_sample_is_even_and_independent_of_storage(spark, data_dir, tmp_path):

@@ -16,7 +16,9 @@ from mailscope.serving.strict_json import string_member
 from mailscope.sources.tables import read_table
 from tests import awkward
 from tests.awkward import PAYLOADS
-from tests.helpers import assert_matches_sql, assert_same_rows, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, evaluate, write_tables
+
+NESTING = ["[", "]", "0]", "0}", "}", "{}", ",", '{"email_text":', ',"email_text":', '"b"']
 
 
 def validated(spark, payloads):
@@ -46,9 +48,17 @@ def test_damaged_payloads_are_judged_like_a_strict_json_parser_would(spark):
         return text if isinstance(text, str) else None
 
     assert [row[:2] for row in validated(spark, payloads)] == [(payload, decoded(payload)) for payload in payloads]
-    for payload in filter(None, [*payloads, *(payload for payload, _, _ in PAYLOADS if "NaN" not in (payload or ""))]):
-        text = decoded(payload)
-        assert string_member(payload, "email_text") == (None if text is None else text.encode(errors="replace"))
+    payloads += [payload for payload, _, _ in PAYLOADS if payload and "NaN" not in payload]
+    payloads += [f'{{"email_text":"a","k":{"".join(rng.choices(NESTING, k=rng.randint(2, 7)))}}}' for _ in range(6000)]
+    expected = [text and text.encode(errors="replace").decode() for text in map(decoded, payloads)]
+    assert evaluate(spark, lambda payload: string_member(payload, "email_text"), payloads) == expected
+
+
+def test_long_strings_and_deep_brackets_are_read_across_their_parts(spark):
+    texts = ["x" * n + '📦"\\\n' * 20_000 for n in range(4)]
+    deep = ['[{"k":' * 3000 + "[0,0]" + closing for closing in ("}]" * 3000, "}]" * 2999 + "]}")]
+    payloads = [json.dumps({"email_text": text}) for text in texts] + [f'{{"k":{k},"email_text":"a"}}' for k in deep]
+    assert evaluate(spark, lambda payload: string_member(payload, "email_text"), payloads) == [*texts, "a", None]
 
 
 def test_payloads_of_any_length_and_depth_in_batch_and_stream(spark, tmp_path):
@@ -107,29 +117,18 @@ def test_verdicts_and_rejections_are_written_apart(spark, awkward_dir, tmp_path)
     scoring.score_messages(spark, awkward_dir, str(tmp_path))
 
     def members(outcome):
-        parts = tmp_path.glob(f"answers/outcome={outcome}/part-*")
+        parts = tmp_path.glob(f"run-1/answers/outcome={outcome}/part-*")
         return {tuple(json.loads(line)) for part in parts for line in part.read_text().splitlines()}
 
     assert members("accepted") == {("request_id", "label", "confidence", "is_phishing")}
     assert members("rejected") == {("request_id", "error")}
 
 
-def test_scoring_goes_on_after_a_stop_and_keeps_complete_answers(spark, awkward_dir, tmp_path):
-    scoring.score_messages(spark, awkward_dir, str(tmp_path))
-    (tmp_path / "answers" / "_SUCCESS").unlink()
-    for _ in range(2):
-        before = set(tmp_path.rglob("*"))
-        answers = scoring.score_messages(spark, awkward_dir, str(tmp_path))
-        assert_matches_sql(answers, duckdb_sql("score_messages"), awkward_dir)
-        assert before <= set(tmp_path.rglob("*"))
-    assert {path.name for path in tmp_path.iterdir()} == {"answers", "answers.attempt-2"}
-
-
 def test_rejected_payloads_are_quarantined(spark, awkward_dir, tmp_path):
     scoring.validate_messages(spark, awkward_dir, str(tmp_path))
-    quarantined = spark.read.parquet(f"{tmp_path}/requests/outcome=rejected").select("payload", "error").collect()
-    assert set(quarantined) >= {(payload, error) for payload, _, error in PAYLOADS if error}
-    assert spark.read.parquet(f"{tmp_path}/requests/outcome=accepted").where("error IS NOT NULL").isEmpty()
+    quarantined = spark.read.parquet(f"{tmp_path}/run-1/requests/outcome=rejected").select("payload", "error")
+    assert set(quarantined.collect()) >= {(payload, error) for payload, _, error in PAYLOADS if error}
+    assert spark.read.parquet(f"{tmp_path}/run-1/requests/outcome=accepted").where("error IS NOT NULL").isEmpty()
 
 
 def test_a_missing_model_stops_the_job_before_it_writes(spark, awkward_dir, tmp_path):
