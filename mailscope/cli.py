@@ -12,9 +12,11 @@ from mailscope.operators.phrases import CLOUD_STOP_WORDS
 from mailscope.plans import preparation as preparation_job
 from mailscope.plans import scoring as scoring_job
 from mailscope.plans import training as training_job
+from mailscope.plans import uploads as uploads_job
 from mailscope.queries import analysis, cleaning, preparation, scoring, streams, training, uploads
 from mailscope.session import get_session
 from mailscope.sources.exports import write_table
+from mailscope.sources.runs import Published
 from mailscope.sources.tables import stream_requests
 from mailscope.streaming.requests import ScoringStream
 
@@ -52,9 +54,8 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     roles, stop_words = (args.key, args.text_column, args.label_column), CLOUD_STOP_WORDS if args.clouds else None
     report = preparation_job.run(spark, args.location, args.output, *roles, stop_words)
     report.where(report.pos <= _SHOWN_PER_SECTION).orderBy("section", "pos").show(200, truncate=60)
-    folder = preparation_job.current_folder(spark, args.output)
-    spark.read.parquet(f"{folder}/dataset_summary").show(vertical=True, truncate=False)
-    print(f"Saved {folder}")
+    Published(spark, args.output).table("dataset_summary").show(vertical=True, truncate=False)
+    _outputs(spark, args)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,6 +67,19 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     answers = scoring_job.run(spark, args.requests, args.model, args.output)
     answers.groupBy("label", "error").count().show(truncate=False)
+    _outputs(spark, args)
+
+
+def _score_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
+    verdicts = uploads_job.score_folders(spark, args.uploads, args.model, args.output)
+    verdicts.groupBy("given_label", "label", "error").count().show(truncate=False)
+    _outputs(spark, args)
+
+
+def _outputs(spark: SparkSession, args: argparse.Namespace) -> None:
+    published = Published(spark, args.output)
+    for name in published.names():
+        print(f"{name:28} {published.path(name) or 'none'}")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +124,16 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("output")
     score.set_defaults(run=_score)
 
+    score_uploads = commands.add_parser("score-uploads", help="score the datasets of uploaded folders")
+    score_uploads.add_argument("uploads", help="Parquet with file_id, folder, file_name and content")
+    score_uploads.add_argument("model")
+    score_uploads.add_argument("output")
+    score_uploads.set_defaults(run=_score_uploads)
+
+    outputs = commands.add_parser("outputs", help="show where the current outputs of a location lie")
+    outputs.add_argument("output")
+    outputs.set_defaults(run=_outputs)
+
     watch = commands.add_parser("watch", help="answer requests as their files arrive, also across restarts")
     watch.add_argument("requests", help="folder of Parquet files, or of JSON lines if its name ends in .jsonl")
     watch.add_argument("model")

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.functions.labels import is_one_of
+from mailscope.functions.labels import is_one_of, normalize_label
 from mailscope.operators.corpus import clean_emails
 from mailscope.operators.ranking import top_rows
 from mailscope.operators.roles import LABEL_NAMES, TEXT_NAMES
+from mailscope.sources.cells import NUMBER, TEXT, ColumnChoice, all_columns, inferred_kind
 from mailscope.sources.datasets import CANDIDATES
-from mailscope.sources.decoders import NUMBER, TEXT
 from mailscope.sources.scratch import materialize
-from mailscope.sources.uploads import DecodedFiles, decode_files, inferred_kind
+from mailscope.sources.uploads import DecodedFiles, decode_files
 
 
 def preference(file_name: Column) -> Column:
@@ -26,22 +26,21 @@ def preference(file_name: Column) -> Column:
     return F.array_position(F.lit(list(CANDIDATES)), file_name)
 
 
-def decode_candidates(
-    uploads: DataFrame, names: Sequence[str] = CANDIDATES, with_records: bool = True
-) -> DecodedFiles:
-    """Decode the uploaded files that have exactly one of ``names``."""
-    return decode_files(uploads.where(F.col("file_name").isin(*names)), with_records)
+def role_columns(header: Column) -> Column:
+    """Whether each column may be the text or the label. If both roles are named, no other column can be."""
+    are_named = [F.exists(header, lambda name: is_one_of(name, known)) for known in (TEXT_NAMES, LABEL_NAMES)]
+    named = F.transform(header, lambda name: is_one_of(name, [*TEXT_NAMES, *LABEL_NAMES]))
+    return F.when(are_named[0] & are_named[1], named).otherwise(all_columns(header))
 
 
-def decode_datasets(uploads: DataFrame) -> DecodedFiles:
-    """Decode the candidates for their text and label. A file that names both keeps the cells of those two alone."""
-    return decode_files(uploads.where(F.col("file_name").isin(*CANDIDATES)), role_names=(TEXT_NAMES, LABEL_NAMES))
+def decode_datasets(uploads: DataFrame, needed: ColumnChoice = role_columns) -> DecodedFiles:
+    """Decode each folder's candidates in the order of trial, and none after its first readable one."""
+    return decode_files(uploads, CANDIDATES, needed, first_readable=True)
 
 
 def choose_files(decoded: DecodedFiles) -> DataFrame:
-    """Each folder's first readable candidate."""
-    readable = decoded.files.where(F.col("error").isNull())
-    return top_rows(readable, 1, [preference(F.col("file_name")), "file_id"], by=["folder"]).drop("rank", "error")
+    """Each folder's first readable candidate. Of several with one name, that with the lowest id counts."""
+    return top_rows(decoded.readable(), 1, [preference(F.col("file_name")), "file_id"], by=["folder"]).drop("rank")
 
 
 def load_outcomes(uploads: DataFrame, decoded: DecodedFiles) -> DataFrame:
@@ -84,23 +83,40 @@ def folder_corpus(bound: DataFrame, records: DataFrame) -> DataFrame:
     Pass a stored ``bound``: Spark then broadcasts it while it is small, and otherwise splits the records
     of a very large file between tasks.
     """
-    usable = bound.where(F.col("text_at").isNotNull() & F.col("label_at").isNotNull())
-    raw = records.select("file_id", "record_no", "cells").join(usable, "file_id").select(
+    return clean_emails(_raw_rows(bound.where(F.col("label_at").isNotNull()), records).drop("label_at"))
+
+
+def folder_messages(bound: DataFrame, records: DataFrame) -> DataFrame:
+    """The raw ``email_text`` of each record of the files that have a text column.
+
+    ``given_label`` is the record's class, or null if its file has no label column.
+    """
+    given_label = F.when(F.col("label_at").isNotNull(), normalize_label(F.col("label"))).alias("given_label")
+    record_no, text = F.col("row_id").alias("record_no"), F.col("text").alias("email_text")
+    return _raw_rows(bound, records).select("folder", record_no, "file_name", given_label, text)
+
+
+def bound_files(decoded: DecodedFiles) -> DataFrame:
+    """Each folder's chosen file with its roles, as a stored table."""
+    return materialize(bind_roles(choose_files(decoded), decoded.records), "bound-files")
+
+
+def uploaded_corpus(uploads: DataFrame) -> DataFrame:
+    """The whole way from uploaded files to their :func:`folder_corpus`."""
+    decoded = decode_datasets(uploads)
+    return folder_corpus(bound_files(decoded), decoded.records)
+
+
+def _raw_rows(bound: DataFrame, records: DataFrame) -> DataFrame:
+    return records.select("file_id", "record_no", "cells").join(bound.dropna(subset="text_at"), "file_id").select(
         "folder",
         "file_name",
         "n_rows",
+        "label_at",
         F.col("record_no").alias("row_id"),
         F.get("cells", "text_at").alias("text"),
         F.get("cells", "label_at").alias("label"),
     )
-    return clean_emails(raw)
-
-
-def uploaded_corpus(uploads: DataFrame) -> DataFrame:
-    """The whole way from uploaded files to their :func:`folder_corpus`."""
-    decoded = decode_datasets(uploads)
-    bound = materialize(bind_roles(choose_files(decoded), decoded.records), "bound-files")
-    return folder_corpus(bound, decoded.records)
 
 
 def _infer_kinds(records: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Loading and preparing every uploaded dataset folder. A damaged file is reported and stops nothing."""
+"""Loading, preparing and scoring every uploaded dataset folder. A damaged file is reported and stops nothing.
+
+Each job publishes a run at its ``output``, with the reason for each file that it tried in vain in ``unreadable_files``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.operators import folders, summaries
@@ -12,75 +15,123 @@ from mailscope.operators.corpus import SAMPLE_SIZE, draw_order
 from mailscope.operators.ranking import top_rows
 from mailscope.operators.skew import salted_lookup
 from mailscope.operators.words import NO_WORDS
+from mailscope.plans.scoring import load_scorer, model_locations
+from mailscope.serving import verdicts
 from mailscope.session import side_by_side
-from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, write_csv, write_once, write_table
+from mailscope.sources.cells import no_columns
+from mailscope.sources.exports import SAMPLE_FILE, TRAINING_FILE, write_by_outcome, write_csv, write_table
+from mailscope.sources.runs import Run, list_files, new_run
 from mailscope.sources.scratch import materialize
+from mailscope.sources.tables import read_uploads
+from mailscope.sources.uploads import DecodedFiles, decode_files
 
 UNREADABLE_FILES = "unreadable_files"
+UNLOADED_FOLDERS = "unloaded_folders"
+FAILED_FOLDERS = "failed_folders"
+FOLDER_OUTCOMES = "folder_outcomes"
+UNSCORED_FOLDERS = "unscored_folders"
+VERDICTS = "verdicts"
+
+_VERDICT_SCHEMA = (
+    "folder string, record_no long, file_name string, given_label long, "
+    "label string, confidence double, is_phishing boolean, error string"
+)
 
 
 def scan_files(uploads: DataFrame, names: Sequence[str], output: str) -> DataFrame:
-    """The cells of all uploaded files with one of ``names``. Unreadable ones go to ``unreadable_files``."""
-    decoded = folders.decode_candidates(uploads, names)
-    write_table(decoded.unreadable(), output, UNREADABLE_FILES)
-    return decoded.cells()
+    """The cells of all readable uploaded files with one of ``names``."""
+    with new_run(uploads.sparkSession, output, "scan uploads", [UNREADABLE_FILES]) as run:
+        decoded = decode_files(uploads, names)
+        run.write(write_table, decoded.unreadable(), UNREADABLE_FILES)
+        return decoded.cells()
 
 
 def load_folders(uploads: DataFrame, output: str) -> DataFrame:
-    """Find the file that each folder loads.
-
-    Writes ``unreadable_files``, and in ``unloaded_folders`` the files of each folder where nothing loads.
-    """
-    decoded = folders.decode_candidates(uploads, with_records=False)
-    readable = decoded.files.where(F.col("error").isNull()).groupBy("folder").count()
-    matched = salted_lookup(uploads.select("folder", "file_name"), readable, ["folder"], "file_name", "left")
-    unloaded = matched.where(F.col("count").isNull()).drop("count")
-    side_by_side(
-        uploads.sparkSession,
-        lambda: write_table(decoded.unreadable(), output, UNREADABLE_FILES),
-        lambda: write_table(unloaded, output, "unloaded_folders"),
-    )
-    return folders.load_outcomes(uploads, decoded)
-
-
-def prepare_folders(uploads: DataFrame, output: str) -> DataFrame:
-    """Prepare all folders and return each one's outcome.
+    """Find the file that each folder loads. ``unloaded_folders`` lists the files of those where nothing does."""
+    with new_run(uploads.sparkSession, output, "load uploads", [UNREADABLE_FILES, UNLOADED_FOLDERS]) as run:
+        decoded = folders.decode_datasets(uploads, no_columns)
+        readable = decoded.readable().groupBy("folder").count()
+        matched = salted_lookup(uploads.select("folder", "file_name"), readable, ["folder"], "file_name", "left")
+        side_by_side(
+            uploads.sparkSession,
+            lambda: run.write(write_table, decoded.unreadable(), UNREADABLE_FILES),
+            lambda: run.write(write_table, matched.where(F.col("count").isNull()).drop("count"), UNLOADED_FOLDERS),
+        )
+        return folders.load_outcomes(uploads, decoded)
+
+
+def prepare_folders(spark: SparkSession, uploads_path: str, output: str) -> DataFrame:
+    """Prepare all folders of a table of uploads, and return each one's outcome.
 
     The training rows and the samples are one CSV export each, with a ``folder`` column: a folder of files
     per upload would mean millions of tiny files. ``failed_folders`` says what went wrong with the rest.
 
-    A job that stopped can be run again on the same output; see :func:`write_once`.
+    A run on the same files keeps the outputs that are complete already.
+    """
+    names = TRAINING_FILE, SAMPLE_FILE, FOLDER_OUTCOMES, FAILED_FOLDERS, UNREADABLE_FILES
+    with new_run(spark, output, "prepare uploads", names, list_files(spark, uploads_path)) as run:
+        if not run.has(*names):
+            decoded, bound, statuses = _open_folders(read_uploads(spark, uploads_path))
+            corpus = folders.folder_corpus(bound, decoded.records)
+            side_by_side(
+                spark,
+                lambda: _export_rows(materialize(corpus, "corpus"), statuses, run),
+                lambda: run.write(write_table, _reasons(statuses.where(F.col("status") != "ok")), FAILED_FOLDERS),
+                lambda: run.write(write_table, decoded.unreadable(), UNREADABLE_FILES),
+            )
+        return spark.read.parquet(run.path(FOLDER_OUTCOMES))
+
+
+def score_folders(spark: SparkSession, uploads_path: str, model_dir: str, output: str) -> DataFrame:
+    """Give every record of every folder's dataset a verdict or an error, and return them as written.
+
+    A dataset needs no label column. If it has one, its class is shown as ``given_label`` and plays no part in the
+    verdict. ``unscored_folders`` lists those without a readable file or a text column.
+
+    A run on other files or with another model publishes its own verdicts. One on the same keeps what is complete.
     """
+    inputs = list_files(spark, uploads_path, *model_locations(spark, model_dir))
+    scorer, names = load_scorer(spark, model_dir), (VERDICTS, UNSCORED_FOLDERS, UNREADABLE_FILES)
+    with new_run(spark, output, "score uploads", names, inputs, model_dir=model_dir, model_id=scorer.model_id) as run:
+        if not run.has(*names):
+            decoded, bound, statuses = _open_folders(read_uploads(spark, uploads_path))
+            scored = verdicts.score_texts(folders.folder_messages(bound, decoded.records), scorer)
+            side_by_side(
+                spark,
+                lambda: run.write(write_by_outcome, verdicts.with_verdict(scored).drop("score"), VERDICTS),
+                lambda: run.write(write_table, _reasons(statuses.where(F.col("text_at").isNull())), UNSCORED_FOLDERS),
+                lambda: run.write(write_table, decoded.unreadable(), UNREADABLE_FILES),
+            )
+        return spark.read.schema(_VERDICT_SCHEMA).parquet(run.path(VERDICTS)).drop("outcome")
+
+
+def _open_folders(uploads: DataFrame) -> tuple[DecodedFiles, DataFrame, DataFrame]:
+    """The decoded candidates, the chosen files with their roles, and the latter for all folders with a ``status``."""
     decoded = folders.decode_datasets(uploads)
-    bound = materialize(folders.bind_roles(folders.choose_files(decoded), decoded.records), "bound-files")
+    bound = folders.bound_files(decoded)
     status = (
         F.when(F.col("file_name").isNull(), "no_file")
         .when(F.col("text_at").isNull(), "no_text_column")
         .when(F.col("label_at").isNull(), "no_label_column")
         .otherwise("ok")
     )
-    statuses = uploads.select("folder").distinct().join(bound, "folder", "left").withColumn("status", status)
-    failed = statuses.where(F.col("status") != "ok")
-    failed = failed.select("folder", "status", "file_name", F.col("header").alias("columns"))
-    outcomes, *_ = side_by_side(
-        uploads.sparkSession,
-        lambda: _export_rows(materialize(folders.folder_corpus(bound, decoded.records), "corpus"), statuses, output),
-        lambda: write_once(write_table, failed, output, "failed_folders"),
-        lambda: write_once(write_table, decoded.unreadable(), output, UNREADABLE_FILES),
-    )
-    return outcomes
+    all_folders = uploads.select("folder").distinct().join(bound, "folder", "left")
+    return decoded, bound, all_folders.withColumn("status", status)
 
 
-def _export_rows(corpus: DataFrame, statuses: DataFrame, output: str) -> DataFrame:
-    """Write the training rows and the samples, and meanwhile work out each folder's outcome."""
+def _reasons(statuses: DataFrame) -> DataFrame:
+    return statuses.select("folder", "status", "file_name", F.col("header").alias("columns"))
+
+
+def _export_rows(corpus: DataFrame, statuses: DataFrame, run: Run) -> None:
+    """Write the training rows, the samples and each folder's outcome."""
     samples = top_rows(corpus.where(F.col("n_rows") > SAMPLE_SIZE), SAMPLE_SIZE, draw_order(), by=["folder"])
-    outcomes, *_ = side_by_side(
+    side_by_side(
         corpus.sparkSession,
-        lambda: materialize(_outcomes(corpus, statuses), "outcomes"),
-        lambda: write_once(write_csv, corpus.select("folder", "text", "label"), output, TRAINING_FILE),
-        lambda: write_once(write_csv, samples.select("folder", "text", "label"), output, SAMPLE_FILE),
+        lambda: run.write(write_table, _outcomes(corpus, statuses), FOLDER_OUTCOMES),
+        lambda: run.write(write_csv, corpus.select("folder", "text", "label"), TRAINING_FILE),
+        lambda: run.write(write_csv, samples.select("folder", "text", "label"), SAMPLE_FILE),
     )
-    return outcomes
 
 
 def _outcomes(corpus: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading and preparing uploaded dataset folders."""
+"""Reading, preparing and scoring uploaded dataset folders."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from mailscope.functions.labels import CLASSES
 from mailscope.operators import folders, summaries, words
 from mailscope.plans import uploads
 from mailscope.queries import _inputs
+from mailscope.sources.tables import table_path
 
 _CELL_KEY = ("file_id", "record_no", "column_no")
 _TYPED_CELL = ("column_name", "text_value", "number_value", "bool_value")
@@ -48,7 +49,13 @@ def bind_file_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_dataset_folders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the preparation job on every uploaded folder, and return each one's outcome."""
-    return uploads.prepare_folders(_inputs.uploads(spark, data_dir), _inputs.output_folder(spark, output))
+    return uploads.prepare_folders(spark, table_path(data_dir, "dataset_files"), _inputs.output_folder(spark, output))
+
+
+def score_dataset_folders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score every message of every uploaded dataset with the current model, whether it is labelled or not."""
+    uploads_path = table_path(data_dir, "dataset_files")
+    return uploads.score_folders(spark, uploads_path, model_dir=data_dir, output=_inputs.output_folder(spark, output))
 
 
 def folder_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.numeric import reported_confidence
+from mailscope.functions.text import clean_scoring_text, is_blank
 from mailscope.models.scorer import Scorer
 from mailscope.models.store import in_force_at
-from mailscope.serving.requests import accepted, distinct_messages, to_messages
+from mailscope.serving.requests import EMPTY_TEXT, accepted, distinct_messages, to_messages
 
 ANSWER_SCHEMA = "request_id long, label string, confidence double, is_phishing boolean, error string"
 
@@ -31,8 +32,14 @@ def with_verdict(scored: DataFrame) -> DataFrame:
 
 def score_requests(requests: DataFrame, scorer: Scorer) -> DataFrame:
     """Replace each payload by either a ``score`` or an ``error``."""
-    scored = scorer.score(to_messages(requests)).drop("text", "model_id")
-    return scored.withColumn("score", F.when(F.col("error").isNull(), F.col("score")))
+    return _score_or_error(to_messages(requests), scorer)
+
+
+def score_texts(messages: DataFrame, scorer: Scorer) -> DataFrame:
+    """Replace each raw ``email_text`` by what a request with that text would get. A null text counts as empty."""
+    raw = F.coalesce("email_text", F.lit(""))
+    checked = messages.withColumns({"error": F.when(is_blank(raw), EMPTY_TEXT), "text": clean_scoring_text(raw)})
+    return _score_or_error(checked.drop("email_text"), scorer)
 
 
 def once_each(scored: DataFrame) -> DataFrame:
@@ -86,3 +93,8 @@ def explain_verdicts(requests: DataFrame, scorer: Scorer, n: int = 3) -> DataFra
         )
         .dropDuplicates(["request_id", "rank", "term"])
     )
+
+
+def _score_or_error(messages: DataFrame, scorer: Scorer) -> DataFrame:
+    scored = scorer.score(messages).drop("text", "model_id")
+    return scored.withColumn("score", F.when(F.col("error").isNull(), F.col("score")))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.labels import parse_number
 from mailscope.sources import delimited, paths
-from mailscope.sources.decoders import BOOLEAN, NUMBER, UnreadableError
+from mailscope.sources.cells import BOOLEAN, LONG_RECORD, NO_HEADER, NUMBER, UnreadableError, inferred_kind
 from mailscope.sources.scratch import materialize
-from mailscope.sources.uploads import decode_files, inferred_kind
+from mailscope.sources.uploads import decode_files
 
 log = logging.getLogger(__name__)
 
@@ -91,18 +91,13 @@ def _read_parquet(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]
 
 
 def _workbook_records(spark: SparkSession, path: str) -> DataFrame:
-    workbooks = spark.read.format("binaryFile").load(path)
-    decoded = decode_files(
-        workbooks.select(
-            F.monotonically_increasing_id().alias("file_id"),
-            F.col("path").alias("folder"),
-            F.lit(path).alias("file_name"),
-            "content",
-        )
-    )
+    name, workbooks = "dataset.xlsx", spark.read.format("binaryFile").load(path)
+    files = workbooks.withColumns({"file_id": F.monotonically_increasing_id(), "file_name": F.lit(name)})
+    decoded = decode_files(files.withColumnRenamed("path", "folder"), [name])
     headers = decoded.files.select("file_id", F.lit(0).alias("record_no"), F.col("header").alias("cells"), "error")
-    names = decoded.files.select("file_id", F.col("folder").alias("file"), F.lit(0).alias("block"))
-    return headers.unionByName(decoded.records, allowMissingColumns=True).join(names, "file_id")
+    places = decoded.files.select("file_id", F.col("folder").alias("file"), F.lit(0).alias("block"), "header")
+    records = headers.unionByName(decoded.records, allowMissingColumns=True).join(places, "file_id")
+    return records.withColumn("cells", F.slice("cells", 1, F.array_size("header"))).drop("header")
 
 
 def _to_columns(records: DataFrame) -> tuple[list[str], DataFrame]:
@@ -117,11 +112,11 @@ def _to_columns(records: DataFrame) -> tuple[list[str], DataFrame]:
     if error:
         raise UnreadableError(error)
     if names is None:
-        raise UnreadableError("there is no header")
+        raise UnreadableError(NO_HEADER)
     if names != other_names:
         raise UnreadableError("its files have different headers")
     if widest > len(names):
-        raise UnreadableError("a record is longer than the header")
+        raise UnreadableError(LONG_RECORD)
     cells = [F.nullif(F.get("cells", position), F.lit("")) for position in range(len(names))]
     return [name or "" for name in names], records.where(~is_header).select("file", "block", "record_no", *cells)
 

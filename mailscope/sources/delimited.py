@@ -13,12 +13,16 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailscope.sources import decoders
+from mailscope.sources import line_blocks
+from mailscope.sources.cells import NOT_UTF8, OPEN_QUOTE, SEPARATORS, UnreadableError, map_to_rows
 from mailscope.sources.scratch import materialize
-from mailscope.sources.uploads import map_to_rows
+
+# The helpers travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(line_blocks)
 
 _PLACE = {"file": pa.string(), "block": pa.int64()}
 _BLOCK_ENDS = pa.struct({**_PLACE, "from_outside": pa.bool_(), "from_inside": pa.bool_()})
@@ -45,7 +49,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").cast("binary").alias("line"),
     )
     header = lines.where(~F.col("line").isin(b"", b"\r")).first()
-    separator = decoders.SEPARATORS[decoders.choose_separator(path, header.line.decode("latin-1") if header else "")]
+    is_tabbed = header and not path.endswith(".csv") and b"\t" in header.line and b"," not in header.line
+    separator = SEPARATORS["tab" if is_tabbed else "comma"]
     flipping_blocks = _flipping_blocks(lines, separator)
     pieces = materialize(_parse_blocks(lines, separator, flipping_blocks), "records")
     is_cut = F.col("starts_inside") | F.col("ends_inside")
@@ -62,8 +67,8 @@ def _flipping_blocks(lines: DataFrame, separator: str) -> dict[str, list[int]]:
     """
 
     def block_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for place, chunks in decoders.lines_by_block(batches):
-            yield *place, *decoders.quote_state_after(chunks, separator)
+        for place, chunks in line_blocks.lines_by_block(batches):
+            yield *place, *line_blocks.quote_state_after(chunks, separator)
 
     with_quotes = lines.where(F.contains("line", F.lit(b'"')))
     flipping = defaultdict(list)
@@ -72,7 +77,7 @@ def _flipping_blocks(lines: DataFrame, separator: str) -> dict[str, list[int]]:
         if ends_inside[starts_inside] != starts_inside:
             flipping[file].append(block)
     if any(len(blocks) % 2 for blocks in flipping.values()):
-        raise decoders.UnreadableError("a quote is not closed")
+        raise UnreadableError(OPEN_QUOTE)
     return dict(flipping)
 
 
@@ -80,14 +85,14 @@ def _parse_blocks(lines: DataFrame, separator: str, flipping_blocks: dict[str, l
     flipping = lines.sparkSession.sparkContext.broadcast(flipping_blocks)
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for (file, block), chunks in decoders.lines_by_block(batches):
+        for (file, block), chunks in line_blocks.lines_by_block(batches):
             starts_inside = bisect_left(flipping.value.get(file, ()), block) % 2 == 1
             texts = ((b"\n".join(chunk) + b"\n").decode() for chunk in chunks)
             try:
-                for number, (cells, is_open) in enumerate(decoders.split_records(texts, separator, starts_inside)):
+                for number, (cells, is_open) in enumerate(line_blocks.split_records(texts, separator, starts_inside)):
                     yield file, block, number, cells, starts_inside and number == 0, is_open, None
             except UnicodeDecodeError:
-                yield file, block, -1, [], False, False, "it is not UTF-8"
+                yield file, block, -1, [], False, False, NOT_UTF8
 
     return map_to_rows(lines, pieces, _PIECES)
 

@@ -59,6 +59,11 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return _lines_as_requests(spark.read.text(path))
 
 
+def read_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of uploaded files."""
+    return read_parquet(spark, path, SCHEMAS["dataset_files"])
+
+
 def stream_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_requests`, as a stream of the files that arrive in a folder."""
     if folder.endswith(".jsonl"):

@@ -1,63 +1,58 @@
-"""Decoding a table of files, each with its own format and header, into one table of records."""
+"""Decoding a table of files, each with its own format and header, into one table of records.
+
+A file is one row, so one task has to cut it into blocks. The blocks of a large file are then dealt out, and any task
+can turn one into records. Small files are never shuffled for that.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from mailscope.functions.labels import is_number, is_one_of
-from mailscope.sources import decoders
-from mailscope.sources.decoders import BOOLEAN, NUMBER, TEXT
-from mailscope.sources.scratch import materialize
-
-# The decoders travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(decoders)
-
-# Record 0 of a file describes the file. The others repeat its header, which Parquet stores only once.
-_COMMON = pa.struct(
-    {
-        "file_id": pa.int64(),
-        "record_no": pa.int64(),
-        "header": pa.list_(pa.string()),
-        "separator": pa.string(),
-        "folder": pa.string(),
-        "file_name": pa.string(),
-        "n_rows": pa.int64(),
-        "error": pa.string(),
-    }
-)
-_RECORDS = "array<struct<cells: array<string>, kinds: string>>"
-_ROWS_PER_BATCH = 4096
+
+from mailscope.sources import paths, unpacking, uploaded_parquet, uploaded_text, uploaded_workbooks
+from mailscope.sources.cells import BOOLEAN, NO_CONTENT, NO_HEADER, NUMBER, TEXT, ColumnChoice, all_columns
+from mailscope.sources.scratch import materialize, scratch_path
+
+# The helpers travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(unpacking)
+
+LARGE_FILE_BYTES = 1 << 20
+
+_FORMATS = {".xlsx": uploaded_workbooks, ".parquet": uploaded_parquet}
+_STAGED = "file_id long, folder string, file_name string, is_lost boolean, content binary, turn int, size string"
 
 
 @dataclass(frozen=True)
 class DecodedFiles:
     """What a table of files holds.
 
-    ``files`` has a row per file: ``file_id, folder, file_name, header, declared_kinds, separator, n_rows``
-    and ``error``, which says why it is unreadable. ``records`` has a row per data record of the readable
-    files: ``file_id, record_no, header, separator, kinds, cells``.
+    ``files`` has a row per decoded file: ``file_id, folder, file_name, header, declared_kinds, separator, n_rows`` and
+    ``error``, which says why it is unreadable. ``records`` has ``file_id, record_no, kinds, cells`` of each data
+    record, also of those before the damage in an unreadable file.
     """
 
     files: DataFrame
     records: DataFrame
 
+    def readable(self) -> DataFrame:
+        """The files that were read to their end."""
+        return self.files.where(F.col("error").isNull()).drop("error")
+
     def unreadable(self) -> DataFrame:
-        """The files that gave no records, with the reason."""
+        """The other files, with the reason."""
         return self.files.where(F.col("error").isNotNull()).select("file_id", "folder", "file_name", "error")
 
     def cells(self) -> DataFrame:
-        """One row per file, record and header column, with the cell as ``field`` and as a typed value."""
+        """One row per readable file, record and header column, with the cell as ``field`` and as a typed value."""
         field, kind = F.get("cells", "position"), F.substring("kinds", F.col("position") + 1, 1)
-        return self.records.select("*", F.posexplode("header").alias("position", "column_name")).select(
+        records = self.records.join(self.readable(), "file_id")
+        return records.select("*", F.posexplode("header").alias("position", "column_name")).select(
             "file_id",
             "record_no",
             (F.col("position") + 1).alias("column_no"),
@@ -69,82 +64,61 @@ class DecodedFiles:
             F.when(kind == BOOLEAN, field.try_cast("boolean")).alias("bool_value"),
         )
 
+    def __add__(self, other: DecodedFiles) -> DecodedFiles:
+        return DecodedFiles(self.files.unionByName(other.files), self.records.unionByName(other.records))
+
 
 def decode_files(
-    files: DataFrame, with_records: bool = True, role_names: Sequence[Sequence[str]] = ()
+    uploads: DataFrame, names: Sequence[str], needed: ColumnChoice = all_columns, first_readable: bool = False
 ) -> DecodedFiles:
-    """Decode ``file_id, folder, file_name, content`` once; the name's suffix tells the format.
+    """Decode those of ``file_id, folder, file_name, content`` that have one of ``names``. A suffix tells the format.
 
-    The records are stored as Parquet, so that all later work on a large file is shared between tasks.
-    ``role_names`` is as in :func:`decoders.decode`.
+    The names take turns. With ``first_readable``, each turn is only for the folders that no earlier name has given a
+    readable file. The files are first stored by name and size, so that every turn reads only its own.
     """
-
-    def parts_of(file: dict) -> Iterator[tuple[dict, decoders.Chunk]]:
-        """What some records have in common, with the number of the first, and their cells and kinds."""
-        content, no_cells = file.pop("content"), pa.nulls(1, pa.list_(pa.string()))
-        try:
-            (names, kinds), chunks, n_rows, separator = decoders.decode(file["file_name"], content, role_names)
-        except MemoryError:
-            raise
-        except Exception as failure:
-            # Damaged bytes surface as errors of many types, from zip, zlib, XML, Arrow and the codecs.
-            error = f"{type(failure).__name__}: {failure}"
-            yield {**file, "record_no": 0, "error": error}, (no_cells, pa.nulls(1, pa.string()))
-            return
-        shared = {"file_id": file["file_id"], "header": [name or "" for name in names], "separator": separator}
-        yield {**file, **shared, "record_no": 0, "n_rows": n_rows}, (no_cells, pa.array([kinds], pa.string()))
-        record_no = 1
-        for cells, kinds in chunks if with_records else ():
-            yield {**shared, "record_no": record_no}, (cells, kinds)
-            record_no += len(cells)
-
-    def as_batch(parts: list[tuple[dict, decoders.Chunk]]) -> pa.RecordBatch:
-        common, chunks = zip(*parts)
-        offsets = np.cumsum([0, *(len(cells) for cells, _ in chunks)], dtype=np.int32)
-        records = pa.StructArray.from_arrays(list(map(pa.concat_arrays, zip(*chunks))), ["cells", "kinds"])
-        batch = pa.RecordBatch.from_struct_array(pa.array(common, _COMMON))
-        return batch.append_column("records", pa.ListArray.from_arrays(offsets, records))
-
-    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, n_records = [], 0
-        for file in (file for batch in batches for file in batch.to_struct_array()):
-            for common, chunk in parts_of(file.as_py()):
-                parts.append((common, chunk))
-                if (n_records := n_records + len(chunk[0])) >= _ROWS_PER_BATCH:
-                    yield as_batch(parts)
-                    parts, n_records = [], 0
-        if parts:
-            yield as_batch(parts)
-
-    schema = f"{from_arrow_schema(pa.schema(_COMMON)).toDDL()}, records {_RECORDS}"
-    parts = files.select("file_id", "folder", "file_name", "content").mapInArrow(decode_batches, schema)
-    rows = parts.select(*_COMMON.names, F.posexplode("records").alias("place", "record"))
-    rows = rows.withColumn("record_no", F.col("record_no") + F.col("place")).select(*_COMMON.names, "record.*")
-    decoded = materialize(rows, "records")
-    describes_file = F.col("record_no") == 0
-    return DecodedFiles(
-        files=decoded.where(describes_file).drop("record_no", "cells").withColumnRenamed("kinds", "declared_kinds"),
-        records=decoded.where(~describes_file).drop("folder", "file_name", "n_rows", "error"),
-    )
-
-
-def map_to_rows(
-    inputs: DataFrame, rows_of: Callable[[Iterable[pa.RecordBatch]], Iterator], row_type: pa.StructType
-) -> DataFrame:
-    """``mapInArrow`` for a function that yields single rows, which leave the task in bounded batches."""
-
-    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = rows_of(batches)
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
-
-    return inputs.mapInArrow(in_batches, from_arrow_schema(pa.schema(row_type)))
-
-
-def inferred_kind(cell: Column) -> Column:
-    """An aggregate that gives the kind of a column from its cells. A column without values is text."""
-    return (
-        F.when(F.bool_and(is_number(cell)), NUMBER)
-        .when(F.bool_and(is_one_of(cell, ["true", "false"])), BOOLEAN)
-        .otherwise(TEXT)
+    spark, path = uploads.sparkSession, scratch_path(uploads.sparkSession, "uploads")
+    turn = F.array_position(F.lit(list(names)), F.col("file_name")) - 1
+    size = F.when(F.octet_length("content") > LARGE_FILE_BYTES, "large").otherwise("small")
+    files = uploads.select("file_id", "folder", "file_name", F.col("content").isNull().alias("is_lost"), "content")
+    files = files.where(F.col("file_name").isin(*names)).withColumns({"turn": turn, "size": size})
+    files.write.parquet(path, partitionBy=["turn", "size"])
+
+    staged, decoded = spark.read.schema(_STAGED).parquet(path), None
+    for turn, name in enumerate(names):
+        sizes = [folder.removeprefix("size=") for folder in paths.list_names(spark, f"{path}/turn={turn}")]
+        files = staged.where(F.col("turn") == turn)
+        if decoded and first_readable:
+            files = files.join(decoded.readable().select("folder"), "folder", "left_anti")
+        if sizes:
+            more = _decode(files, name, sizes, needed)
+            decoded = decoded + more if decoded else more
+    return decoded or _decode(staged, names[0], ["small"], needed)
+
+
+def _decode(files: DataFrame, name: str, sizes: list[str], needed: ColumnChoice) -> DecodedFiles:
+    file_format = _FORMATS.get(posixpath.splitext(name)[1], uploaded_text)
+    n_tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def blocks_of(size: str) -> DataFrame:
+        blocks = file_format.to_blocks(files.where((F.col("size") == size) & ~F.col("is_lost")), needed)
+        return blocks.repartition(n_tasks) if size == "large" else blocks
+
+    def given(column: str) -> Column:
+        return F.col(column) if column in records.columns else F.lit(None).cast("string")
+
+    records = file_format.to_records(reduce(DataFrame.unionByName, map(blocks_of, sizes)))
+    head = F.struct(
+        F.transform("cells", lambda cell: F.coalesce(cell, F.lit(""))).alias("header"),
+        F.when(F.lit(file_format is uploaded_parquet), given("kinds")).alias("declared_kinds"),
+        given("separator").alias("separator"),
     )
+    head, kinds = F.when(F.col("record_no") == 0, head).alias("head"), given("kinds").alias("kinds")
+    records = materialize(records.select("file_id", "record_no", kinds, "cells", head, "error"), "records")
+
+    names = files.select("file_id", F.struct("folder", "file_name", "is_lost").alias("file"))
+    facts = names.unionByName(records.drop("kinds", "cells"), allowMissingColumns=True).groupBy("file_id")
+    facts = facts.agg(*(F.max(column).alias(column) for column in ("file", "head", "record_no", "error")))
+    error = F.coalesce("error", F.when(F.col("file.is_lost"), NO_CONTENT).when(F.col("head").isNull(), NO_HEADER))
+    outcome = F.when(error.isNull(), F.col("record_no")).alias("n_rows"), error.alias("error")
+    described = materialize(facts.select("file_id", "file.folder", "file.file_name", "head.*", *outcome), "files")
+    return DecodedFiles(described, records.where(F.col("record_no") > 0).drop("head", "error"))

@@ -15,9 +15,17 @@ def test_from_a_csv_file_to_verdicts(spark, tmp_path, capsys):
     assert "claim, prize" in capsys.readouterr().out
     main(["train", str(tmp_path), f"{tmp_path}/out"], spark)
     main(["score", f"{tmp_path}/predict_requests.parquet", f"{tmp_path}/out/model", f"{tmp_path}/out"], spark)
-    answers = spark.read.json(f"{tmp_path}/out/answers").orderBy("request_id")
+    capsys.readouterr()
+    main(["outputs", f"{tmp_path}/out"], spark)
+    current = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    assert current["sample_data.csv"] == "none" and current["top_words"] == f"{tmp_path}/out/run-1/top_words"
+    answers = spark.read.json(current["answers"]).orderBy("request_id")
     assert [row.label or row.error for row in answers.collect()] == ["phishing", "safe", "Empty email text"]
 
+    write_tables(tmp_path, dataset_files=[dict(file_id=1, folder="a", file_name="dataset", content=b"body\nprize")])
+    main(["score-uploads", f"{tmp_path}/dataset_files.parquet", f"{tmp_path}/out/model", f"{tmp_path}/out"], spark)
+    assert "|phishing|" in capsys.readouterr().out
+
 
 def test_watching_a_folder_answers_each_request_once(spark, awkward_dir, tmp_path):
     inbox = tmp_path / "inbox.jsonl"
@@ -36,4 +44,4 @@ def test_listing_and_running_queries(spark, small_dir, tmp_path, capsys):
     main(["query", "top_words", small_dir, "--output", str(tmp_path)], spark)
     assert spark.read.parquet(f"{tmp_path}/top_words").count() == 20
     main(["query", "sample_rows", small_dir, "--output", str(tmp_path)], spark)
-    assert (tmp_path / "sample_data.csv").exists()
+    assert (tmp_path / "run-1/sample_data.csv").exists()

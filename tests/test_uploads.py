@@ -1,6 +1,7 @@
 """Uploaded dataset folders. All files here, the damaged ones included, are made up."""
 
 import io
+import json
 import random
 import zipfile
 from collections import defaultdict
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from mailscope.operators import folders
 from mailscope.queries import streams, uploads
 from mailscope.queries.sql import duckdb_sql
+from mailscope.sources.runs import Published
 from tests import awkward
 from tests.files import parquet_bytes, random_delimited, read_delimited, workbook_bytes
 from tests.helpers import SCHEMAS, assert_same_rows, run_sql, table_rows, write_tables
@@ -173,10 +175,69 @@ def test_only_cells_that_decide_a_role_are_kept_and_looked_at(spark, uploaded, m
 
 def test_preparing_folders_again_writes_only_what_a_stop_left_incomplete(spark, uploaded, tmp_path):
     outcomes = uploads.prepare_dataset_folders(spark, uploaded, str(tmp_path)).collect()
-    (tmp_path / "sample_data.csv" / "_SUCCESS").unlink()
-    before = set(tmp_path.glob("*/*"))
+    for last_step in ("manifest.json", "sample_data.csv/_SUCCESS"):
+        (tmp_path / "run-1" / last_step).unlink()
     assert_same_rows(uploads.prepare_dataset_folders(spark, uploaded, str(tmp_path)).collect(), outcomes)
-    assert {file.parent.name for file in before ^ set(tmp_path.glob("*/*"))} == {"sample_data.csv.attempt-2"}
+    assert {file.parent.name for file in tmp_path.glob("run-2/*/*")} == {"input_files", "sample_data.csv"}
+
+
+def test_preparing_other_uploads_exports_those(spark, tmp_path):
+    for name, n_rows in [("larger", 101), ("hundred", 100)]:
+        data_dir = write_tables(tmp_path / name, dataset_files=as_rows({name: FOLDERS[name]}))
+        assert uploads.prepare_dataset_folders(spark, data_dir, f"{tmp_path}/out").first().total == n_rows
+        exported = spark.read.csv(Published(spark, f"{tmp_path}/out").path("clean_phishing_data.csv"), header=True)
+        assert exported.groupBy("folder").count().collect() == [(name, n_rows)]
+
+
+def assert_scored_like_requests(scored, records, folder, **tables):
+    """``records`` are ``folder, record_no, file_name, given_label`` and the raw text."""
+    requests = [dict(request_id=n, payload=json.dumps({"email_text": row[-1]})) for n, row in enumerate(records)]
+    data_dir = write_tables(folder, **{**awkward.tables(), **tables, "predict_requests": requests})
+    answers = sorted(run_sql(duckdb_sql("score_messages"), data_dir)[1])
+    assert_same_rows(scored.collect(), [(*record[:-1], *answer[1:]) for record, answer in zip(records, answers)])
+
+
+def test_uploads_are_scored_like_requests_with_or_without_labels(spark, tmp_path):
+    blanks = {"dataset.csv": 'body\n" \u2003"\n123\n""\n'.encode()}
+    tables = {**awkward.tables(), "dataset_files": as_rows({**FOLDERS, "blanks": blanks})}
+    scored = uploads.score_dataset_folders(spark, write_tables(tmp_path / "in", **tables), f"{tmp_path}/out")
+    contents = {
+        ("fallback", "dataset.txt"): [(1, "Free prize, free!"), (0, "")],
+        ("workbook", "dataset.xlsx"): [(1, SHEET[2][0]), (0, ""), (0, "")],
+        ("typed", "dataset.parquet"): [(7, "1"), (1, "")],
+        ("guessed", "dataset.csv"): [(1, ""), (2, "")],
+        ("no label", "dataset"): [(None, "hello")],
+        ("hundred", "dataset.csv"): [(0, "lunch")] * 100,
+        ("larger", "dataset.csv"): [(1, "beta alpha")] * 101,
+        ("blanks", "dataset.csv"): [(None, " \u2003"), (None, "123"), (None, "")],
+    }
+    records = [(f, n, name, *row) for (f, name), rows in contents.items() for n, row in enumerate(rows, start=1)]
+    assert_scored_like_requests(scored, records, tmp_path / "requests")
+    unscored = Published(spark, f"{tmp_path}/out").table("unscored_folders").select("folder", "status")
+    assert dict(unscored.collect()) == {"no text": "no_text_column", "damaged": "no_file", "unrelated": "no_file"}
+    assert spark.read.parquet(f"{tmp_path}/out/run-1/verdicts/outcome=rejected").count() == 8
+
+
+def test_scoring_uploads_needs_a_model_and_follows_new_files_and_models(spark, tmp_path):
+    files = as_rows({name: {"dataset": f"text\n{name}".encode()} for name in ("prize", "lunch")})
+    output = tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", dataset_files=files[:1], model_terms=awkward.tables()["model_terms"])
+    with pytest.raises(FileNotFoundError, match="No saved model"):
+        uploads.score_dataset_folders(spark, data_dir, str(output))
+    assert not output.exists()
+    models = awkward.tables()["saved_models"]
+    arrivals = [{"saved_models": models[:1]}, {"saved_models": models[1:]}, {"dataset_files": files[1:]}, {}]
+    for step, tables in enumerate(arrivals):
+        scored = uploads.score_dataset_folders(spark, write_tables(data_dir, **tables), str(output))
+        names = [file["folder"] for file in table_rows(data_dir, "dataset_files")]
+        records, saved = [(name, 1, "dataset", None, name) for name in names], table_rows(data_dir, "saved_models")
+        assert_scored_like_requests(scored, records, tmp_path / str(step), saved_models=saved)
+    assert Published(spark, str(output)).path("verdicts") == f"{output}/run-3/verdicts"
+
+
+def test_no_uploads(spark, empty_dir):
+    for query in (uploads.scan_excel, uploads.prepare_dataset_folders, uploads.score_dataset_folders):
+        assert query(spark, empty_dir).isEmpty()
 
 
 @pytest.mark.parametrize("inline", [False, True])
@@ -197,7 +258,7 @@ def test_workbook_cells(spark, tmp_path, inline):
             (3, "seen", None, None, False),
         ],
     )
-    (unreadable,) = spark.read.parquet(f"{tmp_path}/out/unreadable_files").collect()
+    (unreadable,) = spark.read.parquet(f"{tmp_path}/out/run-1/unreadable_files").collect()
     assert unreadable.folder == "b" and "no header" in unreadable.error
 
 
@@ -218,9 +279,18 @@ def test_loading_falls_back_and_reports(spark, uploaded, tmp_path):
             ("larger", "dataset.csv", 101, 2, 0),
         ],
     )
-    assert spark.read.parquet(f"{tmp_path}/unreadable_files").dropna().count() == 6
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/run-1/unreadable_files").drop("file_id").collect(),
+        [
+            ("fallback", "dataset", "there is no header"),
+            ("fallback", "dataset.csv", "a quote is not closed"),
+            ("workbook", "dataset.csv", "the content is missing"),
+            ("damaged", "dataset.csv", "a record is longer than the header"),
+            ("damaged", "dataset.txt", "it is not UTF-8"),
+        ],
+    )
     unloaded = [(folder, name) for folder in ("damaged", "unrelated") for name in FOLDERS[folder]]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/unloaded_folders").collect(), unloaded)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/run-1/unloaded_folders").collect(), unloaded)
 
 
 def test_a_very_long_file_is_read_whole_or_not_at_all(spark, tmp_path):
@@ -267,12 +337,12 @@ def test_preparing_all_folders(spark, uploaded, tmp_path):
     )
 
     def rows_per_folder(name):
-        return dict(spark.read.csv(f"{tmp_path}/{name}", header=True).groupBy("folder").count().collect())
+        return dict(spark.read.csv(f"{tmp_path}/run-1/{name}", header=True).groupBy("folder").count().collect())
 
     exported = {"fallback": 2, "workbook": 3, "typed": 2, "guessed": 2, "hundred": 100, "larger": 101}
     assert rows_per_folder("clean_phishing_data.csv") == exported
     assert rows_per_folder("sample_data.csv") == {"larger": 100}
-    failed = {row.folder: row["columns"] for row in spark.read.parquet(f"{tmp_path}/failed_folders").collect()}
+    failed = dict(spark.read.parquet(f"{tmp_path}/run-1/failed_folders").select("folder", "columns").collect())
     assert failed == {"no label": ["note", "flag"], "no text": ["size", "score"], "damaged": None, "unrelated": None}
 
 
@@ -293,7 +363,7 @@ def test_a_preferred_upload_replaces_the_folder(spark, uploaded, tmp_path, order
 def test_streamed_folders_equal_the_batch_export(spark, data_dir, tmp_path):
     uploads.prepare_dataset_folders(spark, data_dir, str(tmp_path))
     schema = "folder string, text string, label long"
-    exported = spark.read.csv(f"{tmp_path}/clean_phishing_data.csv", schema, header=True).fillna("").collect()
+    exported = spark.read.csv(f"{tmp_path}/run-1/clean_phishing_data.csv", schema, header=True).fillna("").collect()
     streamed = streams.stream_dataset_folders(spark, data_dir)
     assert_same_rows(streamed.select("folder", "text", "label").collect(), exported)
 
