@@ -1,58 +1,65 @@
-"""Benchmark decontamination by n-gram seeds and Smith-Waterman alignment.
+"""Benchmark decontamination by rare n-gram seeds and Smith-Waterman alignment.
 
-The word n-grams of the corpus are joined to those of the test items, and seed a comparison however often the corpus
-holds them and however many items share them. The passage around the seeds is then aligned with the item word by word,
-which finds copies with words changed, added or left out. An upper bound on the score spares chance seeds that
-alignment. The benchmark stays a table. Tasks get only a Bloom filter of a bounded size, which spares the join nearly
-all n-grams of the corpus.
+A word n-gram that few test items hold is a seed by itself. One that many hold, such as "one of the", would pair every
+document with every item. It seeds only together with one of the item's *telling* words nearby: those that no leak can
+do without, because the item's commoner words alone score too little. So no leak that keeps an n-gram is lost.
+
+The passage around the seeds is then aligned with the item word by word, which finds copies with words changed, added
+or left out. The benchmark stays a table. What tasks know of it has a bounded size: its frequent n-grams and words, and
+a Bloom filter that spares the join nearly all n-grams of the corpus.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.llm.blocks import Texts, Words, boundaries, lists
+from mailscope.llm.alignment import MATCH, STRETCH, Aligner, score_bound
+from mailscope.llm.blocks import GOLDEN, Texts, Words, blocks, expand, group_starts, lists, mix
 from mailscope.llm.bloom import BloomFilter
-from mailscope.llm.documents import drop_few, id_and_text, join_few, map_blocks, one_row_per_id
+from mailscope.llm.documents import drop_few, id_and_text, join_few, map_batches, map_blocks, one_row_per_id
 from mailscope.operators.skew import counted_lookup
 from mailscope.sources.scratch import materialize
 
-MATCH, MISMATCH, GAP = 2, -1, -1
+# Beyond these, an n-gram counts as rare and a word as telling. That makes more pairs and loses none.
+MAX_FREQUENT_GRAMS, MAX_FREQUENT_WORDS = 1 << 18, 1 << 14
 
 _NO_WORD = 0
-_REMEMBERED_ALIGNMENTS = 256
+_KEYS_AT_ONCE = 1 << 20
+_ITEMS = "item_id long, words array<long>, in_template array<boolean>, grams array<long>"
+# A character of the scripts that are written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What seeds a comparison, and what makes it a leak.
 
-    Every run of ``seed_words`` words that a document shares with an item is a seed.
+    Seeds are runs of ``seed_words`` words, or the whole of a shorter item. A run is rare if at most ``rare_items``
+    items hold it. A leak that keeps a run is found either way, so this only decides how many pairs are compared.
 
     A leak scores ``min_similarity`` of the item's perfect score, and as much as ``min_words`` exact words or the whole
     of a shorter item. A score of ``long_words`` exact words is a leak however long the item is.
 
-    An alignment is set aside if it shows only an instruction template. That is wording which over ``template_items``
-    items share, which goes on for at most ``template_words`` words, and which is a stock phrase: the corpus holds it
-    over ``rare_count`` times and over ``rare_rate`` times per document. The alignment counts if the item's other words
-    add the score of a seed, or leak by themselves. With ``template_words=0`` nothing is set aside.
+    ``templates`` are instructions that are no test content, such as "Answer the following question". An alignment with
+    one counts only if the item's other words add the score of a seed, or leak by themselves. Any other wording leaks
+    however many items and documents hold it.
     """
 
     seed_words: int = 3
-    rare_count: int = 10
-    rare_rate: float = 1e-5
-    template_items: int = 10
+    rare_items: int = 4
     min_words: int = 8
     long_words: int = 13
     min_similarity: float = 0.5
-    template_words: int = 30
+    templates: Sequence[str] = ()
 
     def needed_score(self, n_words: int) -> float:
         """The least score that is a leak of an item of ``n_words`` words."""
@@ -62,30 +69,27 @@ class LeakRule:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each ``doc_id`` and the ``item_id`` of a ``benchmark`` text that it holds a copy of.
 
-    Words are runs of letters and digits in lower case. ``score`` is that of the best local alignment, ``similarity``
-    its share of the item's perfect score, and ``end_word`` the number of the document's words up to its end. Of equal
-    alignments the first counts.
+    Words are runs of letters and digits in lower case, or single characters of a script without spaces. ``score`` is
+    that of the best local alignment, ``similarity`` its share of the item's perfect score, and ``end_word`` the number
+    of the document's words up to its end. Of equal alignments the first counts. A copy that keeps no run of
+    ``seed_words`` words has no seed and is missed.
 
-    Null texts, and items shorter than a seed, match nothing. Null and repeated ids follow :func:`one_row_per_id` in
-    both tables.
+    Texts of any length are searched whole, and null texts and those without words match nothing. Null and repeated ids
+    follow :func:`one_row_per_id` in both tables, other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(one_row_per_id(docs))
     items = id_and_text(one_row_per_id(benchmark.select(F.col("item_id").alias("doc_id"), "text")))
-    items = map_blocks(items, partial(_item_words, rule), "item_id long, words array<long>, grams array<long>")
-    items = materialize(items, "benchmark")
-    grams = items.select("item_id", F.posexplode("grams").alias("place", "gram"))
-
-    known = BloomFilter.of(grams, F.col("gram"))
-    hits = materialize(map_blocks(texts, partial(_hits, rule, known), "doc_id long, gram long, at int"), "seed-hits")
-    counts = materialize(_gram_counts(grams, hits), "gram-counts")
-    grams = materialize(counted_lookup(grams, counts, ["gram"], "n", "item_id"), "item-grams")
-    pairs = materialize(_seeded_pairs(hits, counts, grams), "seeded-pairs")
-    templates = _templates(grams, max(rule.rare_count, rule.rare_rate * texts.count()), rule)
-
-    wanted = items.select("item_id", "words").join(pairs.groupBy("item_id").count(), "item_id")
-    wanted = materialize(wanted.join(templates, "item_id", "left"), "seeded-items")
+    items = materialize(map_blocks(items, partial(_item_words, rule), _ITEMS), "benchmark")
+    seeder = _Seeder.of(items, rule)
+    seeds = materialize(map_batches(items, seeder.of_items, "item_id long, seed long"), "item-seeds")
+
+    of_documents = partial(seeder.of_documents, BloomFilter.of(seeds, F.col("seed")))
+    hits = materialize(map_batches(texts, of_documents, "doc_id long, seed long, at int"), "seed-hits")
+    pairs = materialize(_seeded_pairs(hits, seeds), "seeded-pairs")
+
+    wanted = materialize(items.drop("grams").join(pairs.groupBy("item_id").count(), "item_id"), "seeded-items")
     suspects = counted_lookup(pairs, wanted, ["item_id"], "count", "doc_id").groupBy("doc_id")
-    suspects = suspects.agg(F.collect_list(F.struct("item_id", "words", "template", "seeds")).alias("items"))
+    suspects = suspects.agg(F.collect_list(F.struct("item_id", "words", "in_template", "seeds")).alias("items"))
     schema = "doc_id long, item_id long, item_words int, score int, end_word long"
     leaks = map_blocks(join_few(texts, suspects), partial(_align, rule), schema)
     return leaks.withColumn("similarity", F.col("score") / (MATCH * F.col("item_words")))
@@ -97,140 +101,163 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return drop_few(docs, find_leaks(docs, benchmark, rule))
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
-    """The best local alignment score of two sequences, and how much of ``passage`` lies up to its first end.
+@dataclass(frozen=True)
+class _Seeder:
+    """Makes the seeds of items and of documents, as 64-bit keys.
 
-    Each row of the table takes a few array steps, because gaps along a row are a running maximum.
+    ``sizes`` are the lengths that the items' n-grams have. Each of the ``frequent`` ones has a ``group``, which names
+    the items that hold it, and the ``reach`` of an alignment with the longest of them. ``common`` words are in order.
     """
-    gaps = GAP * np.arange(len(passage) + 1)
-    row, best = np.zeros((2, len(passage) + 1), np.int64)
-    for word in item:
-        row[1:] = np.maximum(row[:-1] + np.where(passage == word, MATCH, MISMATCH), row[1:] + GAP)
-        row = np.maximum.accumulate(np.maximum(row, 0) - gaps) + gaps
-        np.maximum(best, row, out=best)
-    return int(best.max()), int(best.argmax())
-
-
-class Aligner:
-    """:func:`smith_waterman` without the words that cannot be in a good alignment, and once for equal input."""
 
-    def __init__(self) -> None:
-        @lru_cache(_REMEMBERED_ALIGNMENTS)
-        def remembered(item: bytes, passage: bytes) -> tuple[int, int]:
-            return smith_waterman(np.frombuffer(item, np.int64), np.frombuffer(passage, np.int64))
-
-        self._remembered = remembered
-
-    def __call__(self, item: np.ndarray, passage: np.ndarray, needed: float) -> tuple[int, int]:
-        """The exact score and end for two sequences of 64-bit words, or zeros if the score is below ``needed``."""
-        start, stop = _promising(passage, item, needed)
-        if start == stop:
-            return 0, 0
-        passage = passage[start:stop]
-        score, end = self._remembered(item[slice(*_promising(item, passage, needed))].tobytes(), passage.tobytes())
-        return (score, start + end) if score >= needed else (0, 0)
-
-
-def _promising(words: np.ndarray, other: np.ndarray, needed: float) -> tuple[int, int]:
-    """The range of ``words`` that holds the matches of every alignment with ``other`` that scores ``needed``.
-
-    A word adds at most a match if ``other`` has it anywhere, and costs a mismatch or a gap if not.
-    """
-    if not len(other):
-        return 0, 0
-    other = np.sort(other)
-    is_shared = other.take(other.searchsorted(words), mode="clip") == words
-    sums = boundaries(np.where(is_shared, MATCH, max(MISMATCH, GAP)))
-    may_end = is_shared & (sums - np.minimum.accumulate(sums) >= needed)[1:]
-    if not may_end.any():
-        return 0, 0
-    may_start = is_shared & (np.maximum.accumulate(sums[::-1])[::-1] - sums >= needed)[:-1]
-    return int(may_start.argmax()), len(words) - int(may_end[::-1].argmax())
+    rule: LeakRule
+    sizes: list[int]
+    frequent: pd.Index
+    group: np.ndarray
+    reach: np.ndarray
+    common: pd.Index
+
+    @classmethod
+    def of(cls, items: DataFrame, rule: LeakRule) -> _Seeder:
+        def most_held(name: str, n: int) -> list[np.ndarray]:
+            held = items.select("item_id", F.size("words").alias("size"), F.explode(F.array_distinct(name)))
+            figures = F.count("*").alias("n"), F.bit_xor(F.xxhash64("item_id")), F.max("size").cast("long") * STRETCH
+            shared = held.groupBy("col").agg(*figures).where(F.col("n") > rule.rare_items)
+            return [column.to_numpy() for column in shared.orderBy(F.desc("n"), "col").limit(n).drop("n").toArrow()]
+
+        sizes = items.where(F.size("words") > 0).select(F.least(F.size("words"), F.lit(rule.seed_words))).distinct()
+        frequent, group, reach = most_held("grams", MAX_FREQUENT_GRAMS)
+        common, *_ = most_held("words", MAX_FREQUENT_WORDS)
+        return cls(rule, [size for (size,) in sizes.collect()], pd.Index(frequent), group, reach, pd.Index(common))
+
+    def of_items(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for item in (item for batch in batches for item in batch.to_struct_array()):
+            grams, words, in_template = _arrays(item, "grams", "words", "in_template")
+            found = self.frequent.get_indexer(grams)
+            seeds, groups = grams[found < 0], np.unique(self.group[found[found >= 0]])
+            if len(groups):
+                seeds = np.append(seeds, _paired(groups[:, None], self._telling(words, in_template)))
+            seeds = np.unique(seeds)
+            yield {"item_id": pa.repeat(item["item_id"], len(seeds)), "seed": seeds}
+
+    def of_documents(self, known: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for block in blocks(batches):
+            words = _words(block["text"])
+            for at, seeds in self._seeds_in(words):
+                hits = known.passing(seeds)
+                text = words.text[at[hits]]
+                yield {"doc_id": block["doc_id"].take(text), "seed": seeds[hits], "at": at[hits] - words.offsets[text]}
+
+    def _telling(self, item: np.ndarray, in_template: np.ndarray) -> np.ndarray:
+        """The item's words without its template, or else without as many of the commonest as cannot leak alone."""
+        if in_template.any():
+            return np.unique(item[~in_template])
+        rank, needed = self.common.get_indexer(item), self.rule.needed_score(len(item))
+        is_spared = np.zeros(len(item), bool)
+        for commonest in np.unique(rank[rank >= 0]):
+            if score_bound(with_it := is_spared | (rank == commonest)) < needed:
+                is_spared = with_it
+        return np.unique(item[~is_spared])
+
+    def _seeds_in(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places and their keys: every n-gram, and every word within reach of a frequent one."""
+        for size in self.sizes:
+            first, grams = words.ngrams(size)
+            yield first, (grams := grams.view(np.int64))
+            found = self.frequent.get_indexer(grams)
+            group, start, end = self._surroundings(words, first[found >= 0], found[found >= 0])
+            for some in np.split(np.arange(len(group)), group_starts(np.cumsum(end - start) // _KEYS_AT_ONCE))[1:]:
+                stretch, step = expand(end[some] - start[some])
+                at = start[some][stretch] + step
+                yield at, _paired(group[some][stretch], words.hashes[at])
+
+    def _surroundings(self, words: Words, first: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The group, start and end of each stretch around frequent n-grams. Those of a group do not overlap."""
+        order = np.lexsort((first, self.group[found]))
+        first, group, reach = first[order], self.group[found[order]], self.reach[found[order]]
+        start = np.maximum(first - reach, words.offsets[words.text[first]])
+        end = np.minimum(first + reach, words.offsets[words.text[first] + 1])
+        start[1:] = np.where(group[1:] == group[:-1], np.maximum(start[1:], end[:-1]), start[1:])
+        return group, start, end
+
+
+def _paired(groups: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(groups.view(np.uint64) * GOLDEN + words.view(np.uint64)).view(np.int64)
+
+
+def _arrays(item: pa.StructScalar, *names: str) -> list[np.ndarray]:
+    return [item[name].values.to_numpy(zero_copy_only=False) for name in names]
 
 
 def _words(texts: pa.Array) -> Words:
-    plain = Texts(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " "))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _UNSPACED, r" \0 ")
+    plain = Texts(pc.replace_substring_regex(spaced, r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " "))
     return Words(plain, (plain.bytes - ord("a") < 26) | (plain.bytes - ord("0") < 10) | (plain.bytes >= 0x80))
 
 
+def _in_template(words: Words, templates: Sequence[str]) -> np.ndarray:
+    covered = np.zeros(len(words.hashes), bool)
+    for template in (_words(pa.array([text])) for text in templates):
+        first, grams = words.ngrams(size := len(template.hashes))
+        covered[first[np.isin(grams, template.ngrams(size)[1]), None] + np.arange(size)] = True
+    return covered
+
+
 def _item_words(rule: LeakRule, block: pa.RecordBatch) -> dict:
     words = _words(block["text"])
-    first, grams = words.ngrams(rule.seed_words)
+    grams, has_gram = np.zeros_like(words.hashes), np.zeros(len(words.hashes), bool)
+    for size in range(1, rule.seed_words + 1):
+        first, hashes = words.ngrams(size)
+        fits = np.minimum(words.counts, rule.seed_words)[words.text[first]] == size
+        grams[first[fits]], has_gram[first[fits]] = hashes[fits], True
     return {
         "item_id": block["doc_id"],
         "words": lists(words.hashes.view(np.int64), words.offsets),
-        "grams": lists(grams.view(np.int64), np.searchsorted(first, words.offsets)),
+        "in_template": lists(_in_template(words, rule.templates), words.offsets),
+        "grams": lists(grams[has_gram].view(np.int64), np.searchsorted(np.flatnonzero(has_gram), words.offsets)),
     }
 
 
-def _hits(rule: LeakRule, known: BloomFilter, block: pa.RecordBatch) -> dict:
-    words = _words(block["text"])
-    first, grams = words.ngrams(rule.seed_words)
-    hits = known.passing(grams := grams.view(np.int64))
-    text = words.text[first[hits]]
-    return {"doc_id": block["doc_id"].take(text), "gram": grams[hits], "at": first[hits] - words.offsets[text]}
-
-
-def _gram_counts(grams: DataFrame, hits: DataFrame) -> DataFrame:
-    """Each ``gram`` stands ``n`` times in ``n_items`` items, a set named by ``group``, and has ``n_hits`` hits."""
-    by_gram = grams.groupBy("gram", "item_id").count().groupBy("gram")
-    group = F.bit_xor(F.xxhash64("item_id"))
-    counts = by_gram.agg(F.sum("count").alias("n"), F.count("*").alias("n_items"), group.alias("group"))
-    return counts.join(hits.groupBy("gram").agg(F.count("*").alias("n_hits")), "gram", "left").fillna(0, "n_hits")
-
-
-def _seeded_pairs(hits: DataFrame, counts: DataFrame, grams: DataFrame) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` that share an n-gram, with the places of these ``seeds`` in the document.
+def _seeded_pairs(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``item_id`` that share a seed, with the places of these ``seeds`` in the document.
 
-    A hit joins one group however many items share its wording, and only the gathered hits go to the group's members.
+    A hit joins one group however many items share its seed, and only the gathered hits go to the group's members.
     """
-    is_held = F.col("n_hits") > 0
-    seeded = counted_lookup(hits, counts.where(is_held), ["gram"], "n_hits", "doc_id")
+    counts = seeds.groupBy("seed").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("item_id")).alias("group"))
+    counts = materialize(counts.join(hits.groupBy("seed").agg(F.count("*").alias("n_hits")), "seed", "left"), "counts")
+    seeded = counted_lookup(hits, counts.dropna(), ["seed"], "n_hits", "doc_id")
     seeded = seeded.groupBy("doc_id", "group").agg(F.collect_list("at").alias("seeds"))
-    members = grams.where(is_held).groupBy("group", "item_id").agg(F.sum("n_hits").alias("n_hits"))
+    members = counted_lookup(seeds, counts, ["seed"], "n", "item_id").dropna().groupBy("group", "item_id")
+    members = materialize(members.agg(F.sum("n_hits").alias("n_hits")), "group-members")
     pairs = counted_lookup(seeded, members, ["group"], "n_hits", "doc_id").groupBy("doc_id", "item_id")
-    return pairs.agg(F.sort_array(F.flatten(F.collect_list("seeds"))).alias("seeds"))
-
-
-def _templates(grams: DataFrame, rare_hits: float, rule: LeakRule) -> DataFrame:
-    """For each ``item_id`` that may have a ``template``, the places of its words in the item."""
-    shared = grams.where(F.col("n_items") > rule.template_items)
-    stretch = F.col("place") - F.row_number().over(Window.partitionBy("item_id").orderBy("place"))
-    stock = F.when(F.col("n_hits") > rare_hits, F.sequence("place", F.col("place") + rule.seed_words - 1))
-    stretches = shared.withColumn("stretch", stretch).groupBy("item_id", "stretch")
-    stretches = stretches.agg(F.count("*").alias("n_grams"), F.flatten(F.collect_list(stock)).alias("places"))
-    short = stretches.where(F.col("n_grams") + rule.seed_words - 1 <= rule.template_words)
-    return short.groupBy("item_id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("template"))
+    return pairs.agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("seeds")))).alias("seeds"))
 
 
 def _leak(
-    rule: LeakRule, align: Aligner, item: np.ndarray, template: list[int] | None, passage: np.ndarray
+    rule: LeakRule, align: Aligner, item: np.ndarray, in_template: np.ndarray, passage: np.ndarray
 ) -> tuple[int, int]:
-    """The score and end of the best leak of ``item`` in ``passage`` that is more than its ``template``, or zeros."""
+    """The score and end of the best leak of ``item`` in ``passage`` that is more than its template, or zeros."""
     needed = rule.needed_score(len(item))
     score, end = align(item, passage, needed)
-    if not score or not template:
+    if not score or not in_template.any():
         return score, end
-    in_template = np.bincount(template, minlength=len(item)) > 0
-    explained = min(align(np.where(in_template, item, _NO_WORD), passage, MATCH)[0], MATCH * rule.template_words)
-    if score - explained >= MATCH * min(rule.seed_words, len(item) - len(template)):
+    explained, _ = align(np.where(in_template, item, _NO_WORD), passage, MATCH)
+    if score - explained >= MATCH * np.clip(np.count_nonzero(~in_template), 1, rule.seed_words):
         return score, end
     return align(np.where(in_template, _NO_WORD, item), passage, needed)
 
 
 def _align(rule: LeakRule, block: pa.RecordBatch) -> dict:
-    """Align each item with the passages that reach twice its length to either side of its seeds, and keep the leaks."""
+    """Align each item with the passages that an alignment through its seeds can reach, and keep the leaks."""
     words, align = _words(block["text"]), Aligner()
     text_of, items = pc.list_parent_indices(block["items"]).to_numpy(), block["items"].flatten()
     scores, ends = np.zeros((2, len(items)), np.int64)
-    pairs = zip(text_of, items.field("words"), items.field("template"), items.field("seeds"))
-    for pair, (text, item, template, seeds) in enumerate(pairs):
+    for pair, (text, suspected) in enumerate(zip(text_of, items)):
         document = words.hashes[words.offsets[text] : words.offsets[text + 1]].view(np.int64)
-        item, template, seeds = item.values.to_numpy(), template.as_py(), seeds.values.to_numpy()
-        reach, needed = 2 * len(item), rule.needed_score(len(item))
+        item, in_template, seeds = _arrays(suspected, "words", "in_template", "seeds")
+        reach = STRETCH * len(item)
         for nearby in np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1):
             start = max(nearby[0] - reach, 0)
-            score, end = _leak(rule, align, item, template, document[start : nearby[-1] + reach])
+            score, end = _leak(rule, align, item, in_template, document[start : nearby[-1] + reach])
             if score > scores[pair]:
                 scores[pair], ends[pair] = score, start + end
     leaks = np.flatnonzero(scores)

@@ -1,11 +1,14 @@
+import random
+
 import numpy as np
 import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mailscope.llm import queries
-from mailscope.llm.decontamination import GAP, MATCH, MISMATCH, Aligner, find_leaks, smith_waterman
+from mailscope.llm import decontamination, queries
+from mailscope.llm.alignment import GAP, MATCH, MISMATCH, Aligner, smith_waterman
+from mailscope.llm.decontamination import LeakRule, find_leaks
 from mailscope.session import small_table
 from tests.helpers import table_rows
 from tests.llm.corpus import document_rows, documents, odd_texts, prose, rows_without_identity
@@ -30,9 +33,10 @@ def cell_by_cell(item, passage):
     return best[0], -best[1]
 
 
-def leaks(spark, texts, items):
+def leaks(spark, texts, items, **rule):
     benchmark = small_table(spark, [(number, text, "extra") for number, text in enumerate(items)], ITEMS)
-    return {(row.doc_id, row.item_id): row for row in find_leaks(documents(spark, texts), benchmark).collect()}
+    found = find_leaks(documents(spark, texts), benchmark, LeakRule(**rule))
+    return {(row.doc_id, row.item_id): row for row in found.collect()}
 
 
 @settings(deadline=None)
@@ -74,6 +78,7 @@ def test_edited_copies_are_found_and_chance_overlaps_are_not(spark):
     texts = [f"{prose(300, n)} {' '.join(words)} {prose(300, n + 0.5)}" for n, words in enumerate(copies + innocent)]
     texts += [*odd_texts()[:-1], f"{odd_texts()[-1]} {' '.join(item)}"]
     found = leaks(spark, texts, [" ".join(item), None, "", "Two words"])
+    assert found.pop((texts.index("Two words"), 3)).similarity == 1
     assert found.keys() == {(doc_id, 0) for doc_id in (*range(len(copies)), len(texts) - 1)}
     for doc_id in range(len(copies)):
         assert (found[doc_id, 0].score, found[doc_id, 0].end_word) == cell_by_cell(item, plain_words(texts[doc_id]))
@@ -84,7 +89,7 @@ def test_an_item_in_a_third_of_the_documents_is_found_and_a_template_is_not(spar
     items = [prose(25, "item")] * 2 + ["short exact item", *(f"{template} {prose(9, n)}" for n in range(12))]
     texts = [f"{prose(40, n + 0.5)} {(items[0], template, '')[n % 3]}" for n in range(450)] + [items[2], items[3]]
     expected = {(doc_id, item) for doc_id in range(0, 450, 3) for item in (0, 1)} | {(450, 2), (451, 3)}
-    assert leaks(spark, texts, items).keys() == expected
+    assert leaks(spark, texts, items, templates=[template.upper()]).keys() == expected
 
 
 @pytest.mark.parametrize("with_exact_copy", [False, True])
@@ -123,10 +128,52 @@ def test_wording_that_many_items_share_leaks_them_all_unless_it_is_a_template(sp
     # The template scores more than the question before it, and must not hide it.
     texts = [words for words, _ in cases] + [questions[24] + template]
     expected[len(cases), 24] = (30, 15)
-    found = leaks(spark, [" ".join(words) for words in texts], [" ".join(item) for item in items])
+    found = leaks(spark, map(" ".join, texts), map(" ".join, items), templates=[" ".join(template)])
     assert {pair: (row.score, row.end_word) for pair, row in found.items()} == expected
 
 
+def test_a_shared_passage_is_reported_in_any_number_of_documents(spark):
+    sizes = (10, 11, 1000)
+    items = [f"{prose(30, size)} {prose(6, f'question {size} {n}')}" for size in sizes for n in range(11)]
+    groups = [group for group, size in enumerate(sizes) for _ in range(size)]
+    texts = [f"{prose(9, n + 0.5)} {prose(30, sizes[group])}" for n, group in enumerate(groups)]
+    assert leaks(spark, texts, items).keys() == {(d, 11 * g + n) for d, g in enumerate(groups) for n in range(11)}
+
+
+def test_short_unspaced_and_stretched_items(spark):
+    # The questions and the corrupted copy are made up for the test.
+    question = "一列火车每小时行驶八十公里，三小时后它离起点有多远？"
+    item = [f"term{number}" for number in range(46)]
+    stretched = item[:3] + [word for n in range(3, 46) for word in ["added"] * (1 + (n % 2 and n < 42)) + [item[n]]]
+    texts = [f"练习题：{question}答案见下。", question.replace("八十", "六十"), "火车很快。"]
+    texts += [" ".join(stretched), "Et tu, Brute?"]
+    found = leaks(spark, texts, [question, " ".join(item), "brute", "tu et"])
+    assert found.keys() == {(0, 0), (1, 0), (3, 1), (4, 2)}
+    assert (found[3, 1].score, found[3, 1].end_word) == cell_by_cell(item, stretched)
+
+
+def test_a_common_phrase_pairs_no_document_with_an_item(spark, monkeypatch):
+    paired, seeded_pairs = [], decontamination._seeded_pairs
+    monkeypatch.setattr(decontamination, "_seeded_pairs", lambda *two: paired.append(seeded_pairs(*two)) or paired[0])
+
+    def text(name):
+        return " one of the ".join(" ".join(f"{name}{half}{n}" for n in range(15)) for half in "ab")
+
+    items = [text(f"item{number}") for number in range(500)]
+    assert leaks(spark, [*(text(f"doc{number}") for number in range(1000)), items[7]], items).keys() == {(1000, 7)}
+    assert paired[0].count() == 1
+
+
+def test_leaks_whose_every_seed_is_frequent_are_not_lost(spark):
+    draw, vocabulary = random.Random(5), [f"w{number}" for number in range(6)]
+    weights = [1 / (rank + 1) for rank in range(6)]
+    items, texts = ([draw.choices(vocabulary, weights, k=draw.randint(3, 30)) for _ in range(n)] for n in (150, 100))
+    found = leaks(spark, map(" ".join, texts), map(" ".join, items), rare_items=0)
+    expected = leaks(spark, map(" ".join, texts), map(" ".join, items), rare_items=len(items))
+    assert len(expected) > 300 and found.keys() <= expected.keys()
+    assert {pair for pair in expected if 3 * len(items[pair[1]]) >= len(texts[pair[0]])} <= found.keys()
+
+
 @pytest.mark.parametrize("texts, items", [([], ["an item of some words"]), (["a text of some words"], [])])
 def test_empty_tables(spark, texts, items):
     assert not leaks(spark, texts, items)
