@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mailscope.llm.blocks import GOLDEN, Texts, Words, group_starts, mix
+from mailscope.llm.blocks import GOLDEN, Texts, Words, boundaries, group_starts, mix
 
 
 class ShingleSets:
@@ -32,6 +32,18 @@ class ShingleSets:
         """A 128-bit digest of each set."""
         return [blake2b(self.hashes[start:end], digest_size=16).digest() for start, end in pairwise(self.offsets)]
 
+    def parities(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each set as 64-bit words in which every shingle flips one bit, and where each set's words start.
+
+        A set gets a power of two of words, with at least a bit per shingle. Two sets differ in no fewer shingles than
+        bits (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+        """
+        widths = 1 << np.frexp(np.diff(self.offsets) >> 6)[1]
+        offsets, hashes = boundaries(widths), self.hashes.view(np.int64)
+        words = np.zeros(offsets[-1], np.int64)
+        np.bitwise_xor.at(words, offsets[self.text] + (hashes >> 6 & widths[self.text] - 1), 1 << (hashes & 63))
+        return words, offsets
+
     def signatures(self, n_bins: int) -> np.ndarray:
         """Each set's least hash in each of ``n_bins`` equal ranges of the hashes.
 

@@ -5,11 +5,14 @@ bands, and every member of a bucket is compared with that bucket's centre on the
 buckets with one edge per member.
 
 A single star misses a link between two members that are both too far from its centre. So a bucket that still spans
-several components gets further stars, until each pair in it is connected, compared or proven too different.
+several components gets further stars, until each pair in it is connected, compared or proven too different. Their
+edges are first tried on bitmaps of a few percent of the sets' size, and no pair's sets are compared twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,7 +43,8 @@ def near_duplicate_classes(
     unnoticed, about three times in a million.
 
     Words are runs without ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words`` words
-    is one shingle. A null or blank text links with nothing. Null and repeated ids follow :func:`one_row_per_id`.
+    is one shingle. A null or blank text links with nothing, and texts of any length are read whole. Null and repeated
+    ids follow :func:`one_row_per_id`, other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(one_row_per_id(docs))
     sketches = materialize(_sketches(texts, shingle_words, n_bands, bins_per_band), "sketches")
@@ -86,14 +90,16 @@ def _sketches(texts: DataFrame, shingle_words: int, n_bands: int, bins_per_band:
 def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(block: pa.RecordBatch) -> dict:
         sets = ShingleSets(block["text"], shingle_words)
-        return {"doc_id": block["doc_id"], "shingles": lists(sets.hashes.view(np.int64), sets.offsets)}
+        shingles = lists(sets.hashes.view(np.int64), sets.offsets)
+        return {"doc_id": block["doc_id"], "shingles": shingles, "parities": lists(*sets.parities())}
 
-    return map_blocks(texts, shingle, "doc_id long, shingles array<long>")
+    return map_blocks(texts, shingle, "doc_id long, shingles array<long>, parities array<long>")
 
 
 def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Draw stars until no bucket is open. Returns the ``root`` of each linked ``node``."""
     members = members.where(F.col("doc_id") != F.col("centre"))
+    compared = members.select(_pair())
     roots = component_roots(_confirmed(members.withColumn("rays", F.array("centre")), sets, min_percent), _HUB_DEGREE)
     members = _in_open_buckets(members.withColumn("n_shared", F.col("n_shingles")), roots, min_percent)
     if not members.isEmpty():
@@ -102,7 +108,10 @@ def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     around_strays = False
     while not members.isEmpty():
         stars = materialize(_next_stars(members, around_strays, min_percent), "stars")
-        links = materialize(_confirmed(stars, sets, min_percent), "links")
+        edges = _promising(stars, sets, min_percent).groupBy(_pair()).agg(F.min(F.struct("*")).alias("edge"))
+        edges = materialize(edges.join(compared, "pair", "left_anti").select("pair", "edge.*"), "edges")
+        compared = compared.union(edges.select("pair"))
+        links = materialize(_confirmed(edges.withColumn("rays", F.array("centre")), sets, min_percent), "links")
         if not links.isEmpty():
             roots = component_roots(roots.union(links), _HUB_DEGREE)
         members, around_strays = _in_open_buckets(stars.where(~F.col("is_centre")), roots, min_percent), True
@@ -114,17 +123,50 @@ def _is_enough(n_common: Column, size: Column, other_size: Column, min_percent:
     return (100 + min_percent) * n_common.cast("long") >= min_percent * (size.cast("long") + other_size)
 
 
+def _pair() -> Column:
+    return F.sort_array(F.array("doc_id", "centre")).alias("pair")
+
+
+def _promising(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Those edges from a ``doc_id`` to the centres in its ``rays`` that the parities of their sets do not rule out."""
+
+    def may_hold(one: Column, other: Column) -> Column:
+        widths = F.size(one.parities), F.size(other.parities)
+        width, is_foldable = F.least(*widths), F.greatest(*widths) <= 2 * F.least(*widths)
+
+        def folded(end: Column, at: Column) -> Column:
+            return end.parities[at].bitwiseXOR(F.zeroifnull(F.get(end.parities, at + width)))
+
+        def with_word(n_bits: Column, at: Column) -> Column:
+            return n_bits + F.bit_count(folded(one, at).bitwiseXOR(folded(other, at)))
+
+        n_differing = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), with_word)
+        most_common = F.floor((one.n_shingles + other.n_shingles - n_differing) / 2)
+        return ~is_foldable | _is_enough(most_common, one.n_shingles, other.n_shingles, min_percent)
+
+    return _edges_where(stars, sets.select("doc_id", F.struct("n_shingles", "parities").alias("own")), may_hold)
+
+
 def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those edges from a ``doc_id`` to the centres in its ``rays`` that hold on the full sets."""
+
+    def holds(one: Column, other: Column) -> Column:
+        return _is_enough(F.size(F.array_intersect(one, other)), F.size(one), F.size(other), min_percent)
+
+    return _edges_where(stars, sets.select("doc_id", F.col("shingles").alias("own")), holds)
+
+
+def _edges_where(stars: DataFrame, values: DataFrame, test: Callable[[Column, Column], Column]) -> DataFrame:
+    """``doc_id`` and ``centre`` of the rays whose ends' ``own`` values pass a test."""
     drawn = stars.select("doc_id", "rays").where(F.size("rays") > 0).groupBy("doc_id")
     drawn = drawn.agg(F.array_distinct(F.flatten(F.collect_list("rays"))).alias("rays"))
     ends = drawn.unionByName(drawn.select(F.explode("rays").alias("doc_id")), allowMissingColumns=True)
     ends = ends.groupBy("doc_id").agg(F.first("rays", True).alias("rays"), F.count_if(F.isnull("rays")).alias("count"))
-    ends = materialize(ends, "rays").join(sets, "doc_id")
-    centres = ends.where(F.col("count") > 0).select("doc_id", "shingles", "count").toDF("centre", "of_centre", "count")
-    edges = ends.select("doc_id", "shingles", F.explode("rays").alias("centre"))
-    holds = _is_enough(*map(F.size, (F.array_intersect("shingles", "of_centre"), "shingles", "of_centre")), min_percent)
-    return counted_lookup(edges, centres, ["centre"], "count", "doc_id").where(holds).select("doc_id", "centre")
+    ends = materialize(ends, "rays").join(values, "doc_id")
+    centres = ends.where(F.col("count") > 0).select("doc_id", "own", "count").toDF("centre", "of_centre", "count")
+    edges = ends.select("doc_id", "own", F.explode("rays").alias("centre"))
+    edges = counted_lookup(edges, centres, ["centre"], "count", "doc_id")
+    return edges.where(test(F.col("own"), F.col("of_centre"))).select("doc_id", "centre")
 
 
 def _in_open_buckets(members: DataFrame, roots: DataFrame, min_percent: int) -> DataFrame:

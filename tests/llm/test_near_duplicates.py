@@ -69,6 +69,23 @@ def test_a_large_group_of_near_copies_costs_few_comparisons_each(spark, monkeypa
     assert sum(compared) < 5 * len(texts)
 
 
+def test_form_letters_are_mostly_ruled_out_and_no_pair_is_compared_twice(spark, monkeypatch):
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def recording(stars, *others):
+        compared.extend(map(frozenset, stars.selectExpr("doc_id", "explode(rays)").distinct().collect()))
+        return confirmed(stars, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", recording)
+    # Made-up form letters. The sizes of their sets lie on both sides of 256, so their bitmaps differ in width.
+    draw = random.Random(8)
+    forms = ([f"{prose(11, n)} {draw.choice(['yes', 'no', 'not sure'])}" for n in range(21)] for _ in range(600))
+    texts = list(map(" ".join, forms))
+    expected = all_pairs_classes(dict(enumerate(texts)), 5)
+    assert sorted(near_duplicate_classes(documents(spark, texts)).collect()) == expected
+    assert len(compared) == len(set(compared)) < 600 * 599 / 2 / 10 and not all(kept for *_, kept in expected)
+
+
 @pytest.mark.parametrize("size", [4, 40, 2000])
 def test_signatures_agree_as_often_as_the_sets_overlap(size):
     texts = [" ".join(f"{pair}-{n + shift}" for n in range(size)) for pair in range(60) for shift in (0, size // 4)]
