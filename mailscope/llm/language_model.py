@@ -1,11 +1,13 @@
 """Language-model scoring with a gated recurrent network.
 
-Spark counts all words of the training texts, and that vocabulary stays a table. The commonest words are the network's
-symbols. All others share the symbol ``_RARE``, whose probability they divide by their discounted counts, so the model
-is a distribution over the whole vocabulary and one unknown word.
-
-Every training text is learned once. The texts are dealt into rounds; in a round each task trains a copy of the network
-on its part, and Spark averages the copies (McDonald, Hall and Mann, "Distributed Training Strategies", 2010).
+Spark counts all words of the training texts, and that vocabulary stays a table. Each of the commonest words is one of
+the network's symbols. Every other word, known or not, is hashed to one of some thousand *shared* symbols, which the
+network reads and predicts like the rest. The words of a shared symbol divide its probability by their discounted
+counts, so the model is a distribution over the whole vocabulary and one unknown word per shared symbol.
+
+Every training text is learned once. The texts are dealt into rounds and shards by their ids; in a round each shard
+trains a copy of the network, and Spark averages the copies (McDonald, Hall and Mann, "Distributed Training Strategies",
+2010).
 """
 
 from __future__ import annotations
@@ -25,14 +27,17 @@ from pyspark.sql import functions as F
 from mailscope.llm.blocks import Texts, Words, blocks, boundaries, lists
 from mailscope.llm.documents import id_and_text, map_batches, one_row_per_id
 from mailscope.llm.gru import END, Network, Trainer
+from mailscope.operators.skew import salted_lookup
 from mailscope.sources.scratch import materialize
 
 MAX_COMMON_WORDS = 1 << 19
 
-_RARE, _FIRST_WORD = 1, 2
+_FIRST_SHARED = 1
 _DISCOUNT = 0.5
 _PART_BYTES, _PART_ROWS = 32 << 20, 1 << 16
 _WEIGHTS_PER_ROW = 512
+# Shards stay small until there are enough for many cores, and then grow, since a longer one learns more.
+_MIN_SHARD_TOKENS, _MAX_SHARD_TOKENS, _ENOUGH_SHARDS = 1 << 19, 1 << 22, 64
 
 
 @dataclass(frozen=True)
@@ -51,11 +56,43 @@ class Vocabulary:
     n_distinct: int
 
 
+@dataclass(frozen=True)
+class Symbols:
+    """The end, then the shared symbols with their counts of ``tokens`` and ``distinct`` words, then ``n_own`` words."""
+
+    tokens: np.ndarray
+    distinct: np.ndarray
+    n_own: int
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, n_own: int, n_shared: int) -> Symbols:
+        """Give up to ``n_own`` words that occur twice a symbol each, and hash the others to up to ``n_shared``."""
+        n_own = int(np.count_nonzero(vocabulary.common_counts[:n_own] > 1))
+        n_shared = max(min(n_shared, vocabulary.n_distinct - 1 - n_own), 1)
+        shared = vocabulary.common[n_own:] % n_shared
+        sums = np.array([np.bincount(shared, n, n_shared) for n in (vocabulary.common_counts[n_own:], None)], float)
+        rare = vocabulary.rare.groupBy(F.pmod("word", F.lit(n_shared))).agg(F.sum("n"), F.count("*"))
+        for number, *more in rare.collect():
+            sums[:, number] += more
+        return cls(*sums, n_own)
+
+    def shared(self, words: Words, rank: np.ndarray) -> np.ndarray:
+        """The number of each word's shared symbol, or -1 if it has its own. A word that is not common has rank -1."""
+        return np.where((rank >= 0) & (rank < self.n_own), -1, words.hashes.view(np.int64) % len(self.tokens))
+
+    def encode(self, words: Words, rank: np.ndarray) -> np.ndarray:
+        """The symbols of words of these ranks, with an end after each text."""
+        shared = self.shared(words, rank)
+        symbols = _FIRST_SHARED + np.where(shared < 0, len(self.tokens) + rank, shared)
+        return np.insert(symbols.astype(np.int32), words.offsets[1:], END)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A vocabulary and the arguments of its :class:`Network`."""
+    """A vocabulary, its symbols and the arguments of its :class:`Network`."""
 
     vocabulary: Vocabulary
+    symbols: Symbols
     class_starts: np.ndarray
     n_units: int
     weights: np.ndarray
@@ -64,36 +101,39 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     n_words: int = 4096,
-    n_classes: int = 32,
+    n_shared: int = 2048,
+    n_classes: int = 48,
     n_units: int = 24,
     n_rounds: int = 4,
     rate: float = 0.02,
     seed: int = 0,
     max_common_words: int = MAX_COMMON_WORDS,
 ) -> LanguageModel:
-    """Learn from the whole ``text`` of every row, with ``n_words`` words in about ``n_classes`` classes as symbols.
+    """Learn from the whole ``text`` of every row, with ``n_words`` own and ``n_shared`` shared symbols.
 
-    Tokens are the runs without ASCII white space, with A to Z in lower case, and then an end. A null text is empty, and
-    repeated rows count each time. Without rows, an end and an unknown word are equally likely. The weights depend on
-    how the rows are partitioned, but not on which executor runs a task or how often.
+    The symbols fall into about ``n_classes`` classes by frequency. Tokens are the runs without ASCII white space, with
+    A to Z in lower case, and then an end. A null text is empty, repeated rows count each time, and other columns than
+    ``doc_id`` and ``text`` are ignored. Without rows, an end and an unknown word are equally likely. But for rounding,
+    the weights do not depend on how the rows are stored or partitioned.
     """
     texts = id_and_text(docs)
     vocabulary = count_words(texts, max_common_words)
-    counts = vocabulary.common_counts[:n_words]
-    counts = counts[counts > 1]
-    n_rare = vocabulary.n_tokens - vocabulary.n_texts - counts.sum()
+    symbols = Symbols.of(vocabulary, n_words, n_shared)
+    counts = np.append(symbols.tokens + 1, vocabulary.common_counts[: symbols.n_own])
     # Classes of equal summed square roots of the counts keep the frequent words' softmax small.
-    shares = np.cumsum(np.sqrt(counts)) / max(np.sqrt(counts).sum(), 1)
-    word_starts = _FIRST_WORD + np.append(np.searchsorted(shares, np.arange(n_classes) / n_classes), len(counts))
-    class_starts = np.unique([END, _RARE, *word_starts])
-
-    counts = np.append([vocabulary.n_texts + 1, n_rare + 1], counts)
-    weights = Network.from_counts(counts, class_starts, n_units, seed).flat
+    shares = np.cumsum(np.sqrt(counts)) / np.sqrt(counts).sum()
+    starts = _FIRST_SHARED + np.append(np.searchsorted(shares, np.arange(n_classes) / n_classes), len(counts))
+    class_starts = np.unique([END, *starts])
+
+    weights = Network.from_counts(np.append(vocabulary.n_texts + 1, counts), class_starts, n_units, seed).flat
+    n_tokens = vocabulary.n_tokens // n_rounds
+    n_shards = max(min(n_tokens // _MIN_SHARD_TOKENS, _ENOUGH_SHARDS), n_tokens // _MAX_SHARD_TOKENS, 1)
+    dealt = texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))))
+    dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(n_rounds * n_shards)))
     for number in range(n_rounds):
-        part = texts.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n_rounds)) == number)
-        model = LanguageModel(vocabulary, class_starts, n_units, weights)
-        weights = _train_round(part, model, rate * (1 - number / n_rounds))
-    return LanguageModel(vocabulary, class_starts, n_units, weights)
+        model = LanguageModel(vocabulary, symbols, class_starts, n_units, weights)
+        weights = _train_round(dealt.where(F.col("shard") % n_rounds == number), model, rate * (1 - number / n_rounds))
+    return LanguageModel(vocabulary, symbols, class_starts, n_units, weights)
 
 
 def count_words(texts: DataFrame, max_common_words: int = MAX_COMMON_WORDS) -> Vocabulary:
@@ -122,48 +162,49 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Also returns ``n_tokens`` with the end, ``n_known`` of them that occur in training, the number of ``train_tokens``,
     and as a yardstick the ``base_score`` of a unigram model with one added to each count. A null text is empty, so
-    only its end is scored. Null and repeated ids follow :func:`one_row_per_id`.
+    only its end is scored. Null and repeated ids follow :func:`one_row_per_id`, other columns are ignored, and an empty
+    table gives no rows.
     """
     vocabulary, shape, weights = model.vocabulary, (model.class_starts, model.n_units), model.weights
-    common, common_counts, n_own = vocabulary.common, vocabulary.common_counts, model.class_starts[-1] - _FIRST_WORD
-    n_ends, rare_tokens = vocabulary.n_texts, vocabulary.n_tokens - vocabulary.n_texts - common_counts[:n_own].sum()
-    unknown_count = 1 + _DISCOUNT * float(vocabulary.n_distinct - (n_ends > 0) - n_own)
+    common, common_counts = vocabulary.common, vocabulary.common_counts
+    symbols, n_ends = model.symbols, vocabulary.n_texts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         network, index = Network(*shape, weights), pd.Index(common)
         base = np.append(np.log10(common_counts + 1), 0)
-        share = np.append(np.log10((common_counts - _DISCOUNT) / (rare_tokens + 1)), 0)
-        share[:n_own] = 0
+        of_word, of_symbol = (np.append(np.log10(n), 0) for n in (common_counts - _DISCOUNT, symbols.tokens + 1))
+        of_word[: symbols.n_own] = 0
         for part in blocks(batches, _PART_BYTES, _PART_ROWS):
-            results, symbols = [], []
+            results, encoded = [], []
             for block in blocks([part]):
                 words = _words(block)
                 rank = index.get_indexer(words.hashes.view(np.int64))
-                symbols.append(_symbols(words, rank, n_own))
-                rare = np.flatnonzero(rank < 0)
+                encoded.append(symbols.encode(words, rank))
+                shared, rare = symbols.shared(words, rank), np.flatnonzero(rank < 0)
+                unseen = 1 + _DISCOUNT * symbols.distinct[shared[rare]]
+                of_rare = pa.StructArray.from_arrays([words.hashes[rare].view(np.int64), unseen], ["word", "unseen"])
                 results.append({
                     "doc_id": block["doc_id"],
                     "n_tokens": words.counts + 1,
                     "base": np.bincount(words.text, base[rank], len(block)),
-                    "score": np.bincount(words.text, share[rank], len(block)),
-                    "rare": lists(words.hashes[rare].view(np.int64), np.searchsorted(rare, words.offsets)),
+                    "score": np.bincount(words.text, of_word[rank] - of_symbol[shared], len(block)),
+                    "rare": lists(of_rare, np.searchsorted(rare, words.offsets)),
                 })
             offsets = boundaries(np.concatenate([result["n_tokens"] for result in results]))
-            scores = network.log_likelihoods(np.concatenate(symbols), offsets) / np.log(10)
+            scores = network.log_likelihoods(np.concatenate(encoded), offsets) / np.log(10)
             for result in results:
                 own, scores = np.split(scores, [len(result["doc_id"])])
                 yield result | {"score": result["score"] + own}
 
-    schema = "doc_id long, n_tokens long, base double, score double, rare array<long>"
+    schema = "doc_id long, n_tokens long, base double, score double, rare array<struct<word: long, unseen: double>>"
     scored = materialize(map_batches(id_and_text(one_row_per_id(docs)), score, schema), "network-scores")
 
-    # The words that could make a hot key are the common ones, and those were looked up in the tasks.
     n = F.col("n")
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(vocabulary.rare, "word", "left")
+    rare = salted_lookup(scored.select("doc_id", F.inline("rare")), vocabulary.rare, ["word"], "doc_id", "left")
     rare = rare.groupBy("doc_id").agg(
         F.count_if(n.isNull()).alias("n_unknown"),
         F.sum(F.log10(n + 1)).alias("rare_base"),
-        F.sum(F.log10(F.coalesce(n - _DISCOUNT, F.lit(unknown_count)) / float(rare_tokens + 1))).alias("rare_score"),
+        F.sum(F.log10(F.coalesce(n - _DISCOUNT, "unseen"))).alias("rare_score"),
     )
     per_token = np.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1).item()
     base_score = F.col("base") + F.col("rare_base") + np.log10(n_ends + 1).item() - F.col("n_tokens") * per_token
@@ -178,23 +219,19 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _train_round(texts: DataFrame, model: LanguageModel, rate: float) -> np.ndarray:
-    """The mean of the weights that the tasks reach from the model's, each counted by the tokens that it learned."""
-    shape, weights = (model.class_starts, model.n_units), model.weights
-    own = model.vocabulary.common[: model.class_starts[-1] - _FIRST_WORD]
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        trainer, index, n_tokens = Trainer(Network(*shape, weights.copy()), rate), pd.Index(own), 0
-        for part in blocks(batches, _PART_BYTES, _PART_ROWS):
-            ranked = ((words, index.get_indexer(words.hashes.view(np.int64))) for words in map(_words, blocks([part])))
-            symbols = np.concatenate([_symbols(words, rank, len(own)) for words, rank in ranked])
-            trainer.learn(symbols)
-            n_tokens += len(symbols)
-        if n_tokens:
-            starts = np.arange(0, len(weights), _WEIGHTS_PER_ROW)
-            pieces = lists(trainer.network.flat, np.append(starts, len(weights)))
-            yield {"start": starts, "weights": pieces, "n_tokens": np.full(len(starts), n_tokens)}
-
-    copies = map_batches(texts, train, "start long, weights array<float>, n_tokens double")
+    """The mean of the weights that the shards reach from the model's, each counted by the tokens that it learned."""
+    shape, weights, symbols = (model.class_starts, model.n_units), model.weights, model.symbols
+    own, starts = model.vocabulary.common[: symbols.n_own], np.arange(0, len(weights), _WEIGHTS_PER_ROW)
+
+    def train(shard: pa.Table) -> pa.Table:
+        trainer, index = Trainer(Network(*shape, weights.copy()), rate), pd.Index(own)
+        in_order = map(_words, blocks(shard.sort_by([("draw", "ascending"), ("text", "ascending")]).to_batches()))
+        ranked = ((words, index.get_indexer(words.hashes.view(np.int64))) for words in in_order)
+        trainer.learn(encoded := np.concatenate([symbols.encode(words, rank) for words, rank in ranked]))
+        pieces = lists(trainer.network.flat, np.append(starts, len(weights)))
+        return pa.table({"start": starts, "weights": pieces, "n_tokens": np.full(len(starts), float(len(encoded)))})
+
+    copies = texts.groupBy("shard").applyInArrow(train, "start long, weights array<float>, n_tokens double")
     mean = Summarizer.mean(array_to_vector(F.col("weights")), F.col("n_tokens"))
     pieces = copies.groupBy("start").agg(vector_to_array(mean, "float32").alias("weights")).toArrow().sort_by("start")
     return pc.list_flatten(pieces["weights"]).to_numpy() if len(pieces) else weights
@@ -202,9 +239,3 @@ def _train_round(texts: DataFrame, model: LanguageModel, rate: float) -> np.ndar
 
 def _words(block: pa.RecordBatch) -> Words:
     return Words(Texts(pc.ascii_lower(block["text"])))
-
-
-def _symbols(words: Words, rank: np.ndarray, n_own: int) -> np.ndarray:
-    """The network's symbols for words of these ranks, where -1 is no rank, with an end after each text."""
-    symbols = np.where((rank >= 0) & (rank < n_own), rank + _FIRST_WORD, _RARE).astype(np.int32)
-    return np.insert(symbols, words.offsets[1:], END)

@@ -1,16 +1,21 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from mailscope.llm import queries
+from mailscope.llm import language_model, queries
+from mailscope.llm.blocks import Texts, Words
 from mailscope.llm.gru import END, Network
 from mailscope.llm.language_model import score_documents, train_language_model
 from mailscope.llm.sql import UNIGRAM_SCORES_SQL
 from tests.helpers import assert_matches_sql, assert_same_rows, table_rows
-from tests.llm.corpus import by_id, document_rows, documents, odd_texts, rows_without_identity, write_folder
+from tests.llm.corpus import (
+    by_id, document_rows, documents, lower_ascii, odd_texts, prose, rows_without_identity, words_of, write_folder,
+)
 
 
 def random_network():
@@ -77,10 +82,45 @@ def test_odd_texts_and_an_empty_table(spark, tmp_path, texts):
     assert all(-math.inf < row.score < 0 for row in result.collect())
 
 
-def test_it_learns_what_only_a_memory_can_tell(spark):
+def test_every_score_against_the_textbook_equations(spark, tmp_path, monkeypatch):
+    texts, models = [prose(number, number) for number in range(60)] + [None, "Twice twice"] * 2, []
+
+    def recording(docs):
+        models.append(train_language_model(docs, n_words=20, n_shared=50, max_common_words=100))
+        return models[0]
+
+    monkeypatch.setattr(queries, "train_language_model", recording)
+    rows, (model,) = by_id(queries.language_model_scores(spark, write_folder(tmp_path, texts))), models
+    spaced = (" ".join(words_of(lower_ascii(text))) for text in texts)
+    hashed = [Words(Texts(pa.array([text]))).hashes.view(np.int64).tolist() for text in spaced]
+    counts = Counter(word for doc_id, words in enumerate(hashed) for word in words if not rows[doc_id].held_out)
+    own = sorted(counts, key=lambda word: (-counts[word], word))[:20]
+
+    def share(word):
+        mates = [n for other, n in counts.items() if other % 50 == word % 50 and other not in own]
+        return 1 if word in own else (counts[word] - 0.5 if word in counts else 1 + len(mates) / 2) / (sum(mates) + 1)
+
+    network = Network(model.class_starts, model.n_units, model.weights)
+    for doc_id, words in enumerate(hashed):
+        symbols = [51 + own.index(word) if word in own else 1 + word % 50 for word in words]
+        expected = step_by_step(network, [*symbols, END]) / math.log(10) + sum(map(math.log10, map(share, words)))
+        assert rows[doc_id].score == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_weights_depend_on_repeated_rows_and_not_on_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_MIN_SHARD_TOKENS", 1000)
+    docs = documents(spark, [prose(100, number) for number in range(80)])
+    tables = docs.coalesce(1), docs.repartition(12), docs.union(docs)
+    first, second, doubled = (train_language_model(table, n_rounds=2) for table in tables)
+    assert first.weights == pytest.approx(second.weights, abs=1e-4)
+    assert doubled.vocabulary.n_tokens == 2 * first.vocabulary.n_tokens
+
+
+@pytest.mark.parametrize("n_words", [4096, 3], ids=["with own symbols", "with shared symbols"])
+def test_it_learns_what_only_a_memory_can_tell(spark, n_words):
     draw = random.Random(0)
     texts = [" ".join(f"open{n} then some filler close{n}" for n in draw.choices("abc", k=20)) for _ in range(600)]
-    model = train_language_model(documents(spark, texts), n_rounds=3)
+    model = train_language_model(documents(spark, [*texts, prose(300, "rare words")]), n_words, n_rounds=3)
     probes = ["opena then some filler closea", "opena then some filler closeb", "filler closea some opena then"]
     scored = sorted(score_documents(documents(spark, probes), model).collect())
     matching, mismatched, shuffled = (row.score for row in scored)
@@ -90,7 +130,7 @@ def test_it_learns_what_only_a_memory_can_tell(spark):
 def test_rare_words_share_their_symbol_fully_and_alike_in_tasks_and_joins(spark):
     training = documents(spark, ["a a a a a a a a a b b b b c c d e"])
     probes = documents(spark, ["b", "c", "d", "e", "unknown", "a c unknown d A"])
-    models = [train_language_model(training, n_words=1, n_rounds=1, max_common_words=limit) for limit in (2, 100)]
+    models = [train_language_model(training, n_words=1, n_shared=1, n_rounds=1, max_common_words=n) for n in (2, 100)]
     joined, looked_up = (sorted(score_documents(probes, model).collect()) for model in models)
     assert_same_rows(joined, looked_up, 1e-6)
     network = Network(models[0].class_starts, models[0].n_units, models[0].weights)
