@@ -1,7 +1,8 @@
 """Ready-made queries over the corpus tables of a data folder, with production settings.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels`` (``doc_id``,
-``quality``), ``benchmark`` (``item_id``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``).
+``quality``), ``benchmark`` (``item_id``, ``text``), ``embeddings`` (``vec_id``, ``embedding``, ``label``) and
+``messages`` (``message_id``, ``thread``, ``sent``, ``role``, ``text``).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from mailscope.llm.merkle import write_manifest
 from mailscope.llm.mixing import Level, mix_sources
 from mailscope.llm.near_duplicates import near_duplicate_classes
 from mailscope.llm.quality import judge_quality
+from mailscope.llm.quotations import format_conversations, link_replies
 from mailscope.llm.repeated_bytes import remove_repeated_bytes
 from mailscope.llm.sentence_spans import remove_repeated_sentences
 from mailscope.llm.tokens import count_tokens
@@ -47,6 +49,11 @@ def mixing_levels() -> list[Level]:
     ]
 
 
+def quoted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that the messages' quotations link them into, in reply order and without the quotes."""
+    return format_conversations(link_replies(read_table(spark, data_dir, "messages")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, its anomaly score and whether it is kept."""
     return judge_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels", spread=False))

@@ -23,9 +23,12 @@ TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 UNKNOWN_ROLE = "user"
 
 _MARKER = r"(?md)(?:^|\G)[ \t]*+>[ \t]*+"
+# A wrapped attribution starts with a date, and none of its lines but the last ends a sentence.
+_DATED = "(?:On|Am|Le|El) "
 # Looking for a colon first spares most lines the search for the verb.
 _ATTRIBUTION = (
-    r"(?mdi)^(?=[^:\n]*+:)(>*+).{0,200}\b(?:wrote|writes|schrieb|a écrit|escribió)[ \t]*+:[ \t]*+\n(?=(?:\1\n)*+\1>)"
+    rf"(?mdi)^(>*+)(?:{_DATED}(?=.*\d)(?:.++(?<![.!?:])\n\1(?!>|{_DATED}))++)?"
+    r"(?=[^:\n]*+:).*\b(?:wrote|writes|schrieb|a écrit|escribió)[ \t]*+:[ \t]*+\n(?=(?:\1\n)*+\1>)"
 )
 _ORIGINAL_MESSAGE = r"(?mdi)^-{2,}+ ?Original Message ?-{2,}+[ \t]*+\n(?:(?:From|Sent|Date|To|Cc|Subject):.*+\n)*+"
 _PASSAGE = r"(?md)^(>*+).++(?:\n\1(?!>).++)*+"
@@ -36,7 +39,8 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     """Split each ``text`` into ``passages`` of ``(level, text)``, and leave only its own words in ``text``.
 
     A passage is a paragraph with the same number of ``>`` before each line, and that number is its level. Everything
-    after an "Original Message" rule is one level deeper. A line such as "Ann wrote:" before a quote belongs to neither.
+    after an "Original Message" rule is one level deeper. A line such as "Ann wrote:" before a quote belongs to neither,
+    however long it is, and also if it starts with a date and is wrapped.
     """
     text = _replaced(F.coalesce("text", F.lit("")), ["\r\n", "\r"], "\n")
     text = F.regexp_replace(F.regexp_replace(text, _MARKER, ">"), _ATTRIBUTION, "")
@@ -65,7 +69,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     The first reply to a message continues its conversation, and each later one starts another under its own id.
     ``root_id`` names the whole tree. Null threads form one thread, a null text is empty, and null and repeated ids
-    follow :func:`one_row_per_id`.
+    follow :func:`one_row_per_id`. Texts of any length are read whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     parsed = parse_quotes(one_row_per_id(messages, "message_id"))
     parsed = materialize(parsed.select("message_id", "sent", "role", "text", _keys().alias("keys")), "parsed-messages")

@@ -1,8 +1,12 @@
 """All messages here are made up for the tests."""
 
 import random
+import re
 import textwrap
+from collections import defaultdict
+from itertools import groupby
 
+from mailscope.llm import queries
 from mailscope.llm.quotations import format_conversations, link_replies, parse_quotes
 from mailscope.session import small_table
 from tests.llm.corpus import executed_plan, odd_texts, prose
@@ -37,6 +41,52 @@ def test_nested_levels_and_own_text(spark):
     ]
 
 
+def test_long_and_wrapped_attributions_go_and_own_lines_stay(spark):
+    attributions = [
+        f"On Monday, {'Ann, ' * 100}and Bo wrote:",
+        "On 3 March 2025 at 10:15, Ann Example\n<ann@example.test>\nwrote:",
+        "Le 3 mars 2025, Ann Example <ann@example.test>\na écrit :",
+    ]
+    own = "On 2 points I agree"
+    parsed = parse_quotes(in_order(spark, [f"{own}\n{attribution}\n\n> Quoted." for attribution in attributions]))
+    assert [row.text for row in parsed.collect()] == [own] * 3
+
+
+def plain_keys(text):
+    """``(words, level, is_whole)`` of every sentence and line of a message, of all of it and of all that it quotes."""
+    lines = [(line.count(">"), re.sub("[^a-z0-9.]", "", line.lower())) for line in text.split("\n")]
+    keys = []
+    for level, passage in groupby(lines, lambda line: line[0]):
+        passage = [line for _, line in passage]
+        pieces = {*"".join(passage).split("."), *(line.replace(".", "") for line in passage)}
+        keys += [(piece, level, False) for piece in pieces]
+    keys += [("".join(line for n, line in lines if n >= level).replace(".", ""), level, True) for level in (0, 1)]
+    return [key for key in keys if key[0]]
+
+
+def test_a_busy_thread_of_stock_sentences_against_plain_linking(spark, tmp_path):
+    draw, texts, first_by, conversation_of, answered = random.Random(1), [], {}, {}, set()
+    for number in range(200):
+        own = "".join(f"Point {draw.randrange(300)}.{draw.choice([' ', chr(10)])}" for _ in range(3)).strip()
+        earlier = draw.choice(texts or [""]).split("\n")[: draw.randrange(5)]
+        texts.append("\n".join([own, *map(quote, filter(None, earlier))]))
+        votes = defaultdict(lambda: (False, 0))
+        for words, level, is_whole in plain_keys(texts[-1]):
+            if level and first_by.get(words, number) < number:
+                had_whole, weight = votes[first_by[words], level]
+                votes[first_by[words], level] = had_whole or is_whole, weight + len(words)
+            elif not level:
+                first_by.setdefault(words, number)
+        ranked = [(is_whole, -level, weight, parent) for (parent, level), (is_whole, weight) in votes.items()]
+        parent = max(ranked)[-1] if ranked else None
+        conversation_of[number] = (number, parent) if parent in {None, *answered} else conversation_of[parent]
+        answered.add(parent)
+    in_order(spark, texts).write.parquet(f"{tmp_path}/messages.parquet")
+    rows = queries.quoted_conversations(spark, str(tmp_path)).collect()
+    found = {turn.message_id: (row.conversation_id, row.context_id) for row in rows for turn in row.messages}
+    assert found == conversation_of and 20 < len(rows) < 180
+
+
 def test_random_reply_trees_are_recovered_without_python(spark, written_plans):
     draw, rows, expected, answered = random.Random(0), [], {}, set()
     for sent, message_id in enumerate(draw.sample(range(10_000), 150)):
