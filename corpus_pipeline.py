@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds ``labels`` and ``benchmark``.
 All but the last return the columns they were given, extra ones included. In every stage a row without ``doc_id`` is
-left out, rows that share one count as one document, and an empty table gives an empty table.
+left out, rows that share one count as one document, texts of any length are read whole, and an empty table gives an
+empty table.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailscope.llm.decontamination import drop_contaminated
 from mailscope.llm.mixing import mixed_documents
 from mailscope.llm.near_duplicates import drop_near_duplicates
-from mailscope.llm.quality import drop_low_quality
+from mailscope.llm.quality import MIN_WORDS, drop_low_quality
 from mailscope.llm.queries import mixing_levels
 from mailscope.llm.repeated_bytes import strip_repeated_passages
 from mailscope.session import get_session
@@ -36,8 +37,11 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and drop the documents that this leaves blank."""
-    return strip_repeated_passages(docs)
+    """Cut out every passage of 200 bytes that occurs twice, and drop the documents that this leaves too short.
+
+    Too short is what the quality rules call so. Null and empty texts have nothing to cut and stay.
+    """
+    return strip_repeated_passages(docs, MIN_WORDS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

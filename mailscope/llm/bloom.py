@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SLOTS = 1 << 22
+# From here on, a filter would pass a third of all other keys.
+MAX_KEYS = 24 * MAX_SLOTS
 
 _SHIFTS = (40, 46, 52, 58)
 
@@ -43,7 +45,12 @@ class BloomFilter:
 
 
 def may_be_among(table: DataFrame, key: str) -> Column:
-    """A condition that holds for every row whose integer ``key`` occurs in a stored ``table``, and for few others."""
+    """A condition that holds for every row whose integer ``key`` occurs in a stored ``table``, and for few others.
+
+    With more keys than a filter can tell apart, it simply holds for all rows.
+    """
+    if table.count() > MAX_KEYS:
+        return F.lit(True)
     hashes = F.xxhash64(F.col(key).cast("long"))
     known = BloomFilter.of(table, hashes)
 

@@ -57,7 +57,8 @@ def remove_repeated_bytes(
     judged on the input. Returns ``doc_id``, ``n_bytes``, the ``kept`` bytes and the maximal ``removed`` spans. With
     ``whole_characters``, a character that loses a byte goes entirely, so that ``kept`` is valid text.
 
-    A null text is empty. Null and repeated ids follow :func:`one_row_per_id`.
+    A null text is empty, and texts of any length are read whole. Null and repeated ids follow :func:`one_row_per_id`,
+    other columns are ignored, and an empty table gives no rows.
     """
     if length < 16:
         raise ValueError("length must be 16 at least.")
@@ -94,10 +95,11 @@ def remove_repeated_bytes(
     return map_blocks(texts.join(spans, "doc_id", "left"), partial(_cut, whole_characters), schema)
 
 
-def strip_repeated_passages(docs: DataFrame, **options) -> DataFrame:
+def strip_repeated_passages(docs: DataFrame, min_words: int = 1, **options) -> DataFrame:
     """``docs`` with the repeats of :func:`remove_repeated_bytes` cut out of ``text``, and ``n_chars`` kept true.
 
-    A document that this leaves blank is dropped. One without repeats stays as it is, even if it is null or blank.
+    A document that this cuts down to fewer than ``min_words`` words is dropped. One without repeats stays as it is,
+    even if it is null or blank.
     """
     docs = one_row_per_id(docs)
     others = docs.withColumn("text", F.col("text").isNotNull()).select("doc_id", F.struct("*").alias("old"))
@@ -106,7 +108,8 @@ def strip_repeated_passages(docs: DataFrame, **options) -> DataFrame:
     columns = {name: F.col("old")[name] for name in docs.columns} | {"text": F.when(F.col("old.text"), text)}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(is_cut, F.length(text)).otherwise(columns["n_chars"])
-    return joined.where(~is_cut | text.rlike(r"\S")).select([column.alias(name) for name, column in columns.items()])
+    is_long_enough = text.rlike(rf"\A(?:\s*+\S++){{{min_words}}}+")
+    return joined.where(~is_cut | is_long_enough).select([column.alias(name) for name, column in columns.items()])
 
 
 def _segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

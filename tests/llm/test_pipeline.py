@@ -17,6 +17,7 @@ def test_planted_cases_go_and_clean_documents_stay_unchanged(spark, tmp_path):
     planted = [
         clean[0], clean[39].replace(" ", " extra ", 1), f"{prose(90, 'leak')} {ITEM}", "Too short.", None,
         prose(90, "labelled junk").replace(" ", " | "), prose(90, "junk").replace(" ", " | "),
+        f"{prose(49, 'too little of its own')}3{passage}",
     ]
     quoting = [f"{prose(70, 'left')}1{passage}", f"{prose(70, 'right')}2{passage}"]
     data_dir = folder(tmp_path, clean + quoting + planted, good=range(0, 40, 2), bad=[47])
