@@ -73,7 +73,8 @@ def predict_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     A negative cosine counts as 0, and a tie goes to the language that sorts first. A text that is null or has no
     letter is ``und`` with score 0, as is every text if no language was learned. Every input row gets a result row,
-    also a repeated one or one without ``doc_id``.
+    also a repeated one or one without ``doc_id``. Texts of any length are read whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     names = np.array([*prototypes.languages, UNDETERMINED], object)
     directions = _unit_length(prototypes.vectors.astype(np.float64))

@@ -57,7 +57,8 @@ def judge_quality(
     labelled ones. Only rows that pass the base rules count for either. Without a good and a bad one among them
     there is nothing to calibrate, and the base rules alone decide.
 
-    Every input row gets a result row, also a repeated one or one without ``doc_id``. A null text has no words.
+    Every input row gets a result row, also a repeated one or one without ``doc_id``. A null text has no words. Texts
+    of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     statistics = materialize(rule_statistics(docs), "rule-statistics").withColumn("shares", _shares())
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))

@@ -14,16 +14,19 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from mailscope.llm.blocks import blocks, boundaries, lists
 from mailscope.llm.documents import id_and_text, map_batches
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 128
 
@@ -49,7 +52,8 @@ def count_tokens(
     Set ``drops_white_space`` for a tokenizer that ends words at white space and gives it no token. Chunks then share
     the encodings of their words and only overlaps get offsets, which gives the same tokens several times faster.
 
-    Every input row gets a result row, also a repeated one or one without ``doc_id``. A null text is empty.
+    Every input row gets a result row, also a repeated one or one without ``doc_id``. A null text is empty, other
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("overlap_chars must lie between 1 and chunk_chars.")
@@ -79,6 +83,9 @@ class ChunkedEncoder:
     def __init__(self, definition: str, chunk_chars: int, overlap_chars: int, drops_white_space: bool = False) -> None:
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        # The other operators work without this package.
+        from tokenizers import Tokenizer
+
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,34 @@ from tests.llm.corpus import by_id, document_rows, documents, odd_texts, prose,
 EXAMPLES = "doc_id long, text string, lang string"
 
 
+@cache
 def vector(trigram, dimensions=512):
     packed = ord(trigram[0]) << 42 | ord(trigram[1]) << 21 | ord(trigram[2])
     return trigram_vectors(np.array([packed], np.uint64), dimensions, 0)[0]
 
 
+def plain_profile(text, dimensions):
+    plain = "".join(letter if letter.isalpha() else "\0" for letter in f" {text.lower()} ")
+    counts = Counter(trigram for trigram in zip(plain, plain[1:], plain[2:]) if trigram[1] != "\0")
+    return sum((n.bit_length() * vector(trigram, dimensions) for trigram, n in counts.items()), np.zeros(dimensions))
+
+
+def test_predictions_against_plain_cosines(spark, small_dir):
+    rows, prototypes = table_rows(small_dir, "documents"), {}
+    vectors = {row["doc_id"]: plain_profile(row["text"], language.DIMENSIONS) for row in rows}
+    for row in (row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 3 != 1):
+        prototypes[row["lang"]] = prototypes.get(row["lang"], 0) + vectors[row["doc_id"]]
+    for doc_id, row in by_id(queries.predicted_languages(spark, small_dir)).items():
+        unit = vectors[doc_id] / (np.linalg.norm(vectors[doc_id]) or 1)
+        cosine, lang = max((unit @ other / np.linalg.norm(other), lang) for lang, other in prototypes.items())
+        assert (row.lang_pred, row.score) == (lang if unit.any() else "und", pytest.approx(max(cosine, 0)))
+
+
+def test_a_repeated_example_counts_each_time(spark):
+    once, twice = (learn_prototypes(small_table(spark, [(1, "abc", "aa")] * n, EXAMPLES)) for n in (1, 2))
+    assert (twice.vectors == 2 * once.vectors).all()
+
+
 def test_held_out_accuracy(spark, data_dir):
     predictions, rows = by_id(queries.predicted_languages(spark, data_dir)), table_rows(data_dir, "documents")
     assert all(row.held_out == (zlib.crc32(str(n).encode()) % 3 == 1) for n, row in predictions.items())
@@ -30,9 +54,7 @@ def test_held_out_accuracy(spark, data_dir):
 def test_a_profile_is_the_weighted_sum_of_its_trigram_vectors():
     texts = ["Abab abab, ÄB!", "", "7 日本", prose(600, 0)]
     for text, profile in zip(texts, profiles(pa.array(texts), np.arange(4), 512, 0)):
-        plain = "".join(letter if letter.isalpha() else "\0" for letter in f" {text.lower()} ")
-        counts = Counter(trigram for trigram in zip(plain, plain[1:], plain[2:]) if trigram[1] != "\0")
-        assert (profile == sum(n.bit_length() * vector(trigram) for trigram, n in counts.items())).all()
+        assert (profile == plain_profile(text, 512)).all()
 
 
 def test_the_order_of_letters_matters():

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -20,6 +22,40 @@ def test_verdicts_match_sql_and_the_labels(spark, data_dir):
     assert np.mean([verdict.kept == quality for verdict, quality in judged if not verdict.base_failed]) > 0.99
 
 
+def average_path(n):
+    return 2 * (math.log(n - 1) + np.euler_gamma - (n - 1) / n) if n > 2 else n - 1
+
+
+def path_length(forest, tree, node, shares):
+    """The expected number of splits that isolate a row, from one node down."""
+    box = list(zip(forest.low[tree, node].tolist(), forest.high[tree, node].tolist(), shares))
+    inside, widened = sum(high - low for low, high, _ in box), sum(max(side) - min(side) for side in box)
+    if (feature := forest.feature[tree, node]) < 0:
+        below = average_path(forest.size[tree, node])
+    else:
+        below = path_length(forest, tree, 2 * node + 1 + (shares[feature] > forest.split[tree, node]), shares)
+    return 1 + (inside + 1e-9) / (widened + 1e-9) * below
+
+
+def test_scores_and_verdicts_against_walking_each_tree(spark, small_dir, monkeypatch):
+    grown, grow = [], IsolationForest.grow
+
+    def recording(*arguments):
+        monkeypatch.undo()
+        grown.append(grow(*arguments))
+        return grown[0]
+
+    monkeypatch.setattr(IsolationForest, "grow", recording)
+    for row in queries.quality_verdicts(spark, small_dir).collect():
+        of_characters = [row.n_words, row.n_symbols, row.n_letters, row.n_capitals]
+        of_words = [row.n_repeat_words, row.n_symbol_words, row.n_letter_words, row.n_top_word, row.n_lines]
+        wholes = [(row.word_chars, of_characters), (row.n_words, of_words), (row.n_lines, [row.n_dup_lines])]
+        shares = np.float32([part / max(whole, 1) for whole, parts in wholes for part in parts]).tolist()
+        mean = np.mean([path_length(grown[0], tree, 0, shares) for tree in range(len(grown[0].size))])
+        assert row.anomaly_score == pytest.approx(2 ** -(mean / average_path(grown[0].size[0, 0])), abs=1e-5)
+        assert row.kept == (not row.base_failed and row.anomaly_score <= row.threshold)
+
+
 def test_statistics_of_odd_texts(spark, tmp_path):
     folder = write_folder(tmp_path, [*odd_texts(), "# <a> 100% | b*c&d$"], labels={"doc_id": [3], "quality": [1]})
     result = queries.quality_verdicts(spark, folder)
