@@ -5,8 +5,9 @@ Tokens are hashed into segments. Two sets that are unequal in a segment differ t
 single deletion makes them equal. So a set finds all its partners if it looks up enough *units*: a segment's first is
 the list of equal segments, and its second are the lists one deletion away. It takes the units with the shortest lists.
 
-Most sets have enough segments that no other set has. That allocation costs nothing and finds nothing, so only the
-remaining sets get their deletion neighbourhoods indexed. Equal sets are indexed once.
+Most sets have enough segments that no other set has. That allocation costs nothing and finds nothing, so they leave the
+join at once. Those that merely quote a common passage follow, as too many of their tokens are their own. Only the
+remaining sets get their deletion neighbourhoods indexed, and equal sets only once.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from mailscope.operators.ranking import top_rows
 from mailscope.operators.skew import MIN_ROWS_PER_SALT, counted_lookup
 from mailscope.sources.scratch import materialize
 
-_FIRST_PARTNERS, _SAMPLE_GROWTH = 3, 32
+_FIRST_PARTNERS, _SAMPLE_GROWTH = 8, 32
+# A pass samples its lists only if that makes it this many times shorter.
+_MIN_SAVING = 8
 _TOKENS_PER_TILE = 2_000_000
 _HUB_DEGREE = 128
 _SIGNATURES = "array<struct<signature: long, segment: int>>"
@@ -89,10 +92,11 @@ class _Join:
         texts = id_and_text(one_row_per_id(docs))
         schema = "doc_id long, n_shingles long, fingerprint binary, places array<struct<band: int, needed: long>>"
         self.sizes = materialize(map_blocks(texts, partial(_sizes, shingle_words, self.bands), schema), "set-sizes")
-        sets = self.sizes.where(F.col("n_shingles") > 0).groupBy("fingerprint", "places")
+        sets = self.sizes.where(F.col("n_shingles") > 0).groupBy("fingerprint", "n_shingles", "places")
         sets = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
         self.distinct_sets = materialize(sets.withColumn("node", F.xxhash64("first_id")), "distinct-sets")
-        self.open = materialize(join_few(texts, self._open_places(texts)), "open-sets")
+        undecided = materialize(join_few(texts, self._open_places(texts)), "undecided-sets")
+        self.open = materialize(self._mostly_shared(undecided), "open-sets")
 
     def entries(self) -> DataFrame:
         """The index: each ``signature`` of the open sets, of a ``segment`` that ``is_whole`` or lacks a token."""
@@ -117,9 +121,10 @@ class _Join:
         pairs = counted_lookup(pairs, degrees.toDF("other", "of_other"), ["other"], "of_other", "node")
         home = F.when(F.col("count") <= F.col("of_other"), F.col("node")).otherwise(F.col("other"))
         pairs = materialize(pairs.select("node", "other", F.pmod(home, F.lit(n_tiles)).alias("tile")), "tiles")
-        texts = pairs.select(F.col("tile").alias("tile"), ends).distinct().join(self.open.drop("places"), "node")
+        texts = pairs.select("tile", ends).distinct().join(self.open.drop("places"), "node")
+        texts = texts.withColumnRenamed("tile", "needed_in")
         compare = partial(_compare, self.shingle_words, self.bands.min_percent)
-        return pairs.groupBy("tile").cogroup(texts.groupBy("tile")).applyInArrow(
+        return pairs.groupBy("tile").cogroup(texts.groupBy("needed_in")).applyInArrow(
             lambda its_pairs, its_texts: compare(its_pairs, its_texts),
             ", ".join(f"{name} long" for name in _LINK_COLUMNS),
         )
@@ -134,33 +139,47 @@ class _Join:
         """Per set, the bands in which it has too few segments of its own to rule out all partners."""
         whole_segments = partial(_whole_segments, self.shingle_words, self.bands)
         segments = map_blocks(texts, whole_segments, "doc_id long, band int, signatures array<long>")
-        holders = segments.select("doc_id", "band", F.explode("signatures")).groupBy("band", "col")
-        unshared = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where(F.col("n") == 1)
-        places = self.distinct_sets.select(F.col("first_id").alias("doc_id"), "node", F.inline("places"))
-        places = places.join(unshared.groupBy("doc_id", "band").count(), ["doc_id", "band"], "left")
-        places = places.where(F.zeroifnull("count") < F.col("needed"))
-        return places.groupBy("doc_id", "node").agg(F.collect_list(F.struct("band", "needed")).alias("places"))
+        places = self.distinct_sets.select(F.col("first_id").alias("doc_id"), "node", "n_shingles", F.inline("places"))
+        places = places.join(_unshared(segments, "band"), ["doc_id", "band"], "left")
+        places = places.where(F.zeroifnull("count") < F.col("needed")).groupBy("doc_id", "node", "n_shingles")
+        return places.agg(F.collect_list(F.struct("band", "needed")).alias("places"))
+
+    def _mostly_shared(self, texts: DataFrame) -> DataFrame:
+        """Those of the stored ``texts`` that have as many tokens in common with all others as a link needs."""
+        tokens = map_blocks(texts, partial(_tokens, self.shingle_words), "doc_id long, signatures array<long>")
+        is_shared = 100 * F.zeroifnull("count") <= (100 - self.bands.min_percent) * F.col("n_shingles")
+        return texts.join(_unshared(tokens), "doc_id", "left").where(is_shared).drop("count", "n_shingles")
+
+
+def _unshared(sets: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of each ``doc_id``'s ``signatures`` that no other has. Copies collapse before the shuffle."""
+    holders = sets.select("doc_id", *by, F.explode("signatures").alias("signature")).groupBy(*by, "signature")
+    lone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where(F.col("n") == 1)
+    return lone.groupBy("doc_id", *by).count()
 
 
 def _connect(join: _Join) -> DataFrame:
     """The ``root`` of each linked ``node``. The last pass leaves no list out; the others only make it short."""
-    index, allocate = _shared_entries(join.entries()), partial(_allocate, min_percent=join.bands.min_percent)
-    compared = allocate(index).select("node", F.col("lowest").alias("other"), "n_shingles").distinct()
-    compared = materialize(top_rows(compared, _FIRST_PARTNERS, ["other"], by=["node"]).drop("rank"), "pairs")
+    index = _shared_entries(join.entries())
+    met = index.select("node", F.col("whole.lowest").alias("other"), "n_shingles").where(F.col("other") < F.col("node"))
+    most_met = top_rows(met.groupBy(met.columns).count(), _FIRST_PARTNERS, [F.desc("count"), "other"], by=["node"])
+    compared = materialize(most_met.select(met.columns), "pairs")
     roots, n_sampled = component_roots(join.verify(compared).select("node", "other"), _HUB_DEGREE), 1
     while True:
         index = index.select("node", "n_shingles", "band", "n_units", "needed", "is_whole", "signature", "segment")
         index = index.join(roots, "node", "left").select(*index.columns, F.coalesce("root", "node").alias("component"))
         index = _shared_entries(index)
-        probes, n_sampled = materialize(allocate(index), "probes"), n_sampled * _SAMPLE_GROWTH
-        longest = probes.agg(F.max("length")).first()[0]
-        if longest is None:
+        probes, n_sampled = materialize(_allocate(index, join.bands.min_percent), "probes"), n_sampled * _SAMPLE_GROWTH
+        n_holders, n_in_sample = probes.agg(F.sum("length"), F.sum(F.least("length", F.lit(n_sampled)))).first()
+        if not n_holders:
             return roots
+        if n_holders <= _MIN_SAVING * n_in_sample:
+            n_sampled = math.inf
         either_way = compared.select("node", "other").union(compared.select("other", "node"))
         pairs = _candidates(probes, index, n_sampled).join(either_way, ["node", "other"], "left_anti")
         pairs = materialize(pairs, "pairs")
         roots = component_roots(roots.union(join.verify(pairs).select("node", "other")), _HUB_DEGREE)
-        if longest <= n_sampled:
+        if n_sampled == math.inf:
             return roots
         compared = compared.unionByName(pairs)
 
@@ -263,6 +282,11 @@ def _whole_segments(shingle_words: int, bands: SizeBands, block: pa.RecordBatch)
     return {"doc_id": block["doc_id"].take(owner), "band": band, "signatures": lists(whole.values, whole.offsets)}
 
 
+def _tokens(shingle_words: int, block: pa.RecordBatch) -> dict:
+    sets = ShingleSets(block["text"], shingle_words)
+    return {"doc_id": block["doc_id"], "signatures": lists(sets.hashes.view(np.int64), sets.offsets)}
+
+
 def _neighbourhoods(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> dict:
     def as_lists(signatures: Signatures) -> pa.ListArray:
         fields = [signatures.values, signatures.segment.astype(np.int32)]
