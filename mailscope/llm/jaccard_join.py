@@ -26,12 +26,13 @@ from mailscope.llm.blocks import blocks, lists
 from mailscope.llm.documents import id_and_text, join_few, map_blocks, one_row_per_id
 from mailscope.llm.minhash import ShingleSets
 from mailscope.llm.segments import Signatures, SizeBands
+from mailscope.llm.unshared import count_unshared
 from mailscope.operators.components import component_roots
 from mailscope.operators.ranking import top_rows
 from mailscope.operators.skew import MIN_ROWS_PER_SALT, counted_lookup
 from mailscope.sources.scratch import materialize
 
-_FIRST_PARTNERS, _SAMPLE_GROWTH = 8, 32
+_FIRST_SEGMENTS, _FIRST_PARTNERS, _SAMPLE_GROWTH = 24, 8, 32
 # A pass samples its lists only if that makes it this many times shorter.
 _MIN_SAVING = 8
 _TOKENS_PER_TILE = 2_000_000
@@ -53,7 +54,7 @@ class SimilarPairs(NamedTuple):
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> SimilarPairs:
     """Every link of :func:`jaccard_classes`. Their number is the square of a group of near copies."""
     join = _Join(docs, shingle_words, min_percent)
-    index = _shared_entries(join.entries())
+    index = _shared_entries(_entries(join.signatures().withColumn("component", F.col("node"))))
     links = join.verify(materialize(_candidates(_allocate(index, min_percent), index, math.inf), "pairs"))
     ids = F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
     return SimilarPairs(links.select(*ids, "n_common", "n_union"), join.per_document(join.distinct_sets, "first_id"))
@@ -98,14 +99,11 @@ class _Join:
         undecided = materialize(join_few(texts, self._open_places(texts)), "undecided-sets")
         self.open = materialize(self._mostly_shared(undecided), "open-sets")
 
-    def entries(self) -> DataFrame:
-        """The index: each ``signature`` of the open sets, of a ``segment`` that ``is_whole`` or lacks a token."""
+    def signatures(self) -> DataFrame:
+        """For each open set and band, the signatures of its ``whole`` segments and of the ``shortened`` ones."""
         place = "node long, n_shingles long, band int, n_units long, needed long"
         schema = f"{place}, whole {_SIGNATURES}, shortened {_SIGNATURES}"
-        places = map_blocks(self.open, partial(_neighbourhoods, self.shingle_words, self.bands), schema)
-        others = places.drop("whole", "shortened").columns
-        kinds = places.selectExpr(*others, "stack(2, true, whole, false, shortened) AS (is_whole, signatures)")
-        return kinds.select(*others, F.col("node").alias("component"), "is_whole", F.inline("signatures"))
+        return map_blocks(self.open, partial(_neighbourhoods, self.shingle_words, self.bands), schema)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Those stored pairs of ``node`` and ``other`` that link, with both ids and the exact counts.
@@ -113,8 +111,8 @@ class _Join:
         Pairs are checked in tiles, and a text goes to a tile once however many of its pairs lie there. A pair lies
         with that end which has fewer pairs, so those of a hub are spread over all tiles.
         """
-        spark, n_tokens = pairs.sparkSession, pairs.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
-        n_tiles = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_tokens // _TOKENS_PER_TILE)
+        n_tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tiles = max(4 * n_tasks, _n_tokens(pairs) // _TOKENS_PER_TILE)
         ends = F.explode(F.array("node", "other")).alias("node")
         degrees = materialize(pairs.select(ends).groupBy("node").count(), "degrees")
         pairs = counted_lookup(pairs, degrees, ["node"], "count", "other")
@@ -138,37 +136,30 @@ class _Join:
     def _open_places(self, texts: DataFrame) -> DataFrame:
         """Per set, the bands in which it has too few segments of its own to rule out all partners."""
         whole_segments = partial(_whole_segments, self.shingle_words, self.bands)
-        segments = map_blocks(texts, whole_segments, "doc_id long, band int, signatures array<long>")
+        own = count_unshared(texts, whole_segments, _n_tokens(self.sizes)).withColumnRenamed("kind", "band")
         places = self.distinct_sets.select(F.col("first_id").alias("doc_id"), "node", "n_shingles", F.inline("places"))
-        places = places.join(_unshared(segments, "band"), ["doc_id", "band"], "left")
+        places = places.join(own, ["doc_id", "band"], "left")
         places = places.where(F.zeroifnull("count") < F.col("needed")).groupBy("doc_id", "node", "n_shingles")
         return places.agg(F.collect_list(F.struct("band", "needed")).alias("places"))
 
     def _mostly_shared(self, texts: DataFrame) -> DataFrame:
         """Those of the stored ``texts`` that have as many tokens in common with all others as a link needs."""
-        tokens = map_blocks(texts, partial(_tokens, self.shingle_words), "doc_id long, signatures array<long>")
+        own = count_unshared(texts, partial(_tokens, self.shingle_words), _n_tokens(texts))
         is_shared = 100 * F.zeroifnull("count") <= (100 - self.bands.min_percent) * F.col("n_shingles")
-        return texts.join(_unshared(tokens), "doc_id", "left").where(is_shared).drop("count", "n_shingles")
+        return texts.join(own, "doc_id", "left").where(is_shared).select("doc_id", "node", "text", "places")
 
 
-def _unshared(sets: DataFrame, *by: str) -> DataFrame:
-    """The ``count`` of each ``doc_id``'s ``signatures`` that no other has. Copies collapse before the shuffle."""
-    holders = sets.select("doc_id", *by, F.explode("signatures").alias("signature")).groupBy(*by, "signature")
-    lone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where(F.col("n") == 1)
-    return lone.groupBy("doc_id", *by).count()
+def _n_tokens(sets: DataFrame) -> int:
+    return sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
 
 
 def _connect(join: _Join) -> DataFrame:
     """The ``root`` of each linked ``node``. The last pass leaves no list out; the others only make it short."""
-    index = _shared_entries(join.entries())
-    met = index.select("node", F.col("whole.lowest").alias("other"), "n_shingles").where(F.col("other") < F.col("node"))
-    most_met = top_rows(met.groupBy(met.columns).count(), _FIRST_PARTNERS, [F.desc("count"), "other"], by=["node"])
-    compared = materialize(most_met.select(met.columns), "pairs")
+    compared = materialize(_first_pairs(join.signatures()), "pairs")
     roots, n_sampled = component_roots(join.verify(compared).select("node", "other"), _HUB_DEGREE), 1
+    entries = _entries(_with_component(join.signatures(), roots))
     while True:
-        index = index.select("node", "n_shingles", "band", "n_units", "needed", "is_whole", "signature", "segment")
-        index = index.join(roots, "node", "left").select(*index.columns, F.coalesce("root", "node").alias("component"))
-        index = _shared_entries(index)
+        index = _shared_entries(entries)
         probes, n_sampled = materialize(_allocate(index, join.bands.min_percent), "probes"), n_sampled * _SAMPLE_GROWTH
         n_holders, n_in_sample = probes.agg(F.sum("length"), F.sum(F.least("length", F.lit(n_sampled)))).first()
         if not n_holders:
@@ -181,7 +172,28 @@ def _connect(join: _Join) -> DataFrame:
         roots = component_roots(roots.union(join.verify(pairs).select("node", "other")), _HUB_DEGREE)
         if n_sampled == math.inf:
             return roots
-        compared = compared.unionByName(pairs)
+        compared, entries = compared.unionByName(pairs), _with_component(index.select(entries.columns), roots)
+
+
+def _first_pairs(signatures: DataFrame) -> DataFrame:
+    """Pair each ``node`` with the few ``other`` ones that most often head the lists of its first segments."""
+    firsts = signatures.select("node", "n_shingles", F.inline(F.slice("whole", 1, _FIRST_SEGMENTS)))
+    firsts = materialize(firsts.drop("segment"), "first-segments")
+    heads = firsts.groupBy("signature").agg(F.min("node").alias("other"), F.count("*").alias("n"))
+    met = counted_lookup(firsts, materialize(heads.where("n > 1"), "heads"), ["signature"], "n", "node")
+    met = met.where(F.col("other") < F.col("node")).groupBy("node", "other", "n_shingles").count()
+    return top_rows(met, _FIRST_PARTNERS, [F.desc("count"), "other"], by=["node"]).drop("count", "rank")
+
+
+def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
+
+
+def _entries(signatures: DataFrame) -> DataFrame:
+    """The index: a row for each ``signature`` of a ``segment`` that ``is_whole`` or lacks a token."""
+    others = signatures.drop("whole", "shortened").columns
+    kinds = signatures.selectExpr(*others, "stack(2, true, whole, false, shortened) AS (is_whole, signatures)")
+    return kinds.select(*others, "is_whole", F.inline("signatures"))
 
 
 def _shared_entries(entries: DataFrame) -> DataFrame:
@@ -275,16 +287,16 @@ def _sizes(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> dict:
     }
 
 
-def _whole_segments(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> dict:
+def _whole_segments(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     sets = ShingleSets(block["text"], shingle_words)
     owner, band, _ = bands.places(np.diff(sets.offsets))
     whole, _ = bands.signatures(sets.hashes, sets.offsets, owner, band)
-    return {"doc_id": block["doc_id"].take(owner), "band": band, "signatures": lists(whole.values, whole.offsets)}
+    return whole.values, owner.repeat(bands.n_segments[band]), band.repeat(bands.n_segments[band])
 
 
-def _tokens(shingle_words: int, block: pa.RecordBatch) -> dict:
+def _tokens(shingle_words: int, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     sets = ShingleSets(block["text"], shingle_words)
-    return {"doc_id": block["doc_id"], "signatures": lists(sets.hashes.view(np.int64), sets.offsets)}
+    return sets.hashes, sets.text, np.zeros_like(sets.text)
 
 
 def _neighbourhoods(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> dict:

@@ -1,0 +1,65 @@
+"""Counting, for each document, the keys that no other document has.
+
+There may be a key for every second word of a corpus, and nearly all occur once. So they travel as arrays, one per range
+of keys, and not as rows. Copies collapse in each block of texts first, so a key of a third of all documents is cheap.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mailscope.llm.blocks import blocks, group_starts, lists
+from mailscope.llm.documents import map_batches
+
+N_KINDS = 64
+
+_KEYS_PER_RANGE = 2_000_000
+_PART_BYTES, _PART_ROWS = 8 << 20, 1 << 16
+
+# From a block of texts to 64-bit keys, the row of each, and its kind, which is below N_KINDS.
+Keys = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def count_unshared(texts: DataFrame, keys_of: Keys, n_keys: int) -> DataFrame:
+    """The ``count`` of unshared keys of each ``doc_id`` and ``kind`` that has any, among about ``n_keys`` in all.
+
+    The kind replaces a key's lowest bits. Keys that this makes equal count as shared, so a count is never too high.
+    """
+    n_ranges = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_keys // _KEYS_PER_RANGE)
+
+    def owned_keys(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        keys, row, kind = keys_of(block)
+        return keys.view(np.int64) & -N_KINDS | kind, block["doc_id"].to_numpy()[row]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in blocks(batches, _PART_BYTES, _PART_ROWS):
+            keys, doc_ids = map(np.concatenate, zip(*map(owned_keys, blocks([part]))))
+            first, is_lone = _first_of_each(keys)
+            ranges = keys // N_KINDS % n_ranges
+            sent = first[np.argsort(ranges[first].astype(np.min_scalar_type(n_ranges)), kind="stable")]
+            offsets = np.append(starts := group_starts(ranges[sent]), len(sent))
+            owners = pa.array(doc_ids[sent], mask=~is_lone[sent])
+            yield {"range": ranges[sent[starts]], "keys": lists(keys[sent], offsets), "owners": lists(owners, offsets)}
+
+    def count(dealt: pa.Table) -> pa.Table:
+        keys, owners = (dealt[name].combine_chunks().flatten() for name in ("keys", "owners"))
+        held = pa.table({"doc_id": owners, "kind": keys.to_numpy() % N_KINDS})
+        lone = held.filter(_first_of_each(keys.to_numpy())[1]).drop_null()
+        return lone.group_by(["doc_id", "kind"], use_threads=False).aggregate([([], "count_all")])
+
+    dealt = map_batches(texts, deal, "range long, keys array<long>, owners array<long>")
+    counts = dealt.groupBy("range").applyInArrow(count, "doc_id long, kind long, count_all long")
+    return counts.groupBy("doc_id", "kind").agg(F.sum("count_all").alias("count"))
+
+
+def _first_of_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, in order, and for every place whether its key occurs there alone."""
+    order = np.argsort(keys)
+    starts, n_copies = group_starts(keys[order]), np.zeros(len(keys), np.int32)
+    n_copies[order[starts]] = np.diff(starts, append=len(keys))
+    return np.flatnonzero(n_copies), n_copies == 1
