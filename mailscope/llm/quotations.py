@@ -180,7 +180,8 @@ def _best_matches(pieces: DataFrame, originals: DataFrame) -> DataFrame:
 def _places(links: DataFrame) -> DataFrame:
     """Follow each reply up to its root ``ancestor``, counting the ``turn`` and noting where its ``branch`` starts.
 
-    Each pass lets a reply take over what its ancestor knows, which doubles how far it has come.
+    Each pass lets a reply take over what its ancestor knows, which doubles how far it has come. Only the replies that
+    are still climbing are written again.
     """
     first_replies = links.groupBy("parent_id").agg(F.min("message").message_id.alias("first_reply"))
     replies = salted_lookup(links.select("message.message_id", "parent_id"), first_replies, ["parent_id"], "message_id")
@@ -192,8 +193,10 @@ def _places(links: DataFrame) -> DataFrame:
         F.when(F.col("message_id") != F.col("first_reply"), F.col("message_id")).alias("branch"),
         F.lit(False).alias("at_root"),
     )
-    places = materialize(climbing, "reply-places")
-    while not (climbing := places.where(~F.col("at_root"))).isEmpty():
+    climbing = materialize(climbing, "reply-places")
+    finished = climbing.limit(0)
+    while not climbing.isEmpty():
+        places = finished.union(climbing)
         known = places.select(F.col("message_id").alias("ancestor"), F.struct(places.columns[2:]).alias("above"))
         climbed = salted_lookup(climbing, known, ["ancestor"], "message_id", "left").select(
             "message_id",
@@ -203,5 +206,6 @@ def _places(links: DataFrame) -> DataFrame:
             F.coalesce("branch", "above.branch"),
             F.coalesce("above.at_root", F.lit(True)),
         )
-        places = materialize(places.where("at_root").union(climbed), "reply-places")
-    return places
+        climbed = materialize(climbed.toDF(*places.columns), "reply-places")
+        finished, climbing = finished.union(climbed.where("at_root")), climbed.where(~F.col("at_root"))
+    return finished
