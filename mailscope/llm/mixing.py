@@ -80,7 +80,8 @@ def mix_sources(
     Tokens are words without ASCII white space, unless ``n_tokens`` gives real counts. If the nodes with a weight
     cannot supply the total, all that they have is taken. Documents without tokens, null texts among them, are never
     selected. A null on some level is a node of its own. Ties in the seeded order go to the smaller ``doc_id``, and
-    null and repeated ids follow :func:`one_row_per_id`.
+    null and repeated ids follow :func:`one_row_per_id`. Texts of any length are counted whole, columns that no level
+    uses are ignored, and an empty table gives no rows.
     """
     tokens = F.regexp_count("text", F.lit(_WORD)) if n_tokens is None else n_tokens
     path = F.array(*(level.value() for level in levels)).alias("path")

@@ -41,7 +41,8 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     bracket. Spans are compared by a 96-bit hash of their words, whatever the white space, and on the input.
 
     Returns ``doc_id``, the remaining ``text``, ``n_sentences``, ``n_removed`` of them, and the ``removed`` byte spans.
-    What stays is unchanged. A null text is empty. Null and repeated ids follow :func:`one_row_per_id`.
+    What stays is unchanged. A null text is empty, and texts of any length are read whole. Null and repeated ids follow
+    :func:`one_row_per_id`, other columns are ignored, and an empty table gives no rows.
     """
 
     def first_in_text(block: pa.RecordBatch) -> dict:

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from mailscope.llm import queries
+from mailscope.llm import mixing, queries
 from mailscope.llm.mixing import Level, mix_sources
 from mailscope.session import small_table
 from tests.helpers import table_rows
@@ -94,3 +94,10 @@ def test_a_budget_beyond_the_supply_takes_every_document_with_words(spark, rows,
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         mix_sources(documents(spark, []), [Level("lang", {"en": -1})])
+
+
+def test_ties_in_the_seeded_order_go_to_the_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_DRAW_BITS", 1)
+    selection = mixture(spark, {("web", "en", "a"): [3] * 40}, [Level("source")]).selection
+    ids = [row.doc_id for row in selection.orderBy("token_offset").collect()]
+    assert sorted(ids) == list(range(40)) and sum(a > b for a, b in zip(ids, ids[1:])) == 1
