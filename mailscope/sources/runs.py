@@ -53,8 +53,10 @@ class Published:
         return folder and f"{self.output}/{folder}"
 
     def table(self, name: str) -> DataFrame:
-        """An output that is a Parquet table."""
-        return self.spark.read.parquet(self.path(name))
+        """An output that is a Parquet table. Raises if it was withdrawn."""
+        if not (path := self.path(name)):
+            raise FileNotFoundError(f"Run {self.manifest(name)['run']} in {self.output} has withdrawn {name}.")
+        return self.spark.read.parquet(path)
 
     def names(self) -> list[str]:
         """Every output that a complete run has published or withdrawn."""

@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(unpacking)
 LARGE_FILE_BYTES = 1 << 20
 
 _FORMATS = {".xlsx": uploaded_workbooks, ".parquet": uploaded_parquet}
+# Parquet would put at least 100 rows in a row group, and so 100 large files in one task's memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 _STAGED = "file_id long, folder string, file_name string, is_lost boolean, content binary, turn int, size string"
 
 
@@ -81,7 +83,7 @@ def decode_files(
     size = F.when(F.octet_length("content") > LARGE_FILE_BYTES, "large").otherwise("small")
     files = uploads.select("file_id", "folder", "file_name", F.col("content").isNull().alias("is_lost"), "content")
     files = files.where(F.col("file_name").isin(*names)).withColumns({"turn": turn, "size": size})
-    files.write.parquet(path, partitionBy=["turn", "size"])
+    files.write.options(**_SMALL_ROW_GROUPS).parquet(path, partitionBy=["turn", "size"])
 
     staged, decoded = spark.read.schema(_STAGED).parquet(path), None
     for turn, name in enumerate(names):
