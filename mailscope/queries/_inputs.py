@@ -37,7 +37,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded dataset files."""
-    return read_table(spark, data_dir, "dataset_files")
+    return read_table(spark, data_dir, "dataset_files", spread=False)
 
 
 def source(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:

@@ -47,7 +47,7 @@ def stream_model_update(spark: SparkSession, data_dir: str, output: str | None =
 def stream_dataset_folders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each folder's training rows current as its files are uploaded."""
     job = DatasetFoldersStream(spark, output_folder(spark, output))
-    job.start(stream_table(spark, data_dir, "dataset_files")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "dataset_files", spread=False)).awaitTermination()
     return job.read()
 
 

@@ -61,7 +61,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of uploaded files."""
-    return read_parquet(spark, path, SCHEMAS["dataset_files"])
+    return read_parquet(spark, path, SCHEMAS["dataset_files"], spread=False)
 
 
 def stream_requests(spark: SparkSession, folder: str) -> DataFrame:

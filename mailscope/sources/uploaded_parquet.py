@@ -30,14 +30,14 @@ def to_blocks(files: DataFrame, needed: ColumnChoice) -> DataFrame:
 
 
 def to_records(blocks: DataFrame) -> DataFrame:
-    """The records of the blocks. The header is record 0, and its ``kinds`` are those that the file declares."""
+    """The records of the blocks. The header is record 0. All have the kinds that the file declares."""
 
     def cells(row: Column) -> Column:
         return F.transform("columns", lambda column: F.get(column, row))
 
     rows = F.transform(F.sequence(F.lit(0), F.col("n_rows") - 1), cells)
     records = blocks.select("file_id", "error", "first", "kinds", F.posexplode(rows).alias("place", "cells"))
-    return records.selectExpr("file_id", "first + place AS record_no", "cells", "kinds", "error")
+    return records.selectExpr("*", "first + place AS record_no", "kinds AS declared_kinds")
 
 
 def _kind(arrow_type: Column) -> Column:

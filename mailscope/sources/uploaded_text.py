@@ -30,8 +30,8 @@ def to_blocks(files: DataFrame, needed: ColumnChoice) -> DataFrame:
     unmarked = F.when(F.startswith(content, F.lit(BOM_UTF8)), F.substr(content, F.lit(4))).otherwise(content)
     text = F.when(is_utf8, F.concat(unmarked.cast("string"), F.lit("\r\n")))
     is_tabbed = ~F.col("file_name").endswith(".csv") & F.col("text").rlike(_TABBED_HEADER)
-    blocks = _by_separator(lambda separator: F.regexp_extract_all("text", F.lit(_block(separator)), 0))
-    header = _fields(_by_separator(lambda separator: F.regexp_extract(F.get("blocks", 0), _record(separator), 1)))
+    blocks = F.regexp_extract_all("text", _by_separator(_block), 0)
+    header = _fields(F.call_function("regexp_extract", F.get("blocks", 0), _by_separator(_record)))
     return (
         files.select("file_id", "file_name", text.alias("text"))
         .withColumn("separator", F.when(is_tabbed, "tab").otherwise("comma"))
@@ -43,7 +43,7 @@ def to_blocks(files: DataFrame, needed: ColumnChoice) -> DataFrame:
 
 def to_records(blocks: DataFrame) -> DataFrame:
     """The records of the blocks. The header is record 0, and empty fields are null."""
-    records = _by_separator(lambda separator: F.regexp_extract_all("text", F.lit(_record(separator)), 1))
+    records = F.regexp_extract_all("text", _by_separator(_record), 1)
     record_no = F.col("block").cast("long") * RECORDS_PER_BLOCK + F.col("place")
     # Only a quote that is never closed can take in the line break that was added to the file.
     error = F.when(~F.col("is_utf8"), NOT_UTF8).when(F.col("record").endswith("\n"), OPEN_QUOTE)
@@ -78,17 +78,13 @@ def _block(separator: str) -> str:
     return rf"\G(?:{_record(separator)}){{1,{RECORDS_PER_BLOCK}}}+"
 
 
-def _by_separator(expression: Callable[[str], Column]) -> Column:
-    """One expression per separator, since Spark would compile a pattern anew whenever it changes between rows."""
-    return F.when(F.col("separator") == "tab", expression(SEPARATORS["tab"])).otherwise(expression(SEPARATORS["comma"]))
+def _by_separator(pattern: Callable[[str], str]) -> Column:
+    return F.when(F.col("separator") == "tab", pattern(SEPARATORS["tab"])).otherwise(pattern(SEPARATORS["comma"]))
 
 
 def _fields(record: Column) -> Column:
-    def split(separator: str) -> Column:
-        ended_field = F.lit(rf"\G({_field(separator)}){separator}")
-        return F.regexp_extract_all(F.concat(record, F.lit(separator)), ended_field, 1)
-
-    return _by_separator(split)
+    ended_field = _by_separator(lambda separator: rf"\G({_field(separator)}){separator}")
+    return F.regexp_extract_all(F.concat(record, _by_separator(str)), ended_field, 1)
 
 
 def _unquoted(field: Column) -> Column:

@@ -7,17 +7,17 @@ can turn one into records. Small files are never shuffled for that.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.sources import paths, unpacking, uploaded_parquet, uploaded_text, uploaded_workbooks
 from mailscope.sources.cells import BOOLEAN, NO_CONTENT, NO_HEADER, NUMBER, TEXT, ColumnChoice, all_columns
-from mailscope.sources.scratch import materialize, scratch_path
+from mailscope.sources.scratch import scratch_path
 
 # The helpers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(unpacking)
@@ -26,8 +26,16 @@ LARGE_FILE_BYTES = 1 << 20
 
 _FORMATS = {".xlsx": uploaded_workbooks, ".parquet": uploaded_parquet}
 # Parquet would put at least 100 rows in a row group, and so 100 large files in one task's memory.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 _STAGED = "file_id long, folder string, file_name string, is_lost boolean, content binary, turn int, size string"
+_RECORDS = (
+    "file_id long, record_no long, kinds string, cells array<string>, error string, "
+    "head struct<header: array<string>, declared_kinds: string, separator: string>"
+)
+_FILES = (
+    "file_id long, folder string, file_name string, header array<string>, declared_kinds string, separator string, "
+    "n_rows long, error string"
+)
 
 
 @dataclass(frozen=True)
@@ -66,9 +74,6 @@ class DecodedFiles:
             F.when(kind == BOOLEAN, field.try_cast("boolean")).alias("bool_value"),
         )
 
-    def __add__(self, other: DecodedFiles) -> DecodedFiles:
-        return DecodedFiles(self.files.unionByName(other.files), self.records.unionByName(other.records))
-
 
 def decode_files(
     uploads: DataFrame, names: Sequence[str], needed: ColumnChoice = all_columns, first_readable: bool = False
@@ -81,46 +86,48 @@ def decode_files(
     spark, path = uploads.sparkSession, scratch_path(uploads.sparkSession, "uploads")
     turn = F.array_position(F.lit(list(names)), F.col("file_name")) - 1
     size = F.when(F.octet_length("content") > LARGE_FILE_BYTES, "large").otherwise("small")
-    files = uploads.select("file_id", "folder", "file_name", F.col("content").isNull().alias("is_lost"), "content")
+    files = uploads.selectExpr("bigint(file_id)", "folder", "file_name", "isnull(content) AS is_lost", "content")
     files = files.where(F.col("file_name").isin(*names)).withColumns({"turn": turn, "size": size})
-    files.write.options(**_SMALL_ROW_GROUPS).parquet(path, partitionBy=["turn", "size"])
-
-    staged, decoded = spark.read.schema(_STAGED).parquet(path), None
-    for turn, name in enumerate(names):
-        sizes = [folder.removeprefix("size=") for folder in paths.list_names(spark, f"{path}/turn={turn}")]
-        files = staged.where(F.col("turn") == turn)
-        if decoded and first_readable:
-            files = files.join(decoded.readable().select("folder"), "folder", "left_anti")
-        if sizes:
-            more = _decode(files, name, sizes, needed)
-            decoded = decoded + more if decoded else more
-    return decoded or _decode(staged, names[0], ["small"], needed)
+    files.write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/content", partitionBy=["turn", "size"])
 
+    def stored(table: str, schema: str, some_turns: Iterable[int]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*(f"{path}/{table}/{turn}" for turn in some_turns))
 
-def _decode(files: DataFrame, name: str, sizes: list[str], needed: ColumnChoice) -> DecodedFiles:
+    staged, done = spark.read.schema(_STAGED).parquet(f"{path}/content"), []
+    for turn, name in enumerate(names):
+        if sizes := [folder.removeprefix("size=") for folder in paths.list_names(spark, f"{path}/content/turn={turn}")]:
+            files = staged.where(f"turn = {turn}")
+            if done and first_readable:
+                files = files.join(stored("files", _FILES, done).where("error IS NULL"), "folder", "left_anti")
+            _records(files, name, sizes, needed).write.options(**_SMALL_ROW_GROUPS).parquet(f"{path}/records/{turn}")
+            _described(files, stored("records", _RECORDS, [turn])).write.parquet(f"{path}/files/{turn}")
+            done.append(turn)
+    records = stored("records", _RECORDS, done).where("record_no > 0").drop("head", "error")
+    return DecodedFiles(stored("files", _FILES, done), records)
+
+
+def _records(files: DataFrame, name: str, sizes: list[str], needed: ColumnChoice) -> DataFrame:
+    """The records of files with one name. Record 0 also has its file's ``head``."""
     file_format = _FORMATS.get(posixpath.splitext(name)[1], uploaded_text)
     n_tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks_of(size: str) -> DataFrame:
-        blocks = file_format.to_blocks(files.where((F.col("size") == size) & ~F.col("is_lost")), needed)
+        blocks = file_format.to_blocks(files.where(f"size = '{size}' AND NOT is_lost"), needed)
         return blocks.repartition(n_tasks) if size == "large" else blocks
 
-    def given(column: str) -> Column:
-        return F.col(column) if column in records.columns else F.lit(None).cast("string")
-
     records = file_format.to_records(reduce(DataFrame.unionByName, map(blocks_of, sizes)))
-    head = F.struct(
-        F.transform("cells", lambda cell: F.coalesce(cell, F.lit(""))).alias("header"),
-        F.when(F.lit(file_format is uploaded_parquet), given("kinds")).alias("declared_kinds"),
-        given("separator").alias("separator"),
+    not_given = {"kinds", "declared_kinds", "separator"}.difference(records.columns)
+    head = "struct(transform(cells, name -> coalesce(name, '')) AS header, declared_kinds, separator)"
+    return records.withColumns(dict.fromkeys(not_given, F.lit(None).cast("string"))).selectExpr(
+        "file_id", "record_no", "kinds", "cells", "error", f"if(record_no = 0, {head}, NULL) AS head"
     )
-    head, kinds = F.when(F.col("record_no") == 0, head).alias("head"), given("kinds").alias("kinds")
-    records = materialize(records.select("file_id", "record_no", kinds, "cells", head, "error"), "records")
 
-    names = files.select("file_id", F.struct("folder", "file_name", "is_lost").alias("file"))
+
+def _described(files: DataFrame, records: DataFrame) -> DataFrame:
+    """One row for each of ``files``, with what its ``records`` have shown."""
+    names = files.selectExpr("file_id", "struct(folder, file_name, is_lost) AS file")
     facts = names.unionByName(records.drop("kinds", "cells"), allowMissingColumns=True).groupBy("file_id")
     facts = facts.agg(*(F.max(column).alias(column) for column in ("file", "head", "record_no", "error")))
     error = F.coalesce("error", F.when(F.col("file.is_lost"), NO_CONTENT).when(F.col("head").isNull(), NO_HEADER))
     outcome = F.when(error.isNull(), F.col("record_no")).alias("n_rows"), error.alias("error")
-    described = materialize(facts.select("file_id", "file.folder", "file.file_name", "head.*", *outcome), "files")
-    return DecodedFiles(described, records.where(F.col("record_no") > 0).drop("head", "error"))
+    return facts.select("file_id", "file.folder", "file.file_name", "head.*", *outcome)

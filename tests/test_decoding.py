@@ -82,7 +82,7 @@ def test_small_text_files_are_parsed_without_python_or_a_shuffle(spark, capsys):
     uploaded_text.to_records(blocks).explain()
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
-    assert plan.count(f"{{1,{uploaded_text.RECORDS_PER_BLOCK}}}") == len(SEPARATORS)
+    assert plan.count(f"{{1,{uploaded_text.RECORDS_PER_BLOCK}}}") == len(SEPARATORS), "files are cut more than once"
 
 
 def test_any_text_survives_a_workbook(spark):
