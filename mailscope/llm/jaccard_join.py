@@ -7,13 +7,14 @@ the list of equal segments, and its second are the lists one deletion away. It t
 
 Most sets have enough segments that no other set has. That allocation costs nothing and finds nothing, so they leave the
 join at once. Those that merely quote a common passage follow, as too many of their tokens are their own. Only the
-remaining sets get their deletion neighbourhoods indexed, and equal sets only once.
+remaining sets get their deletion neighbourhoods indexed, and equal sets only once. Two that meet on a list become a
+candidate pair unless small bitmaps of their tokens prove them too different.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from mailscope.llm.blocks import blocks, lists
 from mailscope.llm.documents import id_and_text, join_few, map_blocks, one_row_per_id
 from mailscope.llm.minhash import ShingleSets
+from mailscope.llm.parities import is_enough, may_link
 from mailscope.llm.segments import Signatures, SizeBands
 from mailscope.llm.unshared import count_unshared
 from mailscope.operators.components import component_roots
@@ -35,7 +37,7 @@ from mailscope.sources.scratch import materialize
 _FIRST_SEGMENTS, _FIRST_PARTNERS, _SAMPLE_GROWTH = 24, 8, 32
 # A pass samples its lists only if that makes it this many times shorter.
 _MIN_SAVING = 8
-_TOKENS_PER_TILE = 2_000_000
+_TOKENS_PER_TASK = 2_000_000
 _HUB_DEGREE = 128
 _SIGNATURES = "array<struct<signature: long, segment: int>>"
 _LINK_COLUMNS = ["node", "other", "doc_id", "other_id", "n_common", "n_union"]
@@ -54,8 +56,8 @@ class SimilarPairs(NamedTuple):
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> SimilarPairs:
     """Every link of :func:`jaccard_classes`. Their number is the square of a group of near copies."""
     join = _Join(docs, shingle_words, min_percent)
-    index = _shared_entries(_entries(join.signatures().withColumn("component", F.col("node"))))
-    links = join.verify(materialize(_candidates(_allocate(index, min_percent), index, math.inf), "pairs"))
+    index = _shared_entries(_entries(join.signatures().withColumn("component", F.col("node"))), min_percent)
+    links = join.verify(materialize(_candidates(join, _allocate(index, min_percent), index, math.inf), "pairs"))
     ids = F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
     return SimilarPairs(links.select(*ids, "n_common", "n_union"), join.per_document(join.distinct_sets, "first_id"))
 
@@ -67,7 +69,7 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
     A set is first compared with a few holders of its lists, then with ever more of them, and at last with all that are
     not yet in its class. So a large group of near copies costs a few comparisons per member, though a set just short of
-    it may cost one with each. No pair is compared twice. Shingles are compared as 64-bit hashes.
+    it may have its bitmap tried on each. No pair is compared twice. Shingles are compared as 64-bit hashes.
 
     Words are runs without ASCII white space, with A to Z in lower case, and texts of any length are read whole. A text
     of fewer than ``shingle_words`` words is one shingle. A null or blank text links with nothing. Null and repeated ids
@@ -101,9 +103,18 @@ class _Join:
 
     def signatures(self) -> DataFrame:
         """For each open set and band, the signatures of its ``whole`` segments and of the ``shortened`` ones."""
-        place = "node long, n_shingles long, band int, n_units long, needed long"
+        place = "node long, n_shingles long, n_shared long, band int, n_units long, needed long"
         schema = f"{place}, whole {_SIGNATURES}, shortened {_SIGNATURES}"
-        return map_blocks(self.open, partial(_neighbourhoods, self.shingle_words, self.bands), schema)
+        # A text makes many times its size in entries, so a task gets fewer texts than a scan would give it.
+        texts = self.open.repartition(_n_tasks(self.open), "node")
+        return map_blocks(texts, partial(_neighbourhoods, self.shingle_words, self.bands), schema)
+
+    @cached_property
+    def sketches(self) -> DataFrame:
+        """The ``sketch`` of each open ``node``, for :func:`may_link`."""
+        schema = "node long, n_shingles long, parities array<long>"
+        sketches = map_blocks(self.open.select("node", "text"), partial(_parities, self.shingle_words), schema)
+        return materialize(sketches.select("node", F.struct("n_shingles", "parities").alias("sketch")), "sketches")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Those stored pairs of ``node`` and ``other`` that link, with both ids and the exact counts.
@@ -111,15 +122,13 @@ class _Join:
         Pairs are checked in tiles, and a text goes to a tile once however many of its pairs lie there. A pair lies
         with that end which has fewer pairs, so those of a hub are spread over all tiles.
         """
-        n_tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_tiles = max(4 * n_tasks, _n_tokens(pairs) // _TOKENS_PER_TILE)
-        ends = F.explode(F.array("node", "other")).alias("node")
+        n_tiles, ends = 4 * _n_tasks(pairs), F.explode(F.array("node", "other")).alias("node")
         degrees = materialize(pairs.select(ends).groupBy("node").count(), "degrees")
         pairs = counted_lookup(pairs, degrees, ["node"], "count", "other")
         pairs = counted_lookup(pairs, degrees.toDF("other", "of_other"), ["other"], "of_other", "node")
         home = F.when(F.col("count") <= F.col("of_other"), F.col("node")).otherwise(F.col("other"))
         pairs = materialize(pairs.select("node", "other", F.pmod(home, F.lit(n_tiles)).alias("tile")), "tiles")
-        texts = pairs.select("tile", ends).distinct().join(self.open.drop("places"), "node")
+        texts = pairs.select("tile", ends).distinct().join(self.open.select("node", "doc_id", "text"), "node")
         texts = texts.withColumnRenamed("tile", "needed_in")
         compare = partial(_compare, self.shingle_words, self.bands.min_percent)
         return pairs.groupBy("tile").cogroup(texts.groupBy("needed_in")).applyInArrow(
@@ -143,23 +152,29 @@ class _Join:
         return places.agg(F.collect_list(F.struct("band", "needed")).alias("places"))
 
     def _mostly_shared(self, texts: DataFrame) -> DataFrame:
-        """Those of the stored ``texts`` that have as many tokens in common with all others as a link needs."""
+        """Those of the stored ``texts`` whose ``n_shared`` tokens, which any other has too, could make a link."""
         own = count_unshared(texts, partial(_tokens, self.shingle_words), _n_tokens(texts))
-        is_shared = 100 * F.zeroifnull("count") <= (100 - self.bands.min_percent) * F.col("n_shingles")
-        return texts.join(own, "doc_id", "left").where(is_shared).select("doc_id", "node", "text", "places")
+        n_shared = F.col("n_shingles") - F.zeroifnull("count")
+        texts = texts.join(own, "doc_id", "left").select(*texts.columns, n_shared.alias("n_shared"))
+        return texts.where(100 * F.col("n_shared") >= self.bands.min_percent * F.col("n_shingles"))
 
 
 def _n_tokens(sets: DataFrame) -> int:
     return sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
 
 
+def _n_tasks(sets: DataFrame) -> int:
+    return max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), _n_tokens(sets) // _TOKENS_PER_TASK)
+
+
 def _connect(join: _Join) -> DataFrame:
     """The ``root`` of each linked ``node``. The last pass leaves no list out; the others only make it short."""
-    compared = materialize(_first_pairs(join.signatures()), "pairs")
+    signatures = join.signatures()
+    compared = materialize(_first_pairs(signatures), "pairs")
     roots, n_sampled = component_roots(join.verify(compared).select("node", "other"), _HUB_DEGREE), 1
-    entries = _entries(_with_component(join.signatures(), roots))
+    entries = _entries(_with_component(signatures, roots))
     while True:
-        index = _shared_entries(entries)
+        index = _shared_entries(entries, join.bands.min_percent)
         probes, n_sampled = materialize(_allocate(index, join.bands.min_percent), "probes"), n_sampled * _SAMPLE_GROWTH
         n_holders, n_in_sample = probes.agg(F.sum("length"), F.sum(F.least("length", F.lit(n_sampled)))).first()
         if not n_holders:
@@ -167,7 +182,7 @@ def _connect(join: _Join) -> DataFrame:
         if n_holders <= _MIN_SAVING * n_in_sample:
             n_sampled = math.inf
         either_way = compared.select("node", "other").union(compared.select("other", "node"))
-        pairs = _candidates(probes, index, n_sampled).join(either_way, ["node", "other"], "left_anti")
+        pairs = _candidates(join, probes, index, n_sampled).join(either_way, ["node", "other"], "left_anti")
         pairs = materialize(pairs, "pairs")
         roots = component_roots(roots.union(join.verify(pairs).select("node", "other")), _HUB_DEGREE)
         if n_sampled == math.inf:
@@ -176,12 +191,16 @@ def _connect(join: _Join) -> DataFrame:
 
 
 def _first_pairs(signatures: DataFrame) -> DataFrame:
-    """Pair each ``node`` with the few ``other`` ones that most often head the lists of its first segments."""
-    firsts = signatures.select("node", "n_shingles", F.inline(F.slice("whole", 1, _FIRST_SEGMENTS)))
+    """Pair each ``node`` with the few ``other`` ones that most often head the lists of its first segments.
+
+    A list's head is its most typical set, which has the least of its own and so links with the most others.
+    """
+    rank = F.struct((-F.col("n_shared") / F.col("n_shingles")).alias("oddness"), "node").alias("own_rank")
+    firsts = signatures.select("node", "n_shingles", rank, F.inline(F.slice("whole", 1, _FIRST_SEGMENTS)))
     firsts = materialize(firsts.drop("segment"), "first-segments")
-    heads = firsts.groupBy("signature").agg(F.min("node").alias("other"), F.count("*").alias("n"))
+    heads = firsts.groupBy("signature").agg(F.min("own_rank").alias("head"), F.count("*").alias("n"))
     met = counted_lookup(firsts, materialize(heads.where("n > 1"), "heads"), ["signature"], "n", "node")
-    met = met.where(F.col("other") < F.col("node")).groupBy("node", "other", "n_shingles").count()
+    met = met.where("head < own_rank").groupBy("node", F.col("head.node").alias("other"), "n_shingles").count()
     return top_rows(met, _FIRST_PARTNERS, [F.desc("count"), "other"], by=["node"]).drop("count", "rank")
 
 
@@ -196,8 +215,8 @@ def _entries(signatures: DataFrame) -> DataFrame:
     return kinds.select(*others, "is_whole", F.inline("signatures"))
 
 
-def _shared_entries(entries: DataFrame) -> DataFrame:
-    """Store the entries that meet another ``component``, with the two lists of their signature.
+def _shared_entries(entries: DataFrame, min_percent: int) -> DataFrame:
+    """Store the entries that could link with another ``component``, with the two lists of their signature.
 
     ``whole`` and ``shortened`` each give a list's ``length`` and its ``lowest`` component. ``largest`` is the size of
     the largest set on either.
@@ -209,6 +228,7 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
         F.min(F.when(is_whole, component)).alias("lowest_whole"),
         F.min(F.when(~is_whole, component)).alias("lowest_shortened"),
         F.max(component).alias("highest"),
+        F.min("n_shingles").alias("smallest"),
         F.max("n_shingles").alias("largest"),
     )
     is_shared = (F.col("n_whole") > 0) & (F.least("lowest_whole", "lowest_shortened") < F.col("highest"))
@@ -220,6 +240,7 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
         for kind, length in lengths.items()
     )
     shared = counted_lookup(entries, counts, ["signature"], "n", "node").where(is_shared)
+    shared = shared.where(is_enough(F.col("n_shared"), F.col("n_shingles"), F.col("smallest"), min_percent))
     return materialize(shared.select(*entries.columns, *described, "largest"), "index")
 
 
@@ -255,24 +276,27 @@ def _allocate(index: DataFrame, min_percent: int) -> DataFrame:
     return probes.where(F.col("unit") == F.col("index") + 1).drop("unit", "index")
 
 
-def _candidates(probes: DataFrame, index: DataFrame, n_sampled: float) -> DataFrame:
+def _candidates(join: _Join, probes: DataFrame, index: DataFrame, n_sampled: float) -> DataFrame:
     """Pair each probing ``node`` with the ``other`` holders of its lists: about ``n_sampled``, or all if fewer."""
     length = F.when(F.col("is_whole"), F.col("whole.length")).otherwise(F.col("shortened.length"))
     holders = index.where((F.col("node") / 2.0**64 + 0.5) * length <= n_sampled)
     key = ["signature", "is_whole"]
-    holders = holders.select(*key, "node", "component", "n_shingles").toDF(*key, "other", "its_component", "its_size")
+    holders = holders.select(*key, "node", "component")
     # A list is dealt over a grid of tasks: its probes by row and its holders by column.
     sides = {"n_rows": F.count("*"), "n_columns": F.least(F.max("length"), F.lit(n_sampled))}
     grids = probes.groupBy(*key).agg(*(F.ceil(n / MIN_ROWS_PER_SALT).alias(name) for name, n in sides.items()))
     grids = materialize(grids.withColumn("n", F.greatest(*sides) * MIN_ROWS_PER_SALT), "grids")
 
-    def dealt(side: DataFrame, node: str, own: str, crossed: str) -> DataFrame:
-        placed = counted_lookup(side, grids, key, "n", node).withColumn(own, F.pmod(node, f"n_{own}s"))
+    def dealt(side: DataFrame, name: str, own: str, crossed: str) -> DataFrame:
+        placed = counted_lookup(side, grids, key, "n", "node").join(join.sketches, "node")
         every = F.explode(F.sequence(F.lit(0), F.col(f"n_{crossed}s") - 1)).alias(crossed)
-        return placed.select(*side.columns, own, every)
+        end = F.struct("node", "component", "sketch").alias(name)
+        return placed.select(*key, end, F.pmod("node", f"n_{own}s").alias(own), every)
 
-    met = dealt(probes, "node", "row", "column").join(dealt(holders, "other", "column", "row"), [*key, "row", "column"])
-    return met.where(F.col("its_component") < F.col("component")).select("node", "other", "n_shingles").distinct()
+    met = dealt(probes, "one", "row", "column").join(dealt(holders, "other", "column", "row"), [*key, "row", "column"])
+    one, other = F.col("one"), F.col("other")
+    met = met.where((other.component < one.component) & may_link(one.sketch, other.sketch, join.bands.min_percent))
+    return met.select("one.node", other.node.alias("other"), "one.sketch.n_shingles").distinct()
 
 
 def _sizes(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> dict:
@@ -299,6 +323,11 @@ def _tokens(shingle_words: int, block: pa.RecordBatch) -> tuple[np.ndarray, ...]
     return sets.hashes, sets.text, np.zeros_like(sets.text)
 
 
+def _parities(shingle_words: int, block: pa.RecordBatch) -> dict:
+    sets = ShingleSets(block["text"], shingle_words)
+    return {"node": block["node"], "n_shingles": np.diff(sets.offsets), "parities": lists(*sets.parities())}
+
+
 def _neighbourhoods(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> dict:
     def as_lists(signatures: Signatures) -> pa.ListArray:
         fields = [signatures.values, signatures.segment.astype(np.int32)]
@@ -309,7 +338,8 @@ def _neighbourhoods(shingle_words: int, bands: SizeBands, block: pa.RecordBatch)
     whole, shortened = bands.signatures(sets.hashes, sets.offsets, owner, band)
     return {
         "node": block["node"].take(owner),
-        "n_shingles": np.diff(sets.offsets)[owner],
+        "n_shingles": block["n_shingles"].take(owner),
+        "n_shared": block["n_shared"].take(owner),
         "band": band,
         "n_units": 2 * bands.n_segments[band],
         "needed": needed,

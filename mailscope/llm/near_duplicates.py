@@ -12,6 +12,7 @@ edges are first tried on bitmaps of a few percent of the sets' size, and no pair
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from mailscope.llm.blocks import lists
 from mailscope.llm.bloom import may_be_among
 from mailscope.llm.documents import drop_few, id_and_text, join_few, map_blocks, one_row_per_id
 from mailscope.llm.minhash import ShingleSets
+from mailscope.llm.parities import is_enough, may_link
 from mailscope.operators.components import component_roots
 from mailscope.operators.ranking import top_rows
 from mailscope.operators.skew import counted_lookup
@@ -118,40 +120,21 @@ def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return roots
 
 
-def _is_enough(n_common: Column, size: Column, other_size: Column, min_percent: int) -> Column:
-    """Whether so many common shingles link two sets of these sizes."""
-    return (100 + min_percent) * n_common.cast("long") >= min_percent * (size.cast("long") + other_size)
-
-
 def _pair() -> Column:
     return F.sort_array(F.array("doc_id", "centre")).alias("pair")
 
 
 def _promising(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those edges from a ``doc_id`` to the centres in its ``rays`` that the parities of their sets do not rule out."""
-
-    def may_hold(one: Column, other: Column) -> Column:
-        widths = F.size(one.parities), F.size(other.parities)
-        width, is_foldable = F.least(*widths), F.greatest(*widths) <= 2 * F.least(*widths)
-
-        def folded(end: Column, at: Column) -> Column:
-            return end.parities[at].bitwiseXOR(F.zeroifnull(F.get(end.parities, at + width)))
-
-        def with_word(n_bits: Column, at: Column) -> Column:
-            return n_bits + F.bit_count(folded(one, at).bitwiseXOR(folded(other, at)))
-
-        n_differing = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), with_word)
-        most_common = F.floor((one.n_shingles + other.n_shingles - n_differing) / 2)
-        return ~is_foldable | _is_enough(most_common, one.n_shingles, other.n_shingles, min_percent)
-
-    return _edges_where(stars, sets.select("doc_id", F.struct("n_shingles", "parities").alias("own")), may_hold)
+    sketches = sets.select("doc_id", F.struct("n_shingles", "parities").alias("own"))
+    return _edges_where(stars, sketches, partial(may_link, min_percent=min_percent))
 
 
 def _confirmed(stars: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those edges from a ``doc_id`` to the centres in its ``rays`` that hold on the full sets."""
 
     def holds(one: Column, other: Column) -> Column:
-        return _is_enough(F.size(F.array_intersect(one, other)), F.size(one), F.size(other), min_percent)
+        return is_enough(F.size(F.array_intersect(one, other)), F.size(one), F.size(other), min_percent)
 
     return _edges_where(stars, sets.select("doc_id", F.col("shingles").alias("own")), holds)
 
@@ -186,7 +169,7 @@ def _in_open_buckets(members: DataFrame, roots: DataFrame, min_percent: int) ->
         F.min("smallest").alias("smallest"),
     )
     buckets = materialize(buckets.where(F.col("n_strays") > 0), "open-buckets")
-    could_link = _is_enough(F.col("n_shared"), F.col("n_shingles"), F.col("smallest"), min_percent)
+    could_link = is_enough(F.col("n_shared"), F.col("n_shingles"), F.col("smallest"), min_percent)
     return materialize(counted_lookup(members, buckets, ["bucket"], "size", "doc_id").where(could_link), "members")
 
 
@@ -227,7 +210,7 @@ def _next_stars(members: DataFrame, around_strays: bool, min_percent: int) -> Da
     centres = materialize(centres.agg(F.collect_list(centre).alias("centres")), "centres")
 
     def is_worth_comparing(other: Column) -> Column:
-        could_link = _is_enough(F.least("n_shared", other.n_shared), F.col("n_shingles"), other.n_shingles, min_percent)
+        could_link = is_enough(F.least("n_shared", other.n_shared), F.col("n_shingles"), other.n_shingles, min_percent)
         return (other.component != F.col("component")) & could_link
 
     return counted_lookup(members.drop("size"), centres, ["bucket"], "size", "doc_id").select(
