@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from mailscope.llm.blocks import Texts, Words, blocks, boundaries, lists
 from mailscope.llm.documents import id_and_text, map_batches, one_row_per_id
 from mailscope.llm.gru import END, Network, Trainer
-from mailscope.operators.skew import salted_lookup
 from mailscope.sources.scratch import materialize
 
 MAX_COMMON_WORDS = 1 << 19
@@ -199,8 +198,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = "doc_id long, n_tokens long, base double, score double, rare array<struct<word: long, unseen: double>>"
     scored = materialize(map_batches(id_and_text(one_row_per_id(docs)), score, schema), "network-scores")
 
+    # The common words were looked up in the tasks. One that is hot only in these texts is split by adaptive execution.
     n = F.col("n")
-    rare = salted_lookup(scored.select("doc_id", F.inline("rare")), vocabulary.rare, ["word"], "doc_id", "left")
+    rare = scored.select("doc_id", F.inline("rare")).join(vocabulary.rare, "word", "left")
     rare = rare.groupBy("doc_id").agg(
         F.count_if(n.isNull()).alias("n_unknown"),
         F.sum(F.log10(n + 1)).alias("rare_base"),
