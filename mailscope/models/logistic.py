@@ -173,7 +173,9 @@ class _WeightsInTable:
         def turned(directions: pa.Array) -> pa.Array:
             return kernels.as_lists(kernels.as_matrix(directions) @ basis)
 
-        self.table = materialize(self.table.withColumn("directions", turned("directions")), "directions")
+        # The stand-in for examples without terms has no directions.
+        directions = F.coalesce("directions", F.array_repeat(F.lit(0.0), MAX_DIRECTIONS))
+        self.table = materialize(self.table.withColumn("directions", turned(directions)), "directions")
         self.n_directions = len(vectors)
         return list(np.pad(coordinates.T, [(0, 0), (0, MAX_DIRECTIONS - len(vectors))]))
 

@@ -122,7 +122,7 @@ def test_logistic_regression_reaches_the_optimum(spark, request, tmp_path, folde
     assert release_facts(tmp_path)["converged"]
 
 
-def test_weights_in_a_table_of_fixed_width_reach_the_optimum_as_fast(spark, configure, awkward_dir, monkeypatch):
+def test_weights_held_as_a_table_reach_the_optimum_in_as_few_passes(spark, configure, awkward_dir):
     train = plain.examples(awkward_dir)
     idf = plain.inverse_frequencies(train)
     weights, intercept = plain.logistic_regression(plain.tfidf_matrix(train, idf), [e.label for e in train], 0.00005)
@@ -130,7 +130,17 @@ def test_weights_in_a_table_of_fixed_width_reach_the_optimum_as_fast(spark, conf
     in_memory, n_read = logistic.fit(examples), spark.sparkContext.accumulator(0)
 
     configure({BROADCAST_TERMS_SETTING: "5"})
-    widths, materialize = [], logistic.materialize
+    fit = logistic.fit(examples.withColumn("text", F.udf(lambda text: n_read.add(1) or text)("text")))
+    assert fit.converged and fit.n_passes <= in_memory.n_passes + 3 and n_read.value == len(train)
+    assert fit.intercept == pytest.approx(intercept, abs=1e-5)
+    assert_same_rows(fit.terms.select("term", "weight").collect(), zip(idf, weights.tolist()), 1e-5)
+
+
+def test_the_table_of_weights_stops_growing_and_that_changes_no_step(spark, configure, awkward_dir, monkeypatch):
+    monkeypatch.setattr(logistic.lbfgs, "HISTORY", 2)
+    monkeypatch.setattr(logistic, "MAX_DIRECTIONS", 9)
+    examples, widths, materialize = as_examples(read_table(spark, awkward_dir, "emails")), [], logistic.materialize
+    in_memory = logistic.fit(examples, max_passes=14)
 
     def recording(rows, name):
         stored = materialize(rows, name)
@@ -139,11 +149,11 @@ def test_weights_in_a_table_of_fixed_width_reach_the_optimum_as_fast(spark, conf
         return stored
 
     monkeypatch.setattr(logistic, "materialize", recording)
-    fit = logistic.fit(examples.withColumn("text", F.udf(lambda text: n_read.add(1) or text)("text")))
-    assert fit.converged and fit.n_passes <= in_memory.n_passes + 3 and n_read.value == len(train)
-    assert max(widths) < logistic.MAX_DIRECTIONS < fit.n_passes and widths != sorted(widths)
-    assert fit.intercept == pytest.approx(intercept, abs=1e-5)
-    assert_same_rows(fit.terms.select("term", "weight").collect(), zip(idf, weights.tolist()), 1e-5)
+    configure({BROADCAST_TERMS_SETTING: "5"})
+    fit = logistic.fit(examples, max_passes=14)
+    assert max(widths) == 8 and widths.count(8) > 2
+    assert fit.intercept == pytest.approx(in_memory.intercept, abs=1e-7)
+    assert_same_rows(fit.terms.collect(), in_memory.terms.collect(), 1e-7)
 
 
 def test_an_unconverged_fit_is_not_released(spark, awkward_dir, tmp_path):
