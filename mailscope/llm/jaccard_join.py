@@ -28,7 +28,6 @@ from mailscope.llm.documents import id_and_text, join_few, map_blocks, one_row_p
 from mailscope.llm.minhash import ShingleSets
 from mailscope.llm.parities import is_enough, may_link
 from mailscope.llm.segments import Signatures, SizeBands
-from mailscope.llm.unshared import count_unshared
 from mailscope.operators.components import component_roots
 from mailscope.operators.ranking import top_rows
 from mailscope.operators.skew import MIN_ROWS_PER_SALT, counted_lookup
@@ -145,7 +144,7 @@ class _Join:
     def _open_places(self, texts: DataFrame) -> DataFrame:
         """Per set, the bands in which it has too few segments of its own to rule out all partners."""
         whole_segments = partial(_whole_segments, self.shingle_words, self.bands)
-        own = count_unshared(texts, whole_segments, _n_tokens(self.sizes)).withColumnRenamed("kind", "band")
+        own = _unshared(map_blocks(texts, whole_segments, "doc_id long, band int, keys array<long>"), "band")
         places = self.distinct_sets.select(F.col("first_id").alias("doc_id"), "node", "n_shingles", F.inline("places"))
         places = places.join(own, ["doc_id", "band"], "left")
         places = places.where(F.zeroifnull("count") < F.col("needed")).groupBy("doc_id", "node", "n_shingles")
@@ -153,18 +152,23 @@ class _Join:
 
     def _mostly_shared(self, texts: DataFrame) -> DataFrame:
         """Those of the stored ``texts`` whose ``n_shared`` tokens, which any other has too, could make a link."""
-        own = count_unshared(texts, partial(_tokens, self.shingle_words), _n_tokens(texts))
+        texts = texts.repartition(_n_tasks(texts), "doc_id")
+        own = _unshared(map_blocks(texts, partial(_tokens, self.shingle_words), "doc_id long, keys array<long>"))
         n_shared = F.col("n_shingles") - F.zeroifnull("count")
         texts = texts.join(own, "doc_id", "left").select(*texts.columns, n_shared.alias("n_shared"))
         return texts.where(100 * F.col("n_shared") >= self.bands.min_percent * F.col("n_shingles"))
 
 
-def _n_tokens(sets: DataFrame) -> int:
-    return sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
+def _unshared(sets: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of each ``doc_id``'s ``keys`` that no other has. Copies collapse before the shuffle."""
+    holders = sets.select("doc_id", *by, F.explode("keys").alias("key")).groupBy(*by, "key")
+    lone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where(F.col("n") == 1)
+    return lone.groupBy("doc_id", *by).count()
 
 
 def _n_tasks(sets: DataFrame) -> int:
-    return max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), _n_tokens(sets) // _TOKENS_PER_TASK)
+    n_tokens = sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
+    return max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_tokens // _TOKENS_PER_TASK)
 
 
 def _connect(join: _Join) -> DataFrame:
@@ -311,16 +315,16 @@ def _sizes(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> dict:
     }
 
 
-def _whole_segments(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+def _whole_segments(shingle_words: int, bands: SizeBands, block: pa.RecordBatch) -> dict:
     sets = ShingleSets(block["text"], shingle_words)
     owner, band, _ = bands.places(np.diff(sets.offsets))
     whole, _ = bands.signatures(sets.hashes, sets.offsets, owner, band)
-    return whole.values, owner.repeat(bands.n_segments[band]), band.repeat(bands.n_segments[band])
+    return {"doc_id": block["doc_id"].take(owner), "band": band, "keys": lists(whole.values, whole.offsets)}
 
 
-def _tokens(shingle_words: int, block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+def _tokens(shingle_words: int, block: pa.RecordBatch) -> dict:
     sets = ShingleSets(block["text"], shingle_words)
-    return sets.hashes, sets.text, np.zeros_like(sets.text)
+    return {"doc_id": block["doc_id"], "keys": lists(sets.hashes.view(np.int64), sets.offsets)}
 
 
 def _parities(shingle_words: int, block: pa.RecordBatch) -> dict:
