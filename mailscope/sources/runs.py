@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope import __version__
@@ -121,10 +121,11 @@ def list_files(spark: SparkSession, *locations: str) -> DataFrame:
 
 def _record_inputs(inputs: DataFrame, path: str) -> dict:
     """Store the list of input files, which may be millions, and return a digest of it."""
-    seen, hashes = Observation(), F.xxhash64(*inputs.columns).cast("decimal(20, 0)")
-    figures = F.count("*").alias("n_files"), F.sum("length").alias("n_bytes")
-    inputs.coalesce(1).observe(seen, *figures, F.sum(hashes).cast("string").alias("digest")).write.parquet(path)
-    return seen.get
+    inputs.coalesce(1).write.parquet(path)
+    # Observing the write would leave the session unserializable, and MLlib models carry it into their tasks.
+    stored = inputs.sparkSession.read.schema(inputs.schema).parquet(path)
+    digest = F.sum(F.xxhash64(*inputs.columns).cast("decimal(20, 0)")).cast("string").alias("digest")
+    return stored.agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"), digest).first().asDict()
 
 
 def _take_over(spark: SparkSession, run: Run, earlier: list[int], plan: dict) -> None:

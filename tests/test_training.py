@@ -6,6 +6,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from mailscope.models import calibration, logistic, mllib
@@ -14,6 +16,7 @@ from mailscope.models.scorer import BROADCAST_TERMS_SETTING, Model, Scorer
 from mailscope.models.store import load_all
 from mailscope.plans.scoring import load_scorer
 from mailscope.queries import scoring, training
+from mailscope.sources.runs import list_files, new_run
 from mailscope.sources.tables import read_table
 from tests import plain_models as plain
 from tests.helpers import assert_same_rows, sql_rows, table_rows, write_tables
@@ -246,3 +249,12 @@ def test_recalibration_needs_overlapping_classes(spark, labelled, has_optimum):
         assert (row.slope, row.shift) == pytest.approx((-np.log(2) / 1600, np.log(2) / 2))
     else:
         assert (row.slope, row.shift, row.loss_after) == (None, None, None)
+
+
+def test_an_mllib_model_still_predicts_after_a_run_has_recorded_its_inputs(spark, awkward_dir, tmp_path):
+    with new_run(spark, str(tmp_path), "score", [], list_files(spark, awkward_dir)):
+        pass
+    rows = spark.range(2).selectExpr("double(id) AS label", "array(double(id)) AS features")
+    rows = rows.withColumn("features", array_to_vector(rows.features))
+    predicted = LogisticRegression(maxIter=3).fit(rows).transform(rows)
+    assert sorted(predicted.select("label", "prediction").collect()) == [(0, 0), (1, 1)]
