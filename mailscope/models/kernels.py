@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ PACKED_TYPES = {"label": "i1", "scale": "f8", "size": "i4", "term": "i4"}
 _TOPIC_PRIOR = 0.1
 _TOPIC_REFINEMENTS = 10
 
+# About this many entries are worked on at a time, so that their vectors stay in the processor's cache.
+_TILE_ENTRIES = 16_384
+
 
 class WordCounts:
     """How often each message of a batch holds each word.
@@ -103,39 +107,56 @@ def logistic_sums(packed: pa.StructScalar, idf: np.ndarray, point: np.ndarray) -
     return np.append(by_weight, [residual.sum(), (softplus - label * score).sum()])
 
 
+def pack_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Pack sparse rows into one block: its distinct ``terms``, and ``tiles`` of rows that name them by place."""
+    # Sums within rows run faster over many rows of one size.
+    rows = rows.take(pc.sort_indices(pc.list_value_length(rows["features"])))
+    features, sizes = rows["features"].flatten(), pc.list_value_length(rows["features"]).to_numpy()
+    terms, offsets = features.field("term").dictionary_encode(), np.append(0, np.cumsum(sizes)).astype(np.int32)
+
+    def tile(start: int, end: int) -> pa.RecordBatch:
+        own = slice(offsets[start], offsets[end])
+        fields = [terms.indices[own].dictionary_encode(), features.field("feature")[own]]
+        entries = pa.StructArray.from_arrays(fields, ["place", "feature"])
+        listed = pa.ListArray.from_arrays(offsets[start : end + 1] - offsets[start], entries)
+        return rows[start:end].drop_columns("features").append_column("features", listed)
+
+    _, starts = np.unique(offsets[:-1] // _TILE_ENTRIES, return_index=True)
+    tiles, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(tiles, tile(0, 1).schema, options=options) as stream:
+        for start, end in pairwise([*starts, len(rows)]):
+            stream.write_batch(tile(start, end))
+    distinct = pa.ListArray.from_arrays([0, len(terms.dictionary)], terms.dictionary)
+    return pa.record_batch({"terms": distinct, "tiles": [tiles.getvalue().to_pybytes()]})
+
+
 class Entries:
-    """A batch of sparse ``rows``, with one ``row`` number, ``value`` and line of ``vectors`` per feature.
+    """A tile of sparse ``rows``, with one ``row`` number, ``value`` and line of ``vectors`` per feature.
 
-    The vectors come with the features, or are looked up in a table of ``term`` and ``vector``.
+    Its distinct terms are at ``places`` among those of its block.
     """
 
-    def __init__(self, batch: pa.RecordBatch, table: pa.Table | None = None) -> None:
-        features = batch["features"].flatten()
-        self.rows, self.sizes = batch.drop_columns("features"), pc.list_value_length(batch["features"]).to_numpy()
-        self.row, self.value = np.repeat(np.arange(len(batch)), self.sizes), features.field("feature").to_numpy()
-        self.terms = features.field("term").dictionary_encode()
-        if table is not None:
-            place = pc.index_in(self.terms.dictionary, table["term"]).take(self.terms.indices)
-            self.vectors = as_matrix(table["vector"]).take(place.to_numpy(), axis=0)
-        elif "vector" in features.type.names:
-            self.vectors = as_matrix(features.field("vector"))
-
-    def per_row(self, of_entries: np.ndarray) -> np.ndarray:
+    def __init__(self, tile: pa.RecordBatch, of_terms: np.ndarray | None) -> None:
+        place, feature = tile["features"].flatten().flatten()
+        self.rows, self.sizes = tile.drop_columns("features"), pc.list_value_length(tile["features"]).to_numpy()
+        self.row, self.value = np.repeat(np.arange(len(tile)), self.sizes), feature.to_numpy()
+        self.places, self._term = place.dictionary.to_numpy(), place.indices.to_numpy().astype(np.intp)
+        if of_terms is not None:
+            self.vectors = of_terms.take(self.places, axis=0).take(self._term, axis=0)
+
+    def per_row(self, of_entries: np.ndarray, axis: int = 0) -> np.ndarray:
         """Sum what is given per entry within each row."""
-        return np.add.reduceat(of_entries, np.cumsum(self.sizes) - self.sizes)
-
-    def sums(self, vectors: np.ndarray, figures: np.ndarray) -> pa.RecordBatch:
-        """One row per term with its entries' summed ``vectors``, and one per column of ``figures`` with its sum."""
-        term, n_terms, n_figures = self.terms.indices.to_numpy(), len(self.terms.dictionary), figures.shape[1]
-        columns = [np.append(np.bincount(term, column, n_terms), figures.sum(axis=0)) for column in vectors.T]
-        return pa.record_batch(
-            {
-                "term": pa.concat_arrays([self.terms.dictionary, pa.nulls(n_figures, self.terms.dictionary.type)]),
-                "figure": np.arange(-n_terms, n_figures, dtype=np.int32).clip(-1),
-                "n_rows": np.bincount(term, minlength=n_terms + n_figures),
-                "vector": as_lists(np.column_stack(columns)),
-            }
-        )
+        return np.add.reduceat(of_entries, np.cumsum(self.sizes) - self.sizes, axis)
+
+    def per_term(self, of_entries: np.ndarray) -> np.ndarray:
+        """Sum the vectors that are given per entry for each of ``places``."""
+        return np.array([np.bincount(self._term, column) for column in of_entries.T]).T
+
+
+def unpack_rows(block: pa.StructScalar, of_terms: np.ndarray | None) -> Iterator[Entries]:
+    """The tiles of a block, given a line of ``of_terms`` for each of its terms."""
+    stream = pa.ipc.open_stream(block["tiles"].as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return (Entries(tile, of_terms) for tile in stream)
 
 
 def plain_features(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
@@ -179,16 +200,30 @@ def seed_topics(seeds: list[int], n_emails: int, entries: Entries) -> tuple[np.n
     return counts, entries.per_row(counts)
 
 
-def expected_topics(totals: np.ndarray, n_terms: int, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
-    """Share out each entry's count among the topics, given their earlier counts, and sum the shares of each email."""
-    fits = _exp_digamma(entries.vectors.astype(np.float32) + _TOPIC_PRIOR)
+def topic_fits(totals: np.ndarray, n_terms: int, counts: np.ndarray) -> np.ndarray:
+    """How well terms fit each topic, given their ``counts`` in the topics and the ``totals`` of all terms."""
+    fits = _exp_digamma(counts.astype(np.float32) + _TOPIC_PRIOR)
     fits /= _exp_digamma(totals + n_terms * _TOPIC_PRIOR)
-    of_email = np.ones((len(entries.rows), len(totals)), np.float32)
+    return fits
+
+
+def expected_topics(entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Share out each entry's count among the topics by its :func:`topic_fits`, and sum the shares of each email."""
+    # With one line per topic, every step runs along the entries and not across a few topics.
+    fits, value = np.ascontiguousarray(entries.vectors.T), entries.value.astype(np.float32)
+    of_email = np.ones((len(fits), len(entries.rows)), np.float32)
     for _ in range(_TOPIC_REFINEMENTS):
-        counts = fits * np.repeat(_exp_digamma(of_email + _TOPIC_PRIOR), entries.sizes, axis=0)
-        counts *= (entries.value / np.einsum("et->e", counts)).astype(np.float32)[:, None]
-        of_email = entries.per_row(counts)
-    return counts, of_email.astype(np.float64)
+        counts = np.repeat(_exp_digamma(of_email + _TOPIC_PRIOR), entries.sizes, axis=1)
+        counts *= fits
+        counts *= value / _sum_of_lines(counts)
+        of_email = entries.per_row(counts, axis=1)
+    return counts.T, of_email.T.astype(np.float64)
+
+
+def _sum_of_lines(matrix: np.ndarray) -> np.ndarray:
+    """Add up lines in four parts, which rounds less than one running sum."""
+    parts = [sum(matrix[first + 4 :: 4], line) for first, line in enumerate(matrix[:4])]
+    return sum(parts[:2]) + sum(parts[2:])
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:

@@ -156,8 +156,7 @@ class _WeightsInTable:
         # A matrix has no empty rows, and an example without terms still counts for the intercept.
         nothing = F.array(F.struct(F.lit("").alias("term"), F.lit(0.0).alias("feature")))
         features = F.when(F.size("features") > 0, F.col("features")).otherwise(nothing).alias("features")
-        rows = with_features(examples, terms, unit_length=True)
-        rows = materialize(rows.select(F.monotonically_increasing_id().alias("example"), "label", features), "features")
+        rows = with_features(examples, terms, unit_length=True).select("label", features)
         self.terms, self.matrix = terms, TermMatrix(rows, width=1, in_memory=False)
         self.table = terms.select("term", F.array().cast("array<double>").alias("directions"))
 
@@ -184,7 +183,7 @@ class _WeightsInTable:
         return self._coordinates(sums, np.zeros(0))
 
     def gradient(self, point: np.ndarray, penalty: float) -> tuple[np.ndarray, float, float]:
-        weights = self.table.select("term", "n_rows", F.array(self._vector(point[:-1])).alias("vector"))
+        weights = self.table.select("term", F.array(self._vector(point[:-1])).alias("vector"))
         sums, figures = self.matrix.sweep(partial(kernels.logistic_residuals, point[-1]), weights)
         return self._coordinates(sums, 2 * penalty * point[:-1]), *figures / self.n_examples
 
@@ -192,7 +191,7 @@ class _WeightsInTable:
         return self.terms.join(self.table.select("term", self._vector(weights).alias("weight")), "term")
 
     def close(self) -> None:
-        """Nothing is cached."""
+        self.matrix.close()
 
     def _vector(self, coordinates: np.ndarray) -> Column:
         factors = ", ".join(f"{factor!r}D" for factor in coordinates[: self.n_directions].tolist())
@@ -203,7 +202,7 @@ class _WeightsInTable:
         """The coordinates of the mean of ``sums`` with ``plus`` added, after learning the direction that it brings."""
         value = F.col("vector")[0] / self.n_examples + self._vector(plus)
         table = sums.join(self.table.select("term", "directions"), "term", "left")
-        self.table = materialize(table.select("term", "n_rows", "directions", value.alias("value")), "directions")
+        self.table = materialize(table.select("term", "directions", value.alias("value")), "directions")
         factors = self.table.select("value", F.posexplode(F.array_append("directions", F.col("value"))))
         products = dict(factors.groupBy("pos").agg(F.sum(F.col("value") * F.col("col"))).collect())
         square, coordinates = products.pop(self.n_directions, 0), np.zeros(MAX_DIRECTIONS)

@@ -1,37 +1,48 @@
 """Passes of iterative models over sparse rows, with one vector of parameters per term.
 
-A *kernel* gets a batch of rows as :class:`kernels.Entries`, each entry with its term's vector. It returns a vector for
+A *kernel* gets a tile of rows as :class:`kernels.Entries`, each entry with its term's vector. It returns a vector for
 every entry and some figures for every row. A sweep sums the former per term and the latter over all rows.
 
-Vectors that pass a size check are broadcast. Larger ones stay a table and are joined to the entries. The kernel is the
-same either way, so no term is ever cut or hashed.
+The rows are packed once into blocks that list each of their terms once. So a pass looks up, moves and sums one vector
+per block and term, however many of the block's rows hold that term.
+
+Vectors that pass a size check are broadcast. Larger ones stay a table and are joined to the blocks' terms. The kernel
+is the same either way, so no term is ever cut or hashed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.models import kernels, vectorizer
 from mailscope.models.scorer import Model, Scorer, broadcast_limit
-from mailscope.operators.skew import counted_lookup
 from mailscope.sources.scratch import materialize
 
 Kernel = Callable[[kernels.Entries], tuple[np.ndarray, np.ndarray]]
-# ``term``, the number ``n_rows`` of rows that hold it, and its ``vector``.
+# Turns the vectors of some terms into those that a kernel gets, line by line.
+Preparation = Callable[[np.ndarray], np.ndarray]
+# ``term`` and its ``vector``.
 TermVectors = pa.Table | DataFrame
 
+# The blocks that one task packed are a ``part``, and ``block`` numbers them within it.
+_BLOCKS = "terms array<string>, tiles binary, part int, block int"
+# A block ends once its rows weigh this much before packing.
+_BLOCK_BYTES = 96 << 20
+
 
 def with_features(messages: DataFrame, terms: DataFrame, unit_length: bool) -> DataFrame:
     """Add to cleaned messages their ``features``, a list of ``(term, feature)``, by a table of ``term, idf``."""
     unweighted = terms.withColumns({"model_id": F.lit(0), "weight": F.lit(0.0)})
     featured = Scorer([Model(0, 0.0, unit_length)], unweighted).vectorize(messages).drop("score")
-    return featured.withColumn("features", F.transform("features", lambda entry: entry.dropFields("n", "weight")))
+    return featured.withColumn("features", F.arrays_zip("features.term", "features.feature"))
 
 
 def fits_in_memory(terms: DataFrame, width: int) -> bool:
@@ -41,21 +52,27 @@ def fits_in_memory(terms: DataFrame, width: int) -> bool:
 
 
 class TermMatrix:
-    """Stored rows with at least one of ``features`` each. Their other columns are small and tell them apart."""
+    """Rows with at least one of ``features`` each, stored in blocks. Their other columns are small."""
 
     def __init__(self, rows: DataFrame, width: int, in_memory: bool) -> None:
-        self.rows, self.width, self.in_memory = rows, width, in_memory
-
-    def sweep(self, kernel: Kernel, vectors: TermVectors | None = None) -> tuple[TermVectors, np.ndarray]:
+        self.width, self.in_memory, self.others = width, in_memory, rows.drop("features").schema.toDDL()
+        self.blocks = materialize(rows.mapInArrow(partial(_pack, _BLOCK_BYTES), _BLOCKS), "blocks", large_rows=True)
+        places = self.blocks.select("part", "block", F.posexplode("terms"))
+        self.places = places.toDF("to_part", "to_block", "place", "term")
+        if not in_memory:
+            # The blocks are placed once, and every pass sends the vectors to them. They are too few to hash evenly.
+            self.n_parts = self.blocks.agg(F.max("part")).first()[0] + 1
+            placed = self.blocks.repartitionById(self.n_parts, "part")
+            self.blocks = placed.sortWithinPartitions("part", "block").persist()
+
+    def sweep(
+        self, kernel: Kernel, vectors: TermVectors | None = None, prepare: Preparation = np.asarray
+    ) -> tuple[TermVectors, np.ndarray]:
         """The kernel's vectors summed per term, and its figures summed over the rows."""
-        batches, entries_of = self._with_vectors(vectors)
-
-        def sums(its_batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (entries.sums(*kernel(entries)) for entries in map(entries_of, its_batches))
-
+        sums = partial(_block_sums, kernel, self.width)
+        summed = self._per_block(sums, "term string, figure int, vector array<double>", vectors, prepare)
         vector = F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(self.width))})")
-        summed = batches.mapInArrow(sums, "term string, figure int, n_rows long, vector array<double>")
-        summed = summed.groupBy("term", "figure").agg(F.sum("n_rows").alias("n_rows"), vector.alias("vector"))
+        summed = summed.groupBy("term", "figure").agg(vector.alias("vector"))
         if self.in_memory:
             summed = summed.toArrow()
             of_terms, figures = summed.filter(summed["term"].is_valid()), summed.filter(summed["term"].is_null())
@@ -64,15 +81,10 @@ class TermMatrix:
             of_terms, figures = summed.where("term IS NOT NULL"), summed.where("term IS NULL").toArrow()
         return of_terms, pc.list_flatten(figures.sort_by("figure")["vector"]).to_numpy()[:: self.width]
 
-    def figures(self, kernel: Kernel, vectors: TermVectors) -> DataFrame:
+    def figures(self, kernel: Kernel, vectors: TermVectors, prepare: Preparation = np.asarray) -> DataFrame:
         """Each row's other columns, and the kernel's ``figures`` for it."""
-        batches, entries_of = self._with_vectors(vectors)
-
-        def of_rows(its_batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for entries in map(entries_of, its_batches):
-                yield entries.rows.append_column("figures", kernels.as_lists(kernel(entries)[1]))
-
-        return batches.mapInArrow(of_rows, f"{self.rows.drop('features').schema.toDDL()}, figures array<double>")
+        schema = f"{self.others}, figures array<double>"
+        return self._per_block(partial(_block_figures, kernel), schema, vectors, prepare)
 
     def squared_lengths(self, vectors: TermVectors) -> np.ndarray:
         """For each place of the vectors, the sum of its squares over the terms."""
@@ -82,15 +94,73 @@ class TermMatrix:
 
     def as_table(self, vectors: TermVectors) -> DataFrame:
         """``term`` and ``vector`` as a DataFrame, wherever they are held."""
-        return (self.rows.sparkSession.createDataFrame(vectors) if self.in_memory else vectors).select("term", "vector")
-
-    def _with_vectors(self, vectors: TermVectors | None) -> tuple[DataFrame, Callable[..., kernels.Entries]]:
-        if vectors is None:
-            return self.rows, kernels.Entries
-        if self.in_memory:
-            return self.rows, lambda batch: kernels.Entries(batch, vectors)
-        others = self.rows.drop("features").columns
-        entries = self.rows.select(*others, F.inline("features"))
-        joined = counted_lookup(entries, vectors, ["term"], "n_rows", F.struct(others))
-        features = F.sort_array(F.collect_list(F.struct("term", "feature", "vector")))
-        return joined.groupBy(others).agg(features.alias("features")), kernels.Entries
+        table = self.blocks.sparkSession.createDataFrame(vectors) if self.in_memory else vectors
+        return table.select("term", "vector")
+
+    def close(self) -> None:
+        """Release the blocks that are cached."""
+        self.blocks.unpersist()
+
+    def _per_block(
+        self, work: Callable[..., pa.Table], schema: str, vectors: TermVectors | None, prepare: Preparation
+    ) -> DataFrame:
+        """What ``work`` makes of each block and the prepared vectors of its terms."""
+
+        def looked_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (block for batch in batches for block in batch.to_struct_array()):
+                of_terms = None
+                if vectors is not None:
+                    found = vectors["vector"].take(pc.index_in(block["terms"].values, vectors["term"]))
+                    of_terms = prepare(kernels.as_matrix(found))
+                yield from work(block, of_terms).to_batches()
+
+        def joined(block: pa.Table, found: pa.Table) -> pa.Table:
+            return work(block.to_struct_array()[0], prepare(kernels.as_matrix(found.sort_by("place")["vector"])))
+
+        if vectors is None or self.in_memory:
+            return self.blocks.mapInArrow(looked_up, schema)
+        # Spark cannot tell how many places the lists hold, and might broadcast them.
+        needed = self.places.join(vectors.hint("merge"), "term").select("to_part", "to_block", "place", "vector")
+        needed = needed.repartitionById(self.n_parts, "to_part").groupBy("to_part", "to_block")
+        return self.blocks.groupBy("part", "block").cogroup(needed).applyInArrow(joined, schema)
+
+
+def _pack(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part = pa.array([TaskContext.get().partitionId()], pa.int32())
+    for number, packed in enumerate(map(kernels.pack_rows, _merged(batches, block_bytes))):
+        yield packed.append_column("part", part).append_column("block", pa.array([number], pa.int32()))
+
+
+def _merged(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    waiting, n_bytes = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (n_bytes := n_bytes + batch.nbytes) >= min_bytes:
+            merged, waiting, n_bytes = pa.concat_batches(waiting), [], 0
+            yield merged
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _block_sums(kernel: Kernel, width: int, block: pa.StructScalar, of_terms: np.ndarray | None) -> pa.Table:
+    """One row per term with its entries' summed vectors, and one per figure with its sum in every place."""
+    terms = block["terms"].values
+    sums, figures = np.zeros((len(terms), width)), 0
+    for entries in kernels.unpack_rows(block, of_terms):
+        of_entries, of_rows = kernel(entries)
+        figures = figures + of_rows.sum(axis=0)
+        sums[entries.places] += entries.per_term(of_entries)
+    return pa.table(
+        {
+            "term": pa.concat_arrays([terms, pa.nulls(len(figures), terms.type)]),
+            "figure": np.arange(-len(terms), len(figures), dtype=np.int32).clip(-1),
+            "vector": kernels.as_lists(np.vstack([sums, np.repeat(figures[:, None], width, axis=1)])),
+        }
+    )
+
+
+def _block_figures(kernel: Kernel, block: pa.StructScalar, of_terms: np.ndarray) -> pa.Table:
+    return pa.Table.from_batches(
+        entries.rows.append_column("figures", kernels.as_lists(kernel(entries)[1]))
+        for entries in kernels.unpack_rows(block, of_terms)
+    )

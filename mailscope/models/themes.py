@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import partial
 
 import numpy as np
@@ -44,7 +45,8 @@ def assign_themes(emails: DataFrame, n_themes: int = THEMES) -> DataFrame:
     themes = points.where(~has_terms).select("point", "n", F.lit(None).cast("int").alias("theme"))
     # Seeding by distance favours outliers in sparse text, and those end up as themes of one email.
     if seeds := [point for (point,) in points.where(has_terms).select("point").orderBy("point").take(n_themes)]:
-        clustered = _cluster(TermMatrix(points.where(has_terms), len(seeds), fits_in_memory(terms, n_themes)), seeds)
+        with closing(TermMatrix(points.where(has_terms), len(seeds), fits_in_memory(terms, n_themes))) as matrix:
+            clustered = _cluster(matrix, seeds)
         themes = themes.union(clustered.select("point", "n", _filling_empty_themes(clustered, n_themes)))
     return counted_lookup(vectors, themes, ["point"], "n", "row_id").select("row_id", "label", "text", "theme")
 

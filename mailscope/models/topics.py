@@ -5,6 +5,7 @@ The fit is the variational method of Blei, Ng and Jordan (2003). Every pass cove
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -52,30 +53,35 @@ def learn_topics(
     if not (seeds := _unlike_emails(emails, n_topics)):
         return small_table(corpus.sparkSession, [], _SCHEMA)
 
-    matrix = TermMatrix(emails, len(seeds), fits_in_memory(terms, n_topics))
-    counts, totals = matrix.sweep(partial(kernels.seed_topics, seeds, emails.count()))
     n_terms = terms.count()
-    for _ in range(passes):
-        counts, totals = matrix.sweep(partial(kernels.expected_topics, totals, n_terms), counts)
+    with closing(TermMatrix(emails, len(seeds), fits_in_memory(terms, n_topics))) as matrix:
+        counts, totals = matrix.sweep(partial(kernels.seed_topics, seeds, emails.count()))
+        for _ in range(passes):
+            counts, totals = matrix.sweep(kernels.expected_topics, counts, partial(kernels.topic_fits, totals, n_terms))
+        mixes = matrix.figures(kernels.expected_topics, counts, partial(kernels.topic_fits, totals, n_terms))
+        shares = materialize(_class_shares(mixes), "shares")
+        words = matrix.as_table(counts).select(F.col("term").alias("word"), F.posexplode("vector").alias("topic", "n"))
 
-    mixes = matrix.figures(partial(kernels.expected_topics, totals, n_terms), counts)
-    n_all = F.aggregate("figures", F.lit(0.0), lambda total, n: total + n).alias("n_all")
-    phishing, safe = (F.avg(F.when(F.col("label") == label, F.col("n") / F.col("n_all"))) for label in (PHISHING, SAFE))
-    shares = mixes.select("label", n_all, F.posexplode("figures").alias("topic", "n")).groupBy("topic")
-    shares = shares.agg(phishing.alias("phishing_share"), safe.alias("safe_share"))
-
-    words = matrix.as_table(counts).select(F.col("term").alias("word"), F.posexplode("vector").alias("topic", "n"))
     weight = F.try_divide("n", F.lit(totals.tolist())[F.col("topic")]).alias("weight")
     leading = top_rows(words, n_words, [F.desc("n"), "word"], by=["topic"])
     return leading.select("topic", "rank", "word", weight).join(shares, "topic")
 
 
+def _class_shares(mixes: DataFrame) -> DataFrame:
+    """Each topic's mean share in the emails of each class."""
+    n_all = F.aggregate("figures", F.lit(0.0), lambda total, n: total + n).alias("n_all")
+    phishing, safe = (F.avg(F.when(F.col("label") == label, F.col("n") / F.col("n_all"))) for label in (PHISHING, SAFE))
+    shares = mixes.select("label", n_all, F.posexplode("figures").alias("topic", "n")).groupBy("topic")
+    return shares.agg(phishing.alias("phishing_share"), safe.alias("safe_share"))
+
+
 def _unlike_emails(emails: DataFrame, n: int) -> list[int]:
     """The emails from which the topics start: of a few drawn at random, each the least like those chosen before."""
     hashes = F.sort_array(F.transform("features", lambda entry: F.xxhash64(entry.term)))
     some_terms = F.slice(hashes, 1, _COMPARED_TERMS)
-    drawn = emails.select("email", some_terms).orderBy(F.xxhash64("email")).take(_SEED_CANDIDATES)
-    candidates, chosen, known = {email: set(terms) for email, terms in drawn}, [], set()
+    ids = [email for (email,) in emails.select("email").orderBy(F.xxhash64("email")).take(_SEED_CANDIDATES)]
+    drawn = dict(emails.where(F.col("email").isin(ids)).select("email", some_terms).collect())
+    candidates, chosen, known = {email: set(drawn[email]) for email in ids}, [], set()
     while candidates and len(chosen) < n:
         chosen.append(max(candidates, key=lambda email: len(candidates[email] - known) / (len(candidates[email]) + 1)))
         known |= candidates.pop(chosen[-1])

@@ -16,6 +16,8 @@ from mailscope.session import is_local
 
 # Small row groups let many tasks share a file that one task wrote.
 _ROW_GROUP_BYTES = 8 << 20
+# By default Parquet buffers 100 rows before it looks at their size, and holds on to each group's extreme values.
+_FOR_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.column.statistics.enabled": "false"}
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -30,8 +32,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once and return them as read from shared storage."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+def materialize(rows: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+    """Compute ``rows`` once and return them as read from shared storage. ``large_rows`` may weigh megabytes each."""
+    path, options = scratch_path(rows.sparkSession, name), _FOR_LARGE_ROWS if large_rows else {}
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

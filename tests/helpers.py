@@ -1,6 +1,9 @@
 """Writing test tables and comparing results."""
 
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -90,3 +93,21 @@ def _same(a, b, tolerance):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+@contextmanager
+def moved_bytes(spark):
+    """Count the bytes that the jobs inside have ``shuffled`` and ``collected``."""
+    context, moved = spark.sparkContext, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, in_jvm = context.statusTracker(), context._jsc.sc()
+    in_jvm.listenerBus().waitUntilEmpty()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Of a long session's stages, Spark forgets the skipped ones first.
+        if tracker.getStageInfo(stage):
+            totals = in_jvm.statusStore().lastStageAttempt(stage)
+            moved.update(shuffled=totals.shuffleWriteBytes(), collected=totals.resultSize())
