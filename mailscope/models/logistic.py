@@ -30,7 +30,8 @@ from mailscope.sources.scratch import materialize
 PENALTY = 0.00005
 MAX_PASSES = 1000
 
-_MAX_COLLECTED_SUMS = 4_000_000
+# The tasks' sums are added up in slices of this many numbers.
+_SLICE_LENGTH = 16_384
 # A vector with less than this share of its squared length outside the known directions brings no new one.
 _MIN_NEW_SHARE = 1e-8
 # The search needs its history, its point, its gradient and the mean. The rest is room for some passes' new directions.
@@ -126,21 +127,29 @@ class _WeightsInMemory:
     def _mean(self, sums: Callable[..., np.ndarray], point: np.ndarray) -> np.ndarray:
         """One pass: add up ``sums(packed row, idf, point)`` and divide by the number of examples.
 
-        Each core hands over one vector of sums, however many partitions it works through.
+        Each core makes one vector of sums, however many partitions it works through. The executors add those up slice
+        by slice, so the driver gets one number per term, however many cores there are.
         """
         terms, shared, n_tasks = self.terms, self.context.broadcast(point), self.context.defaultParallelism
 
         def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_struct_array())
-            total = sum((sums(row, terms.value["idf"].to_numpy(), shared.value) for row in rows), np.zeros(1))
-            yield pa.record_batch({"slot": np.flatnonzero(total), "total": total[total != 0]})
-
-        totals = self.packed.coalesce(n_tasks).mapInArrow(per_task, "slot long, total double")
-        if n_tasks * len(point) > _MAX_COLLECTED_SUMS:
-            totals = totals.groupBy("slot").agg(F.sum("total").alias("total"))
-        collected = totals.toArrow()
+            if np.any(total := sum(sums(row, terms.value["idf"].to_numpy(), shared.value) for row in rows)):
+                starts = range(0, len(total), _SLICE_LENGTH)
+                slices = [total[start : start + _SLICE_LENGTH].tobytes() for start in starts]
+                yield pa.record_batch({"start": starts, "sums": slices})
+
+        def added(slices: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(one.as_buffer()) for one in slices["sums"])
+            return pa.table({"start": slices["start"][:1], "sums": [total.tobytes()]})
+
+        of_tasks = self.packed.coalesce(n_tasks).mapInArrow(per_task, "start long, sums binary")
+        totals = np.zeros(len(point) + 1)
+        for start, summed in of_tasks.groupBy("start").applyInArrow(added, of_tasks.schema).collect():
+            values = np.frombuffer(summed)
+            totals[start : start + len(values)] = values
         shared.destroy()
-        return np.bincount(collected["slot"], collected["total"], len(point) + 1) / self.n_examples
+        return totals / self.n_examples
 
 
 class _WeightsInTable:

@@ -19,7 +19,7 @@ from mailscope.queries import scoring, training
 from mailscope.sources.runs import list_files, new_run
 from mailscope.sources.tables import read_table
 from tests import plain_models as plain
-from tests.helpers import assert_same_rows, sql_rows, table_rows, write_tables
+from tests.helpers import assert_same_rows, moved_bytes, sql_rows, table_rows, write_tables
 
 both_folders = pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 
@@ -159,6 +159,27 @@ def test_the_table_of_weights_stops_growing_and_that_changes_no_step(spark, conf
     assert_same_rows(fit.terms.collect(), in_memory.terms.collect(), 1e-7)
 
 
+def test_a_pass_sends_the_driver_one_number_per_term_however_many_tasks_hold_it(spark):
+    # Made-up emails, each with half of 20,736 words.
+    rng, words = random.Random(0), ["".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    rows = [(" ".join(rng.sample(words, len(words) // 2)), label) for label in (0, 1) * 20]
+    examples, collected = spark.createDataFrame(rows, "text string, label long"), []
+    for n_passes in (1, 5):
+        with moved_bytes(spark) as moved:
+            assert logistic.fit(examples, max_passes=n_passes).n_passes == n_passes
+        collected.append(moved["collected"])
+    assert 0 < (collected[1] - collected[0]) / 4 < 10 * len(words)
+
+
+def test_sums_that_are_added_in_many_slices_give_the_same_weights(spark, awkward_dir, monkeypatch):
+    examples = as_examples(read_table(spark, awkward_dir, "emails"))
+    whole = logistic.fit(examples, max_passes=4)
+    monkeypatch.setattr(logistic, "_SLICE_LENGTH", 7)
+    sliced = logistic.fit(examples, max_passes=4)
+    assert sliced.terms.count() > 14 and sliced.intercept == pytest.approx(whole.intercept, abs=1e-9)
+    assert_same_rows(sliced.terms.collect(), whole.terms.collect(), 1e-9)
+
+
 def test_an_unconverged_fit_is_not_released(spark, awkward_dir, tmp_path):
     fit = logistic.fit(as_examples(read_table(spark, awkward_dir, "emails", spread=False)), max_passes=3)
     with pytest.raises(logistic.NotConvergedError):
